@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -29,6 +29,8 @@ ENQUIRY_CATEGORIES = ("enquiry_immigration_status",)
 AGENCY_CATEGORIES = ("referral_agency", "signpost_agency")
 ACTION_CATEGORIES = ("action_type", *AGENCY_CATEGORIES)
 
+_WORKING_COLUMNS = ("_field", "_raw", "_key", "_listed_as", "_rule", "_bare", "_bare_rule")
+
 
 class RuleBook:
     """The labels, variants and spellings of every controlled list.
@@ -56,42 +58,34 @@ class RuleBook:
     def clean_columns(self, rows: DataFrame, columns: Iterable[str]) -> DataFrame:
         """Replace each column with its clean value, by the list of the same name."""
         for column in columns:
+            rows = self._with_rule(rows, F.lit(column), F.col(column))
             if column == "gender":
-                rows = self._by_wording(rows, F.col(column), into=column)
+                rows = self._with_spelling(rows).withColumn(column, self._by_wording)
             else:
-                rows = self._by_list(rows, F.lit(column), F.col(column), into=column)
+                rows = rows.withColumn(column, self._by_list)
+            rows = rows.drop(*_WORKING_COLUMNS)
         return rows
 
-    def clean_entries(self, entries: DataFrame, fields: Sequence[str]) -> DataFrame:
+    def clean_entries(self, entries: DataFrame, fields: Collection[str]) -> DataFrame:
         """Add ``clean`` to rows that have a ``field``, one of ``fields``, and a ``raw`` value."""
-        field, raw = F.col("field"), F.col("raw")
-        if list(fields) == ["gender"]:
-            return self._by_wording(entries, raw, into="clean")
-        cleaned = self._by_list(entries, field, raw, into="clean")
-        if "gender" not in fields:
-            return cleaned
-        is_gender = field == "gender"
-        return (
-            self._by_wording(cleaned, F.when(is_gender, raw), into="_gender")
-            .withColumn("clean", F.when(is_gender, F.col("_gender")).otherwise(F.col("clean")))
-            .drop("_gender")
-        )
+        rows, clean = self._with_rule(entries, F.col("field"), F.col("raw")), self._by_list
+        if "gender" in fields:
+            rows = self._with_spelling(rows)
+            clean = F.when(F.col("field") == "gender", self._by_wording).otherwise(clean)
+        return rows.withColumn("clean", clean).drop(*_WORKING_COLUMNS)
 
     def unlisted(self, entries: DataFrame) -> DataFrame:
         """The ``(field, raw)`` rows that are not missing and that no label or variant names.
 
         A variant without a target leaves a value unmapped, but it shows that someone has seen it.
         """
-        field, raw = F.col("field"), F.col("raw")
-        unnamed = self._listed_value(field, raw).isNull() & F.col("_rule.variant").isNull()
-        return self._with_rule(entries, field, raw).where(unnamed).drop("_key", "_rule")
-
-    def _by_list(self, rows: DataFrame, field: Column, raw: Column, into: str) -> DataFrame:
-        cleaned = self._with_rule(rows, field, raw).withColumn(into, self._listed_value(field, raw))
-        return cleaned.drop("_key", "_rule")
+        rows = self._with_rule(entries, F.col("field"), F.col("raw"))
+        unnamed = self._by_list.isNull() & F.col("_rule.variant").isNull()
+        return rows.where(unnamed).drop(*_WORKING_COLUMNS)
 
-    def _listed_value(self, field: Column, raw: Column) -> Column:
-        key, rule = F.col("_key"), F.col("_rule")
+    @cached_property
+    def _by_list(self) -> Column:
+        field, raw, key, rule = map(F.col, ("_field", "_raw", "_key", "_rule"))
         blank = key.isNull() | (key == "")
         label = F.when(F.array_contains(rule.labels, raw), raw)
         if self._options.labels_ignore_case:
@@ -104,31 +98,32 @@ class RuleBook:
             .otherwise(rule.variant.target)
         )
 
-    def _by_wording(self, rows: DataFrame, raw: Column, into: str) -> DataFrame:
-        key, bare = F.col("_key"), F.col("_bare")
-        rows = self._with_rule(rows, F.lit("gender"), raw)
-        rows = rows.withColumn("_bare", gender.without_punctuation(key))
-        rows = self._look_up(rows, F.lit("gender"), bare, "_bare_rule")
-        variant, spelling = F.col("_rule.variant"), F.col("_bare_rule.spelling")
+    @cached_property
+    def _by_wording(self) -> Column:
+        key, variant, spelling = map(F.col, ("_key", "_rule.variant", "_bare_rule.spelling"))
         whole_words = self._options.whole_word_gender_cues
-        clean = (
+        return (
             F.when(key.isNull() | (key == ""), MISSING)
             .when(gender.declines_to_say(key), UNDISCLOSED)
             .when(variant.isNotNull(), variant.target)
             .when(gender.belongs_in_another_field(key), INVALID)
             .when(spelling.isNotNull(), spelling.target)
-            .otherwise(gender.label_from_wording(bare, whole_word_cues=whole_words))
+            .otherwise(gender.label_from_wording(F.col("_bare"), whole_word_cues=whole_words))
         )
-        return rows.withColumn(into, clean).drop("_key", "_bare", "_rule", "_bare_rule")
 
     def _with_rule(self, rows: DataFrame, field: Column, raw: Column) -> DataFrame:
-        """Add the value's ``_key`` and the ``_rule`` listed under it."""
-        return self._look_up(rows.withColumn("_key", match_key(raw)), field, F.col("_key"), "_rule")
+        """Add a value's ``_field``, ``_raw`` text and ``_key``, and the ``_rule`` under that key."""
+        keyed = rows.withColumns({"_field": field, "_raw": raw, "_key": match_key(raw)})
+        return self._look_up(keyed, "_key", into="_rule")
+
+    def _with_spelling(self, rows: DataFrame) -> DataFrame:
+        """Add a gender's key without punctuation, ``_bare``, and the ``_bare_rule`` under it."""
+        bare = F.when(F.col("_field") == "gender", gender.without_punctuation(F.col("_key")))
+        return self._look_up(rows.withColumn("_bare", bare), "_bare", into="_bare_rule")
 
-    def _look_up(self, rows: DataFrame, field: Column, key: Column, into: str) -> DataFrame:
-        keyed = rows.withColumn("_listed_as", _listed_as(field, key))
-        table = self._table.withColumnRenamed("rule", into)
-        return splittable_join(keyed, table, "_listed_as", "left").drop("_listed_as")
+    def _look_up(self, rows: DataFrame, key: str, into: str) -> DataFrame:
+        keyed = rows.withColumn("_listed_as", _listed_as("_field", key))
+        return splittable_join(keyed, self._table.toDF("_listed_as", into), "_listed_as", "left")
 
     @cached_property
     def _table(self) -> DataFrame:
@@ -140,12 +135,12 @@ class RuleBook:
             for name in ("variant", "spelling")
         ]
         labels = F.collect_set(F.when(kind == "label", entry)).alias("labels")
-        return self._rules.groupBy(_listed_as(F.col("list_name"), key).alias("_listed_as")).agg(
+        return self._rules.groupBy(_listed_as("list_name", key).alias("_listed_as")).agg(
             F.struct(labels, *earliest).alias("rule")
         )
 
 
-def _listed_as(list_name: Column, key: Column) -> Column:
+def _listed_as(list_name: str, key: Column | str) -> Column:
     # No key holds a control character, so one can separate the two parts.
     return F.concat(list_name, F.lit("\x1f"), key)
 

@@ -108,8 +108,8 @@ def gazetteer_from_json(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the geography of each postcode, from the newest usable reply of the lookup service."""
-    gazetteer = _gazetteer(Extracts.from_folder(spark, source_dir))
-    return Store(spark, output_dir).publish("gazetteer", gazetteer)
+    responses = Extracts.from_folder(spark, source_dir).live_rows("postcode_responses")
+    return Store(spark, output_dir).publish("gazetteer", postcodes.build_gazetteer(responses))
 
 
 def build_locations(
@@ -129,7 +129,7 @@ def locations_cache_first(
     in_use = postcodes.real_postcodes(value_maps.standardised_postcodes(star))
     in_use = materialize(in_use, "postcodes")
     Store(spark, output_dir).publish("postcodes_to_look_up", postcodes.cache_misses(in_use, cache))
-    located = postcodes.prefer_cache(postcodes.locate(in_use, _gazetteer(star.extracts)), cache)
+    located = postcodes.prefer_cache(postcodes.locate(in_use, star.conformer.gazetteer), cache)
     return located.select("final_postcode", "source", *postcodes.GEOGRAPHY)
 
 
@@ -155,11 +155,7 @@ def repair_postcodes_inward(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which mistyped postcodes are recovered if only the inward digit is repaired."""
     star = SourceStar.from_folder(spark, source_dir)
     standardised = value_maps.standardised_postcodes(star)
-    return postcodes.compare_repairs(standardised, value_maps.TYPED, _gazetteer(star.extracts))
-
-
-def _gazetteer(extracts: Extracts) -> DataFrame:
-    return postcodes.build_gazetteer(extracts.live_rows("postcode_responses"))
+    return postcodes.compare_repairs(standardised, value_maps.TYPED, star.conformer.gazetteer)
 
 
 def _publish_value_map(

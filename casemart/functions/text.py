@@ -42,12 +42,25 @@ def is_blank(text: Column) -> Column:
     return text.isNull() | (trim_text(text) == "")
 
 
-def proper_case(text: Column) -> Column:
+def proper_case(text: Column | str) -> Column:
     """Capitalise the first letter and each letter after a non-letter: "Mary-Jane O'Neil".
 
-    ``initcap`` starts words only after a space, so names with other marks get a space after every
-    non-letter for the duration of the call.
+    ``initcap`` starts words only after a space, so every non-letter gets one for the call.
     """
     spaced = F.regexp_replace(text, r"\P{L}", "$0 ")
-    with_marks = F.regexp_replace(F.initcap(spaced), r"(\P{L}) ", "$1")
-    return F.when(text.rlike(r"[^\p{L} ]"), with_marks).otherwise(F.initcap(text))
+    return F.regexp_replace(F.initcap(spaced), r"(\P{L}) ", "$1")
+
+
+def person_name(text: Column) -> Column:
+    """The one spelling of a name, however it was cased and padded: ``tidy(proper_case(text))``.
+
+    Nearly all names are letters, spaces, hyphens and apostrophes. Those take a route without
+    pattern replacement, at a third of the cost.
+    """
+    plain = F.trim(text)
+    for mark in "-'":
+        plain = F.replace(plain, F.lit(mark), F.lit(f"{mark} "))
+    plain = F.initcap(plain)
+    for mark in "-'":
+        plain = F.replace(plain, F.lit(f"{mark} "), F.lit(mark))
+    return F.when(text.rlike(r"\A[\p{L} '-]*+\z"), plain).otherwise(tidy(proper_case(text)))

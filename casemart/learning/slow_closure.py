@@ -16,6 +16,7 @@ from casemart.plans.columns import ENQUIRY
 from casemart.plans.records import enquiry_records
 from casemart.plans.staging import stage
 from casemart.sources.extracts import Extracts
+from casemart.storage.workspace import materialize
 
 SLOW_AFTER_DAYS = 90
 INTAKE_FIELDS = (
@@ -39,7 +40,8 @@ def intake_records(extracts: Extracts, judged_until: date) -> DataFrame:
     """
     opened, closed = F.col("enquiry_date"), F.col("enquiry_closed_date")
     slow = closed.isNull() | (F.datediff(closed, opened) > SLOW_AFTER_DAYS)
-    cases = stage(enquiry_records(extracts, ["enquiry_date", "enquiry_closed_date", *INTAKE_FIELDS]))
+    dates = ("enquiry_date", "enquiry_closed_date")
+    cases = stage(enquiry_records(extracts, dates + INTAKE_FIELDS), only=(*dates, "enquiry_type"))
     return cases.where(opened.isNotNull()).select(
         F.col(ENQUIRY).alias("case_id"),
         opened.alias("opened"),
@@ -60,9 +62,10 @@ def fit(past: DataFrame) -> PipelineModel:
     prior = past.sparkSession.range(2, numPartitions=1).selectExpr("double(id) label", "1L count")
     stages = [
         FeatureHasher(inputCols=list(INTAKE_FIELDS), outputCol="features", numFeatures=_FEATURES),
-        LogisticRegression(weightCol="count", regParam=_RIDGE, standardization=False, maxIter=50),
+        LogisticRegression(weightCol="count", regParam=_RIDGE, standardization=False, tol=1e-3),
     ]
-    return Pipeline(stages=stages).fit(kinds.unionByName(prior, allowMissingColumns=True))
+    examples = materialize(kinds.unionByName(prior, allowMissingColumns=True), "intake-kinds")
+    return Pipeline(stages=stages).fit(examples)
 
 
 def score(model: PipelineModel, cases: DataFrame) -> DataFrame:

@@ -91,7 +91,7 @@ class Periods:
     def select(self, rows: DataFrame, day: str) -> DataFrame:
         """Keep the rows whose ``day`` is selected, and add its keys. Undated rows are in no period."""
         attributes = {name: self.star.fiscal.attribute(name, F.col(day)) for name in self._attributes}
-        return rows.dropna(subset=day).withColumns(attributes).where(all_hold(self.filters))
+        return rows.withColumns(attributes).where(F.col(day).isNotNull() & all_hold(self.filters))
 
     def assign(
         self, rows: DataFrame, day: str, wanted: Collection[Days], *, with_bounds: bool

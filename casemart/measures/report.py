@@ -191,7 +191,9 @@ def _rows(star: Star, scope: _Scope, aggregates: Iterable[Aggregate], periods: P
     if scope.staff_role:
         rows = rows.withColumn("name", F.col(scope.staff_role))
     if scope.date_role:
-        start = star.fiscal.period_start(F.col(scope.date_role), periods.grain)
+        start = F.col(scope.date_role)
+        if scope.date_role != "action_date":
+            start = star.fiscal.period_start(start, periods.grain)
         bounds = any(map(_needs_bounds, aggregates))
         rows = periods.assign(rows.withColumn("_day", start), "_day", wanted, with_bounds=bounds)
     return rows

@@ -12,7 +12,7 @@ from functools import reduce
 from operator import and_
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # A key is hot from one row in this many, so there are never more hot keys than this.
@@ -44,22 +44,17 @@ def splittable_join(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how!r} join cannot be split by its left side")
     keys = [on] if isinstance(on, str) else list(on)
-    left_keys = {f"_left_{key}": _private_copy(key) for key in keys}
-    right_keys = {f"_right_{key}": _private_copy(key) for key in keys}
-    matches = [
-        F.col(ours).eqNullSafe(F.col(theirs)) if nulls_match else F.col(ours) == F.col(theirs)
-        for ours, theirs in zip(left_keys, right_keys)
-    ]
-    return (
-        left.withColumns(left_keys)
-        .join(right.withColumns(right_keys).drop(*keys), reduce(and_, matches), how)
-        .drop(*left_keys, *right_keys)
-    )
+    equals = "<=>" if nulls_match else "="
+    condition = " AND ".join(f"`_left_{key}` {equals} `_right_{key}`" for key in keys)
+    ours = left.selectExpr("*", *_private_copies(keys, "left"))
+    theirs = right.selectExpr("*", *_private_copies(keys, "right")).drop(*keys)
+    copies = (f"_{side}_{key}" for side in ("left", "right") for key in keys)
+    return ours.join(theirs, F.expr(condition), how).drop(*copies)
 
 
-def _private_copy(column: str) -> Column:
-    """The column's value, in a form that the optimiser does not trace back to the column."""
-    return F.greatest(column, column)
+def _private_copies(keys: Sequence[str], side: str) -> list[str]:
+    """The keys' values, in a form that the optimiser does not trace back to the keys."""
+    return [f"greatest(`{key}`, `{key}`) AS `_{side}_{key}`" for key in keys]
 
 
 def hot_keys(rows: DataFrame, key: str) -> dict[Any, int]:

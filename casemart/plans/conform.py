@@ -17,11 +17,12 @@ from casemart.cleaning.categories import (
 )
 from casemart.functions import bands
 from casemart.functions.dates import FiscalCalendar, age_on
+from casemart.functions.text import person_name
 from casemart.operators.joins import splittable_join
 from casemart.options import DEFAULTS, Options
 from casemart.plans.columns import DIM_DATE
 from casemart.plans.records import among
-from casemart.plans.staging import STAFF_NAMES, staff_name
+from casemart.plans.staging import STAFF_NAMES
 from casemart.sources.extracts import Extracts
 from casemart.vocabulary import DEMOGRAPHIC_FIELDS, REGULATED, UNKNOWN
 
@@ -54,6 +55,10 @@ class Conformer:
     def rules(self) -> RuleBook:
         return RuleBook(self._extracts.live_rows("lookup_values"), self._options)
 
+    @cached_property
+    def gazetteer(self) -> DataFrame:
+        return postcodes.build_gazetteer(self._extracts.live_rows("postcode_responses"))
+
     def conform(self, staged: DataFrame, columns: Collection[str]) -> DataFrame:
         """Make those of ``columns`` that the staged records have the ingredients for.
 
@@ -61,12 +66,13 @@ class Conformer:
         """
         present = set(staged.columns)
         wanted = [column for column in columns if staged_ingredients([column]) <= present]
-        rows = staged.withColumns(
-            {name: F.coalesce(name, F.lit(UNKNOWN)) for name in among(wanted, STAFF_NAMES)}
-        )
-        rows = flag_blanks(rows, among(wanted, _WITHOUT_LIST))
-        if among(wanted, _CLEANED):
-            rows = self.rules.clean_columns(rows, among(wanted, _CLEANED))
+        rows = staged
+        if names := among(wanted, STAFF_NAMES):
+            rows = rows.fillna(UNKNOWN, subset=names)
+        if unlisted := among(wanted, _WITHOUT_LIST):
+            rows = flag_blanks(rows, unlisted)
+        if listed := among(wanted, _CLEANED):
+            rows = self.rules.clean_columns(rows, listed)
         if among(wanted, postcodes.LOCATION):
             rows = self.with_location(rows, "post_code", wards="ward" in wanted)
         if "is_iaa" in wanted:
@@ -95,8 +101,7 @@ class Conformer:
 
         Without ``wards`` there is no ward column, which usually saves reading the cache.
         """
-        gazetteer = postcodes.build_gazetteer(self._extracts.live_rows("postcode_responses"))
-        located = postcodes.locate(self.with_final_postcode(rows, column), gazetteer)
+        located = postcodes.locate(self.with_final_postcode(rows, column), self.gazetteer)
         if self._options.cache_first:
             located = postcodes.prefer_cache(located, self._extracts.live_rows("postcode_cache"))
         elif wards:
@@ -122,7 +127,7 @@ class Conformer:
 
 def staff_names(live_staff: DataFrame) -> DataFrame:
     """The staff dimension: everyone with a live account, whether or not they did any work."""
-    names = live_staff.select(staff_name(F.col("staff_username")).alias("name"))
+    names = live_staff.select(person_name(F.col("staff_username")).alias("name"))
     return names.where("name != ''").distinct()
 
 

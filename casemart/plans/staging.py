@@ -6,14 +6,14 @@ and before or after a join, with the same result.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemart.functions.dates import parse_date
-from casemart.functions.text import proper_case, tidy, trim_text
+from casemart.functions.text import person_name, tidy, trim_text
 from casemart.options import DEFAULTS, Options
 from casemart.plans.columns import CLIENT, ENQUIRY, FLAT_COLUMNS
 from casemart.plans.flatten import flat_table, with_one_client_per_case
@@ -33,23 +33,22 @@ TYPED_DATES = ("date_of_birth", "date_of_arrival")
 KEPT_AS_ENTERED = ("client_immigration_status_grant_date", "client_immigration_status_expiry_date")
 
 
-def stage(records: DataFrame, options: Options = DEFAULTS) -> DataFrame:
-    """Stage whichever flat columns are present.
+def stage(
+    records: DataFrame, options: Options = DEFAULTS, only: Collection[str] | None = None
+) -> DataFrame:
+    """Stage whichever flat columns are present, or ``only`` some. Staging twice is not the same.
 
     References keep their type, since numbers join faster; see ``references_as_text``.
     """
     staged = {}
     for name, kind in records.dtypes:
+        if name in KEPT_AS_ENTERED or (only is not None and name not in only):
+            continue
         if kind.startswith("timestamp"):
             staged[name] = F.col(name).cast("date")
-        elif kind == "string" and name not in KEPT_AS_ENTERED:
+        elif kind == "string":
             staged[name] = _stage_text(name, options)
-    return records.withColumns(staged)
-
-
-def staff_name(username: Column) -> Column:
-    """The one spelling of a person's name that all staff roles and the staff dimension share."""
-    return tidy(proper_case(username))
+    return records.withColumns(staged) if staged else records
 
 
 def references_as_text(rows: DataFrame) -> DataFrame:
@@ -72,7 +71,7 @@ def _stage_text(name: str, options: Options) -> Column:
     if name in TYPED_DATES:
         return parse_date(trim_text(name), options.date_formats)
     if name in STAFF_NAMES:
-        return staff_name(F.col(name))
+        return person_name(F.col(name))
     text = tidy(name)
     if name == "enquiry_type":
         for old, new in options.renamed_enquiry_types:

@@ -25,6 +25,8 @@ from casemart.storage.store import Snapshot, Store
 
 Span = tuple[Column, Column]
 
+_TOTALS = ("actions", "minutes")
+
 
 class Star(ABC):
     """Access to the model by column. References may be numbers or text; treat them as opaque."""
@@ -96,8 +98,13 @@ class SourceStar(Star):
         links = records.linked_clients(self.extracts, self._live_clients(columns))
         links = flatten.fold_links(links.select(*among({ENQUIRY, *columns}, links.columns)))
         links = splittable_join(links, self._live_enquiries(columns), ENQUIRY)
-        facts = flatten.folded_interactions(self._finish(folded, columns), links)
-        return facts.select(*columns, "actions", "minutes")
+        facts = flatten.folded_interactions(folded, links).select(*columns, *_TOTALS)
+
+        entered = [name for name, kind in folded.dtypes if kind == "string"]
+        if entered and not among(columns, (CLIENT, ENQUIRY)):
+            # Without references few distinct rows remain, and each text is cleaned once for many.
+            facts = facts.groupBy(*columns).agg(*(F.sum(total).alias(total) for total in _TOTALS))
+        return self.conformer.conform(stage(facts, self.options, only=entered), entered)
 
     def fact_table(
         self, columns: Sequence[str] = FACT_ACTIONS, parties: DataFrame | None = None
@@ -180,7 +187,7 @@ class StoredStar(Star):
             folded = splittable_join(folded, enquiries, ENQUIRY)
         if of_client:
             folded = self.describe_clients(folded, of_client)
-        return folded.select(*columns, "actions", "minutes")
+        return folded.select(*columns, *_TOTALS)
 
     def clients(self, columns: Sequence[str] = DIM_CLIENT) -> DataFrame:
         return self._clients.select(*columns)

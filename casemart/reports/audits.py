@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemart.operators.attributes import rival_values
@@ -14,6 +14,13 @@ from casemart.plans.star import Star
 from casemart.sources.extracts import Extracts
 from casemart.sources.schemas import CASES, CONTACTS
 
+# Facts fold into few rows by each of these groups of keys, but hardly at all by all of them.
+_FACT_KEY_GROUPS = (
+    (CLIENT, ENQUIRY, "enquiry_owner", "enquiry_closed_by"),
+    ("action_date",),
+    ("action_by",),
+)
+
 
 def reconcile_contacts(extracts: Extracts) -> DataFrame:
     """Account for every source contact: why it was dropped, or how many flat rows it became."""
@@ -54,53 +61,32 @@ def reconcile_contacts(extracts: Extracts) -> DataFrame:
 
 def check_relationships(star: Star) -> DataFrame:
     """For each relationship of the star, the rows whose key is null or not in the dimension."""
-    once = F.lit(1).cast("long")
-    tables = {
-        "fact_actions": star.facts(list(RELATIONSHIPS["fact_actions"])),
+    dimensions = {
         "dim_enquiry": star.enquiries([ENQUIRY, *RELATIONSHIPS["dim_enquiry"]]),
         "dim_client": star.clients([CLIENT, *RELATIONSHIPS["dim_client"]]),
         "dim_staff": star.staff(),
         "dim_date": star.calendar(),
     }
-
-    def references(table: str) -> DataFrame:
-        each_column = [
-            F.struct(
-                F.lit(column).alias("column_name"),
-                F.lit(dimension).alias("dimension"),
-                F.col(column).cast("string").alias("key"),
-            )
-            for column, dimension in RELATIONSHIPS[table].items()
-        ]
-        weight = F.col("actions") if table == "fact_actions" else once
-        return tables[table].select(
-            F.lit(table).alias("table_name"), F.inline(F.array(*each_column)), weight.alias("rows")
-        )
-
-    # A weightless reference for every relationship keeps its row when its table is empty.
-    placeholders = [
-        F.struct(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"))
-        for table, columns in RELATIONSHIPS.items()
-        for column in columns
-    ]
-    listed = star.spark.range(1).select(F.inline(F.array(*placeholders)), F.lit(0).alias("rows"))
-    referred = (
-        union_all([*map(references, RELATIONSHIPS), listed])
-        .groupBy("table_name", "column_name", "dimension", "key")
-        .agg(F.sum("rows").alias("rows"))
-    )
     known = union_all(
-        tables[dimension].select(
-            F.lit(dimension).alias("dimension"),
+        dimensions[name].select(
+            F.lit(name).alias("dimension"),
             F.col(key).cast("string").alias("key"),
             F.lit(True).alias("found"),
         )
-        for dimension, key in DIMENSION_KEYS.items()
+        for name, key in DIMENSION_KEYS.items()
     )
+    references = [
+        _unused_references(star),
+        *(_references("fact_actions", star.facts(c), F.col("actions")) for c in _FACT_KEY_GROUPS),
+        *(_references(name, dimensions[name], F.lit(1)) for name in ("dim_enquiry", "dim_client")),
+    ]
     is_null = F.col("key").isNull()
     unmatched = ~is_null & F.col("found").isNull()
     return (
-        referred.join(known, ["dimension", "key"], "left")
+        union_all(references)
+        .groupBy("table_name", "column_name", "dimension", "key")
+        .agg(F.sum("rows").alias("rows"))
+        .join(known, ["dimension", "key"], "left")
         .groupBy("table_name", "column_name")
         .agg(
             F.sum("rows").alias("row_count"),
@@ -111,6 +97,30 @@ def check_relationships(star: Star) -> DataFrame:
     )
 
 
+def _references(table: str, rows: DataFrame, weight: Column) -> DataFrame:
+    """One row per row and referring column: the dimension that it points to, and the key."""
+    pointers = [
+        F.struct(
+            F.lit(table).alias("table_name"),
+            F.lit(column).alias("column_name"),
+            F.lit(RELATIONSHIPS[table][column]).alias("dimension"),
+            F.col(column).cast("string").alias("key"),
+        )
+        for column in records.among(rows.columns, RELATIONSHIPS[table])
+    ]
+    return rows.select(F.inline(F.array(*pointers)), weight.alias("rows"))
+
+
+def _unused_references(star: Star) -> DataFrame:
+    """A reference by no rows for every relationship, so that an empty table is reported too."""
+    names = [
+        F.struct(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"))
+        for table, columns in RELATIONSHIPS.items()
+        for column in columns
+    ]
+    return star.spark.sql("SELECT 0L AS rows").select(F.inline(F.array(*names)), "rows")
+
+
 def conflicting_attributes(extracts: Extracts) -> DataFrame:
     """Client and case fields with several different live values, of which flattening keeps one."""
     tables = {"client": records.client_attributes, "case": records.case_attributes}

@@ -32,10 +32,10 @@ def read_lookup_file(spark: SparkSession, folder: str, name: str, table: SourceT
     if not shared.has(name):
         raise FileNotFoundError(f"there is no file {name!r} in {shared.path}")
     path = literal_path(shared.child(name))
-    # Spark reads its null marker as null even when it is quoted. The marker is empty text unless
-    # set, so it is set to a noncharacter, which Unicode keeps out of exchanged text.
-    options = {**_DIALECT, "multiLine": True, "nullValue": "\uffff", "mode": "FAILFAST"}
-    header = spark.read.options(**options).csv(path).columns
+    header = spark.read.options(**_DIALECT).csv(path).columns
     if header != list(table.columns):
         raise DataCheckError(f"{name} has the header {header}, not {list(table.columns)}")
-    return spark.read.schema(table.ddl).options(**options, enforceSchema=False).csv(path)
+    strict = {"multiLine": True, "mode": "FAILFAST", "enforceSchema": False}
+    # Spark reads its null marker as null even when it is quoted. The marker is empty text unless
+    # set, so it is set to a noncharacter, which Unicode keeps out of exchanged text.
+    return spark.read.schema(table.ddl).options(**_DIALECT, **strict, nullValue="\uffff").csv(path)

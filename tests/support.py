@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import os
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -32,6 +32,14 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(records, arrow_schema), schema)
 
 
+def applied(
+    spark: SparkSession, function: Callable[[Column], Column], values: Iterable, kind: str = "string"
+) -> dict:
+    """What a column function makes of each value."""
+    rows = frame(spark, f"value {kind}", [(value,) for value in values])
+    return dict(map(tuple, rows.select("value", function(rows["value"])).collect()))
+
+
 def source_rows(table: str, rows: Iterable[Mapping[str, object]]) -> pa.Table:
     """Rows of a source table. Columns left out are null, and times may be given as ISO text."""
     kinds = SOURCE_TABLES[table].columns
@@ -71,17 +79,17 @@ class SqlAnswers:
     """DuckDB over one folder of extracts. Each statement is computed once, when first needed."""
 
     def __init__(self, folder: str):
-        self._connection = duckdb.connect()
+        self.connection = duckdb.connect()
         self._computed: set[str] = set()
         for name in SOURCE_TABLES:
-            self._connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
+            self.connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
 
     def query(self, sql: str) -> pa.Table:
         for name in sql_specs.prerequisites(sql):
             if name not in self._computed:
-                self._connection.execute(f"CREATE TABLE {name} AS {sql_specs.statements()[name]}")
+                self.connection.execute(f"CREATE TABLE {name} AS {sql_specs.statements()[name]}")
                 self._computed.add(name)
-        return self._connection.sql(sql).to_arrow_table()
+        return self.connection.sql(sql).to_arrow_table()
 
     def of(self, job: str) -> pa.Table:
         return self.query(f"FROM {job}")
@@ -100,6 +108,18 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     )
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """The plan as it ran, if the rows have been collected, and else as it would start."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def assert_scalable_plan(rows: DataFrame) -> None:
+    """No Python on the executors, no join of all pairs, and no forced broadcast."""
+    plan = physical_plan(rows) + rows._jdf.queryExecution().analyzed().toString()
+    for operator in ("Python", "InPandas", "Cartesian", "NestedLoop", "strategy=broadcast"):
+        assert operator not in plan
+
+
 def _types(table: pa.Table) -> dict[str, str]:
     return {field.name: str(field.type) for field in table.schema}
 
