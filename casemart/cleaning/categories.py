@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from casemart.functions import gender
 from casemart.functions.text import is_blank, match_key
-from casemart.operators.joins import splittable_join
+from casemart.operators.joins import look_up_each, splittable_join
 from casemart.options import DEFAULTS, Options
 from casemart.vocabulary import INVALID, MISSING, UNDISCLOSED
 
@@ -29,7 +29,18 @@ ENQUIRY_CATEGORIES = ("enquiry_immigration_status",)
 AGENCY_CATEGORIES = ("referral_agency", "signpost_agency")
 ACTION_CATEGORIES = ("action_type", *AGENCY_CATEGORIES)
 
-_WORKING_COLUMNS = ("_field", "_raw", "_key", "_listed_as", "_rule", "_bare", "_bare_rule")
+
+class _Cell:
+    """A column to clean by the list that ``list_name`` names in each row, one of ``lists``.
+
+    The other attributes name working columns: the value's match key, that key without punctuation,
+    and what is listed under each.
+    """
+
+    def __init__(self, column: str, list_name: Column, lists: Collection[str]):
+        self.column, self.list_name, self.lists = column, list_name, lists
+        self.key, self.rule = f"_{column}_key", f"_{column}_rule"
+        self.bare, self.bare_rule = f"_{column}_bare", f"_{column}_bare_rule"
 
 
 class RuleBook:
@@ -55,75 +66,72 @@ class RuleBook:
         self._rules = active_rules
         self._options = options
 
-    def clean_columns(self, rows: DataFrame, columns: Iterable[str]) -> DataFrame:
+    def clean_columns(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Replace each column with its clean value, by the list of the same name."""
-        for column in columns:
-            rows = self._with_rule(rows, F.lit(column), F.col(column))
-            if column == "gender":
-                rows = self._with_spelling(rows).withColumn(column, self._by_wording)
-            else:
-                rows = rows.withColumn(column, self._by_list)
-            rows = rows.drop(*_WORKING_COLUMNS)
-        return rows
+        cells = [_Cell(column, F.lit(column), [column]) for column in columns]
+        cleaned = {cell.column: self._clean(cell) for cell in cells}
+        return self._with_rules(rows, cells).withColumns(cleaned).select(*rows.columns)
 
     def clean_entries(self, entries: DataFrame, fields: Collection[str]) -> DataFrame:
         """Add ``clean`` to rows that have a ``field``, one of ``fields``, and a ``raw`` value."""
-        rows, clean = self._with_rule(entries, F.col("field"), F.col("raw")), self._by_list
-        if "gender" in fields:
-            rows = self._with_spelling(rows)
-            clean = F.when(F.col("field") == "gender", self._by_wording).otherwise(clean)
-        return rows.withColumn("clean", clean).drop(*_WORKING_COLUMNS)
+        cell = _Cell("raw", F.col("field"), fields)
+        clean = self._clean(cell).alias("clean")
+        return self._with_rules(entries, [cell]).select(*entries.columns, clean)
 
-    def unlisted(self, entries: DataFrame) -> DataFrame:
-        """The ``(field, raw)`` rows that are not missing and that no label or variant names.
+    def unlisted(self, entries: DataFrame, fields: Collection[str]) -> DataFrame:
+        """The ``(field, raw)`` rows that are unmapped and that no variant names.
 
         A variant without a target leaves a value unmapped, but it shows that someone has seen it.
         """
-        rows = self._with_rule(entries, F.col("field"), F.col("raw"))
-        unnamed = self._by_list.isNull() & F.col("_rule.variant").isNull()
-        return rows.where(unnamed).drop(*_WORKING_COLUMNS)
-
-    @cached_property
-    def _by_list(self) -> Column:
-        field, raw, key, rule = map(F.col, ("_field", "_raw", "_key", "_rule"))
-        blank = key.isNull() | (key == "")
-        label = F.when(F.array_contains(rule.labels, raw), raw)
+        cell = _Cell("raw", F.col("field"), fields)
+        unnamed = self._clean(cell).isNull() & F.col(cell.rule)["variant"].isNull()
+        return self._with_rules(entries, [cell]).where(unnamed).select(*entries.columns)
+
+    def _clean(self, cell: _Cell) -> Column:
+        if "gender" not in cell.lists:
+            return self._by_list(cell)
+        is_gender = cell.list_name == "gender"
+        return F.when(is_gender, self._by_wording(cell)).otherwise(self._by_list(cell))
+
+    def _by_list(self, cell: _Cell) -> Column:
+        raw, key, rule = F.col(cell.column), F.col(cell.key), F.col(cell.rule)
+        missing = key.isNull() | (key == "")
+        is_label = F.array_contains(rule["labels"], raw)
+        if "action_type" in cell.lists:
+            is_label &= ~(missing & (cell.list_name == "action_type"))
+        if "employment_status" in cell.lists:
+            missing |= (key == "none") & (cell.list_name == "employment_status")
+        if set(AGENCY_CATEGORIES) & set(cell.lists):
+            missing &= raw.isNotNull() | ~cell.list_name.isin(*AGENCY_CATEGORIES)
+
+        clean = F.when(is_label, raw).when(missing, MISSING)
         if self._options.labels_ignore_case:
-            label = F.coalesce(label, F.array_min(rule.labels))
-        return (
-            F.when(raw.isNull() & field.isin(*AGENCY_CATEGORIES), None)
-            .when(blank & (field == "action_type"), MISSING)
-            .when(label.isNotNull(), label)
-            .when(blank | ((field == "employment_status") & (key == "none")), MISSING)
-            .otherwise(rule.variant.target)
-        )
+            clean = clean.when(F.size(rule["labels"]) > 0, F.array_min(rule["labels"]))
+        return clean.otherwise(rule["variant"]["target"])
 
-    @cached_property
-    def _by_wording(self) -> Column:
-        key, variant, spelling = map(F.col, ("_key", "_rule.variant", "_bare_rule.spelling"))
+    def _by_wording(self, cell: _Cell) -> Column:
+        key, bare = F.col(cell.key), F.col(cell.bare)
+        variant, spelling = F.col(cell.rule)["variant"], F.col(cell.bare_rule)["spelling"]
         whole_words = self._options.whole_word_gender_cues
         return (
             F.when(key.isNull() | (key == ""), MISSING)
             .when(gender.declines_to_say(key), UNDISCLOSED)
-            .when(variant.isNotNull(), variant.target)
+            .when(variant.isNotNull(), variant["target"])
             .when(gender.belongs_in_another_field(key), INVALID)
-            .when(spelling.isNotNull(), spelling.target)
-            .otherwise(gender.label_from_wording(F.col("_bare"), whole_word_cues=whole_words))
+            .when(spelling.isNotNull(), spelling["target"])
+            .otherwise(gender.label_from_wording(bare, whole_word_cues=whole_words))
         )
 
-    def _with_rule(self, rows: DataFrame, field: Column, raw: Column) -> DataFrame:
-        """Add a value's ``_field``, ``_raw`` text and ``_key``, and the ``_rule`` under that key."""
-        keyed = rows.withColumns({"_field": field, "_raw": raw, "_key": match_key(raw)})
-        return self._look_up(keyed, "_key", into="_rule")
-
-    def _with_spelling(self, rows: DataFrame) -> DataFrame:
-        """Add a gender's key without punctuation, ``_bare``, and the ``_bare_rule`` under it."""
-        bare = F.when(F.col("_field") == "gender", gender.without_punctuation(F.col("_key")))
-        return self._look_up(rows.withColumn("_bare", bare), "_bare", into="_bare_rule")
-
-    def _look_up(self, rows: DataFrame, key: str, into: str) -> DataFrame:
-        keyed = rows.withColumn("_listed_as", _listed_as("_field", key))
-        return splittable_join(keyed, self._table.toDF("_listed_as", into), "_listed_as", "left")
+    def _with_rules(self, rows: DataFrame, cells: Sequence[_Cell]) -> DataFrame:
+        """Add the working columns of each cell."""
+        rows = rows.withColumns({cell.key: match_key(cell.column) for cell in cells})
+        wanted = {cell.rule: _listed_as(cell.list_name, cell.key) for cell in cells}
+        for cell in cells:
+            if "gender" in cell.lists:
+                bare = F.when(cell.list_name == "gender", gender.without_punctuation(cell.key))
+                rows = rows.withColumn(cell.bare, bare)
+                wanted[cell.bare_rule] = _listed_as(cell.list_name, cell.bare)
+        return look_up_each(rows, self._table, wanted)
 
     @cached_property
     def _table(self) -> DataFrame:
@@ -135,12 +143,10 @@ class RuleBook:
             for name in ("variant", "spelling")
         ]
         labels = F.collect_set(F.when(kind == "label", entry)).alias("labels")
-        return self._rules.groupBy(_listed_as("list_name", key).alias("_listed_as")).agg(
-            F.struct(labels, *earliest).alias("rule")
-        )
+        return self._rules.groupBy(_listed_as("list_name", key)).agg(F.struct(labels, *earliest))
 
 
-def _listed_as(list_name: str, key: Column | str) -> Column:
+def _listed_as(list_name: Column | str, key: Column | str) -> Column:
     # No key holds a control character, so one can separate the two parts.
     return F.concat(list_name, F.lit("\x1f"), key)
 

@@ -138,14 +138,15 @@ def update_postcode_cache(
 ) -> DataFrame:
     """Add newly validated postcodes to the stored cache, changing none of its rows.
 
-    The first run seeds the stored cache from the extract. ``added`` tells the rows that this job
-    has added, in any run, from the hand-kept ones.
+    Rows of the hand-kept sheet that the stored cache lacks are copied first, so they take precedence.
+    ``added`` tells the rows that this job has validated, in any run, from those.
     """
     star = SourceStar.from_folder(spark, source_dir, options)
     with Store(spark, output_dir).publishing() as draft:
-        if not draft.has("postcode_cache"):
-            hand_kept = star.extracts.live_rows("postcode_cache")
-            draft.replace("postcode_cache", hand_kept.withColumn("added", F.lit(False)))
+        hand_kept = star.extracts.live_rows("postcode_cache")
+        if draft.has("postcode_cache"):
+            hand_kept = hand_kept.exceptAll(draft.read("postcode_cache").drop("added"))
+        draft.append("postcode_cache", hand_kept.withColumn("added", F.lit(False)))
         new = postcodes.new_cache_rows(value_maps.location_map(star), draft.read("postcode_cache"))
         draft.append("postcode_cache", new.withColumn("added", F.lit(True)))
         return draft.read("postcode_cache")

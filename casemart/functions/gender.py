@@ -28,7 +28,7 @@ TRANS_CUES = {
 _NUMBER = r"\A[+-]?(\d+(\.\d*)?|\.\d+)\z"
 
 
-def without_punctuation(entry: Column) -> Column:
+def without_punctuation(entry: Column | str) -> Column:
     return trim_text(F.translate(entry, PUNCTUATION, ""))
 
 

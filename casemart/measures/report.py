@@ -33,6 +33,7 @@ _OWNERS = {
     **dict.fromkeys(CALENDAR_ATTRIBUTES, Table.CALENDAR),
     "name": Table.STAFF,
 }
+_LARGE_TABLES = {Table.FACTS, Table.ENQUIRIES, Table.CLIENTS}
 
 
 @dataclass(frozen=True)
@@ -79,6 +80,10 @@ def evaluate(
     for aggregate, scope in scopes.items():
         shared[scope][aggregate] = names[aggregate]
 
+    if _LARGE_TABLES <= {scope.table for scope in shared}:
+        read = set().union(*(_columns_read(scope, members) for scope, members in shared.items()))
+        star = star.narrowed(read, _periods(star, by, where).grain)
+
     leading, attached = [], []
     for scope, members in shared.items():
         leads = any(_gives_rows(aggregate, scope, by) for aggregate in members)
@@ -143,15 +148,7 @@ def _row_source(by: Sequence[str]) -> Aggregate:
 
 def _summarise(star: Star, scope: _Scope, aggregates: Mapping[Aggregate, str]) -> DataFrame:
     """Compute the aggregates of one scope, under the given column names, in a single pass."""
-
-    def is_dated(columns: Iterable[str]) -> bool:
-        return all(column in CALENDAR_ATTRIBUTES for column in columns)
-
-    periods = Periods(
-        star,
-        tuple(key for key in scope.keys if is_dated([key])),
-        tuple(condition for condition in scope.filters if is_dated(condition.columns)),
-    )
+    periods = _periods(star, scope.keys, scope.filters)
     if scope.table is Table.CALENDAR:
         days, keys = periods.calendar()
         return days.groupBy(*keys).agg(*(F.expr(a.sql).alias(n) for a, n in aggregates.items()))
@@ -171,11 +168,7 @@ def _summarise(star: Star, scope: _Scope, aggregates: Mapping[Aggregate, str]) -
 
 def _rows(star: Star, scope: _Scope, aggregates: Iterable[Aggregate], periods: Periods) -> DataFrame:
     """The scope's table with every column that its keys, filters and aggregates read."""
-    read = _columns_of(scope.keys, scope.filters).union(
-        *(_columns_of(aggregate.reads, aggregate.tests) for aggregate in aggregates)
-    )
-    roles = {role for role in (scope.date_role, scope.staff_role) if role}
-    columns = sorted(read - CALENDAR_ATTRIBUTES.keys() - {"name"} | roles)
+    columns = sorted(_columns_read(scope, aggregates))
     wanted = {aggregate.days for aggregate in aggregates}
 
     if scope.table is Table.FACTS:
@@ -199,6 +192,23 @@ def _rows(star: Star, scope: _Scope, aggregates: Iterable[Aggregate], periods: P
     return rows
 
 
+def _columns_read(scope: _Scope, aggregates: Iterable[Aggregate]) -> set[str]:
+    """The stored columns that a scope needs. Calendar attributes and names come from its roles."""
+    named = _columns_of(scope.keys, scope.filters).union(
+        *(_columns_of(aggregate.reads, aggregate.tests) for aggregate in aggregates)
+    )
+    roles = {role for role in (scope.date_role, scope.staff_role) if role}
+    return (named | roles) - CALENDAR_ATTRIBUTES.keys() - {"name"}
+
+
+def _periods(star: Star, keys: Iterable[str], filters: Iterable[Condition]) -> Periods:
+    return Periods(
+        star,
+        tuple(key for key in keys if key in CALENDAR_ATTRIBUTES),
+        tuple(each for each in filters if set(each.columns) <= CALENDAR_ATTRIBUTES.keys()),
+    )
+
+
 def _line_up(summaries: Sequence[DataFrame], by: Sequence[str]) -> DataFrame:
     """A full outer join of summaries that have all the keys, done in one shuffle."""
     if len(summaries) == 1:

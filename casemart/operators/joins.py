@@ -8,8 +8,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import and_
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -52,6 +50,20 @@ def splittable_join(
     return ours.join(theirs, F.expr(condition), how).drop(*copies)
 
 
+def look_up_each(rows: DataFrame, table: DataFrame, keys: Mapping[str, Column]) -> DataFrame:
+    """Add a column for each of ``keys``, with what a ``(key, value)`` table holds under that key.
+
+    The table's keys must be unique. These are splittable left joins that all share one broadcast, or
+    one shuffle, of the table.
+    """
+    entries = table.toDF("key", "value").selectExpr(*_private_copies(["key"], "right"), "value")
+    rows = rows.withColumns({f"_left_{name}": key for name, key in keys.items()})
+    for name in keys:
+        matches = F.expr(f"`_left_{name}` = `_right_{name}`")
+        rows = rows.join(entries.toDF(f"_right_{name}", name), matches, "left")
+    return rows.drop(*(f"_{side}_{name}" for side in ("left", "right") for name in keys))
+
+
 def _private_copies(keys: Sequence[str], side: str) -> list[str]:
     """The keys' values, in a form that the optimiser does not trace back to the keys."""
     return [f"greatest(`{key}`, `{key}`) AS `_{side}_{key}`" for key in keys]

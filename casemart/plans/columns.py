@@ -4,6 +4,7 @@ from casemart.vocabulary import DEMOGRAPHIC_FIELDS
 
 CLIENT = "client_reference"
 ENQUIRY = "enquiry_reference"
+ENQUIRY_DATES = ("enquiry_date", "enquiry_closed_date")
 
 # Flat columns that copy a source column.
 FROM_CLIENTS = {

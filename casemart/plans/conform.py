@@ -20,7 +20,7 @@ from casemart.functions.dates import FiscalCalendar, age_on
 from casemart.functions.text import person_name
 from casemart.operators.joins import splittable_join
 from casemart.options import DEFAULTS, Options
-from casemart.plans.columns import DIM_DATE
+from casemart.plans.columns import DIM_DATE, ENQUIRY_DATES
 from casemart.plans.records import among
 from casemart.plans.staging import STAFF_NAMES
 from casemart.sources.extracts import Extracts
@@ -131,8 +131,14 @@ def staff_names(live_staff: DataFrame) -> DataFrame:
     return names.where("name != ''").distinct()
 
 
+def model_calendar(facts: DataFrame, enquiries: DataFrame, fiscal: FiscalCalendar) -> DataFrame:
+    """The date dimension, covering every action, opening and closing date."""
+    enquiry_days = enquiries.select(F.explode(F.array(*ENQUIRY_DATES)))
+    return calendar_covering(facts.select("action_date").union(enquiry_days), fiscal)
+
+
 def calendar_covering(days: DataFrame, fiscal: FiscalCalendar) -> DataFrame:
-    """The date dimension: every day of the financial years that a column of dates spans."""
+    """Every day of the financial years that a column of dates spans."""
     (day,) = days.columns
     span = days.agg(fiscal.year(F.min(day)).alias("first"), fiscal.year(F.max(day)).alias("last"))
     years = span.select(F.explode(F.sequence("first", "last")).alias("year"))

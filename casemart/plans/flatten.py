@@ -34,6 +34,8 @@ from casemart.plans.records import (
 )
 from casemart.sources.extracts import Extracts
 
+TOTALS = ("actions", "minutes")
+
 
 def flat_table(
     extracts: Extracts,
@@ -70,11 +72,11 @@ def join_actions(extracts: Extracts, actions: DataFrame, by_case: DataFrame) ->
     return salted_join(actions, by_case, ENQUIRY, crowded)
 
 
-def fold_actions(actions: DataFrame) -> DataFrame:
-    """Fold rows that agree on all but ``action_time`` into one, with ``actions`` and ``minutes``."""
-    return actions.groupBy(*(column for column in actions.columns if column != "action_time")).agg(
-        F.count("*").alias("actions"), F.sum("action_time").alias("minutes")
-    )
+def fold_actions(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Total the ``actions`` and ``minutes`` per key, of single actions or of rows folded before."""
+    if "actions" not in rows.columns:
+        rows = rows.selectExpr("*", "1 AS actions", "action_time AS minutes")
+    return rows.groupBy(*keys).agg(*(F.sum(total).alias(total) for total in TOTALS))
 
 
 def fold_links(links: DataFrame) -> DataFrame:
@@ -87,7 +89,7 @@ def folded_interactions(actions: DataFrame, links: DataFrame) -> DataFrame:
 
     Neither a crowded case nor a much repeated link is ever multiplied out.
     """
-    totals = {total: F.col(total) * F.col("links") for total in ("actions", "minutes")}
+    totals = {total: F.col(total) * F.col("links") for total in TOTALS}
     return splittable_join(actions, links, ENQUIRY).withColumns(totals).drop("links")
 
 

@@ -72,8 +72,7 @@ def action_records(extracts: Extracts, columns: Collection[str] = ()) -> DataFra
     contacts = extracts.live_rows("contacts").withColumns(outbound)
     actions = _renamed(contacts, {ENQUIRY: "action_case_id", **FROM_CONTACTS})
     if among(columns, ACCOUNT_COLUMNS):
-        actions = actions.withColumn("account", source_key("action_by"))
-        actions = splittable_join(actions, staff_accounts(extracts), "account", "left")
+        actions = with_staff_account(extracts, actions, "action_by")
     return _narrowed(actions, ENQUIRY, columns)
 
 
@@ -107,18 +106,20 @@ def owner_history(extracts: Extracts) -> DataFrame:
     return concat_sorted(handovers, ENQUIRY, "previous_owners", ", ")
 
 
-def staff_accounts(extracts: Extracts) -> DataFrame:
-    """One live account per username, so that joining staff never repeats an action.
+def with_staff_account(extracts: Extracts, rows: DataFrame, username: str) -> DataFrame:
+    """Add the site and access level of the live account that a column names, if there is one.
 
-    Of several, the one with the greatest site and then access level is taken, which prefers an
-    account that names a site to one that does not.
+    No row is repeated. Of several accounts, that with the greatest site and then access level is
+    taken, which prefers an account that names a site to one that does not.
     """
     accounts = extracts.live_rows("staff").select(
         source_key("staff_username").alias("account"),
         F.col("staff_primary_site").alias("staff_site"),
         "staff_access_level",
     )
-    return greatest_per_key(accounts, "account", ["staff_site", "staff_access_level"])
+    one_each = greatest_per_key(accounts, "account", ["staff_site", "staff_access_level"])
+    named = rows.withColumn("account", source_key(username))
+    return splittable_join(named, one_each, "account", "left").drop("account")
 
 
 def _with_household(clients: DataFrame, relationships: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from casemart.plans.columns import (
     ENQUIRY,
     FACT_ACTIONS,
 )
-from casemart.plans.conform import Conformer, calendar_covering, staff_names, staged_ingredients
+from casemart.plans.conform import Conformer, model_calendar, staff_names, staged_ingredients
 from casemart.plans.staging import references_as_text, stage
 from casemart.sources.extracts import Extracts
 from casemart.storage.store import Draft, Snapshot, Store
@@ -62,7 +62,7 @@ def refresh(
 
 
 def stage_records(extracts: Extracts, options: Options = DEFAULTS) -> dict[str, DataFrame]:
-    """Staging as three narrow tables: interactions, and the clients and enquiries that have one.
+    """Staging as three narrow tables: interactions, clients and enquiries.
 
     They hold only what the star needs. One wide table would repeat every client's and enquiry's
     details on each action, only for the dimensions to drop the repeats again.
@@ -73,7 +73,7 @@ def stage_records(extracts: Extracts, options: Options = DEFAULTS) -> dict[str,
     enquiries = records.enquiry_records(extracts, staged_ingredients(DIM_ENQUIRY))
     return {
         "interactions": flatten.flat_table(extracts, FACT_ACTIONS, lambda rows: stage(rows, options)),
-        "clients": stage(flatten.only_served(extracts, clients), options),
+        "clients": stage(clients, options),
         "enquiries": stage(flatten.with_activity(extracts, enquiries), options),
     }
 
@@ -88,15 +88,13 @@ def star_tables(
     def conformed(staged: DataFrame, columns: tuple[str, ...]) -> DataFrame:
         return references_as_text(conformer.conform(staged, columns).select(*columns))
 
-    days = interactions.select("action_date").union(
-        enquiries.select(F.explode(F.array("enquiry_date", "enquiry_closed_date")))
-    )
+    clients = staging.read("clients").join(interactions.select(CLIENT).distinct(), CLIENT)
     return {
         "fact_actions": conformed(interactions, FACT_ACTIONS),
-        "dim_client": conformed(staging.read("clients"), DIM_CLIENT),
+        "dim_client": conformed(clients, DIM_CLIENT),
         "dim_enquiry": conformed(enquiries, DIM_ENQUIRY),
         "dim_staff": staff_names(extracts.live_rows("staff")),
-        "dim_date": calendar_covering(days, options.fiscal),
+        "dim_date": model_calendar(interactions, enquiries, options.fiscal),
     }
 
 

@@ -7,7 +7,8 @@ only the columns that are asked for, so a single report need not wait for a whol
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,18 +16,34 @@ from pyspark.sql import functions as F
 from casemart.functions.dates import FiscalCalendar, Grain
 from casemart.operators.joins import splittable_join
 from casemart.options import DEFAULTS, Options
+from casemart.parallel import for_each
 from casemart.plans import flatten, records
-from casemart.plans.columns import CLIENT, DIM_CLIENT, DIM_ENQUIRY, ENQUIRY, FACT_ACTIONS
-from casemart.plans.conform import Conformer, calendar_covering, staff_names, staged_ingredients
+from casemart.plans.columns import (
+    ACTION_COLUMNS,
+    CLIENT,
+    DIM_CLIENT,
+    DIM_ENQUIRY,
+    DIMENSION_KEYS,
+    ENQUIRY,
+    ENQUIRY_DATES,
+    FACT_ACTIONS,
+)
+from casemart.plans.conform import (
+    Conformer,
+    calendar_covering,
+    model_calendar,
+    staff_names,
+    staged_ingredients,
+)
+from casemart.plans.flatten import TOTALS
 from casemart.plans.records import among
 from casemart.plans.staging import references_as_text, stage
 from casemart.sources.extracts import Extracts
 from casemart.storage.store import Snapshot, Store
+from casemart.storage.workspace import materialize
 
 Span = tuple[Column, Column]
 
-_TOTALS = ("actions", "minutes")
-
 
 class Star(ABC):
     """Access to the model by column. References may be numbers or text; treat them as opaque."""
@@ -65,11 +82,15 @@ class Star(ABC):
     def calendar(self) -> DataFrame:
         """The date dimension, covering every action, opening and closing date."""
 
-    def _fold(self, actions: DataFrame, keys: Sequence[str], grain: Grain) -> DataFrame:
+    @abstractmethod
+    def narrowed(self, columns: Collection[str], grain: Grain) -> Star:
+        """A star that is cheap to read many times, though only for these columns and this grain."""
+
+    def _fold(self, facts: DataFrame, keys: Sequence[str], grain: Grain) -> DataFrame:
         if "action_date" in keys:
             period = self.fiscal.period_start(F.col("action_date").cast("date"), grain)
-            actions = actions.withColumn("action_date", period)
-        return flatten.fold_actions(actions.select(*keys, "action_time"))
+            facts = facts.withColumn("action_date", period)
+        return flatten.fold_actions(facts, keys)
 
 
 class SourceStar(Star):
@@ -85,7 +106,9 @@ class SourceStar(Star):
         self.conformer = Conformer(extracts, options)
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str, options: Options = DEFAULTS) -> SourceStar:
+    def from_folder(
+        cls, spark: SparkSession, folder: str, options: Options = DEFAULTS
+    ) -> SourceStar:
         return cls(spark, Extracts.from_folder(spark, folder), options)
 
     def facts(
@@ -95,15 +118,13 @@ class SourceStar(Star):
         if span:
             actions = actions.where(F.col("action_date").cast("date").between(*span))
         folded = self._fold(actions, among({ENQUIRY, *columns}, actions.columns), grain)
-        links = records.linked_clients(self.extracts, self._live_clients(columns))
-        links = flatten.fold_links(links.select(*among({ENQUIRY, *columns}, links.columns)))
-        links = splittable_join(links, self._live_enquiries(columns), ENQUIRY)
-        facts = flatten.folded_interactions(folded, links).select(*columns, *_TOTALS)
+        facts = flatten.folded_interactions(folded, self._folded_parties(columns))
+        facts = facts.select(*columns, *TOTALS)
 
         entered = [name for name, kind in folded.dtypes if kind == "string"]
         if entered and not among(columns, (CLIENT, ENQUIRY)):
             # Without references few distinct rows remain, and each text is cleaned once for many.
-            facts = facts.groupBy(*columns).agg(*(F.sum(total).alias(total) for total in _TOTALS))
+            facts = flatten.fold_actions(facts, columns)
         return self.conformer.conform(stage(facts, self.options, only=entered), entered)
 
     def fact_table(
@@ -128,7 +149,7 @@ class SourceStar(Star):
 
     def enquiries(self, columns: Sequence[str] = DIM_ENQUIRY) -> DataFrame:
         entered = records.enquiry_records(self.extracts, staged_ingredients(columns))
-        return self._finish(flatten.with_activity(self.extracts, entered), columns).select(*columns)
+        return self._finish(entered.join(self._activity, ENQUIRY), columns).select(*columns)
 
     def staff(self) -> DataFrame:
         return staff_names(self.extracts.live_rows("staff"))
@@ -139,70 +160,111 @@ class SourceStar(Star):
             .groupBy(ENQUIRY)
             .agg(F.min("action_date").alias("first"), F.max("action_date").alias("last"))
         )
-        dates = ["enquiry_date", "enquiry_closed_date"]
-        linked = records.linked_clients(self.extracts).select(ENQUIRY).distinct()
-        enquiries = records.enquiry_records(self.extracts, dates).join(linked, ENQUIRY)
-        days = stage(enquiries.join(extremes, ENQUIRY)).select(
-            F.explode(F.array("first", "last", *dates))
-        )
+        enquiries = records.enquiry_records(self.extracts, ENQUIRY_DATES)
+        dated = stage(enquiries.join(self._link_counts, ENQUIRY).join(extremes, ENQUIRY))
+        days = dated.select(F.explode(F.array("first", "last", *ENQUIRY_DATES)))
         return calendar_covering(days, self.fiscal)
 
-    def _live_clients(self, columns: Sequence[str]) -> DataFrame:
+    def narrowed(self, columns: Collection[str], grain: Grain) -> Star:
+        """Read each source table once, and keep the folded facts and finished records at hand."""
+        own = [CLIENT, ENQUIRY, *among({*columns, "action_date"}, ACTION_COLUMNS)]
+        tables = (
+            self.facts(own, grain),
+            self._live_clients(columns),
+            self._live_enquiries({*columns, *ENQUIRY_DATES}),
+        )
+        facts, clients, enquiries = for_each(self.spark, lambda t: materialize(t, "star"), tables)
+        enquiries = enquiries.join(facts.select(ENQUIRY).distinct(), ENQUIRY)
+        dimensions = {
+            "dim_client": clients.join(facts.select(CLIENT).distinct(), CLIENT),
+            "dim_enquiry": enquiries,
+            "dim_staff": self.staff(),
+            "dim_date": model_calendar(facts, enquiries, self.fiscal),
+        }
+        by_year = facts.withColumn("fy", self.fiscal.year("action_date"))
+        return StoredStar(by_year, dimensions, self.fiscal)
+
+    @cached_property
+    def _link_counts(self) -> DataFrame:
+        return flatten.link_counts(self.extracts)
+
+    @cached_property
+    def _activity(self) -> DataFrame:
+        return flatten.activity_over_links(self.extracts, self._link_counts)
+
+    def _folded_parties(self, columns: Collection[str]) -> DataFrame:
+        enquiries = self._live_enquiries(columns)
+        of_client = among(columns, DIM_CLIENT)
+        if not of_client:
+            return enquiries.join(self._link_counts, ENQUIRY)
+        links = records.linked_clients(self.extracts, self._live_clients(of_client))
+        folded = flatten.fold_links(links.select(ENQUIRY, *of_client))
+        return splittable_join(folded, enquiries, ENQUIRY)
+
+    def _live_clients(self, columns: Collection[str]) -> DataFrame:
         entered = records.client_records(self.extracts, staged_ingredients(columns))
         return self._finish(entered, columns)
 
-    def _live_enquiries(self, columns: Sequence[str]) -> DataFrame:
+    def _live_enquiries(self, columns: Collection[str]) -> DataFrame:
         entered = flatten.enquiry_details(self.extracts, staged_ingredients(columns))
         return self._finish(entered, columns)
 
-    def _finish(self, entered: DataFrame, columns: Sequence[str]) -> DataFrame:
+    def _finish(self, entered: DataFrame, columns: Collection[str]) -> DataFrame:
         return self.conformer.conform(stage(entered, self.options), columns)
 
 
 class StoredStar(Star):
-    """One published version of the model. A refresh that ends meanwhile does not change it."""
+    """Tables that are already computed. The facts carry the ``fy`` of their action date."""
 
-    def __init__(self, spark: SparkSession, snapshot: Snapshot):
-        self.spark = spark
-        self.fiscal = FiscalCalendar(snapshot.notes["fy_start_month"])
-        self._facts = snapshot.read("fact_actions")
-        self._clients = snapshot.read("dim_client")
-        self._enquiries = snapshot.read("dim_enquiry")
-        self._staff = snapshot.read("dim_staff")
-        self._calendar = snapshot.read("dim_date")
+    def __init__(
+        self, facts: DataFrame, dimensions: Mapping[str, DataFrame], fiscal: FiscalCalendar
+    ):
+        self.spark = facts.sparkSession
+        self.fiscal = fiscal
+        self._facts = facts
+        self._dimensions = dimensions
+
+    @classmethod
+    def from_snapshot(cls, model: Snapshot) -> StoredStar:
+        """One published version of the model. A refresh that ends meanwhile does not change it."""
+        dimensions = {name: model.read(name) for name in DIMENSION_KEYS}
+        fiscal = FiscalCalendar(model.notes["fy_start_month"])
+        return cls(model.read("fact_actions"), dimensions, fiscal)
 
     def facts(
         self, columns: Sequence[str], grain: Grain = Grain.DAY, span: Span | None = None
     ) -> DataFrame:
-        elsewhere = set(columns) - set(FACT_ACTIONS)
-        of_client, of_enquiry = among(elsewhere, DIM_CLIENT), among(elsewhere, DIM_ENQUIRY)
-        needed = {*columns, *([CLIENT] if of_client else []), *([ENQUIRY] if of_enquiry else [])}
         facts = self._facts
         if span:
             in_years = F.col("fy").between(*map(self.fiscal.year, span))
             facts = facts.where(in_years & F.col("action_date").between(*span))
-        folded = self._fold(facts, among(needed, FACT_ACTIONS), grain)
+        elsewhere = set(columns) - set(facts.columns)
+        of_client, of_enquiry = among(elsewhere, DIM_CLIENT), among(elsewhere, DIM_ENQUIRY)
+        needed = {*columns, *([CLIENT] if of_client else []), *([ENQUIRY] if of_enquiry else [])}
+        folded = self._fold(facts, among(needed, facts.columns), grain)
         if of_enquiry:
-            enquiries = self.enquiries([ENQUIRY, *of_enquiry])
-            folded = splittable_join(folded, enquiries, ENQUIRY)
+            folded = splittable_join(folded, self.enquiries([ENQUIRY, *of_enquiry]), ENQUIRY)
         if of_client:
             folded = self.describe_clients(folded, of_client)
-        return folded.select(*columns, *_TOTALS)
+        return folded.select(*columns, *TOTALS)
 
     def clients(self, columns: Sequence[str] = DIM_CLIENT) -> DataFrame:
-        return self._clients.select(*columns)
+        return self._dimensions["dim_client"].select(*columns)
 
     def describe_clients(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         return splittable_join(rows, self.clients([CLIENT, *columns]), CLIENT)
 
     def enquiries(self, columns: Sequence[str] = DIM_ENQUIRY) -> DataFrame:
-        return self._enquiries.select(*columns)
+        return self._dimensions["dim_enquiry"].select(*columns)
 
     def staff(self) -> DataFrame:
-        return self._staff
+        return self._dimensions["dim_staff"]
 
     def calendar(self) -> DataFrame:
-        return self._calendar
+        return self._dimensions["dim_date"]
+
+    def narrowed(self, columns: Collection[str], grain: Grain) -> Star:
+        return self
 
 
 def open_star(spark: SparkSession, folder: str, options: Options = DEFAULTS) -> Star:
@@ -212,5 +274,5 @@ def open_star(spark: SparkSession, folder: str, options: Options = DEFAULTS) ->
     """
     snapshot = Store(spark, folder).current()
     if snapshot.has("fact_actions"):
-        return StoredStar(spark, snapshot)
+        return StoredStar.from_snapshot(snapshot)
     return SourceStar.from_folder(spark, folder, options)

@@ -60,10 +60,11 @@ def review_queue(star: SourceStar) -> DataFrame:
     clients = records.client_records(extracts, CLIENT_CATEGORIES)
     enquiries = records.enquiry_records(extracts, ENQUIRY_CATEGORIES)
     actions = records.action_records(extracts, [*ACTION_CATEGORIES, "action_time"])
+    actions = flatten.fold_actions(actions, [ENQUIRY, *ACTION_CATEGORIES])
     sightings = [
         splittable_join(weights, unmapped(clients, CLIENT_CATEGORIES), CLIENT),
         splittable_join(weights, unmapped(enquiries, ENQUIRY_CATEGORIES), ENQUIRY),
-        splittable_join(unmapped(flatten.fold_actions(actions), ACTION_CATEGORIES), links, ENQUIRY),
+        splittable_join(unmapped(actions, ACTION_CATEGORIES), links, ENQUIRY),
     ]
     return union_all(sightings).groupBy("field", "raw").agg(
         F.sum(F.col("actions") * F.col("links")).alias("interactions"),

@@ -19,7 +19,8 @@ class Extracts:
     """Source tables by name. A table is opened when a job first asks for it."""
 
     def __init__(self, open_table: Callable[[str], DataFrame]):
-        self._open_table = cache(open_table)
+        self._all_rows = cache(open_table)
+        self._live_rows = cache(lambda name: self.all_rows(name).where(SOURCE_TABLES[name].is_live()))
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Extracts:
@@ -47,11 +48,11 @@ class Extracts:
 
     def all_rows(self, name: str) -> DataFrame:
         """A table with its deleted rows."""
-        return self._open_table(name)
+        return self._all_rows(name)
 
     def live_rows(self, name: str) -> DataFrame:
         """A table without its deleted rows."""
-        return self.all_rows(name).where(SOURCE_TABLES[name].is_live())
+        return self._live_rows(name)
 
 
 def _path(folder: str, name: str) -> str:

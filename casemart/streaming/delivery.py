@@ -52,8 +52,11 @@ class Feed:
         return store.read(self.table)
 
     def _deliver(self, store: Store, rows: DataFrame, number: int) -> None:
-        if number <= store.current().notes.get("batches", {}).get(self.table, -1):
-            return
-        with store.publishing() as draft:
-            self.apply(draft, rows)
-            draft.notes.setdefault("batches", {})[self.table] = number
+        stream = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        fed_by, last = store.current().notes.get("batches", {}).get(self.table, (stream, -1))
+        if fed_by != stream:
+            raise RuntimeError(f"the progress of {self.table} is lost; feed a new folder instead")
+        if number > last:
+            with store.publishing() as draft:
+                self.apply(draft, rows)
+                draft.notes.setdefault("batches", {})[self.table] = (stream, number)

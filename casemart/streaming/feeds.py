@@ -17,6 +17,7 @@ from casemart.options import DEFAULTS, Options
 from casemart.plans import flatten, records
 from casemart.plans.columns import CLIENT, CLIENT_FIELDS, ENQUIRY
 from casemart.plans.refresh import append_facts
+from casemart.plans.staging import stage
 from casemart.plans.star import SourceStar
 from casemart.sources.extracts import Extracts
 from casemart.storage.store import Draft
@@ -48,13 +49,13 @@ def monthly_activity_feed(extracts: Extracts) -> Feed:
 
     def apply(draft: Draft, contacts: DataFrame) -> None:
         arrived = extracts.replacing(contacts=contacts)
-        actions = records.action_records(arrived, ["action_date", "action_time"]).select(
-            ENQUIRY, F.trunc("action_date", "month").alias("month_start"), "action_time"
-        )
+        actions = records.action_records(arrived, ["action_date", "action_time"])
+        actions = stage(actions).withColumn("month_start", F.trunc("action_date", "month"))
+        folded = flatten.fold_actions(actions, [ENQUIRY, "month_start"])
         tally(
             draft,
             "monthly_activity",
-            flatten.folded_interactions(flatten.fold_actions(actions), links),
+            flatten.folded_interactions(folded, links),
             keys=["month_start"],
             sums={"total_actions": "actions", "total_minutes": "minutes"},
             distinct={"total_clients_served": CLIENT, "total_enquiries": ENQUIRY},
@@ -84,10 +85,11 @@ def review_queue_feed(extracts: Extracts, options: Options = DEFAULTS) -> Feed:
     def apply(draft: Draft, attributes: DataFrame) -> None:
         arrived = records.client_attributes(extracts.replacing(client_attributes=attributes))
         entries = arrived.select(CLIENT, field.alias("field"), tidy("value").alias("raw"))
+        unlisted = rules.unlisted(entries.dropna(subset="field"), _WATCHED_FIELDS)
         tally(
             draft,
             "arriving_review_queue",
-            rules.unlisted(entries.dropna(subset="field")).groupBy("field", "raw", CLIENT).count(),
+            unlisted.groupBy("field", "raw", CLIENT).count(),
             keys=["field", "raw"],
             sums={"entries": "count"},
             distinct={"clients": CLIENT},

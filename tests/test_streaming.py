@@ -78,6 +78,14 @@ def test_a_feed_without_arrivals_gives_an_empty_table(spark, awkward, awkward_sq
     assert_same_rows(everything, expected)
 
 
+def test_a_table_fed_by_another_stream_is_not_fed_again(spark, awkward, deliver, tmp_path):
+    store = Store(spark, str(tmp_path / "output"))
+    with store.publishing() as draft:
+        draft.notes["batches"] = {"fact_actions": (None, 5)}
+    with pytest.raises(StreamingQueryException, match="progress of fact_actions is lost"):
+        jobs.stream_fact_actions(spark, awkward, deliver("contacts", 0), store.folder)
+
+
 def test_a_feed_can_run_without_stopping(spark, awkward, awkward_sql, deliver, tmp_path):
     store = Store(spark, str(tmp_path / "output"))
     feed = feeds.enquiry_activity_feed(Extracts.from_folder(spark, awkward))
