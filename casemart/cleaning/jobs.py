@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from casemart.cleaning import postcodes
 from casemart.cleaning.categories import AGENCY_CATEGORIES, sort_value_map
-from casemart.cleaning.review import suggest_labels
+from casemart.cleaning.review import suggest_labels, variant_usage
 from casemart.options import DEFAULTS, Options
 from casemart.plans import value_maps
 from casemart.plans.star import SourceStar
@@ -97,6 +97,21 @@ def suggest_variant_labels(
     return suggest_labels(materialize(queue, "unmapped"), star.extracts.live_rows("lookup_values"))
 
 
+def variant_rule_usage(
+    spark: SparkSession, source_dir: str, options: Options = DEFAULTS
+) -> DataFrame:
+    """Which variant rules are in use, and which are unused, overruled or point at no label."""
+    star = SourceStar.from_folder(spark, source_dir, options)
+    return variant_usage(value_maps.typed_values(star), star.extracts.live_rows("lookup_values"))
+
+
+def gender_cue_review(
+    spark: SparkSession, source_dir: str, options: Options = DEFAULTS
+) -> DataFrame:
+    """The typed genders that substring cues may be misreading, and how many clients gave each."""
+    return value_maps.doubtful_genders(SourceStar.from_folder(spark, source_dir, options))
+
+
 def normalize_postcodes(
     spark: SparkSession, source_dir: str, options: Options = DEFAULTS
 ) -> DataFrame:
@@ -159,6 +174,13 @@ def repair_postcodes_inward(spark: SparkSession, source_dir: str) -> DataFrame:
     return postcodes.compare_repairs(standardised, value_maps.TYPED, star.conformer.gazetteer)
 
 
+def postcode_cache_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The cached postcodes whose local authority the lookup service now gives differently."""
+    extracts = Extracts.from_folder(spark, source_dir)
+    gazetteer = postcodes.build_gazetteer(extracts.live_rows("postcode_responses"))
+    return postcodes.outdated_cache_rows(extracts.live_rows("postcode_cache"), gazetteer)
+
+
 def _publish_value_map(
     star: SourceStar, table: str, fields: Sequence[str], output_dir: str | None
 ) -> DataFrame:

@@ -152,6 +152,17 @@ def new_cache_rows(locations: DataFrame, cache: DataFrame) -> DataFrame:
     return splittable_join(validated.distinct(), cached, "final_postcode", "left_anti")
 
 
+def outdated_cache_rows(cache: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """The cached authorities that the newest reply of the lookup service contradicts."""
+    cached = _cache_hits(cache).select("final_postcode", "local_authority").distinct()
+    compared = _look_up(cached, F.col("final_postcode"), gazetteer, "place").select(
+        "final_postcode",
+        F.col("local_authority").alias("cached_authority"),
+        F.col("place.local_authority").alias("current_authority"),
+    )
+    return compared.where("cached_authority != current_authority")
+
+
 def compare_repairs(standardised: DataFrame, column: str, gazetteer: DataFrame) -> DataFrame:
     """For each repaired typo: the whole-text repair, the inward-only one, and which are real."""
     code = shape.compact(shape.without_suffix(F.upper(trim_text(column))))

@@ -1,4 +1,4 @@
-"""The review queue: typed values that no rule covers yet, and what they probably mean."""
+"""Upkeep of the rules: values that none covers yet, what they may mean, and rules to retire."""
 
 from __future__ import annotations
 
@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casemart.cleaning.categories import RuleBook
+from casemart.functions.conditions import none_of
 from casemart.functions.text import match_key
+from casemart.operators.joins import splittable_join
 from casemart.operators.spelling import near_spellings
 
 
@@ -19,6 +21,39 @@ def unmapped_entries(rows: DataFrame, fields: Sequence[str], rules: RuleBook) ->
     return rules.clean_entries(entries, fields).where(F.col("clean").isNull()).drop("clean")
 
 
+def variant_usage(entries: DataFrame, active_rules: DataFrame) -> DataFrame:
+    """Each variant rule with its ``status``, and how many ``(field, raw)`` entries have its key.
+
+    The status is the first that applies of "repeated" or "overruled", if an earlier rule has the same
+    entry and the same or another target; "dangling", if the target is neither a label nor a signal;
+    "unused", if nobody has typed it; and "in_use".
+    """
+    key = ["list_name", "entry"]
+    variants = active_rules.where("kind = 'variant'")
+    earliest = variants.groupBy(*key).agg(F.min(F.struct("entry_id", "target")).alias("earliest"))
+    labels = active_rules.where("kind = 'label'").selectExpr("list_name", "entry AS target")
+    typed = entries.select("field", match_key("raw")).toDF(*key).groupBy(*key).count()
+    is_later = F.col("entry_id") > F.col("earliest.entry_id")
+    status = (
+        F.when(is_later & F.col("target").eqNullSafe(F.col("earliest.target")), "repeated")
+        .when(is_later, "overruled")
+        .when(F.col("is_label").isNull() & none_of("target", *SIGNALS).holds(), "dangling")
+        .when(F.col("count").isNull(), "unused")
+        .otherwise("in_use")
+    )
+    return (
+        splittable_join(variants, earliest.join(typed, key, "left"), key)
+        .join(labels.distinct().withColumn("is_label", F.lit(True)), labels.columns, "left")
+        .select(
+            "entry_id",
+            *key,
+            "target",
+            status.alias("status"),
+            F.coalesce("count", F.lit(0)).alias("spellings"),
+        )
+    )
+
+
 def suggest_labels(queue: DataFrame, active_rules: DataFrame, most_edits: int = 2) -> DataFrame:
     """Propose for each distinct ``(field, raw)`` what its nearest known spelling stands for.
 

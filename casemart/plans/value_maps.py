@@ -6,6 +6,7 @@ These maps are for people who maintain the rules, and for tools that join clean
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from casemart.cleaning.categories import (
     ACTION_CATEGORIES,
     CLIENT_CATEGORIES,
     ENQUIRY_CATEGORIES,
+    RuleBook,
     distinct_entries,
 )
 from casemart.cleaning.review import unmapped_entries
@@ -30,17 +32,21 @@ TYPED = "original_post_code"
 
 def value_map(star: SourceStar, fields: Sequence[str] = ALL_CATEGORIES) -> DataFrame:
     """``(field, raw, clean)`` for every distinct staged value of the given category columns."""
+    return star.conformer.rules.clean_entries(typed_values(star, fields), fields)
+
+
+def typed_values(star: SourceStar, fields: Sequence[str] = ALL_CATEGORIES) -> DataFrame:
+    """``(field, raw)`` for every distinct staged value of the given category columns."""
     holders = {
         CLIENT_CATEGORIES: _served_clients,
         ENQUIRY_CATEGORIES: _worked_enquiries,
         ACTION_CATEGORIES: _kinds_of_action,
     }
-    entries = union_all(
+    return union_all(
         distinct_entries(rows_of(star, own), own)
         for categories, rows_of in holders.items()
         if (own := records.among(fields, categories))
     )
-    return star.conformer.rules.clean_entries(entries, fields)
 
 
 def review_queue(star: SourceStar) -> DataFrame:
@@ -72,6 +78,19 @@ def review_queue(star: SourceStar) -> DataFrame:
     )
 
 
+def doubtful_genders(star: SourceStar) -> DataFrame:
+    """The typed genders whose label depends on whether cues must be whole words, with clients."""
+    typed = _served_clients(star, ["gender"]).groupBy(F.col("gender").alias("raw")).count()
+    labelled = typed.withColumn("field", F.lit("gender"))
+    for column, whole_words in (("by_substring", False), ("by_whole_word", True)):
+        options = replace(star.options, whole_word_gender_cues=whole_words)
+        rules = RuleBook(star.extracts.live_rows("lookup_values"), options)
+        labelled = rules.clean_entries(labelled, ["gender"]).withColumnRenamed("clean", column)
+    return labelled.where("by_substring != by_whole_word").select(
+        "raw", "by_substring", "by_whole_word", F.col("count").alias("clients")
+    )
+
+
 def standardised_postcodes(star: SourceStar) -> DataFrame:
     """Each distinct typed postcode with its ``final_postcode`` and ``method``."""
     return star.conformer.with_final_postcode(_typed_postcodes(star), TYPED)

@@ -1,15 +1,19 @@
-"""Audits of the model itself: what flattening drops, repeats or leaves dangling."""
+"""Audits of what the model silently drops, repeats, picks between or leaves dangling."""
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from casemart.functions.dates import FiscalCalendar
+from casemart.functions.text import source_key, tidy
 from casemart.operators.attributes import rival_values
 from casemart.operators.grouping import union_all
 from casemart.operators.joins import splittable_join
 from casemart.plans import records
-from casemart.plans.columns import CLIENT, DIMENSION_KEYS, ENQUIRY, RELATIONSHIPS
+from casemart.plans.columns import CLIENT, DIMENSION_KEYS, ENQUIRY, ENQUIRY_DATES, RELATIONSHIPS
 from casemart.plans.star import Star
 from casemart.sources.extracts import Extracts
 from casemart.sources.schemas import CASES, CONTACTS
@@ -130,3 +134,58 @@ def conflicting_attributes(extracts: Extracts) -> DataFrame:
         )
         for entity, attributes in tables.items()
     )
+
+
+def timeline_anomalies(star: Star, records_begin: date, report_day: date) -> DataFrame:
+    """The facts whose date cannot be right, by what is wrong with it. A fact can have two faults."""
+    day = F.col("action_date")
+    faults = {
+        "undated": day.isNull(),
+        "before_records_began": day < records_begin,
+        "in_the_future": day > report_day,
+        "before_opening": day < F.col("enquiry_date"),
+        "after_closing": day > F.col("enquiry_closed_date"),
+    }
+    found = F.array(*(F.when(applies, name) for name, applies in faults.items()))
+    return (
+        star.facts([ENQUIRY, "action_date", *ENQUIRY_DATES])
+        .withColumn("anomaly", F.explode(found))
+        .dropna(subset="anomaly")
+        .groupBy("anomaly")
+        .agg(F.sum("actions").alias("actions"), F.count_distinct(ENQUIRY).alias("enquiries"))
+    )
+
+
+def double_saves(extracts: Extracts, fiscal: FiscalCalendar) -> DataFrame:
+    """Per financial year, the live contacts that repeat another in every column, and their minutes.
+
+    Notes are compared by their SHA-256 digest, which keeps the bulk of the table out of the shuffle.
+    """
+    contacts = extracts.live_rows("contacts")
+    digested = contacts.withColumn("action_notes", F.unhex(F.sha2("action_notes", 256)))
+    surplus = F.col("count") - 1
+    minutes = F.coalesce("action_duration_mins", F.lit(0))
+    return (
+        digested.groupBy(*contacts.columns)
+        .count()
+        .groupBy(fiscal.year("action_date").alias("fy"))
+        .agg(
+            F.sum("count").alias("contacts"),
+            F.sum(surplus).alias("surplus_contacts"),
+            F.sum(surplus * minutes).alias("surplus_minutes"),
+        )
+    )
+
+
+def conflicting_accounts(extracts: Extracts) -> DataFrame:
+    """Usernames with live accounts at several sites, the site credited, and the contacts at stake."""
+    accounts = extracts.live_rows("staff").groupBy(source_key("staff_username").alias("username"))
+    several = accounts.agg(F.count_distinct(tidy("staff_primary_site")).alias("sites"))
+    contacts = extracts.live_rows("contacts").groupBy(source_key("action_by").alias("username"))
+    credited = records.with_staff_account(extracts, several.where("sites > 1").dropna(), "username")
+    return credited.join(contacts.count(), "username", "left").select(
+        "username",
+        "sites",
+        tidy("staff_site").alias("credited_site"),
+        F.coalesce("count", F.lit(0)).alias("contacts"),
+    )

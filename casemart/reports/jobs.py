@@ -33,6 +33,7 @@ from casemart.storage.store import Store
 from casemart.vocabulary import FEMALE
 
 # The settings that the parameterised reports open with.
+RECORDS_BEGIN = date(2014, 1, 1)
 REPORT_DAY = date(2026, 6, 30)
 MAIN_CHANNELS_FIRST_HALF = (
     one_of("action_type", "Advice", "Telephone", "Email"),
@@ -289,3 +290,25 @@ def contact_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
 def attribute_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Client and case fields with several different live values, of which only one is kept."""
     return audits.conflicting_attributes(Extracts.from_folder(spark, source_dir))
+
+
+def timeline_anomalies(
+    spark: SparkSession,
+    folder: str,
+    records_begin: date = RECORDS_BEGIN,
+    report_day: date = REPORT_DAY,
+) -> DataFrame:
+    """Actions with no date, an impossible one, or one outside the life of their enquiry."""
+    return audits.timeline_anomalies(open_star(spark, folder), records_begin, report_day)
+
+
+def double_saved_contacts(
+    spark: SparkSession, source_dir: str, options: Options = DEFAULTS
+) -> DataFrame:
+    """How far contacts that were saved twice inflate each year's actions and minutes."""
+    return audits.double_saves(Extracts.from_folder(spark, source_dir), options.fiscal)
+
+
+def staff_account_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """People with live accounts at several offices, whose work is credited to only one."""
+    return audits.conflicting_accounts(Extracts.from_folder(spark, source_dir))

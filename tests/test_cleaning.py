@@ -96,6 +96,12 @@ def test_gender_cues_may_be_whole_words(clean):
     assert clean("gender", list(expected), whole_word_gender_cues=True) == expected
 
 
+def test_genders_that_substring_cues_misread_are_listed(spark, awkward, awkward_sql):
+    holders = "SELECT DISTINCT client_reference FROM stage_interactions WHERE gender = 'trans (they)'"
+    expected = {"trans (they)": (MALE, OTHER_GENDER, awkward_sql.query(holders).num_rows)}
+    assert keyed(jobs.gender_cue_review(spark, awkward)) == expected
+
+
 def test_joining_a_value_map_back_equals_cleaning_every_row(extracts):
     contacts = extracts.live_rows("contacts").select("action_case_id", "action_type")
     rules = RuleBook(extracts.live_rows("lookup_values"))
