@@ -1,206 +1,206 @@
-\u0022\u0022\u0022\u0053\u006d\u0061\u006c\u006c\u0020\u0073\u006f\u0075\u0072\u0063\u0065\u0020\u0074\u0061\u0062\u006c\u0065\u0073\u0020\u0069\u006e\u0020\u0077\u0068\u0069\u0063\u0068\u0020\u0065\u0064\u0067\u0065\u0020\u0063\u0061\u0073\u0065\u0073\u0020\u0061\u0072\u0065\u0020\u0074\u0068\u0065\u0020\u0072\u0075\u006c\u0065\u002e
-
-\u0045\u0076\u0065\u0072\u0079\u0020\u006e\u0061\u006d\u0065\u002c\u0020\u0072\u0065\u0066\u0065\u0072\u0065\u006e\u0063\u0065\u0020\u006e\u0075\u006d\u0062\u0065\u0072\u002c\u0020\u0070\u006f\u0073\u0074\u0063\u006f\u0064\u0065\u0020\u0061\u006e\u0064\u0020\u0067\u0061\u0072\u0062\u006c\u0065\u0064\u0020\u0074\u0065\u0078\u0074\u0020\u0068\u0065\u0072\u0065\u0020\u0069\u0073\u0020\u006d\u0061\u0064\u0065\u0020\u0075\u0070\u0020\u0066\u006f\u0072\u0020\u0074\u0068\u0065\u0020\u0074\u0065\u0073\u0074\u0073\u002e
-\u0022\u0022\u0022
-
-\u0066\u0072\u006f\u006d\u0020\u005f\u005f\u0066\u0075\u0074\u0075\u0072\u0065\u005f\u005f\u0020\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u0061\u006e\u006e\u006f\u0074\u0061\u0074\u0069\u006f\u006e\u0073
-
-\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u006a\u0073\u006f\u006e
-\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u0072\u0061\u006e\u0064\u006f\u006d
-
-\u0066\u0072\u006f\u006d\u0020\u0063\u0061\u0073\u0065\u006d\u0061\u0072\u0074\u002e\u0073\u006f\u0075\u0072\u0063\u0065\u0073\u002e\u0073\u0063\u0068\u0065\u006d\u0061\u0073\u0020\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u0053\u004f\u0055\u0052\u0043\u0045\u005f\u0054\u0041\u0042\u004c\u0045\u0053
-\u0066\u0072\u006f\u006d\u0020\u0063\u0061\u0073\u0065\u006d\u0061\u0072\u0074\u002e\u0076\u006f\u0063\u0061\u0062\u0075\u006c\u0061\u0072\u0079\u0020\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u0046\u0045\u004d\u0041\u004c\u0045\u002c\u0020\u0049\u004e\u0056\u0041\u004c\u0049\u0044\u002c\u0020\u004d\u0041\u004c\u0045\u002c\u0020\u004d\u0049\u0053\u0053\u0049\u004e\u0047\u002c\u0020\u0055\u004e\u0044\u0049\u0053\u0043\u004c\u004f\u0053\u0045\u0044
-
-\u0023\u0020\u0045\u0069\u0074\u0068\u0065\u0072\u0020\u0073\u0069\u0064\u0065\u0020\u006f\u0066\u0020\u0079\u0065\u0061\u0072\u0020\u0065\u006e\u0064\u0073\u002c\u0020\u006c\u0065\u0061\u0070\u0020\u0064\u0061\u0079\u0073\u002c\u0020\u0065\u0072\u0061\u0020\u0063\u0068\u0061\u006e\u0067\u0065\u0073\u0020\u0061\u006e\u0064\u0020\u0062\u0061\u006e\u0064\u0020\u0065\u0064\u0067\u0065\u0073\u003b\u0020\u0077\u0069\u0074\u0068\u0020\u0074\u0069\u0065\u0073\u002c\u0020\u0061\u006e\u0064\u0020\u0061\u0020\u006c\u006f\u006e\u0067\u0020\u0067\u0061\u0070\u002e
-\u004d\u004f\u004d\u0045\u004e\u0054\u0053\u0020\u003d\u0020\u005b
-\u0020\u0020\u0020\u0020\u004e\u006f\u006e\u0065\u002c\u0020\u0022\u0032\u0030\u0031\u0036\u002d\u0030\u0032\u002d\u0032\u0039\u0022\u002c\u0020\u0022\u0032\u0030\u0031\u0038\u002d\u0031\u0032\u002d\u0033\u0031\u0054\u0032\u0033\u003a\u0035\u0039\u0022\u002c\u0020\u0022\u0032\u0030\u0031\u0039\u002d\u0030\u0031\u002d\u0030\u0031\u0022\u002c\u0020\u0022\u0032\u0030\u0032\u0030\u002d\u0030\u0032\u002d\u0032\u0038\u0022\u002c\u0020\u0022\u0032\u0030\u0032\u0030\u002d\u0030\u0032\u002d\u0032\u0039\u0054\u0030\u0039\u003a\u0030\u0030\u0022\u002c
-\u0020\u0020\u0020\u0020\u0022\u0032\u0030\u0032\u0031\u002d\u0030\u0032\u002d\u0032\u0037\u0022\u002c\u0020\u0022\u0032\u0030\u0032\u0031\u002d\u0030\u0032\u002d\u0032\u0038\u0022\u002c\u0020\u0022\u0032\u0030\u0032\u0031\u002d\u0030\u0033\u002d\u0030\u0031\u0022\u002c\u0020\u0022\u0032\u0030\u0032\u0033\u002d\u0030\u0032\u002d\u0032\u0038\u0022\u002c\u0020\u0022\u0032\u0030\u0032\u0033\u002d\u0030\u0033\u002d\u0033\u0031\u0054\u0032\u0033\u003a\u0035\u0039\u003a\u0035\u0039\u002e\u0039\u0039\u0039\u0039\u0039\u0039\u0022\u002c
-\u0020\u0020\u0020\u0020\u0022\u0032\u0030\u0032\u0033\u002d\u0030\u0034\u002d\u0030\u0031\u0022\u002c\u0020\u0022\u0032\u0030\u0032\u0033\u002d\u0030\u0035\u002d\u0030\u0031\u0054\u0032\u0033\u003a\u0030\u0030\u0022\u002c\u0020\u0022\u0032\u0030\u0032\u0033\u002d\u0030\u0035\u002d\u0030\u0032\u0022\u002c\u0020\u0022\u0032\u0030\u0032\u0033\u002d\u0030\u0036\u002d\u0033\u0030\u0022\u002c\u0020\u0022\u0032\u0030\u0032\u0033\u002d\u0030\u0037\u002d\u0030\u0031\u0022\u002c\u0020\u0022\u0032\u0030\u0032\u0033\u002d\u0030\u0039\u002d\u0032\u0038\u0022\u002c
-\u0020\u0020\u0020\u0020\u0022\u0032\u0030\u0032\u0033\u002d\u0030\u0039\u002d\u0032\u0039\u0022\u002c\u0020\u0022\u0032\u0030\u0032\u0033\u002d\u0031\u0030\u002d\u0030\u0032\u0022\u002c\u0020\u0022\u0032\u0030\u0032\u0033\u002d\u0031\u0030\u002d\u0030\u0033\u0022\u002c\u0020\u0022\u0032\u0030\u0032\u0034\u002d\u0030\u0032\u002d\u0032\u0039\u0022\u002c\u0020\u0022\u0032\u0030\u0032\u0034\u002d\u0030\u0033\u002d\u0033\u0031\u0054\u0031\u0032\u003a\u0030\u0030\u0022\u002c\u0020\u0022\u0032\u0030\u0032\u0034\u002d\u0030\u0034\u002d\u0030\u0031\u0022\u002c
-\u0020\u0020\u0020\u0020\u0022\u0032\u0030\u0032\u0034\u002d\u0030\u0036\u002d\u0033\u0030\u0054\u0031\u0038\u003a\u0030\u0030\u0022\u002c\u0020\u0022\u0032\u0030\u0032\u0034\u002d\u0030\u0037\u002d\u0030\u0031\u0022\u002c\u0020\u0022\u0032\u0030\u0032\u0035\u002d\u0030\u0032\u002d\u0032\u0037\u0022\u002c\u0020\u0022\u0032\u0030\u0032\u0035\u002d\u0030\u0032\u002d\u0032\u0038\u0022\u002c\u0020\u0022\u0032\u0030\u0032\u0035\u002d\u0030\u0033\u002d\u0033\u0031\u0054\u0032\u0033\u003a\u0035\u0039\u0022\u002c\u0020\u0022\u0032\u0030\u0032\u0035\u002d\u0030\u0034\u002d\u0030\u0031\u0022\u002c
-\u0020\u0020\u0020\u0020\u0022\u0032\u0030\u0032\u0036\u002d\u0030\u0033\u002d\u0033\u0031\u0022\u002c\u0020\u0022\u0032\u0030\u0032\u0036\u002d\u0030\u0034\u002d\u0030\u0031\u0022\u002c\u0020\u0022\u0032\u0030\u0032\u0036\u002d\u0030\u0036\u002d\u0032\u0039\u0022\u002c\u0020\u0022\u0032\u0030\u0032\u0036\u002d\u0030\u0036\u002d\u0033\u0030\u0054\u0030\u0038\u003a\u0030\u0030\u0022\u002c\u0020\u0022\u0032\u0030\u0032\u0037\u002d\u0030\u0033\u002d\u0033\u0030\u0022\u002c
-\u005d
-\u0050\u0045\u004f\u0050\u004c\u0045\u0020\u003d\u0020\u005b
-\u0020\u0020\u0020\u0020\u004e\u006f\u006e\u0065\u002c\u0020\u0022\u0022\u002c\u0020\u0022\u0020\u0022\u002c\u0020\u0022\u0061\u006e\u006e\u0020\u006f\u0027\u0064\u0065\u006c\u006c\u0022\u002c\u0020\u0022\u0041\u004e\u004e\u0020\u004f\u0027\u0044\u0045\u004c\u004c\u0020\u0022\u002c\u0020\u0022\u0020\u0041\u006e\u006e\u0020\u004f\u0027\u0044\u0065\u006c\u006c\u0022\u002c\u0020\u0022\u0062\u006f\u002d\u00e9\u006c\u0020\u00f8\u0072\u006e\u0022\u002c\u0020\u0022\u0042\u004f\u002d\u00c9\u004c\u0020\u00d8\u0052\u004e\u005c\u0078\u0031\u0061\u0022\u002c
-\u0020\u0020\u0020\u0020\u0022\u005c\u0078\u0030\u0031\u0020\u0063\u0079\u0020\u0064\u002e\u0065\u0022\u002c\u0020\u0022\u0063\u0079\u005c\u0074\u0064\u002e\u0065\u0022\u002c\u0020\u0022\u0075\u006e\u006b\u006e\u006f\u0077\u006e\u0022\u002c\u0020\u0022\u006c\u0065\u0066\u0074\u0020\u0075\u0073\u0022\u002c
-\u005d
-\u0041\u0047\u0045\u004e\u0043\u0049\u0045\u0053\u0020\u003d\u0020\u005b\u004e\u006f\u006e\u0065\u002c\u0020\u004e\u006f\u006e\u0065\u002c\u0020\u0022\u0022\u002c\u0020\u0022\u0046\u006f\u006f\u0064\u0020\u0048\u0075\u0062\u0022\u002c\u0020\u0022\u0046\u004f\u004f\u0044\u0020\u0048\u0055\u0042\u005c\u0078\u0061\u0030\u0022\u002c\u0020\u0022\u0066\u006f\u006f\u0064\u0068\u0075\u0062\u0022\u002c\u0020\u0022\u004c\u0061\u0077\u0020\u0041\u0069\u0064\u0022\u002c\u0020\u0022\u006c\u0061\u0077\u0020\u0061\u0069\u0064\u0065\u0022\u002c\u0020\u0022\u006e\u002f\u0061\u0022\u002c\u0020\u0022\u003f\u0022\u005d
-\u0041\u0043\u0054\u0049\u004f\u004e\u005f\u0054\u0059\u0050\u0045\u0053\u0020\u003d\u0020\u005b
-\u0020\u0020\u0020\u0020\u004e\u006f\u006e\u0065\u002c\u0020\u0022\u0022\u002c\u0020\u0022\u0041\u0064\u0076\u0069\u0063\u0065\u0022\u002c\u0020\u0022\u0061\u0064\u0076\u0069\u0063\u0065\u0022\u002c\u0020\u0022\u0046\u0061\u0063\u0065\u0020\u0074\u006f\u0020\u0046\u0061\u0063\u0065\u0022\u002c\u0020\u0022\u0066\u0061\u0063\u0065\u0020\u0020\u0074\u006f\u0020\u0066\u0061\u0063\u0065\u0022\u002c\u0020\u0022\u0054\u0065\u006c\u0065\u0070\u0068\u006f\u006e\u0065\u0022\u002c\u0020\u0022\u0054\u0065\u006c\u0065\u0066\u006f\u006e\u0065\u0022\u002c\u0020\u0022\u0045\u006d\u0061\u0069\u006c\u005c\u0072\u005c\u006e\u0022\u002c
-\u0020\u0020\u0020\u0020\u0022\u0052\u0065\u0066\u0065\u0072\u0072\u0061\u006c\u0022\u002c\u0020\u0022\u0052\u0045\u0046\u0045\u0052\u0052\u0041\u004c\u0020\u0022\u002c\u0020\u0022\u0020\u0052\u0065\u0066\u0065\u0072\u0072\u0061\u006c\u0022\u002c\u0020\u0022\u0053\u0069\u0067\u006e\u0070\u006f\u0073\u0074\u0022\u002c\u0020\u0022\u0073\u0069\u0067\u006e\u0070\u006f\u0073\u0074\u005c\u0074\u0022\u002c\u0020\u0022\u0048\u006f\u0075\u0073\u0069\u006e\u0067\u0022\u002c\u0020\u0022\u0075\u006e\u0064\u0065\u0063\u0069\u0064\u0065\u0064\u0022\u002c
-\u005d
-\u0045\u004e\u0051\u0055\u0049\u0052\u0059\u005f\u0054\u0059\u0050\u0045\u0053\u0020\u003d\u0020\u005b\u004e\u006f\u006e\u0065\u002c\u0020\u0022\u0022\u002c\u0020\u0022\u0020\u0022\u002c\u0020\u0022\u0056\u0069\u0073\u0061\u0022\u002c\u0020\u0022\u0076\u0069\u0073\u0061\u0022\u002c\u0020\u0022\u0056\u0069\u0073\u0061\u005c\u0078\u0037\u0066\u0022\u002c\u0020\u0022\u004c\u0065\u0067\u0061\u0063\u0079\u0020\u0056\u0061\u006c\u0075\u0065\u0022\u002c\u0020\u0022\u004f\u006e\u0020\u004c\u0065\u0067\u0061\u0063\u0079\u0020\u0056\u0061\u006c\u0075\u0065\u0020\u0032\u0022\u005d
-\u0053\u0054\u0041\u0054\u0055\u0053\u0045\u0053\u0020\u003d\u0020\u005b\u004e\u006f\u006e\u0065\u002c\u0020\u0022\u0053\u0065\u0074\u0074\u006c\u0065\u0064\u0022\u002c\u0020\u0022\u0069\u006c\u0072\u0022\u002c\u0020\u0022\u0028\u004e\u0052\u0050\u0046\u0029\u0020\u004c\u0069\u006d\u0069\u0074\u0065\u0064\u0020\u004c\u0065\u0061\u0076\u0065\u0020\u0074\u006f\u0020\u0052\u0065\u006d\u0061\u0069\u006e\u0020\u0028\u004c\u004c\u0052\u0029\u0022\u002c\u0020\u0022\u0073\u0065\u0074\u006c\u0065\u0064\u0022\u002c\u0020\u0022\u2003\u0022\u005d
-\u004e\u004f\u0054\u0045\u0053\u0020\u003d\u0020\u005b\u004e\u006f\u006e\u0065\u002c\u0020\u0022\u0022\u002c\u0020\u0022\u0052\u0061\u006e\u0067\u0020\u0074\u0068\u0065\u006d\u002e\u0022\u002c\u0020\u0022\u0072\u0061\u006e\u0067\u005c\u006e\u0061\u0067\u0061\u0069\u006e\u0020\u0022\u002c\u0020\u0022\u0416\u005c\u0055\u0030\u0030\u0030\u0031\u0066\u0036\u0034\u0032\u0022\u002c\u0020\u0022\u0416\uffee\u0022\u002c\u0020\u0022\u0031\u0032\u0033\u0034\u0035\u0022\u002c\u0020\u0022\u004c\u006f\u006e\u0067\u002e\u0020\u0022\u0020\u002a\u0020\u0032\u0035\u0030\u0030\u005d
-\u0050\u004f\u0053\u0054\u0043\u004f\u0044\u0045\u0053\u0020\u003d\u0020\u005b
-\u0020\u0020\u0020\u0020\u004e\u006f\u006e\u0065\u002c\u0020\u0022\u0022\u002c\u0020\u0022\u0062\u0031\u0031\u0061\u0061\u0022\u002c\u0020\u0022\u0042\u0031\u0020\u0031\u0041\u0041\u0020\u0028\u006f\u006c\u0064\u0029\u0022\u002c\u0020\u0022\u0062\u0031\u0020\u006f\u0061\u0061\u0022\u002c\u0020\u0022\u004c\u0053\u0031\u0020\u004f\u0041\u0042\u0022\u002c\u0020\u0022\u0042\u0031\u002d\u0031\u0041\u0041\u0022\u002c\u0020\u0022\u0043\u0046\u0031\u0030\u002d\u0031\u004c\u004c\u0022\u002c\u0020\u0022\u0045\u0048\u0031\u0020\u0031\u0041\u0041\u0022\u002c\u0020\u0022\u0067\u0031\u0020\u0031\u0061\u0061\u0022\u002c
-\u0020\u0020\u0020\u0020\u0022\u0042\u0054\u0031\u0020\u0031\u0041\u0041\u0022\u002c\u0020\u0022\u0046\u006c\u0061\u0074\u0020\u0031\u0032\u0042\u0022\u002c\u0020\u0022\u0031\u0041\u0041\u0022\u002c\u0020\u0022\u0042\u0031\u0020\u0041\u0041\u0031\u0022\u002c\u0020\u0022\u0078\u0031\u0020\u0061\u0061\u0031\u0022\u002c\u0020\u0022\u004e\u0031\u0020\u0031\u0041\u0041\u002f\u0032\u0022\u002c\u0020\u0022\u005a\u0039\u0020\u0039\u005a\u005a\u0022\u002c\u0020\u0022\u005c\u0078\u0030\u0031\u0020\u0062\u0031\u0020\u0031\u0061\u0061\u0022\u002c
-\u005d
-\u0043\u004c\u0049\u0045\u004e\u0054\u005f\u0056\u0041\u004c\u0055\u0045\u0053\u0020\u003d\u0020\u007b
-\u0020\u0020\u0020\u0020\u0022\u0053\u0075\u0072\u006e\u0061\u006d\u0065\u0022\u003a\u0020\u005b\u0022\u0052\u006f\u0065\u0022\u002c\u0020\u0022\u0020\u0052\u004f\u0045\u005c\u0078\u0031\u0061\u0022\u002c\u0020\u0022\u0052\u00f6\u0065\u0022\u002c\u0020\u0022\u0022\u002c\u0020\u0022\u0050\u006f\u0065\u0022\u005d\u002c
-\u0020\u0020\u0020\u0020\u0022\u0046\u0069\u0072\u0073\u0074\u0020\u004e\u0061\u006d\u0065\u0073\u0022\u003a\u0020\u005b\u0022\u0041\u006c\u0022\u002c\u0020\u0022\u0061\u006c\u005c\u0078\u0061\u0030\u0022\u002c\u0020\u0022\u0042\u0065\u0061\u0022\u002c\u0020\u004e\u006f\u006e\u0065\u005d\u002c
-\u0020\u0020\u0020\u0020\u0022\u0044\u0061\u0074\u0065\u0020\u004f\u0066\u0020\u0042\u0069\u0072\u0074\u0068\u0022\u003a\u0020\u005b
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0032\u0030\u0030\u0036\u002d\u0030\u0033\u002d\u0033\u0031\u0022\u002c\u0020\u0022\u0033\u0031\u002f\u0033\u002f\u0032\u0030\u0030\u0036\u0022\u002c\u0020\u0022\u0020\u0030\u0031\u002f\u0030\u0034\u002f\u0032\u0030\u0030\u0036\u005c\u0072\u005c\u006e\u0022\u002c\u0020\u0022\u0032\u0030\u0030\u0030\u002d\u0030\u0032\u002d\u0032\u0039\u0022\u002c\u0020\u0022\u0031\u0039\u0035\u0039\u002d\u0030\u0033\u002d\u0033\u0031\u0022\u002c\u0020\u0022\u0033\u0031\u002f\u0030\u0032\u002f\u0031\u0039\u0039\u0030\u0022\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0031\u0039\u0039\u0030\u0022\u002c\u0020\u0022\u0032\u0030\u0039\u0030\u002d\u0030\u0031\u002d\u0030\u0031\u0022\u002c\u0020\u0022\u0031\u0039\u0039\u0030\u002d\u0031\u002d\u0035\u0022\u002c\u0020\u0022\u0030\u0030\u0030\u0030\u002d\u0030\u0031\u002d\u0030\u0031\u0022\u002c\u0020\u0022\u0032\u0030\u0030\u0036\u002d\u0030\u0033\u002d\u0033\u0031\u005c\u0078\u0031\u0061\u0022\u002c
-\u0020\u0020\u0020\u0020\u005d\u002c
-\u0020\u0020\u0020\u0020\u0022\u0048\u006f\u006d\u0065\u0020\u004f\u0066\u0066\u0069\u0063\u0065\u0020\u0052\u0065\u0066\u0022\u003a\u0020\u005b\u0022\u0061\u0031\u0022\u002c\u0020\u0022\u0041\u002d\u0031\u0022\u002c\u0020\u0022\u0042\u0032\u0022\u002c\u0020\u0022\u0062\u0020\u0032\u0022\u002c\u0020\u0022\u0043\u0033\u0022\u002c\u0020\u0022\u0044\u0034\u0022\u002c\u0020\u0022\u0045\u0035\u0022\u002c\u0020\u0022\u0046\u0036\u0022\u002c\u0020\u0022\u0070\u0065\u006e\u0064\u0069\u006e\u0067\u0022\u002c\u0020\u0022\u0022\u002c\u0020\u004e\u006f\u006e\u0065\u005d\u002c
-\u0020\u0020\u0020\u0020\u0022\u0047\u0065\u006e\u0064\u0065\u0072\u0022\u003a\u0020\u005b
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0046\u0045\u004d\u0041\u004c\u0045\u002c\u0020\u0046\u0045\u004d\u0041\u004c\u0045\u002c\u0020\u0022\u0046\u002e\u0022\u002c\u0020\u0022\u0066\u0065\u006d\u0061\u006c\u0065\u0022\u002c\u0020\u0022\u004d\u0022\u002c\u0020\u0022\u006d\u0061\u006c\u0065\u003f\u0022\u002c\u0020\u0022\u0074\u0072\u0061\u006e\u0073\u0020\u0028\u0074\u0068\u0065\u0079\u0029\u0022\u002c\u0020\u0022\u0054\u0072\u0061\u006e\u0073\u0067\u0065\u006e\u0064\u0065\u0072\u0022\u002c\u0020\u0022\u004e\u002f\u0041\u0022\u002c\u0020\u0022\u0034\u0032\u0022\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0066\u006c\u0061\u0074\u0020\u0033\u0022\u002c\u0020\u0022\u006e\u006f\u006e\u002d\u0062\u0069\u006e\u0061\u0072\u0079\u0022\u002c\u0020\u0022\u006e\u0065\u0070\u0068\u0065\u0077\u0022\u002c\u0020\u0022\u0022\u002c\u0020\u0022\u0078\u0022\u002c\u0020\u0022\u0075\u006e\u0073\u0075\u0072\u0065\u0022\u002c\u0020\u0022\u0050\u0072\u0065\u0066\u0065\u0072\u0020\u006e\u006f\u0074\u0022\u002c\u0020\u0022\u0071\u0021\u0022\u002c
-\u0020\u0020\u0020\u0020\u005d\u002c
-\u0020\u0020\u0020\u0020\u0022\u004e\u0061\u0074\u0069\u006f\u006e\u0061\u006c\u0069\u0074\u0079\u0022\u003a\u0020\u005b\u0022\u0045\u006c\u0062\u006f\u006e\u0069\u0061\u006e\u0022\u002c\u0020\u0022\u0065\u006c\u0062\u006f\u006e\u0069\u0061\u006e\u0022\u002c\u0020\u0022\u0045\u004c\u0042\u004f\u004e\u0049\u0041\u0022\u002c\u0020\u0022\u0045\u006c\u0062\u006f\u006e\u0061\u0069\u006e\u0022\u002c\u0020\u0022\u0052\u0075\u0072\u0069\u0074\u0061\u006e\u0069\u0061\u006e\u0022\u002c\u0020\u0022\u0075\u006e\u006b\u006e\u006f\u0077\u006e\u0022\u002c\u0020\u0022\u005c\u0074\u0022\u002c\u0020\u0022\u00e9\u0022\u005d\u002c
-\u0020\u0020\u0020\u0020\u0022\u0045\u0074\u0068\u006e\u0069\u0063\u0020\u004f\u0072\u0069\u0067\u0069\u006e\u0022\u003a\u0020\u005b\u0022\u0057\u0068\u0069\u0074\u0065\u0020\u0042\u0072\u0069\u0074\u0069\u0073\u0068\u0022\u002c\u0020\u0022\u004b\u0075\u0072\u0064\u0069\u0073\u0068\u0022\u002c\u0020\u0022\u006b\u0075\u0072\u0064\u0022\u002c\u0020\u0022\u006b\u0075\u0072\u0064\u0069\u0022\u002c\u0020\u0022\u0022\u005d\u002c
-\u0020\u0020\u0020\u0020\u0022\u0053\u0070\u006f\u006b\u0065\u006e\u0020\u004c\u0061\u006e\u0067\u0075\u0061\u0067\u0065\u0022\u003a\u0020\u005b\u0022\u0044\u0061\u0072\u0069\u0022\u002c\u0020\u0022\u0064\u0061\u0072\u0069\u0020\u0022\u002c\u0020\u0022\u0054\u0069\u0067\u0072\u0065\u0022\u002c\u0020\u0022\u005c\u0078\u0030\u0031\u0020\u0044\u0061\u0072\u0069\u0022\u005d\u002c
-\u0020\u0020\u0020\u0020\u0022\u0045\u006d\u0070\u006c\u006f\u0079\u006d\u0065\u006e\u0074\u0020\u0053\u0074\u0061\u0074\u0075\u0073\u0022\u003a\u0020\u005b\u0022\u0053\u0074\u0075\u0064\u0065\u006e\u0074\u0022\u002c\u0020\u0022\u0073\u0074\u0075\u0064\u0065\u006e\u0074\u0022\u002c\u0020\u0022\u004e\u006f\u006e\u0065\u0022\u002c\u0020\u0022\u0072\u0065\u0074\u0069\u0072\u0065\u0064\u0022\u005d\u002c
-\u0020\u0020\u0020\u0020\u0022\u0048\u006f\u0075\u0073\u0069\u006e\u0067\u0020\u0053\u0074\u0061\u0074\u0075\u0073\u0022\u003a\u0020\u005b\u0022\u0052\u0065\u006e\u0074\u0069\u006e\u0067\u0022\u002c\u0020\u0022\u0072\u0065\u006e\u0074\u0073\u0022\u005d\u002c
-\u0020\u0020\u0020\u0020\u0022\u0048\u006f\u0075\u0073\u0069\u006e\u0067\u0020\u0050\u0072\u006f\u0076\u0069\u0064\u0065\u0072\u0022\u003a\u0020\u005b\u0022\u0043\u006f\u0075\u006e\u0063\u0069\u006c\u0022\u002c\u0020\u0022\u0075\u006e\u0064\u0065\u0063\u0069\u0064\u0065\u0064\u0022\u005d\u002c
-\u0020\u0020\u0020\u0020\u0022\u0049\u006d\u006d\u0069\u0067\u0072\u0061\u0074\u0069\u006f\u006e\u0020\u0053\u0074\u0061\u0074\u0075\u0073\u0022\u003a\u0020\u0053\u0054\u0041\u0054\u0055\u0053\u0045\u0053\u002c
-\u0020\u0020\u0020\u0020\u0022\u0052\u0065\u006c\u0069\u0067\u0069\u006f\u006e\u0022\u003a\u0020\u005b\u0022\u004e\u006f\u006e\u0065\u0022\u002c\u0020\u0022\u006e\u006f\u006e\u0065\u0022\u002c\u0020\u0022\u004f\u0074\u0068\u0065\u0072\u0022\u002c\u0020\u0049\u004e\u0056\u0041\u004c\u0049\u0044\u002c\u0020\u0022\u005c\u0078\u0061\u0030\u0022\u005d\u002c
-\u0020\u0020\u0020\u0020\u0022\u0044\u0069\u0073\u0061\u0062\u0069\u006c\u0069\u0074\u0079\u0022\u003a\u0020\u005b\u0022\u004d\u006f\u0062\u0069\u006c\u0069\u0074\u0079\u0020\u0049\u006d\u0070\u0061\u0069\u0072\u006d\u0065\u006e\u0074\u0022\u002c\u0020\u0022\u006d\u006f\u0062\u0069\u006c\u0069\u0074\u0079\u0020\u0069\u006d\u0070\u0061\u0069\u0072\u006d\u0065\u006e\u0074\u0022\u002c\u0020\u0022\u004e\u006f\u0022\u005d\u002c
-\u0020\u0020\u0020\u0020\u0022\u0045\u006e\u0067\u006c\u0069\u0073\u0068\u0020\u0050\u0072\u006f\u0066\u0069\u0063\u0069\u0065\u006e\u0063\u0079\u0022\u003a\u0020\u005b\u0022\u0047\u006f\u006f\u0064\u0022\u005d\u002c
-\u0020\u0020\u0020\u0020\u0022\u004d\u0061\u0072\u0069\u0074\u0061\u006c\u0020\u0053\u0074\u0061\u0074\u0075\u0073\u0022\u003a\u0020\u005b\u0022\u0053\u0069\u006e\u0067\u006c\u0065\u0022\u002c\u0020\u0022\u0053\u0069\u006e\u0067\u006c\u0065\u0020\u005c\u0078\u0037\u0066\u0022\u005d\u002c
-\u0020\u0020\u0020\u0020\u0022\u0053\u0065\u0078\u0075\u0061\u006c\u0020\u004f\u0072\u0069\u0065\u006e\u0074\u0061\u0074\u0069\u006f\u006e\u0022\u003a\u0020\u005b\u0022\u0044\u0065\u0063\u006c\u0069\u006e\u0065\u0064\u0022\u005d\u002c
-\u0020\u0020\u0020\u0020\u0022\u0050\u006f\u0073\u0074\u0020\u0043\u006f\u0064\u0065\u0022\u003a\u0020\u0050\u004f\u0053\u0054\u0043\u004f\u0044\u0045\u0053\u002c
-\u0020\u0020\u0020\u0020\u0022\u0053\u0074\u0061\u0074\u0075\u0073\u0020\u0044\u0061\u0074\u0065\u0020\u0047\u0072\u0061\u006e\u0074\u0065\u0064\u0022\u003a\u0020\u005b\u0022\u0020\u0073\u006f\u006f\u006e\u0020\u0022\u002c\u0020\u0022\u0032\u0030\u0032\u0030\u002d\u0030\u0031\u002d\u0030\u0031\u0022\u005d\u002c
-\u0020\u0020\u0020\u0020\u0022\u0053\u0068\u006f\u0065\u0020\u0053\u0069\u007a\u0065\u0022\u003a\u0020\u005b\u0022\u0035\u0022\u002c\u0020\u0022\u0036\u0022\u005d\u002c
-\u007d
-\u0043\u0041\u0053\u0045\u005f\u0056\u0041\u004c\u0055\u0045\u0053\u0020\u003d\u0020\u007b\u0022\u0050\u0072\u006f\u006a\u0065\u0063\u0074\u0020\u0054\u0061\u0067\u0022\u003a\u0020\u005b\u0022\u0041\u0022\u002c\u0020\u0022\u0042\u0020\u0022\u002c\u0020\u0022\u0022\u002c\u0020\u004e\u006f\u006e\u0065\u005d\u002c\u0020\u0022\u0050\u0072\u006f\u006a\u0065\u0063\u0074\u0020\u0054\u0061\u0067\u0020\u0032\u0022\u003a\u0020\u005b\u0022\u0043\u0022\u005d\u002c\u0020\u0022\u004f\u0074\u0068\u0065\u0072\u0022\u003a\u0020\u005b\u0022\u0078\u0022\u002c\u0020\u0022\u0079\u0022\u005d\u007d
-
-\u004c\u0041\u0042\u0045\u004c\u0053\u0020\u003d\u0020\u007b
-\u0020\u0020\u0020\u0020\u0022\u0061\u0063\u0074\u0069\u006f\u006e\u005f\u0074\u0079\u0070\u0065\u0022\u003a\u0020\u005b\u0022\u0041\u0064\u0076\u0069\u0063\u0065\u0022\u002c\u0020\u0022\u0054\u0065\u006c\u0065\u0070\u0068\u006f\u006e\u0065\u0022\u002c\u0020\u0022\u0045\u006d\u0061\u0069\u006c\u0022\u002c\u0020\u0022\u0052\u0065\u0066\u0065\u0072\u0072\u0061\u006c\u0022\u002c\u0020\u0022\u0053\u0069\u0067\u006e\u0070\u006f\u0073\u0074\u0022\u002c\u0020\u0022\u0041\u0064\u0076\u0069\u0063\u0065\u0022\u002c\u0020\u0022\u0022\u005d\u002c
-\u0020\u0020\u0020\u0020\u0022\u006e\u0061\u0074\u0069\u006f\u006e\u0061\u006c\u0069\u0074\u0079\u0022\u003a\u0020\u005b\u0022\u0045\u006c\u0062\u006f\u006e\u0069\u0061\u006e\u0022\u002c\u0020\u0022\u0052\u0075\u0072\u0069\u0074\u0061\u006e\u0069\u0061\u006e\u0022\u005d\u002c
-\u0020\u0020\u0020\u0020\u0022\u0065\u0074\u0068\u006e\u0069\u0063\u005f\u006f\u0072\u0069\u0067\u0069\u006e\u0022\u003a\u0020\u005b\u0022\u0057\u0068\u0069\u0074\u0065\u0020\u0042\u0072\u0069\u0074\u0069\u0073\u0068\u0022\u002c\u0020\u0022\u004b\u0075\u0072\u0064\u0069\u0073\u0068\u0022\u002c\u0020\u0022\u0022\u005d\u002c
-\u0020\u0020\u0020\u0020\u0022\u0073\u0070\u006f\u006b\u0065\u006e\u005f\u006c\u0061\u006e\u0067\u0075\u0061\u0067\u0065\u0022\u003a\u0020\u005b\u0022\u0044\u0061\u0072\u0069\u0022\u002c\u0020\u0022\u0054\u0069\u0067\u0072\u0065\u0022\u005d\u002c
-\u0020\u0020\u0020\u0020\u0022\u0065\u006d\u0070\u006c\u006f\u0079\u006d\u0065\u006e\u0074\u005f\u0073\u0074\u0061\u0074\u0075\u0073\u0022\u003a\u0020\u005b\u0022\u0053\u0074\u0075\u0064\u0065\u006e\u0074\u0022\u005d\u002c
-\u0020\u0020\u0020\u0020\u0022\u0068\u006f\u0075\u0073\u0069\u006e\u0067\u005f\u0073\u0074\u0061\u0074\u0075\u0073\u0022\u003a\u0020\u005b\u0022\u0052\u0065\u006e\u0074\u0069\u006e\u0067\u0022\u005d\u002c
-\u0020\u0020\u0020\u0020\u0022\u0068\u006f\u0075\u0073\u0069\u006e\u0067\u005f\u0070\u0072\u006f\u0076\u0069\u0064\u0065\u0072\u0022\u003a\u0020\u005b\u0022\u0043\u006f\u0075\u006e\u0063\u0069\u006c\u0022\u005d\u002c
-\u0020\u0020\u0020\u0020\u0022\u0063\u006c\u0069\u0065\u006e\u0074\u005f\u0069\u006d\u006d\u0069\u0067\u0072\u0061\u0074\u0069\u006f\u006e\u005f\u0073\u0074\u0061\u0074\u0075\u0073\u0022\u003a\u0020\u005b\u0022\u0053\u0065\u0074\u0074\u006c\u0065\u0064\u0022\u002c\u0020\u0022\u0028\u004e\u0052\u0050\u0046\u0029\u0020\u004c\u0069\u006d\u0069\u0074\u0065\u0064\u0020\u004c\u0065\u0061\u0076\u0065\u0020\u0074\u006f\u0020\u0052\u0065\u006d\u0061\u0069\u006e\u0020\u0028\u004c\u004c\u0052\u0029\u0022\u005d\u002c
-\u0020\u0020\u0020\u0020\u0022\u0065\u006e\u0071\u0075\u0069\u0072\u0079\u005f\u0069\u006d\u006d\u0069\u0067\u0072\u0061\u0074\u0069\u006f\u006e\u005f\u0073\u0074\u0061\u0074\u0075\u0073\u0022\u003a\u0020\u005b\u0022\u0053\u0065\u0074\u0074\u006c\u0065\u0064\u0022\u005d\u002c
-\u0020\u0020\u0020\u0020\u0022\u0072\u0065\u0066\u0065\u0072\u0072\u0061\u006c\u005f\u0061\u0067\u0065\u006e\u0063\u0079\u0022\u003a\u0020\u005b\u0022\u0046\u006f\u006f\u0064\u0020\u0048\u0075\u0062\u0022\u002c\u0020\u0022\u004c\u0061\u0077\u0020\u0041\u0069\u0064\u0022\u005d\u002c
-\u0020\u0020\u0020\u0020\u0022\u0073\u0069\u0067\u006e\u0070\u006f\u0073\u0074\u005f\u0061\u0067\u0065\u006e\u0063\u0079\u0022\u003a\u0020\u005b\u0022\u0046\u006f\u006f\u0064\u0020\u0048\u0075\u0062\u0022\u005d\u002c
-\u007d
-\u0052\u0055\u004c\u0045\u0053\u0020\u003d\u0020\u005b
-\u0020\u0020\u0020\u0020\u0028\u0022\u0061\u0063\u0074\u0069\u006f\u006e\u005f\u0074\u0079\u0070\u0065\u0022\u002c\u0020\u0022\u0076\u0061\u0072\u0069\u0061\u006e\u0074\u0022\u002c\u0020\u0022\u0066\u0061\u0063\u0065\u0020\u0074\u006f\u0020\u0066\u0061\u0063\u0065\u0022\u002c\u0020\u0022\u0041\u0064\u0076\u0069\u0063\u0065\u0022\u002c\u0020\u0054\u0072\u0075\u0065\u0029\u002c
-\u0020\u0020\u0020\u0020\u0028\u0022\u0061\u0063\u0074\u0069\u006f\u006e\u005f\u0074\u0079\u0070\u0065\u0022\u002c\u0020\u0022\u0076\u0061\u0072\u0069\u0061\u006e\u0074\u0022\u002c\u0020\u0022\u0066\u0061\u0063\u0065\u0020\u0074\u006f\u0020\u0066\u0061\u0063\u0065\u0022\u002c\u0020\u0022\u0045\u006d\u0061\u0069\u006c\u0022\u002c\u0020\u0054\u0072\u0075\u0065\u0029\u002c
-\u0020\u0020\u0020\u0020\u0028\u0022\u0061\u0063\u0074\u0069\u006f\u006e\u005f\u0074\u0079\u0070\u0065\u0022\u002c\u0020\u0022\u0076\u0061\u0072\u0069\u0061\u006e\u0074\u0022\u002c\u0020\u0022\u0068\u006f\u0075\u0073\u0069\u006e\u0067\u0022\u002c\u0020\u0049\u004e\u0056\u0041\u004c\u0049\u0044\u002c\u0020\u0054\u0072\u0075\u0065\u0029\u002c
-\u0020\u0020\u0020\u0020\u0028\u0022\u0061\u0063\u0074\u0069\u006f\u006e\u005f\u0074\u0079\u0070\u0065\u0022\u002c\u0020\u0022\u0076\u0061\u0072\u0069\u0061\u006e\u0074\u0022\u002c\u0020\u0022\u0074\u0065\u006c\u0065\u0066\u006f\u006e\u0065\u0022\u002c\u0020\u0022\u0054\u0065\u006c\u0065\u0070\u0068\u006f\u006e\u0065\u0022\u002c\u0020\u0046\u0061\u006c\u0073\u0065\u0029\u002c
-\u0020\u0020\u0020\u0020\u0028\u0022\u0061\u0063\u0074\u0069\u006f\u006e\u005f\u0074\u0079\u0070\u0065\u0022\u002c\u0020\u0022\u0076\u0061\u0072\u0069\u0061\u006e\u0074\u0022\u002c\u0020\u0022\u0075\u006e\u0064\u0065\u0063\u0069\u0064\u0065\u0064\u0022\u002c\u0020\u004e\u006f\u006e\u0065\u002c\u0020\u0054\u0072\u0075\u0065\u0029\u002c
-\u0020\u0020\u0020\u0020\u0028\u0022\u0061\u0063\u0074\u0069\u006f\u006e\u005f\u0074\u0079\u0070\u0065\u0022\u002c\u0020\u0022\u0076\u0061\u0072\u0069\u0061\u006e\u0074\u0022\u002c\u0020\u0022\u0075\u006e\u0064\u0065\u0063\u0069\u0064\u0065\u0064\u0022\u002c\u0020\u0022\u0041\u0064\u0076\u0069\u0063\u0065\u0022\u002c\u0020\u0054\u0072\u0075\u0065\u0029\u002c
-\u0020\u0020\u0020\u0020\u0028\u0022\u006e\u0061\u0074\u0069\u006f\u006e\u0061\u006c\u0069\u0074\u0079\u0022\u002c\u0020\u0022\u0076\u0061\u0072\u0069\u0061\u006e\u0074\u0022\u002c\u0020\u0022\u0065\u006c\u0062\u006f\u006e\u0069\u0061\u0022\u002c\u0020\u0022\u0045\u006c\u0062\u006f\u006e\u0069\u0061\u006e\u0022\u002c\u0020\u0054\u0072\u0075\u0065\u0029\u002c
-\u0020\u0020\u0020\u0020\u0028\u0022\u006e\u0061\u0074\u0069\u006f\u006e\u0061\u006c\u0069\u0074\u0079\u0022\u002c\u0020\u0022\u0076\u0061\u0072\u0069\u0061\u006e\u0074\u0022\u002c\u0020\u0022\u0075\u006e\u006b\u006e\u006f\u0077\u006e\u0022\u002c\u0020\u0049\u004e\u0056\u0041\u004c\u0049\u0044\u002c\u0020\u0054\u0072\u0075\u0065\u0029\u002c
-\u0020\u0020\u0020\u0020\u0028\u0022\u0065\u0074\u0068\u006e\u0069\u0063\u005f\u006f\u0072\u0069\u0067\u0069\u006e\u0022\u002c\u0020\u0022\u0076\u0061\u0072\u0069\u0061\u006e\u0074\u0022\u002c\u0020\u0022\u006b\u0075\u0072\u0064\u0022\u002c\u0020\u0022\u004b\u0075\u0072\u0064\u0069\u0073\u0068\u0022\u002c\u0020\u0054\u0072\u0075\u0065\u0029\u002c
-\u0020\u0020\u0020\u0020\u0028\u0022\u0065\u006d\u0070\u006c\u006f\u0079\u006d\u0065\u006e\u0074\u005f\u0073\u0074\u0061\u0074\u0075\u0073\u0022\u002c\u0020\u0022\u0076\u0061\u0072\u0069\u0061\u006e\u0074\u0022\u002c\u0020\u0022\u0072\u0065\u0074\u0069\u0072\u0065\u0064\u0022\u002c\u0020\u0022\u0055\u006e\u0061\u0076\u0061\u0069\u006c\u0061\u0062\u006c\u0065\u0020\u0046\u006f\u0072\u0020\u0057\u006f\u0072\u006b\u0022\u002c\u0020\u004e\u006f\u006e\u0065\u0029\u002c
-\u0020\u0020\u0020\u0020\u0028\u0022\u0068\u006f\u0075\u0073\u0069\u006e\u0067\u005f\u0070\u0072\u006f\u0076\u0069\u0064\u0065\u0072\u0022\u002c\u0020\u0022\u0076\u0061\u0072\u0069\u0061\u006e\u0074\u0022\u002c\u0020\u0022\u0075\u006e\u0064\u0065\u0063\u0069\u0064\u0065\u0064\u0022\u002c\u0020\u004e\u006f\u006e\u0065\u002c\u0020\u0054\u0072\u0075\u0065\u0029\u002c
-\u0020\u0020\u0020\u0020\u0028\u0022\u0068\u006f\u0075\u0073\u0069\u006e\u0067\u005f\u0070\u0072\u006f\u0076\u0069\u0064\u0065\u0072\u0022\u002c\u0020\u0022\u0076\u0061\u0072\u0069\u0061\u006e\u0074\u0022\u002c\u0020\u0022\u0072\u0065\u006e\u0074\u0073\u0022\u002c\u0020\u0022\u0043\u006f\u0075\u006e\u0063\u0069\u006c\u0022\u002c\u0020\u0054\u0072\u0075\u0065\u0029\u002c
-\u0020\u0020\u0020\u0020\u0028\u0022\u0063\u006c\u0069\u0065\u006e\u0074\u005f\u0069\u006d\u006d\u0069\u0067\u0072\u0061\u0074\u0069\u006f\u006e\u005f\u0073\u0074\u0061\u0074\u0075\u0073\u0022\u002c\u0020\u0022\u0076\u0061\u0072\u0069\u0061\u006e\u0074\u0022\u002c\u0020\u0022\u0069\u006c\u0072\u0022\u002c\u0020\u0022\u0053\u0065\u0074\u0074\u006c\u0065\u0064\u0022\u002c\u0020\u0054\u0072\u0075\u0065\u0029\u002c
-\u0020\u0020\u0020\u0020\u0028\u0022\u0072\u0065\u0066\u0065\u0072\u0072\u0061\u006c\u005f\u0061\u0067\u0065\u006e\u0063\u0079\u0022\u002c\u0020\u0022\u0076\u0061\u0072\u0069\u0061\u006e\u0074\u0022\u002c\u0020\u0022\u0066\u006f\u006f\u0064\u0020\u0068\u0075\u0062\u0022\u002c\u0020\u0022\u0046\u006f\u006f\u0064\u0020\u0048\u0075\u0062\u0022\u002c\u0020\u0054\u0072\u0075\u0065\u0029\u002c
-\u0020\u0020\u0020\u0020\u0028\u0022\u0072\u0065\u0066\u0065\u0072\u0072\u0061\u006c\u005f\u0061\u0067\u0065\u006e\u0063\u0079\u0022\u002c\u0020\u0022\u0076\u0061\u0072\u0069\u0061\u006e\u0074\u0022\u002c\u0020\u0022\u006e\u002f\u0061\u0022\u002c\u0020\u004d\u0049\u0053\u0053\u0049\u004e\u0047\u002c\u0020\u0054\u0072\u0075\u0065\u0029\u002c
-\u0020\u0020\u0020\u0020\u0028\u0022\u0073\u0069\u0067\u006e\u0070\u006f\u0073\u0074\u005f\u0061\u0067\u0065\u006e\u0063\u0079\u0022\u002c\u0020\u0022\u0076\u0061\u0072\u0069\u0061\u006e\u0074\u0022\u002c\u0020\u0022\u003f\u0022\u002c\u0020\u0049\u004e\u0056\u0041\u004c\u0049\u0044\u002c\u0020\u0054\u0072\u0075\u0065\u0029\u002c
-\u0020\u0020\u0020\u0020\u0028\u0022\u0067\u0065\u006e\u0064\u0065\u0072\u0022\u002c\u0020\u0022\u0076\u0061\u0072\u0069\u0061\u006e\u0074\u0022\u002c\u0020\u0022\u006e\u002f\u0061\u0022\u002c\u0020\u0055\u004e\u0044\u0049\u0053\u0043\u004c\u004f\u0053\u0045\u0044\u002c\u0020\u0054\u0072\u0075\u0065\u0029\u002c
-\u0020\u0020\u0020\u0020\u0028\u0022\u0067\u0065\u006e\u0064\u0065\u0072\u0022\u002c\u0020\u0022\u0076\u0061\u0072\u0069\u0061\u006e\u0074\u0022\u002c\u0020\u0022\u006d\u0061\u006c\u0065\u003f\u0022\u002c\u0020\u004e\u006f\u006e\u0065\u002c\u0020\u0054\u0072\u0075\u0065\u0029\u002c
-\u0020\u0020\u0020\u0020\u0028\u0022\u0067\u0065\u006e\u0064\u0065\u0072\u0022\u002c\u0020\u0022\u0073\u0070\u0065\u006c\u006c\u0069\u006e\u0067\u0022\u002c\u0020\u0022\u0066\u0022\u002c\u0020\u0046\u0045\u004d\u0041\u004c\u0045\u002c\u0020\u0054\u0072\u0075\u0065\u0029\u002c
-\u0020\u0020\u0020\u0020\u0028\u0022\u0067\u0065\u006e\u0064\u0065\u0072\u0022\u002c\u0020\u0022\u0073\u0070\u0065\u006c\u006c\u0069\u006e\u0067\u0022\u002c\u0020\u0022\u006d\u0022\u002c\u0020\u004d\u0041\u004c\u0045\u002c\u0020\u0054\u0072\u0075\u0065\u0029\u002c
-\u0020\u0020\u0020\u0020\u0028\u0022\u0067\u0065\u006e\u0064\u0065\u0072\u0022\u002c\u0020\u0022\u0073\u0070\u0065\u006c\u006c\u0069\u006e\u0067\u0022\u002c\u0020\u0022\u0066\u0065\u006d\u0061\u006c\u0065\u0020\u0069\u006e\u0063\u006c\u0075\u0064\u0069\u006e\u0067\u0020\u0074\u0072\u0061\u006e\u0073\u0020\u0077\u006f\u006d\u0061\u006e\u0022\u002c\u0020\u0046\u0045\u004d\u0041\u004c\u0045\u002c\u0020\u0054\u0072\u0075\u0065\u0029\u002c
-\u0020\u0020\u0020\u0020\u0028\u0022\u0070\u006f\u0073\u0074\u0063\u006f\u0064\u0065\u0022\u002c\u0020\u0022\u0063\u006f\u0072\u0072\u0065\u0063\u0074\u0069\u006f\u006e\u0022\u002c\u0020\u0022\u0042\u0031\u0020\u0041\u0041\u0031\u0022\u002c\u0020\u0022\u0042\u0031\u0020\u0031\u0041\u0041\u0022\u002c\u0020\u0054\u0072\u0075\u0065\u0029\u002c
-\u0020\u0020\u0020\u0020\u0028\u0022\u0070\u006f\u0073\u0074\u0063\u006f\u0064\u0065\u0022\u002c\u0020\u0022\u0063\u006f\u0072\u0072\u0065\u0063\u0074\u0069\u006f\u006e\u0022\u002c\u0020\u0022\u0058\u0031\u0020\u0041\u0041\u0031\u0022\u002c\u0020\u004e\u006f\u006e\u0065\u002c\u0020\u0054\u0072\u0075\u0065\u0029\u002c
-\u0020\u0020\u0020\u0020\u0028\u0022\u0069\u0061\u0061\u0022\u002c\u0020\u0022\u0070\u0061\u0069\u0072\u0022\u002c\u0020\u0022\u0056\u0069\u0073\u0061\u0022\u002c\u0020\u0022\u0054\u0069\u0065\u0072\u0020\u0031\u0022\u002c\u0020\u0054\u0072\u0075\u0065\u0029\u002c
-\u0020\u0020\u0020\u0020\u0028\u0022\u0069\u0061\u0061\u0022\u002c\u0020\u0022\u0070\u0061\u0069\u0072\u0022\u002c\u0020\u0022\u0056\u0069\u0073\u0061\u0022\u002c\u0020\u0022\u0054\u0069\u0065\u0072\u0020\u0031\u0022\u002c\u0020\u0054\u0072\u0075\u0065\u0029\u002c
-\u0020\u0020\u0020\u0020\u0028\u0022\u0069\u0061\u0061\u0022\u002c\u0020\u0022\u0070\u0061\u0069\u0072\u0022\u002c\u0020\u0022\u0043\u0075\u0072\u0072\u0065\u006e\u0074\u0020\u0056\u0061\u006c\u0075\u0065\u0022\u002c\u0020\u0022\u0054\u0069\u0065\u0072\u0020\u0031\u0022\u002c\u0020\u0054\u0072\u0075\u0065\u0029\u002c
-\u0020\u0020\u0020\u0020\u0028\u0022\u0069\u0061\u0061\u0022\u002c\u0020\u0022\u0070\u0061\u0069\u0072\u0022\u002c\u0020\u0022\u0056\u0069\u0073\u0061\u0022\u002c\u0020\u0022\u0054\u0069\u0065\u0072\u0020\u0032\u0022\u002c\u0020\u0046\u0061\u006c\u0073\u0065\u0029\u002c
-\u005d
-
-
-\u0064\u0065\u0066\u0020\u0072\u0065\u0070\u006c\u0079\u0028\u0061\u0075\u0074\u0068\u006f\u0072\u0069\u0074\u0079\u003a\u0020\u0073\u0074\u0072\u0020\u007c\u0020\u004e\u006f\u006e\u0065\u002c\u0020\u0077\u0061\u0072\u0064\u003a\u0020\u0073\u0074\u0072\u0020\u007c\u0020\u004e\u006f\u006e\u0065\u002c\u0020\u0072\u0065\u0067\u0069\u006f\u006e\u003a\u0020\u0073\u0074\u0072\u0020\u007c\u0020\u004e\u006f\u006e\u0065\u0029\u0020\u002d\u003e\u0020\u0073\u0074\u0072\u003a
-\u0020\u0020\u0020\u0020\u0072\u0065\u0073\u0075\u006c\u0074\u0020\u003d\u0020\u007b\u0022\u0061\u0064\u006d\u0069\u006e\u005f\u0064\u0069\u0073\u0074\u0072\u0069\u0063\u0074\u0022\u003a\u0020\u0061\u0075\u0074\u0068\u006f\u0072\u0069\u0074\u0079\u002c\u0020\u0022\u0061\u0064\u006d\u0069\u006e\u005f\u0077\u0061\u0072\u0064\u0022\u003a\u0020\u0077\u0061\u0072\u0064\u002c\u0020\u0022\u0072\u0065\u0067\u0069\u006f\u006e\u0022\u003a\u0020\u0072\u0065\u0067\u0069\u006f\u006e\u007d
-\u0020\u0020\u0020\u0020\u0072\u0065\u0074\u0075\u0072\u006e\u0020\u006a\u0073\u006f\u006e\u002e\u0064\u0075\u006d\u0070\u0073\u0028\u007b\u0022\u0072\u0065\u0073\u0075\u006c\u0074\u0022\u003a\u0020\u007b\u0022\u0063\u006f\u0064\u0065\u0073\u0022\u003a\u0020\u007b\u0022\u0061\u0064\u006d\u0069\u006e\u005f\u0064\u0069\u0073\u0074\u0072\u0069\u0063\u0074\u0022\u003a\u0020\u0022\u0058\u0031\u0022\u007d\u002c\u0020\u002a\u002a\u0072\u0065\u0073\u0075\u006c\u0074\u007d\u007d\u0029
-
-
-\u0052\u0045\u0053\u0050\u004f\u004e\u0053\u0045\u0053\u0020\u003d\u0020\u005b
-\u0020\u0020\u0020\u0020\u0028\u0022\u0042\u0031\u0031\u0041\u0041\u0022\u002c\u0020\u0072\u0065\u0070\u006c\u0079\u0028\u0022\u004f\u006c\u0064\u0020\u0054\u006f\u0077\u006e\u0022\u002c\u0020\u0022\u004e\u006f\u0072\u0074\u0068\u0022\u002c\u0020\u0022\u0057\u0065\u0073\u0074\u0020\u004d\u0069\u0064\u006c\u0061\u006e\u0064\u0073\u0022\u0029\u002c\u0020\u0022\u0032\u0030\u0032\u0030\u002d\u0030\u0031\u002d\u0030\u0031\u0022\u0029\u002c
-\u0020\u0020\u0020\u0020\u0028\u0022\u0042\u0031\u0031\u0041\u0041\u0022\u002c\u0020\u0072\u0065\u0070\u006c\u0079\u0028\u0022\u004d\u0069\u0064\u0074\u006f\u0077\u006e\u0022\u002c\u0020\u0027\u0043\u0061\u0066\u00e9\u0020\u0022\u0051\u0075\u0061\u0072\u0074\u0065\u0072\u0022\u0027\u002c\u0020\u0022\u0057\u0065\u0073\u0074\u0020\u004d\u0069\u0064\u006c\u0061\u006e\u0064\u0073\u0022\u0029\u002c\u0020\u0022\u0032\u0030\u0032\u0031\u002d\u0030\u0031\u002d\u0030\u0031\u0022\u0029\u002c
-\u0020\u0020\u0020\u0020\u0028\u0022\u0042\u0031\u0031\u0041\u0041\u0022\u002c\u0020\u0072\u0065\u0070\u006c\u0079\u0028\u0022\u0043\u0075\u0074\u0022\u002c\u0020\u0022\u004f\u0066\u0066\u0022\u002c\u0020\u0022\u004c\u006f\u006e\u0064\u006f\u006e\u0022\u0029\u005b\u003a\u002d\u0031\u005d\u002c\u0020\u0022\u0032\u0030\u0032\u0032\u002d\u0030\u0031\u002d\u0030\u0031\u0022\u0029\u002c
-\u0020\u0020\u0020\u0020\u0028\u0022\u0042\u0031\u0031\u0041\u0041\u0022\u002c\u0020\u0072\u0065\u0070\u006c\u0079\u0028\u0022\u0054\u0072\u0061\u0069\u006c\u0069\u006e\u0067\u0022\u002c\u0020\u0022\u004a\u0075\u006e\u006b\u0022\u002c\u0020\u0022\u004c\u006f\u006e\u0064\u006f\u006e\u0022\u0029\u0020\u002b\u0020\u0022\u005d\u0022\u002c\u0020\u0022\u0032\u0030\u0032\u0033\u002d\u0030\u0031\u002d\u0030\u0031\u0022\u0029\u002c
-\u0020\u0020\u0020\u0020\u0028\u0022\u0042\u0031\u0030\u0041\u0041\u0022\u002c\u0020\u0072\u0065\u0070\u006c\u0079\u0028\u0022\u004d\u0069\u0064\u0074\u006f\u0077\u006e\u0022\u002c\u0020\u004e\u006f\u006e\u0065\u002c\u0020\u0022\u0057\u0065\u0073\u0074\u0020\u004d\u0069\u0064\u006c\u0061\u006e\u0064\u0073\u0022\u0029\u002c\u0020\u0022\u0032\u0030\u0032\u0031\u002d\u0030\u0031\u002d\u0030\u0031\u0022\u0029\u002c
-\u0020\u0020\u0020\u0020\u0028\u0022\u0042\u0031\u0030\u0041\u0041\u0022\u002c\u0020\u0072\u0065\u0070\u006c\u0079\u0028\u0022\u004e\u0065\u0077\u0074\u006f\u0077\u006e\u0022\u002c\u0020\u004e\u006f\u006e\u0065\u002c\u0020\u0022\u0057\u0065\u0073\u0074\u0020\u004d\u0069\u0064\u006c\u0061\u006e\u0064\u0073\u0022\u0029\u002c\u0020\u0022\u0032\u0030\u0032\u0031\u002d\u0030\u0031\u002d\u0030\u0031\u0022\u0029\u002c
-\u0020\u0020\u0020\u0020\u0028\u0022\u004c\u0053\u0031\u0030\u0041\u0042\u0022\u002c\u0020\u0072\u0065\u0070\u006c\u0079\u0028\u0022\u004e\u006f\u0072\u0074\u0068\u0074\u006f\u0077\u006e\u0022\u002c\u0020\u0022\u0045\u0061\u0073\u0074\u0022\u002c\u0020\u0022\u0059\u006f\u0072\u006b\u0073\u0068\u0069\u0072\u0065\u0022\u0029\u002c\u0020\u0022\u0032\u0030\u0032\u0031\u002d\u0030\u0031\u002d\u0030\u0031\u0022\u0029\u002c
-\u0020\u0020\u0020\u0020\u0028\u0022\u0043\u0046\u0031\u0030\u0031\u004c\u004c\u0022\u002c\u0020\u0072\u0065\u0070\u006c\u0079\u0028\u0022\u0042\u0061\u0079\u0074\u006f\u0077\u006e\u0022\u002c\u0020\u0022\u0042\u0061\u0079\u0022\u002c\u0020\u004e\u006f\u006e\u0065\u0029\u002c\u0020\u0022\u0032\u0030\u0032\u0031\u002d\u0030\u0031\u002d\u0030\u0031\u0022\u0029\u002c
-\u0020\u0020\u0020\u0020\u0028\u0022\u0045\u0048\u0031\u0031\u0041\u0041\u0022\u002c\u0020\u0072\u0065\u0070\u006c\u0079\u0028\u0022\u0048\u0069\u006c\u006c\u0074\u006f\u0077\u006e\u0022\u002c\u0020\u0022\u0048\u0069\u006c\u006c\u0022\u002c\u0020\u004e\u006f\u006e\u0065\u0029\u002c\u0020\u0022\u0032\u0030\u0032\u0031\u002d\u0030\u0031\u002d\u0030\u0031\u0022\u0029\u002c
-\u0020\u0020\u0020\u0020\u0028\u0022\u0047\u0031\u0031\u0041\u0041\u0022\u002c\u0020\u0072\u0065\u0070\u006c\u0079\u0028\u004e\u006f\u006e\u0065\u002c\u0020\u0022\u0052\u0069\u0076\u0065\u0072\u0022\u002c\u0020\u004e\u006f\u006e\u0065\u0029\u002c\u0020\u0022\u0032\u0030\u0032\u0031\u002d\u0030\u0031\u002d\u0030\u0031\u0022\u0029\u002c
-\u0020\u0020\u0020\u0020\u0028\u0022\u0042\u0054\u0031\u0031\u0041\u0041\u0022\u002c\u0020\u0072\u0065\u0070\u006c\u0079\u0028\u0022\u0050\u006f\u0072\u0074\u0074\u006f\u0077\u006e\u0022\u002c\u0020\u0022\u0050\u006f\u0072\u0074\u0022\u002c\u0020\u004e\u006f\u006e\u0065\u0029\u002c\u0020\u0022\u0032\u0030\u0032\u0031\u002d\u0030\u0031\u002d\u0030\u0031\u0022\u0029\u002c
-\u0020\u0020\u0020\u0020\u0028\u0022\u004e\u0031\u0031\u0041\u0041\u0022\u002c\u0020\u0022\u003c\u0068\u0074\u006d\u006c\u003e\u0062\u0075\u0073\u0079\u003c\u002f\u0068\u0074\u006d\u006c\u003e\u0022\u002c\u0020\u0022\u0032\u0030\u0032\u0031\u002d\u0030\u0031\u002d\u0030\u0031\u0022\u0029\u002c
-\u0020\u0020\u0020\u0020\u0028\u0022\u004e\u0031\u0031\u0041\u0041\u0022\u002c\u0020\u004e\u006f\u006e\u0065\u002c\u0020\u0022\u0032\u0030\u0032\u0031\u002d\u0030\u0031\u002d\u0030\u0032\u0022\u0029\u002c
-\u0020\u0020\u0020\u0020\u0028\u0022\u004e\u0031\u0031\u0041\u0041\u0022\u002c\u0020\u0027\u007b\u0022\u0072\u0065\u0073\u0075\u006c\u0074\u0022\u003a\u0020\u006e\u0075\u006c\u006c\u007d\u0027\u002c\u0020\u0022\u0032\u0030\u0032\u0031\u002d\u0030\u0031\u002d\u0030\u0033\u0022\u0029\u002c
-\u005d
-\u0043\u0041\u0043\u0048\u0045\u0020\u003d\u0020\u005b
-\u0020\u0020\u0020\u0020\u0028\u0022\u0042\u0031\u0020\u0031\u0041\u0041\u0022\u002c\u0020\u0022\u004f\u006c\u0064\u0020\u0054\u006f\u0077\u006e\u0022\u002c\u0020\u0022\u0057\u0065\u0073\u0074\u0020\u004d\u0069\u0064\u006c\u0061\u006e\u0064\u0073\u0022\u002c\u0020\u0022\u0042\u0079\u0020\u0048\u0061\u006e\u0064\u0022\u0029\u002c
-\u0020\u0020\u0020\u0020\u0028\u0022\u0042\u0031\u0020\u0031\u0041\u0041\u0022\u002c\u0020\u0022\u004f\u006c\u0064\u0065\u0072\u0020\u0054\u006f\u0077\u006e\u0022\u002c\u0020\u004e\u006f\u006e\u0065\u002c\u0020\u0022\u0041\u006c\u0073\u006f\u0020\u0042\u0079\u0020\u0048\u0061\u006e\u0064\u0022\u0029\u002c
-\u0020\u0020\u0020\u0020\u0028\u0022\u0062\u0031\u0020\u0030\u0061\u0061\u0022\u002c\u0020\u0022\u004d\u0069\u0064\u0074\u006f\u0077\u006e\u0022\u002c\u0020\u0022\u0057\u0065\u0073\u0074\u0020\u004d\u0069\u0064\u006c\u0061\u006e\u0064\u0073\u0022\u002c\u0020\u0022\u004c\u006f\u0077\u0065\u0072\u0020\u0043\u0061\u0073\u0065\u0022\u0029\u002c
-\u0020\u0020\u0020\u0020\u0028\u0022\u004e\u0031\u0020\u0031\u0041\u0041\u0022\u002c\u0020\u0022\u0043\u0069\u0074\u0079\u0074\u006f\u0077\u006e\u0022\u002c\u0020\u0022\u004c\u006f\u006e\u0064\u006f\u006e\u0022\u002c\u0020\u0022\u0022\u0029\u002c
-\u0020\u0020\u0020\u0020\u0028\u0022\u004e\u0031\u0020\u0031\u0041\u0041\u0022\u002c\u0020\u0022\u0043\u0069\u0074\u0079\u0074\u006f\u0077\u006e\u0022\u002c\u0020\u0022\u004c\u006f\u006e\u0064\u006f\u006e\u0022\u002c\u0020\u0022\u0022\u0029\u002c
-\u0020\u0020\u0020\u0020\u0028\u0022\u005a\u0039\u0020\u0039\u005a\u005a\u0022\u002c\u0020\u004e\u006f\u006e\u0065\u002c\u0020\u004e\u006f\u006e\u0065\u002c\u0020\u0022\u0057\u0061\u0072\u0064\u0020\u004f\u006e\u006c\u0079\u0022\u0029\u002c
-\u0020\u0020\u0020\u0020\u0028\u004e\u006f\u006e\u0065\u002c\u0020\u0022\u004e\u006f\u0077\u0068\u0065\u0072\u0065\u0022\u002c\u0020\u0022\u0020\u0022\u002c\u0020\u004e\u006f\u006e\u0065\u0029\u002c
-\u005d
-
-
-\u0064\u0065\u0066\u0020\u0061\u0077\u006b\u0077\u0061\u0072\u0064\u005f\u0074\u0061\u0062\u006c\u0065\u0073\u0028\u0073\u0065\u0065\u0064\u003a\u0020\u0069\u006e\u0074\u0020\u003d\u0020\u0031\u0029\u0020\u002d\u003e\u0020\u0064\u0069\u0063\u0074\u005b\u0073\u0074\u0072\u002c\u0020\u006c\u0069\u0073\u0074\u005b\u0064\u0069\u0063\u0074\u005d\u005d\u003a
-\u0020\u0020\u0020\u0020\u0022\u0022\u0022\u0052\u006f\u0077\u0073\u0020\u0066\u006f\u0072\u0020\u0061\u006c\u006c\u0020\u0074\u0077\u0065\u006c\u0076\u0065\u0020\u0073\u006f\u0075\u0072\u0063\u0065\u0020\u0074\u0061\u0062\u006c\u0065\u0073\u002e\u0022\u0022\u0022
-\u0020\u0020\u0020\u0020\u0063\u0068\u0061\u006e\u0063\u0065\u0020\u003d\u0020\u0072\u0061\u006e\u0064\u006f\u006d\u002e\u0052\u0061\u006e\u0064\u006f\u006d\u0028\u0073\u0065\u0065\u0064\u0029
-\u0020\u0020\u0020\u0020\u0070\u0069\u0063\u006b\u0020\u003d\u0020\u0063\u0068\u0061\u006e\u0063\u0065\u002e\u0063\u0068\u006f\u0069\u0063\u0065
-\u0020\u0020\u0020\u0020\u0063\u006c\u0069\u0065\u006e\u0074\u0073\u002c\u0020\u0063\u0061\u0073\u0065\u0073\u0020\u003d\u0020\u006c\u0069\u0073\u0074\u0028\u0072\u0061\u006e\u0067\u0065\u0028\u002d\u0032\u002c\u0020\u0039\u0038\u0029\u0029\u002c\u0020\u006c\u0069\u0073\u0074\u0028\u0072\u0061\u006e\u0067\u0065\u0028\u0031\u002c\u0020\u0031\u0033\u0030\u0029\u0029
-\u0020\u0020\u0020\u0020\u0061\u006e\u0079\u005f\u0063\u006c\u0069\u0065\u006e\u0074\u002c\u0020\u0061\u006e\u0079\u005f\u0063\u0061\u0073\u0065\u0020\u003d\u0020\u005b\u004e\u006f\u006e\u0065\u002c\u0020\u0039\u0039\u0039\u002c\u0020\u002a\u0063\u006c\u0069\u0065\u006e\u0074\u0073\u005d\u002c\u0020\u005b\u004e\u006f\u006e\u0065\u002c\u0020\u0039\u0039\u0039\u002c\u0020\u002a\u0063\u0061\u0073\u0065\u0073\u005d
-
-\u0020\u0020\u0020\u0020\u0064\u0065\u0066\u0020\u0064\u0065\u006c\u0065\u0074\u0065\u0064\u0028\u0029\u0020\u002d\u003e\u0020\u0073\u0074\u0072\u0020\u007c\u0020\u004e\u006f\u006e\u0065\u003a
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0072\u0065\u0074\u0075\u0072\u006e\u0020\u0070\u0069\u0063\u006b\u0028\u004d\u004f\u004d\u0045\u004e\u0054\u0053\u0029\u0020\u0069\u0066\u0020\u0063\u0068\u0061\u006e\u0063\u0065\u002e\u0072\u0061\u006e\u0064\u006f\u006d\u0028\u0029\u0020\u003c\u0020\u0030\u002e\u0031\u0020\u0065\u006c\u0073\u0065\u0020\u004e\u006f\u006e\u0065
-
-\u0020\u0020\u0020\u0020\u0064\u0065\u0066\u0020\u0061\u0074\u0074\u0072\u0069\u0062\u0075\u0074\u0065\u0073\u0028\u006f\u0077\u006e\u0065\u0072\u0073\u003a\u0020\u006c\u0069\u0073\u0074\u005b\u0069\u006e\u0074\u005d\u002c\u0020\u0076\u0061\u006c\u0075\u0065\u0073\u003a\u0020\u0064\u0069\u0063\u0074\u005b\u0073\u0074\u0072\u002c\u0020\u006c\u0069\u0073\u0074\u005d\u0029\u0020\u002d\u003e\u0020\u006c\u0069\u0073\u0074\u005b\u0074\u0075\u0070\u006c\u0065\u005d\u003a
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0072\u0065\u0074\u0075\u0072\u006e\u0020\u005b
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0028\u006f\u0077\u006e\u0065\u0072\u002c\u0020\u0070\u0069\u0063\u006b\u0028\u005b\u0066\u0069\u0065\u006c\u0064\u002c\u0020\u0066\u0069\u0065\u006c\u0064\u002c\u0020\u0066\u0069\u0065\u006c\u0064\u002e\u0075\u0070\u0070\u0065\u0072\u0028\u0029\u002c\u0020\u0066\u0022\u007b\u0066\u0069\u0065\u006c\u0064\u007d\u0020\u0020\u0022\u005d\u0029\u002c\u0020\u0070\u0069\u0063\u006b\u0028\u0063\u0068\u006f\u0069\u0063\u0065\u0073\u0029\u002c\u0020\u0064\u0065\u006c\u0065\u0074\u0065\u0064\u0028\u0029\u0029
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0066\u006f\u0072\u0020\u006f\u0077\u006e\u0065\u0072\u0020\u0069\u006e\u0020\u006f\u0077\u006e\u0065\u0072\u0073
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0066\u006f\u0072\u0020\u0066\u0069\u0065\u006c\u0064\u002c\u0020\u0063\u0068\u006f\u0069\u0063\u0065\u0073\u0020\u0069\u006e\u0020\u0076\u0061\u006c\u0075\u0065\u0073\u002e\u0069\u0074\u0065\u006d\u0073\u0028\u0029
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0066\u006f\u0072\u0020\u005f\u0020\u0069\u006e\u0020\u0072\u0061\u006e\u0067\u0065\u0028\u0070\u0069\u0063\u006b\u0028\u005b\u0030\u002c\u0020\u002a\u005b\u0031\u005d\u0020\u002a\u0020\u0031\u0032\u002c\u0020\u0032\u005d\u0029\u0029
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u005d
-
-\u0020\u0020\u0020\u0020\u0064\u0065\u0066\u0020\u0063\u0061\u0073\u0065\u0028\u0063\u0061\u0073\u0065\u005f\u0069\u0064\u003a\u0020\u0069\u006e\u0074\u0029\u0020\u002d\u003e\u0020\u0074\u0075\u0070\u006c\u0065\u003a
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0061\u006e\u0073\u0077\u0065\u0072\u0073\u0020\u003d\u0020\u005b\u0070\u0069\u0063\u006b\u0028\u005b\u0022\u0059\u0065\u0073\u0022\u002c\u0020\u0022\u0022\u002c\u0020\u004e\u006f\u006e\u0065\u005d\u0029\u002c\u0020\u0070\u0069\u0063\u006b\u0028\u005b\u0022\u0055\u0072\u0067\u0065\u006e\u0074\u0022\u002c\u0020\u004e\u006f\u006e\u0065\u005d\u0029\u002c\u0020\u0070\u0069\u0063\u006b\u0028\u005b\u0022\u0054\u0069\u0065\u0072\u0020\u0031\u0020\u0022\u002c\u0020\u0022\u0054\u0069\u0065\u0072\u0020\u0032\u0022\u002c\u0020\u004e\u006f\u006e\u0065\u005d\u0029\u005d
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0072\u0065\u0074\u0075\u0072\u006e\u0020\u0028
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0063\u0061\u0073\u0065\u005f\u0069\u0064\u002c\u0020\u0070\u0069\u0063\u006b\u0028\u004d\u004f\u004d\u0045\u004e\u0054\u0053\u0029\u002c\u0020\u0070\u0069\u0063\u006b\u0028\u0050\u0045\u004f\u0050\u004c\u0045\u0029\u002c\u0020\u0070\u0069\u0063\u006b\u0028\u0045\u004e\u0051\u0055\u0049\u0052\u0059\u005f\u0054\u0059\u0050\u0045\u0053\u0029\u002c\u0020\u0070\u0069\u0063\u006b\u0028\u0050\u0045\u004f\u0050\u004c\u0045\u0029\u002c\u0020\u0070\u0069\u0063\u006b\u0028\u0053\u0054\u0041\u0054\u0055\u0053\u0045\u0053\u0029\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0070\u0069\u0063\u006b\u0028\u004d\u004f\u004d\u0045\u004e\u0054\u0053\u0029\u002c\u0020\u0070\u0069\u0063\u006b\u0028\u004d\u004f\u004d\u0045\u004e\u0054\u0053\u0029\u002c\u0020\u0022\u0053\u0070\u006f\u006b\u0065\u006e\u0022\u002c\u0020\u002a\u0061\u006e\u0073\u0077\u0065\u0072\u0073\u002c\u0020\u0022\u0048\u0065\u006c\u0070\u0022\u002c\u0020\u0070\u0069\u0063\u006b\u0028\u004e\u004f\u0054\u0045\u0053\u0029\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0070\u0069\u0063\u006b\u0028\u005b\u0022\u0057\u006f\u006e\u0022\u002c\u0020\u0022\u004c\u006f\u0073\u0074\u005c\u0074\u0022\u002c\u0020\u0022\u0022\u002c\u0020\u004e\u006f\u006e\u0065\u005d\u0029\u002c\u0020\u004e\u006f\u006e\u0065\u002c\u0020\u0070\u0069\u0063\u006b\u0028\u005b\u002a\u004d\u004f\u004d\u0045\u004e\u0054\u0053\u002c\u0020\u002a\u005b\u004e\u006f\u006e\u0065\u005d\u0020\u002a\u0020\u0039\u005d\u0029\u002c\u0020\u0070\u0069\u0063\u006b\u0028\u0050\u0045\u004f\u0050\u004c\u0045\u0029\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0064\u0065\u006c\u0065\u0074\u0065\u0064\u0028\u0029\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0029
-
-\u0020\u0020\u0020\u0020\u0064\u0065\u0066\u0020\u0063\u006f\u006e\u0074\u0061\u0063\u0074\u0028\u0029\u0020\u002d\u003e\u0020\u0074\u0075\u0070\u006c\u0065\u003a
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0072\u0065\u0074\u0075\u0072\u006e\u0020\u0028
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0070\u0069\u0063\u006b\u0028\u005b\u002a\u0061\u006e\u0079\u005f\u0063\u0061\u0073\u0065\u002c\u0020\u002a\u005b\u0031\u005d\u0020\u002a\u0020\u0034\u0030\u005d\u0029\u002c\u0020\u0070\u0069\u0063\u006b\u0028\u004d\u004f\u004d\u0045\u004e\u0054\u0053\u0029\u002c\u0020\u0070\u0069\u0063\u006b\u0028\u0050\u0045\u004f\u0050\u004c\u0045\u0029\u002c\u0020\u0070\u0069\u0063\u006b\u0028\u0041\u0043\u0054\u0049\u004f\u004e\u005f\u0054\u0059\u0050\u0045\u0053\u0029\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0070\u0069\u0063\u006b\u0028\u005b\u004e\u006f\u006e\u0065\u002c\u0020\u004e\u006f\u006e\u0065\u002c\u0020\u0030\u002c\u0020\u002d\u0035\u002c\u0020\u0031\u0030\u002c\u0020\u0034\u0035\u005d\u0029\u002c\u0020\u0070\u0069\u0063\u006b\u0028\u004e\u004f\u0054\u0045\u0053\u0029\u002c\u0020\u0070\u0069\u0063\u006b\u0028\u005b\u002a\u004d\u004f\u004d\u0045\u004e\u0054\u0053\u002c\u0020\u002a\u005b\u004e\u006f\u006e\u0065\u005d\u0020\u002a\u0020\u0034\u0030\u005d\u0029\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0070\u0069\u0063\u006b\u0028\u0041\u0047\u0045\u004e\u0043\u0049\u0045\u0053\u0029\u002c\u0020\u0070\u0069\u0063\u006b\u0028\u004d\u004f\u004d\u0045\u004e\u0054\u0053\u0029\u002c\u0020\u0064\u0065\u006c\u0065\u0074\u0065\u0064\u0028\u0029\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0029
-
-\u0020\u0020\u0020\u0020\u0063\u006f\u006e\u0074\u0061\u0063\u0074\u0073\u0020\u003d\u0020\u005b\u0063\u006f\u006e\u0074\u0061\u0063\u0074\u0028\u0029\u0020\u0066\u006f\u0072\u0020\u005f\u0020\u0069\u006e\u0020\u0072\u0061\u006e\u0067\u0065\u0028\u0034\u0038\u0030\u0029\u005d
-\u0020\u0020\u0020\u0020\u006c\u0069\u006e\u006b\u0073\u0020\u003d\u0020\u005b\u0028\u0070\u0069\u0063\u006b\u0028\u0061\u006e\u0079\u005f\u0063\u0061\u0073\u0065\u0029\u002c\u0020\u0070\u0069\u0063\u006b\u0028\u0061\u006e\u0079\u005f\u0063\u006c\u0069\u0065\u006e\u0074\u0029\u002c\u0020\u0064\u0065\u006c\u0065\u0074\u0065\u0064\u0028\u0029\u0029\u0020\u0066\u006f\u0072\u0020\u005f\u0020\u0069\u006e\u0020\u0072\u0061\u006e\u0067\u0065\u0028\u0032\u0033\u0030\u0029\u005d
-\u0020\u0020\u0020\u0020\u0063\u0068\u0061\u0069\u006e\u0020\u003d\u0020\u005b\u0028\u0063\u006c\u0069\u0065\u006e\u0074\u002c\u0020\u0063\u006c\u0069\u0065\u006e\u0074\u0020\u002b\u0020\u0031\u002c\u0020\u0022\u0032\u0030\u0033\u0030\u002d\u0030\u0031\u002d\u0030\u0031\u0022\u002c\u0020\u004e\u006f\u006e\u0065\u0029\u0020\u0066\u006f\u0072\u0020\u0063\u006c\u0069\u0065\u006e\u0074\u0020\u0069\u006e\u0020\u0072\u0061\u006e\u0067\u0065\u0028\u0037\u0030\u002c\u0020\u0039\u0030\u0029\u005d
-\u0020\u0020\u0020\u0020\u006c\u006f\u006f\u0070\u0073\u0020\u003d\u0020\u005b\u0028\u0061\u002c\u0020\u0062\u002c\u0020\u0022\u0032\u0030\u0033\u0030\u002d\u0030\u0031\u002d\u0030\u0031\u0022\u002c\u0020\u004e\u006f\u006e\u0065\u0029\u0020\u0066\u006f\u0072\u0020\u0061\u002c\u0020\u0062\u0020\u0069\u006e\u0020\u005b\u0028\u0039\u0030\u002c\u0020\u0039\u0030\u0029\u002c\u0020\u0028\u0039\u0031\u002c\u0020\u0039\u0032\u0029\u002c\u0020\u0028\u0039\u0032\u002c\u0020\u0039\u0031\u0029\u002c\u0020\u0028\u0039\u0033\u002c\u0020\u0039\u0031\u0029\u005d\u005d
-\u0020\u0020\u0020\u0020\u006d\u006f\u0076\u0065\u0073\u0020\u003d\u0020\u005b\u0028\u0070\u0069\u0063\u006b\u0028\u0061\u006e\u0079\u005f\u0063\u006c\u0069\u0065\u006e\u0074\u005b\u003a\u0037\u0032\u005d\u0029\u002c\u0020\u0070\u0069\u0063\u006b\u0028\u0061\u006e\u0079\u005f\u0063\u006c\u0069\u0065\u006e\u0074\u0029\u002c\u0020\u0070\u0069\u0063\u006b\u0028\u004d\u004f\u004d\u0045\u004e\u0054\u0053\u005b\u003a\u0033\u005d\u0029\u002c\u0020\u0064\u0065\u006c\u0065\u0074\u0065\u0064\u0028\u0029\u0029\u0020\u0066\u006f\u0072\u0020\u005f\u0020\u0069\u006e\u0020\u0072\u0061\u006e\u0067\u0065\u0028\u0036\u0030\u0029\u005d
-\u0020\u0020\u0020\u0020\u006c\u0061\u0062\u0065\u006c\u0073\u0020\u003d\u0020\u005b\u0028\u006e\u0061\u006d\u0065\u002c\u0020\u0022\u006c\u0061\u0062\u0065\u006c\u0022\u002c\u0020\u006c\u0061\u0062\u0065\u006c\u002c\u0020\u004e\u006f\u006e\u0065\u002c\u0020\u0054\u0072\u0075\u0065\u0029\u0020\u0066\u006f\u0072\u0020\u006e\u0061\u006d\u0065\u002c\u0020\u006f\u0077\u006e\u0020\u0069\u006e\u0020\u004c\u0041\u0042\u0045\u004c\u0053\u002e\u0069\u0074\u0065\u006d\u0073\u0028\u0029\u0020\u0066\u006f\u0072\u0020\u006c\u0061\u0062\u0065\u006c\u0020\u0069\u006e\u0020\u006f\u0077\u006e\u005d
-\u0020\u0020\u0020\u0020\u0073\u0069\u0074\u0065\u0073\u0020\u003d\u0020\u005b\u004e\u006f\u006e\u0065\u002c\u0020\u0022\u004e\u006f\u0072\u0074\u0068\u0022\u002c\u0020\u0022\u0053\u006f\u0075\u0074\u0068\u005c\u0072\u005c\u006e\u0022\u002c\u0020\u0022\u005c\u0078\u0030\u0031\u0020\u004e\u006f\u0072\u0074\u0068\u0022\u005d
-\u0020\u0020\u0020\u0020\u0072\u006f\u0077\u0073\u0020\u003d\u0020\u007b
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0063\u006f\u006e\u0074\u0061\u0063\u0074\u0073\u0022\u003a\u0020\u0063\u006f\u006e\u0074\u0061\u0063\u0074\u0073\u0020\u002b\u0020\u0063\u006f\u006e\u0074\u0061\u0063\u0074\u0073\u005b\u003a\u0034\u0030\u005d\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0063\u0061\u0073\u0065\u0073\u0022\u003a\u0020\u005b\u0063\u0061\u0073\u0065\u0028\u0063\u0061\u0073\u0065\u005f\u0069\u0064\u0029\u0020\u0066\u006f\u0072\u0020\u0063\u0061\u0073\u0065\u005f\u0069\u0064\u0020\u0069\u006e\u0020\u0063\u0061\u0073\u0065\u0073\u005d\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0063\u0061\u0073\u0065\u005f\u0063\u006c\u0069\u0065\u006e\u0074\u005f\u006c\u0069\u006e\u006b\u0022\u003a\u0020\u006c\u0069\u006e\u006b\u0073\u0020\u002b\u0020\u006c\u0069\u006e\u006b\u0073\u005b\u003a\u0032\u0030\u005d\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0063\u0072\u006d\u005f\u0063\u006c\u0069\u0065\u006e\u0074\u0073\u0022\u003a\u0020\u005b
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0028\u0063\u006c\u0069\u0065\u006e\u0074\u002c\u0020\u0070\u0069\u0063\u006b\u0028\u005b\u0054\u0072\u0075\u0065\u002c\u0020\u0046\u0061\u006c\u0073\u0065\u002c\u0020\u004e\u006f\u006e\u0065\u005d\u0029\u002c\u0020\u0070\u0069\u0063\u006b\u0028\u004d\u004f\u004d\u0045\u004e\u0054\u0053\u0029\u002c\u0020\u0070\u0069\u0063\u006b\u0028\u0050\u0045\u004f\u0050\u004c\u0045\u0029\u002c\u0020\u0064\u0065\u006c\u0065\u0074\u0065\u0064\u0028\u0029\u0029
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0066\u006f\u0072\u0020\u0063\u006c\u0069\u0065\u006e\u0074\u0020\u0069\u006e\u0020\u0063\u006c\u0069\u0065\u006e\u0074\u0073
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u005d\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0063\u006c\u0069\u0065\u006e\u0074\u005f\u0061\u0074\u0074\u0072\u0069\u0062\u0075\u0074\u0065\u0073\u0022\u003a\u0020\u0061\u0074\u0074\u0072\u0069\u0062\u0075\u0074\u0065\u0073\u0028\u005b\u002a\u0063\u006c\u0069\u0065\u006e\u0074\u0073\u005b\u0033\u003a\u005d\u002c\u0020\u0039\u0039\u0039\u005d\u002c\u0020\u0043\u004c\u0049\u0045\u004e\u0054\u005f\u0056\u0041\u004c\u0055\u0045\u0053\u0029\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0063\u006c\u0069\u0065\u006e\u0074\u005f\u0072\u0065\u006c\u0061\u0074\u0069\u006f\u006e\u0073\u0068\u0069\u0070\u0073\u0022\u003a\u0020\u0063\u0068\u0061\u0069\u006e\u0020\u002b\u0020\u006c\u006f\u006f\u0070\u0073\u0020\u002b\u0020\u006d\u006f\u0076\u0065\u0073\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0063\u0061\u0073\u0065\u005f\u0061\u0074\u0074\u0072\u0069\u0062\u0075\u0074\u0065\u0073\u0022\u003a\u0020\u0061\u0074\u0074\u0072\u0069\u0062\u0075\u0074\u0065\u0073\u0028\u005b\u002a\u0063\u0061\u0073\u0065\u0073\u005b\u0031\u0030\u003a\u005d\u002c\u0020\u0039\u0039\u0039\u005d\u002c\u0020\u0043\u0041\u0053\u0045\u005f\u0056\u0041\u004c\u0055\u0045\u0053\u0029\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0063\u0061\u0073\u0065\u005f\u006f\u0077\u006e\u0065\u0072\u0073\u0068\u0069\u0070\u005f\u0068\u0069\u0073\u0074\u006f\u0072\u0079\u0022\u003a\u0020\u005b\u0028\u0070\u0069\u0063\u006b\u0028\u0061\u006e\u0079\u005f\u0063\u0061\u0073\u0065\u005b\u003a\u0034\u0030\u005d\u0029\u002c\u0020\u0070\u0069\u0063\u006b\u0028\u0050\u0045\u004f\u0050\u004c\u0045\u0029\u0029\u0020\u0066\u006f\u0072\u0020\u005f\u0020\u0069\u006e\u0020\u0072\u0061\u006e\u0067\u0065\u0028\u0037\u0030\u0029\u005d\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0073\u0074\u0061\u0066\u0066\u0022\u003a\u0020\u005b\u0028\u006e\u0061\u006d\u0065\u002c\u0020\u0070\u0069\u0063\u006b\u0028\u005b\u0022\u0041\u0064\u0076\u0069\u0073\u0065\u0072\u0022\u002c\u0020\u004e\u006f\u006e\u0065\u005d\u0029\u002c\u0020\u0070\u0069\u0063\u006b\u0028\u0073\u0069\u0074\u0065\u0073\u0029\u002c\u0020\u0064\u0065\u006c\u0065\u0074\u0065\u0064\u0028\u0029\u0029\u0020\u0066\u006f\u0072\u0020\u006e\u0061\u006d\u0065\u0020\u0069\u006e\u0020\u0050\u0045\u004f\u0050\u004c\u0045\u005b\u003a\u002d\u0031\u005d\u0020\u002a\u0020\u0032\u005d\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u006c\u006f\u006f\u006b\u0075\u0070\u005f\u0076\u0061\u006c\u0075\u0065\u0073\u0022\u003a\u0020\u005b\u0028\u006f\u0072\u0064\u0065\u0072\u002c\u0020\u002a\u0072\u0075\u006c\u0065\u0029\u0020\u0066\u006f\u0072\u0020\u006f\u0072\u0064\u0065\u0072\u002c\u0020\u0072\u0075\u006c\u0065\u0020\u0069\u006e\u0020\u0065\u006e\u0075\u006d\u0065\u0072\u0061\u0074\u0065\u0028\u006c\u0061\u0062\u0065\u006c\u0073\u0020\u002b\u0020\u0052\u0055\u004c\u0045\u0053\u0029\u005d\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0070\u006f\u0073\u0074\u0063\u006f\u0064\u0065\u005f\u0072\u0065\u0073\u0070\u006f\u006e\u0073\u0065\u0073\u0022\u003a\u0020\u0052\u0045\u0053\u0050\u004f\u004e\u0053\u0045\u0053\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0070\u006f\u0073\u0074\u0063\u006f\u0064\u0065\u005f\u0063\u0061\u0063\u0068\u0065\u0022\u003a\u0020\u0043\u0041\u0043\u0048\u0045\u002c
-\u0020\u0020\u0020\u0020\u007d
-\u0020\u0020\u0020\u0020\u0072\u0065\u0074\u0075\u0072\u006e\u0020\u007b
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u006e\u0061\u006d\u0065\u003a\u0020\u005b\u0064\u0069\u0063\u0074\u0028\u007a\u0069\u0070\u0028\u0053\u004f\u0055\u0052\u0043\u0045\u005f\u0054\u0041\u0042\u004c\u0045\u0053\u005b\u006e\u0061\u006d\u0065\u005d\u002e\u0063\u006f\u006c\u0075\u006d\u006e\u0073\u002c\u0020\u0072\u006f\u0077\u002c\u0020\u0073\u0074\u0072\u0069\u0063\u0074\u003d\u0054\u0072\u0075\u0065\u0029\u0029\u0020\u0066\u006f\u0072\u0020\u0072\u006f\u0077\u0020\u0069\u006e\u0020\u0074\u0061\u0062\u006c\u0065\u005d
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0066\u006f\u0072\u0020\u006e\u0061\u006d\u0065\u002c\u0020\u0074\u0061\u0062\u006c\u0065\u0020\u0069\u006e\u0020\u0072\u006f\u0077\u0073\u002e\u0069\u0074\u0065\u006d\u0073\u0028\u0029
-\u0020\u0020\u0020\u0020\u007d
+"""Small source tables in which edge cases are the rule.
+
+Every name, reference number, postcode and garbled text here is made up for the tests.
+"""
+
+from __future__ import annotations
+
+import json
+import random
+
+from casemart.sources.schemas import SOURCE_TABLES
+from casemart.vocabulary import FEMALE, INVALID, MALE, MISSING, UNDISCLOSED
+
+# Either side of year ends, leap days, era changes and band edges; with ties, and a long gap.
+MOMENTS = [
+    None, "2016-02-29", "2018-12-31T23:59", "2019-01-01", "2020-02-28", "2020-02-29T09:00",
+    "2021-02-27", "2021-02-28", "2021-03-01", "2023-02-28", "2023-03-31T23:59:59.999999",
+    "2023-04-01", "2023-05-01T23:00", "2023-05-02", "2023-06-30", "2023-07-01", "2023-09-28",
+    "2023-09-29", "2023-10-02", "2023-10-03", "2024-02-29", "2024-03-31T12:00", "2024-04-01",
+    "2024-06-30T18:00", "2024-07-01", "2025-02-27", "2025-02-28", "2025-03-31T23:59", "2025-04-01",
+    "2026-03-31", "2026-04-01", "2026-06-29", "2026-06-30T08:00", "2027-03-30",
+]
+PEOPLE = [
+    None, "", " ", "ann o'dell", "ANN O'DELL ", " Ann O'Dell", "bo-él ørn", "BO-ÉL ØRN\x1a",
+    "\x01 cy d.e", "cy\td.e", "unknown", "left us",
+]
+AGENCIES = [None, None, "", "Food Hub", "FOOD HUB\xa0", "foodhub", "Law Aid", "law aide", "n/a", "?"]
+ACTION_TYPES = [
+    None, "", "Advice", "advice", "Face to Face", "face  to face", "Telephone", "Telefone", "Email\r\n",
+    "Referral", "REFERRAL ", " Referral", "Signpost", "signpost\t", "Housing", "undecided",
+]
+ENQUIRY_TYPES = [None, "", " ", "Visa", "visa", "Visa\x7f", "Legacy Value", "On Legacy Value 2"]
+STATUSES = [None, "Settled", "ilr", "(NRPF) Limited Leave to Remain (LLR)", "setled", "\u2003"]
+NOTES = [None, "", "Rang them.", "rang\nagain ", "Ж\U0001f642", "Ж\uffee", "12345", "Long. " * 2500]
+POSTCODES = [
+    None, "", "b11aa", "B1 1AA (old)", "b1 oaa", "LS1 OAB", "B1-1AA", "CF10-1LL", "EH1 1AA", "g1 1aa",
+    "BT1 1AA", "Flat 12B", "1AA", "B1 AA1", "x1 aa1", "N1 1AA/2", "Z9 9ZZ", "\x01 b1 1aa",
+]
+CLIENT_VALUES = {
+    "Surname": ["Roe", " ROE\x1a", "Röe", "", "Poe"],
+    "First Names": ["Al", "al\xa0", "Bea", None],
+    "Date Of Birth": [
+        "2006-03-31", "31/3/2006", " 01/04/2006\r\n", "2000-02-29", "1959-03-31", "31/02/1990",
+        "1990", "2090-01-01", "1990-1-5", "0000-01-01", "2006-03-31\x1a",
+    ],
+    "Home Office Ref": ["a1", "A-1", "B2", "b 2", "C3", "D4", "E5", "F6", "pending", "", None],
+    "Gender": [
+        FEMALE, FEMALE, "F.", "female", "M", "male?", "trans (they)", "Transgender", "N/A", "42",
+        "flat 3", "non-binary", "nephew", "", "x", "unsure", "Prefer not", "q!",
+    ],
+    "Nationality": ["Elbonian", "elbonian", "ELBONIA", "Elbonain", "Ruritanian", "unknown", "\t", "é"],
+    "Ethnic Origin": ["White British", "Kurdish", "kurd", "kurdi", ""],
+    "Spoken Language": ["Dari", "dari ", "Tigre", "\x01 Dari"],
+    "Employment Status": ["Student", "student", "None", "retired"],
+    "Housing Status": ["Renting", "rents"],
+    "Housing Provider": ["Council", "undecided"],
+    "Immigration Status": STATUSES,
+    "Religion": ["None", "none", "Other", INVALID, "\xa0"],
+    "Disability": ["Mobility Impairment", "mobility impairment", "No"],
+    "English Proficiency": ["Good"],
+    "Marital Status": ["Single", "Single \x7f"],
+    "Sexual Orientation": ["Declined"],
+    "Post Code": POSTCODES,
+    "Status Date Granted": [" soon ", "2020-01-01"],
+    "Shoe Size": ["5", "6"],
+}
+CASE_VALUES = {"Project Tag": ["A", "B ", "", None], "Project Tag 2": ["C"], "Other": ["x", "y"]}
+
+LABELS = {
+    "action_type": ["Advice", "Telephone", "Email", "Referral", "Signpost", "Advice", ""],
+    "nationality": ["Elbonian", "Ruritanian"],
+    "ethnic_origin": ["White British", "Kurdish", ""],
+    "spoken_language": ["Dari", "Tigre"],
+    "employment_status": ["Student"],
+    "housing_status": ["Renting"],
+    "housing_provider": ["Council"],
+    "client_immigration_status": ["Settled", "(NRPF) Limited Leave to Remain (LLR)"],
+    "enquiry_immigration_status": ["Settled"],
+    "referral_agency": ["Food Hub", "Law Aid"],
+    "signpost_agency": ["Food Hub"],
+}
+RULES = [
+    ("action_type", "variant", "face to face", "Advice", True),
+    ("action_type", "variant", "face to face", "Email", True),
+    ("action_type", "variant", "housing", INVALID, True),
+    ("action_type", "variant", "telefone", "Telephone", False),
+    ("action_type", "variant", "undecided", None, True),
+    ("action_type", "variant", "undecided", "Advice", True),
+    ("nationality", "variant", "elbonia", "Elbonian", True),
+    ("nationality", "variant", "unknown", INVALID, True),
+    ("ethnic_origin", "variant", "kurd", "Kurdish", True),
+    ("employment_status", "variant", "retired", "Unavailable For Work", None),
+    ("housing_provider", "variant", "undecided", None, True),
+    ("housing_provider", "variant", "rents", "Council", True),
+    ("client_immigration_status", "variant", "ilr", "Settled", True),
+    ("referral_agency", "variant", "food hub", "Food Hub", True),
+    ("referral_agency", "variant", "n/a", MISSING, True),
+    ("signpost_agency", "variant", "?", INVALID, True),
+    ("gender", "variant", "n/a", UNDISCLOSED, True),
+    ("gender", "variant", "male?", None, True),
+    ("gender", "spelling", "f", FEMALE, True),
+    ("gender", "spelling", "m", MALE, True),
+    ("gender", "spelling", "female including trans woman", FEMALE, True),
+    ("postcode", "correction", "B1 AA1", "B1 1AA", True),
+    ("postcode", "correction", "X1 AA1", None, True),
+    ("iaa", "pair", "Visa", "Tier 1", True),
+    ("iaa", "pair", "Visa", "Tier 1", True),
+    ("iaa", "pair", "Current Value", "Tier 1", True),
+    ("iaa", "pair", "Visa", "Tier 2", False),
+]
+
+
+def reply(authority: str | None, ward: str | None, region: str | None) -> str:
+    result = {"admin_district": authority, "admin_ward": ward, "region": region}
+    return json.dumps({"result": {"codes": {"admin_district": "X1"}, **result}})
+
+
+RESPONSES = [
+    ("B11AA", reply("Old Town", "North", "West Midlands"), "2020-01-01"),
+    ("B11AA", reply("Midtown", 'Café "Quarter"', "West Midlands"), "2021-01-01"),
+    ("B11AA", reply("Cut", "Off", "London")[:-1], "2022-01-01"),
+    ("B11AA", reply("Trailing", "Junk", "London") + "]", "2023-01-01"),
+    ("B10AA", reply("Midtown", None, "West Midlands"), "2021-01-01"),
+    ("B10AA", reply("Newtown", None, "West Midlands"), "2021-01-01"),
+    ("LS10AB", reply("Northtown", "East", "Yorkshire"), "2021-01-01"),
+    ("CF101LL", reply("Baytown", "Bay", None), "2021-01-01"),
+    ("EH11AA", reply("Hilltown", "Hill", None), "2021-01-01"),
+    ("G11AA", reply(None, "River", None), "2021-01-01"),
+    ("BT11AA", reply("Porttown", "Port", None), "2021-01-01"),
+    ("N11AA", "<html>busy</html>", "2021-01-01"),
+    ("N11AA", None, "2021-01-02"),
+    ("N11AA", '{"result": null}', "2021-01-03"),
+]
+CACHE = [
+    ("B1 1AA", "Old Town", "West Midlands", "By Hand"),
+    ("B1 1AA", "Older Town", None, "Also By Hand"),
+    ("b1 0aa", "Midtown", "West Midlands", "Lower Case"),
+    ("N1 1AA", "Citytown", "London", ""),
+    ("N1 1AA", "Citytown", "London", ""),
+    ("Z9 9ZZ", None, None, "Ward Only"),
+    (None, "Nowhere", " ", None),
+]
+
+
+def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
+    """Rows for all twelve source tables."""
+    chance = random.Random(seed)
+    pick = chance.choice
+    clients, cases = list(range(-2, 98)), list(range(1, 130))
+    any_client, any_case = [None, 999, *clients], [None, 999, *cases]
+
+    def deleted() -> str | None:
+        return pick(MOMENTS) if chance.random() < 0.1 else None
+
+    def attributes(owners: list[int], values: dict[str, list]) -> list[tuple]:
+        return [
+            (owner, pick([field, field, field.upper(), f"{field}  "]), pick(choices), deleted())
+            for owner in owners
+            for field, choices in values.items()
+            for _ in range(pick([0, *[1] * 12, 2]))
+        ]
+
+    def case(case_id: int) -> tuple:
+        answers = [pick(["Yes", "", None]), pick(["Urgent", None]), pick(["Tier 1 ", "Tier 2", None])]
+        return (
+            case_id, pick(MOMENTS), pick(PEOPLE), pick(ENQUIRY_TYPES), pick(PEOPLE), pick(STATUSES),
+            pick(MOMENTS), pick(MOMENTS), "Spoken", *answers, "Help", pick(NOTES),
+            pick(["Won", "Lost\t", "", None]), None, pick([*MOMENTS, *[None] * 9]), pick(PEOPLE),
+            deleted(),
+        )
+
+    def contact() -> tuple:
+        return (
+            pick([*any_case, *[1] * 40]), pick(MOMENTS), pick(PEOPLE), pick(ACTION_TYPES),
+            pick([None, None, 0, -5, 10, 45]), pick(NOTES), pick([*MOMENTS, *[None] * 40]),
+            pick(AGENCIES), pick(MOMENTS), deleted(),
+        )
+
+    contacts = [contact() for _ in range(480)]
+    links = [(pick(any_case), pick(any_client), deleted()) for _ in range(230)]
+    chain = [(client, client + 1, "2030-01-01", None) for client in range(70, 90)]
+    loops = [(a, b, "2030-01-01", None) for a, b in [(90, 90), (91, 92), (92, 91), (93, 91)]]
+    moves = [(pick(any_client[:72]), pick(any_client), pick(MOMENTS[:3]), deleted()) for _ in range(60)]
+    labels = [(name, "label", label, None, True) for name, own in LABELS.items() for label in own]
+    sites = [None, "North", "South\r\n", "\x01 North"]
+    rows = {
+        "contacts": contacts + contacts[:40],
+        "cases": [case(case_id) for case_id in cases],
+        "case_client_link": links + links[:20],
+        "crm_clients": [
+            (client, pick([True, False, None]), pick(MOMENTS), pick(PEOPLE), deleted())
+            for client in clients
+        ],
+        "client_attributes": attributes([*clients[3:], 999], CLIENT_VALUES),
+        "client_relationships": chain + loops + moves,
+        "case_attributes": attributes([*cases[10:], 999], CASE_VALUES),
+        "case_ownership_history": [(pick(any_case[:40]), pick(PEOPLE)) for _ in range(70)],
+        "staff": [(name, pick(["Adviser", None]), pick(sites), deleted()) for name in PEOPLE[:-1] * 2],
+        "lookup_values": [(order, *rule) for order, rule in enumerate(labels + RULES)],
+        "postcode_responses": RESPONSES,
+        "postcode_cache": CACHE,
+    }
+    return {
+        name: [dict(zip(SOURCE_TABLES[name].columns, row, strict=True)) for row in table]
+        for name, table in rows.items()
+    }

@@ -1,138 +1,138 @@
-\u0022\u0022\u0022\u0043\u006f\u006c\u0075\u006d\u006e\u0020\u0066\u0075\u006e\u0063\u0074\u0069\u006f\u006e\u0073\u002e\u0020\u0041\u006c\u006c\u0020\u006e\u0061\u006d\u0065\u0073\u0020\u0061\u006e\u0064\u0020\u0067\u0061\u0072\u0062\u006c\u0065\u0064\u0020\u0074\u0065\u0078\u0074\u0073\u0020\u0061\u0072\u0065\u0020\u006d\u0061\u0064\u0065\u0020\u0075\u0070\u0020\u0066\u006f\u0072\u0020\u0074\u0068\u0065\u0020\u0074\u0065\u0073\u0074\u0073\u002e\u0022\u0022\u0022
+"""Column functions. All names and garbled texts are made up for the tests."""
 
-\u0066\u0072\u006f\u006d\u0020\u005f\u005f\u0066\u0075\u0074\u0075\u0072\u0065\u005f\u005f\u0020\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u0061\u006e\u006e\u006f\u0074\u0061\u0074\u0069\u006f\u006e\u0073
+from __future__ import annotations
 
-\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u0072\u0065
-\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u0075\u006e\u0069\u0063\u006f\u0064\u0065\u0064\u0061\u0074\u0061
-\u0066\u0072\u006f\u006d\u0020\u0064\u0061\u0074\u0065\u0074\u0069\u006d\u0065\u0020\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u0064\u0061\u0074\u0065\u002c\u0020\u0074\u0069\u006d\u0065\u0064\u0065\u006c\u0074\u0061
+import re
+import unicodedata
+from datetime import date, timedelta
 
-\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u0070\u0079\u0074\u0065\u0073\u0074
-\u0066\u0072\u006f\u006d\u0020\u0068\u0079\u0070\u006f\u0074\u0068\u0065\u0073\u0069\u0073\u0020\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u0067\u0069\u0076\u0065\u006e\u002c\u0020\u0073\u0065\u0074\u0074\u0069\u006e\u0067\u0073
-\u0066\u0072\u006f\u006d\u0020\u0068\u0079\u0070\u006f\u0074\u0068\u0065\u0073\u0069\u0073\u0020\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u0073\u0074\u0072\u0061\u0074\u0065\u0067\u0069\u0065\u0073\u0020\u0061\u0073\u0020\u0073\u0074
-\u0066\u0072\u006f\u006d\u0020\u0070\u0079\u0073\u0070\u0061\u0072\u006b\u002e\u0073\u0071\u006c\u0020\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u0066\u0075\u006e\u0063\u0074\u0069\u006f\u006e\u0073\u0020\u0061\u0073\u0020\u0046
+import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-\u0066\u0072\u006f\u006d\u0020\u0063\u0061\u0073\u0065\u006d\u0061\u0072\u0074\u002e\u0066\u0075\u006e\u0063\u0074\u0069\u006f\u006e\u0073\u0020\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u0062\u0061\u006e\u0064\u0073\u002c\u0020\u0063\u006f\u006e\u0064\u0069\u0074\u0069\u006f\u006e\u0073\u002c\u0020\u0072\u0061\u0074\u0069\u006f\u0073\u002c\u0020\u0074\u0065\u0078\u0074
-\u0066\u0072\u006f\u006d\u0020\u0063\u0061\u0073\u0065\u006d\u0061\u0072\u0074\u002e\u0066\u0075\u006e\u0063\u0074\u0069\u006f\u006e\u0073\u002e\u0064\u0061\u0074\u0065\u0073\u0020\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u0046\u0069\u0073\u0063\u0061\u006c\u0043\u0061\u006c\u0065\u006e\u0064\u0061\u0072\u002c\u0020\u0047\u0072\u0061\u0069\u006e\u002c\u0020\u0061\u0067\u0065\u005f\u006f\u006e\u002c\u0020\u0070\u0061\u0072\u0073\u0065\u005f\u0064\u0061\u0074\u0065
-\u0066\u0072\u006f\u006d\u0020\u0074\u0065\u0073\u0074\u0073\u002e\u0073\u0075\u0070\u0070\u006f\u0072\u0074\u0020\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u0061\u0070\u0070\u006c\u0069\u0065\u0064\u002c\u0020\u0066\u0072\u0061\u006d\u0065\u002c\u0020\u006b\u0065\u0079\u0065\u0064
+from casemart.functions import bands, conditions, ratios, text
+from casemart.functions.dates import FiscalCalendar, Grain, age_on, parse_date
+from tests.support import applied, frame, keyed
 
 
-\u0064\u0065\u0066\u0020\u0070\u006c\u0061\u0069\u006e\u005f\u0074\u0069\u0064\u0079\u0028\u0076\u0061\u006c\u0075\u0065\u003a\u0020\u0073\u0074\u0072\u0029\u0020\u002d\u003e\u0020\u0073\u0074\u0072\u003a
-\u0020\u0020\u0020\u0020\u0073\u0070\u0061\u0063\u0065\u0073\u0020\u003d\u0020\u0022\u0022\u002e\u006a\u006f\u0069\u006e\u0028\u0063\u0020\u0066\u006f\u0072\u0020\u0063\u0020\u0069\u006e\u0020\u0076\u0061\u006c\u0075\u0065\u0020\u0069\u0066\u0020\u0063\u0020\u0069\u006e\u0020\u0022\u005c\u0074\u005c\u006e\u005c\u0076\u005c\u0066\u005c\u0072\u005c\u0078\u0038\u0035\u0022\u0020\u006f\u0072\u0020\u0075\u006e\u0069\u0063\u006f\u0064\u0065\u0064\u0061\u0074\u0061\u002e\u0063\u0061\u0074\u0065\u0067\u006f\u0072\u0079\u0028\u0063\u0029\u005b\u0030\u005d\u0020\u003d\u003d\u0020\u0022\u005a\u0022\u0029
-\u0020\u0020\u0020\u0020\u0072\u0065\u0074\u0075\u0072\u006e\u0020\u0022\u0022\u002e\u006a\u006f\u0069\u006e\u0028\u0063\u0020\u0066\u006f\u0072\u0020\u0063\u0020\u0069\u006e\u0020\u0076\u0061\u006c\u0075\u0065\u002e\u0073\u0074\u0072\u0069\u0070\u0028\u0073\u0070\u0061\u0063\u0065\u0073\u0029\u0020\u0069\u0066\u0020\u0075\u006e\u0069\u0063\u006f\u0064\u0065\u0064\u0061\u0074\u0061\u002e\u0063\u0061\u0074\u0065\u0067\u006f\u0072\u0079\u0028\u0063\u0029\u0020\u0021\u003d\u0020\u0022\u0043\u0063\u0022\u0029
+def plain_tidy(value: str) -> str:
+    spaces = "".join(c for c in value if c in "\t\n\v\f\r\x85" or unicodedata.category(c)[0] == "Z")
+    return "".join(c for c in value.strip(spaces) if unicodedata.category(c) != "Cc")
 
 
-\u0040\u0073\u0065\u0074\u0074\u0069\u006e\u0067\u0073\u0028\u006d\u0061\u0078\u005f\u0065\u0078\u0061\u006d\u0070\u006c\u0065\u0073\u003d\u0038\u002c\u0020\u0064\u0065\u0061\u0064\u006c\u0069\u006e\u0065\u003d\u004e\u006f\u006e\u0065\u002c\u0020\u0064\u0065\u0072\u0061\u006e\u0064\u006f\u006d\u0069\u007a\u0065\u003d\u0054\u0072\u0075\u0065\u002c\u0020\u0064\u0061\u0074\u0061\u0062\u0061\u0073\u0065\u003d\u004e\u006f\u006e\u0065\u0029
-\u0040\u0067\u0069\u0076\u0065\u006e\u0028\u0073\u0074\u002e\u006c\u0069\u0073\u0074\u0073\u0028\u0073\u0074\u002e\u0074\u0065\u0078\u0074\u0028\u0022\u0061\u0062\u00c9\u00f8\u0031\u0020\u002d\u0027\u002e\u005c\u0074\u005c\u006e\u005c\u0078\u0030\u0031\u005c\u0078\u0031\u0063\u005c\u0078\u0038\u0035\u005c\u0078\u0061\u0030\u2003\u200b\u0022\u0029\u0020\u007c\u0020\u0073\u0074\u002e\u0074\u0065\u0078\u0074\u0028\u0022\u0061\u0042\u0020\u002d\u0027\u0022\u0029\u002c\u0020\u006d\u0069\u006e\u005f\u0073\u0069\u007a\u0065\u003d\u0036\u0030\u0029\u0029
-\u0064\u0065\u0066\u0020\u0074\u0065\u0073\u0074\u005f\u0074\u0069\u0064\u0079\u0069\u006e\u0067\u005f\u0061\u006e\u0064\u005f\u006e\u0061\u006d\u0065\u0073\u005f\u0061\u0067\u0072\u0065\u0065\u005f\u0077\u0069\u0074\u0068\u005f\u0070\u006c\u0061\u0069\u006e\u005f\u0070\u0079\u0074\u0068\u006f\u006e\u0028\u0073\u0070\u0061\u0072\u006b\u002c\u0020\u0076\u0061\u006c\u0075\u0065\u0073\u0029\u003a
-\u0020\u0020\u0020\u0020\u0064\u0065\u0066\u0020\u0070\u0072\u006f\u0070\u0065\u0072\u0028\u0076\u0061\u006c\u0075\u0065\u003a\u0020\u0073\u0074\u0072\u0029\u0020\u002d\u003e\u0020\u0073\u0074\u0072\u003a
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0072\u0065\u0074\u0075\u0072\u006e\u0020\u0072\u0065\u002e\u0073\u0075\u0062\u0028\u0072\u0022\u005b\u005e\u005c\u0057\u005c\u0064\u005d\u002b\u0022\u002c\u0020\u006c\u0061\u006d\u0062\u0064\u0061\u0020\u0077\u006f\u0072\u0064\u003a\u0020\u0077\u006f\u0072\u0064\u002e\u0067\u0072\u006f\u0075\u0070\u0028\u0029\u002e\u0063\u0061\u0070\u0069\u0074\u0061\u006c\u0069\u007a\u0065\u0028\u0029\u002c\u0020\u0076\u0061\u006c\u0075\u0065\u0029
+@settings(max_examples=8, deadline=None, derandomize=True, database=None)
+@given(st.lists(st.text("abÉø1 -'.\t\n\x01\x1c\x85\xa0\u2003\u200b") | st.text("aB -'"), min_size=60))
+def test_tidying_and_names_agree_with_plain_python(spark, values):
+    def proper(value: str) -> str:
+        return re.sub(r"[^\W\d]+", lambda word: word.group().capitalize(), value)
 
-\u0020\u0020\u0020\u0020\u0062\u006f\u0074\u0068\u0020\u003d\u0020\u0061\u0070\u0070\u006c\u0069\u0065\u0064\u0028\u0073\u0070\u0061\u0072\u006b\u002c\u0020\u006c\u0061\u006d\u0062\u0064\u0061\u0020\u0076\u0061\u006c\u0075\u0065\u003a\u0020\u0046\u002e\u0061\u0072\u0072\u0061\u0079\u0028\u0074\u0065\u0078\u0074\u002e\u0074\u0069\u0064\u0079\u0028\u0076\u0061\u006c\u0075\u0065\u0029\u002c\u0020\u0074\u0065\u0078\u0074\u002e\u0070\u0065\u0072\u0073\u006f\u006e\u005f\u006e\u0061\u006d\u0065\u0028\u0076\u0061\u006c\u0075\u0065\u0029\u0029\u002c\u0020\u0076\u0061\u006c\u0075\u0065\u0073\u0029
-\u0020\u0020\u0020\u0020\u0061\u0073\u0073\u0065\u0072\u0074\u0020\u0062\u006f\u0074\u0068\u0020\u003d\u003d\u0020\u007b\u0076\u0061\u006c\u0075\u0065\u003a\u0020\u005b\u0070\u006c\u0061\u0069\u006e\u005f\u0074\u0069\u0064\u0079\u0028\u0076\u0061\u006c\u0075\u0065\u0029\u002c\u0020\u0070\u006c\u0061\u0069\u006e\u005f\u0074\u0069\u0064\u0079\u0028\u0070\u0072\u006f\u0070\u0065\u0072\u0028\u0076\u0061\u006c\u0075\u0065\u0029\u0029\u005d\u0020\u0066\u006f\u0072\u0020\u0076\u0061\u006c\u0075\u0065\u0020\u0069\u006e\u0020\u0076\u0061\u006c\u0075\u0065\u0073\u007d
+    both = applied(spark, lambda value: F.array(text.tidy(value), text.person_name(value)), values)
+    assert both == {value: [plain_tidy(value), plain_tidy(proper(value))] for value in values}
 
 
-\u0064\u0065\u0066\u0020\u0074\u0065\u0073\u0074\u005f\u0061\u005f\u0063\u006f\u006e\u0074\u0072\u006f\u006c\u005f\u0063\u0068\u0061\u0072\u0061\u0063\u0074\u0065\u0072\u005f\u0073\u0068\u0069\u0065\u006c\u0064\u0073\u005f\u0061\u005f\u0073\u0070\u0061\u0063\u0065\u005f\u0066\u0072\u006f\u006d\u005f\u0074\u0072\u0069\u006d\u006d\u0069\u006e\u0067\u0028\u0073\u0070\u0061\u0072\u006b\u0029\u003a
-\u0020\u0020\u0020\u0020\u0065\u0078\u0070\u0065\u0063\u0074\u0065\u0064\u0020\u003d\u0020\u007b\u0022\u005c\u0078\u0030\u0031\u0020\u0078\u0022\u003a\u0020\u0022\u0020\u0078\u0022\u002c\u0020\u0022\u0078\u0020\u005c\u0078\u0037\u0066\u0022\u003a\u0020\u0022\u0078\u0020\u0022\u002c\u0020\u0022\u005c\u0078\u0061\u0030\u0061\u005c\u006e\u0062\u005c\u0072\u005c\u006e\u0022\u003a\u0020\u0022\u0061\u0062\u0022\u002c\u0020\u004e\u006f\u006e\u0065\u003a\u0020\u004e\u006f\u006e\u0065\u007d
-\u0020\u0020\u0020\u0020\u0061\u0073\u0073\u0065\u0072\u0074\u0020\u0061\u0070\u0070\u006c\u0069\u0065\u0064\u0028\u0073\u0070\u0061\u0072\u006b\u002c\u0020\u0074\u0065\u0078\u0074\u002e\u0074\u0069\u0064\u0079\u002c\u0020\u0065\u0078\u0070\u0065\u0063\u0074\u0065\u0064\u0029\u0020\u003d\u003d\u0020\u0065\u0078\u0070\u0065\u0063\u0074\u0065\u0064
-
-
-\u0064\u0065\u0066\u0020\u0074\u0065\u0073\u0074\u005f\u006e\u0061\u006d\u0065\u0073\u005f\u0061\u0072\u0065\u005f\u0063\u0061\u0070\u0069\u0074\u0061\u006c\u0069\u0073\u0065\u0064\u005f\u0061\u0066\u0074\u0065\u0072\u005f\u0061\u006e\u0079\u005f\u006d\u0061\u0072\u006b\u0028\u0073\u0070\u0061\u0072\u006b\u0029\u003a
-\u0020\u0020\u0020\u0020\u0065\u0078\u0070\u0065\u0063\u0074\u0065\u0064\u0020\u003d\u0020\u007b\u0022\u006d\u0061\u0072\u0079\u002d\u006a\u0061\u006e\u0065\u0020\u004f\u0027\u004e\u0045\u0049\u004c\u0020\u0022\u003a\u0020\u0022\u004d\u0061\u0072\u0079\u002d\u004a\u0061\u006e\u0065\u0020\u004f\u0027\u004e\u0065\u0069\u006c\u0022\u002c\u0020\u0022\u006a\u002e\u00e9\u002e\u0064\u006f\u0065\u005c\u0078\u0031\u0061\u0022\u003a\u0020\u0022\u004a\u002e\u00c9\u002e\u0044\u006f\u0065\u0022\u002c\u0020\u0022\u0022\u003a\u0020\u0022\u0022\u002c\u0020\u004e\u006f\u006e\u0065\u003a\u0020\u004e\u006f\u006e\u0065\u007d
-\u0020\u0020\u0020\u0020\u0061\u0073\u0073\u0065\u0072\u0074\u0020\u0061\u0070\u0070\u006c\u0069\u0065\u0064\u0028\u0073\u0070\u0061\u0072\u006b\u002c\u0020\u0074\u0065\u0078\u0074\u002e\u0070\u0065\u0072\u0073\u006f\u006e\u005f\u006e\u0061\u006d\u0065\u002c\u0020\u0065\u0078\u0070\u0065\u0063\u0074\u0065\u0064\u0029\u0020\u003d\u003d\u0020\u0065\u0078\u0070\u0065\u0063\u0074\u0065\u0064
-
-
-\u0064\u0065\u0066\u0020\u0074\u0065\u0073\u0074\u005f\u006f\u006e\u006c\u0079\u005f\u0077\u0068\u006f\u006c\u0065\u005f\u0061\u006e\u0064\u005f\u0070\u006f\u0073\u0073\u0069\u0062\u006c\u0065\u005f\u0064\u0061\u0074\u0065\u0073\u005f\u0061\u0072\u0065\u005f\u0072\u0065\u0061\u0064\u0028\u0073\u0070\u0061\u0072\u006b\u0029\u003a
-\u0020\u0020\u0020\u0020\u0065\u0078\u0070\u0065\u0063\u0074\u0065\u0064\u0020\u003d\u0020\u007b\u0022\u0032\u0030\u0030\u0031\u002d\u0030\u0032\u002d\u0030\u0033\u0022\u003a\u0020\u0064\u0061\u0074\u0065\u0028\u0032\u0030\u0030\u0031\u002c\u0020\u0032\u002c\u0020\u0033\u0029\u002c\u0020\u0022\u0033\u002f\u0032\u002f\u0032\u0030\u0030\u0031\u0022\u003a\u0020\u0064\u0061\u0074\u0065\u0028\u0032\u0030\u0030\u0031\u002c\u0020\u0032\u002c\u0020\u0033\u0029\u007d
-\u0020\u0020\u0020\u0020\u0065\u0078\u0070\u0065\u0063\u0074\u0065\u0064\u0020\u007c\u003d\u0020\u0064\u0069\u0063\u0074\u002e\u0066\u0072\u006f\u006d\u006b\u0065\u0079\u0073\u0028\u005b\u0022\u0032\u0030\u0030\u0031\u0022\u002c\u0020\u0022\u0032\u0030\u0030\u0031\u002d\u0032\u002d\u0033\u0022\u002c\u0020\u0022\u0033\u0031\u002f\u0030\u0032\u002f\u0032\u0030\u0030\u0031\u0022\u002c\u0020\u0022\u0033\u002e\u0032\u002e\u0030\u0031\u0022\u002c\u0020\u0022\u0030\u0030\u0030\u0030\u002d\u0030\u0031\u002d\u0030\u0031\u0022\u002c\u0020\u0022\u0022\u002c\u0020\u004e\u006f\u006e\u0065\u005d\u0029
-\u0020\u0020\u0020\u0020\u0061\u0073\u0073\u0065\u0072\u0074\u0020\u0061\u0070\u0070\u006c\u0069\u0065\u0064\u0028\u0073\u0070\u0061\u0072\u006b\u002c\u0020\u0070\u0061\u0072\u0073\u0065\u005f\u0064\u0061\u0074\u0065\u002c\u0020\u0065\u0078\u0070\u0065\u0063\u0074\u0065\u0064\u0029\u0020\u003d\u003d\u0020\u0065\u0078\u0070\u0065\u0063\u0074\u0065\u0064
-
-
-\u0064\u0065\u0066\u0020\u0074\u0065\u0073\u0074\u005f\u006f\u0074\u0068\u0065\u0072\u005f\u0064\u0061\u0074\u0065\u005f\u0066\u006f\u0072\u006d\u0061\u0074\u0073\u005f\u0063\u0061\u006e\u005f\u0062\u0065\u005f\u0067\u0069\u0076\u0065\u006e\u0028\u0073\u0070\u0061\u0072\u006b\u0029\u003a
-\u0020\u0020\u0020\u0020\u0072\u0065\u0061\u0064\u0020\u003d\u0020\u0061\u0070\u0070\u006c\u0069\u0065\u0064\u0028\u0073\u0070\u0061\u0072\u006b\u002c\u0020\u006c\u0061\u006d\u0062\u0064\u0061\u0020\u0076\u0061\u006c\u0075\u0065\u003a\u0020\u0070\u0061\u0072\u0073\u0065\u005f\u0064\u0061\u0074\u0065\u0028\u0076\u0061\u006c\u0075\u0065\u002c\u0020\u005b\u0022\u0064\u002e\u004d\u002e\u0079\u0079\u0079\u0079\u0022\u005d\u0029\u002c\u0020\u005b\u0022\u0033\u002e\u0032\u002e\u0032\u0030\u0030\u0031\u0022\u002c\u0020\u0022\u0033\u0078\u0032\u0078\u0032\u0030\u0030\u0031\u0022\u005d\u0029
-\u0020\u0020\u0020\u0020\u0061\u0073\u0073\u0065\u0072\u0074\u0020\u0072\u0065\u0061\u0064\u0020\u003d\u003d\u0020\u007b\u0022\u0033\u002e\u0032\u002e\u0032\u0030\u0030\u0031\u0022\u003a\u0020\u0064\u0061\u0074\u0065\u0028\u0032\u0030\u0030\u0031\u002c\u0020\u0032\u002c\u0020\u0033\u0029\u002c\u0020\u0022\u0033\u0078\u0032\u0078\u0032\u0030\u0030\u0031\u0022\u003a\u0020\u004e\u006f\u006e\u0065\u007d
-\u0020\u0020\u0020\u0020\u0077\u0069\u0074\u0068\u0020\u0070\u0079\u0074\u0065\u0073\u0074\u002e\u0072\u0061\u0069\u0073\u0065\u0073\u0028\u0056\u0061\u006c\u0075\u0065\u0045\u0072\u0072\u006f\u0072\u002c\u0020\u006d\u0061\u0074\u0063\u0068\u003d\u0022\u006e\u0075\u006d\u0065\u0072\u0069\u0063\u0020\u0064\u0061\u0074\u0065\u0020\u0066\u006f\u0072\u006d\u0061\u0074\u0022\u0029\u003a
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0070\u0061\u0072\u0073\u0065\u005f\u0064\u0061\u0074\u0065\u0028\u0046\u002e\u006c\u0069\u0074\u0028\u0022\u0022\u0029\u002c\u0020\u005b\u0022\u0064\u0020\u004d\u004d\u004d\u0020\u0079\u0079\u0079\u0079\u0022\u005d\u0029
-
-
-\u0064\u0065\u0066\u0020\u0074\u0065\u0073\u0074\u005f\u0061\u005f\u0062\u0069\u0072\u0074\u0068\u0064\u0061\u0079\u005f\u0063\u006f\u0075\u006e\u0074\u0073\u005f\u0066\u0072\u006f\u006d\u005f\u0069\u0074\u0073\u005f\u006f\u0077\u006e\u005f\u0064\u0061\u0079\u0028\u0073\u0070\u0061\u0072\u006b\u0029\u003a
-\u0020\u0020\u0020\u0020\u0065\u0078\u0070\u0065\u0063\u0074\u0065\u0064\u0020\u003d\u0020\u007b\u0064\u0061\u0074\u0065\u0028\u0032\u0030\u0030\u0037\u002c\u0020\u0032\u002c\u0020\u0032\u0038\u0029\u003a\u0020\u0031\u0038\u002c\u0020\u0064\u0061\u0074\u0065\u0028\u0032\u0030\u0030\u0037\u002c\u0020\u0033\u002c\u0020\u0031\u0029\u003a\u0020\u0031\u0037\u002c\u0020\u0064\u0061\u0074\u0065\u0028\u0032\u0030\u0030\u0038\u002c\u0020\u0032\u002c\u0020\u0032\u0039\u0029\u003a\u0020\u0031\u0036\u002c\u0020\u0064\u0061\u0074\u0065\u0028\u0032\u0030\u0032\u0035\u002c\u0020\u0033\u002c\u0020\u0031\u0029\u003a\u0020\u002d\u0031\u007d
-\u0020\u0020\u0020\u0020\u0064\u0061\u0079\u0020\u003d\u0020\u0046\u002e\u006c\u0069\u0074\u0028\u0064\u0061\u0074\u0065\u0028\u0032\u0030\u0032\u0035\u002c\u0020\u0032\u002c\u0020\u0032\u0038\u0029\u0029
-\u0020\u0020\u0020\u0020\u0061\u0073\u0073\u0065\u0072\u0074\u0020\u0061\u0070\u0070\u006c\u0069\u0065\u0064\u0028\u0073\u0070\u0061\u0072\u006b\u002c\u0020\u006c\u0061\u006d\u0062\u0064\u0061\u0020\u0062\u006f\u0072\u006e\u003a\u0020\u0061\u0067\u0065\u005f\u006f\u006e\u0028\u0064\u0061\u0079\u002c\u0020\u0062\u006f\u0072\u006e\u0029\u002c\u0020\u0065\u0078\u0070\u0065\u0063\u0074\u0065\u0064\u002c\u0020\u0022\u0064\u0061\u0074\u0065\u0022\u0029\u0020\u003d\u003d\u0020\u0065\u0078\u0070\u0065\u0063\u0074\u0065\u0064
-
-
-\u0064\u0065\u0066\u0020\u0074\u0065\u0073\u0074\u005f\u0061\u0067\u0065\u005f\u0062\u0061\u006e\u0064\u0073\u005f\u0066\u006f\u006c\u006c\u006f\u0077\u005f\u0074\u0068\u0065\u0069\u0072\u005f\u0065\u0064\u0067\u0065\u0073\u0028\u0073\u0070\u0061\u0072\u006b\u0029\u003a
-\u0020\u0020\u0020\u0020\u0065\u0078\u0070\u0065\u0063\u0074\u0065\u0064\u0020\u003d\u0020\u007b\u004e\u006f\u006e\u0065\u003a\u0020\u0022\u0055\u006e\u006b\u006e\u006f\u0077\u006e\u0022\u002c\u0020\u002d\u0031\u003a\u0020\u0022\u0055\u006e\u006b\u006e\u006f\u0077\u006e\u0022\u002c\u0020\u0030\u003a\u0020\u0022\u0030\u002d\u0031\u0035\u0022\u002c\u0020\u0031\u0035\u003a\u0020\u0022\u0030\u002d\u0031\u0035\u0022\u002c\u0020\u0031\u0036\u003a\u0020\u0022\u0031\u0036\u002d\u0035\u0039\u0022\u002c\u0020\u0036\u0030\u003a\u0020\u0022\u0036\u0030\u002b\u0022\u007d
-\u0020\u0020\u0020\u0020\u0061\u0073\u0073\u0065\u0072\u0074\u0020\u0061\u0070\u0070\u006c\u0069\u0065\u0064\u0028\u0073\u0070\u0061\u0072\u006b\u002c\u0020\u006c\u0061\u006d\u0062\u0064\u0061\u0020\u0061\u0067\u0065\u003a\u0020\u0062\u0061\u006e\u0064\u0073\u002e\u0061\u0067\u0065\u005f\u0062\u0061\u006e\u0064\u0028\u0061\u0067\u0065\u002c\u0020\u0028\u0031\u0036\u002c\u0020\u0036\u0030\u0029\u0029\u002c\u0020\u0065\u0078\u0070\u0065\u0063\u0074\u0065\u0064\u002c\u0020\u0022\u0069\u006e\u0074\u0022\u0029\u0020\u003d\u003d\u0020\u0065\u0078\u0070\u0065\u0063\u0074\u0065\u0064
-\u0020\u0020\u0020\u0020\u0077\u0069\u0074\u0068\u0020\u0070\u0079\u0074\u0065\u0073\u0074\u002e\u0072\u0061\u0069\u0073\u0065\u0073\u0028\u0056\u0061\u006c\u0075\u0065\u0045\u0072\u0072\u006f\u0072\u002c\u0020\u006d\u0061\u0074\u0063\u0068\u003d\u0022\u0072\u0069\u0073\u0069\u006e\u0067\u0022\u0029\u003a
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0062\u0061\u006e\u0064\u0073\u002e\u0061\u0067\u0065\u005f\u0062\u0061\u006e\u0064\u0028\u0046\u002e\u006c\u0069\u0074\u0028\u0031\u0029\u002c\u0020\u0028\u0036\u0030\u002c\u0020\u0031\u0036\u0029\u0029
-
-
-\u0064\u0065\u0066\u0020\u0074\u0065\u0073\u0074\u005f\u0063\u006c\u006f\u0073\u0075\u0072\u0065\u005f\u0062\u0061\u006e\u0064\u0073\u005f\u0069\u006e\u0063\u006c\u0075\u0064\u0065\u005f\u0074\u0068\u0065\u0069\u0072\u005f\u006c\u0061\u0073\u0074\u005f\u0064\u0061\u0079\u0028\u0073\u0070\u0061\u0072\u006b\u0029\u003a
-\u0020\u0020\u0020\u0020\u0065\u0078\u0070\u0065\u0063\u0074\u0065\u0064\u0020\u003d\u0020\u007b
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u004e\u006f\u006e\u0065\u003a\u0020\u0022\u004f\u0070\u0065\u006e\u0020\u002f\u0020\u004e\u006f\u0074\u0020\u0079\u0065\u0074\u0020\u0063\u006c\u006f\u0073\u0065\u0064\u0022\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u002d\u0034\u003a\u0020\u0022\u0055\u006e\u0064\u0065\u0072\u0020\u0033\u0030\u0020\u0064\u0061\u0079\u0073\u0022\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0033\u0030\u003a\u0020\u0022\u0055\u006e\u0064\u0065\u0072\u0020\u0033\u0030\u0020\u0064\u0061\u0079\u0073\u0022\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0033\u0031\u003a\u0020\u0022\u0033\u0031\u0020\u002d\u0020\u0039\u0030\u0020\u0064\u0061\u0079\u0073\u0022\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0039\u0030\u003a\u0020\u0022\u0033\u0031\u0020\u002d\u0020\u0039\u0030\u0020\u0064\u0061\u0079\u0073\u0022\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0031\u0038\u0030\u003a\u0020\u0022\u0039\u0031\u0020\u002d\u0020\u0031\u0038\u0030\u0020\u0064\u0061\u0079\u0073\u0022\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0031\u0038\u0031\u003a\u0020\u0022\u004f\u0076\u0065\u0072\u0020\u0031\u0038\u0030\u0020\u0064\u0061\u0079\u0073\u0022\u002c
-\u0020\u0020\u0020\u0020\u007d
-\u0020\u0020\u0020\u0020\u006f\u0070\u0065\u006e\u0065\u0064\u0020\u003d\u0020\u0046\u002e\u006c\u0069\u0074\u0028\u0064\u0061\u0074\u0065\u0028\u0032\u0030\u0032\u0030\u002c\u0020\u0031\u002c\u0020\u0031\u0029\u0029
-
-\u0020\u0020\u0020\u0020\u0064\u0065\u0066\u0020\u0062\u0061\u006e\u0064\u0028\u0064\u0061\u0079\u0073\u0029\u003a
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0072\u0065\u0074\u0075\u0072\u006e\u0020\u0062\u0061\u006e\u0064\u0073\u002e\u0063\u006c\u006f\u0073\u0075\u0072\u0065\u005f\u0074\u0069\u006d\u0065\u005f\u0062\u0061\u006e\u0064\u0028\u006f\u0070\u0065\u006e\u0065\u0064\u002c\u0020\u0046\u002e\u0064\u0061\u0074\u0065\u005f\u0061\u0064\u0064\u0028\u006f\u0070\u0065\u006e\u0065\u0064\u002c\u0020\u0064\u0061\u0079\u0073\u0029\u0029
-
-\u0020\u0020\u0020\u0020\u0061\u0073\u0073\u0065\u0072\u0074\u0020\u0061\u0070\u0070\u006c\u0069\u0065\u0064\u0028\u0073\u0070\u0061\u0072\u006b\u002c\u0020\u0062\u0061\u006e\u0064\u002c\u0020\u0065\u0078\u0070\u0065\u0063\u0074\u0065\u0064\u002c\u0020\u0022\u0069\u006e\u0074\u0022\u0029\u0020\u003d\u003d\u0020\u0065\u0078\u0070\u0065\u0063\u0074\u0065\u0064
-
-
-\u0040\u0070\u0079\u0074\u0065\u0073\u0074\u002e\u006d\u0061\u0072\u006b\u002e\u0070\u0061\u0072\u0061\u006d\u0065\u0074\u0072\u0069\u007a\u0065\u0028\u0022\u0073\u0074\u0061\u0072\u0074\u005f\u006d\u006f\u006e\u0074\u0068\u0022\u002c\u0020\u005b\u0031\u002c\u0020\u0034\u002c\u0020\u0039\u005d\u0029
-\u0064\u0065\u0066\u0020\u0074\u0065\u0073\u0074\u005f\u0070\u0065\u0072\u0069\u006f\u0064\u0073\u005f\u0070\u0061\u0072\u0074\u0069\u0074\u0069\u006f\u006e\u005f\u0074\u0068\u0065\u005f\u0063\u0061\u006c\u0065\u006e\u0064\u0061\u0072\u0028\u0073\u0070\u0061\u0072\u006b\u002c\u0020\u0073\u0074\u0061\u0072\u0074\u005f\u006d\u006f\u006e\u0074\u0068\u0029\u003a
-\u0020\u0020\u0020\u0020\u0066\u0069\u0073\u0063\u0061\u006c\u0020\u003d\u0020\u0046\u0069\u0073\u0063\u0061\u006c\u0043\u0061\u006c\u0065\u006e\u0064\u0061\u0072\u0028\u0073\u0074\u0061\u0072\u0074\u005f\u006d\u006f\u006e\u0074\u0068\u0029
-\u0020\u0020\u0020\u0020\u0064\u0061\u0079\u0073\u0020\u003d\u0020\u0066\u0072\u0061\u006d\u0065\u0028\u0073\u0070\u0061\u0072\u006b\u002c\u0020\u0022\u0064\u0061\u0079\u0020\u0064\u0061\u0074\u0065\u0022\u002c\u0020\u005b\u0028\u0064\u0061\u0074\u0065\u0028\u0032\u0030\u0032\u0033\u002c\u0020\u0073\u0074\u0061\u0072\u0074\u005f\u006d\u006f\u006e\u0074\u0068\u002c\u0020\u0031\u0029\u0020\u002b\u0020\u0074\u0069\u006d\u0065\u0064\u0065\u006c\u0074\u0061\u0028\u006e\u0029\u002c\u0029\u0020\u0066\u006f\u0072\u0020\u006e\u0020\u0069\u006e\u0020\u0072\u0061\u006e\u0067\u0065\u0028\u0037\u0033\u0031\u0029\u005d\u0029
-\u0020\u0020\u0020\u0020\u0064\u0061\u0079\u0020\u003d\u0020\u0046\u002e\u0063\u006f\u006c\u0028\u0022\u0064\u0061\u0079\u0022\u0029
-\u0020\u0020\u0020\u0020\u0066\u006f\u0072\u0020\u0067\u0072\u0061\u0069\u006e\u002c\u0020\u006b\u0065\u0079\u0073\u0020\u0069\u006e\u0020\u007b
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0047\u0072\u0061\u0069\u006e\u002e\u0059\u0045\u0041\u0052\u003a\u0020\u005b\u0022\u0066\u0079\u005f\u006c\u0061\u0062\u0065\u006c\u0022\u005d\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0047\u0072\u0061\u0069\u006e\u002e\u0051\u0055\u0041\u0052\u0054\u0045\u0052\u003a\u0020\u005b\u0022\u0066\u0079\u0022\u002c\u0020\u0022\u0071\u0075\u0061\u0072\u0074\u0065\u0072\u0022\u005d\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0047\u0072\u0061\u0069\u006e\u002e\u004d\u004f\u004e\u0054\u0048\u003a\u0020\u005b\u0022\u0066\u0079\u0022\u002c\u0020\u0022\u0066\u0079\u005f\u006d\u006f\u006e\u0074\u0068\u005f\u006e\u006f\u0022\u005d\u002c
-\u0020\u0020\u0020\u0020\u007d\u002e\u0069\u0074\u0065\u006d\u0073\u0028\u0029\u003a
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0070\u0065\u0072\u0069\u006f\u0064\u0073\u0020\u003d\u0020\u0064\u0061\u0079\u0073\u002e\u0067\u0072\u006f\u0075\u0070\u0042\u0079\u0028
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0066\u0069\u0073\u0063\u0061\u006c\u002e\u0070\u0065\u0072\u0069\u006f\u0064\u005f\u0073\u0074\u0061\u0072\u0074\u0028\u0064\u0061\u0079\u002c\u0020\u0067\u0072\u0061\u0069\u006e\u0029\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0066\u0069\u0073\u0063\u0061\u006c\u002e\u0070\u0065\u0072\u0069\u006f\u0064\u005f\u0065\u006e\u0064\u0028\u0064\u0061\u0079\u002c\u0020\u0067\u0072\u0061\u0069\u006e\u0029\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u002a\u0028\u0066\u0069\u0073\u0063\u0061\u006c\u002e\u0061\u0074\u0074\u0072\u0069\u0062\u0075\u0074\u0065\u0028\u006b\u0065\u0079\u002c\u0020\u0064\u0061\u0079\u0029\u0020\u0066\u006f\u0072\u0020\u006b\u0065\u0079\u0020\u0069\u006e\u0020\u006b\u0065\u0079\u0073\u0029\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0029\u002e\u0061\u0067\u0067\u0028\u0046\u002e\u006d\u0069\u006e\u0028\u0064\u0061\u0079\u0029\u002c\u0020\u0046\u002e\u006d\u0061\u0078\u0028\u0064\u0061\u0079\u0029\u0029\u002e\u0063\u006f\u006c\u006c\u0065\u0063\u0074\u0028\u0029
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0061\u0073\u0073\u0065\u0072\u0074\u0020\u006c\u0065\u006e\u0028\u0070\u0065\u0072\u0069\u006f\u0064\u0073\u0029\u0020\u003d\u003d\u0020\u0032\u0034\u0020\u002f\u002f\u0020\u0067\u0072\u0061\u0069\u006e
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0061\u0073\u0073\u0065\u0072\u0074\u0020\u0061\u006c\u006c\u0028\u0070\u0065\u0072\u0069\u006f\u0064\u005b\u003a\u0032\u005d\u0020\u003d\u003d\u0020\u0070\u0065\u0072\u0069\u006f\u0064\u005b\u002d\u0032\u003a\u005d\u0020\u0066\u006f\u0072\u0020\u0070\u0065\u0072\u0069\u006f\u0064\u0020\u0069\u006e\u0020\u0070\u0065\u0072\u0069\u006f\u0064\u0073\u0029
-
-
-\u0064\u0065\u0066\u0020\u0074\u0065\u0073\u0074\u005f\u0067\u0072\u006f\u0077\u0074\u0068\u005f\u006c\u0061\u0062\u0065\u006c\u0073\u005f\u0072\u006f\u0075\u006e\u0064\u005f\u0065\u0078\u0061\u0063\u0074\u005f\u0068\u0061\u006c\u0076\u0065\u0073\u005f\u0075\u0070\u0028\u0073\u0070\u0061\u0072\u006b\u0029\u003a
-\u0020\u0020\u0020\u0020\u0065\u0078\u0070\u0065\u0063\u0074\u0065\u0064\u0020\u003d\u0020\u007b
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0030\u002e\u0030\u003a\u0020\u0022\u0030\u002e\u0030\u0025\u0022\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0031\u0020\u002f\u0020\u0038\u0030\u003a\u0020\u0022▲\u0020\u0031\u002e\u0033\u0025\u0022\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u002d\u0032\u0033\u0020\u002f\u0020\u0038\u0030\u003a\u0020\u0022▼\u0020\u0032\u0038\u002e\u0038\u0025\u0022\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0031\u0020\u002f\u0020\u0033\u0030\u0030\u0030\u003a\u0020\u0022▲\u0020\u0030\u002e\u0030\u0025\u0022\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0031\u0032\u002e\u0033\u0034\u0035\u003a\u0020\u0022▲\u0020\u0031\u0032\u0033\u0034\u002e\u0035\u0025\u0022\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u004e\u006f\u006e\u0065\u003a\u0020\u004e\u006f\u006e\u0065\u002c
-\u0020\u0020\u0020\u0020\u007d
-\u0020\u0020\u0020\u0020\u0061\u0073\u0073\u0065\u0072\u0074\u0020\u0061\u0070\u0070\u006c\u0069\u0065\u0064\u0028\u0073\u0070\u0061\u0072\u006b\u002c\u0020\u0072\u0061\u0074\u0069\u006f\u0073\u002e\u0066\u006f\u0072\u006d\u0061\u0074\u005f\u0067\u0072\u006f\u0077\u0074\u0068\u002c\u0020\u0065\u0078\u0070\u0065\u0063\u0074\u0065\u0064\u002c\u0020\u0022\u0064\u006f\u0075\u0062\u006c\u0065\u0022\u0029\u0020\u003d\u003d\u0020\u0065\u0078\u0070\u0065\u0063\u0074\u0065\u0064
-
-
-\u0064\u0065\u0066\u0020\u0074\u0065\u0073\u0074\u005f\u0072\u0061\u0074\u0069\u006f\u0073\u005f\u0066\u0061\u006c\u006c\u005f\u0062\u0061\u0063\u006b\u005f\u0072\u0061\u0074\u0068\u0065\u0072\u005f\u0074\u0068\u0061\u006e\u005f\u0066\u0061\u0069\u006c\u0028\u0073\u0070\u0061\u0072\u006b\u0029\u003a
-\u0020\u0020\u0020\u0020\u0072\u0061\u0074\u0069\u006f\u0020\u003d\u0020\u0061\u0070\u0070\u006c\u0069\u0065\u0064\u0028\u0073\u0070\u0061\u0072\u006b\u002c\u0020\u006c\u0061\u006d\u0062\u0064\u0061\u0020\u0064\u0069\u0076\u0069\u0073\u006f\u0072\u003a\u0020\u0072\u0061\u0074\u0069\u006f\u0073\u002e\u0073\u0061\u0066\u0065\u005f\u0072\u0061\u0074\u0069\u006f\u0028\u0046\u002e\u006c\u0069\u0074\u0028\u0030\u0029\u002c\u0020\u0064\u0069\u0076\u0069\u0073\u006f\u0072\u0029\u002c\u0020\u005b\u0030\u002c\u0020\u004e\u006f\u006e\u0065\u002c\u0020\u002d\u0032\u005d\u002c\u0020\u0022\u0069\u006e\u0074\u0022\u0029
-\u0020\u0020\u0020\u0020\u0061\u0073\u0073\u0065\u0072\u0074\u0020\u005b\u0073\u0074\u0072\u0028\u0076\u0061\u006c\u0075\u0065\u0029\u0020\u0066\u006f\u0072\u0020\u0076\u0061\u006c\u0075\u0065\u0020\u0069\u006e\u0020\u0072\u0061\u0074\u0069\u006f\u002e\u0076\u0061\u006c\u0075\u0065\u0073\u0028\u0029\u005d\u0020\u003d\u003d\u0020\u005b\u0022\u0030\u002e\u0030\u0022\u005d\u0020\u002a\u0020\u0033
-
-
-\u0064\u0065\u0066\u0020\u0074\u0065\u0073\u0074\u005f\u0063\u006f\u006e\u0064\u0069\u0074\u0069\u006f\u006e\u0073\u005f\u0061\u0072\u0065\u005f\u006e\u0065\u0076\u0065\u0072\u005f\u006e\u0075\u006c\u006c\u0028\u0073\u0070\u0061\u0072\u006b\u0029\u003a
-\u0020\u0020\u0020\u0020\u0072\u006f\u0077\u0073\u0020\u003d\u0020\u0066\u0072\u0061\u006d\u0065\u0028\u0073\u0070\u0061\u0072\u006b\u002c\u0020\u0022\u0061\u0020\u0073\u0074\u0072\u0069\u006e\u0067\u002c\u0020\u0062\u0020\u0073\u0074\u0072\u0069\u006e\u0067\u0022\u002c\u0020\u005b\u0028\u0022\u0078\u0022\u002c\u0020\u004e\u006f\u006e\u0065\u0029\u002c\u0020\u0028\u0022\u0079\u0022\u002c\u0020\u0022\u0078\u0022\u0029\u002c\u0020\u0028\u004e\u006f\u006e\u0065\u002c\u0020\u004e\u006f\u006e\u0065\u0029\u005d\u0029
-\u0020\u0020\u0020\u0020\u0074\u0065\u0073\u0074\u0073\u0020\u003d\u0020\u005b
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0063\u006f\u006e\u0064\u0069\u0074\u0069\u006f\u006e\u0073\u002e\u006f\u006e\u0065\u005f\u006f\u0066\u0028\u0022\u0061\u0022\u002c\u0020\u0022\u0078\u0022\u0029\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0063\u006f\u006e\u0064\u0069\u0074\u0069\u006f\u006e\u0073\u002e\u006f\u006e\u0065\u005f\u006f\u0066\u0028\u0022\u0061\u0022\u002c\u0020\u0022\u0078\u0022\u002c\u0020\u004e\u006f\u006e\u0065\u0029\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0063\u006f\u006e\u0064\u0069\u0074\u0069\u006f\u006e\u0073\u002e\u006e\u006f\u006e\u0065\u005f\u006f\u0066\u0028\u0022\u0061\u0022\u002c\u0020\u0022\u0078\u0022\u0029\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0063\u006f\u006e\u0064\u0069\u0074\u0069\u006f\u006e\u0073\u002e\u006e\u006f\u006e\u0065\u005f\u006f\u0066\u0028\u0022\u0061\u0022\u002c\u0020\u004e\u006f\u006e\u0065\u0029\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0063\u006f\u006e\u0064\u0069\u0074\u0069\u006f\u006e\u0073\u002e\u0062\u0065\u0074\u0077\u0065\u0065\u006e\u0028\u0022\u0061\u0022\u002c\u0020\u0022\u0079\u0022\u002c\u0020\u0022\u007a\u0022\u0029\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0063\u006f\u006e\u0064\u0069\u0074\u0069\u006f\u006e\u0073\u002e\u0061\u006e\u0079\u005f\u0063\u006f\u006c\u0075\u006d\u006e\u005f\u0065\u0071\u0075\u0061\u006c\u0073\u0028\u005b\u0022\u0061\u0022\u002c\u0020\u0022\u0062\u0022\u005d\u002c\u0020\u0022\u0078\u0022\u0029\u002c
-\u0020\u0020\u0020\u0020\u005d
-\u0020\u0020\u0020\u0020\u0061\u0073\u0073\u0065\u0072\u0074\u0020\u006b\u0065\u0079\u0065\u0064\u0028\u0072\u006f\u0077\u0073\u002e\u0073\u0065\u006c\u0065\u0063\u0074\u0028\u0022\u0061\u0022\u002c\u0020\u002a\u0028\u0074\u0065\u0073\u0074\u002e\u0068\u006f\u006c\u0064\u0073\u0028\u0029\u0020\u0066\u006f\u0072\u0020\u0074\u0065\u0073\u0074\u0020\u0069\u006e\u0020\u0074\u0065\u0073\u0074\u0073\u0029\u0029\u0029\u0020\u003d\u003d\u0020\u007b
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0078\u0022\u003a\u0020\u0028\u0054\u0072\u0075\u0065\u002c\u0020\u0054\u0072\u0075\u0065\u002c\u0020\u0046\u0061\u006c\u0073\u0065\u002c\u0020\u0054\u0072\u0075\u0065\u002c\u0020\u0046\u0061\u006c\u0073\u0065\u002c\u0020\u0054\u0072\u0075\u0065\u0029\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0079\u0022\u003a\u0020\u0028\u0046\u0061\u006c\u0073\u0065\u002c\u0020\u0046\u0061\u006c\u0073\u0065\u002c\u0020\u0054\u0072\u0075\u0065\u002c\u0020\u0054\u0072\u0075\u0065\u002c\u0020\u0054\u0072\u0075\u0065\u002c\u0020\u0054\u0072\u0075\u0065\u0029\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u004e\u006f\u006e\u0065\u003a\u0020\u0028\u0046\u0061\u006c\u0073\u0065\u002c\u0020\u0054\u0072\u0075\u0065\u002c\u0020\u0054\u0072\u0075\u0065\u002c\u0020\u0046\u0061\u006c\u0073\u0065\u002c\u0020\u0046\u0061\u006c\u0073\u0065\u002c\u0020\u0046\u0061\u006c\u0073\u0065\u0029\u002c
-\u0020\u0020\u0020\u0020\u007d
+def test_a_control_character_shields_a_space_from_trimming(spark):
+    expected = {"\x01 x": " x", "x \x7f": "x ", "\xa0a\nb\r\n": "ab", None: None}
+    assert applied(spark, text.tidy, expected) == expected
+
+
+def test_names_are_capitalised_after_any_mark(spark):
+    expected = {"mary-jane O'NEIL ": "Mary-Jane O'Neil", "j.é.doe\x1a": "J.É.Doe", "": "", None: None}
+    assert applied(spark, text.person_name, expected) == expected
+
+
+def test_only_whole_and_possible_dates_are_read(spark):
+    expected = {"2001-02-03": date(2001, 2, 3), "3/2/2001": date(2001, 2, 3)}
+    expected |= dict.fromkeys(["2001", "2001-2-3", "31/02/2001", "3.2.01", "0000-01-01", "", None])
+    assert applied(spark, parse_date, expected) == expected
+
+
+def test_other_date_formats_can_be_given(spark):
+    read = applied(spark, lambda value: parse_date(value, ["d.M.yyyy"]), ["3.2.2001", "3x2x2001"])
+    assert read == {"3.2.2001": date(2001, 2, 3), "3x2x2001": None}
+    with pytest.raises(ValueError, match="numeric date format"):
+        parse_date(F.lit(""), ["d MMM yyyy"])
+
+
+def test_a_birthday_counts_from_its_own_day(spark):
+    expected = {date(2007, 2, 28): 18, date(2007, 3, 1): 17, date(2008, 2, 29): 16, date(2025, 3, 1): -1}
+    day = F.lit(date(2025, 2, 28))
+    assert applied(spark, lambda born: age_on(day, born), expected, "date") == expected
+
+
+def test_age_bands_follow_their_edges(spark):
+    expected = {None: "Unknown", -1: "Unknown", 0: "0-15", 15: "0-15", 16: "16-59", 60: "60+"}
+    assert applied(spark, lambda age: bands.age_band(age, (16, 60)), expected, "int") == expected
+    with pytest.raises(ValueError, match="rising"):
+        bands.age_band(F.lit(1), (60, 16))
+
+
+def test_closure_bands_include_their_last_day(spark):
+    expected = {
+        None: "Open / Not yet closed",
+        -4: "Under 30 days",
+        30: "Under 30 days",
+        31: "31 - 90 days",
+        90: "31 - 90 days",
+        180: "91 - 180 days",
+        181: "Over 180 days",
+    }
+    opened = F.lit(date(2020, 1, 1))
+
+    def band(days):
+        return bands.closure_time_band(opened, F.date_add(opened, days))
+
+    assert applied(spark, band, expected, "int") == expected
+
+
+@pytest.mark.parametrize("start_month", [1, 4, 9])
+def test_periods_partition_the_calendar(spark, start_month):
+    fiscal = FiscalCalendar(start_month)
+    days = frame(spark, "day date", [(date(2023, start_month, 1) + timedelta(n),) for n in range(731)])
+    day = F.col("day")
+    for grain, keys in {
+        Grain.YEAR: ["fy_label"],
+        Grain.QUARTER: ["fy", "quarter"],
+        Grain.MONTH: ["fy", "fy_month_no"],
+    }.items():
+        periods = days.groupBy(
+            fiscal.period_start(day, grain),
+            fiscal.period_end(day, grain),
+            *(fiscal.attribute(key, day) for key in keys),
+        ).agg(F.min(day), F.max(day)).collect()
+        assert len(periods) == 24 // grain
+        assert all(period[:2] == period[-2:] for period in periods)
+
+
+def test_growth_labels_round_exact_halves_up(spark):
+    expected = {
+        0.0: "0.0%",
+        1 / 80: "▲ 1.3%",
+        -23 / 80: "▼ 28.8%",
+        1 / 3000: "▲ 0.0%",
+        12.345: "▲ 1234.5%",
+        None: None,
+    }
+    assert applied(spark, ratios.format_growth, expected, "double") == expected
+
+
+def test_ratios_fall_back_rather_than_fail(spark):
+    ratio = applied(spark, lambda divisor: ratios.safe_ratio(F.lit(0), divisor), [0, None, -2], "int")
+    assert [str(value) for value in ratio.values()] == ["0.0"] * 3
+
+
+def test_conditions_are_never_null(spark):
+    rows = frame(spark, "a string, b string", [("x", None), ("y", "x"), (None, None)])
+    tests = [
+        conditions.one_of("a", "x"),
+        conditions.one_of("a", "x", None),
+        conditions.none_of("a", "x"),
+        conditions.none_of("a", None),
+        conditions.between("a", "y", "z"),
+        conditions.any_column_equals(["a", "b"], "x"),
+    ]
+    assert keyed(rows.select("a", *(test.holds() for test in tests))) == {
+        "x": (True, True, False, True, False, True),
+        "y": (False, False, True, True, True, True),
+        None: (False, True, True, False, False, False),
+    }
