@@ -19,7 +19,7 @@ from casemart.measures.catalog import MEASURES, actions
 from casemart.measures.definitions import Aggregate, Days, Measure, Table
 from casemart.measures.periods import DAYS, InPeriod, Periods
 from casemart.operators.grouping import union_all
-from casemart.operators.joins import splittable_join
+from casemart.operators.joins import splittable_join, with_totals
 from casemart.plans.columns import DIM_CLIENT, DIM_ENQUIRY
 from casemart.plans.star import Star
 
@@ -222,5 +222,4 @@ def _attach(report: DataFrame, summary: DataFrame, by: Sequence[str]) -> DataFra
     keys = [key for key in by if key in summary.columns]
     if keys:
         return splittable_join(report, summary, keys, "left", nulls_match=True)
-    totals = summary.select(F.struct(*summary.columns)).scalar()
-    return report.withColumn("_totals", totals).select(*report.columns, "_totals.*")
+    return with_totals(report, summary)

@@ -26,7 +26,7 @@ def pivot_attributes(
     if not keep_unlisted:
         slotted = slotted.where("slot > 0")
     columns = [
-        F.expr(f"max(value) FILTER (WHERE slot = {names.index(name) + 1})").alias(column)
+        F.expr(f"max(if(slot = {names.index(name) + 1}, value, NULL))").alias(column)
         for column, name in zip(fields, names)
     ]
     return slotted.groupBy(entity).agg(*columns)

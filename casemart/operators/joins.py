@@ -10,7 +10,7 @@ import math
 from collections.abc import Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A key is hot from one row in this many, so there are never more hot keys than this.
@@ -64,6 +64,19 @@ def look_up_each(rows: DataFrame, table: DataFrame, keys: Mapping[str, Column])
     return rows.drop(*(f"_{side}_{name}" for side in ("left", "right") for name in keys))
 
 
+def with_totals(rows: DataFrame, totals: DataFrame) -> DataFrame:
+    """Add the columns of an aggregate without keys, which is a single row, to every row.
+
+    A scalar subquery would say the same, but it starts late and reuses the main query's finished
+    shuffles. Spark then skips its re-planning, and hot keys in its joins stay unsplit.
+    """
+
+    def in_one_bucket(side: DataFrame) -> DataFrame:
+        return side.withColumn("_bucket", F.pmod(F.hash(side.columns[0]), F.lit(1)))
+
+    return splittable_join(in_one_bucket(rows), in_one_bucket(totals), "_bucket", "left").drop("_bucket")
+
+
 def _private_copies(keys: Sequence[str], side: str) -> list[str]:
     """The keys' values, in a form that the optimiser does not trace back to the keys."""
     return [f"greatest(`{key}`, `{key}`) AS `_{side}_{key}`" for key in keys]

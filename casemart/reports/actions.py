@@ -46,8 +46,13 @@ def by_type(star: Star) -> DataFrame:
 
 def share_of_selection(star: Star, selection: Sequence[Condition]) -> DataFrame:
     """Each office and quarter's share of the selected actions, and its rate per selected month."""
-    measures = ["total_actions", "pct_of_total_actions", "actions_per_month"]
-    return evaluate(star, measures, by=["staff_site", "quarter"], where=selection)
+    keys = ["staff_site", "quarter"]
+    return evaluate(star, ["total_actions", "actions_per_month"], keys, selection).select(
+        *keys,
+        "total_actions",
+        share_within("total_actions").alias("pct_of_total_actions"),
+        "actions_per_month",
+    )
 
 
 def growth_by_week(star: Star) -> DataFrame:
