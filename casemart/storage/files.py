@@ -28,9 +28,13 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._fs.exists(self._locate(name))
 
+    def paths(self, pattern: str) -> list[str]:
+        """The paths that match a glob pattern, in order."""
+        return [status.getPath().toString() for status in self._matches(pattern)]
+
     def last_name(self, pattern: str) -> str | None:
-        """The greatest of the file names that match a glob pattern."""
-        matches = self._fs.globStatus(self._hadoop_path(f"{literal_path(self.path)}/{pattern}"))
+        """The greatest of the names that match a glob pattern, without fetching the others."""
+        matches = self._matches(pattern)
         return matches[-1].getPath().getName() if matches else None
 
     def read_text(self, name: str) -> str:
@@ -51,5 +55,8 @@ class Folder:
         if self.has(name) or not self._fs.rename(partial, self._locate(name)):
             raise FileExistsError(f"{self.child(name)} was written by another job")
 
+    def _matches(self, pattern: str):
+        return self._fs.globStatus(self._hadoop_path(f"{literal_path(self.path)}/{pattern}")) or []
+
     def _locate(self, name: str):
         return self._hadoop_path(self.child(name))

@@ -167,6 +167,19 @@ class Store:
         with self.publishing() as draft:
             return draft.replace(table, rows)
 
+    def superseded(self) -> list[str]:
+        """The data folders that no current table uses, left by earlier versions and failed runs.
+
+        They can be removed while no job is writing here and nobody is reading an earlier version.
+        """
+        in_use = {
+            f"{self.folder}/tables/{table}/{path.partition('/')[0]}"
+            for table, entry in self._newest_manifest().get("tables", {}).items()
+            for path in entry["paths"]
+        }
+        written = Folder(self._spark, self.folder).paths(f"tables/*/{_WRITE_PREFIX}*")
+        return [path for path in written if path not in in_use]
+
     def _newest_manifest(self) -> dict[str, Any]:
         name = self._manifests.last_name("*.json")
         return json.loads(self._manifests.read_text(name)) if name else {}

@@ -75,7 +75,9 @@ def test_no_table_of_the_star_sends_a_whole_case_to_one_window(spark, sample):
         assert "Window" not in physical_plan(rows)
 
 
-def test_a_failed_refresh_leaves_the_model_and_is_resumed(spark, family_case, awkward, awkward_sql, tmp_path, monkeypatch):
+def test_a_failed_refresh_leaves_the_model_and_is_resumed(
+    spark, family_case, awkward, awkward_sql, tmp_path, monkeypatch
+):
     output = str(tmp_path / "model")
     staging = Store(spark, f"{output}/staging")
     first = keyed(jobs.refresh_model(spark, family_case, output))

@@ -35,6 +35,14 @@ def test_a_reader_keeps_the_version_that_it_opened(spark, store):
     assert (opened.read("numbers").count(), store.read("numbers").count()) == (1, 2)
 
 
+def test_superseded_folders_are_listed_for_retention(spark, store):
+    assert store.superseded() == []
+    store.publish("numbers", spark.range(1))
+    first = store.current().paths("numbers")
+    store.publish("numbers", spark.range(2))
+    assert store.superseded() == first
+
+
 def test_the_slower_of_two_writers_is_refused(spark, store):
     with pytest.raises(FileExistsError), store.publishing() as slower:
         slower.replace("numbers", spark.range(1))
