@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -13,13 +14,16 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
-def for_each(
-    spark: SparkSession, step: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
-    """Run ``step`` on every item at once, wait for them all, and raise the first failure.
+def together(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Run the steps at once, wait for them all, and raise the first failure.
 
     The steps belong to the caller's job group, so they are cancelled with it.
     """
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step), item) for item in items]
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [each.result() for each in running]
+
+
+def for_each(spark: SparkSession, step: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """Run one step on every item, all ``together``."""
+    return together(spark, *(partial(step, item) for item in items))

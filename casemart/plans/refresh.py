@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from casemart.functions.dates import FiscalCalendar
 from casemart.operators.checks import require_row_count, require_unique_key
 from casemart.operators.grouping import union_all
 from casemart.options import DEFAULTS, Options
-from casemart.parallel import for_each
+from casemart.parallel import together
 from casemart.plans import flatten, records
 from casemart.plans.columns import (
     CLIENT,
@@ -42,60 +43,64 @@ def refresh(
     ``input_id`` is any text that changes whenever the extracts do. Given one, a run that follows an
     unfinished run on the same input takes over its staging instead of computing it again.
     """
+    if options.one_client_per_case:
+        extracts = flatten.with_one_client_per_case(extracts)
     staging_store = Store(spark, f"{store.folder}/staging")
     with store.publishing() as model:
         run = {"input": input_id, "options": repr(options), "replaces": model.version}
         if input_id is None or staging_store.current().notes != run:
-            _publish_staging(spark, staging_store, stage_records(extracts, options), run)
-        tables = star_tables(staging_store.current(), extracts, options)
-        expected_facts = staging_store.read("interactions").count()
-
-        def write(name: str) -> None:
-            if name in DIMENSION_KEYS:
-                write_dimension(model, name, tables[name])
-            else:
-                facts = write_facts(model, tables[name], options.fiscal)
-                require_row_count(facts, expected_facts, name)
-
-        for_each(spark, write, tables)
+            with staging_store.publishing() as staging:
+                write_staging(spark, staging, extracts, options)
+                staging.notes.update(run)
+        write_star(spark, model, staging_store.current(), extracts, options)
     return store.current()
 
 
-def stage_records(extracts: Extracts, options: Options = DEFAULTS) -> dict[str, DataFrame]:
-    """Staging as three narrow tables: interactions, clients and enquiries.
+def write_staging(spark: SparkSession, staging: Draft, extracts: Extracts, options: Options) -> None:
+    """Write staging as three narrow tables: interactions, clients and enquiries.
 
     They hold only what the star needs. One wide table would repeat every client's and enquiry's
     details on each action, only for the dimensions to drop the repeats again.
     """
-    if options.one_client_per_case:
-        extracts = flatten.with_one_client_per_case(extracts)
-    clients = records.client_records(extracts, staged_ingredients(DIM_CLIENT))
-    enquiries = records.enquiry_records(extracts, staged_ingredients(DIM_ENQUIRY))
-    return {
-        "interactions": flatten.flat_table(extracts, FACT_ACTIONS, lambda rows: stage(rows, options)),
-        "clients": stage(clients, options),
-        "enquiries": stage(flatten.with_activity(extracts, enquiries), options),
-    }
-
-
-def star_tables(
-    staging: Snapshot, extracts: Extracts, options: Options = DEFAULTS
-) -> dict[str, DataFrame]:
-    """The five tables, from stored staging and the lookups of the extracts."""
+    staged = partial(stage, options=options)
+
+    def interactions() -> None:
+        staging.replace("interactions", flatten.flat_table(extracts, FACT_ACTIONS, staged))
+
+    def clients() -> None:
+        entered = records.client_records(extracts, staged_ingredients(DIM_CLIENT))
+        staging.replace("clients", staged(entered))
+
+    def enquiries() -> None:
+        entered = records.enquiry_records(extracts, staged_ingredients(DIM_ENQUIRY))
+        staging.replace("enquiries", staged(flatten.with_activity(extracts, entered)))
+
+    together(spark, interactions, clients, enquiries)
+
+
+def write_star(
+    spark: SparkSession, model: Draft, staging: Snapshot, extracts: Extracts, options: Options
+) -> None:
+    """Write and check the five tables, from stored staging and the lookups of the extracts."""
     conformer = Conformer(extracts, options)
     interactions, enquiries = staging.read("interactions"), staging.read("enquiries")
+    clients = staging.read("clients").join(interactions.select(CLIENT).distinct(), CLIENT)
 
-    def conformed(staged: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    def conformed(staged: DataFrame, columns: Sequence[str]) -> DataFrame:
         return references_as_text(conformer.conform(staged, columns).select(*columns))
 
-    clients = staging.read("clients").join(interactions.select(CLIENT).distinct(), CLIENT)
-    return {
-        "fact_actions": conformed(interactions, FACT_ACTIONS),
-        "dim_client": conformed(clients, DIM_CLIENT),
-        "dim_enquiry": conformed(enquiries, DIM_ENQUIRY),
-        "dim_staff": staff_names(extracts.live_rows("staff")),
-        "dim_date": model_calendar(interactions, enquiries, options.fiscal),
-    }
+    def facts() -> None:
+        stored = write_facts(model, conformed(interactions, FACT_ACTIONS), options.fiscal)
+        require_row_count(stored, interactions.count(), "fact_actions")
+
+    together(
+        spark,
+        facts,
+        lambda: write_dimension(model, "dim_client", conformed(clients, DIM_CLIENT)),
+        lambda: write_dimension(model, "dim_enquiry", conformed(enquiries, DIM_ENQUIRY)),
+        lambda: write_dimension(model, "dim_staff", staff_names(extracts.live_rows("staff"))),
+        lambda: write_dimension(model, "dim_date", model_calendar(interactions, enquiries, options.fiscal)),
+    )
 
 
 def write_dimension(draft: Draft, name: str, rows: DataFrame) -> DataFrame:
@@ -139,11 +144,3 @@ def describe_model(model: Snapshot) -> DataFrame:
         )
         for table, key in keys.items()
     )
-
-
-def _publish_staging(
-    spark: SparkSession, store: Store, tables: Mapping[str, DataFrame], run: Mapping[str, object]
-) -> None:
-    with store.publishing() as draft:
-        for_each(spark, lambda name: draft.replace(name, tables[name]), tables)
-        draft.notes.update(run)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from casemart.functions.dates import FiscalCalendar, Grain
 from casemart.operators.joins import splittable_join
 from casemart.options import DEFAULTS, Options
-from casemart.parallel import for_each
+from casemart.parallel import together
 from casemart.plans import flatten, records
 from casemart.plans.columns import (
     ACTION_COLUMNS,
@@ -168,12 +168,12 @@ class SourceStar(Star):
     def narrowed(self, columns: Collection[str], grain: Grain) -> Star:
         """Read each source table once, and keep the folded facts and finished records at hand."""
         own = [CLIENT, ENQUIRY, *among({*columns, "action_date"}, ACTION_COLUMNS)]
-        tables = (
-            self.facts(own, grain),
-            self._live_clients(columns),
-            self._live_enquiries({*columns, *ENQUIRY_DATES}),
+        facts, clients, enquiries = together(
+            self.spark,
+            lambda: materialize(self.facts(own, grain), "facts"),
+            lambda: materialize(self._live_clients(columns), "clients"),
+            lambda: materialize(self._live_enquiries({*columns, *ENQUIRY_DATES}), "enquiries"),
         )
-        facts, clients, enquiries = for_each(self.spark, lambda t: materialize(t, "star"), tables)
         enquiries = enquiries.join(facts.select(ENQUIRY).distinct(), ENQUIRY)
         dimensions = {
             "dim_client": clients.join(facts.select(CLIENT).distinct(), CLIENT),
