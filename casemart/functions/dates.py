@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import re
+from calendar import monthrange
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 from enum import IntEnum
 
 from pyspark.sql import Column
@@ -104,6 +106,14 @@ class FiscalCalendar:
             return day
         return F.date_sub(F.add_months(self.period_start(day, grain), grain.value), 1)
 
+    def grain_of_range(self, first: date, last: date) -> Grain:
+        """The longest kind of period that a range of days holds only whole ones of."""
+        if first.day != 1 or last.day != monthrange(last.year, last.month)[1]:
+            return Grain.DAY
+        edges = (first.month - self.start_month, last.month + 1 - self.start_month)
+        periods = (Grain.YEAR, Grain.QUARTER, Grain.MONTH)
+        return next(grain for grain in periods if all(edge % grain == 0 for edge in edges))
+
     def attribute(self, name: str, day: Column) -> Column:
         """One of ``CALENDAR_ATTRIBUTES`` for ``day``."""
         match name:

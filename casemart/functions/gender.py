@@ -15,9 +15,7 @@ from casemart.vocabulary import FEMALE, MALE, NON_BINARY, OTHER_GENDER
 PUNCTUATION = ".,;:'`-_()/\\"
 
 # Parts of addresses and contact details, which show that something was typed in the wrong field.
-WRONG_FIELD_FRAGMENTS = (
-    "flat", "room", "road", "waterloo", "street", " st ", " ave", "hotel", "homeless", "@",
-)
+WRONG_FIELD_PATTERN = r"flat|room|road|waterloo|street|\Ast | st | st\z| ave|hotel|homeless|@"
 
 # Wording that says which label an entry that mentions "trans" means. The first label wins.
 TRANS_CUES = {
@@ -38,7 +36,7 @@ def declines_to_say(entry: Column) -> Column:
 
 def belongs_in_another_field(entry: Column) -> Column:
     """Whether the entry is a number, or part of an address or email address."""
-    return entry.rlike("|".join((_NUMBER, r"\Ast ", r" st\z", *WRONG_FIELD_FRAGMENTS)))
+    return entry.rlike(f"{_NUMBER}|{WRONG_FIELD_PATTERN}")
 
 
 def label_from_wording(bare: Column, *, whole_word_cues: bool = False) -> Column:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -68,7 +69,7 @@ class Periods:
     @property
     def grain(self) -> Grain:
         """The longest stretch of days that the keys and filters never tell apart."""
-        return _finest(self._attributes)
+        return min([_finest(self.keys), *map(self._filter_grain, self.filters)])
 
     def span(self, wanted: Collection[Days]) -> Span | None:
         """Days outside which nothing can count, if a filter says so; they need not be read."""
@@ -132,6 +133,12 @@ class Periods:
             return self.select(days, "date"), tuple(key for key in self.keys if key not in _YEARS)
         return self.select(self.star.calendar().select("date"), "date"), self.keys
 
+    def _filter_grain(self, condition: Condition) -> Grain:
+        match condition:
+            case Between("date", date() as first, date() as last):
+                return self.star.fiscal.grain_of_range(first, last)
+        return _finest(condition.columns)
+
     @property
     def _attributes(self) -> list[str]:
         return sorted({*self.keys, *(name for each in self.filters for name in each.columns)})

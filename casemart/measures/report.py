@@ -69,31 +69,23 @@ def evaluate(
     if unknown:
         raise ValueError(f"a report cannot be grouped or filtered by {unknown}")
 
-    aggregates = dict.fromkeys(part for each in outputs.values() for part in each.aggregates())
-    scopes = {aggregate: _scope_of(aggregate, by, where) for aggregate in aggregates}
+    scopes = {part: _scope_of(part, by, where) for each in outputs.values() for part in each.aggregates()}
     if not any(_gives_rows(aggregate, scope, by) for aggregate, scope in scopes.items()):
         stand_in = _row_source(by)
         scopes[stand_in] = _scope_of(stand_in, by, where)
-
     names = {aggregate: f"_{position}" for position, aggregate in enumerate(scopes)}
-    shared: dict[_Scope, dict[Aggregate, str]] = defaultdict(dict)
+    members: dict[_Scope, dict[Aggregate, str]] = defaultdict(dict)
     for aggregate, scope in scopes.items():
-        shared[scope][aggregate] = names[aggregate]
+        members[scope][aggregate] = names[aggregate]
 
-    if _LARGE_TABLES <= {scope.table for scope in shared}:
-        read = set().union(*(_columns_read(scope, members) for scope, members in shared.items()))
+    if _LARGE_TABLES <= {scope.table for scope in members}:
+        # Each of these is derived from the actions, which should not be read again for every one.
+        read = set().union(*(_columns_read(scope, own) for scope, own in members.items()))
         star = star.narrowed(read, _periods(star, by, where).grain)
 
-    leading, attached = [], []
-    for scope, members in shared.items():
-        leads = any(_gives_rows(aggregate, scope, by) for aggregate in members)
-        (leading if leads else attached).append(_summarise(star, scope, members))
-    report = _line_up(leading, by)
-    for summary in attached:
-        report = _attach(report, summary, by)
-
     results = {part: F.coalesce(name, F.lit(part.empty)) for part, name in names.items()}
-    return report.select(*by, *(each.value(results).alias(name) for name, each in outputs.items()))
+    columns = (measure.value(results).alias(name) for name, measure in outputs.items())
+    return _side_by_side(star, members, by).select(*by, *columns)
 
 
 def _resolve(measures: Iterable[str] | Mapping[str, str | Measure]) -> dict[str, Measure]:
@@ -146,6 +138,28 @@ def _row_source(by: Sequence[str]) -> Aggregate:
     return next(actions.aggregates())
 
 
+def _side_by_side(
+    star: Star, members: Mapping[_Scope, Mapping[Aggregate, str]], by: Sequence[str]
+) -> DataFrame:
+    """The report's rows with every aggregate, repeated along the keys that do not reach it."""
+    leading, following = [], defaultdict(list)
+    for scope, aggregates in members.items():
+        summary = _summarise(star, scope, aggregates)
+        if any(_gives_rows(aggregate, scope, by) for aggregate in aggregates):
+            leading.append(summary)
+        else:
+            following[tuple(key for key in by if key in summary.columns)].append(summary)
+
+    report = _line_up(leading, by)
+    for keys, summaries in following.items():
+        values = _line_up(summaries, keys)
+        if keys:
+            report = splittable_join(report, values, keys, "left", nulls_match=True)
+        else:
+            report = with_totals(report, values)
+    return report
+
+
 def _summarise(star: Star, scope: _Scope, aggregates: Mapping[Aggregate, str]) -> DataFrame:
     """Compute the aggregates of one scope, under the given column names, in a single pass."""
     periods = _periods(star, scope.keys, scope.filters)
@@ -209,17 +223,9 @@ def _periods(star: Star, keys: Iterable[str], filters: Iterable[Condition]) -> P
     )
 
 
-def _line_up(summaries: Sequence[DataFrame], by: Sequence[str]) -> DataFrame:
-    """A full outer join of summaries that have all the keys, done in one shuffle."""
+def _line_up(summaries: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """A full outer join of summaries that have the same keys, done in one shuffle."""
     if len(summaries) == 1:
         return summaries[0]
     stacked = union_all(summaries)
-    return stacked.groupBy(*by).agg(*(F.max(c).alias(c) for c in stacked.columns if c not in by))
-
-
-def _attach(report: DataFrame, summary: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Repeat a summary's values along the keys that it lacks."""
-    keys = [key for key in by if key in summary.columns]
-    if keys:
-        return splittable_join(report, summary, keys, "left", nulls_match=True)
-    return with_totals(report, summary)
+    return stacked.groupBy(*keys).agg(*(F.max(c).alias(c) for c in stacked.columns if c not in keys))

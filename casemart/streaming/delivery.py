@@ -6,6 +6,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from casemart.sources.schemas import SourceTable
@@ -48,7 +49,7 @@ class Feed:
         self.start(arrivals, store).awaitTermination()
         if not store.current().has(self.table):
             with store.publishing() as draft:
-                self.apply(draft, arrivals.sparkSession.createDataFrame([], arrivals.schema))
+                self.apply(draft, _no_rows_like(arrivals))
         return store.read(self.table)
 
     def _deliver(self, store: Store, rows: DataFrame, number: int) -> None:
@@ -60,3 +61,8 @@ class Feed:
             with store.publishing() as draft:
                 self.apply(draft, rows)
                 draft.notes.setdefault("batches", {})[self.table] = (stream, number)
+
+
+def _no_rows_like(rows: DataFrame) -> DataFrame:
+    columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in rows.schema)
+    return rows.sparkSession.range(0).select(*columns)

@@ -55,8 +55,10 @@ class Cell:
 
     def _passing(self, table: str) -> Rows:
         rows = self.tables[table]
-        tests = [(column, values) for column, values in self.allowed.items() if column in rows[0]]
-        return [row for row in rows if all(row[column] in values for column, values in tests)]
+        for column in self.allowed.keys() & rows[0].keys():
+            values = self.allowed[column]
+            rows = [row for row in rows if row[column] in values]
+        return rows
 
     def _in_roles(self, rows: Rows, day: str | None, person: str | None) -> Rows:
         if day and self.is_dated():

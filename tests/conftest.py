@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from casemart import build_session, refresh_model
 from tests.awkward_extracts import awkward_tables
 from tests.support import SqlAnswers, sample_folder, write_extracts
 
+_WORK = pytest.StashKey[Future]()
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -39,6 +43,29 @@ def configure(spark):
         spark.conf.set(name, value)
 
 
+@pytest.fixture(scope="session")
+def workers():
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield pool
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def computed(request, workers):
+    """Get ``work(**parameters)`` for this test, having started it for all the test's selected cases.
+
+    On small tables a job spends its time on planning, in one thread, so several can run at once.
+    """
+
+    def result_of(work):
+        for case in request.session.items:
+            if case.function is request.function and _WORK not in case.stash:
+                case.stash[_WORK] = workers.submit(work, **case.callspec.params)
+        return request.node.stash[_WORK].result()
+
+    return result_of
+
+
 @pytest.fixture(scope="session")
 def sample() -> str:
     return sample_folder("sf0.01")

@@ -113,11 +113,13 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-def assert_scalable_plan(rows: DataFrame) -> None:
-    """No Python on the executors, no join of all pairs, and no forced broadcast."""
+def run_scalably(rows: DataFrame) -> pa.Table:
+    """Get the rows, asserting no Python on executors, no join of all pairs and no forced broadcast."""
+    result = rows.toArrow()
     plan = physical_plan(rows) + rows._jdf.queryExecution().analyzed().toString()
     for operator in ("Python", "InPandas", "Cartesian", "NestedLoop", "strategy=broadcast"):
         assert operator not in plan
+    return result
 
 
 def _types(table: pa.Table) -> dict[str, str]:

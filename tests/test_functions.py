@@ -104,6 +104,20 @@ def test_periods_partition_the_calendar(spark, start_month):
         assert all(period[:2] == period[-2:] for period in periods)
 
 
+@pytest.mark.parametrize(
+    "first, last, grain",
+    [
+        (date(2023, 4, 1), date(2025, 3, 31), Grain.YEAR),
+        (date(2024, 1, 1), date.max, Grain.QUARTER),
+        (date(2023, 4, 1), date(2024, 2, 29), Grain.MONTH),
+        (date(2023, 4, 1), date(2024, 2, 28), Grain.DAY),
+        (date(2023, 4, 2), date(2024, 3, 31), Grain.DAY),
+    ],
+)
+def test_a_range_of_whole_periods_is_recognised(first, last, grain):
+    assert FiscalCalendar().grain_of_range(first, last) is grain
+
+
 def test_growth_labels_round_exact_halves_up(spark):
     expected = {
         0.0: "0.0%",

@@ -10,23 +10,23 @@ from casemart import refresh_model, sql_specs
 from casemart.cli import JOBS
 from casemart.plans.columns import DIMENSION_KEYS
 from casemart.storage.store import Store
-from tests.support import SqlAnswers, assert_same_rows, assert_scalable_plan, write_extracts
+from tests.support import SqlAnswers, assert_same_rows, run_scalably, write_extracts
 
 STATED = [name for name in JOBS if name in sql_specs.statements()]
 ON_A_MODEL = [name for name in STATED if "folder" in inspect.signature(JOBS[name]).parameters]
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_job_on_awkward_extracts(spark, awkward, awkward_sql, name):
-    result, expected = JOBS[name](spark, awkward), awkward_sql.of(name)
-    assert expected.num_rows > 0
-    assert_same_rows(result, expected)
-    assert_scalable_plan(result)
+def test_job_on_awkward_extracts(spark, awkward, awkward_sql, computed, name):
+    result = computed(lambda name: run_scalably(JOBS[name](spark, awkward)))
+    assert result.num_rows > 0
+    assert_same_rows(result, awkward_sql.of(name))
 
 
 @pytest.mark.parametrize("name", ON_A_MODEL)
-def test_report_on_a_published_model(spark, sample_model, sample_sql, name):
-    assert_same_rows(JOBS[name](spark, sample_model), sample_sql.of(name))
+def test_report_on_a_published_model(spark, sample_model, sample_sql, computed, name):
+    result = computed(lambda name: run_scalably(JOBS[name](spark, sample_model)))
+    assert_same_rows(result, sample_sql.of(name))
 
 
 @pytest.mark.parametrize("table", ["fact_actions", *DIMENSION_KEYS])
@@ -49,9 +49,9 @@ def test_refresh_of_empty_extracts(empty):
 
 
 @pytest.mark.parametrize("name", ON_A_MODEL)
-def test_report_on_an_empty_model(spark, empty, name):
+def test_report_on_an_empty_model(spark, empty, computed, name):
     model, _, answers = empty
-    assert_same_rows(JOBS[name](spark, model), answers.of(name))
+    assert_same_rows(computed(lambda name: JOBS[name](spark, model).toArrow()), answers.of(name))
 
 
 def test_a_standalone_statement_needs_only_the_source_tables(awkward, awkward_sql):

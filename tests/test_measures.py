@@ -13,7 +13,7 @@ from casemart.measures.definitions import over_facts
 from casemart.vocabulary import FEMALE, INVALID, MALE
 from tests.awkward_extracts import reply
 from tests.cell_by_cell import Cell, all_measures, selection_measures
-from tests.support import assert_same_rows, assert_scalable_plan, keyed, write_extracts
+from tests.support import assert_same_rows, keyed, run_scalably, write_extracts
 
 
 def test_the_catalog_holds_the_standard_measures():
@@ -102,6 +102,7 @@ SETTINGS = {
     "no grouping or filter": ([], []),
     "by year": (["fy"], []),
     "a month across years": (["month"], [between("date", date(2023, 9, 29), date(2025, 2, 27))]),
+    "whole quarters across years": (["fy"], [between("date", date(2023, 7, 1), date(2024, 6, 30))]),
     "a client column": (["fy_label", "gender"], [one_of("region", "West Midlands", INVALID)]),
     "staff in every role": (["name", "quarter"], [one_of("fy", 2020, 2024), one_of("q1_answer", "Yes")]),
     "enquiry and fact columns": (
@@ -113,12 +114,13 @@ SETTINGS = {
 
 
 @pytest.mark.parametrize("setting", SETTINGS)
-def test_every_measure_agrees_with_brute_force(star, tables, setting):
+def test_every_measure_agrees_with_brute_force(star, tables, computed, setting):
     by, where = SETTINGS[setting]
     selection = Cell(tables, {condition.column: allowed_by(condition) for condition in where})
-    report = evaluate(star, list(catalog.STANDARD_MEASURES), by, where)
-    rows = {row[: len(by)]: row.asDict() for row in report.collect()}
-    assert_scalable_plan(report)
+    measures = list(catalog.STANDARD_MEASURES)
+    report = computed(lambda setting: run_scalably(evaluate(star, measures, *SETTINGS[setting])))
+    rows = {tuple(row[column] for column in by): row for row in report.to_pylist()}
+    assert len(rows) == report.num_rows
 
     for keys, row in rows.items():
         cell = Cell(tables, selection.allowed | {column: {row.pop(column)} for column in by})
