@@ -38,8 +38,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     args = parser.parse_args(argv)
     if args.command == "jobs":
-        for name, job in JOBS.items():
-            print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
+        print("\n".join(f"{name:32}{inspect.getdoc(job).splitlines()[0]}" for name, job in JOBS.items()))
     elif args.command == "measures":
         print("\n".join(MEASURES))
     else:
@@ -48,7 +47,8 @@ def main(argv: Sequence[str] | None = None) -> None:
             inspect.signature(JOBS[args.job]).bind(None, args.folder, **arguments)
         except TypeError as mismatch:
             parser.error(f"{args.job}: {mismatch}")
-        _run(build_session(args.master), args, arguments).show(args.show, truncate=False)
+        result = _run(build_session(args.master), args, arguments)
+        result.orderBy(*result.columns[:3]).show(args.show, truncate=False)
 
 
 def parse_filter(text: str) -> Condition:
