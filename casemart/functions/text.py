@@ -10,6 +10,8 @@ WHITE_SPACE = (
     "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
+# No control character anywhere, and no other white space at either end.
+_ALREADY_TIDY = r"\A(?!\p{Z})(?>\P{Cc}*)\z(?<!\p{Z})"
 
 
 def trim_text(text: Column | str) -> Column:
@@ -24,12 +26,18 @@ def strip_control_chars(text: Column | str) -> Column:
 
 def tidy(text: Column | str) -> Column:
     """Trim, then delete control characters. A space that one of them shielded stays."""
-    return strip_control_chars(trim_text(text))
+    return _unless_tidy(text, strip_control_chars(trim_text(text)))
 
 
 def match_key(text: Column | str) -> Column:
     """The form in which typed text is compared with a rule or with other typed text."""
-    return F.lower(trim_text(strip_control_chars(text)))
+    return F.lower(_unless_tidy(text, trim_text(strip_control_chars(text))))
+
+
+def _unless_tidy(text: Column | str, tidied: Column) -> Column:
+    """Most text needs no tidying, and finding that out costs a third of doing it."""
+    text = F.col(text) if isinstance(text, str) else text
+    return F.when(text.rlike(_ALREADY_TIDY), text).otherwise(tidied)
 
 
 def source_key(text: Column | str) -> Column:
@@ -63,4 +71,5 @@ def person_name(text: Column) -> Column:
     plain = F.initcap(plain)
     for mark in "-'":
         plain = F.replace(plain, F.lit(f"{mark} "), F.lit(mark))
-    return F.when(text.rlike(r"\A[\p{L} '-]*+\z"), plain).otherwise(tidy(proper_case(text)))
+    unusual = strip_control_chars(trim_text(proper_case(text)))
+    return F.when(text.rlike(r"\A(?>[\p{L} '-]*)\z"), plain).otherwise(unusual)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from casemart.operators.attributes import pivot_attributes
 from casemart.operators.checks import require_row_count
 from casemart.options import DEFAULTS, Options
+from casemart.parallel import together
 from casemart.plans import flatten, records, refresh
 from casemart.plans.columns import ACTIVITY_COLUMNS, CASE_FIELDS, CLIENT, CLIENT_FIELDS, ENQUIRY
 from casemart.plans.incremental import update_facts
@@ -80,8 +81,11 @@ def fact_actions(
     """Store the fact table, after checking that it has one row per action and linked client."""
     star = SourceStar.from_folder(spark, source_dir, options)
     with Store(spark, output_dir).publishing() as draft:
-        stored = refresh.write_facts(draft, star.fact_table(), star.fiscal)
-        (expected,) = star.facts([]).agg(F.sum("actions")).first()
+        stored, (expected,) = together(
+            spark,
+            lambda: refresh.write_facts(draft, star.fact_table(), star.fiscal),
+            lambda: star.facts([]).agg(F.sum("actions")).first(),
+        )
         require_row_count(stored, expected or 0, "fact_actions")
         return stored
 

@@ -36,6 +36,11 @@ def test_a_control_character_shields_a_space_from_trimming(spark):
     assert applied(spark, text.tidy, expected) == expected
 
 
+def test_very_long_text_is_tidied_to_its_end(spark):
+    body = "é\U0001f642" + " " * 300_000 + "a\U0001f642" * 300_000
+    assert set(applied(spark, text.tidy, [body, f"{body}\x1a\xa0"]).values()) == {body}
+
+
 def test_names_are_capitalised_after_any_mark(spark):
     expected = {"mary-jane O'NEIL ": "Mary-Jane O'Neil", "j.é.doe\x1a": "J.É.Doe", "": "", None: None}
     assert applied(spark, text.person_name, expected) == expected
