@@ -24,7 +24,9 @@ from casemart.plans.columns import (
 )
 from casemart.plans.conform import Conformer, model_calendar, staff_names, staged_ingredients
 from casemart.plans.staging import references_as_text, stage
+from casemart.sources.database import Database, extract_database
 from casemart.sources.extracts import Extracts
+from casemart.sources.schemas import DATABASE_TABLES
 from casemart.storage.store import Draft, Snapshot, Store
 
 
@@ -56,6 +58,15 @@ def refresh(
     return store.current()
 
 
+def refresh_from_database(
+    spark: SparkSession, database: Database, lookups: Extracts, store: Store, options: Options = DEFAULTS
+) -> Snapshot:
+    """Copy the casework tables once, under ``landing``, and refresh from the copy and ``lookups``."""
+    copy = extract_database(spark, database, Store(spark, f"{store.folder}/landing"))
+    tables = {table.name: copy.read(table.name) for table in DATABASE_TABLES}
+    return refresh(spark, lookups.replacing(**tables), store, options)
+
+
 def write_staging(spark: SparkSession, staging: Draft, extracts: Extracts, options: Options) -> None:
     """Write staging as three narrow tables: interactions, clients and enquiries.
 

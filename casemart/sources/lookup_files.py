@@ -1,4 +1,4 @@
-"""Hand-kept lookup sheets, exchanged as comma-separated files in a shared folder."""
+"""Hand-kept lookup sheets, exchanged as files in a shared folder."""
 
 from __future__ import annotations
 
@@ -23,7 +23,7 @@ def write_lookup_file(rows: DataFrame, folder: str, name: str) -> None:
 
 
 def read_lookup_file(spark: SparkSession, folder: str, name: str, table: SourceTable) -> DataFrame:
-    """Load the one file called ``name`` with the columns and types of ``table``.
+    """Load the one CSV or Parquet file called ``name`` with the columns and types of ``table``.
 
     The name is never taken for a pattern. It may also be a folder of part files, which are read in
     parallel. A missing file or another header raises at once, and a malformed row when it is read.
@@ -32,6 +32,10 @@ def read_lookup_file(spark: SparkSession, folder: str, name: str, table: SourceT
     if not shared.has(name):
         raise FileNotFoundError(f"there is no file {name!r} in {shared.path}")
     path = literal_path(shared.child(name))
+    if name.endswith(".parquet"):
+        rows = spark.read.parquet(path)
+        table.require_columns(rows)
+        return rows.select(*table.columns)
     header = spark.read.options(**_DIALECT).csv(path).columns
     if header != list(table.columns):
         raise DataCheckError(f"{name} has the header {header}, not {list(table.columns)}")

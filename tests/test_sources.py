@@ -8,10 +8,11 @@ import pytest
 
 from casemart import Extracts, Store
 from casemart.operators.checks import DataCheckError
-from casemart.sources.database import Database, extract_database, read_query, read_table
+from casemart.plans.refresh import refresh_from_database
+from casemart.sources.database import Database, read_query, read_table
 from casemart.sources.extracts import fingerprint, load_validated
 from casemart.sources.lookup_files import read_lookup_file, write_lookup_file
-from casemart.sources.schemas import CONTACTS, DATABASE_TABLES, POSTCODE_CACHE
+from casemart.sources.schemas import CONTACTS, DATABASE_TABLES, LOOKUP_TABLES, POSTCODE_CACHE
 from tests.support import assert_same_rows, frame, tuples, write_extracts
 
 HEADER = "final_postcode,local_authority,region,ward"
@@ -87,8 +88,11 @@ def database(spark, awkward, tmp_path_factory):
     return Database(url, connections=3)
 
 
-def test_the_database_is_extracted_unchanged(spark, awkward, database, tmp_path):
-    copy = extract_database(spark, database, Store(spark, str(tmp_path)))
+def test_a_refresh_from_the_database_copies_it_unchanged(spark, awkward, awkward_sql, database, tmp_path):
+    lookups = {t.name: read_lookup_file(spark, awkward, f"{t.name}.parquet", t) for t in LOOKUP_TABLES}
+    model = refresh_from_database(spark, database, Extracts.from_frames(lookups), Store(spark, str(tmp_path)))
+    assert_same_rows(model.read("dim_client"), awkward_sql.of("dim_client"))
+    copy = Store(spark, str(tmp_path / "landing")).current()
     for table in DATABASE_TABLES:
         assert_same_rows(copy.read(table.name), pq.read_table(f"{awkward}/{table.name}.parquet"))
 
