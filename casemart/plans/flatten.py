@@ -63,7 +63,10 @@ def without_personal_details(
 
 def case_parties(extracts: Extracts, enquiries: DataFrame, clients: DataFrame) -> DataFrame:
     """One row per live link between the given enquiries and clients, with the columns of both."""
-    return splittable_join(linked_clients(extracts, clients), enquiries, ENQUIRY)
+    links = case_links(extracts)
+    # The adaptive split goes by the size of the narrow links, not by the wide rows they turn into.
+    crowded = hot_keys(links, CLIENT) if len(clients.columns) > 1 else {}
+    return splittable_join(salted_join(links, clients, CLIENT, crowded), enquiries, ENQUIRY)
 
 
 def join_actions(extracts: Extracts, actions: DataFrame, by_case: DataFrame) -> DataFrame:

@@ -123,6 +123,11 @@ class Draft(Snapshot):
             self._entry(table)["paths"] = sorted(every_file - outdated)
         self.append(table, rows)
 
+    def compact(self, table: str) -> None:
+        """Rewrite a table that many appends have left in small files. Its rows stay the same."""
+        rows = self.read(table).hint("rebalance")
+        self.replace(table, rows, self._entry(table)["partition_by"])
+
     def manifest(self) -> dict[str, Any]:
         return {"version": self.version + 1, "notes": self.notes, "tables": self._tables}
 

@@ -75,6 +75,24 @@ def test_no_table_of_the_star_sends_a_whole_case_to_one_window(spark, sample):
         assert "Window" not in physical_plan(rows)
 
 
+def test_the_flat_table_spreads_a_catch_all_case_and_client(spark, tmp_path, configure):
+    ids = range(1, 12_001)
+    crowded = [n if n % 3 else 1 for n in ids]
+    folder = write_extracts(
+        tmp_path,
+        cases=[{"case_id": n} for n in ids],
+        crm_clients=[{"client_id": n, "created_by": str(n)} for n in ids],
+        case_client_link=[{"link_case_id": n, "link_client_id": client} for n, client in zip(ids, crowded)],
+        contacts=[{"action_case_id": case, "action_duration_mins": n} for n, case in zip(ids, crowded)],
+    )
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "32"})
+    configure({"spark.sql.adaptive.enabled": "false"})
+    flat = flatten.flat_table(Extracts.from_folder(spark, folder), ["action_time", "client_added_by"])
+    assert keyed(flat) == {n: str(case) for n, case in zip(ids, crowded)}
+    assert max(keyed(flat.groupBy(F.spark_partition_id()).count()).values()) < len(ids) / 10
+    assert physical_plan(flat).count("Generate explode") == 2
+
+
 def test_a_failed_refresh_leaves_the_model_and_is_resumed(
     spark, family_case, awkward, awkward_sql, tmp_path, monkeypatch
 ):

@@ -66,6 +66,15 @@ def test_a_merge_rewrites_only_the_files_that_it_must(spark, store):
     assert "year=2020" in untouched
 
 
+def test_compacting_gathers_small_files(spark, store):
+    with store.publishing() as draft:
+        for _ in range(3):
+            draft.append("numbers", spark.range(2))
+        draft.compact("numbers")
+    assert tuples(store.read("numbers")) == Counter({(0,): 3, (1,): 3})
+    assert len(store.read("numbers").inputFiles()) == 1
+
+
 def test_rows_of_another_shape_cannot_be_appended(spark, store):
     store.publish("numbers", spark.range(1))
     with pytest.raises(ValueError, match="numbers holds"), store.publishing() as draft:
