@@ -149,7 +149,7 @@ class SourceStar(Star):
 
     def enquiries(self, columns: Sequence[str] = DIM_ENQUIRY) -> DataFrame:
         entered = records.enquiry_records(self.extracts, staged_ingredients(columns))
-        return self._finish(entered.join(self._activity, ENQUIRY), columns).select(*columns)
+        return self._finish(entered, columns).join(self._activity, ENQUIRY).select(*columns)
 
     def staff(self) -> DataFrame:
         return staff_names(self.extracts.live_rows("staff"))
@@ -190,7 +190,7 @@ class SourceStar(Star):
 
     @cached_property
     def _activity(self) -> DataFrame:
-        return flatten.activity_over_links(self.extracts, self._link_counts)
+        return stage(flatten.activity_over_links(self.extracts, self._link_counts), self.options)
 
     def _folded_parties(self, columns: Collection[str]) -> DataFrame:
         enquiries = self._live_enquiries(columns)

@@ -12,8 +12,6 @@ SETTINGS = {
     # The joins rely on these two, which are Spark's defaults, to split hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Join by hashing instead of sorting where the lookup side's partitions turn out this small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Recording the Python call site of every expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Reports share most of their generated code, but more of it than the default cache holds.
