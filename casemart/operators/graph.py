@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casemart.operators.joins import splittable_join
-from casemart.storage.workspace import materialize
+from casemart.storage.workspace import Scratch, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -25,14 +25,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ends = edges.toDF("a", "b").where("a != b")
     links = ends.selectExpr("greatest(a, b) AS high", "least(a, b) AS low").distinct()
-    links = materialize(links, "components")
-    while not _is_star_forest(links):
-        links = materialize(_small_star(_large_star(links)), "components")
+    with Scratch(edges.sparkSession, "components") as scratch:
+        links = scratch.materialize(links, "links")
+        while not _is_star_forest(links):
+            links = scratch.materialize(_small_star(_large_star(links)), "links")
 
-    sizes = links.groupBy("low").agg((F.count("*") + 1).alias("size"))
-    members = splittable_join(links, sizes, "low").select("high", "low", "size")
-    centres = sizes.selectExpr("low AS high", "low", "size")
-    return members.unionByName(centres).toDF("node", "component", "size")
+        sizes = links.groupBy("low").agg((F.count("*") + 1).alias("size"))
+        members = splittable_join(links, sizes, "low").select("high", "low", "size")
+        centres = sizes.selectExpr("low AS high", "low", "size")
+        return materialize(members.unionByName(centres).toDF("node", "component", "size"), "components")
 
 
 def _least_neighbours(links: DataFrame) -> DataFrame:
@@ -71,19 +72,22 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
     start = pointers.toDF("node", "target").selectExpr(
         "node", "target", "CAST(node != target AS BIGINT) AS hops", "node = target AS arrived"
     )
-    start = materialize(start, "pointers")
-    arrived, walking = start.where("arrived"), start.where("NOT arrived")
-    before, remaining = None, walking.count()
-    while remaining not in (0, before):
-        ahead = arrived.unionByName(walking).toDF("target", "onward", "more_hops", "ends")
-        moved = splittable_join(walking, ahead, "target").selectExpr(
-            "node", "onward AS target", "hops + more_hops AS hops", "ends AS arrived"
-        )
-        moved = materialize(moved, "pointers")
-        arrived, walking = arrived.unionByName(moved.where("arrived")), moved.where("NOT arrived")
-        before, remaining = remaining, walking.count()
-
-    walks = start.select("node").join(arrived.unionByName(walking), "node", "left")
+    with Scratch(pointers.sparkSession, "pointers") as scratch:
+        start = scratch.materialize(start, "pointers")
+        arrived, walking = start.where("arrived"), start.where("NOT arrived")
+        before, remaining = None, walking.count()
+        while remaining not in (0, before):
+            ahead = arrived.unionByName(walking).toDF("target", "onward", "more_hops", "ends")
+            moved = splittable_join(walking, ahead, "target").selectExpr(
+                "node", "onward AS target", "hops + more_hops AS hops", "ends AS arrived"
+            )
+            moved = scratch.materialize(moved, "pointers")
+            arrived, walking = arrived.unionByName(moved.where("arrived")), moved.where("NOT arrived")
+            before, remaining = remaining, walking.count()
+
+        walks = start.select("node").join(arrived.unionByName(walking), "node", "left")
+        walks = materialize(walks, "walks")
+
     done = F.col("arrived")
     return walks.select(
         "node",

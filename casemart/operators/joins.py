@@ -1,7 +1,8 @@
 """Joins that keep their pace when one key holds a large share of the rows.
 
-No join here asks for a broadcast. Spark broadcasts a side whose estimated or measured size is under
-``spark.sql.autoBroadcastJoinThreshold`` and shuffles otherwise.
+Spark broadcasts a side whose estimated or measured size is under
+``spark.sql.autoBroadcastJoinThreshold`` and shuffles otherwise. Nothing here asks for a broadcast without
+knowing the number of rows.
 """
 
 from __future__ import annotations
@@ -20,6 +21,16 @@ _PROBE_FRACTION = 0.01
 _LEAST_SIGHTINGS = 20
 # A slice of a hot key is at most a quarter of an even partition, so that slices spread evenly.
 _SLICES_PER_PARTITION = 4
+# The hash table of this many rows of a few numbers takes about 32 MB.
+_MOST_BROADCAST_ROWS = 400_000
+
+
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Count a stored table of short rows, and mark it for broadcast if they are few.
+
+    That spares the other side of a join its shuffle. A longer table is returned as it is.
+    """
+    return F.broadcast(keys) if keys.count() <= _MOST_BROADCAST_ROWS else keys
 
 
 def splittable_join(

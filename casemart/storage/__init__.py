@@ -1,4 +1,5 @@
 """Where jobs put their results, and how they publish them whole or not at all.
 
-Nothing in this package deletes or overwrites a file.
+Nothing in this package overwrites a file. The only files it deletes are those of a ``Scratch``, which
+the same job has just made.
 """

@@ -45,11 +45,14 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        self.create(name, text.encode())
+
+    def create(self, name: str, content: bytes) -> None:
         """Make a new file appear all at once, or raise ``FileExistsError``."""
         partial = self._locate(f"_partial-{uuid.uuid4().hex}")
         stream = self._fs.create(partial, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.has(name) or not self._fs.rename(partial, self._locate(name)):

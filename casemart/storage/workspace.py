@@ -3,12 +3,19 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from casemart.storage.files import literal_path
 
+_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SETTING_LOCK = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
@@ -22,8 +29,12 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="casemart-"))
-    return context.getCheckpointDir()
+    return _single_machine_folder()
+
+
+@cache
+def _single_machine_folder() -> str:
+    return tempfile.mkdtemp(prefix="casemart-")
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -31,9 +42,49 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/casemart/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute rows once, as Parquet in the shared folder, and read them back without lineage."""
+def materialize(rows: DataFrame, purpose: str, **options: str) -> DataFrame:
+    """Compute rows once, as Parquet in the shared folder, and read them back without lineage.
+
+    The files stay, since the result may be read at any later time. Use a ``Scratch`` for tables that
+    are needed only while a job runs. ``options`` go to the Parquet writer.
+    """
+    return _written(rows, new_folder(rows.sparkSession, purpose), options)
+
+
+class Scratch:
+    """A new folder of working tables, which is removed at the end of the ``with`` block."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._spark = spark
+        self._folder = new_folder(spark, purpose)
+
+    def materialize(self, rows: DataFrame, purpose: str, **options: str) -> DataFrame:
+        return _written(rows, f"{self._folder}/{purpose}-{uuid.uuid4().hex}", options)
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        path = self._spark._jvm.org.apache.hadoop.fs.Path(self._folder)
+        path.getFileSystem(self._spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+
+
+def _written(rows: DataFrame, folder: str, options: dict[str, str]) -> DataFrame:
     spark = rows.sparkSession
-    folder = new_folder(spark, purpose)
-    rows.write.parquet(folder)
+    with dropping_shuffle_files(spark):
+        rows.write.options(**options).parquet(folder)
     return spark.read.schema(rows.schema).parquet(literal_path(folder))
+
+
+@contextmanager
+def dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a write's shuffle files when it ends, not at some later garbage collection."""
+    with _SETTING_LOCK:
+        ours = spark.conf.get(_DROP_SHUFFLE_FILES, None) is None
+        if ours:
+            spark.conf.set(_DROP_SHUFFLE_FILES, "true")
+    try:
+        yield
+    finally:
+        if ours:
+            spark.conf.unset(_DROP_SHUFFLE_FILES)
