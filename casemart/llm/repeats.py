@@ -148,9 +148,16 @@ class _Router:
         return _Anchored(units, starts, stops, units.fingerprints(starts + offsets[starts], self.length - period + 1))
 
     def _stretches(self, key: str, sparse: bool, rows: pa.Table, anchored: _Anchored, census: Recurrence) -> Columns:
-        recurring = np.flatnonzero(census.homes != NOWHERE)
+        homes = census.homes
+        merged = rows["first_id"].to_numpy() < rows["last_id"].to_numpy()
+        if merged.any():
+            # A text that stands for several documents recurs as a whole, though the census saw it only once.
+            own_homes = np.where(merged, rows["row"].to_numpy(), NOWHERE)
+            anchors_per_text = np.diff(np.searchsorted(anchored.starts, anchored.units.bounds))
+            homes = np.where(homes == NOWHERE, np.repeat(own_homes, anchors_per_text), homes)
+        recurring = np.flatnonzero(homes != NOWHERE)
         starts, stops, crowded = anchored.starts[recurring], anchored.stops[recurring], census.crowded[recurring]
-        homes = np.where(crowded & sparse, _CROWDED, census.homes[recurring])
+        homes = np.where(crowded & sparse, _CROWDED, homes[recurring])
         texts = np.searchsorted(anchored.units.bounds, starts, "right") - 1
         offsets = starts - anchored.units.bounds[texts]
 
