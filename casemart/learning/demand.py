@@ -15,9 +15,11 @@ from casemart.operators.joins import splittable_join
 
 # Each year further back counts this much less towards the shares.
 _DECAY = 0.8
-# The total follows the straight line through this many years, with the last step damped.
-_TREND_YEARS = 4
+# The total follows a straight line through all years, with weights that fall faster and the last step
+# damped. However steeply it falls, it keeps this share of the weighted mean.
+_TREND_DECAY = 0.6
 _DAMPING = 0.5
+_LEAST_SHARE_OF_MEAN = 0.5
 
 
 def forecast_year(monthly: DataFrame, fy: int, fiscal: FiscalCalendar) -> DataFrame:
@@ -47,8 +49,15 @@ def forecast_year(monthly: DataFrame, fy: int, fiscal: FiscalCalendar) -> DataFr
 
 
 def _next_total(past: DataFrame) -> Column:
-    recent = past.where(F.col("age") < _TREND_YEARS)
-    totals = recent.groupBy("age").agg(F.sum("new_enquiries").alias("total"))
-    yearly_rise = -F.coalesce(F.regr_slope("total", "age"), F.lit(0.0))
-    projected = F.avg("total") + yearly_rise * (F.avg("age") + _DAMPING)
-    return totals.agg(F.greatest(projected, F.lit(0.0))).scalar()
+    """Fit weighted least squares to every year since the first enquiry. A year without any counts as 0."""
+    years = past.agg(F.max("age").alias("oldest")).selectExpr("explode(sequence(0, oldest)) AS age")
+    totals = years.join(past.groupBy("age").agg(F.sum("new_enquiries").alias("total")), "age", "left")
+    age, total = F.col("age"), F.coalesce("total", F.lit(0))
+    weight = F.pow(F.lit(_TREND_DECAY), age)
+
+    def mean(value: Column) -> Column:
+        return F.sum(weight * value) / F.sum(weight)
+
+    yearly_rise = -safe_ratio(mean(age * total) - mean(age) * mean(total), mean(age * age) - mean(age) ** 2)
+    projected = mean(total) + yearly_rise * (mean(age) + _DAMPING)
+    return totals.agg(F.greatest(projected, mean(total) * _LEAST_SHARE_OF_MEAN)).scalar()

@@ -111,3 +111,12 @@ def test_a_steady_pattern_is_forecast_as_it_is_whatever_follows(spark):
     assert len(rows) == 24
     for row in rows:
         assert row.forecast == pytest.approx(pattern.get((row.enquiry_type, row.month_start.month), 0))
+
+
+def test_every_year_of_history_counts_and_a_quiet_one_as_zero(spark):
+    def forecast_total(years):
+        history = [("Visa", date(year, 5, 1), 100) for year in years]
+        monthly = frame(spark, "enquiry_type string, month_start date, new_enquiries long", history)
+        return sum(row.forecast for row in forecast_year(monthly, 2025, FiscalCalendar()).collect())
+
+    assert 0 < forecast_total([2020]) < forecast_total(range(2014, 2021)) < 50
