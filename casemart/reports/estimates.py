@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casemart.functions.dates import Grain
+from casemart.operators.grouping import union_all
 from casemart.plans.columns import CLIENT
 from casemart.plans.star import Star
 
@@ -36,15 +37,16 @@ def clients_from_sketches(sketches: DataFrame) -> DataFrame:
 
     Filter the sketches first to estimate for any other run of months.
     """
-    levels = F.lit(["year_site", "year", "site", "all"])
-    return (
-        sketches.cube("fy", "staff_site")
-        .agg(
-            F.get(levels, F.grouping_id().cast("int")).alias("level"),
-            F.sum("actions").alias("total_actions"),
-            F.hll_sketch_estimate(F.hll_union_agg("clients")).alias("approx_clients"),
-        )
-        .select("level", "fy", "staff_site", "total_actions", "approx_clients")
+    totals = (
+        F.coalesce(F.sum("actions"), F.lit(0)).alias("total_actions"),
+        F.hll_sketch_estimate(F.hll_union_agg("clients")).alias("approx_clients"),
+    )
+    level = F.get(F.lit(["year_site", "year", "site"]), F.grouping_id().cast("int")).alias("level")
+    parts = sketches.groupingSets([["fy", "staff_site"], ["fy"], ["staff_site"]], "fy", "staff_site")
+    # Unlike a grouping set, an aggregate without keys has its row even when there are no sketches.
+    overall = sketches.agg(F.lit("all").alias("level"), *totals)
+    return union_all([parts.agg(level, *totals), overall]).select(
+        "level", "fy", "staff_site", "total_actions", "approx_clients"
     )
 
 

@@ -58,3 +58,8 @@ def test_percentiles_are_observed_values_of_nearly_the_right_rank(spark, folder,
             first, last = bisect_left(spans[kind], estimate) + 1, bisect_right(spans[kind], estimate)
             slack = count / 100 + 1
             assert first <= last and first - slack <= fraction * count <= last + slack
+
+
+def test_the_overall_estimate_has_a_row_without_any_dated_fact(spark, tmp_path):
+    rows = jobs.approx_clients_served(spark, write_extracts(tmp_path)).collect()
+    assert [tuple(row) for row in rows] == [("all", None, None, 0, 0)]
