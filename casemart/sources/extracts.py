@@ -24,10 +24,17 @@ class Extracts:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Extracts:
-        """Read ``<folder>/<table>.parquet`` against the declared schemas, running no job."""
-        return cls(
-            lambda name: spark.read.schema(SOURCE_TABLES[name].ddl).parquet(_path(folder, name))
-        )
+        """Read ``<folder>/<table>.parquet`` against the declared schemas.
+
+        A table's columns are checked when it is opened. A declared schema alone would read a missing
+        column as null, and so bring every deleted row back to life if the deletion marker went missing.
+        """
+
+        def open_table(name: str) -> DataFrame:
+            SOURCE_TABLES[name].require_columns(spark.read.parquet(_path(folder, name)))
+            return spark.read.schema(SOURCE_TABLES[name].ddl).parquet(_path(folder, name))
+
+        return cls(open_table)
 
     @classmethod
     def from_frames(cls, frames: Mapping[str, DataFrame]) -> Extracts:
@@ -60,17 +67,13 @@ def _path(folder: str, name: str) -> str:
 
 
 def load_validated(spark: SparkSession, folder: str) -> Extracts:
-    """Open a folder of extracts after checking every table's columns and key.
-
-    A declared schema alone would read a missing column as null, and so bring every deleted row back
-    to life if the deletion marker went missing.
-    """
+    """Open a folder of extracts after checking every table's columns and key."""
     extracts = Extracts.from_folder(spark, folder)
 
     def validate(table: SourceTable) -> None:
-        table.require_columns(spark.read.parquet(_path(folder, table.name)))
+        rows = extracts.all_rows(table.name)
         if table.key:
-            require_unique_key(extracts.all_rows(table.name), table.key, table.name)
+            require_unique_key(rows, table.key, table.name)
 
     for_each(spark, validate, SOURCE_TABLES.values())
     return extracts

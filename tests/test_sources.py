@@ -7,13 +7,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from casemart import Extracts, Store
+from casemart.cli import JOBS
 from casemart.operators.checks import DataCheckError
 from casemart.plans.refresh import refresh_from_database
 from casemart.sources.database import Database, read_query, read_table
 from casemart.sources.extracts import fingerprint, load_validated
 from casemart.sources.lookup_files import read_lookup_file, write_lookup_file
 from casemart.sources.schemas import CONTACTS, DATABASE_TABLES, LOOKUP_TABLES, POSTCODE_CACHE
-from tests.support import assert_same_rows, frame, tuples, write_extracts
+from tests.support import assert_same_rows, frame, source_rows, tuples, write_extracts
 
 HEADER = "final_postcode,local_authority,region,ward"
 
@@ -28,6 +29,14 @@ def test_missing_and_mistyped_columns_are_named(spark, tmp_path):
     assert "case_client_link.link_deleted_at should be timestamp_ntz but is missing" in str(failure.value)
 
 
+@pytest.mark.parametrize("name", ["fact_actions", "clients_served_by_year", "clean_gender", "dim_enquiry"])
+def test_no_job_runs_without_a_deletion_marker(spark, tmp_path, name):
+    folder = write_extracts(tmp_path)
+    pq.write_table(source_rows("contacts", []).drop_columns("action_deleted_at"), tmp_path / "contacts.parquet")
+    with pytest.raises(DataCheckError, match="contacts.action_deleted_at .* missing"):
+        JOBS[name](spark, folder)
+
+
 @pytest.mark.parametrize(
     "tables, fault",
     [
