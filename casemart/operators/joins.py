@@ -45,20 +45,23 @@ def splittable_join(
 
     Spark splits an oversized join partition only if both sides come straight out of a shuffle and
     no later step relies on the join's partitioning. A side that was just grouped by the key, as
-    most lookups are, defeats that without a warning. Joining on private copies of the keys gives
-    the join shuffles of its own, which no other step can lean on.
+    most lookups are, defeats that without a warning. Joining on a private copy of a key as well gives
+    the join shuffles of its own, which no other step can lean on. The keys themselves stay in the
+    condition, so a filter on them still reaches the scans of both sides.
 
+    Use a plain join where the left side is unique on the key, since nothing there can be hot.
     ``how`` is "inner", "left", "left_semi" or "left_anti". The key columns appear once.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how!r} join cannot be split by its left side")
     keys = [on] if isinstance(on, str) else list(on)
+    renamed = {key: f"_right_{key}" for key in keys}
+    pairs = {**renamed, "_left_copy": "_right_copy"}
     equals = "<=>" if nulls_match else "="
-    condition = " AND ".join(f"`_left_{key}` {equals} `_right_{key}`" for key in keys)
-    ours = left.selectExpr("*", *_private_copies(keys, "left"))
-    theirs = right.selectExpr("*", *_private_copies(keys, "right")).drop(*keys)
-    copies = (f"_{side}_{key}" for side in ("left", "right") for key in keys)
-    return ours.join(theirs, F.expr(condition), how).drop(*copies)
+    condition = " AND ".join(f"`{ours}` {equals} `{theirs}`" for ours, theirs in pairs.items())
+    ours = left.selectExpr("*", _private_copy(keys[0], "_left_copy"))
+    theirs = right.selectExpr("*", _private_copy(keys[0], "_right_copy")).withColumnsRenamed(renamed)
+    return ours.join(theirs, F.expr(condition), how).drop("_left_copy", *pairs.values())
 
 
 def look_up_each(rows: DataFrame, table: DataFrame, keys: Mapping[str, Column]) -> DataFrame:
@@ -67,7 +70,7 @@ def look_up_each(rows: DataFrame, table: DataFrame, keys: Mapping[str, Column])
     The table's keys must be unique. These are splittable left joins that all share one broadcast, or
     one shuffle, of the table.
     """
-    entries = table.toDF("key", "value").selectExpr(*_private_copies(["key"], "right"), "value")
+    entries = table.toDF("key", "value").selectExpr(_private_copy("key", "key"), "value")
     rows = rows.withColumns({f"_left_{name}": key for name, key in keys.items()})
     for name in keys:
         matches = F.expr(f"`_left_{name}` = `_right_{name}`")
@@ -81,16 +84,12 @@ def with_totals(rows: DataFrame, totals: DataFrame) -> DataFrame:
     A scalar subquery would say the same, but it starts late and reuses the main query's finished
     shuffles. Spark then skips its re-planning, and hot keys in its joins stay unsplit.
     """
+    return rows.crossJoin(F.broadcast(totals))
 
-    def in_one_bucket(side: DataFrame) -> DataFrame:
-        return side.withColumn("_bucket", F.pmod(F.hash(side.columns[0]), F.lit(1)))
 
-    return splittable_join(in_one_bucket(rows), in_one_bucket(totals), "_bucket", "left").drop("_bucket")
-
-
-def _private_copies(keys: Sequence[str], side: str) -> list[str]:
-    """The keys' values, in a form that the optimiser does not trace back to the keys."""
-    return [f"greatest(`{key}`, `{key}`) AS `_{side}_{key}`" for key in keys]
+def _private_copy(key: str, name: str) -> str:
+    """A key's value, in a form that the optimiser does not trace back to the key."""
+    return f"greatest(`{key}`, `{key}`) AS `{name}`"
 
 
 def hot_keys(rows: DataFrame, key: str) -> dict[Any, int]:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from casemart import build_session, refresh_model
 from tests.awkward_extracts import awkward_tables
@@ -43,6 +44,19 @@ def configure(spark):
         spark.conf.set(name, value)
 
 
+@pytest.fixture
+def written(monkeypatch) -> list[DataFrame]:
+    """Every DataFrame that is written as Parquet during the test, so that its plan can be examined."""
+    frames, write = [], DataFrameWriter.parquet
+
+    def record(writer, *arguments):
+        frames.append(writer._df)
+        write(writer, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return frames
+
+
 @pytest.fixture(scope="session")
 def workers():
     pool = ThreadPoolExecutor(max_workers=5)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections import Counter
 from collections.abc import Callable, Iterable, Mapping
 from datetime import datetime
@@ -22,6 +23,8 @@ _ARROW_TYPES = {NUMBER: pa.int64(), TEXT: pa.string(), FLAG: pa.bool_(), TIME: p
 
 
 def sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
@@ -113,12 +116,27 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def scans(frames: Iterable[DataFrame], path_part: str) -> list[str]:
+    """The scans of matching files in the plans of some DataFrames."""
+    lines = (line for rows in frames for line in physical_plan(rows).splitlines())
+    return [line for line in lines if "FileScan" in line and path_part in line]
+
+
+def assert_scalable(rows: DataFrame) -> None:
+    """No Python on executors, and no cross join or forced broadcast but of a table with one row."""
+    plan = physical_plan(rows)
+    assert not re.search("Python|InPandas|InArrow|Cartesian", plan)
+    if "NestedLoop" in plan or "strategy=broadcast" in rows._jdf.queryExecution().analyzed().toString():
+        nodes = [rows._jdf.queryExecution().optimizedPlan()]
+        for node in nodes:
+            nodes += [node.children().apply(n) for n in range(node.children().size())]
+            if node.nodeName() == "Join" and ("=" not in str(node.condition()) or "broadcast" in str(node.hint())):
+                assert str(node.right().maxRows()) == "Some(1)"
+
+
 def run_scalably(rows: DataFrame) -> pa.Table:
-    """Get the rows, asserting no Python on executors, no join of all pairs and no forced broadcast."""
     result = rows.toArrow()
-    plan = physical_plan(rows) + rows._jdf.queryExecution().analyzed().toString()
-    for operator in ("Python", "InPandas", "Cartesian", "NestedLoop", "strategy=broadcast"):
-        assert operator not in plan
+    assert_scalable(rows)
     return result
 
 

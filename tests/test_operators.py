@@ -14,9 +14,11 @@ from casemart.operators import graph
 from casemart.operators.attributes import pivot_attributes
 from casemart.operators.checks import DataCheckError, require_row_count, require_unique_key
 from casemart.operators.grouping import concat_sorted, greatest_per_key
-from casemart.operators.joins import hot_keys, salted_join, splittable_join
+from casemart.operators.joins import hot_keys, salted_join, splittable_join, with_totals
+from casemart.operators.offsets import with_offsets
+from casemart.operators.sequences import neighbours
 from casemart.operators.spelling import near_spellings
-from tests.support import frame, keyed, physical_plan, tuples
+from tests.support import assert_scalable, frame, keyed, physical_plan, tuples
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "32"}
 
@@ -55,6 +57,28 @@ def test_salting_spreads_a_hot_key_and_changes_no_row(configure, crowded):
     assert max(sizes) < 0.1 * sum(sizes)
 
 
+def test_totals_are_attached_without_moving_any_row(configure, crowded):
+    configure(NO_BROADCAST)
+    rows, lookup = crowded
+    joined = with_totals(rows, rows.agg(F.count("*").alias("total")))
+    assert max(keyed(joined.groupBy(F.spark_partition_id()).count()).values()) == 90_000 / 12
+    assert_scalable(joined)
+    with pytest.raises(AssertionError):
+        assert_scalable(with_totals(rows, lookup))
+
+
+def test_offsets_and_neighbours_run_across_sections(spark):
+    groups = {None: [3], 1: [0, 1, 2, 9, 10, 35, 40, 41], 2: [10, 11]}
+    rows = frame(spark, "key int, n int", [(key, n) for key, own in groups.items() for n in reversed(own)])
+    layout = {"by": ["key"], "section": F.expr("n DIV 10"), "order": ["n"]}
+    assert tuples(with_offsets(rows, "offset", "n", **layout)) == Counter(
+        (key, n, sum(own[:place])) for key, own in groups.items() for place, n in enumerate(own)
+    )
+    assert tuples(neighbours(rows, ["n"], **layout).select("key", "earlier.n", "later.n")) == Counter(
+        (key, *pair) for key, own in groups.items() for pair in pairwise(own)
+    )
+
+
 def test_null_keys_match_only_when_asked(spark):
     left = frame(spark, "key int", [(1,), (None,)])
     right = frame(spark, "key int, name string", [(None, "nobody")])
