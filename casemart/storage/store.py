@@ -1,9 +1,9 @@
 """A folder of Parquet tables that change together or not at all.
 
-Every write goes to a new subfolder, and one small manifest file then says which paths make up each
+Every write goes to a new subfolder, and one small manifest file then says which folders make up each
 table::
 
-    <folder>/tables/<table>/write=<id>/...parquet
+    <folder>/tables/<table>/write=<id>/[<partition>/]...parquet
     <folder>/manifests/0000000007.json
 
 Readers follow the newest manifest. A job that stops at any point before writing its manifest has
@@ -14,13 +14,14 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
-from typing import Any
+from typing import Any, NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -29,6 +30,28 @@ from casemart.storage.files import Folder, literal_path
 from casemart.storage.workspace import new_folder
 
 _WRITE_PREFIX = "write="
+# What Spark calls the folder of a null or empty value.
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+# A partition that more writes than this have added to is rewritten as one.
+_MOST_WRITES = 8
+
+
+class Partition(NamedTuple):
+    """Folders by the value of a column or, given a ``width``, by ranges of that many ids."""
+
+    column: str
+    width: int | None = None
+
+    @property
+    def name(self) -> str:
+        return f"{self.column}_range" if self.width else self.column
+
+    def value(self) -> Column:
+        return F.expr(f"CAST(`{self.column}` AS BIGINT) DIV {self.width}") if self.width else F.col(self.column)
+
+    def folder(self) -> Column:
+        value = F.nullif(self.value().cast("string"), F.lit(""))
+        return F.concat(F.lit(f"{self.name}="), F.coalesce(value, F.lit(_NULL_FOLDER)))
 
 
 class Snapshot:
@@ -50,12 +73,27 @@ class Snapshot:
         return table in self._tables
 
     def paths(self, table: str) -> list[str]:
-        """The folders and files that hold the table, for readers other than Spark."""
+        """The folders that hold the table, for readers other than Spark."""
         return [f"{self._table_folder(table)}/{path}" for path in self._entry(table)["paths"]]
 
     def read(self, table: str) -> DataFrame:
         return self._read(table, self._entry(table)["paths"])
 
+    def read_near(self, table: str, keys: DataFrame) -> DataFrame:
+        """Only the partitions of a table in which rows with these ``keys`` would lie."""
+        return self._read(table, self._paths_near(table, keys))
+
+    def _paths_near(self, table: str, keys: DataFrame) -> list[str]:
+        partitions, paths = self._partitions(table), self._entry(table)["paths"]
+        if not partitions or any(partition.column not in keys.columns for partition in partitions):
+            return paths
+        folders = keys.select(F.concat_ws("/", *(partition.folder() for partition in partitions)))
+        wanted = {folder for (folder,) in folders.distinct().collect()}
+        return [path for path in paths if _partition_of(path) in wanted]
+
+    def _partitions(self, table: str) -> list[Partition]:
+        return _as_partitions(self._entry(table)["partition_by"])
+
     def _entry(self, table: str) -> dict[str, Any]:
         if not self.has(table):
             raise FileNotFoundError(f"no table {table!r} has been published in {self._folder}")
@@ -66,6 +104,8 @@ class Snapshot:
 
     def _read(self, table: str, paths: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(self._entry(table)["schema"])
+        if not paths:
+            return no_rows(self._spark, schema)
         base = self._table_folder(table)
         return (
             self._spark.read.schema(schema)
@@ -75,73 +115,100 @@ class Snapshot:
         )
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
+
+
 class Draft(Snapshot):
     """The next version of a store. It reads its own changes; nobody else sees them yet."""
 
-    def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str | Partition] = ()) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        path = self._write(table, rows, partition_by)
-        self._tables[table] = {
-            "schema": rows.schema.jsonValue(),
-            "partition_by": list(partition_by),
-            "paths": [path],
-        }
+        partitions = _as_partitions(partition_by)
+        paths = self._write(table, rows, partitions)
+        self._tables[table] = {"schema": rows.schema.jsonValue(), "partition_by": partitions, "paths": paths}
         return self.read(table)
 
-    def append(self, table: str, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` to the table, creating it if need be, and return just them as stored."""
+    def append(self, table: str, rows: DataFrame, partition_by: Sequence[str | Partition] = ()) -> DataFrame:
+        """Add ``rows`` to the table, and return just them as stored. ``partition_by`` is for a new table."""
         if not self.has(table):
-            return self.replace(table, rows)
+            return self.replace(table, rows, partition_by)
         entry = self._entry(table)
         schema = StructType.fromJson(entry["schema"])
         if dict(rows.dtypes) != {field.name: field.dataType.simpleString() for field in schema}:
             raise ValueError(
                 f"{table} holds {schema.simpleString()}, not {rows.schema.simpleString()}"
             )
-        path = self._write(table, rows, entry["partition_by"])
-        entry["paths"].append(path)
-        return self._read(table, [path])
-
-    def merge(self, table: str, rows: DataFrame, keys: DataFrame) -> None:
+        added = self._write(table, rows, self._partitions(table))
+        entry["paths"] = entry["paths"] + added
+        writes = Counter(map(_partition_of, entry["paths"]))
+        self._rewrite(table, [path for path in entry["paths"] if writes[_partition_of(path)] > _MOST_WRITES])
+        return self._read(table, added)
+
+    def merge(
+        self, table: str, rows: DataFrame, keys: DataFrame, partition_by: Sequence[str | Partition] = ()
+    ) -> None:
         """Remove the stored rows that match any of ``keys``, and add ``rows`` in their place.
 
-        Only the files that hold such a row are rewritten. Null keys match each other. Merging the
-        same rows and keys again changes nothing.
+        If the keys include the partition columns, no other partition is read. Only the folders that
+        hold a match are rewritten. Null keys match each other. Merging the same again changes nothing.
         """
-        if not self.has(table):
-            self.replace(table, rows)
-            return
-        stored = self.read(table)
-        located = stored.select(*keys.columns, F.col("_metadata.file_path").alias("_file"))
-        matches = splittable_join(located, keys, keys.columns, "left_semi", nulls_match=True)
-        outdated = {_within_table(file) for (file,) in matches.select("_file").distinct().collect()}
-        if outdated:
-            rewritten = self._read(table, sorted(outdated))
-            kept = splittable_join(rewritten, keys, keys.columns, "left_anti", nulls_match=True)
+        if self.has(table):
+            located = self.read_near(table, keys).select(*keys.columns, F.input_file_name().alias("_file"))
+            matches = splittable_join(located, keys, keys.columns, "left_semi", nulls_match=True)
+            folders = matches.select(F.regexp_extract("_file", f".*/({_WRITE_PREFIX}.*)/", 1))
+            outdated = [unquote(folder) for (folder,) in folders.distinct().collect()]
+            kept = splittable_join(self._read(table, outdated), keys, keys.columns, "left_anti", nulls_match=True)
             rows = kept.unionByName(rows)
-            every_file = {_within_table(file) for file in stored.inputFiles()}
-            self._entry(table)["paths"] = sorted(every_file - outdated)
-        self.append(table, rows)
+            self._forget(table, outdated)
+        self.append(table, rows, partition_by)
 
     def compact(self, table: str) -> None:
-        """Rewrite a table that many appends have left in small files. Its rows stay the same."""
-        rows = self.read(table).hint("rebalance")
-        self.replace(table, rows, self._entry(table)["partition_by"])
+        """Rewrite a whole table in files of even size. Its rows stay the same."""
+        self._rewrite(table, self._entry(table)["paths"])
+
+    def drop(self, table: str) -> None:
+        """Leave a table, if there is one, out of the next version. Its files stay."""
+        self._tables.pop(table, None)
 
     def manifest(self) -> dict[str, Any]:
         return {"version": self.version + 1, "notes": self.notes, "tables": self._tables}
 
-    def _write(self, table: str, rows: DataFrame, partition_by: Sequence[str]) -> str:
+    def _rewrite(self, table: str, paths: Sequence[str]) -> None:
+        if paths:
+            gathered = self._write(table, self._read(table, paths).hint("rebalance"), self._partitions(table))
+            self._forget(table, paths)
+            self._entry(table)["paths"] += gathered
+
+    def _forget(self, table: str, paths: Sequence[str]) -> None:
+        entry = self._entry(table)
+        entry["paths"] = sorted(set(entry["paths"]) - set(paths))
+
+    def _write(self, table: str, rows: DataFrame, partitions: Sequence[Partition]) -> list[str]:
+        """Write rows to a new folder, and return the path of each partition in it."""
+        base = self._table_folder(table)
         path = f"{_WRITE_PREFIX}{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
-        if partition_by:
-            # Gives files of even size: small partitions are not scattered, large ones are split.
-            rows = rows.hint("rebalance", *partition_by)
-        rows.write.partitionBy(*partition_by).parquet(f"{self._table_folder(table)}/{path}")
-        return path
+        if not partitions:
+            rows.write.parquet(f"{base}/{path}")
+            return [path]
+        names = [partition.name for partition in partitions]
+        rows = rows.withColumns({partition.name: partition.value() for partition in partitions})
+        # Gives files of even size: small partitions are not scattered, large ones are split.
+        rows.hint("rebalance", *names).write.partitionBy(*names).parquet(f"{base}/{path}")
+        folders = Folder(self._spark, base).paths("/".join([path, *(f"{name}=*" for name in names)]))
+        return [folder.removeprefix(f"{base}/") for folder in folders]
+
+
+def _as_partitions(given: Sequence[str | Sequence]) -> list[Partition]:
+    return [Partition(each) if isinstance(each, str) else Partition(*each) for each in given]
 
 
-def _within_table(file_uri: str) -> str:
-    return _WRITE_PREFIX + unquote(file_uri).rpartition(f"/{_WRITE_PREFIX}")[2]
+def _partition_of(path: str) -> str:
+    return unquote(path.partition("/")[2])
+
+
+def _manifest_name(version: int) -> str:
+    return f"{version:010}.json"
 
 
 class Store:
@@ -156,6 +223,9 @@ class Store:
     def current(self) -> Snapshot:
         return Snapshot(self._spark, self.folder, self._newest_manifest())
 
+    def at(self, version: int) -> Snapshot:
+        return Snapshot(self._spark, self.folder, json.loads(self._manifests.read_text(_manifest_name(version))))
+
     def read(self, table: str) -> DataFrame:
         return self.current().read(table)
 
@@ -165,7 +235,7 @@ class Store:
         draft = Draft(self._spark, self.folder, self._newest_manifest())
         yield draft
         manifest = draft.manifest()
-        self._manifests.create_text(f"{manifest['version']:010}.json", json.dumps(manifest))
+        self._manifests.create_text(_manifest_name(manifest["version"]), json.dumps(manifest))
 
     def publish(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace one table, and return it as stored."""

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections import Counter
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from casemart.storage.store import Store
-from casemart.storage.workspace import materialize, shared_folder
+from casemart.storage.store import Partition, Store
+from casemart.storage.workspace import Scratch, materialize, shared_folder
 from tests.support import frame, keyed, tuples
 
 
@@ -66,6 +67,32 @@ def test_a_merge_rewrites_only_the_files_that_it_must(spark, store):
     assert "year=2020" in untouched
 
 
+def test_a_merge_keeps_to_the_ranges_of_its_keys(spark, store):
+    with store.publishing() as draft:
+        draft.replace("numbers", spark.range(40), [Partition("id", 10)])
+        before = set(draft.paths("numbers"))
+        assert draft.read_near("numbers", spark.range(12, 14)).count() == 10
+        draft.merge("numbers", spark.range(0), spark.range(12, 14))
+        assert len(before & set(draft.paths("numbers"))) == 3
+    assert tuples(store.read("numbers")) == Counter((n,) for n in range(40) if n not in (12, 13))
+
+
+def test_many_appends_leave_a_bounded_number_of_paths(spark, store):
+    with store.publishing() as draft:
+        for _ in range(12):
+            draft.append("numbers", spark.range(2), [Partition("id", 1)])
+            assert len(draft.paths("numbers")) <= 2 * 8
+    assert tuples(store.read("numbers")) == {(0,): 12, (1,): 12}
+
+
+def test_scratch_tables_go_when_their_job_ends(spark):
+    with Scratch(spark, "job") as scratch:
+        passing = scratch.materialize(spark.range(2), "numbers")
+        lasting = materialize(passing, "numbers")
+    for rows, remains in ((passing, False), (lasting, True)):
+        assert {Path(file.removeprefix("file://")).exists() for file in rows.inputFiles()} == {remains}
+
+
 def test_compacting_gathers_small_files(spark, store):
     with store.publishing() as draft:
         for _ in range(3):
