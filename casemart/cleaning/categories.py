@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from casemart.functions import gender
 from casemart.functions.text import is_blank, match_key
-from casemart.operators.joins import look_up_each, splittable_join
+from casemart.operators.joins import look_up_each
 from casemart.options import DEFAULTS, Options
 from casemart.vocabulary import INVALID, MISSING, UNDISCLOSED
 
@@ -28,6 +28,7 @@ CLIENT_CATEGORIES = (
 ENQUIRY_CATEGORIES = ("enquiry_immigration_status",)
 AGENCY_CATEGORIES = ("referral_agency", "signpost_agency")
 ACTION_CATEGORIES = ("action_type", *AGENCY_CATEGORIES)
+ALL_CATEGORIES = CLIENT_CATEGORIES + ENQUIRY_CATEGORIES + ACTION_CATEGORIES
 
 
 class _Cell:
@@ -78,15 +79,6 @@ class RuleBook:
         clean = self._clean(cell).alias("clean")
         return self._with_rules(entries, [cell]).select(*entries.columns, clean)
 
-    def unlisted(self, entries: DataFrame, fields: Collection[str]) -> DataFrame:
-        """The ``(field, raw)`` rows that are unmapped and that no variant names.
-
-        A variant without a target leaves a value unmapped, but it shows that someone has seen it.
-        """
-        cell = _Cell("raw", F.col("field"), fields)
-        unnamed = self._clean(cell).isNull() & F.col(cell.rule)["variant"].isNull()
-        return self._with_rules(entries, [cell]).where(unnamed).select(*entries.columns)
-
     def _clean(self, cell: _Cell) -> Column:
         if "gender" not in cell.lists:
             return self._by_list(cell)
@@ -170,9 +162,12 @@ def sort_value_map(value_map: DataFrame) -> DataFrame:
     return value_map.orderBy(*(c for c in ("field", "clean", "raw") if c in value_map.columns))
 
 
-def apply_value_map(
-    rows: DataFrame, column: str, value_map: DataFrame, raw: str = "raw"
-) -> DataFrame:
-    """Add the other columns of a map whose ``raw`` values are unique. Null finds its row too."""
-    keyed = value_map.withColumnRenamed(raw, column)
-    return splittable_join(rows, keyed, column, "left", nulls_match=True)
+def apply_value_map(rows: DataFrame, columns: Sequence[str], value_map: DataFrame) -> DataFrame:
+    """Replace each column with what a ``(field, raw, clean)`` map makes of it. Null finds its row too."""
+
+    def key(field: Column, raw: str) -> Column:
+        return F.concat_ws("\x1f", field, raw)
+
+    entries = value_map.select(key(F.col("field"), "raw"), "clean")
+    found = look_up_each(rows, entries, {f"_{column}_clean": key(F.lit(column), column) for column in columns})
+    return found.select(*(F.col(f"_{c}_clean").alias(c) if c in columns else c for c in rows.columns))

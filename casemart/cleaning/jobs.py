@@ -3,24 +3,33 @@
 They cover the values that occur in staged interactions, so those of deleted records and of clients
 who were never served are left out. A job that stores its result publishes it in ``output_dir``, by
 default a new folder under the session's ``spark.checkpoint.dir``, and returns it as read back.
+``cache_dir`` holds a stored postcode cache to use beside the hand-kept sheet.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casemart.cleaning import postcodes
+from casemart.cleaning import cache, postcodes
 from casemart.cleaning.categories import AGENCY_CATEGORIES, sort_value_map
 from casemart.cleaning.review import suggest_labels, variant_usage
 from casemart.options import DEFAULTS, Options
 from casemart.plans import value_maps
+from casemart.plans.clean_table import write_clean_interactions
+from casemart.plans.decisions import DECISION_SHEET, apply_decisions
 from casemart.plans.star import SourceStar
-from casemart.sources.extracts import Extracts
+from casemart.plans.stored_maps import LOCATION_MAP
+from casemart.sources.extracts import Extracts, fingerprint
+from casemart.sources.lookup_files import read_lookup_file
 from casemart.storage.store import Store
-from casemart.storage.workspace import materialize
+from casemart.storage.workspace import Scratch, materialize
+
+# The days of the earlier refreshes that the lookup cycle goes through by default.
+LOOKUP_CUTOFFS = (date(2025, 1, 1), date(2025, 7, 1), date(2026, 1, 1))
 
 _OTHER_CATEGORIES = (
     "ethnic_origin",
@@ -80,6 +89,14 @@ def clean_agencies(
     return _publish_value_map(star, "agency_maps", AGENCY_CATEGORIES, output_dir)
 
 
+def clean_interactions(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, options: Options = DEFAULTS
+) -> DataFrame:
+    """Store the maps of all twelve categories and of postcodes, and every interaction cleaned by them."""
+    with Store(spark, output_dir).publishing() as draft:
+        return write_clean_interactions(spark, draft, Extracts.from_folder(spark, source_dir), options)
+
+
 def unmapped_variants(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, options: Options = DEFAULTS
 ) -> DataFrame:
@@ -97,6 +114,17 @@ def suggest_variant_labels(
     return suggest_labels(materialize(queue, "unmapped"), star.extracts.live_rows("lookup_values"))
 
 
+def apply_review_decisions(spark: SparkSession, model_dir: str, decisions: DataFrame | str) -> DataFrame:
+    """Apply approved mappings to a published model, and count each clean value before and after.
+
+    ``decisions`` has the columns ``field``, ``raw`` and ``clean``, or is the path of such a CSV or Parquet file.
+    """
+    if isinstance(decisions, str):
+        folder, _, name = decisions.rpartition("/")
+        decisions = read_lookup_file(spark, folder or ".", name, DECISION_SHEET)
+    return apply_decisions(spark, Store(spark, model_dir), decisions)
+
+
 def variant_rule_usage(
     spark: SparkSession, source_dir: str, options: Options = DEFAULTS
 ) -> DataFrame:
@@ -128,23 +156,30 @@ def gazetteer_from_json(
 
 
 def build_locations(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, options: Options = DEFAULTS
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    options: Options = DEFAULTS,
+    cache_dir: str | None = None,
 ) -> DataFrame:
     """Store the map from each typed postcode to its validated form, authority, region and ward."""
-    locations = value_maps.location_map(SourceStar.from_folder(spark, source_dir, options))
-    return Store(spark, output_dir).publish("location_map", locations)
+    locations = value_maps.location_map(_star_with_cache(spark, source_dir, options, cache_dir))
+    return Store(spark, output_dir).publish(LOCATION_MAP, locations)
 
 
 def locations_cache_first(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, options: Options = DEFAULTS
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    options: Options = DEFAULTS,
+    cache_dir: str | None = None,
 ) -> DataFrame:
     """Place each postcode from the cache or else the lookup, and store the misses to look up."""
-    star = SourceStar.from_folder(spark, source_dir, options)
-    cache = star.extracts.live_rows("postcode_cache")
-    in_use = postcodes.real_postcodes(value_maps.standardised_postcodes(star))
-    in_use = materialize(in_use, "postcodes")
-    Store(spark, output_dir).publish("postcodes_to_look_up", postcodes.cache_misses(in_use, cache))
-    located = postcodes.prefer_cache(postcodes.locate(in_use, star.conformer.gazetteer), cache)
+    star = _star_with_cache(spark, source_dir, options, cache_dir)
+    cached = star.extracts.live_rows(cache.CACHE)
+    in_use = materialize(postcodes.real_postcodes(value_maps.standardised_postcodes(star)), "postcodes")
+    Store(spark, output_dir).publish(cache.TO_LOOK_UP, postcodes.cache_misses(in_use, cached))
+    located = postcodes.prefer_cache(postcodes.locate(in_use, star.conformer.gazetteer), cached)
     return located.select("final_postcode", "source", *postcodes.GEOGRAPHY)
 
 
@@ -154,24 +189,50 @@ def update_postcode_cache(
     """Add newly validated postcodes to the stored cache, changing none of its rows.
 
     Rows of the hand-kept sheet that the stored cache lacks are copied first, so they take precedence.
-    ``added`` tells the rows that this job has validated, in any run, from those.
+    ``added`` tells the rows that this job has validated, in any run, from those. Give the folder to other
+    jobs as their ``cache_dir``.
     """
     star = SourceStar.from_folder(spark, source_dir, options)
     with Store(spark, output_dir).publishing() as draft:
-        hand_kept = star.extracts.live_rows("postcode_cache")
-        if draft.has("postcode_cache"):
-            hand_kept = hand_kept.exceptAll(draft.read("postcode_cache").drop("added"))
-        draft.append("postcode_cache", hand_kept.withColumn("added", F.lit(False)))
-        new = postcodes.new_cache_rows(value_maps.location_map(star), draft.read("postcode_cache"))
-        draft.append("postcode_cache", new.withColumn("added", F.lit(True)))
-        return draft.read("postcode_cache")
+        cached = cache.copy_sheet(draft, star.extracts.live_rows(cache.CACHE))
+        cache.add_validated(draft, postcodes.new_cache_rows(value_maps.location_map(star), cached))
+        return draft.read(cache.CACHE)
+
+
+def postcode_lookup_cycle(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    options: Options = DEFAULTS,
+    cutoffs: Sequence[date] = LOOKUP_CUTOFFS,
+) -> DataFrame:
+    """Place every postcode in a series of runs, each starting from the cache that the last one stored.
+
+    There is a run for the replies fetched before each cutoff, and a last one for all. A postcode that one run
+    looks up comes from the cache ever after. Each run is published whole, and a restart on the same input
+    goes on after the last that was. Without cutoffs this is the single run of a weekly refresh.
+    """
+    star, store = SourceStar.from_folder(spark, source_dir, options), Store(spark, output_dir)
+    responses = star.extracts.live_rows("postcode_responses")
+    seen = [*(responses.where(F.col("fetched_at").cast("date") < day) for day in sorted(cutoffs)), responses]
+    cycle = f"{fingerprint(spark, source_dir)} {options!r} {sorted(cutoffs)}"
+    last_cycle, finished = store.current().notes.get("lookups", (None, 0))
+    with Scratch(spark, "lookup-cycle") as scratch:
+        in_use = scratch.materialize(postcodes.real_postcodes(value_maps.standardised_postcodes(star)), "postcodes")
+        for run in range(finished + 1 if last_cycle == cycle else 1, len(seen) + 1):
+            with store.publishing() as draft:
+                if run == 1:
+                    cache.start_cycle(draft, star.extracts.live_rows(cache.CACHE))
+                cache.run_lookups(draft, run, in_use, seen[run - 1])
+                draft.notes["lookups"] = (cycle, run)
+    return store.read(cache.LOOKUP_RUNS).select("run", "final_postcode", "source", *postcodes.GEOGRAPHY)
 
 
 def repair_postcodes_inward(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which mistyped postcodes are recovered if only the inward digit is repaired."""
     star = SourceStar.from_folder(spark, source_dir)
     standardised = value_maps.standardised_postcodes(star)
-    return postcodes.compare_repairs(standardised, value_maps.TYPED, star.conformer.gazetteer)
+    return postcodes.compare_repairs(standardised, postcodes.TYPED, star.conformer.gazetteer)
 
 
 def postcode_cache_drift(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -181,6 +242,11 @@ def postcode_cache_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     return postcodes.outdated_cache_rows(extracts.live_rows("postcode_cache"), gazetteer)
 
 
+def _star_with_cache(spark: SparkSession, source_dir: str, options: Options, cache_dir: str | None) -> SourceStar:
+    extracts = cache.with_stored_cache(spark, Extracts.from_folder(spark, source_dir), cache_dir)
+    return SourceStar(spark, extracts, options)
+
+
 def _publish_value_map(
     star: SourceStar, table: str, fields: Sequence[str], output_dir: str | None
 ) -> DataFrame:

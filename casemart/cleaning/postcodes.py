@@ -15,10 +15,11 @@ from casemart.operators.grouping import greatest_per_key
 from casemart.operators.joins import splittable_join
 from casemart.vocabulary import INVALID, MISSING, SIGNALS
 
+TYPED = "original_post_code"
 GEOGRAPHY = ("local_authority", "region", "ward")
 LOCATION = ("postcode", *GEOGRAPHY)
 
-_REPLY = "struct<result struct<admin_district string, admin_ward string, region string>, end boolean>"
+_REPLY = "struct<result struct<admin_district string, admin_ward string, region string>, end string>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -68,10 +69,12 @@ def build_gazetteer(responses: DataFrame) -> DataFrame:
 
     Spark's parser stops at the end of the first value and ignores what follows. Each body is
     therefore parsed with an end marker behind it, which is reached only if nothing lies between.
+    The marker is the body's own digest, which the body cannot contain.
     """
-    marked = F.concat(F.lit("["), "body", F.lit(', {"end": true}]'))
+    marker = F.sha2("body", 256)
+    marked = F.concat(F.lit("["), "body", F.lit(', {"end": "'), marker, F.lit('"}]'))
     parsed = F.col("parsed")
-    is_whole = (F.size(parsed) == 2) & F.get(parsed, 1)["end"]
+    is_whole = (F.size(parsed) == 2) & (F.get(parsed, 1)["end"] == marker)
     usable = (
         responses.withColumn("parsed", F.from_json(marked, f"array<{_REPLY}>", _STRICT_JSON))
         .withColumn("result", F.when(is_whole, F.get(parsed, 0)["result"]))
@@ -136,20 +139,24 @@ def real_postcodes(rows: DataFrame) -> DataFrame:
 
 
 def cache_misses(postcodes: DataFrame, cache: DataFrame) -> DataFrame:
-    """The rows whose ``final_postcode`` the cache cannot place."""
+    """Those of some distinct ``final_postcode`` values that the cache cannot place."""
     known = _cache_hits(cache).select("final_postcode").distinct()
-    return splittable_join(postcodes, known, "final_postcode", "left_anti")
+    return postcodes.join(known, "final_postcode", "left_anti")
 
 
-def new_cache_rows(locations: DataFrame, cache: DataFrame) -> DataFrame:
-    """A cache row for each validated postcode of ``locations`` that the cache has no row for."""
+def as_cache_rows(locations: DataFrame) -> DataFrame:
+    """A cache row for each validated postcode of ``locations``. What is unknown is null there."""
     validated = locations.where(~F.col("postcode").isin(*SIGNALS)).select(
         F.col("postcode").alias("final_postcode"),
         "local_authority",
         *(F.nullif(name, F.lit(INVALID)).alias(name) for name in ("region", "ward")),
     )
-    cached = cache.select("final_postcode").distinct()
-    return splittable_join(validated.distinct(), cached, "final_postcode", "left_anti")
+    return validated.distinct()
+
+
+def new_cache_rows(locations: DataFrame, cache: DataFrame) -> DataFrame:
+    """A cache row for each validated postcode of ``locations`` that the cache has no row for."""
+    return as_cache_rows(locations).join(cache.select("final_postcode").distinct(), "final_postcode", "left_anti")
 
 
 def outdated_cache_rows(cache: DataFrame, gazetteer: DataFrame) -> DataFrame:

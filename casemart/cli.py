@@ -76,6 +76,8 @@ def _job_arguments(args: argparse.Namespace) -> dict[str, object]:
     given = {
         "output_dir": args.output if stores_its_result else None,
         "arrivals_dir": args.arrivals,
+        "cache_dir": args.cache,
+        "decisions": args.decisions,
         "options": Options(**dict.fromkeys(args.option, True)) if args.option else None,
         "measures": args.measures,
         "by": args.by,
@@ -103,6 +105,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("folder", help="folder of extracts or, for reports, of a published model")
     run.add_argument("--output", help="folder to publish the result in")
     run.add_argument("--arrivals", help="folder of arriving files, for the stream jobs")
+    run.add_argument("--cache", help="folder of a stored postcode cache")
+    run.add_argument("--decisions", help="CSV or Parquet file of approved mappings: field, raw, clean")
     run.add_argument("--option", action="append", choices=_SWITCHES, help="turn a switch on")
     run.add_argument("--measures", nargs="+", choices=MEASURES, metavar="MEASURE")
     run.add_argument("--by", nargs="*", metavar="COLUMN")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from casemart.learning import action_channel, demand, slow_closure
 from casemart.learning.model_store import load_model, publish_model
 from casemart.measures.report import evaluate
+from casemart.options import DEFAULTS, Options
 from casemart.plans.star import open_star
 from casemart.sources.extracts import Extracts
 from casemart.storage.store import Store
@@ -50,8 +51,10 @@ def infer_action_channel(
     return action_channel.score(load_model(store, "action_channel"), contacts.where(~is_example))
 
 
-def forecast_enquiry_demand(spark: SparkSession, folder: str, fy: int = 2025) -> DataFrame:
+def forecast_enquiry_demand(
+    spark: SparkSession, folder: str, fy: int = 2025, options: Options = DEFAULTS
+) -> DataFrame:
     """A financial year's new enquiries by type and month as forecast from earlier years."""
-    star = open_star(spark, folder)
+    star = open_star(spark, folder, options)
     monthly = evaluate(star, ["new_enquiries"], by=["enquiry_type", "month_start"])
     return demand.forecast_year(materialize(monthly, "monthly-demand"), fy, star.fiscal)

@@ -60,15 +60,21 @@ def a_year_earlier(days: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 @dataclass(frozen=True)
 class Periods:
-    """The periods that a grouping and filters on calendar attributes carve out of a star."""
+    """The periods that a grouping and filters on calendar attributes carve out of a star.
+
+    ``by_day`` keeps single days apart all the same, for a measure that looks at the dates itself.
+    """
 
     star: Star
     keys: tuple[str, ...]
     filters: tuple[Condition, ...]
+    by_day: bool = False
 
     @property
     def grain(self) -> Grain:
         """The longest stretch of days that the keys and filters never tell apart."""
+        if self.by_day:
+            return Grain.DAY
         return min([_finest(self.keys), *map(self._filter_grain, self.filters)])
 
     def span(self, wanted: Collection[Days]) -> Span | None:
@@ -94,6 +100,9 @@ class Periods:
         attributes = {name: self.star.fiscal.attribute(name, F.col(day)) for name in self._attributes}
         return rows.withColumns(attributes).where(F.col(day).isNotNull() & all_hold(self.filters))
 
+    def needs_calendar(self, wanted: Collection[Days], *, with_bounds: bool) -> bool:
+        return set(wanted) != {Days.OWN} or (with_bounds and not self._are_unbroken)
+
     def assign(
         self, rows: DataFrame, day: str, wanted: Collection[Days], *, with_bounds: bool
     ) -> DataFrame:
@@ -103,7 +112,7 @@ class Periods:
         itself; otherwise the periods are looked up in the calendar.
         """
         fiscal = self.star.fiscal
-        if set(wanted) == {Days.OWN} and (self._are_unbroken or not with_bounds):
+        if not self.needs_calendar(wanted, with_bounds=with_bounds):
             added = {DAYS: F.lit(Days.OWN.value)}
             if with_bounds:
                 added |= {FIRST_DAY: F.col(day), LAST_DAY: fiscal.period_end(F.col(day), self.grain)}
@@ -126,13 +135,17 @@ class Periods:
         Where every financial year is selected alike, one specimen year speaks for them all. That
         saves finding out which years the data spans.
         """
-        filtered = {column for condition in self.filters for column in condition.columns}
-        if filtered <= _SAME_EVERY_YEAR and set(self.keys) <= _SAME_EVERY_YEAR | _YEARS:
+        if self.are_alike_every_year:
             first_of_month = F.make_date(F.lit(2000), F.col("id").cast("int"), F.lit(1))
             days = self.star.spark.range(1, 13, numPartitions=1).select(first_of_month.alias("date"))
             return self.select(days, "date"), tuple(key for key in self.keys if key not in _YEARS)
         return self.select(self.star.calendar().select("date"), "date"), self.keys
 
+    @property
+    def are_alike_every_year(self) -> bool:
+        filtered = {column for condition in self.filters for column in condition.columns}
+        return filtered <= _SAME_EVERY_YEAR and set(self.keys) <= _SAME_EVERY_YEAR | _YEARS
+
     def _filter_grain(self, condition: Condition) -> Grain:
         match condition:
             case Between("date", date() as first, date() as last):

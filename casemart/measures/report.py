@@ -7,7 +7,7 @@ then lined up on the report's keys, and the arithmetic is done on that small tab
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -20,13 +20,13 @@ from casemart.measures.definitions import Aggregate, Days, Measure, Table
 from casemart.measures.periods import DAYS, InPeriod, Periods
 from casemart.operators.grouping import union_all
 from casemart.operators.joins import splittable_join, with_totals
-from casemart.plans.columns import DIM_CLIENT, DIM_ENQUIRY
+from casemart.plans.columns import CLEAN_AGENCIES, DIM_CLIENT, DIM_ENQUIRY
 from casemart.plans.star import Star
 
 # The table that owns each column a report can be grouped or filtered by.
 _OWNERS = {
     **dict.fromkeys(
-        ("action_by", "action_type", "referral_agency", "signpost_agency", "staff_site"), Table.FACTS
+        ("action_by", "action_type", "staff_site", *CLEAN_AGENCIES, *CLEAN_AGENCIES.values()), Table.FACTS
     ),
     **dict.fromkeys(DIM_ENQUIRY, Table.ENQUIRIES),
     **dict.fromkeys(DIM_CLIENT, Table.CLIENTS),
@@ -45,6 +45,7 @@ class _Scope:
     filters: tuple[Condition, ...]
     date_role: str | None
     staff_role: str | None
+    by_day: bool
 
 
 def evaluate(
@@ -78,10 +79,9 @@ def evaluate(
     for aggregate, scope in scopes.items():
         members[scope][aggregate] = names[aggregate]
 
-    if _LARGE_TABLES <= {scope.table for scope in members}:
-        # Each of these is derived from the actions, which should not be read again for every one.
+    if sum(_derivations(star, scope, own) for scope, own in members.items()) > 1:
         read = set().union(*(_columns_read(scope, own) for scope, own in members.items()))
-        star = star.narrowed(read, _periods(star, by, where).grain)
+        star = star.narrowed(read, _periods(star, by, where, any(scope.by_day for scope in members)).grain)
 
     results = {part: F.coalesce(name, F.lit(part.empty)) for part, name in names.items()}
     columns = (measure.value(results).alias(name) for name, measure in outputs.items())
@@ -119,9 +119,20 @@ def _scope_of(aggregate: Aggregate, by: Sequence[str], where: Sequence[Condition
         filters,
         aggregate.date_role if dated else None,
         aggregate.staff_role if Table.STAFF in used else None,
+        "action_date" in _columns_of(aggregate.reads, aggregate.tests),
     )
 
 
+def _derivations(star: Star, scope: _Scope, aggregates: Collection[Aggregate]) -> int:
+    """How many tables a scope reads that, from extracts, would each take a scan of the contacts."""
+    periods = _periods(star, scope.keys, scope.filters, scope.by_day)
+    if scope.table is Table.CALENDAR:
+        return int(not periods.are_alike_every_year)
+    wanted, bounds = {aggregate.days for aggregate in aggregates}, any(map(_needs_bounds, aggregates))
+    reads_calendar = bool(scope.date_role) and periods.needs_calendar(wanted, with_bounds=bounds)
+    return (scope.table in _LARGE_TABLES) + reads_calendar
+
+
 def _needs_bounds(aggregate: Aggregate) -> bool:
     return any(isinstance(test, InPeriod) for test in aggregate.tests)
 
@@ -162,7 +173,7 @@ def _side_by_side(
 
 def _summarise(star: Star, scope: _Scope, aggregates: Mapping[Aggregate, str]) -> DataFrame:
     """Compute the aggregates of one scope, under the given column names, in a single pass."""
-    periods = _periods(star, scope.keys, scope.filters)
+    periods = _periods(star, scope.keys, scope.filters, scope.by_day)
     if scope.table is Table.CALENDAR:
         days, keys = periods.calendar()
         return days.groupBy(*keys).agg(*(F.expr(a.sql).alias(n) for a, n in aggregates.items()))
@@ -215,11 +226,12 @@ def _columns_read(scope: _Scope, aggregates: Iterable[Aggregate]) -> set[str]:
     return (named | roles) - CALENDAR_ATTRIBUTES.keys() - {"name"}
 
 
-def _periods(star: Star, keys: Iterable[str], filters: Iterable[Condition]) -> Periods:
+def _periods(star: Star, keys: Iterable[str], filters: Iterable[Condition], by_day: bool) -> Periods:
     return Periods(
         star,
         tuple(key for key in keys if key in CALENDAR_ATTRIBUTES),
         tuple(each for each in filters if set(each.columns) <= CALENDAR_ATTRIBUTES.keys()),
+        by_day,
     )
 
 

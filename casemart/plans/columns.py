@@ -139,6 +139,8 @@ FACT_ACTIONS = (
     "enquiry_owner",
     "enquiry_closed_by",
 )
+# Facts keep agencies as staged. Reports can also ask for their cleaned names, as these columns.
+CLEAN_AGENCIES = {"clean_referral_agency": "referral_agency", "clean_signpost_agency": "signpost_agency"}
 DIM_CLIENT = (
     CLIENT,
     "household_reference",

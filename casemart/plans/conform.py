@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Sequence
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,7 @@ from casemart.cleaning.categories import (
     CLIENT_CATEGORIES,
     ENQUIRY_CATEGORIES,
     RuleBook,
+    apply_value_map,
     flag_blanks,
 )
 from casemart.functions import bands
@@ -44,12 +46,31 @@ def staged_ingredients(columns: Iterable[str]) -> set[str]:
     return {staged for column in columns for staged in _INGREDIENTS.get(column, (column,))}
 
 
+@dataclass(frozen=True)
+class Maps:
+    """What each distinct staged value cleans to: ``(field, raw, clean)``, and each typed postcode's location."""
+
+    values: DataFrame
+    locations: DataFrame
+
+    def clean_columns(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        return apply_value_map(rows, columns, self.values)
+
+    def with_location(self, rows: DataFrame, column: str) -> DataFrame:
+        locations = self.locations.withColumnRenamed(postcodes.TYPED, column)
+        return splittable_join(rows, locations, column, "left", nulls_match=True)
+
+
 class Conformer:
-    """Cleans and enriches staged records by the lookups of one set of extracts."""
+    """Cleans and enriches staged records by the lookups of one set of extracts.
+
+    Given ``maps`` that cover the records, it joins those back instead of applying the rules to each row.
+    """
 
-    def __init__(self, extracts: Extracts, options: Options = DEFAULTS):
+    def __init__(self, extracts: Extracts, options: Options = DEFAULTS, maps: Maps | None = None):
         self._extracts = extracts
         self._options = options
+        self._maps = maps
 
     @cached_property
     def rules(self) -> RuleBook:
@@ -72,7 +93,7 @@ class Conformer:
         if unlisted := among(wanted, _WITHOUT_LIST):
             rows = flag_blanks(rows, unlisted)
         if listed := among(wanted, _CLEANED):
-            rows = self.rules.clean_columns(rows, listed)
+            rows = (self._maps or self.rules).clean_columns(rows, listed)
         if among(wanted, postcodes.LOCATION):
             rows = self.with_location(rows, "post_code", wards="ward" in wanted)
         if "is_iaa" in wanted:
@@ -99,8 +120,10 @@ class Conformer:
     def with_location(self, rows: DataFrame, column: str, *, wards: bool = True) -> DataFrame:
         """Add the validated postcode and geography of a column of typed postcodes.
 
-        Without ``wards`` there is no ward column, which usually saves reading the cache.
+        Without ``wards`` there need be no ward column, which usually saves reading the cache.
         """
+        if self._maps:
+            return self._maps.with_location(rows, column)
         located = postcodes.locate(self.with_final_postcode(rows, column), self.gazetteer)
         if self._options.cache_first:
             located = postcodes.prefer_cache(located, self._extracts.live_rows("postcode_cache"))

@@ -2,7 +2,7 @@
 
 An *interaction* is a live action together with one live link of its live case to a live client. A
 case with three such links therefore repeats each action three times, in counts and in minutes.
-``with_one_client_per_case`` turns that off.
+The option ``one_client_per_case`` turns that off.
 
 Actions outnumber everything else and crowd on a few catch-all cases. So clients and enquiries are
 assembled first, actions are joined once, and wherever totals suffice they are summed beforehand.
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casemart.operators.joins import hot_keys, salted_join, splittable_join
+from casemart.options import Options
 from casemart.plans.columns import (
     ACTIVITY_COLUMNS,
     CLIENT,
@@ -164,8 +165,10 @@ def lead_clients(extracts: Extracts) -> DataFrame:
     )
 
 
-def with_one_client_per_case(extracts: Extracts) -> Extracts:
-    """The same extracts with every case linked to its lead client alone."""
+def with_chosen_links(extracts: Extracts, options: Options) -> Extracts:
+    """The same extracts, with every case linked to its lead client alone if the options say so."""
+    if not options.one_client_per_case:
+        return extracts
     links = lead_clients(extracts).select(
         F.col(ENQUIRY).alias("link_case_id"),
         F.col(CLIENT).alias("link_client_id"),

@@ -1,4 +1,4 @@
-"""Bringing a stored fact table up to date without rebuilding its history.
+"""Bringing a stored fact table, or a whole model, up to date without rebuilding its history.
 
 Contacts have no id, so single facts cannot be addressed. The unit of change is instead one day of
 one case: all its facts are taken out and made afresh. That also makes an update safe to repeat.
@@ -6,7 +6,9 @@ one case: all its facts are taken out and made afresh. That also makes an update
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,13 +16,30 @@ from pyspark.sql import functions as F
 from casemart.operators.grouping import union_all
 from casemart.operators.joins import splittable_join
 from casemart.options import DEFAULTS, Options
-from casemart.plans.columns import ENQUIRY
-from casemart.plans.refresh import merge_facts
+from casemart.parallel import together
+from casemart.plans import flatten, records, refresh
+from casemart.plans.columns import CLIENT, DIM_CLIENT, DIM_ENQUIRY, ENQUIRY, FACT_ACTIONS
+from casemart.plans.conform import Conformer, model_calendar, staff_names
 from casemart.plans.staging import references_as_text
 from casemart.plans.star import SourceStar
+from casemart.plans.stored_maps import extend_maps
 from casemart.sources.extracts import Extracts
-from casemart.storage.store import Store
-from casemart.storage.workspace import materialize
+from casemart.storage.store import Draft, Store
+from casemart.storage.workspace import Scratch
+
+# The column by which each source table refers to a case, and to a client.
+_CASE_COLUMNS = {
+    "contacts": "action_case_id",
+    "cases": "case_id",
+    "case_client_link": "link_case_id",
+    "case_attributes": "case_attr_case_id",
+    "case_ownership_history": "hist_case_id",
+}
+_CLIENT_COLUMNS = {
+    "crm_clients": "client_id",
+    "client_attributes": "attr_client_id",
+    "client_relationships": "rel_client_id",
+}
 
 
 def changed_case_days(extracts: Extracts, since: date) -> DataFrame:
@@ -57,17 +76,75 @@ def update_facts(
 ) -> DataFrame:
     """Merge the new contacts and the deletions from ``since`` on into the stored fact table.
 
-    The table keeps whichever fact columns it has, and only files with a changed fact are rewritten.
-    Returns the table as stored.
+    The table keeps whichever fact columns it has. Only the years and ranges of cases with a change are read
+    or rewritten. In a refreshed model, the clients, enquiries, staff, calendar and maps that those facts
+    need are published with them. Returns the facts as stored.
 
-    The source records no time of entry or of editing. A contact entered later under an earlier date,
-    or an edited one, therefore arrives with the next full refresh, as do changes to the dimensions.
+    The source records no time of entry or of editing. A contact entered later under an earlier date
+    therefore arrives with the next full refresh, as do edits and new age bands of records without a change.
     """
-    changed = materialize(changed_case_days(extracts, since), "changed-case-days")
-    dated = extracts.live_rows("contacts").withColumn("day", F.col("action_date").cast("date"))
-    contacts = splittable_join(dated, changed, changed.columns, "left_semi", nulls_match=True)
-    with store.publishing() as draft:
+    with Scratch(spark, "update") as scratch, store.publishing() as draft:
         columns = draft.read("fact_actions").drop("fy").columns
-        fresh = SourceStar(spark, extracts.replacing(contacts=contacts), options).fact_table(columns)
-        merge_facts(draft, fresh, references_as_text(changed.toDF(ENQUIRY, "action_date")))
+        refresh.require_same_options(draft, options)
+        changed = scratch.materialize(changed_case_days(extracts, since), "changed-case-days")
+        dated = extracts.live_rows("contacts").withColumn("day", F.col("action_date").cast("date"))
+        contacts = splittable_join(dated, changed, changed.columns, "left_semi", nulls_match=True)
+        contacts = scratch.materialize(contacts, "contacts")
+        case_days = changed.toDF(ENQUIRY, "action_date")
+        if "staging" in draft.notes:
+            _update_model(draft, scratch, extracts, contacts, case_days, options)
+        else:
+            star = SourceStar(spark, extracts.replacing(contacts=contacts), options)
+            refresh.merge_facts(draft, star.fact_table(columns), case_days)
         return draft.read("fact_actions").drop("fy")
+
+
+def _update_model(
+    model: Draft, scratch: Scratch, extracts: Extracts, contacts: DataFrame, case_days: DataFrame, options: Options
+) -> None:
+    """Stage the changed case-days, their cases and everyone ever linked to those, and merge them all in."""
+    spark = case_days.sparkSession
+    cases = case_days.select(ENQUIRY).distinct()
+    of_cases = _only(extracts, _CASE_COLUMNS, cases)
+    people = of_cases.all_rows("case_client_link").select(F.col("link_client_id").alias(CLIENT)).distinct()
+    people = scratch.materialize(people, "people")
+
+    def staged(name: str, source: Extracts) -> DataFrame:
+        builders = refresh.staging_builders(flatten.with_chosen_links(source, options), options)
+        return scratch.materialize(builders[name](), name)
+
+    interactions, enquiries, clients = together(
+        spark,
+        lambda: staged("interactions", of_cases.replacing(contacts=contacts)),
+        lambda: staged("enquiries", of_cases),
+        lambda: staged("clients", _only(extracts, _CLIENT_COLUMNS, people)),
+    )
+    unchanged = model.read("dim_enquiry").select(F.col(ENQUIRY).cast("long")).join(cases, ENQUIRY, "left_anti")
+    links = splittable_join(records.case_links(flatten.with_chosen_links(extracts, options)), people, CLIENT)
+    with_facts = splittable_join(links, unchanged.union(enquiries.select(ENQUIRY)), ENQUIRY)
+    served = scratch.materialize(clients.join(with_facts.select(CLIENT).distinct(), CLIENT), "served")
+
+    maps = extend_maps(model, [interactions, served, enquiries], Conformer(extracts, options))
+    finish = partial(refresh.conformed, Conformer(extracts, options, maps))
+    together(
+        spark,
+        lambda: refresh.merge_facts(model, finish(interactions, FACT_ACTIONS), case_days),
+        lambda: model.merge("dim_enquiry", finish(enquiries, DIM_ENQUIRY), references_as_text(cases)),
+        lambda: model.merge("dim_client", finish(served, DIM_CLIENT), references_as_text(people)),
+        lambda: refresh.write_dimension(model, "dim_staff", staff_names(extracts.live_rows("staff"))),
+        lambda: refresh.restage(model, "interactions", interactions, case_days),
+        lambda: refresh.restage(model, "enquiries", enquiries, cases),
+        lambda: refresh.restage(model, "clients", clients, people),
+    )
+    years = model.read("fact_actions").select(options.fiscal.first_day(F.col("fy")).alias("action_date"))
+    refresh.write_dimension(model, "dim_date", model_calendar(years, model.read("dim_enquiry"), options.fiscal))
+
+
+def _only(extracts: Extracts, columns: Mapping[str, str], ids: DataFrame) -> Extracts:
+    """The same extracts, with each of the listed tables cut down to the rows that refer to one of ``ids``."""
+
+    def open_table(name: str) -> DataFrame:
+        rows = extracts.all_rows(name)
+        return splittable_join(rows, ids.toDF(columns[name]), columns[name], "left_semi") if name in columns else rows
+
+    return Extracts(open_table)

@@ -11,6 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casemart.cleaning.cache import with_stored_cache
 from casemart.operators.attributes import pivot_attributes
 from casemart.operators.checks import require_row_count
 from casemart.options import DEFAULTS, Options
@@ -83,7 +84,7 @@ def fact_actions(
     with Store(spark, output_dir).publishing() as draft:
         stored, (expected,) = together(
             spark,
-            lambda: refresh.write_facts(draft, star.fact_table(), star.fiscal),
+            lambda: refresh.write_facts(draft, star.fact_table(), options),
             lambda: star.facts([]).agg(F.sum("actions")).first(),
         )
         require_row_count(stored, expected or 0, "fact_actions")
@@ -95,7 +96,7 @@ def dim_client(
 ) -> DataFrame:
     """Store the client dimension: cleaned demographics, household, age band and geography."""
     clients = SourceStar.from_folder(spark, source_dir, options).clients()
-    return _publish_dimension("dim_client", clients, output_dir)
+    return _publish_dimension("dim_client", clients, output_dir, options)
 
 
 def dim_enquiry(
@@ -103,7 +104,7 @@ def dim_enquiry(
 ) -> DataFrame:
     """Store the enquiry dimension: outcomes, activity, closure band and the regulated flag."""
     enquiries = SourceStar.from_folder(spark, source_dir, options).enquiries()
-    return _publish_dimension("dim_enquiry", enquiries, output_dir)
+    return _publish_dimension("dim_enquiry", enquiries, output_dir, options)
 
 
 def dim_staff(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -121,10 +122,17 @@ def dim_date(
 
 
 def refresh_model(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, options: Options = DEFAULTS
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    options: Options = DEFAULTS,
+    cache_dir: str | None = None,
 ) -> DataFrame:
-    """Validate the extracts, publish the five tables of the star, and count what was stored."""
-    extracts = load_validated(spark, source_dir)
+    """Validate the extracts, publish the five tables of the star, and count what was stored.
+
+    ``cache_dir`` holds a stored postcode cache to use beside the hand-kept sheet.
+    """
+    extracts = with_stored_cache(spark, load_validated(spark, source_dir), cache_dir)
     store = Store(spark, output_dir)
     model = refresh.refresh(spark, extracts, store, options, fingerprint(spark, source_dir))
     return refresh.describe_model(model)
@@ -133,11 +141,13 @@ def refresh_model(
 def update_fact_actions(
     spark: SparkSession, source_dir: str, output_dir: str, since: date, options: Options = DEFAULTS
 ) -> DataFrame:
-    """Merge the contacts and deletions from ``since`` on into a stored fact table."""
+    """Merge the contacts and deletions from ``since`` on into stored facts or a whole model."""
     extracts = Extracts.from_folder(spark, source_dir)
     return update_facts(spark, extracts, Store(spark, output_dir), since, options)
 
 
-def _publish_dimension(name: str, rows: DataFrame, output_dir: str | None) -> DataFrame:
+def _publish_dimension(
+    name: str, rows: DataFrame, output_dir: str | None, options: Options = DEFAULTS
+) -> DataFrame:
     with Store(rows.sparkSession, output_dir).publishing() as draft:
-        return refresh.write_dimension(draft, name, references_as_text(rows))
+        return refresh.write_dimension(draft, name, references_as_text(rows), options)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from casemart.functions.dates import FiscalCalendar
 from casemart.operators.checks import require_row_count, require_unique_key
 from casemart.operators.grouping import union_all
+from casemart.operators.joins import splittable_join
 from casemart.options import DEFAULTS, Options
-from casemart.parallel import together
+from casemart.parallel import for_each, together
 from casemart.plans import flatten, records
 from casemart.plans.columns import (
     CLIENT,
@@ -24,10 +25,14 @@ from casemart.plans.columns import (
 )
 from casemart.plans.conform import Conformer, model_calendar, staff_names, staged_ingredients
 from casemart.plans.staging import references_as_text, stage
+from casemart.plans.stored_maps import write_maps
 from casemart.sources.database import Database, extract_database
 from casemart.sources.extracts import Extracts
 from casemart.sources.schemas import DATABASE_TABLES
-from casemart.storage.store import Draft, Snapshot, Store
+from casemart.storage.store import Draft, Partition, Snapshot, Store
+
+# The tables of staging, with the columns by which an incremental update replaces their rows.
+STAGING_KEYS = {"interactions": (ENQUIRY, "action_date"), "clients": (CLIENT,), "enquiries": (ENQUIRY,)}
 
 
 def refresh(
@@ -39,22 +44,27 @@ def refresh(
 ) -> Snapshot:
     """Rebuild the five tables of the star and publish them together, replacing the last refresh.
 
-    Staging is computed once and stored under ``staging``; the tables are all made from that. Until
-    every table is written and has passed its check, readers see the previous model.
+    Staging is computed once and stored under ``staging``; the tables are all made from that. Each
+    distinct value is cleaned once, and those maps are published with the tables. Until every table is
+    written and has passed its check, readers see the previous model.
 
     ``input_id`` is any text that changes whenever the extracts do. Given one, a run that follows an
     unfinished run on the same input takes over its staging instead of computing it again.
     """
-    if options.one_client_per_case:
-        extracts = flatten.with_one_client_per_case(extracts)
-    staging_store = Store(spark, f"{store.folder}/staging")
+    extracts = flatten.with_chosen_links(extracts, options)
+    staging_store = _staging_store(spark, store)
     with store.publishing() as model:
         run = {"input": input_id, "options": repr(options), "replaces": model.version}
         if input_id is None or staging_store.current().notes != run:
-            with staging_store.publishing() as staging:
-                write_staging(spark, staging, extracts, options)
-                staging.notes.update(run)
-        write_star(spark, model, staging_store.current(), extracts, options)
+            with staging_store.publishing() as draft:
+                builders = staging_builders(extracts, options)
+                for_each(spark, lambda name: draft.replace(name, builders[name]()), builders)
+                draft.notes.update(run)
+        model.notes["staging"] = staging_store.current().version
+        for name in STAGING_KEYS:
+            for table in _restaged_tables(name):
+                model.drop(table)
+        write_star(spark, model, read_staging(spark, store, model), extracts, options)
     return store.current()
 
 
@@ -67,77 +77,121 @@ def refresh_from_database(
     return refresh(spark, lookups.replacing(**tables), store, options)
 
 
-def write_staging(spark: SparkSession, staging: Draft, extracts: Extracts, options: Options) -> None:
-    """Write staging as three narrow tables: interactions, clients and enquiries.
+def staging_builders(extracts: Extracts, options: Options) -> dict[str, Callable[[], DataFrame]]:
+    """What derives each of the three narrow tables of staging: interactions, clients and enquiries.
 
     They hold only what the star needs. One wide table would repeat every client's and enquiry's
     details on each action, only for the dimensions to drop the repeats again.
     """
     staged = partial(stage, options=options)
 
-    def interactions() -> None:
-        staging.replace("interactions", flatten.flat_table(extracts, FACT_ACTIONS, staged))
+    def enquiries() -> DataFrame:
+        entered = records.enquiry_records(extracts, staged_ingredients(DIM_ENQUIRY))
+        return staged(flatten.with_activity(extracts, entered))
 
-    def clients() -> None:
-        entered = records.client_records(extracts, staged_ingredients(DIM_CLIENT))
-        staging.replace("clients", staged(entered))
+    return {
+        "interactions": lambda: flatten.flat_table(extracts, FACT_ACTIONS, staged),
+        "clients": lambda: staged(records.client_records(extracts, staged_ingredients(DIM_CLIENT))),
+        "enquiries": enquiries,
+    }
 
-    def enquiries() -> None:
-        entered = records.enquiry_records(extracts, staged_ingredients(DIM_ENQUIRY))
-        staging.replace("enquiries", staged(flatten.with_activity(extracts, entered)))
 
-    together(spark, interactions, clients, enquiries)
+def read_staging(spark: SparkSession, store: Store, model: Snapshot) -> dict[str, DataFrame]:
+    """The staged tables that a model stands on: those of its refresh, and what updates have staged since."""
+    refreshed = _staging_store(spark, store).at(model.notes["staging"])
 
+    def current(name: str) -> DataFrame:
+        rows, keys = _restaged_tables(name)
+        if not model.has(rows):
+            return refreshed.read(name)
+        kept = splittable_join(
+            refreshed.read(name), model.read(keys), STAGING_KEYS[name], "left_anti", nulls_match=True
+        )
+        return kept.unionByName(model.read(rows))
 
-def write_star(
-    spark: SparkSession, model: Draft, staging: Snapshot, extracts: Extracts, options: Options
-) -> None:
-    """Write and check the five tables, from stored staging and the lookups of the extracts."""
-    conformer = Conformer(extracts, options)
-    interactions, enquiries = staging.read("interactions"), staging.read("enquiries")
-    clients = staging.read("clients").join(interactions.select(CLIENT).distinct(), CLIENT)
+    return {name: current(name) for name in STAGING_KEYS}
+
+
+def restage(model: Draft, name: str, rows: DataFrame, keys: DataFrame) -> None:
+    """Note, with the model, that ``rows`` now stand for the staged rows with these ``keys``."""
+    for table, changed in zip(_restaged_tables(name), (rows, keys)):
+        model.merge(table, changed, keys)
+
+
+def _restaged_tables(name: str) -> tuple[str, str]:
+    return f"restaged_{name}", f"restaged_{name}_keys"
 
-    def conformed(staged: DataFrame, columns: Sequence[str]) -> DataFrame:
-        return references_as_text(conformer.conform(staged, columns).select(*columns))
 
-    def facts() -> None:
-        stored = write_facts(model, conformed(interactions, FACT_ACTIONS), options.fiscal)
-        require_row_count(stored, interactions.count(), "fact_actions")
+def _staging_store(spark: SparkSession, store: Store) -> Store:
+    return Store(spark, f"{store.folder}/staging")
+
+
+def write_star(
+    spark: SparkSession, model: Draft, staging: Mapping[str, DataFrame], extracts: Extracts, options: Options
+) -> None:
+    """Write the maps and the five tables, from stored staging and the lookups of the extracts."""
+    interactions, enquiries = staging["interactions"], staging["enquiries"]
+    clients = staging["clients"].join(interactions.select(CLIENT).distinct(), CLIENT)
+
+    def cleaned_tables() -> None:
+        maps = write_maps(model, [interactions, clients, enquiries], Conformer(extracts, options))
+        finish = partial(conformed, Conformer(extracts, options, maps))
+        facts, expected, *_ = together(
+            spark,
+            lambda: write_facts(model, finish(interactions, FACT_ACTIONS), options),
+            interactions.count,
+            lambda: write_dimension(model, "dim_client", finish(clients, DIM_CLIENT), options),
+            lambda: write_dimension(model, "dim_enquiry", finish(enquiries, DIM_ENQUIRY), options),
+        )
+        require_row_count(facts, expected, "fact_actions")
 
     together(
         spark,
-        facts,
-        lambda: write_dimension(model, "dim_client", conformed(clients, DIM_CLIENT)),
-        lambda: write_dimension(model, "dim_enquiry", conformed(enquiries, DIM_ENQUIRY)),
+        cleaned_tables,
         lambda: write_dimension(model, "dim_staff", staff_names(extracts.live_rows("staff"))),
         lambda: write_dimension(model, "dim_date", model_calendar(interactions, enquiries, options.fiscal)),
     )
 
 
-def write_dimension(draft: Draft, name: str, rows: DataFrame) -> DataFrame:
+def conformed(conformer: Conformer, staged: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Staged records as they are published."""
+    return references_as_text(conformer.conform(staged, columns).select(*columns))
+
+
+def write_dimension(draft: Draft, name: str, rows: DataFrame, options: Options = DEFAULTS) -> DataFrame:
     """Write a dimension, and check on what was written that its key is unique and never null."""
-    stored = draft.replace(name, rows)
-    require_unique_key(stored, DIMENSION_KEYS[name], name)
+    key = DIMENSION_KEYS[name]
+    stored = draft.replace(name, rows, [Partition(key, options.ids_per_folder)] if key in (CLIENT, ENQUIRY) else [])
+    require_unique_key(stored, key, name)
     return stored
 
 
-def write_facts(draft: Draft, facts: DataFrame, fiscal: FiscalCalendar) -> DataFrame:
-    """Write the fact table in folders by financial year, which reports and merges can skip."""
-    draft.notes["fy_start_month"] = fiscal.start_month
-    return draft.replace("fact_actions", _with_year(draft, facts), partition_by=["fy"]).drop("fy")
+def write_facts(draft: Draft, facts: DataFrame, options: Options = DEFAULTS) -> DataFrame:
+    """Write the fact table in folders by financial year and range of cases, which reports and merges skip."""
+    draft.notes.update(fy_start_month=options.fy_start_month, options=repr(options))
+    folders = ["fy", Partition(ENQUIRY, options.ids_per_folder)]
+    return draft.replace("fact_actions", _with_year(draft, facts), folders).drop("fy")
 
 
-def append_facts(draft: Draft, facts: DataFrame, fiscal: FiscalCalendar) -> None:
+def append_facts(draft: Draft, facts: DataFrame, options: Options = DEFAULTS) -> None:
     """Add to the fact table, creating it if need be."""
     if draft.has("fact_actions"):
+        require_same_options(draft, options)
         draft.append("fact_actions", _with_year(draft, facts))
     else:
-        write_facts(draft, facts, fiscal)
+        write_facts(draft, facts, options)
+
+
+def merge_facts(draft: Draft, facts: DataFrame, case_days: DataFrame) -> None:
+    """Put ``facts`` in the place of the stored facts of some enquiries and action dates."""
+    draft.merge("fact_actions", _with_year(draft, facts), _with_year(draft, references_as_text(case_days)))
 
 
-def merge_facts(draft: Draft, facts: DataFrame, keys: DataFrame) -> None:
-    """Put ``facts`` in the place of the stored facts that match ``keys``."""
-    draft.merge("fact_actions", _with_year(draft, facts), keys)
+def require_same_options(model: Snapshot, options: Options) -> None:
+    """Raise if stored facts were made with other options, since figures of the two kinds do not mix."""
+    stored = model.notes.get("options", repr(options))
+    if stored != repr(options):
+        raise ValueError(f"the stored facts were made with {stored}; refresh them to change that")
 
 
 def _with_year(draft: Draft, facts: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from casemart.functions.dates import parse_date
 from casemart.functions.text import person_name, tidy, trim_text
 from casemart.options import DEFAULTS, Options
 from casemart.plans.columns import CLIENT, ENQUIRY, FLAT_COLUMNS
-from casemart.plans.flatten import flat_table, with_one_client_per_case
+from casemart.plans.flatten import flat_table, with_chosen_links
 from casemart.plans.records import among
 from casemart.sources.extracts import Extracts
 
@@ -29,7 +29,7 @@ STAFF_NAMES = (
     "action_by",
 )
 TYPED_DATES = ("date_of_birth", "date_of_arrival")
-# No report reads these two, and they are passed on exactly as entered.
+# These two are passed on exactly as entered; ``typed_date`` reads them where they are needed.
 KEPT_AS_ENTERED = ("client_immigration_status_grant_date", "client_immigration_status_expiry_date")
 
 
@@ -60,16 +60,19 @@ def staged_table(
     extracts: Extracts, columns: Sequence[str] = FLAT_COLUMNS, options: Options = DEFAULTS
 ) -> DataFrame:
     """The flat table after staging. Everything but dates and minutes is text."""
-    if options.one_client_per_case:
-        extracts = with_one_client_per_case(extracts)
+    extracts = with_chosen_links(extracts, options)
     staged = references_as_text(flat_table(extracts, columns, partial(stage, options=options)))
     flags = [name for name, kind in staged.dtypes if kind == "boolean"]
     return staged.withColumns({name: F.col(name).cast("string") for name in flags})
 
 
+def typed_date(name: str, options: Options) -> Column:
+    return parse_date(trim_text(name), options.date_formats)
+
+
 def _stage_text(name: str, options: Options) -> Column:
     if name in TYPED_DATES:
-        return parse_date(trim_text(name), options.date_formats)
+        return typed_date(name, options)
     if name in STAFF_NAMES:
         return person_name(F.col(name))
     text = tidy(name)

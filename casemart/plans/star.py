@@ -7,23 +7,24 @@ only the columns that are asked for, so a single report need not wait for a whol
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Collection, Mapping, Sequence
-from functools import cached_property
+from collections.abc import Callable, Collection, Sequence
+from functools import cache, cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casemart.cleaning.categories import apply_value_map
 from casemart.functions.dates import FiscalCalendar, Grain
 from casemart.operators.joins import splittable_join
 from casemart.options import DEFAULTS, Options
-from casemart.parallel import together
+from casemart.parallel import for_each
 from casemart.plans import flatten, records
 from casemart.plans.columns import (
     ACTION_COLUMNS,
+    CLEAN_AGENCIES,
     CLIENT,
     DIM_CLIENT,
     DIM_ENQUIRY,
-    DIMENSION_KEYS,
     ENQUIRY,
     ENQUIRY_DATES,
     FACT_ACTIONS,
@@ -37,13 +38,18 @@ from casemart.plans.conform import (
 )
 from casemart.plans.flatten import TOTALS
 from casemart.plans.records import among
+from casemart.plans.refresh import require_same_options
 from casemart.plans.staging import references_as_text, stage
+from casemart.plans.stored_maps import VALUE_MAPS
 from casemart.sources.extracts import Extracts
 from casemart.storage.store import Snapshot, Store
 from casemart.storage.workspace import materialize
 
 Span = tuple[Column, Column]
 
+# The facts summed per client and enquiry, which is enough wherever no column of an action is asked for.
+_CASE_TOTALS = "case_totals"
+
 
 class Star(ABC):
     """Access to the model by column. References may be numbers or text; treat them as opaque."""
@@ -51,7 +57,6 @@ class Star(ABC):
     spark: SparkSession
     fiscal: FiscalCalendar
 
-    @abstractmethod
     def facts(
         self, columns: Sequence[str], grain: Grain = Grain.DAY, span: Span | None = None
     ) -> DataFrame:
@@ -61,6 +66,21 @@ class Star(ABC):
         them. ``action_date`` is moved back to the start of its ``grain``, which lets more facts
         fold into one row before any join. ``span`` keeps facts from a first to a last day.
         """
+        typed = [CLEAN_AGENCIES[name] for name in among(columns, CLEAN_AGENCIES)]
+        if not typed:
+            return self._facts(columns, grain, span)
+        facts = self._facts(list(dict.fromkeys(CLEAN_AGENCIES.get(c, c) for c in columns)), grain, span)
+        cleaned = self._clean_columns(facts.withColumns({f"_{name}": F.col(name) for name in typed}), typed)
+        sources = CLEAN_AGENCIES | {name: f"_{name}" for name in typed}
+        return cleaned.select(*(F.col(sources.get(c, c)).alias(c) for c in columns), *TOTALS)
+
+    @abstractmethod
+    def _facts(self, columns: Sequence[str], grain: Grain, span: Span | None) -> DataFrame:
+        """``facts``, but for the cleaned names of agencies."""
+
+    @abstractmethod
+    def _clean_columns(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """Replace staged categories with their clean values."""
 
     @abstractmethod
     def clients(self, columns: Sequence[str] = DIM_CLIENT) -> DataFrame:
@@ -97,8 +117,7 @@ class SourceStar(Star):
     """The star as a refresh of these extracts would publish it, computed on demand."""
 
     def __init__(self, spark: SparkSession, extracts: Extracts, options: Options = DEFAULTS):
-        if options.one_client_per_case:
-            extracts = flatten.with_one_client_per_case(extracts)
+        extracts = flatten.with_chosen_links(extracts, options)
         self.spark = spark
         self.fiscal = options.fiscal
         self.extracts = extracts
@@ -111,9 +130,10 @@ class SourceStar(Star):
     ) -> SourceStar:
         return cls(spark, Extracts.from_folder(spark, folder), options)
 
-    def facts(
-        self, columns: Sequence[str], grain: Grain = Grain.DAY, span: Span | None = None
-    ) -> DataFrame:
+    def _clean_columns(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        return self.conformer.rules.clean_columns(rows, columns)
+
+    def _facts(self, columns: Sequence[str], grain: Grain, span: Span | None) -> DataFrame:
         actions = records.action_records(self.extracts, {*columns, "action_date", "action_time"})
         if span:
             actions = actions.where(F.col("action_date").cast("date").between(*span))
@@ -130,10 +150,16 @@ class SourceStar(Star):
     def fact_table(
         self, columns: Sequence[str] = FACT_ACTIONS, parties: DataFrame | None = None
     ) -> DataFrame:
-        """One row per fact. ``parties`` is a stored result of the method of that name."""
+        """One row per fact.
+
+        ``parties`` is a stored result of the method of that name, for a series of small batches. Those are
+        not probed for hot cases first, but left to the adaptive split.
+        """
         actions = self._finish(records.action_records(self.extracts, columns), columns)
-        parties = self.parties(columns) if parties is None else parties
-        facts = flatten.join_actions(self.extracts, actions, parties)
+        if parties is None:
+            facts = flatten.join_actions(self.extracts, actions, self.parties(columns))
+        else:
+            facts = splittable_join(actions, parties, ENQUIRY)
         return references_as_text(facts.select(*columns))
 
     def parties(self, columns: Sequence[str] = FACT_ACTIONS) -> DataFrame:
@@ -166,23 +192,40 @@ class SourceStar(Star):
         return calendar_covering(days, self.fiscal)
 
     def narrowed(self, columns: Collection[str], grain: Grain) -> Star:
-        """Read each source table once, and keep the folded facts and finished records at hand."""
-        own = [CLIENT, ENQUIRY, *among({*columns, "action_date"}, ACTION_COLUMNS)]
-        facts, clients, enquiries = together(
-            self.spark,
-            lambda: materialize(self.facts(own, grain), "facts"),
-            lambda: materialize(self._live_clients(columns), "clients"),
-            lambda: materialize(self._live_enquiries({*columns, *ENQUIRY_DATES}), "enquiries"),
-        )
-        enquiries = enquiries.join(facts.select(ENQUIRY).distinct(), ENQUIRY)
-        dimensions = {
-            "dim_client": clients.join(facts.select(CLIENT).distinct(), CLIENT),
-            "dim_enquiry": enquiries,
-            "dim_staff": self.staff(),
-            "dim_date": model_calendar(facts, enquiries, self.fiscal),
-        }
-        by_year = facts.withColumn("fy", self.fiscal.year("action_date"))
-        return StoredStar(by_year, dimensions, self.fiscal)
+        """Fold the contacts in one scan, and derive every other table from what that stored."""
+        staged = {CLEAN_AGENCIES.get(name, name) for name in columns}
+        own = among({*staged, "action_date"}, ACTION_COLUMNS)
+        facts = materialize(self.facts([CLIENT, ENQUIRY, *own], grain), "facts")
+        of_client = among(staged - {CLIENT}, DIM_CLIENT)
+        of_enquiry = among(staged - {CLIENT, ENQUIRY}, DIM_ENQUIRY)
+
+        def case_totals() -> DataFrame:
+            days = F.array(F.min("action_date"), F.max("action_date")).alias("days")
+            return facts.groupBy(CLIENT, ENQUIRY).agg(*(F.sum(name).alias(name) for name in TOTALS), days)
+
+        def clients() -> DataFrame:
+            return self._live_clients(of_client).join(table(_CASE_TOTALS).select(CLIENT).distinct(), CLIENT)
+
+        def enquiries() -> DataFrame:
+            worked = table(_CASE_TOTALS).groupBy(ENQUIRY).agg(F.min(CLIENT).alias(CLIENT))
+            return self._live_enquiries({*of_enquiry, *ENQUIRY_DATES}).join(worked, ENQUIRY)
+
+        def calendar() -> DataFrame:
+            days = table(_CASE_TOTALS).select(F.explode("days").alias("action_date"))
+            return model_calendar(days, table("dim_enquiry"), self.fiscal)
+
+        derived = {_CASE_TOTALS: case_totals, "dim_client": clients, "dim_enquiry": enquiries, "dim_date": calendar}
+
+        @cache
+        def table(name: str) -> DataFrame:
+            if name == "fact_actions":
+                return facts.withColumn("fy", self.fiscal.year("action_date"))
+            return self.staff() if name == "dim_staff" else materialize(derived[name](), name)
+
+        if of_client and of_enquiry:
+            table(_CASE_TOTALS)
+            for_each(self.spark, table, ["dim_client", "dim_enquiry"])
+        return StoredStar(table, self.fiscal, has_case_totals=True)
 
     @cached_property
     def _link_counts(self) -> DataFrame:
@@ -214,27 +257,39 @@ class SourceStar(Star):
 
 
 class StoredStar(Star):
-    """Tables that are already computed. The facts carry the ``fy`` of their action date."""
+    """Tables that are already computed. The facts carry the ``fy`` of their action date.
+
+    A fact whose client or enquiry has no dimension row still counts, with nulls for what that row would say.
+    """
 
-    def __init__(
-        self, facts: DataFrame, dimensions: Mapping[str, DataFrame], fiscal: FiscalCalendar
-    ):
-        self.spark = facts.sparkSession
+    def __init__(self, table: Callable[[str], DataFrame], fiscal: FiscalCalendar, *, has_case_totals: bool = False):
+        self.spark = table("fact_actions").sparkSession
         self.fiscal = fiscal
-        self._facts = facts
-        self._dimensions = dimensions
+        self._table = table
+        self._has_case_totals = has_case_totals
 
     @classmethod
     def from_snapshot(cls, model: Snapshot) -> StoredStar:
-        """One published version of the model. A refresh that ends meanwhile does not change it."""
-        dimensions = {name: model.read(name) for name in DIMENSION_KEYS}
+        """One published version of the model. A refresh that ends meanwhile does not change it.
+
+        A folder of facts alone will do for reports that need no more. Others fail, naming what is absent.
+        """
         fiscal = FiscalCalendar(model.notes["fy_start_month"])
-        return cls(model.read("fact_actions"), dimensions, fiscal)
 
-    def facts(
-        self, columns: Sequence[str], grain: Grain = Grain.DAY, span: Span | None = None
-    ) -> DataFrame:
-        facts = self._facts
+        @cache
+        def table(name: str) -> DataFrame:
+            if name == "dim_date" and not model.has(name):
+                return calendar_covering(table("fact_actions").select("action_date"), fiscal)
+            return model.read(name)
+
+        return cls(table, fiscal)
+
+    def _clean_columns(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        return apply_value_map(rows, columns, self._table(VALUE_MAPS))
+
+    def _facts(self, columns: Sequence[str], grain: Grain, span: Span | None) -> DataFrame:
+        in_detail = span or among(columns, ACTION_COLUMNS) or not self._has_case_totals
+        facts = self._table("fact_actions" if in_detail else _CASE_TOTALS)
         if span:
             in_years = F.col("fy").between(*map(self.fiscal.year, span))
             facts = facts.where(in_years & F.col("action_date").between(*span))
@@ -243,25 +298,25 @@ class StoredStar(Star):
         needed = {*columns, *([CLIENT] if of_client else []), *([ENQUIRY] if of_enquiry else [])}
         folded = self._fold(facts, among(needed, facts.columns), grain)
         if of_enquiry:
-            folded = splittable_join(folded, self.enquiries([ENQUIRY, *of_enquiry]), ENQUIRY)
+            folded = splittable_join(folded, self.enquiries([ENQUIRY, *of_enquiry]), ENQUIRY, "left")
         if of_client:
             folded = self.describe_clients(folded, of_client)
         return folded.select(*columns, *TOTALS)
 
     def clients(self, columns: Sequence[str] = DIM_CLIENT) -> DataFrame:
-        return self._dimensions["dim_client"].select(*columns)
+        return self._table("dim_client").select(*columns)
 
     def describe_clients(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-        return splittable_join(rows, self.clients([CLIENT, *columns]), CLIENT)
+        return splittable_join(rows, self.clients([CLIENT, *columns]), CLIENT, "left")
 
     def enquiries(self, columns: Sequence[str] = DIM_ENQUIRY) -> DataFrame:
-        return self._dimensions["dim_enquiry"].select(*columns)
+        return self._table("dim_enquiry").select(*columns)
 
     def staff(self) -> DataFrame:
-        return self._dimensions["dim_staff"]
+        return self._table("dim_staff")
 
     def calendar(self) -> DataFrame:
-        return self._dimensions["dim_date"]
+        return self._table("dim_date")
 
     def narrowed(self, columns: Collection[str], grain: Grain) -> Star:
         return self
@@ -270,9 +325,11 @@ class StoredStar(Star):
 def open_star(spark: SparkSession, folder: str, options: Options = DEFAULTS) -> Star:
     """The model published in ``folder`` or, if there is none, the star of the extracts in it.
 
-    A published model keeps the options that it was refreshed with.
+    A published model keeps the options that it was refreshed with, and asking for others is an error.
     """
     snapshot = Store(spark, folder).current()
-    if snapshot.has("fact_actions"):
-        return StoredStar.from_snapshot(snapshot)
-    return SourceStar.from_folder(spark, folder, options)
+    if not snapshot.has("fact_actions"):
+        return SourceStar.from_folder(spark, folder, options)
+    if options != DEFAULTS:
+        require_same_options(snapshot, options)
+    return StoredStar.from_snapshot(snapshot)

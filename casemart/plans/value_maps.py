@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 
 from casemart.cleaning.categories import (
     ACTION_CATEGORIES,
+    ALL_CATEGORIES,
     CLIENT_CATEGORIES,
     ENQUIRY_CATEGORIES,
     RuleBook,
     distinct_entries,
 )
+from casemart.cleaning.postcodes import TYPED
 from casemart.cleaning.review import unmapped_entries
 from casemart.operators.grouping import union_all
 from casemart.operators.joins import splittable_join
@@ -26,9 +28,6 @@ from casemart.plans.columns import CLIENT, ENQUIRY
 from casemart.plans.staging import stage
 from casemart.plans.star import SourceStar
 
-ALL_CATEGORIES = CLIENT_CATEGORIES + ENQUIRY_CATEGORIES + ACTION_CATEGORIES
-TYPED = "original_post_code"
-
 
 def value_map(star: SourceStar, fields: Sequence[str] = ALL_CATEGORIES) -> DataFrame:
     """``(field, raw, clean)`` for every distinct staged value of the given category columns."""

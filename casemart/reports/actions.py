@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from casemart.cleaning.categories import AGENCY_CATEGORIES, RuleBook
 from casemart.functions.conditions import Condition
 from casemart.functions.dates import Grain
 from casemart.functions.ratios import growth
@@ -15,7 +14,7 @@ from casemart.measures import catalog
 from casemart.measures.periods import a_year_earlier
 from casemart.measures.report import evaluate
 from casemart.operators.grouping import share_within
-from casemart.plans.columns import CLIENT
+from casemart.plans.columns import CLEAN_AGENCIES, CLIENT
 from casemart.plans.star import Star
 from casemart.vocabulary import SIGNALS
 
@@ -73,21 +72,17 @@ def growth_by_week(star: Star) -> DataFrame:
     )
 
 
-def top_agencies(star: Star, rules: RuleBook, places: int = 10) -> DataFrame:
+def top_agencies(star: Star, places: int = 10) -> DataFrame:
     """The agencies with the most referrals, and the most signposts, in each year.
 
     Names are cleaned first, so all spellings of an agency count together.
     """
-    fields = list(AGENCY_CATEGORIES)
-    outbound = (
-        star.facts([CLIENT, "action_date", *fields], Grain.YEAR)
-        .unpivot([CLIENT, "action_date", "actions"], fields, "field", "raw")
-        .dropna(subset=["action_date", "raw"])
-    )
     agencies = (
-        rules.clean_entries(outbound, fields)
-        .where(~F.col("clean").isin(*SIGNALS))
-        .groupBy(star.fiscal.year("action_date").alias("fy"), "field", F.col("clean").alias("agency"))
+        star.facts([CLIENT, "action_date", *CLEAN_AGENCIES], Grain.YEAR)
+        .withColumnsRenamed(CLEAN_AGENCIES)
+        .unpivot([CLIENT, "action_date", "actions"], list(CLEAN_AGENCIES.values()), "field", "agency")
+        .where(F.col("action_date").isNotNull() & ~F.col("agency").isin(*SIGNALS))
+        .groupBy(star.fiscal.year("action_date").alias("fy"), "field", "agency")
         .agg(F.sum("actions").alias("actions"), F.count_distinct(CLIENT).alias("clients"))
     )
     ranking = Window.partitionBy("fy", "field").orderBy(F.desc("actions"), "agency")

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casemart.functions.dates import FiscalCalendar
+from casemart.functions.dates import FiscalCalendar, Grain
 from casemart.functions.text import source_key, tidy
 from casemart.operators.attributes import rival_values
 from casemart.operators.grouping import union_all
@@ -65,6 +65,7 @@ def reconcile_contacts(extracts: Extracts) -> DataFrame:
 
 def check_relationships(star: Star) -> DataFrame:
     """For each relationship of the star, the rows whose key is null or not in the dimension."""
+    star = star.narrowed({column for columns in RELATIONSHIPS.values() for column in columns}, Grain.DAY)
     dimensions = {
         "dim_enquiry": star.enquiries([ENQUIRY, *RELATIONSHIPS["dim_enquiry"]]),
         "dim_client": star.clients([CLIENT, *RELATIONSHIPS["dim_client"]]),

@@ -131,6 +131,7 @@ def rolling_served(star: Star) -> DataFrame:
     months until the next one, twelve at most, and visits can be counted before they are spread over
     those months. A client's window holds at most one row per calendar month.
     """
+    star = star.narrowed([CLIENT], Grain.MONTH)
     visits = star.facts([CLIENT, "action_date"], Grain.MONTH).dropna(subset="action_date")
     visits = visits.select(CLIENT, F.col("action_date").alias("visit")).distinct()
     next_visit = F.lead("visit").over(Window.partitionBy(CLIENT).orderBy("visit"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from casemart.functions.dates import Grain
 from casemart.measures import catalog
 from casemart.measures.report import evaluate
 from casemart.plans.columns import CLIENT, ENQUIRY
+from casemart.plans.flatten import TOTALS, fold_actions
 from casemart.plans.star import Star
 
 
@@ -39,20 +41,28 @@ def subtotals(star: Star, attributes: Sequence[str] = ("region", "enquiry_type")
 
     ``level`` has a bit for each key that is left out, the year's being the highest. Here a null key
     that is not left out is a value, so undated facts are in every total.
+
+    Facts are first reduced to one row per finest cell and client, and one per cell and enquiry. Only those
+    are repeated for each level, where counting rows then counts distinct clients and enquiries.
     """
+    keys = ["fy", *attributes]
     facts = star.facts([CLIENT, ENQUIRY, "action_date", *attributes], Grain.YEAR)
-    totals = {
-        "total_actions": F.sum("actions"),
-        "total_clients_served": F.count_distinct(CLIENT),
-        "total_enquiries": F.count_distinct(ENQUIRY),
-        "total_action_hours": F.coalesce(F.sum("minutes"), F.lit(0)) / 60,
-    }
+    units = facts.withColumn("fy", star.fiscal.year("action_date")).selectExpr(
+        *keys,
+        f"stack(2, true, {CLIENT}, actions, minutes, false, {ENQUIRY}, 0L, 0L) AS (is_client, id, actions, minutes)",
+    )
+    unit = ["is_client", "id"]
+    subsets = [[*kept, *unit] for size in range(len(keys) + 1) for kept in combinations(keys, size)]
+    level = F.shiftright(F.grouping_id(), len(unit)).cast("int").alias("level")
     return (
-        facts.withColumn("fy", star.fiscal.year("action_date"))
-        .cube("fy", *attributes)
+        fold_actions(units, [*keys, *unit])
+        .groupingSets(subsets, *keys, *unit)
+        .agg(level, *(F.sum(total).alias(total) for total in TOTALS))
+        .groupBy("level", *keys)
         .agg(
-            F.grouping_id().cast("int").alias("level"),
-            *(total.alias(name) for name, total in totals.items()),
+            F.sum("actions").alias("total_actions"),
+            F.count_if("is_client").alias("total_clients_served"),
+            F.count_if(~F.col("is_client")).alias("total_enquiries"),
+            (F.sum("minutes") / 60).alias("total_action_hours"),
         )
-        .select("level", "fy", *attributes, *totals)
     )

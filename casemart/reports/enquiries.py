@@ -11,13 +11,16 @@ from casemart.functions.dates import Grain
 from casemart.measures import catalog
 from casemart.measures.report import evaluate
 from casemart.operators.grouping import share_within
-from casemart.plans.columns import ENQUIRY
+from casemart.operators.sequences import neighbours
+from casemart.plans.columns import CLIENT, ENQUIRY, ENQUIRY_DATES
 from casemart.plans.staging import references_as_text
 from casemart.plans.star import Star
 from casemart.reports.layout import every_month, year_on_year
 
 _QUESTIONS = {"q1_answer": "q1", "q2_answer": "q2", "q3_answer": "q3"}
 _LONG_OPEN_DAYS = 180
+# Enquiries with one placeholder date may be many, so a day is split by ranges of ids too.
+_SECTION_ID_BITS = 20
 
 
 def new_by_month(star: Star) -> DataFrame:
@@ -69,6 +72,7 @@ def open_caseload_by_month(star: Star) -> DataFrame:
     An enquiry adds one to a backlog in the month it enters and takes one off in the month it leaves.
     The running sum is then over one row per calendar month, however long enquiries stay open.
     """
+    star = star.narrowed(ENQUIRY_DATES, Grain.YEAR)
     opened, closed = F.col("enquiry_date"), F.col("enquiry_closed_date")
     backlogs = {
         "open_at_month_end": opened,
@@ -131,3 +135,28 @@ def project_outcomes(star: Star) -> DataFrame:
         "clients",
         "total_action_hours",
     )
+
+
+def pathways(star: Star) -> DataFrame:
+    """How often, for how many clients and how soon an enquiry of one type is followed by one of another.
+
+    Each client's dated enquiries are taken in order of opening, then of id. A shared enquiry counts for
+    each of its clients. The walk-in client's enquiries are paired up a day at a time, not in one task.
+    """
+    held = [CLIENT, ENQUIRY, "enquiry_date", "enquiry_type"]
+    enquiries = star.facts(held).select(*held).dropna(subset="enquiry_date").distinct()
+    steps = neighbours(
+        enquiries.withColumn(ENQUIRY, F.col(ENQUIRY).cast("long")),
+        ["enquiry_type", "enquiry_date"],
+        by=[CLIENT],
+        section=F.struct("enquiry_date", F.shiftright(ENQUIRY, _SECTION_ID_BITS)),
+        order=[ENQUIRY],
+    )
+    types = F.col("earlier.enquiry_type").alias("from_type"), F.col("later.enquiry_type").alias("to_type")
+    counted = steps.groupBy(*types).agg(
+        F.count("*").alias("transitions"),
+        F.count_distinct(CLIENT).alias("clients"),
+        F.avg(F.datediff("later.enquiry_date", "earlier.enquiry_date")).alias("avg_days_between"),
+    )
+    share = share_within("transitions", "from_type").alias("pct_of_from_type")
+    return counted.select("from_type", "to_type", "transitions", "clients", share, "avg_days_between")

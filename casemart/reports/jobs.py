@@ -2,6 +2,7 @@
 
 ``folder`` holds either a published model, which is the quick way to run many reports, or raw
 extracts, from which each report derives only what it needs. ``source_dir`` must hold extracts.
+A model keeps the ``options`` that it was refreshed with.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from casemart.reports import (
     enquiries,
     estimates,
     quality,
+    renewals,
     yearly,
 )
 from casemart.sources.extracts import Extracts
@@ -48,9 +50,10 @@ def kpi_report(
     measures: Iterable[str] = tuple(catalog.STANDARD_MEASURES),
     by: Sequence[str] = ("fy",),
     where: Sequence[Condition] = (),
+    options: Options = DEFAULTS,
 ) -> DataFrame:
     """Any measures under any grouping and filters; by default all 101 by financial year."""
-    return evaluate(open_star(spark, folder), measures, by, where)
+    return evaluate(open_star(spark, folder, options), measures, by, where)
 
 
 def publish_annual_scorecard(
@@ -62,224 +65,248 @@ def publish_annual_scorecard(
     return store.publish("annual_scorecard", yearly.scorecard(open_star(spark, store.folder)))
 
 
-def clients_served_by_year(spark: SparkSession, folder: str) -> DataFrame:
+def clients_served_by_year(spark: SparkSession, folder: str, options: Options = DEFAULTS) -> DataFrame:
     """Clients served in each financial year, split into new and returning."""
-    return yearly.CLIENTS_SERVED.on(open_star(spark, folder))
+    return yearly.CLIENTS_SERVED.on(open_star(spark, folder, options))
 
 
-def client_gender_by_year(spark: SparkSession, folder: str) -> DataFrame:
+def client_gender_by_year(spark: SparkSession, folder: str, options: Options = DEFAULTS) -> DataFrame:
     """Female and male clients served, and newly served, in each year, with their shares."""
-    return yearly.CLIENT_GENDER.on(open_star(spark, folder))
+    return yearly.CLIENT_GENDER.on(open_star(spark, folder, options))
 
 
-def enquiry_volume_by_year(spark: SparkSession, folder: str) -> DataFrame:
+def enquiry_volume_by_year(spark: SparkSession, folder: str, options: Options = DEFAULTS) -> DataFrame:
     """Active, new and returning enquiries in each year, with rates per client and month."""
-    return yearly.ENQUIRY_VOLUME.on(open_star(spark, folder))
+    return yearly.ENQUIRY_VOLUME.on(open_star(spark, folder, options))
 
 
-def enquiry_status_by_year(spark: SparkSession, folder: str) -> DataFrame:
+def enquiry_status_by_year(spark: SparkSession, folder: str, options: Options = DEFAULTS) -> DataFrame:
     """Open and closed enquiries and the mean days to closure, each by its own date."""
-    return yearly.ENQUIRY_STATUS.on(open_star(spark, folder))
+    return yearly.ENQUIRY_STATUS.on(open_star(spark, folder, options))
 
 
-def iaa_work_by_year(spark: SparkSession, folder: str) -> DataFrame:
+def iaa_work_by_year(spark: SparkSession, folder: str, options: Options = DEFAULTS) -> DataFrame:
     """How much of each year's enquiries and actions is regulated immigration advice."""
-    return yearly.REGULATED_WORK.on(open_star(spark, folder))
+    return yearly.REGULATED_WORK.on(open_star(spark, folder, options))
 
 
-def action_volume_by_year(spark: SparkSession, folder: str) -> DataFrame:
+def action_volume_by_year(spark: SparkSession, folder: str, options: Options = DEFAULTS) -> DataFrame:
     """Actions and hours in each year, with rates per action, month, enquiry and client."""
-    return yearly.ACTION_VOLUME.on(open_star(spark, folder))
+    return yearly.ACTION_VOLUME.on(open_star(spark, folder, options))
 
 
-def staff_averages_by_year(spark: SparkSession, folder: str) -> DataFrame:
+def staff_averages_by_year(spark: SparkSession, folder: str, options: Options = DEFAULTS) -> DataFrame:
     """Headcount, each year's workload per head, and the closures that name nobody."""
-    return yearly.STAFF_AVERAGES.on(open_star(spark, folder))
+    return yearly.STAFF_AVERAGES.on(open_star(spark, folder, options))
 
 
-def client_growth_by_month(spark: SparkSession, folder: str) -> DataFrame:
+def client_growth_by_month(spark: SparkSession, folder: str, options: Options = DEFAULTS) -> DataFrame:
     """Served, new and returning clients against the same month a year earlier."""
-    return clients.growth_by_month(open_star(spark, folder))
+    return clients.growth_by_month(open_star(spark, folder, options))
 
 
-def client_share_by_demographic(spark: SparkSession, folder: str) -> DataFrame:
+def client_share_by_demographic(spark: SparkSession, folder: str, options: Options = DEFAULTS) -> DataFrame:
     """Each year's clients on all 13 demographic fields, as counts and shares."""
-    return clients.share_by_demographic(open_star(spark, folder))
+    return clients.share_by_demographic(open_star(spark, folder, options))
 
 
-def client_inclusion_by_year(spark: SparkSession, folder: str) -> DataFrame:
+def client_inclusion_by_year(spark: SparkSession, folder: str, options: Options = DEFAULTS) -> DataFrame:
     """Clients with a disability, of the global majority, or without recourse to public funds."""
-    return clients.inclusion_by_year(open_star(spark, folder))
+    return clients.inclusion_by_year(open_star(spark, folder, options))
 
 
-def client_diversity_by_authority(spark: SparkSession, folder: str) -> DataFrame:
+def client_diversity_by_authority(spark: SparkSession, folder: str, options: Options = DEFAULTS) -> DataFrame:
     """Distinct nationalities, religions and languages per local authority and overall."""
-    return clients.diversity_by_authority(open_star(spark, folder))
+    return clients.diversity_by_authority(open_star(spark, folder, options))
 
 
 def service_area_by_year(
-    spark: SparkSession, folder: str, region: str = catalog.SERVICE_AREA
+    spark: SparkSession, folder: str, region: str = catalog.SERVICE_AREA, options: Options = DEFAULTS
 ) -> DataFrame:
     """Each year's clients, enquiries and actions inside and outside the service area."""
-    return clients.service_area_by_year(open_star(spark, folder), region)
+    return clients.service_area_by_year(open_star(spark, folder, options), region)
 
 
-def clients_by_local_authority(spark: SparkSession, folder: str) -> DataFrame:
+def clients_by_local_authority(spark: SparkSession, folder: str, options: Options = DEFAULTS) -> DataFrame:
     """Where each year's clients live, with each authority's share of its region and of all."""
-    return clients.by_local_authority(open_star(spark, folder))
+    return clients.by_local_authority(open_star(spark, folder, options))
 
 
 def clients_by_age_band(
-    spark: SparkSession, folder: str, edges: Sequence[int] = AGE_BAND_EDGES
+    spark: SparkSession, folder: str, edges: Sequence[int] = AGE_BAND_EDGES, options: Options = DEFAULTS
 ) -> DataFrame:
     """Each year's clients by their age at its end."""
-    return clients.by_age_band(open_star(spark, folder), edges)
+    return clients.by_age_band(open_star(spark, folder, options), edges)
 
 
-def households_served_by_year(spark: SparkSession, folder: str) -> DataFrame:
+def households_served_by_year(spark: SparkSession, folder: str, options: Options = DEFAULTS) -> DataFrame:
     """Households reached in each year, and the clients whose household is unknown."""
-    return clients.households_by_year(open_star(spark, folder))
+    return clients.households_by_year(open_star(spark, folder, options))
 
 
-def rolling_clients_served(spark: SparkSession, folder: str) -> DataFrame:
+def rolling_clients_served(spark: SparkSession, folder: str, options: Options = DEFAULTS) -> DataFrame:
     """Distinct clients per month, over the year to date and over the last twelve months."""
-    return clients.rolling_served(open_star(spark, folder))
+    return clients.rolling_served(open_star(spark, folder, options))
 
 
-def client_retention_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+def client_retention_cohorts(spark: SparkSession, folder: str, options: Options = DEFAULTS) -> DataFrame:
     """How many of each year's newly registered clients return in later years."""
-    return clients.retention_cohorts(open_star(spark, folder))
+    return clients.retention_cohorts(open_star(spark, folder, options))
 
 
-def new_enquiries_by_month(spark: SparkSession, folder: str) -> DataFrame:
+def new_enquiries_by_month(spark: SparkSession, folder: str, options: Options = DEFAULTS) -> DataFrame:
     """The seasonality of demand: each month's new enquiries and its share of the year."""
-    return enquiries.new_by_month(open_star(spark, folder))
+    return enquiries.new_by_month(open_star(spark, folder, options))
 
 
-def enquiries_by_type(spark: SparkSession, folder: str) -> DataFrame:
+def enquiries_by_type(spark: SparkSession, folder: str, options: Options = DEFAULTS) -> DataFrame:
     """Each year's active and new enquiries by type, with each type's shares."""
-    return enquiries.by_type(open_star(spark, folder))
+    return enquiries.by_type(open_star(spark, folder, options))
 
 
-def active_enquiries_by_answer(spark: SparkSession, folder: str) -> DataFrame:
+def active_enquiries_by_answer(spark: SparkSession, folder: str, options: Options = DEFAULTS) -> DataFrame:
     """Each year's active caseload by the answers to the three intake questions."""
-    return enquiries.active_by_answer(open_star(spark, folder))
+    return enquiries.active_by_answer(open_star(spark, folder, options))
 
 
-def enquiry_growth_by_quarter(spark: SparkSession, folder: str) -> DataFrame:
+def enquiry_growth_by_quarter(spark: SparkSession, folder: str, options: Options = DEFAULTS) -> DataFrame:
     """Active, new and returning enquiries against the same quarter a year earlier."""
-    return enquiries.growth_by_quarter(open_star(spark, folder))
+    return enquiries.growth_by_quarter(open_star(spark, folder, options))
 
 
-def closure_time_bands(spark: SparkSession, folder: str) -> DataFrame:
+def closure_time_bands(spark: SparkSession, folder: str, options: Options = DEFAULTS) -> DataFrame:
     """How long each type of enquiry takes to close, in five ordered bands."""
-    return enquiries.closure_bands(open_star(spark, folder))
+    return enquiries.closure_bands(open_star(spark, folder, options))
 
 
-def open_caseload_by_month(spark: SparkSession, folder: str) -> DataFrame:
+def open_caseload_by_month(spark: SparkSession, folder: str, options: Options = DEFAULTS) -> DataFrame:
     """The backlog over time: enquiries opened, closed and still open at each month's end."""
-    return enquiries.open_caseload_by_month(open_star(spark, folder))
+    return enquiries.open_caseload_by_month(open_star(spark, folder, options))
 
 
 def overdue_enquiries(
-    spark: SparkSession, folder: str, report_day: date = REPORT_DAY, idle_days: int = 90
+    spark: SparkSession,
+    folder: str,
+    report_day: date = REPORT_DAY,
+    idle_days: int = 90,
+    options: Options = DEFAULTS,
 ) -> DataFrame:
     """The supervisors' worklist: open enquiries past their deadline or gone quiet."""
-    return enquiries.overdue(open_star(spark, folder), report_day, idle_days)
+    return enquiries.overdue(open_star(spark, folder, options), report_day, idle_days)
 
 
-def project_outcomes_by_year(spark: SparkSession, folder: str) -> DataFrame:
+def project_outcomes_by_year(spark: SparkSession, folder: str, options: Options = DEFAULTS) -> DataFrame:
     """The funders' report: outcomes of each project's closed enquiries, with clients and hours."""
-    return enquiries.project_outcomes(open_star(spark, folder))
+    return enquiries.project_outcomes(open_star(spark, folder, options))
+
 
+def enquiry_pathways(spark: SparkSession, folder: str, options: Options = DEFAULTS) -> DataFrame:
+    """Which type of enquiry leads to which for the same client, and how soon."""
+    return enquiries.pathways(open_star(spark, folder, options))
 
-def referral_rates_by_site(spark: SparkSession, folder: str) -> DataFrame:
+
+def expiring_statuses(
+    spark: SparkSession,
+    source_dir: str,
+    report_day: date = REPORT_DAY,
+    notice_days: int = 180,
+    options: Options = DEFAULTS,
+) -> DataFrame:
+    """The advisers' renewal worklist: clients whose immigration status runs out soon."""
+    return renewals.expiring_statuses(SourceStar.from_folder(spark, source_dir, options), report_day, notice_days)
+
+
+def referral_rates_by_site(spark: SparkSession, folder: str, options: Options = DEFAULTS) -> DataFrame:
     """How often each office refers or signposts clients to other agencies."""
-    return actions.referral_rates_by_site(open_star(spark, folder))
+    return actions.referral_rates_by_site(open_star(spark, folder, options))
 
 
-def actions_by_type(spark: SparkSession, folder: str) -> DataFrame:
+def actions_by_type(spark: SparkSession, folder: str, options: Options = DEFAULTS) -> DataFrame:
     """Each year's mix of contact channels, by actions and hours."""
-    return actions.by_type(open_star(spark, folder))
+    return actions.by_type(open_star(spark, folder, options))
 
 
 def action_share_of_selection(
-    spark: SparkSession, folder: str, where: Sequence[Condition] = MAIN_CHANNELS_FIRST_HALF
+    spark: SparkSession,
+    folder: str,
+    where: Sequence[Condition] = MAIN_CHANNELS_FIRST_HALF,
+    options: Options = DEFAULTS,
 ) -> DataFrame:
     """Each office and quarter's share of the selected actions, and its monthly rate."""
-    return actions.share_of_selection(open_star(spark, folder), where)
+    return actions.share_of_selection(open_star(spark, folder, options), where)
 
 
-def action_growth_by_week(spark: SparkSession, folder: str) -> DataFrame:
+def action_growth_by_week(spark: SparkSession, folder: str, options: Options = DEFAULTS) -> DataFrame:
     """Each week's actions against the same calendar days a year earlier."""
-    return actions.growth_by_week(open_star(spark, folder))
+    return actions.growth_by_week(open_star(spark, folder, options))
 
 
-def top_outbound_agencies(spark: SparkSession, source_dir: str, places: int = 10) -> DataFrame:
+def top_outbound_agencies(
+    spark: SparkSession, folder: str, places: int = 10, options: Options = DEFAULTS
+) -> DataFrame:
     """The agencies that receive the most referrals, and the most signposts, in each year."""
-    star = SourceStar.from_folder(spark, source_dir)
-    return actions.top_agencies(star, star.conformer.rules, places)
+    return actions.top_agencies(open_star(spark, folder, options), places)
 
 
-def staff_workload(spark: SparkSession, folder: str) -> DataFrame:
+def staff_workload(spark: SparkSession, folder: str, options: Options = DEFAULTS) -> DataFrame:
     """Each person's yearly workload as actor, owner, creator and closer."""
-    return actions.staff_workload(open_star(spark, folder))
+    return actions.staff_workload(open_star(spark, folder, options))
 
 
-def client_dq_summary(spark: SparkSession, folder: str) -> DataFrame:
+def client_dq_summary(spark: SparkSession, folder: str, options: Options = DEFAULTS) -> DataFrame:
     """How many client records have a missing or an invalid demographic field."""
-    return quality.client_summary(open_star(spark, folder))
+    return quality.client_summary(open_star(spark, folder, options))
 
 
-def postcode_dq_summary(spark: SparkSession, folder: str) -> DataFrame:
+def postcode_dq_summary(spark: SparkSession, folder: str, options: Options = DEFAULTS) -> DataFrame:
     """The quality of postcodes, counted by distinct typed value rather than by client."""
-    return quality.postcode_summary(open_star(spark, folder))
+    return quality.postcode_summary(open_star(spark, folder, options))
 
 
-def dq_errors_by_staff(spark: SparkSession, folder: str) -> DataFrame:
+def dq_errors_by_staff(spark: SparkSession, folder: str, options: Options = DEFAULTS) -> DataFrame:
     """Demographic and postcode errors by the person who registered the client."""
-    return quality.errors_by_staff(open_star(spark, folder))
+    return quality.errors_by_staff(open_star(spark, folder, options))
 
 
-def dq_by_field_and_era(spark: SparkSession, folder: str) -> DataFrame:
+def dq_by_field_and_era(spark: SparkSession, folder: str, options: Options = DEFAULTS) -> DataFrame:
     """Each field's clean, missing, invalid and unmapped values, by how records were entered."""
-    return quality.by_field_and_era(open_star(spark, folder))
+    return quality.by_field_and_era(open_star(spark, folder, options))
 
 
-def clients_needing_correction(spark: SparkSession, folder: str) -> DataFrame:
+def clients_needing_correction(spark: SparkSession, folder: str, options: Options = DEFAULTS) -> DataFrame:
     """The client records to correct, with the fields at fault and who registered them."""
-    return quality.needing_correction(open_star(spark, folder))
+    return quality.needing_correction(open_star(spark, folder, options))
 
 
 def sliced_kpi_report(
-    spark: SparkSession, folder: str, where: Sequence[Condition] = WOMEN_IN_2024
+    spark: SparkSession, folder: str, where: Sequence[Condition] = WOMEN_IN_2024, options: Options = DEFAULTS
 ) -> DataFrame:
     """One dashboard page by region and enquiry type, each measure reached by its own slicers."""
-    return dashboards.overview_page(open_star(spark, folder), where)
+    return dashboards.overview_page(open_star(spark, folder, options), where)
 
 
-def kpi_subtotals(spark: SparkSession, folder: str) -> DataFrame:
+def kpi_subtotals(spark: SparkSession, folder: str, options: Options = DEFAULTS) -> DataFrame:
     """Exact totals for every combination of year, region and enquiry type, with subtotals."""
-    return dashboards.subtotals(open_star(spark, folder))
+    return dashboards.subtotals(open_star(spark, folder, options))
 
 
 def approx_clients_served(
-    spark: SparkSession, folder: str, output_dir: str | None = None
+    spark: SparkSession, folder: str, output_dir: str | None = None, options: Options = DEFAULTS
 ) -> DataFrame:
     """Store a sketch of clients per month and office, and estimate every level from those."""
-    sketches = estimates.monthly_client_sketches(open_star(spark, folder))
+    sketches = estimates.monthly_client_sketches(open_star(spark, folder, options))
     stored = Store(spark, output_dir).publish("monthly_client_sketches", sketches)
     return estimates.clients_from_sketches(stored)
 
 
-def approx_closure_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+def approx_closure_percentiles(spark: SparkSession, folder: str, options: Options = DEFAULTS) -> DataFrame:
     """The median and the slow tail of days to closure for each enquiry type."""
-    return estimates.closure_percentiles(open_star(spark, folder))
+    return estimates.closure_percentiles(open_star(spark, folder, options))
 
 
-def model_integrity_check(spark: SparkSession, folder: str) -> DataFrame:
+def model_integrity_check(spark: SparkSession, folder: str, options: Options = DEFAULTS) -> DataFrame:
     """Null and dangling keys in each of the 13 relationships of the star."""
-    return audits.check_relationships(open_star(spark, folder))
+    return audits.check_relationships(open_star(spark, folder, options))
 
 
 def contact_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -297,9 +324,10 @@ def timeline_anomalies(
     folder: str,
     records_begin: date = RECORDS_BEGIN,
     report_day: date = REPORT_DAY,
+    options: Options = DEFAULTS,
 ) -> DataFrame:
     """Actions with no date, an impossible one, or one outside the life of their enquiry."""
-    return audits.timeline_anomalies(open_star(spark, folder), records_begin, report_day)
+    return audits.timeline_anomalies(open_star(spark, folder, options), records_begin, report_day)
 
 
 def double_saved_contacts(

@@ -4,34 +4,40 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from casemart.parallel import for_each
 from casemart.sources.schemas import SourceTable
-from casemart.storage.store import Draft, Store
+from casemart.storage.files import literal_path
+from casemart.storage.store import Draft, Store, no_rows
 
 FILES_PER_BATCH = 1000
 
+_FILE = "_arrived_in"
+
 
 def read_arrivals(
     spark: SparkSession, folder: str, table: SourceTable, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Stream the Parquet files that appear in a folder, against the table's declared schema."""
     reader = spark.readStream.schema(table.ddl).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(str(folder))
+    return reader.parquet(str(folder)).withColumn(_FILE, F.col("_metadata.file_path"))
 
 
 @dataclass(frozen=True)
 class Feed:
-    """A stored table, and how a batch of arriving rows changes it.
+    """A stored table, and how a batch of arriving ``source`` rows changes it.
 
     A batch's changes are published together with its number. Spark repeats a batch that it did not
     see finish, and the number tells whether it had been applied all the same.
     """
 
     table: str
+    source: SourceTable
     apply: Callable[[Draft, DataFrame], None]
 
     def start(self, arrivals: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
@@ -49,7 +55,7 @@ class Feed:
         self.start(arrivals, store).awaitTermination()
         if not store.current().has(self.table):
             with store.publishing() as draft:
-                self.apply(draft, _no_rows_like(arrivals))
+                self.apply(draft, no_rows(arrivals.sparkSession, arrivals.schema))
         return store.read(self.table)
 
     def _deliver(self, store: Store, rows: DataFrame, number: int) -> None:
@@ -58,11 +64,14 @@ class Feed:
         if fed_by != stream:
             raise RuntimeError(f"the progress of {self.table} is lost; feed a new folder instead")
         if number > last:
+            self._check_files(rows)
             with store.publishing() as draft:
                 self.apply(draft, rows)
                 draft.notes.setdefault("batches", {})[self.table] = (stream, number)
 
-
-def _no_rows_like(rows: DataFrame) -> DataFrame:
-    columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in rows.schema)
-    return rows.sparkSession.range(0).select(*columns)
+    def _check_files(self, rows: DataFrame) -> None:
+        """Check the columns of each file of a batch, since the declared schema reads absent ones as null."""
+        if _FILE in rows.columns:
+            spark = rows.sparkSession
+            files = [literal_path(unquote(file)) for (file,) in rows.select(_FILE).distinct().collect()]
+            for_each(spark, lambda file: self.source.require_columns(spark.read.parquet(file)), files)

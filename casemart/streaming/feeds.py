@@ -20,7 +20,8 @@ from casemart.plans.refresh import append_facts
 from casemart.plans.staging import stage
 from casemart.plans.star import SourceStar
 from casemart.sources.extracts import Extracts
-from casemart.storage.store import Draft
+from casemart.sources.schemas import CLIENT_ATTRIBUTES, CONTACTS
+from casemart.storage.store import Draft, Partition
 from casemart.storage.workspace import materialize
 from casemart.streaming.delivery import Feed
 from casemart.streaming.totals import accumulate, tally
@@ -34,14 +35,17 @@ def fact_feed(spark: SparkSession, extracts: Extracts, options: Options = DEFAUL
     parties = materialize(SourceStar(spark, extracts, options).parties(), "parties")
 
     def apply(draft: Draft, contacts: DataFrame) -> None:
+        if draft.has("dim_enquiry"):
+            raise ValueError("a feed would leave the model's dimensions behind; give it a folder of its own")
         star = SourceStar(spark, extracts.replacing(contacts=contacts), options)
-        append_facts(draft, star.fact_table(parties=parties), star.fiscal)
+        append_facts(draft, star.fact_table(parties=parties), options)
 
-    return Feed("fact_actions", apply)
+    return Feed("fact_actions", CONTACTS, apply)
 
 
-def monthly_activity_feed(extracts: Extracts) -> Feed:
+def monthly_activity_feed(extracts: Extracts, options: Options = DEFAULTS) -> Feed:
     """Keep each month's actions, minutes, clients and enquiries current from arriving contacts."""
+    extracts = flatten.with_chosen_links(extracts, options)
     parties = splittable_join(
         records.linked_clients(extracts), records.enquiry_records(extracts), ENQUIRY
     )
@@ -61,19 +65,21 @@ def monthly_activity_feed(extracts: Extracts) -> Feed:
             distinct={"total_clients_served": CLIENT, "total_enquiries": ENQUIRY},
         )
 
-    return Feed("monthly_activity", apply)
+    return Feed("monthly_activity", CONTACTS, apply)
 
 
-def enquiry_activity_feed(extracts: Extracts) -> Feed:
+def enquiry_activity_feed(extracts: Extracts, options: Options = DEFAULTS) -> Feed:
     """Keep each enquiry's last action, deadline, minutes and newest notes current."""
+    extracts = flatten.with_chosen_links(extracts, options)
     linked_cases = records.enquiry_records(extracts).join(flatten.link_counts(extracts), ENQUIRY)
     counts = materialize(linked_cases.drop(CLIENT), "link-counts")
 
     def apply(draft: Draft, contacts: DataFrame) -> None:
         changes = flatten.activity_over_links(extracts.replacing(contacts=contacts), counts)
-        accumulate(draft, "enquiry_activity", changes, [ENQUIRY], flatten.combine_activity)
+        by_id = Partition(ENQUIRY, options.ids_per_folder)
+        accumulate(draft, "enquiry_activity", changes, [ENQUIRY], flatten.combine_activity, by_id)
 
-    return Feed("enquiry_activity", apply)
+    return Feed("enquiry_activity", CONTACTS, apply)
 
 
 def review_queue_feed(extracts: Extracts, options: Options = DEFAULTS) -> Feed:
@@ -85,14 +91,14 @@ def review_queue_feed(extracts: Extracts, options: Options = DEFAULTS) -> Feed:
     def apply(draft: Draft, attributes: DataFrame) -> None:
         arrived = records.client_attributes(extracts.replacing(client_attributes=attributes))
         entries = arrived.select(CLIENT, field.alias("field"), tidy("value").alias("raw"))
-        unlisted = rules.unlisted(entries.dropna(subset="field"), _WATCHED_FIELDS)
+        cleaned = rules.clean_entries(entries.dropna(subset="field"), _WATCHED_FIELDS)
         tally(
             draft,
             "arriving_review_queue",
-            unlisted.groupBy("field", "raw", CLIENT).count(),
+            cleaned.where("clean IS NULL").groupBy("field", "raw", CLIENT).count(),
             keys=["field", "raw"],
             sums={"entries": "count"},
             distinct={"clients": CLIENT},
         )
 
-    return Feed("arriving_review_queue", apply)
+    return Feed("arriving_review_queue", CLIENT_ATTRIBUTES, apply)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from casemart.options import DEFAULTS, Options
 from casemart.sources.extracts import Extracts
 from casemart.sources.schemas import CLIENT_ATTRIBUTES, CONTACTS
 from casemart.storage.store import Store
@@ -22,10 +23,11 @@ def stream_fact_actions(
     arrivals_dir: str,
     output_dir: str,
     files_per_batch: int = FILES_PER_BATCH,
+    options: Options = DEFAULTS,
 ) -> DataFrame:
     """Append arriving contacts to the stored fact table, each exactly once."""
     contacts = read_arrivals(spark, arrivals_dir, CONTACTS, files_per_batch)
-    feed = feeds.fact_feed(spark, Extracts.from_folder(spark, source_dir))
+    feed = feeds.fact_feed(spark, Extracts.from_folder(spark, source_dir), options)
     return feed.catch_up(contacts, Store(spark, output_dir)).drop("fy")
 
 
@@ -35,10 +37,11 @@ def stream_monthly_activity(
     arrivals_dir: str,
     output_dir: str,
     files_per_batch: int = FILES_PER_BATCH,
+    options: Options = DEFAULTS,
 ) -> DataFrame:
     """Update monthly totals from arriving contacts, correcting old months for late ones."""
     contacts = read_arrivals(spark, arrivals_dir, CONTACTS, files_per_batch)
-    feed = feeds.monthly_activity_feed(Extracts.from_folder(spark, source_dir))
+    feed = feeds.monthly_activity_feed(Extracts.from_folder(spark, source_dir), options)
     return feed.catch_up(contacts, Store(spark, output_dir))
 
 
@@ -48,10 +51,11 @@ def stream_enquiry_activity(
     arrivals_dir: str,
     output_dir: str,
     files_per_batch: int = FILES_PER_BATCH,
+    options: Options = DEFAULTS,
 ) -> DataFrame:
     """Update each enquiry's activity from contacts that arrive in any order."""
     contacts = read_arrivals(spark, arrivals_dir, CONTACTS, files_per_batch)
-    feed = feeds.enquiry_activity_feed(Extracts.from_folder(spark, source_dir))
+    feed = feeds.enquiry_activity_feed(Extracts.from_folder(spark, source_dir), options)
     return feed.catch_up(contacts, Store(spark, output_dir))
 
 
@@ -61,8 +65,9 @@ def stream_unmapped_variants(
     arrivals_dir: str,
     output_dir: str,
     files_per_batch: int = FILES_PER_BATCH,
+    options: Options = DEFAULTS,
 ) -> DataFrame:
     """Update the running review queue from arriving client attributes."""
     attributes = read_arrivals(spark, arrivals_dir, CLIENT_ATTRIBUTES, files_per_batch)
-    feed = feeds.review_queue_feed(Extracts.from_folder(spark, source_dir))
+    feed = feeds.review_queue_feed(Extracts.from_folder(spark, source_dir), options)
     return feed.catch_up(attributes, Store(spark, output_dir))

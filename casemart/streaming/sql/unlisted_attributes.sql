@@ -14,8 +14,10 @@ WHERE name IN ('nationality', 'ethnic origin', 'spoken language', 'employment st
     AND match_key <> ''
     AND NOT (field = 'employment_status' AND match_key = 'none')
     AND NOT EXISTS (
-        SELECT 1 FROM lookup_values
-        WHERE is_active AND list_name = field
-            AND (kind = 'label' AND entry = raw OR kind = 'variant' AND entry = match_key)
+        SELECT 1 FROM lookup_values WHERE is_active AND list_name = field AND kind = 'label' AND entry = raw
     )
+    AND (
+        SELECT first(target ORDER BY entry_id) FROM lookup_values
+        WHERE is_active AND list_name = field AND kind = 'variant' AND entry = match_key
+    ) IS NULL
 GROUP BY ALL

@@ -1,4 +1,4 @@
-"""Folding a batch into stored running totals, touching only the keys that it holds."""
+"""Folding a batch into stored running totals, reading and writing only the partitions of its keys."""
 
 from __future__ import annotations
 
@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casemart.operators.grouping import union_all
-from casemart.operators.joins import splittable_join
-from casemart.storage.store import Draft
+from casemart.storage.store import Draft, Partition
 
 
 def accumulate(
@@ -19,14 +18,15 @@ def accumulate(
     changes: DataFrame,
     keys: Sequence[str],
     combine: Callable[[DataFrame], DataFrame],
+    partition: Partition,
 ) -> None:
     """Upsert ``changes``, one row per key. ``combine`` makes one row of a key's old and new row."""
     if not draft.has(table):
-        draft.replace(table, changes)
+        draft.replace(table, changes, [partition])
         return
     with _cached(changes):
         changed = changes.select(*keys)
-        earlier = splittable_join(draft.read(table), changed, keys, "left_semi", nulls_match=True)
+        earlier = _matching(draft.read_near(table, changed), changed, "left_semi")
         draft.merge(table, combine(earlier.unionByName(changes)), changed)
 
 
@@ -42,8 +42,9 @@ def tally(
 
     The values already counted under each key are kept as rows of a second table. A distinct count
     grows by the batch's values that are not among them, so no key's values are gathered in one place.
+    Both tables are partitioned by the first key.
     """
-    counted_table = f"{table}_counted"
+    counted_table, partition = f"{table}_counted", Partition(keys[0])
 
     def add_up(parts: DataFrame) -> DataFrame:
         totals = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in (*sums, *distinct))
@@ -53,18 +54,21 @@ def tally(
         values = [F.col(column).alias(name) for name, column in distinct.items()]
         unseen = rows.unpivot(list(keys), values, "counter", "value").distinct()
         if draft.has(counted_table):
-            unseen = _without(unseen, draft.read(counted_table))
-        newly_counted = draft.append(counted_table, unseen)
+            # By this route the stored values need not be shuffled if the batch is small.
+            seen = _matching(draft.read_near(counted_table, rows), unseen, "left_semi")
+            unseen = _matching(unseen, seen, "left_anti")
+        newly_counted = draft.append(counted_table, unseen, [partition])
         steps = [(F.col("counter") == name).cast("long").alias(name) for name in distinct]
         amounts = [F.col(column).alias(name) for name, column in sums.items()]
         changes = union_all([rows.select(*keys, *amounts), newly_counted.select(*keys, *steps)])
-        accumulate(draft, table, add_up(changes), keys, add_up)
+        accumulate(draft, table, add_up(changes), keys, add_up, partition)
 
 
-def _without(few: DataFrame, many: DataFrame) -> DataFrame:
-    """The rows of ``few`` not in ``many``, by a route on which ``many`` need not be shuffled."""
-    shared = splittable_join(many, few, few.columns, "left_semi", nulls_match=True)
-    return splittable_join(few, shared, few.columns, "left_anti", nulls_match=True)
+def _matching(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """A plain semi or anti join, with null as a value. No key repeats in ``rows``, so none is hot."""
+    renamed = {name: f"_key_{name}" for name in keys.columns}
+    same = [F.col(ours).eqNullSafe(F.col(theirs)) for ours, theirs in renamed.items()]
+    return rows.join(keys.withColumnsRenamed(renamed), same, how)
 
 
 @contextmanager
