@@ -120,6 +120,7 @@ RESPONSES = [
     ("B11AA", reply("Midtown", 'Café "Quarter"', "West Midlands"), "2021-01-01"),
     ("B11AA", reply("Cut", "Off", "London")[:-1], "2022-01-01"),
     ("B11AA", reply("Trailing", "Junk", "London") + "]", "2023-01-01"),
+    ("B11AA", reply("Forged", "End", "London") + ',{"end":true}] junk', "2024-01-01"),
     ("B10AA", reply("Midtown", None, "West Midlands"), "2021-01-01"),
     ("B10AA", reply("Newtown", None, "West Midlands"), "2021-01-01"),
     ("LS10AB", reply("Northtown", "East", "Yorkshire"), "2021-01-01"),
@@ -204,3 +205,15 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         name: [dict(zip(SOURCE_TABLES[name].columns, row, strict=True)) for row in table]
         for name, table in rows.items()
     }
+
+
+def tables_before(cutoff: str) -> dict[str, list[dict]]:
+    """The awkward tables without the contacts and deletions from a day on."""
+    tables = awkward_tables()
+    tables["contacts"] = [row for row in tables["contacts"] if (row["action_date"] or "") < cutoff]
+    for name in ("contacts", "cases", "case_client_link", "crm_clients"):
+        marker = SOURCE_TABLES[name].deleted_at
+        for row in tables[name]:
+            if (row[marker] or "") >= cutoff:
+                row[marker] = None
+    return tables

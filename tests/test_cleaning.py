@@ -106,7 +106,7 @@ def test_joining_a_value_map_back_equals_cleaning_every_row(extracts):
     contacts = extracts.live_rows("contacts").select("action_case_id", "action_type")
     rules = RuleBook(extracts.live_rows("lookup_values"))
     value_map = rules.clean_entries(distinct_entries(contacts, ["action_type"]), ["action_type"])
-    joined = apply_value_map(contacts, "action_type", value_map).select("action_case_id", "clean")
+    joined = apply_value_map(contacts, ["action_type"], value_map)
     assert tuples(joined) == tuples(rules.clean_columns(contacts, ["action_type"]))
     assert joined.count() == contacts.count()
 

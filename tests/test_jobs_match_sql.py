@@ -5,17 +5,32 @@ from __future__ import annotations
 import inspect
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from casemart import refresh_model, sql_specs
 from casemart.cli import JOBS
 from casemart.plans.columns import DIMENSION_KEYS
 from casemart.storage.store import Store
-from tests.support import SqlAnswers, assert_same_rows, run_scalably, write_extracts
+from tests.support import SqlAnswers, assert_same_rows, assert_scalable, run_scalably, write_extracts
 
 STATED = [name for name in JOBS if name in sql_specs.statements()]
 ON_A_MODEL = [name for name in STATED if "folder" in inspect.signature(JOBS[name]).parameters]
 
 
+@pytest.fixture(scope="module", autouse=True)
+def checked_writes():
+    """Check the plan of all that a job stores on its way. Its result may be no more than a scan of that."""
+    write = DataFrameWriter.parquet
+
+    def check_first(writer, *arguments):
+        assert_scalable(writer._df)
+        write(writer, *arguments)
+
+    with pytest.MonkeyPatch.context() as patched:
+        patched.setattr(DataFrameWriter, "parquet", check_first)
+        yield
+
+
 @pytest.mark.parametrize("name", STATED)
 def test_job_on_awkward_extracts(spark, awkward, awkward_sql, computed, name):
     result = computed(lambda name: run_scalably(JOBS[name](spark, awkward)))

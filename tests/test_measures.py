@@ -147,6 +147,30 @@ def test_a_new_measure_can_be_put_together(star, tables):
     assert per_office == len(tables["fact_actions"]) / count
 
 
+@pytest.mark.parametrize("stored", [False, True])
+def test_a_new_measure_sees_the_day_of_each_action(spark, sample, sample_model, sample_sql, stored):
+    measures = {
+        "in_june": catalog.actions.narrowed(between("action_date", date(2024, 6, 1), date(2024, 6, 30))),
+        "working_days": over_facts("count(DISTINCT action_date)", "action_date"),
+        "actions": catalog.actions,
+    }
+    expected = """
+        SELECT fy, count(*) FILTER (action_date BETWEEN '2024-06-01' AND '2024-06-30') AS in_june,
+            count(DISTINCT action_date) AS working_days, count(*) AS actions
+        FROM dated_facts GROUP BY fy"""
+    report = evaluate(open_star(spark, sample_model if stored else sample), measures, ["fy"])
+    assert_same_rows(report, sample_sql.query(expected))
+
+
+def test_a_report_can_be_grouped_by_cleaned_agency(star, awkward_sql):
+    expected = """
+        SELECT clean AS clean_referral_agency, referral_agency, count(*) AS total_actions
+        FROM fact_actions LEFT JOIN clean_agencies ON field = 'referral_agency' AND raw = referral_agency
+        GROUP BY ALL"""
+    report = evaluate(star, ["total_actions"], ["clean_referral_agency", "referral_agency"])
+    assert_same_rows(report, awkward_sql.query(expected))
+
+
 def test_unknown_names_are_refused(star):
     with pytest.raises(ValueError, match="no measure named .*happiness"):
         evaluate(star, ["happiness"])

@@ -9,13 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from casemart import Extracts, Options, SourceStar, Store, between, evaluate, open_star
+from casemart.cli import JOBS
 from casemart.operators.checks import DataCheckError
 from casemart.plans import flatten, jobs, refresh
 from casemart.plans.columns import FLAT_COLUMNS
 from casemart.reports.jobs import clients_served_by_year
-from casemart.sources.schemas import SOURCE_TABLES
-from tests.awkward_extracts import awkward_tables
-from tests.support import assert_same_rows, keyed, physical_plan, tuples, write_extracts
+from tests.awkward_extracts import tables_before
+from tests.support import assert_same_rows, keyed, physical_plan, scans, tuples, write_extracts
 
 
 @pytest.fixture
@@ -57,7 +57,30 @@ def test_a_report_opens_only_the_tables_and_columns_that_it_needs(spark, sample,
     plan = physical_plan(clients_served_by_year(spark, sample))
     assert plan.count("FileScan") == 4
     assert "action_notes" not in plan
-    assert "PushedFilters: [IsNotNull(action_date), IsNull(action_deleted_at)]" in plan
+    assert "PushedFilters: [IsNotNull(action_date), IsNull(action_deleted_at), IsNotNull(action_case_id)]" in plan
+
+
+def test_a_filter_on_an_enquiry_reaches_every_scan_of_the_contacts(spark, sample, configure):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    one_case = jobs.flatten_interactions(spark, sample).where("enquiry_reference = 5")
+    found = scans([one_case], "contacts.parquet")
+    assert found and all("EqualTo(action_case_id,5)" in scan for scan in found)
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["staff_workload", "model_integrity_check", "enquiry_growth_by_quarter", "action_volume_by_year", "kpi_report"],
+)
+def test_a_report_scans_the_contacts_once(spark, family_case, configure, written, name):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    result = JOBS[name](spark, family_case)
+    assert len(scans([*written, result], "contacts.parquet")) == 1
+    assert len(scans([*written, result], "/facts-")) <= 2 + (name in ("staff_workload", "model_integrity_check"))
+
+
+def test_options_reach_a_report(spark, family_case):
+    report = JOBS["actions_by_type"](spark, family_case, options=Options(one_client_per_case=True))
+    assert keyed(report.select("fy", "total_actions")) == {2023: 1, 2024: 1}
 
 
 def test_a_period_filter_skips_the_stored_facts_of_other_years(spark, sample_model, configure):
@@ -112,18 +135,6 @@ def test_a_failed_refresh_leaves_the_model_and_is_resumed(
     assert staging.current().version == 3
 
 
-def tables_before(cutoff: str) -> dict[str, list[dict]]:
-    """The awkward tables without the contacts and deletions from a day on."""
-    tables = awkward_tables()
-    tables["contacts"] = [row for row in tables["contacts"] if (row["action_date"] or "") < cutoff]
-    for name in ("contacts", "cases", "case_client_link", "crm_clients"):
-        marker = SOURCE_TABLES[name].deleted_at
-        for row in tables[name]:
-            if (row[marker] or "") >= cutoff:
-                row[marker] = None
-    return tables
-
-
 @pytest.mark.parametrize("since", [date(2010, 1, 1), date(2024, 4, 1)])
 def test_an_update_equals_a_rebuild_and_can_be_repeated(spark, awkward, awkward_sql, tmp_path, since):
     earlier = write_extracts(tmp_path / "earlier", **tables_before(since.isoformat()))

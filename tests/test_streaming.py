@@ -8,13 +8,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from casemart import Extracts, Store
+from casemart import Extracts, Options, Store
 from casemart.sources.schemas import CONTACTS
 from casemart.storage.files import Folder
+from casemart.storage.store import Snapshot
 from casemart.streaming import feeds, jobs
 from casemart.streaming.delivery import read_arrivals
 from tests.awkward_extracts import awkward_tables
-from tests.support import assert_same_rows, source_rows
+from tests.support import assert_same_rows, source_rows, write_extracts
 
 # Each job with the table that it streams and the statement of its final result.
 STREAMS = {
@@ -96,3 +97,36 @@ def test_a_feed_can_run_without_stopping(spark, awkward, awkward_sql, deliver, t
     finally:
         query.stop()
     assert_same_rows(store.read(feed.table), awkward_sql.of("enquiry_activity"))
+
+
+def test_one_arriving_file_without_its_deletion_marker_stops_the_feed(spark, awkward, deliver, tmp_path):
+    arrivals = deliver("contacts", 0, 1)
+    unmarked = source_rows("contacts", [{"action_case_id": 1}]).drop_columns("action_deleted_at")
+    pq.write_table(unmarked, f"{arrivals}/2 unmarked.parquet")
+    with pytest.raises(StreamingQueryException, match="contacts.action_deleted_at .* missing"):
+        jobs.stream_fact_actions(spark, awkward, arrivals, str(tmp_path / "output"))
+    assert Store(spark, str(tmp_path / "output")).current().version == 0
+
+
+def test_a_batch_of_one_month_reads_and_rewrites_no_other(spark, deliver, tmp_path, monkeypatch):
+    source = write_extracts(
+        tmp_path / "source",
+        cases=[{"case_id": 1}],
+        crm_clients=[{"client_id": 1}, {"client_id": 2}],
+        case_client_link=[{"link_case_id": 1, "link_client_id": client} for client in (1, 2)],
+    )
+    store, arrivals = Store(spark, str(tmp_path / "output")), deliver("contacts")
+    feed = feeds.monthly_activity_feed(Extracts.from_folder(spark, source), Options(one_client_per_case=True))
+
+    def stored_paths_after(*days):
+        contacts = source_rows("contacts", [{"action_case_id": 1, "action_date": day} for day in days])
+        pq.write_table(contacts, f"{arrivals}/{days[0]}.parquet")
+        feed.start(read_arrivals(spark, arrivals, CONTACTS), store).awaitTermination()
+        return {path for table in (feed.table, f"{feed.table}_counted") for path in store.current().paths(table)}
+
+    before, opened, read = stored_paths_after("2024-01-05", "2024-02-05", None), [], Snapshot._read
+    with monkeypatch.context() as patched:
+        patched.setattr(Snapshot, "_read", lambda self, table, paths: opened.extend(paths) or read(self, table, paths))
+        after = stored_paths_after("2024-02-20")
+    assert opened and all(path.endswith("month_start=2024-02-01") for path in [*opened, *before ^ after])
+    assert sorted(row[1:] for row in store.read(feed.table).collect()) == [(1, 0, 1, 1)] * 2 + [(2, 0, 1, 1)]
