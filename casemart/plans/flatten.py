@@ -67,7 +67,7 @@ def case_parties(extracts: Extracts, enquiries: DataFrame, clients: DataFrame) -
     links = case_links(extracts)
     # The adaptive split goes by the size of the narrow links, not by the wide rows they turn into.
     crowded = hot_keys(links, CLIENT) if len(clients.columns) > 1 else {}
-    return splittable_join(salted_join(links, clients, CLIENT, crowded), enquiries, ENQUIRY)
+    return splittable_join(enquiries, salted_join(links, clients, CLIENT, crowded), ENQUIRY)
 
 
 def join_actions(extracts: Extracts, actions: DataFrame, by_case: DataFrame) -> DataFrame:
@@ -144,7 +144,8 @@ def activity_over_links(extracts: Extracts, counts: DataFrame) -> DataFrame:
 
 def with_activity(extracts: Extracts, enquiries: DataFrame) -> DataFrame:
     """Those of the given enquiries that have an interaction, with their activity and least client."""
-    return enquiries.join(activity_over_links(extracts, link_counts(extracts)), ENQUIRY)
+    # The left side supplies the key, so a later filter on it reaches the contacts, which are the most rows.
+    return activity_over_links(extracts, link_counts(extracts)).join(enquiries, ENQUIRY)
 
 
 def enquiry_details(extracts: Extracts, columns: Collection[str]) -> DataFrame:
