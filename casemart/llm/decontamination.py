@@ -51,7 +51,7 @@ def find_leaks(
         theirs = items.select("item", "item_id", F.col("shingles").alias("wanted"))
         pairs = splittable_join(candidates, theirs, "item").withColumn("shingles", _shingles(shingle_words))
         similarity = _weight(F.array_intersect("shingles", "wanted")) / _weight(F.array_union("shingles", "wanted"))
-        ranked = F.struct(similarity.alias("similarity"), (-F.col("start")).alias("early"), F.size("words").alias("n_words"))
+        ranked = F.struct(similarity.alias("similarity"), F.expr("-start AS early"), F.size("words").alias("n_words"))
         best = pairs.groupBy(*_DOCUMENT, "item_id").agg(F.max(ranked).alias("best"))
         leaks = best.where(F.col("best.similarity") >= threshold).selectExpr(
             *_DOCUMENT, "item_id", "best.similarity", "-best.early AS first_word", "best.n_words"

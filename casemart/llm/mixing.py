@@ -22,6 +22,7 @@ from casemart.storage.workspace import Scratch, materialize
 
 _SWAPS = 24
 _SHARDS_PER_SECTION = 4096
+_WORDS_OF_PIECE = "slice(words, p.first_word + 1, p.n_words)"
 _ROW_KEY = ["doc_id", "source", "text_hash"]
 
 
@@ -75,7 +76,7 @@ class Mix:
     def blocks(self) -> DataFrame:
         """The mix itself: the ``words`` and the ``source`` of every ``shard`` and ``slot``."""
         pieces = self._with_documents().select("source", "offset", "pieces", F.col("document.text").alias("text"))
-        cut = F.expr("transform(pieces, p -> struct(p.shard, p.slot, slice(words, p.first_word + 1, p.n_words) AS words))")
+        cut = F.expr(f"transform(pieces, p -> struct(p.shard, p.slot, {_WORDS_OF_PIECE} AS words))")
         # The words pass through a generator of their own, so that they are split once and not per piece.
         split = pieces.select("source", "offset", "pieces", F.explode(F.array(columns.words())).alias("words"))
         in_order = F.sort_array(F.collect_list(F.struct("offset", "words")))
@@ -90,7 +91,7 @@ class Mix:
         rows = self._with_documents().withColumn("text", F.col("document.text"))
         is_whole = F.expr("aggregate(pieces, 0L, (total, p) -> total + p.n_words) = size")
         rows = rows.withColumn("words", F.when(~is_whole, columns.words()))
-        part = "array_join(flatten(transform(pieces, p -> slice(words, p.first_word + 1, p.n_words))), ' ')"
+        part = f"array_join(flatten(transform(pieces, p -> {_WORDS_OF_PIECE})), ' ')"
         taken = F.col("document").withField("text", F.expr(f"if(words IS NULL, text, {part})"))
         return rows.select(F.inline(F.array(taken)))
 

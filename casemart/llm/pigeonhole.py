@@ -70,6 +70,11 @@ class Similarity:
         return (sizes + other_sizes) * ratio.numerator // ratio.denominator
 
 
+def _band(sizes: np.ndarray) -> np.ndarray:
+    """The bit length of each size."""
+    return np.frexp(sizes)[1].astype(np.int64)
+
+
 class Segments:
     """The segments of some texts' shingle sets.
 
@@ -82,7 +87,7 @@ class Segments:
     def __init__(self, similarity: Similarity, rows: pa.Table):
         self._similarity = similarity
         self.sets = sets = similarity.hashed(rows["text"])
-        lowest, own = (np.frexp(sizes)[1].astype(np.int64) for sizes in (similarity.smallest_partner(sets.sizes), sets.sizes))
+        lowest, own = _band(similarity.smallest_partner(sets.sizes)), _band(sets.sizes)
         band_counts = np.where(sets.sizes > 0, own - lowest + 1, 0)
         bands = expand(lowest, band_counts)
 

@@ -8,7 +8,6 @@ from collections import Counter
 import pytest
 import regex
 
-from casemart.llm import jobs
 from casemart.llm.decontamination import _within_radius, contamination, drop_contaminated, find_leaks
 from tests.llm.corpora import documents, odd_rows, sample_rows, with_clashing_columns
 from tests.support import frame, tuples
@@ -109,9 +108,9 @@ def test_the_blocks_find_every_fingerprint_within_the_radius_once(spark, radius)
     )
 
 
-def test_the_job_flags_the_documents_that_quote_an_item(spark, sample):
+def test_the_job_flags_the_documents_that_quote_an_item(results, sample):
     items = [" ".join(tokens(text)) for (text,) in sample_rows(sample, "benchmark", "text")]
     texts = {n: " ".join(tokens(text)) for n, text in sample_rows(sample, "documents", "doc_id", "text")}
     expected = Counter((doc_id, any(item in text for item in items)) for doc_id, text in texts.items())
     assert any(quotes for _, quotes in expected)
-    assert tuples(jobs.benchmark_leaks(spark, sample).select("doc_id", "contaminated")) == expected
+    assert tuples(results["benchmark_leaks"].select("doc_id", "contaminated")) == expected

@@ -8,7 +8,6 @@ from hashlib import sha256
 
 import pytest
 
-from casemart.llm import jobs
 from casemart.llm.exact_dedup import DigestIndex, find_exact_copies
 from casemart.llm.statements import EXACT_COPIES_SQL
 from tests.llm.corpora import documents, odd_rows, sql_answer
@@ -52,5 +51,5 @@ def test_arrivals_are_checked_against_a_stored_index(spark, tmp_path):
     }
 
 
-def test_the_job_matches_its_statement(spark, sample):
-    assert_same_rows(jobs.exact_copies(spark, sample), sql_answer(sample, EXACT_COPIES_SQL))
+def test_the_job_matches_its_statement(results, sample):
+    assert_same_rows(results["exact_copies"], sql_answer(sample, EXACT_COPIES_SQL))

@@ -10,7 +10,7 @@ from itertools import combinations
 
 import pytest
 
-from casemart.llm import jaccard_join, jobs
+from casemart.llm import jaccard_join
 from casemart.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from casemart.llm.statements import NEAR_DUPLICATES_SQL
 from tests.llm.corpora import documents, id_order, odd_rows, spaced, sql_answer, words
@@ -110,8 +110,8 @@ def test_the_join_agrees_with_all_pairs(spark, computed, case, operator):
         )
 
 
-def test_the_job_matches_its_statement(spark, sample):
-    assert_same_rows(jobs.near_duplicates(spark, sample), sql_answer(sample, NEAR_DUPLICATES_SQL))
+def test_the_job_matches_its_statement(results, sample):
+    assert_same_rows(results["near_duplicates"], sql_answer(sample, NEAR_DUPLICATES_SQL))
 
 
 def test_a_threshold_of_zero_is_refused(spark):

@@ -12,7 +12,6 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from casemart.llm import jobs
 from casemart.llm.language import Automaton, _build_automaton, identify_languages, keep_identified, train_languages
 from tests.llm.corpora import documents, sample_rows
 from tests.support import keyed, tuples
@@ -86,9 +85,9 @@ def test_tables_may_be_empty(spark, automata):
     assert tuples(identify_languages(documents(spark, [(1, "kaka")]), []).drop("document")) == {("und", 0): 1}
 
 
-def test_the_job_gets_held_out_documents_right(spark, sample):
+def test_the_job_gets_held_out_documents_right(results, sample):
     labels = dict(sample_rows(sample, "documents", "doc_id", "lang"))
-    result = keyed(jobs.document_languages(spark, sample))
+    result = keyed(results["document_languages"])
     assert {n: row[0] for n, row in result.items()} == {n: zlib.crc32(str(n).encode()) % 5 == 0 for n in labels}
     right = [lang == labels[doc_id] for doc_id, (held_out, lang, _) in result.items() if held_out]
     assert sum(right) >= 0.98 * len(right)

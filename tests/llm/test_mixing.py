@@ -8,7 +8,6 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from casemart.llm import jobs
 from casemart.llm.mixing import fixed_weights, mix_sources, permuted
 from tests.llm.corpora import documents, odd_rows, sample_rows, spaced
 from tests.support import tuples
@@ -107,7 +106,7 @@ def test_each_key_picks_its_own_permutation(spark):
         assert sum(row[image] == row[image - 1] for row in moved) < len(moved) / 10
 
 
-def test_the_job_weighs_sources_one_two_three(spark, sample):
+def test_the_job_weighs_sources_one_two_three(results, sample):
     rows = sample_rows(sample, "documents", "doc_id", "text", "source")
     weights = {source: 1 + n % 3 for n, source in enumerate(sorted({row[2] for row in rows}))}
-    assert_targets_are_met(jobs.source_mix(spark, sample).collect(), rows, weights)
+    assert_targets_are_met(results["source_mix"].collect(), rows, weights)

@@ -13,7 +13,6 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from casemart.llm import jobs
 from casemart.llm.phrase_dedup import remove_repeated_passages
 from casemart.llm.statements import REPEATED_PASSAGES_SQL
 from casemart.llm.suffix_dedup import common_prefixes, remove_repeated_bytes, suffix_array
@@ -82,13 +81,13 @@ def test_removal_agrees_with_brute_force(spark, computed, case, by_word):
     assert result == Counter(brute_force(rows(), length, by_word))
 
 
-def test_the_passage_job_matches_its_statement(spark, sample):
-    assert_same_rows(jobs.repeated_passages(spark, sample), sql_answer(sample, REPEATED_PASSAGES_SQL))
+def test_the_passage_job_matches_its_statement(results, sample):
+    assert_same_rows(results["repeated_passages"], sql_answer(sample, REPEATED_PASSAGES_SQL))
 
 
-def test_the_byte_job_agrees_with_brute_force(spark, sample):
+def test_the_byte_job_agrees_with_brute_force(results, sample):
     expected = brute_force(sample_rows(sample, "documents", "doc_id", "text"), 50, by_word=False)
-    assert keyed(jobs.repeated_bytes(spark, sample)) == {
+    assert keyed(results["repeated_bytes"]) == {
         doc_id: (size, removed, len(spans), sha256(kept).hexdigest())
         for doc_id, size, removed, spans, kept in expected
     }

@@ -9,7 +9,6 @@ from hashlib import sha256
 
 import pytest
 
-from casemart.llm import jobs
 from casemart.llm.secret_scan import scan_secrets
 from tests.llm.corpora import documents, odd_rows, sample_rows
 from tests.support import keyed
@@ -71,8 +70,8 @@ def test_weak_parts_are_reported_only_beside_a_complement(spark):
     }
 
 
-def test_the_job_counts_and_digests_the_base_findings(spark, sample):
-    result = keyed(jobs.secret_findings(spark, sample))
+def test_the_job_counts_and_digests_the_base_findings(results, sample):
+    result = keyed(results["secret_findings"])
     rows = sample_rows(sample, "documents", "doc_id", "text")
     assert len(result) == len(rows) and any(row[-1] for row in result.values())
     for doc_id, text in rows:

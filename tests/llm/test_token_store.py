@@ -11,7 +11,6 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from casemart.llm import jobs
 from casemart.llm.token_store import TokenStore, Vocabulary
 from tests.llm.corpora import documents, id_order, odd_rows, sample_rows, spaced, words
 from tests.support import frame, keyed, tuples
@@ -31,7 +30,8 @@ def encoded(rows, name="word_bpe_49k.json"):
 def corpus():
     chance = random.Random(1)
     texts = [spaced(chance, words(chance, chance.randrange(80))) for _ in range(100)]
-    texts += ["it 's IT'S e \u0301 e\u0301 ΟΔΟΣ ΟΔΟΣ. İ", "a<|endoftext|>b <|startoftext|>", '"\x1c\x85\u2003" 12', "x" * 300, "Plain, élan. ẞ! क़? \u0958 ǅ;"]
+    texts += ["it 's IT'S e \u0301 e\u0301 ΟΔΟΣ ΟΔΟΣ. İ", "a<|endoftext|>b <|startoftext|>", '"\x1c\x85\u2003" 12']
+    texts += ["x" * 300, "Plain, élan. ẞ! \u0958? ǅ;"]
     return [*zip(chance.sample(range(1000), len(texts)), texts), *odd_rows(chance, 5000)]
 
 
@@ -65,9 +65,9 @@ def test_the_files_can_be_counted_searched_and_read_at_any_position(spark, tmp_p
     assert keyed(store.tokens_at(positions)) == {position: tokens[position] for position in wanted}
 
 
-def test_the_job_describes_what_was_written(spark, sample):
+def test_the_job_describes_what_was_written(results, sample):
     expected, start = {}, 0
     for doc_id, ids in encoded(sorted(sample_rows(sample, "documents", "doc_id", "text"))):
         expected[doc_id] = (start, len(ids) // 4, zlib.crc32(ids))
         start += len(ids) // 4
-    assert keyed(jobs.token_shards(spark, sample)) == expected
+    assert keyed(results["token_shards"]) == expected

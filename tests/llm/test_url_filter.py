@@ -7,7 +7,6 @@ from collections import Counter
 
 import pytest
 
-from casemart.llm import jobs
 from casemart.llm.jobs import URL_RULES
 from casemart.llm.url_filter import ALLOW, BLOCK, Rule, filter_urls, rule_table
 from tests.llm.corpora import sample_rows, with_clashing_columns
@@ -74,6 +73,6 @@ def test_blocks_reach_aliases_unless_one_is_allowed(spark):
     assert {url: verdicts[n] for n, url, _ in rows} == {url: verdict for url, (_, verdict) in pages.items()}
 
 
-def test_the_job_judges_every_page(spark, sample):
+def test_the_job_judges_every_page(results, sample):
     pages = sample_rows(sample, "pages", "page_id", "url")
-    assert keyed(jobs.url_verdicts(spark, sample)) == {page_id: by_rule(url) for page_id, url in pages}
+    assert keyed(results["url_verdicts"]) == {page_id: by_rule(url) for page_id, url in pages}
