@@ -33,8 +33,9 @@ from casemart.storage.workspace import dropping_shuffle_files
 _SHARD = "shard long, size long, doc_ids array<long>, bounds array<long>, alphabet array<long>, planes array<binary>"
 _MANIFEST = "shard long, size long, start long"
 _TOKEN = "position long, doc_id long, token_id long"
-# Each Python worker keeps this many bytes of words and their ids, which is about a million words.
-_CACHE_BYTES = 48 << 20
+# Each Python worker keeps at most this many words with their ids, in at most this many bytes. Beyond
+# 2**20 words, the hash table that numbers them would take four times the memory.
+_CACHE_WORDS, _CACHE_BYTES = 900_000, 48 << 20
 _WORDS_PER_CALL = 256
 # Nearly all words are letters alone, or letters and one of these marks.
 _PLAIN_WORD, _CLOSING_MARK = r"^\pL+[.,;:!?]?$", r"[.,;:!?]$"
@@ -112,7 +113,7 @@ class TokenStore:
         spanned = f"explode(sequence(start DIV {_POSITION_RANGE}, (start + size - 1) DIV {_POSITION_RANGE}))"
         wanted = positions.select("position").distinct().selectExpr("*", f"position DIV {_POSITION_RANGE} AS range")
         nearby = splittable_join(wanted, self.manifest.withColumn("range", F.expr(spanned)), "range")
-        offsets = nearby.selectExpr("shard", "size", "position - start AS offset").where("offset BETWEEN 0 AND size - 1")
+        offsets = nearby.withColumn("offset", F.expr("position - start")).where("offset BETWEEN 0 AND size - 1")
         load = F.lit(1 / _POSITION_RANGE)
         return map_visits(self._placed(), offsets, "shard", _access, _TOKEN, load=load, salt=F.col("offset"))
 
@@ -149,9 +150,9 @@ class _Encoder:
 
     def _look_up(self, words: pa.Array) -> pa.Array:
         """The ids of each word. Numbering the known words first leaves the new ones at the end."""
-        while self._words.nbytes + self._word_ids.nbytes > _CACHE_BYTES:
+        while len(self._words) > _CACHE_WORDS or self._words.nbytes + self._word_ids.nbytes > _CACHE_BYTES:
             # Frequent words were met early, so the latest are the ones to forget.
-            kept = len(self._words) * 3 // 4
+            kept = len(self._words) * 7 // 8
             self._words, self._word_ids = self._words[:kept], self._word_ids[:kept]
         known = len(self._words)
         coded = pa.concat_arrays([self._words, words]).dictionary_encode()
