@@ -16,7 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casemart.llm import columns
@@ -80,7 +80,7 @@ def train_languages(
     """Build an automaton for each ``lang`` of a table of documents.
 
     The sample of a language is bounded: an excerpt of ``excerpt_chars`` characters, from a pseudorandom
-    place in each of ``sample_rows`` pseudorandom rows. With the defaults an automaton takes about 2 MB.
+    place in each of up to ``sample_rows`` pseudorandom rows. With the defaults an automaton takes about 2 MB.
     More than ``max_languages`` labels are an error, which bounds the whole model. Rows with a null label
     or without a letter teach nothing, and a table of only such rows gives no automata.
     """
@@ -93,10 +93,11 @@ def train_languages(
         for start in (place, F.length(F.regexp_extract("text", r"^\P{L}*", 0)) + 1)
     )
     excerpt = F.when(anywhere.rlike(_LETTER), anywhere).otherwise(at_a_letter)
-    # Spark takes each task's first rows per language before it shuffles for this window.
-    position = F.row_number().over(Window.partitionBy("lang").orderBy("turn", "text"))
-    sample = rows.select("lang", "turn", excerpt.alias("text")).withColumn("position", position)
-    built = map_groups(sample.where(F.col("position") <= sample_rows), "lang", _build_automaton, _AUTOMATON)
+    # Each position in the sample goes to the least row that hashes to it, so no language meets in one task.
+    position = F.pmod(F.xxhash64("turn"), F.lit(sample_rows)).alias("position")
+    offers = rows.select("lang", position, F.struct("turn", excerpt.alias("text")).alias("offer"))
+    sample = offers.groupBy("lang", "position").agg(F.min("offer")["text"].alias("text"))
+    built = map_groups(sample, "lang", _build_automaton, _AUTOMATON)
     automata = built.orderBy("lang").limit(max_languages + 1).collect()
     if len(automata) > max_languages:
         raise ValueError(f"there are more than {max_languages} different labels")
@@ -112,7 +113,8 @@ def identify_languages(docs: DataFrame, automata: Sequence[Automaton], carry: Se
     repeated ids make no difference, and an empty table gives an empty result.
     """
     model = docs.sparkSession.sparkContext.broadcast(list(automata))
-    rows = docs.select(F.struct(*carry).alias("document"), columns.text_bytes(), columns.text().rlike(_LETTER).alias("legible"))
+    legible = columns.text().rlike(_LETTER).alias("legible")
+    rows = docs.select(F.struct(*carry).alias("document"), columns.text_bytes(), legible)
 
     def predict(piece: pa.Table, _: int) -> Columns:
         return {"document": piece["document"], **_predict(piece, model.value)}
