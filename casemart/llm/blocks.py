@@ -136,9 +136,9 @@ def _count(reports: pa.Table) -> Columns:
     in_order = entries[order]
     firsts, lasts = runs(changes(in_order >> (_PART_BITS + _COUNT_BITS)))
     counts = np.add.reduceat(in_order & (1 << _COUNT_BITS) - 1, firsts)
-    verdicts = np.where(counts > 1, np.minimum.reduceat(homes[order], firsts) << 1 | (counts > _CROWD), NOWHERE)
+    findings = np.where(counts > 1, np.minimum.reduceat(homes[order], firsts) << 1 | (counts > _CROWD), NOWHERE)
     answers = np.empty_like(entries)
-    answers[order] = np.repeat(verdicts, lasts + 1 - firsts)
+    answers[order] = np.repeat(findings, lasts + 1 - firsts)
 
     recurring = np.flatnonzero(answers != NOWHERE)
     cuts = np.searchsorted(recurring, bounds)

@@ -20,7 +20,8 @@ from casemart.llm.mixing import Mix, cycling_weights, mix_sources
 from casemart.llm.phrase_dedup import remove_repeated_passages
 from casemart.llm.secret_scan import scan_secrets
 from casemart.llm.suffix_dedup import remove_repeated_bytes
-from casemart.llm.token_store import TokenStore, Vocabulary
+from casemart.llm.token_store import TokenStore
+from casemart.llm.tokenizing import Vocabulary
 from casemart.llm.url_filter import ALLOW, BLOCK, Rule, filter_urls, rule_table
 from casemart.storage.files import literal_path
 from casemart.storage.workspace import new_folder

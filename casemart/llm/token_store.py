@@ -9,22 +9,18 @@ the files, so a task that is lost and run again leaves nothing twice.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import lru_cache, partial
-from itertools import chain
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from casemart.llm import columns
-from casemart.llm.arrays import bounds_of
 from casemart.llm.succinct import BitVector, WaveletMatrix
 from casemart.llm.tasks import PIECE_BITS, Columns, map_pieces, map_rows, map_visits
-from casemart.llm.units import Words, binary_column, flat_bytes
+from casemart.llm.tokenizing import Vocabulary, encoder_for
+from casemart.llm.units import binary_column
 from casemart.operators.joins import splittable_join
 from casemart.operators.offsets import with_offsets
 from casemart.storage.files import literal_path
@@ -33,29 +29,10 @@ from casemart.storage.workspace import dropping_shuffle_files
 _SHARD = "shard long, size long, doc_ids array<long>, bounds array<long>, alphabet array<long>, planes array<binary>"
 _MANIFEST = "shard long, size long, start long"
 _TOKEN = "position long, doc_id long, token_id long"
-# Each Python worker keeps at most this many words with their ids, in at most this many bytes. Beyond
-# 2**20 words, the hash table that numbers them would take four times the memory.
-_CACHE_WORDS, _CACHE_BYTES = 900_000, 48 << 20
-_WORDS_PER_CALL = 256
-# Nearly all words are letters alone, or letters and one of these marks.
-_PLAIN_WORD, _CLOSING_MARK = r"^\pL+[.,;:!?]?$", r"[.,;:!?]$"
 # Positions find their shards through a join on ranges of this many tokens.
 _POSITION_RANGE = 1 << 20
 
 
-@dataclass(frozen=True)
-class Vocabulary:
-    """A file of the ``tokenizers`` library, at a path that every executor has, and the id that ends a text.
-
-    Set ``drops_white_space`` for a tokenizer that splits at white space and discards it. Each distinct
-    word is then encoded once, which gives the same ids several times faster.
-    """
-
-    path: str
-    end_id: int
-    drops_white_space: bool = False
-
-
 class TokenStore:
     """A folder of token shards. Positions count the ids of the whole store from 0."""
 
@@ -121,78 +98,8 @@ class TokenStore:
         return self._shards.join(self.manifest.select("shard", "start"), "shard")
 
 
-class _Encoder:
-    """A loaded tokenizer, with the ids of the words that it has met."""
-
-    def __init__(self, vocabulary: Vocabulary):
-        self._vocabulary = vocabulary
-        self._tokenizer = Tokenizer.from_file(vocabulary.path)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._words = self._word_ids = pa.array([], pa.large_binary())
-        whole, *words = self._encode([b"one two\n\tthree", b"one", b"two", b"three"]).to_pylist()
-        if vocabulary.drops_white_space and whole != b"".join(words):
-            raise ValueError(f"{vocabulary.path} does not drop white space")
-        suffix, ids = getattr(self._tokenizer.model, "end_of_word_suffix", None), self._tokenizer.get_vocab()
-        self._ends_piece = np.zeros(max(ids.values()) + 1, bool)
-        self._ends_piece[[ids[token] for token in ids if suffix and token.endswith(suffix)]] = True
-
-    def ids_of(self, texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of the texts end to end, each followed by the end id, and their bounds."""
-        if self._vocabulary.drops_white_space:
-            words = Words(texts)
-            data, bounds = flat_bytes(self._look_up(words.column()))
-            bounds = bounds[words.bounds]
-        else:
-            data, bounds = flat_bytes(self._encode(texts.to_pylist()))
-        ids, bounds = data.view(np.uint32), bounds // 4
-        return np.insert(ids, bounds[1:], self._vocabulary.end_id), bounds + np.arange(len(bounds))
-
-    def _look_up(self, words: pa.Array) -> pa.Array:
-        """The ids of each word. Numbering the known words first leaves the new ones at the end."""
-        while len(self._words) > _CACHE_WORDS or self._words.nbytes + self._word_ids.nbytes > _CACHE_BYTES:
-            # Frequent words were met early, so the latest are the ones to forget.
-            kept = len(self._words) * 7 // 8
-            self._words, self._word_ids = self._words[:kept], self._word_ids[:kept]
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        self._words = coded.dictionary
-        self._word_ids = pa.concat_arrays([self._word_ids, self._encode_words(coded.dictionary[known:])])
-        return self._word_ids.take(coded.indices[known:])
-
-    def _encode_words(self, words: pa.Array) -> pa.Array:
-        """Encode plain words many to a call, which halves the cost, and the others one by one."""
-        as_text = words.view(pa.large_string())
-        plain = pc.match_substring_regex(as_text, _PLAIN_WORD).to_numpy(zero_copy_only=False)
-        pieces = 1 + pc.match_substring_regex(as_text.filter(plain), _CLOSING_MARK).to_numpy(zero_copy_only=False)
-        listed = words.to_numpy(zero_copy_only=False)
-        plain_words, encoded = listed[plain].tolist(), [self._encode(listed[~plain].tolist())]
-        for start in range(0, len(plain_words), _WORDS_PER_CALL):
-            call = slice(start, start + _WORDS_PER_CALL)
-            encoded.append(self._encode_together(plain_words[call], pieces[call]))
-        return pa.concat_arrays(encoded).take(np.argsort(np.argsort(plain, kind="stable")))
-
-    def _encode_together(self, words: list[bytes], pieces: np.ndarray) -> pa.Array:
-        """Cut the ids of the joined words at the tokens that end a piece, if those are as many as expected."""
-        ids = np.array(self._ids(b" ".join(words)), np.uint32)
-        ends = np.append(0, np.flatnonzero(self._ends_piece[ids]) + 1)
-        if len(ends) != pieces.sum() + 1:
-            return self._encode(words)
-        return binary_column(ids, ends[bounds_of(pieces)])
-
-    def _encode(self, texts: list[bytes]) -> pa.Array:
-        encoded = [self._ids(text) for text in texts]
-        return binary_column(np.fromiter(chain(*encoded), np.uint32), bounds_of([len(ids) for ids in encoded]))
-
-    def _ids(self, text: bytes) -> list[int]:
-        return self._tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)[0].ids
-
-
-_encoder = lru_cache(maxsize=1)(_Encoder)
-
-
 def _build_shard(vocabulary: Vocabulary, docs: pa.Table, number: int) -> Columns:
-    ids, bounds = _encoder(vocabulary).ids_of(docs["text"])
+    ids, bounds = encoder_for(vocabulary).ids_of(docs["text"])
     matrix = WaveletMatrix.of(ids)
     return {
         "shard": [number],

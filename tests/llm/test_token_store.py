@@ -8,10 +8,13 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from casemart.llm.token_store import TokenStore, Vocabulary
+from casemart.llm import tokenizing
+from casemart.llm.token_store import TokenStore
+from casemart.llm.tokenizing import Encoder, Vocabulary
 from tests.llm.corpora import documents, id_order, odd_rows, sample_rows, spaced, words
 from tests.support import frame, keyed, tuples
 
@@ -49,6 +52,16 @@ def test_a_round_trip_keeps_every_id_in_order(spark, computed, tmp_path, rows, n
     assert [row.start + row.n_tokens for row in read] == np.cumsum([len(row.ids) // 4 for row in read]).tolist()
 
 
+def test_a_word_cache_that_keeps_overflowing_changes_no_id(monkeypatch):
+    monkeypatch.setattr(tokenizing, "_CACHE_WORDS", 50)
+    chance, letters = random.Random(2), [*"abeSt İΣé.,?'1  \n\x0b\xa0\u0301\u0958", "</w>", "<|endoftext|>"]
+    batches = [["".join(chance.choices(letters, k=length)) for length in range(30)] for _ in range(40)]
+    encoder = Encoder(vocabulary("word_bpe_49k.json"))
+    ours = (encoder.ids_of(pa.chunked_array([texts])) for texts in batches)
+    expected = encoded((None, text) for texts in batches for text in texts)
+    assert [part.tobytes() for ids, bounds in ours for part in np.split(ids, bounds[1:-1])] == [e for _, e in expected]
+
+
 def test_the_files_can_be_counted_searched_and_read_at_any_position(spark, tmp_path):
     rows = sorted(corpus()[:100])
     TokenStore.write(documents(spark, rows), str(tmp_path / "store"), vocabulary("word_bpe_49k.json"), 5000)
