@@ -9,13 +9,16 @@ from hashlib import sha256
 from itertools import groupby
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from casemart.llm import phrase_dedup, suffix_dedup
 from casemart.llm.phrase_dedup import remove_repeated_passages
 from casemart.llm.statements import REPEATED_PASSAGES_SQL
 from casemart.llm.suffix_dedup import common_prefixes, remove_repeated_bytes, suffix_array
+from casemart.llm.units import Bytes, Words
 from tests.llm.corpora import documents, id_order, odd_rows, sample_rows, spaced, sql_answer, words
 from tests.support import assert_same_rows, keyed
 
@@ -104,6 +107,22 @@ def test_common_prefixes_are_those_of_the_sorted_rotations(values, limit):
     assert common_prefixes(text[suffixes - 1], limit).tolist() == shared
 
 
+@pytest.mark.parametrize("module, view", [(phrase_dedup, Words), (suffix_dedup, Bytes)])
+@settings(deadline=None, max_examples=200)
+@given(st.lists(st.text("ab", min_size=6, max_size=30), min_size=1, max_size=6), st.integers(1, 6))
+def test_a_shard_search_covers_exactly_the_windows_of_earlier_texts(module, view, texts, length):
+    units, ids = view(pa.array([view.separator.decode().join(text) for text in texts])), np.arange(len(texts))
+    holders = np.repeat(ids, list(map(len, texts)))
+    covered = {
+        unit
+        for start, end, first_id in zip(*module._search(units, ids, ids, length))
+        if first_id < holders[start]
+        for unit in range(start, end)
+    }
+    expected = brute_force(enumerate(texts), length, by_word=False)
+    assert covered == {units.bounds[row[0]] + unit for row in expected for span in row[3] for unit in range(*span)}
+
+
 def test_a_window_needs_a_length(spark):
     with pytest.raises(ValueError, match="length of a window"):
         remove_repeated_bytes(documents(spark, []), 0)
