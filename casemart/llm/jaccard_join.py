@@ -6,7 +6,7 @@
    are indexed by cell, and the lengths of the index's lists are the costs that each text allocates by.
 4. A text visits the cells that its chosen signatures point to, and is verified against them there.
 
-Candidate pairs never become rows. For groups, each text first visits just the first cell of each list,
+Candidate pairs never become rows. For groups, each text first visits just the fullest cell of each list,
 which unites a crowd of near copies at linear cost. The remaining visits are made only where they could
 still join two groups.
 """
@@ -26,14 +26,19 @@ from casemart.llm import columns
 from casemart.llm.arrays import bounds_of, changes, expand, owners
 from casemart.llm.blocks import NOWHERE, Recurrence, pack, unpack, with_census
 from casemart.llm.pigeonhole import Segments, Similarity
-from casemart.llm.tasks import Columns, map_cogroups, map_rows, map_visits
+from casemart.llm.tasks import PIECE_BITS, Columns, map_cogroups, map_rows, map_visits
 from casemart.llm.units import list_column
 from casemart.operators.graph import connected_components
 from casemart.operators.joins import splittable_join
 from casemart.storage.workspace import Scratch, materialize
 
 _CELL_BYTES = 256 << 10
-_VISITOR_BYTES = 512 << 10
+# A cell's number fits in this many bits, so one integer can rank cells by a count and still name them.
+_CELL_BITS = 43
+# One verification takes at most about this much text, and this many visitors.
+_VISITOR_BYTES, _VISITORS = 512 << 10, 128
+# A list's cells are handled as one array for every 256 partitions that they were written from.
+_REGION_BITS = PIECE_BITS + 8
 _TEXTS = "node long, digest binary, first_id long, n_shingles long, least_shingle long, text binary"
 _PROBES = "node long, block long, first_cells array<long>, asks array<long>, answers array<long>"
 _LINKS = "node long, other long, similarity double"
@@ -123,11 +128,12 @@ class _Join:
         with Scratch(spark, "segment-index") as passing:
             postings = map_rows(self._cells, partial(_index, similarity), "signature long, block long, whole int, cut int")
             postings = passing.materialize(postings, "postings")
+            fullness = F.shiftleft(F.expr("CAST(whole + cut AS BIGINT)"), _CELL_BITS)
             lists = postings.groupBy("signature").agg(
                 F.sum("whole").alias("whole"),
                 F.sum("cut").alias("cut"),
-                F.min("block").alias("first_cell"),
-                F.max("block").alias("last_cell"),
+                F.max(fullness + F.col("block")).bitwiseAND((1 << _CELL_BITS) - 1).alias("first_cell"),
+                F.count("*").alias("cells"),
             )
             lists = lists.where("whole > 0 AND whole + cut > 1")
             costs = splittable_join(postings.select("signature", "block"), lists, "signature")
@@ -138,7 +144,7 @@ class _Join:
         return self.probes.select("node", F.explode("first_cells").alias("block"))
 
     def visits_between(self, components: DataFrame) -> DataFrame:
-        """The visits to later cells of each list, but for those inside the list's largest component."""
+        """The visits to the other cells of each list, but for those inside the list's largest component."""
         probes = self.probes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
         answers = probes.select(F.explode("answers").alias("list"), "block", "component", "size")
         answers = answers.groupBy("list", "block").agg(
@@ -149,16 +155,21 @@ class _Join:
         # A cell answers texts outside the main component always, and those inside only if it holds others.
         audiences = "explode(if(mixed OR largest.component != main, array(false, true), array(false))) AS inside"
         open_cells = splittable_join(answers, mains, "list").selectExpr("list", "block", audiences)
+        by_region = open_cells.groupBy("list", "inside", F.shiftright("block", _REGION_BITS).alias("region"))
+        cell_sets = by_region.agg(F.sort_array(F.collect_list("block")).alias("cells"))
         asks = splittable_join(probes.select(F.explode("asks").alias("list"), "node", "component"), mains, "list")
         asks = asks.selectExpr("list", "node", "component = main AS inside")
-        return splittable_join(asks, open_cells, ["list", "inside"]).select("node", "block").distinct()
+        # Most of a text's lists name the same cells, so equal sets are merged before any is spelt out.
+        wanted = splittable_join(asks, cell_sets, ["list", "inside"]).groupBy("node", "region")
+        united = wanted.agg(F.array_distinct(F.flatten(F.collect_set("cells"))).alias("cells"))
+        return united.select("node", F.explode("cells").alias("block"))
 
     def links(self, visits: DataFrame, *, spanning: bool) -> DataFrame:
         """Verify the visits. With ``spanning``, skip links between texts that a task has already connected."""
         visits = self._scratch.materialize(visits, "visits")
         visitors = splittable_join(visits, self._linkable.select("node", "text"), "node")
         verify = partial(_verify, self._similarity, spanning)
-        load = F.length("text") / _VISITOR_BYTES
+        load = F.greatest(F.length("text") / _VISITOR_BYTES, F.lit(1 / _VISITORS))
         links = map_visits(self._cells, visitors, "block", verify, _LINKS, load=load, salt=F.col("node"))
         return self._scratch.materialize(links, "links")
 
@@ -193,14 +204,14 @@ def _choose_probes(similarity: Similarity, cell: pa.Table, lists: pa.Table) -> C
     """Allocate the units of each text of a cell.
 
     A text gets the ``first_cells`` of its chosen lists, and ``asks`` for those lists that go on in other
-    cells. It ``answers`` on the lists that hold it and begin in another cell. A list of whole segments is
+    cells. It ``answers`` on the lists that hold it and are fullest elsewhere. A list of whole segments is
     named by its signature, and one of cut segments by the complement.
     """
     rows, number = unpack(cell["payload"][0]), cell["block"][0].as_py()
     segments, lists = Segments(similarity, rows), lists.sort_by("signature")
     # The added last entry stands for every signature that can lead to no other text.
-    signatures, whole, cut, first_cell, last_cell = (
-        np.append(lists[name].to_numpy(), 0) for name in ("signature", "whole", "cut", "first_cell", "last_cell")
+    signatures, whole, cut, first_cell, cells = (
+        np.append(lists[name].to_numpy(), 0) for name in ("signature", "whole", "cut", "first_cell", "cells")
     )
 
     def locate(wanted: np.ndarray) -> np.ndarray:
@@ -228,7 +239,7 @@ def _choose_probes(similarity: Similarity, cell: pa.Table, lists: pa.Table) -> C
         "node": rows["node"],
         "block": np.full(len(rows), number),
         "first_cells": per_text(first_cell[places], asked),
-        "asks": per_text(asks, asked & (first_cell != last_cell)[places]),
+        "asks": per_text(asks, asked & (cells[places] > 1)),
         "answers": per_text(answers, (places < len(lists)) & (first_cell[places] != number)),
     }
 
