@@ -25,6 +25,7 @@ from casemart.llm.units import binary_column, flat_bytes
 BLOCK_BYTES = 2 << 20
 NOWHERE = -1
 
+_BLOCK = "block long, n_bytes long, payload binary"
 # The low bits of a row's number are its place in its block, and the high bits are the block's number.
 _ROW_BITS = 20
 # A census entry is 48 bits of a fingerprint, the part of the block that has it first, and a capped count.
@@ -44,7 +45,12 @@ _LARGE_ROWS = {
 
 def pack(rows: DataFrame, store: Callable[..., DataFrame], size: int = BLOCK_BYTES) -> DataFrame:
     """Number rows that have a binary ``text`` as ``row``, and ``store`` them as compressed blocks."""
-    blocks = map_pieces(rows, _packed, "block long, n_bytes long, payload binary", size)
+    return store(map_pieces(rows, _packed, _BLOCK, size), "blocks", **_LARGE_ROWS)
+
+
+def pack_as_assigned(rows: DataFrame, store: Callable[..., DataFrame]) -> DataFrame:
+    """Like ``pack``, for rows that already name their ``block``. The caller keeps the blocks small."""
+    blocks = map_groups(rows, "block", lambda group: _packed(group, group["block"][0].as_py()), _BLOCK)
     return store(blocks, "blocks", **_LARGE_ROWS)
 
 

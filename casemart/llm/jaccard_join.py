@@ -6,9 +6,9 @@
    are indexed by cell, and the lengths of the index's lists are the costs that each text allocates by.
 4. A text visits the cells that its chosen signatures point to, and is verified against them there.
 
-Candidate pairs never become rows. For groups, each text first visits just the fullest cell of each list,
-which unites a crowd of near copies at linear cost. The remaining visits are made only where they could
-still join two groups.
+Candidate pairs never become rows. Each text first visits just the fullest cell of each list, which unites
+a crowd of near copies at linear cost. After that only the texts outside a list's largest group travel, so
+the remaining work grows with those few and not with the crowd.
 """
 
 from __future__ import annotations
@@ -24,12 +24,13 @@ from pyspark.sql import functions as F
 
 from casemart.llm import columns
 from casemart.llm.arrays import bounds_of, changes, expand, owners
-from casemart.llm.blocks import NOWHERE, Recurrence, pack, unpack, with_census
+from casemart.llm.blocks import NOWHERE, Recurrence, pack, pack_as_assigned, unpack, with_census
 from casemart.llm.pigeonhole import Segments, Similarity
-from casemart.llm.tasks import PIECE_BITS, Columns, map_cogroups, map_rows, map_visits
+from casemart.llm.tasks import Columns, map_cogroups, map_rows, map_visits, shuffle_partitions
 from casemart.llm.units import list_column
 from casemart.operators.graph import connected_components
 from casemart.operators.joins import splittable_join
+from casemart.operators.offsets import with_offsets
 from casemart.storage.workspace import Scratch, materialize
 
 _CELL_BYTES = 256 << 10
@@ -37,10 +38,11 @@ _CELL_BYTES = 256 << 10
 _CELL_BITS = 43
 # One verification takes at most about this much text, and this many visitors.
 _VISITOR_BYTES, _VISITORS = 512 << 10, 128
-# A list's cells are handled as one array for every 256 partitions that they were written from.
-_REGION_BITS = PIECE_BITS + 8
+# A list's cells are handled in arrays, one for each region of consecutive cells.
+_REGION_BITS = 12
 _TEXTS = "node long, digest binary, first_id long, n_shingles long, least_shingle long, text binary"
-_PROBES = "node long, block long, first_cells array<long>, asks array<long>, answers array<long>"
+_POSTINGS = "signature long, block long, whole int, cut int"
+_PROBES = "node long, n_bytes int, block long, first_cells array<long>, asks array<long>, answers array<long>"
 _LINKS = "node long, other long, similarity double"
 
 
@@ -74,7 +76,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, threshold: fl
         texts = materialize(texts, "near-duplicates")
     rows = splittable_join(docs.select(columns.doc_id(), columns.text_digest()), texts, "digest")
     rows = rows.withColumn("component_id", F.expr("if(n_shingles = 0, doc_id, least_id)"))
-    return rows.selectExpr("doc_id", "n_shingles", "component_id", "digest", "leads AND doc_id <=> component_id AS kept")
+    kept = F.expr("leads AND doc_id <=> component_id").alias("kept")
+    return rows.select("doc_id", "n_shingles", "component_id", "digest", kept)
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -96,7 +99,8 @@ def similar_pairs(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.
         join = _Join(docs, _similarity(shingle_words, threshold), scratch)
         apart = join.probes.selectExpr("node", "node AS component", "1L AS size")
         links = join.links(join.first_visits().union(join.visits_between(apart)).distinct(), spanning=False)
-        pairs = links.selectExpr("least(node, other) AS node", "greatest(node, other) AS other", "similarity").distinct()
+        ordered = links.selectExpr("least(node, other) AS node", "greatest(node, other) AS other", "similarity")
+        pairs = ordered.distinct()
         for end in ("node", "other"):
             pairs = splittable_join(pairs, join.texts.selectExpr(f"node AS {end}", f"first_id AS {end}_id"), end)
         larger = "if(node_id IS NULL OR other_id IS NULL, NULL, greatest(node_id, other_id))"
@@ -123,11 +127,9 @@ class _Join:
             self.texts = scratch.materialize(texts, "texts", compression="zstd")
 
         self._linkable = self.texts.where("least_shingle IS NOT NULL")
-        together = self._linkable.orderBy("least_shingle", "node").select("node", "text")
-        self._cells = pack(together, scratch.materialize, _CELL_BYTES)
+        self._cells = pack_as_assigned(_in_cells(self._linkable), scratch.materialize)
         with Scratch(spark, "segment-index") as passing:
-            postings = map_rows(self._cells, partial(_index, similarity), "signature long, block long, whole int, cut int")
-            postings = passing.materialize(postings, "postings")
+            postings = passing.materialize(map_rows(self._cells, partial(_index, similarity), _POSTINGS), "postings")
             fullness = F.shiftleft(F.expr("CAST(whole + cut AS BIGINT)"), _CELL_BITS)
             lists = postings.groupBy("signature").agg(
                 F.sum("whole").alias("whole"),
@@ -141,39 +143,55 @@ class _Join:
             self.probes = scratch.materialize(probes, "probes")
 
     def first_visits(self) -> DataFrame:
-        return self.probes.select("node", F.explode("first_cells").alias("block"))
+        return self.probes.select("node", "n_bytes", F.explode("first_cells").alias("block"))
 
     def visits_between(self, components: DataFrame) -> DataFrame:
-        """The visits to the other cells of each list, but for those inside the list's largest component."""
+        """The visits that settle all other candidates, but for pairs inside a list's largest component.
+
+        A text outside that component goes to the cells that answer what it asks, and to the cells where
+        members of the component ask for what it answers. The texts of one component in one cell go together.
+        """
         probes = self.probes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        answers = probes.select(F.explode("answers").alias("list"), "block", "component", "size")
-        answers = answers.groupBy("list", "block").agg(
-            F.max(F.struct("size", "component")).alias("largest"),
-            (F.min("component") != F.max("component")).alias("mixed"),
+        roles = probes.select("*", F.expr("stack(2, true, asks, false, answers) AS (asking, lists)"))
+        ends = roles.select("block", "component", "size", "asking", F.explode("lists").alias("list")).distinct()
+        mains = ends.groupBy("list").agg(
+            F.max(F.struct("size", "component"))["component"].alias("main"),
+            F.expr("min(component) != max(component) AND min(asking) != max(asking)").alias("unsettled"),
         )
-        mains = answers.groupBy("list").agg(F.max("largest")["component"].alias("main"))
-        # A cell answers texts outside the main component always, and those inside only if it holds others.
-        audiences = "explode(if(mixed OR largest.component != main, array(false, true), array(false))) AS inside"
-        open_cells = splittable_join(answers, mains, "list").selectExpr("list", "block", audiences)
-        by_region = open_cells.groupBy("list", "inside", F.shiftright("block", _REGION_BITS).alias("region"))
-        cell_sets = by_region.agg(F.sort_array(F.collect_list("block")).alias("cells"))
-        asks = splittable_join(probes.select(F.explode("asks").alias("list"), "node", "component"), mains, "list")
-        asks = asks.selectExpr("list", "node", "component = main AS inside")
+        ends = self._scratch.materialize(splittable_join(ends, mains.where("unsettled"), "list"), "unsettled")
+
+        hosts = ends.where("NOT asking OR component = main").withColumn("asking", ~F.col("asking"))
+        by_region = hosts.groupBy("list", "asking", F.shiftright("block", _REGION_BITS).alias("region"))
+        cell_sets = by_region.agg(F.sort_array(F.collect_set("block")).alias("cells"))
         # Most of a text's lists name the same cells, so equal sets are merged before any is spelt out.
-        wanted = splittable_join(asks, cell_sets, ["list", "inside"]).groupBy("node", "region")
-        united = wanted.agg(F.array_distinct(F.flatten(F.collect_set("cells"))).alias("cells"))
-        return united.select("node", F.explode("cells").alias("block"))
+        wanted = splittable_join(ends.where("component != main"), cell_sets, ["list", "asking"])
+        united = F.array_distinct(F.flatten(F.collect_set("cells"))).alias("cells")
+        routes = wanted.groupBy("block", "component", "region").agg(united)
+        return probes.join(routes, ["block", "component"]).selectExpr("node", "n_bytes", "explode(cells) AS block")
 
     def links(self, visits: DataFrame, *, spanning: bool) -> DataFrame:
         """Verify the visits. With ``spanning``, skip links between texts that a task has already connected."""
-        visits = self._scratch.materialize(visits, "visits")
-        visitors = splittable_join(visits, self._linkable.select("node", "text"), "node")
-        verify = partial(_verify, self._similarity, spanning)
-        load = F.greatest(F.length("text") / _VISITOR_BYTES, F.lit(1 / _VISITORS))
-        links = map_visits(self._cells, visitors, "block", verify, _LINKS, load=load, salt=F.col("node"))
+        links = map_visits(
+            self._cells,
+            self._scratch.materialize(visits, "visits"),
+            "block",
+            partial(_verify, self._similarity, spanning),
+            _LINKS,
+            load=F.greatest(F.col("n_bytes") / _VISITOR_BYTES, F.lit(1 / _VISITORS)),
+            salt=F.col("node"),
+            equip=lambda visitors: splittable_join(visitors, self._linkable.select("node", "text"), "node"),
+        )
         return self._scratch.materialize(links, "links")
 
 
+def _in_cells(texts: DataFrame) -> DataFrame:
+    """Fill cells to the same size, however the texts are partitioned, in the order of their least shingles."""
+    sized = texts.select("node", "least_shingle", "text", F.length("text").alias("n_bytes"))
+    section = F.shiftright("least_shingle", 64 - shuffle_partitions(texts.sparkSession).bit_length() - 2)
+    placed = with_offsets(sized, "offset", "n_bytes", section=section, order=["least_shingle", "node"])
+    return placed.selectExpr("node", "text", f"offset DIV {_CELL_BYTES} AS block")
+
+
 def _screen(rows: pa.Table, segments: Segments, census: Recurrence) -> Columns:
     """Keep the text, and the least shingle that orders the cells, only for texts that may link."""
     linkable, sets = segments.may_link(census.homes == NOWHERE), segments.sets
@@ -237,6 +255,7 @@ def _choose_probes(similarity: Similarity, cell: pa.Table, lists: pa.Table) -> C
 
     return {
         "node": rows["node"],
+        "n_bytes": pc.binary_length(rows["text"]),
         "block": np.full(len(rows), number),
         "first_cells": per_text(first_cell[places], asked),
         "asks": per_text(asks, asked & (cells[places] > 1)),

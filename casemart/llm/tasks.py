@@ -113,12 +113,14 @@ def map_visits(
     *,
     load: Column,
     salt: Column,
+    equip: Callable[[DataFrame], DataFrame] = lambda visitors: visitors,
 ) -> DataFrame:
     """Apply ``task`` to the one row of ``hosts`` with each key, and to the visitors of that key.
 
     ``load`` is the share of one call's capacity that a visitor takes. The visitors of a busy key are
     dealt by ``salt`` into as many slices as they need, and the host is repeated for each. Hosts without
-    visitors are skipped, though a single slice may turn out empty. ``visitors`` is read twice.
+    visitors are skipped, though a single slice may turn out empty. ``visitors`` is read twice, so leave
+    it to ``equip`` to add any bulky columns.
     """
     slices = visitors.groupBy(key).agg(F.ceil(F.sum(load.cast("decimal(20, 12)"))).cast("int").alias("_slices"))
     dealt = splittable_join(visitors, slices.where("_slices > 1"), key, "left").withColumn(
@@ -127,7 +129,7 @@ def map_visits(
     repeated = splittable_join(hosts, slices, key).withColumn(
         "_slice", F.expr("explode(sequence(0, greatest(_slices - 1, 0)))")
     )
-    sides = (side.drop("_slices") for side in (repeated, dealt))
+    sides = (side.drop("_slices") for side in (repeated, equip(dealt)))
     return map_cogroups(*(side.toDF(*side.columns) for side in sides), [key, "_slice"], task, schema)
 
 
