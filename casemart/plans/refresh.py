@@ -30,6 +30,7 @@ from casemart.sources.database import Database, extract_database
 from casemart.sources.extracts import Extracts
 from casemart.sources.schemas import DATABASE_TABLES
 from casemart.storage.store import Draft, Partition, Snapshot, Store
+from casemart.storage.workspace import Scratch
 
 # The tables of staging, with the columns by which an incremental update replaces their rows.
 STAGING_KEYS = {"interactions": (ENQUIRY, "action_date"), "clients": (CLIENT,), "enquiries": (ENQUIRY,)}
@@ -131,9 +132,10 @@ def write_star(
 ) -> None:
     """Write the maps and the five tables, from stored staging and the lookups of the extracts."""
     interactions, enquiries = staging["interactions"], staging["enquiries"]
-    clients = staging["clients"].join(interactions.select(CLIENT).distinct(), CLIENT)
 
-    def cleaned_tables() -> None:
+    def cleaned_tables(scratch: Scratch) -> None:
+        served = staging["clients"].join(interactions.select(CLIENT).distinct(), CLIENT)
+        clients = scratch.materialize(served, "served-clients")
         maps = write_maps(model, [interactions, clients, enquiries], Conformer(extracts, options))
         finish = partial(conformed, Conformer(extracts, options, maps))
         facts, expected, *_ = together(
@@ -145,12 +147,13 @@ def write_star(
         )
         require_row_count(facts, expected, "fact_actions")
 
-    together(
-        spark,
-        cleaned_tables,
-        lambda: write_dimension(model, "dim_staff", staff_names(extracts.live_rows("staff"))),
-        lambda: write_dimension(model, "dim_date", model_calendar(interactions, enquiries, options.fiscal)),
-    )
+    with Scratch(spark, "refresh") as scratch:
+        together(
+            spark,
+            lambda: cleaned_tables(scratch),
+            lambda: write_dimension(model, "dim_staff", staff_names(extracts.live_rows("staff"))),
+            lambda: write_dimension(model, "dim_date", model_calendar(interactions, enquiries, options.fiscal)),
+        )
 
 
 def conformed(conformer: Conformer, staged: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -13,7 +13,7 @@ from functools import cache, cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casemart.cleaning.categories import apply_value_map
+from casemart.cleaning.categories import AGENCY_CATEGORIES, apply_value_map, distinct_entries
 from casemart.functions.dates import FiscalCalendar, Grain
 from casemart.operators.joins import splittable_join
 from casemart.options import DEFAULTS, Options
@@ -214,7 +214,17 @@ class SourceStar(Star):
             days = table(_CASE_TOTALS).select(F.explode("days").alias("action_date"))
             return model_calendar(days, table("dim_enquiry"), self.fiscal)
 
-        derived = {_CASE_TOTALS: case_totals, "dim_client": clients, "dim_enquiry": enquiries, "dim_date": calendar}
+        def agency_map() -> DataFrame:
+            agencies = among(own, AGENCY_CATEGORIES)
+            return self.conformer.rules.clean_entries(distinct_entries(facts, agencies), agencies)
+
+        derived = {
+            _CASE_TOTALS: case_totals,
+            "dim_client": clients,
+            "dim_enquiry": enquiries,
+            "dim_date": calendar,
+            VALUE_MAPS: agency_map,
+        }
 
         @cache
         def table(name: str) -> DataFrame:

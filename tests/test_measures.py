@@ -162,12 +162,15 @@ def test_a_new_measure_sees_the_day_of_each_action(spark, sample, sample_model,
     assert_same_rows(report, sample_sql.query(expected))
 
 
-def test_a_report_can_be_grouped_by_cleaned_agency(star, awkward_sql):
+@pytest.mark.parametrize("stored", [False, True])
+def test_a_report_can_be_grouped_by_cleaned_agency(spark, awkward, star, awkward_sql, stored):
     expected = """
-        SELECT clean AS clean_referral_agency, referral_agency, count(*) AS total_actions
+        SELECT clean AS clean_referral_agency, referral_agency, count(*) AS total_actions,
+            (SELECT count(*) FROM dim_client) AS total_records_assessed
         FROM fact_actions LEFT JOIN clean_agencies ON field = 'referral_agency' AND raw = referral_agency
-        GROUP BY ALL"""
-    report = evaluate(star, ["total_actions"], ["clean_referral_agency", "referral_agency"])
+        GROUP BY 1, 2"""
+    measures, keys = ["total_actions", "total_records_assessed"], ["clean_referral_agency", "referral_agency"]
+    report = evaluate(star if stored else open_star(spark, awkward), measures, keys)
     assert_same_rows(report, awkward_sql.query(expected))
 
 

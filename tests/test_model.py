@@ -68,14 +68,20 @@ def test_a_filter_on_an_enquiry_reaches_every_scan_of_the_contacts(spark, sample
 
 
 @pytest.mark.parametrize(
-    "name",
-    ["staff_workload", "model_integrity_check", "enquiry_growth_by_quarter", "action_volume_by_year", "kpi_report"],
+    "name, most_fact_scans",
+    [
+        ("kpi_report", 2),
+        ("action_volume_by_year", 2),
+        ("enquiry_growth_by_quarter", 2),
+        ("staff_workload", 3),
+        ("model_integrity_check", 3),
+    ],
 )
-def test_a_report_scans_the_contacts_once(spark, family_case, configure, written, name):
+def test_a_report_scans_the_contacts_once(spark, family_case, configure, written, name, most_fact_scans):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     result = JOBS[name](spark, family_case)
     assert len(scans([*written, result], "contacts.parquet")) == 1
-    assert len(scans([*written, result], "/facts-")) <= 2 + (name in ("staff_workload", "model_integrity_check"))
+    assert 1 <= len(scans([*written, result], "/facts-")) <= most_fact_scans
 
 
 def test_options_reach_a_report(spark, family_case):
