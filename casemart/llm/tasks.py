@@ -6,6 +6,7 @@ A task function takes Arrow tables and returns its output as a mapping from colu
 from __future__ import annotations
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from importlib.resources import files
@@ -149,9 +150,10 @@ def _ship_library(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w") as archive:
             for name, source in _sources(files("casemart"), "casemart"):
                 archive.writestr(name, source)
-        folder = Folder(spark, new_folder(spark, "library"))
-        folder.create("casemart-tasks.zip", content.getvalue())
-        spark.sparkContext.addPyFile(folder.child("casemart-tasks.zip"))
+        # Spark refuses a second file of the same name, which a reloaded module would otherwise send.
+        folder, name = Folder(spark, new_folder(spark, "library")), f"casemart-{uuid.uuid4().hex}.zip"
+        folder.create(name, content.getvalue())
+        spark.sparkContext.addPyFile(folder.child(name))
         _shipped.add(spark.sparkContext)
 
 
