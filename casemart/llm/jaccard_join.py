@@ -29,7 +29,7 @@ from casemart.llm.pigeonhole import Segments, Similarity
 from casemart.llm.tasks import Columns, map_cogroups, map_rows, map_visits, shuffle_partitions
 from casemart.llm.units import list_column
 from casemart.operators.graph import connected_components
-from casemart.operators.joins import splittable_join
+from casemart.operators.joins import hot_keys, splittable_join
 from casemart.operators.offsets import with_offsets
 from casemart.storage.workspace import Scratch, materialize
 
@@ -187,7 +187,14 @@ class _Join:
 def _in_cells(texts: DataFrame) -> DataFrame:
     """Fill cells to the same size, however the texts are partitioned, in the order of their least shingles."""
     sized = texts.select("node", "least_shingle", "text", F.length("text").alias("n_bytes"))
-    section = F.shiftright("least_shingle", 64 - shuffle_partitions(texts.sparkSession).bit_length() - 2)
+    least, partitions = F.col("least_shingle"), shuffle_partitions(texts.sparkSession)
+    # A crowd of near copies shares its least shingle, so it is dealt over neighbouring sections of its own.
+    in_crowd = least.isin(list(hot_keys(texts, "least_shingle")))
+    section = F.struct(
+        F.shiftright(least, 64 - partitions.bit_length() - 2).alias("range"),
+        F.when(in_crowd, least).alias("crowd"),
+        F.when(in_crowd, F.pmod(F.hash("node"), F.lit(partitions))).alias("salt"),
+    )
     placed = with_offsets(sized, "offset", "n_bytes", section=section, order=["least_shingle", "node"])
     return placed.selectExpr("node", "text", f"offset DIV {_CELL_BYTES} AS block")
 

@@ -14,7 +14,7 @@ from casemart.llm import jaccard_join
 from casemart.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from casemart.llm.statements import NEAR_DUPLICATES_SQL
 from tests.llm.corpora import documents, id_order, odd_rows, spaced, sql_answer, words
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, keyed
 
 
 def shingles(text, width):
@@ -114,6 +114,15 @@ def test_the_job_matches_its_statement(results, sample):
     assert_same_rows(results["near_duplicates"], sql_answer(sample, NEAR_DUPLICATES_SQL))
 
 
+def test_a_crowd_that_is_dealt_over_sections_still_fills_neighbouring_cells(spark):
+    crowded = "if(id % 3 = 0, 7, xxhash64(id)) AS least_shingle"
+    texts = spark.range(30_000).selectExpr("id AS node", crowded, "CAST(repeat('x', 40) AS BINARY) AS text")
+    cells = keyed(jaccard_join._in_cells(texts).drop("text"))
+    assert Counter(cells.values()) == dict.fromkeys(range(300), 100)
+    crowd = [cells[node] for node in range(0, 30_000, 3)]
+    assert max(crowd) - min(crowd) <= 100 and crowd != sorted(crowd)
+
+
 def test_a_threshold_of_zero_is_refused(spark):
     with pytest.raises(ValueError, match="threshold"):
         near_duplicate_groups(documents(spark, []), threshold=0)
