@@ -185,17 +185,19 @@ class _Join:
 
 
 def _in_cells(texts: DataFrame) -> DataFrame:
-    """Fill cells to the same size, however the texts are partitioned, in the order of their least shingles."""
+    """Fill cells to the same size, however the texts are partitioned, keeping equal least shingles together."""
     sized = texts.select("node", "least_shingle", "text", F.length("text").alias("n_bytes"))
     least, partitions = F.col("least_shingle"), shuffle_partitions(texts.sparkSession)
+    # The least of many hashes is close to zero, so it is hashed again to spread the texts over the ranges.
+    sized = sized.withColumn("turn", F.xxhash64(least))
     # A crowd of near copies shares its least shingle, so it is dealt over neighbouring sections of its own.
     in_crowd = least.isin(list(hot_keys(texts, "least_shingle")))
     section = F.struct(
-        F.shiftright(least, 64 - partitions.bit_length() - 2).alias("range"),
+        F.shiftright("turn", 64 - partitions.bit_length() - 2).alias("range"),
         F.when(in_crowd, least).alias("crowd"),
         F.when(in_crowd, F.pmod(F.hash("node"), F.lit(partitions))).alias("salt"),
     )
-    placed = with_offsets(sized, "offset", "n_bytes", section=section, order=["least_shingle", "node"])
+    placed = with_offsets(sized, "offset", "n_bytes", section=section, order=["turn", "node"])
     return placed.selectExpr("node", "text", f"offset DIV {_CELL_BYTES} AS block")
 
 

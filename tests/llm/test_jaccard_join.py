@@ -11,7 +11,7 @@ from itertools import combinations
 import pytest
 
 from casemart.llm import jaccard_join
-from casemart.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, similar_pairs
+from casemart.llm.jaccard_join import _in_cells, drop_near_duplicates, near_duplicate_groups, similar_pairs
 from casemart.llm.statements import NEAR_DUPLICATES_SQL
 from tests.llm.corpora import documents, id_order, odd_rows, spaced, sql_answer, words
 from tests.support import assert_same_rows, keyed
@@ -126,3 +126,16 @@ def test_a_crowd_that_is_dealt_over_sections_still_fills_neighbouring_cells(spar
 def test_a_threshold_of_zero_is_refused(spark):
     with pytest.raises(ValueError, match="threshold"):
         near_duplicate_groups(documents(spark, []), threshold=0)
+
+
+def test_cells_are_filled_by_many_tasks_though_least_hashes_are_small(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    # The least hash of a text of some hundred shingles starts with about eight zero bits.
+    texts = spark.range(4000).selectExpr(
+        "id AS node",
+        "shiftrightunsigned(xxhash64(id DIV 2), 8) AS least_shingle",
+        f"CAST(repeat('x', {jaccard_join._CELL_BYTES // 8}) AS BINARY) AS text",
+    )
+    placed = _in_cells(texts).selectExpr("node", "block", "spark_partition_id() AS task").collect()
+    assert max(Counter(row.task for row in placed).values()) < len(placed) / 3
+    assert len({(row.node // 2, row.block) for row in placed}) == len(placed) // 2
