@@ -48,3 +48,25 @@ def runs(begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The first and the last index of each run, given a mark on every row that begins one."""
     firsts = np.flatnonzero(begins)
     return firsts, np.append(firsts, len(begins))[1:] - 1
+
+
+def equal_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The index in each array of every pair of equal values."""
+    left_order, right_order = np.argsort(left), np.argsort(right)
+    left, right = left[left_order], right[right_order]
+    firsts = np.searchsorted(right, left)
+    counts = np.searchsorted(right, left, "right") - firsts
+    return np.repeat(left_order, counts), right_order[expand(firsts, counts)]
+
+
+def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
+    """Merge the sets at the two ends of each link. ``roots`` names the least member of each element's set."""
+    while True:
+        left, right = roots[left], roots[right]
+        apart = left != right
+        if not apart.any():
+            return
+        left, right = left[apart], right[apart]
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(onward := roots[roots], roots):
+            roots[:] = onward

@@ -1,8 +1,9 @@
 """The corpus operators with their production settings, over a folder of tables.
 
 The folder holds ``documents.parquet`` (``doc_id``, ``text``, ``lang``, ``source``, ``n_chars``),
-``benchmark.parquet`` (``item_id``, ``text``) and ``pages.parquet`` (``page_id``, ``url``, ``html``). Each job
-reports on every row, with digests in the place of long texts.
+``benchmark.parquet`` (``item_id``, ``text``), ``pages.parquet`` (``page_id``, ``url``, ``html``) and
+``embeddings.parquet`` (``vec_id``, ``embedding``). Each job reports on every row, with digests in the place of
+long texts.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from casemart.llm.suffix_dedup import remove_repeated_bytes
 from casemart.llm.token_store import TokenStore
 from casemart.llm.tokenizing import Vocabulary
 from casemart.llm.url_filter import ALLOW, BLOCK, Rule, filter_urls, rule_table
+from casemart.llm.vector_dedup import near_duplicate_vectors
 from casemart.storage.files import literal_path
 from casemart.storage.workspace import new_folder
 
@@ -133,3 +135,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     predicted = identify_languages(docs, learn_languages(docs)).select("document.doc_id", "lang_pred", "score")
     return predicted.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score")
+
+
+def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of each embedding, linking those with a cosine of 0.95, and the one of each group that stays."""
+    return near_duplicate_vectors(read_table(spark, folder, "embeddings"), threshold=0.95)

@@ -25,9 +25,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from casemart.llm.arrays import bounds_of
-from casemart.operators.joins import splittable_join
+from casemart.operators.joins import broadcast_if_few, splittable_join
 from casemart.storage.files import Folder
-from casemart.storage.workspace import new_folder
+from casemart.storage.workspace import Scratch, new_folder
 
 Columns = Mapping[str, Any]
 
@@ -35,6 +35,8 @@ Columns = Mapping[str, Any]
 PIECE_BITS = 20
 # What a row weighs besides its text, so that a piece of empty texts is bounded too.
 _ROW_BYTES = 64
+# The columns that ``tiled`` adds.
+TILE = ("_left_slice", "_right_slice")
 
 _shipped: WeakSet[SparkContext] = WeakSet()
 _shipping = Lock()
@@ -74,6 +76,30 @@ def map_pieces(rows: DataFrame, task: Callable[[pa.Table, int], Columns], schema
     return rows.mapInArrow(run, schema)
 
 
+def map_partitions(
+    rows: DataFrame, task: Callable[[Iterable[pa.RecordBatch]], Iterable[Columns]], schema: str
+) -> DataFrame:
+    """Apply ``task`` to the stream of batches of each partition."""
+    as_table = _prepare(rows.sparkSession, schema)
+
+    def run(batches):
+        for output in task(batches):
+            yield from as_table(output).to_batches()
+
+    return rows.mapInArrow(run, schema)
+
+
+def map_batches(rows: DataFrame, task: Callable[[pa.Table], Columns], schema: str, most_rows: int) -> DataFrame:
+    """Apply ``task`` to consecutive rows, from one to ``most_rows`` at a time."""
+
+    def each_batch(batches):
+        for batch in batches:
+            for start in range(0, len(batch), most_rows):
+                yield task(pa.Table.from_batches([batch.slice(start, most_rows)]))
+
+    return map_partitions(rows, each_batch, schema)
+
+
 def map_rows(rows: DataFrame, task: Callable[[Mapping[str, pa.Scalar]], Columns], schema: str) -> DataFrame:
     """Apply ``task`` to each row of a table whose rows are whole blocks or shards."""
     as_table = _prepare(rows.sparkSession, schema)
@@ -134,6 +160,30 @@ def map_visits(
     return map_cogroups(*(side.toDF(*side.columns) for side in sides), [key, "_slice"], task, schema)
 
 
+def tiled(
+    left: DataFrame, right: DataFrame, key: str, scratch: Scratch, *, size: Column, limits: Sequence[int], salt: str
+) -> list[DataFrame]:
+    """Add the columns ``TILE`` to both sides of a cogroup, so that no key and tile outgrows ``limits``.
+
+    A side whose rows of one key have a total ``size`` over its limit is dealt by ``salt`` into slices, and the
+    other side is repeated for each. Every left row meets every right row of its key in exactly one tile.
+    Both sides are read twice.
+    """
+    needed = (
+        side.groupBy(key).agg(F.ceil(F.sum(size) / limit).cast("int").alias(name))
+        for side, limit, name in zip((left, right), limits, TILE)
+    )
+    crowded = next(needed).join(next(needed), key).where(F.greatest(*TILE) > 1)
+    crowded = broadcast_if_few(scratch.materialize(crowded, "crowded"))
+
+    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+        counted = splittable_join(side, crowded, key, "left").fillna(1, list(TILE))
+        placed = counted.withColumn(own, F.pmod(F.hash(salt), F.col(own)))
+        return placed.withColumn(other, F.expr(f"explode(sequence(0, {other} - 1))")).toDF(*placed.columns)
+
+    return [dealt(left, *TILE), dealt(right, *reversed(TILE))]
+
+
 def _prepare(spark: SparkSession, schema: str) -> Callable[[Columns], pa.Table]:
     """Make the library importable in tasks, and return what gives their output its declared types."""
     _ship_library(spark)

@@ -1,6 +1,6 @@
-"""A batch of texts as one sequence of bytes or of words.
+"""A batch of texts as one sequence of bytes, of words or of code points.
 
-A word is a run of bytes other than ASCII white space. Both views number their units through the whole
+A word is a run of bytes other than ASCII white space. All views number their units through the whole
 batch, and ``bounds`` says where each text's units begin.
 """
 
@@ -10,6 +10,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from casemart.llm.arrays import bounds_of, expand, mix
 
@@ -52,6 +53,13 @@ def _slices(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
     return pa.array([content[start:end] for start, end in zip(starts.tolist(), ends.tolist())], pa.binary())
 
 
+def _polynomial(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Prefix sums of the values times rising powers, and the factors that undo those powers."""
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * np.cumprod(np.full(len(values), _BASE, np.uint64)), out=sums[1:])
+    return sums, np.cumprod(np.full(len(values), _INVERSE, np.uint64))
+
+
 class Bytes:
     """Texts as their bytes."""
 
@@ -119,11 +127,7 @@ class Words:
 
     @cached_property
     def _polynomial(self) -> tuple[np.ndarray, np.ndarray]:
-        """Prefix sums of word hashes times rising powers, and the factors that undo those powers."""
-        hashes = self._word_hashes()
-        sums = np.zeros(len(hashes) + 1, np.uint64)
-        np.cumsum(hashes * np.cumprod(np.full(len(hashes), _BASE, np.uint64)), out=sums[1:])
-        return sums, np.cumprod(np.full(len(hashes), _INVERSE, np.uint64))
+        return _polynomial(self._word_hashes())
 
     def _word_hashes(self) -> np.ndarray:
         """Hash words eight bytes at a time. Most are done after the first eight."""
@@ -137,6 +141,31 @@ class Words:
         return mix(hashes + lengths.view(np.uint64))
 
 
+class CodePoints:
+    """Texts of at least two code points each, as those code points."""
+
+    def __init__(self, texts: pa.Array | pa.ChunkedArray):
+        self.data = np.frombuffer(flat_bytes(texts)[0].tobytes().decode().encode("utf-32-le"), "<u4")
+        self.lengths = pc.utf8_length(texts).to_numpy().astype(np.int64)
+        self.bounds = bounds_of(self.lengths)
+
+    def fingerprints_without(self, texts: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """A hash of each text less its code point at a place. The place after its end leaves it whole."""
+        sums, inverses = self._polynomial
+        starts, ends = self.bounds[texts], self.bounds[texts + 1]
+        before = (sums[starts + places] - sums[starts]) * inverses[starts]
+        return mix(before + (sums[ends] - sums[np.minimum(starts + places + 1, ends)]) * inverses[starts + 1])
+
+    def spelled_without(self, texts: np.ndarray, places: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The same shortened texts end to end, given their ``lengths``."""
+        steps = expand(0, lengths)
+        return self.data[np.repeat(self.bounds[texts], lengths) + steps + (steps >= np.repeat(places, lengths))]
+
+    @cached_property
+    def _polynomial(self) -> tuple[np.ndarray, np.ndarray]:
+        return _polynomial(self.data.astype(np.uint64) + 1)
+
+
 Units = Bytes | Words
 
 

@@ -3,27 +3,24 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from casemart.llm import jobs
 from casemart.storage.workspace import materialize
 
-JOBS = (
-    jobs.near_duplicates,
-    jobs.repeated_bytes,
-    jobs.repeated_passages,
-    jobs.source_mix,
-    jobs.benchmark_leaks,
-    jobs.exact_copies,
-    jobs.url_verdicts,
-    jobs.token_shards,
-    jobs.secret_findings,
-    jobs.document_languages,
-)
+
+class JobResults(dict[str, DataFrame]):
+    """Each job's rows by its name, computed when a test first asks for them."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__()
+        self._spark, self._folder = spark, folder
+
+    def __missing__(self, name: str) -> DataFrame:
+        self[name] = materialize(getattr(jobs, name)(self._spark, self._folder), name)
+        return self[name]
 
 
 @pytest.fixture(scope="session")
-def results(spark, sample, workers) -> dict[str, DataFrame]:
-    """Each job's rows by its name. On small tables the jobs mostly wait, so they run side by side."""
-    rows = workers.map(lambda job: materialize(job(spark, sample), job.__name__), JOBS)
-    return {job.__name__: result for job, result in zip(JOBS, rows)}
+def results(spark, sample) -> JobResults:
+    return JobResults(spark, sample)
