@@ -6,12 +6,15 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     # The joins rely on these two, which are Spark's defaults, to split hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    DROP_SHUFFLE_FILES: "true",
     # Recording the Python call site of every expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Reports share most of their generated code, but more of it than the default cache holds.

@@ -5,16 +5,19 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from casemart.session import DROP_SHUFFLE_FILES
 from casemart.storage.files import literal_path
 
-_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SETTING_LOCK = threading.Lock()
+# The writes under way in each session that has the setting only for their sake.
+_borrowers: Counter[SparkSession] = Counter()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -78,13 +81,21 @@ def _written(rows: DataFrame, folder: str, options: dict[str, str]) -> DataFrame
 
 @contextmanager
 def dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free a write's shuffle files when it ends, not at some later garbage collection."""
+    """Have Spark free a write's shuffle files when it ends, not at some later garbage collection.
+
+    ``build_session`` sets this for good. A session that does not say gets it until its last write is over.
+    """
     with _SETTING_LOCK:
-        ours = spark.conf.get(_DROP_SHUFFLE_FILES, None) is None
-        if ours:
-            spark.conf.set(_DROP_SHUFFLE_FILES, "true")
+        borrowed = spark in _borrowers or spark.conf.get(DROP_SHUFFLE_FILES, None) is None
+        if borrowed:
+            _borrowers[spark] += 1
+            spark.conf.set(DROP_SHUFFLE_FILES, "true")
     try:
         yield
     finally:
-        if ours:
-            spark.conf.unset(_DROP_SHUFFLE_FILES)
+        with _SETTING_LOCK:
+            if borrowed:
+                _borrowers[spark] -= 1
+            if borrowed and not _borrowers[spark]:
+                del _borrowers[spark]
+                spark.conf.unset(DROP_SHUFFLE_FILES)
