@@ -15,7 +15,7 @@ from collections.abc import Callable, Collection, Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casemart.operators.joins import hot_keys, salted_join, splittable_join
+from casemart.operators.joins import salted_join, splittable_join
 from casemart.options import Options
 from casemart.plans.columns import (
     ACTIVITY_COLUMNS,
@@ -66,14 +66,13 @@ def case_parties(extracts: Extracts, enquiries: DataFrame, clients: DataFrame) -
     """One row per live link between the given enquiries and clients, with the columns of both."""
     links = case_links(extracts)
     # The adaptive split goes by the size of the narrow links, not by the wide rows they turn into.
-    crowded = hot_keys(links, CLIENT) if len(clients.columns) > 1 else {}
+    crowded = extracts.salt_slices("case_client_link") if len(clients.columns) > 1 else {}
     return splittable_join(enquiries, salted_join(links, clients, CLIENT, crowded), ENQUIRY)
 
 
 def join_actions(extracts: Extracts, actions: DataFrame, by_case: DataFrame) -> DataFrame:
     """Join every action to the rows of its case, spreading catch-all cases over many tasks."""
-    crowded = hot_keys(extracts.live_rows("contacts"), "action_case_id")
-    return salted_join(actions, by_case, ENQUIRY, crowded)
+    return salted_join(actions, by_case, ENQUIRY, extracts.salt_slices("contacts"))
 
 
 def fold_actions(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -175,7 +174,7 @@ def with_chosen_links(extracts: Extracts, options: Options) -> Extracts:
         F.col(CLIENT).alias("link_client_id"),
         F.lit(None).cast("timestamp_ntz").alias("link_deleted_at"),
     )
-    return extracts.replacing(case_client_link=links)
+    return extracts.narrowed_to(case_client_link=links)
 
 
 def actions_with_lead_client(extracts: Extracts) -> DataFrame:

@@ -2,25 +2,38 @@
 
 from __future__ import annotations
 
+import hashlib
+import json
 from collections.abc import Callable, Iterable, Mapping
+from contextlib import suppress
 from functools import cache
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casemart.operators.checks import require_unique_key
 from casemart.operators.grouping import union_all
+from casemart.operators.heavy_hitters import HeavyKey, heavy_keys, salt_slices
+from casemart.operators.joins import splittable_join
 from casemart.parallel import for_each
-from casemart.sources.schemas import SOURCE_TABLES, SourceTable
-from casemart.storage.files import literal_path
+from casemart.sources.schemas import CROWDED_TABLES, SOURCE_TABLES, SourceTable
+from casemart.storage.files import Folder, literal_path
+from casemart.storage.workspace import shared_folder
 
 
 class Extracts:
-    """Source tables by name. A table is opened when a job first asks for it."""
+    """Source tables by name. A table is opened when a job first asks for it.
 
-    def __init__(self, open_table: Callable[[str], DataFrame]):
+    ``summarise`` gives the heavy keys of a table. Without it, they are counted when they are first needed.
+    """
+
+    def __init__(
+        self, open_table: Callable[[str], DataFrame], summarise: Callable[[str], list[HeavyKey]] | None = None
+    ):
         self._all_rows = cache(open_table)
         self._live_rows = cache(lambda name: self.all_rows(name).where(SOURCE_TABLES[name].is_live()))
+        self._heavy_keys = cache(summarise or self._count_heavy_keys)
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Extracts:
@@ -28,13 +41,26 @@ class Extracts:
 
         A table's columns are checked when it is opened. A declared schema alone would read a missing
         column as null, and so bring every deleted row back to life if the deletion marker went missing.
+
+        Heavy keys are counted once for each version of a table's files, and kept in the shared folder.
         """
 
         def open_table(name: str) -> DataFrame:
             SOURCE_TABLES[name].require_columns(spark.read.parquet(_path(folder, name)))
             return spark.read.schema(SOURCE_TABLES[name].ddl).parquet(_path(folder, name))
 
-        return cls(open_table)
+        def summarise(name: str) -> list[HeavyKey]:
+            summaries = Folder(spark, f"{shared_folder(spark)}/casemart/heavy-keys")
+            file = hashlib.sha256(Folder(spark, folder).stamp(f"{name}.parquet").encode()).hexdigest() + ".json"
+            if summaries.has(file):
+                return [HeavyKey(*entry) for entry in json.loads(summaries.read_text(file))]
+            counted = extracts._count_heavy_keys(name)
+            with suppress(FileExistsError):
+                summaries.create_text(file, json.dumps(sorted(counted)))
+            return counted
+
+        extracts = cls(open_table, summarise)
+        return extracts
 
     @classmethod
     def from_frames(cls, frames: Mapping[str, DataFrame]) -> Extracts:
@@ -51,7 +77,23 @@ class Extracts:
     def replacing(self, **frames: DataFrame) -> Extracts:
         """The same extracts with some tables swapped for the given rows."""
         swapped = Extracts.from_frames(frames)
-        return Extracts(lambda name: (swapped if name in frames else self).all_rows(name))
+
+        def holder(name: str) -> Extracts:
+            return swapped if name in frames else self
+
+        return Extracts(lambda name: holder(name).all_rows(name), lambda name: holder(name).heavy_keys(name))
+
+    def narrowed_to(self, **frames: DataFrame) -> Extracts:
+        """Like ``replacing``, for rows that were drawn from these tables. Their heavy keys are not counted again."""
+        return Extracts(self.replacing(**frames).all_rows, self.heavy_keys)
+
+    def referring_to(self, columns: Mapping[str, str], ids: DataFrame) -> Extracts:
+        """The same extracts, with each listed table cut down to the rows whose given column holds one of ``ids``."""
+        cut = {
+            name: splittable_join(self.all_rows(name), ids.toDF(column), column, "left_semi")
+            for name, column in columns.items()
+        }
+        return self.narrowed_to(**cut)
 
     def all_rows(self, name: str) -> DataFrame:
         """A table with its deleted rows."""
@@ -61,19 +103,39 @@ class Extracts:
         """A table without its deleted rows."""
         return self._live_rows(name)
 
+    def heavy_keys(self, name: str) -> list[HeavyKey]:
+        """The values that hold 1% or more of a table's live rows, in the column that it crowds on."""
+        return self._heavy_keys(name)
+
+    def salt_slices(self, name: str) -> dict[Any, int]:
+        """How ``salted_join`` should spread a table's rows. This steers only the work, never a result."""
+        return salt_slices(self.all_rows(name).sparkSession, self.heavy_keys(name))
+
+    def _count_heavy_keys(self, name: str) -> list[HeavyKey]:
+        return heavy_keys(self.live_rows(name), SOURCE_TABLES[name].crowds_on)
+
 
 def _path(folder: str, name: str) -> str:
     return literal_path(f"{folder}/{name}.parquet")
 
 
+def load_summarised(spark: SparkSession, folder: str) -> Extracts:
+    """Open a folder of extracts with its heavy keys known, so that planning a join need not look for them."""
+    extracts = Extracts.from_folder(spark, folder)
+    for_each(spark, extracts.heavy_keys, (table.name for table in CROWDED_TABLES))
+    return extracts
+
+
 def load_validated(spark: SparkSession, folder: str) -> Extracts:
-    """Open a folder of extracts after checking every table's columns and key."""
+    """Like ``load_summarised``, after checking every table's columns and key."""
     extracts = Extracts.from_folder(spark, folder)
 
     def validate(table: SourceTable) -> None:
         rows = extracts.all_rows(table.name)
         if table.key:
             require_unique_key(rows, table.key, table.name)
+        if table.crowds_on:
+            extracts.heavy_keys(table.name)
 
     for_each(spark, validate, SOURCE_TABLES.values())
     return extracts

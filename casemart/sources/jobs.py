@@ -3,10 +3,27 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from casemart.sources.extracts import count_live_rows, load_validated
+from casemart.operators.grouping import union_all
+from casemart.operators.heavy_hitters import heavy_hitters
+from casemart.sources.extracts import Extracts, count_live_rows, load_validated
+from casemart.sources.schemas import DATABASE_TABLES, NUMBER
 
 
 def load_source_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Check every extract's columns and key, and count its live and deleted rows."""
+    """Check every extract's columns and key, note its heavy keys, and count its live and deleted rows."""
     return count_live_rows(load_validated(spark, source_dir))
+
+
+def crowded_references(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The catch-all cases, clients and households: those that 1% or more of a table's live rows refer to."""
+    extracts = Extracts.from_folder(spark, source_dir)
+    return union_all(
+        heavy_hitters(extracts.live_rows(table.name), column).select(
+            F.lit(table.name).alias("table_name"), F.lit(column).alias("column_name"), "*"
+        )
+        for table in DATABASE_TABLES
+        for column, kind in table.columns.items()
+        if kind == NUMBER and column.endswith("_id") and column != table.key
+    )

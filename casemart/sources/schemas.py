@@ -22,6 +22,7 @@ class SourceTable:
         key: The column that is unique and never null, if there is one.
         deleted_at: A row is live while this column is null.
         active_flag: A row is live while this column is true.
+        crowds_on: The column on which single rows are joined, and in which one value may fill much of the table.
     """
 
     name: str
@@ -29,6 +30,7 @@ class SourceTable:
     key: str | None = None
     deleted_at: str | None = None
     active_flag: str | None = None
+    crowds_on: str | None = None
 
     @property
     def ddl(self) -> str:
@@ -69,6 +71,7 @@ CONTACTS = SourceTable(
         "action_deleted_at": TIME,
     },
     deleted_at="action_deleted_at",
+    crowds_on="action_case_id",
 )
 CASES = SourceTable(
     "cases",
@@ -100,6 +103,7 @@ CASE_CLIENT_LINK = SourceTable(
     "case_client_link",
     {"link_case_id": NUMBER, "link_client_id": NUMBER, "link_deleted_at": TIME},
     deleted_at="link_deleted_at",
+    crowds_on="link_client_id",
 )
 CRM_CLIENTS = SourceTable(
     "crm_clients",
@@ -187,3 +191,4 @@ DATABASE_TABLES = (
 LOOKUP_TABLES = (LOOKUP_VALUES, POSTCODE_RESPONSES, POSTCODE_CACHE)
 
 SOURCE_TABLES = {table.name: table for table in DATABASE_TABLES + LOOKUP_TABLES}
+CROWDED_TABLES = tuple(table for table in DATABASE_TABLES if table.crowds_on)

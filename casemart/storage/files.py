@@ -37,6 +37,11 @@ class Folder:
         matches = self._matches(pattern)
         return matches[-1].getPath().getName() if matches else None
 
+    def stamp(self, name: str) -> str:
+        """Text that changes when a file or folder is replaced. It lists files, but reads none and runs no job."""
+        size = self._fs.getContentSummary(self._locate(name)).getLength()
+        return f"{self.child(name)}:{size}:{self._fs.getFileStatus(self._locate(name)).getModificationTime()}"
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._locate(name))
         try:
