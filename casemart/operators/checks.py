@@ -18,8 +18,13 @@ def require_unique_key(rows: DataFrame, key: str, table: str) -> None:
         raise DataCheckError(f"{table}.{key} {found} in {count} row(s)")
 
 
-def require_row_count(rows: DataFrame, expected: int, table: str) -> None:
+def require_known_keys(rows: DataFrame, known: DataFrame, key: str, table: str) -> None:
+    """Raise, naming an offending value, if ``key`` ever refers to none of the ``known`` rows."""
+    for (value,) in rows.select(key).distinct().join(known, key, "left_anti").take(1):
+        raise DataCheckError(f"{table}.{key} holds {value!r}, which refers to nothing")
+
+
+def require_row_count(found: int, expected: int, table: str) -> None:
     """Raise if rows were lost or multiplied on the way into ``table``."""
-    found = rows.count()
     if found != expected:
         raise DataCheckError(f"{table} has {found} rows where {expected} are expected")

@@ -32,8 +32,8 @@ class Options:
             "LS1 OAB" becomes "1S1 0AB".
         cache_first: Take all geography from the postcode cache where it has the postcode.
             Otherwise the cache supplies only the ward.
-        ids_per_folder: Tables that are merged into are stored by ranges of this many case or client
-            ids, and a merge rewrites only the ranges that it changes. This moves no figure.
+        rows_per_bucket: Large tables are stored in hash buckets of about this many rows, and a merge
+            rewrites only the buckets that it changes. This moves no figure.
     """
 
     fy_start_month: int = 4
@@ -46,7 +46,7 @@ class Options:
     whole_word_gender_cues: bool = False
     repair_inward_only: bool = False
     cache_first: bool = False
-    ids_per_folder: int = field(default=250_000, compare=False, repr=False)
+    rows_per_bucket: int = field(default=2_000_000, compare=False, repr=False)
 
     @property
     def fiscal(self) -> FiscalCalendar:

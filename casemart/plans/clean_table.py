@@ -49,5 +49,6 @@ def write_clean_interactions(spark: SparkSession, draft: Draft, extracts: Extrac
         )
         cleaned = flatten.join_actions(extracts, maps.clean_columns(actions, ACTION_CATEGORIES), parties)
         stored = draft.replace("clean_interactions", references_as_text(cleaned.select(*_STAGED, *LOCATION)))
-        require_row_count(stored, actions.agg(F.sum("links")).first()[0] or 0, "clean_interactions")
+        (expected,) = actions.agg(F.sum("links")).first()
+        require_row_count(draft.row_count("clean_interactions"), expected or 0, "clean_interactions")
         return stored

@@ -6,6 +6,20 @@ CLIENT = "client_reference"
 ENQUIRY = "enquiry_reference"
 ENQUIRY_DATES = ("enquiry_date", "enquiry_closed_date")
 
+# The column by which each source table refers to a case, and to a client.
+CASE_COLUMNS = {
+    "contacts": "action_case_id",
+    "cases": "case_id",
+    "case_client_link": "link_case_id",
+    "case_attributes": "case_attr_case_id",
+    "case_ownership_history": "hist_case_id",
+}
+PERSON_COLUMNS = {
+    "crm_clients": "client_id",
+    "client_attributes": "attr_client_id",
+    "client_relationships": "rel_client_id",
+}
+
 # Flat columns that copy a source column.
 FROM_CLIENTS = {
     CLIENT: "client_id",

@@ -84,11 +84,11 @@ def _clean_again(spark: SparkSession, store: Store, model: Draft, new: DataFrame
 
     def facts() -> None:
         if "action_type" in fields:
-            days, expected = affected("interactions", ["action_type"]), model.read("fact_actions").count()
+            days, expected = affected("interactions", ["action_type"]), model.row_count("fact_actions")
             staged = splittable_join(staging["interactions"], days, days.columns, "left_semi", nulls_match=True)
             conformer = Conformer(Extracts.from_frames({}), maps=maps)
             merge_facts(model, conformed(conformer, staged, FACT_ACTIONS), days)
-            require_row_count(model.read("fact_actions"), expected, "fact_actions")
+            require_row_count(model.row_count("fact_actions"), expected, "fact_actions")
 
     together(
         spark,

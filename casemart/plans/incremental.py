@@ -6,7 +6,6 @@ one case: all its facts are taken out and made afresh. That also makes an update
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from datetime import date
 from functools import partial
 
@@ -18,8 +17,9 @@ from casemart.operators.joins import splittable_join
 from casemart.options import DEFAULTS, Options
 from casemart.parallel import together
 from casemart.plans import flatten, records, refresh
-from casemart.plans.columns import CLIENT, DIM_CLIENT, DIM_ENQUIRY, ENQUIRY, FACT_ACTIONS
-from casemart.plans.conform import Conformer, model_calendar, staff_names
+from casemart.plans.columns import CASE_COLUMNS, CLIENT, DIM_CLIENT, DIM_ENQUIRY, ENQUIRY, FACT_ACTIONS, PERSON_COLUMNS
+from casemart.plans.conform import Conformer, staff_names
+from casemart.plans.digests import SOURCE_DIGESTS
 from casemart.plans.staging import references_as_text
 from casemart.plans.star import SourceStar
 from casemart.plans.stored_maps import extend_maps
@@ -27,20 +27,6 @@ from casemart.sources.extracts import Extracts
 from casemart.storage.store import Draft, Store
 from casemart.storage.workspace import Scratch
 
-# The column by which each source table refers to a case, and to a client.
-_CASE_COLUMNS = {
-    "contacts": "action_case_id",
-    "cases": "case_id",
-    "case_client_link": "link_case_id",
-    "case_attributes": "case_attr_case_id",
-    "case_ownership_history": "hist_case_id",
-}
-_CLIENT_COLUMNS = {
-    "crm_clients": "client_id",
-    "client_attributes": "attr_client_id",
-    "client_relationships": "rel_client_id",
-}
-
 
 def changed_case_days(extracts: Extracts, since: date) -> DataFrame:
     """The ``(action_case_id, day)`` pairs whose facts may differ from those at the start of ``since``.
@@ -76,12 +62,12 @@ def update_facts(
 ) -> DataFrame:
     """Merge the new contacts and the deletions from ``since`` on into the stored fact table.
 
-    The table keeps whichever fact columns it has. Only the years and ranges of cases with a change are read
+    The table keeps whichever fact columns it has. Only the years and buckets of cases with a change are read
     or rewritten. In a refreshed model, the clients, enquiries, staff, calendar and maps that those facts
     need are published with them. Returns the facts as stored.
 
-    The source records no time of entry or of editing. A contact entered later under an earlier date
-    therefore arrives with the next full refresh, as do edits and new age bands of records without a change.
+    This reads only what the dates point to. The source records no time of entry or of editing, so edits, and
+    contacts entered later under an earlier date, need ``sync_model`` or a full refresh.
     """
     with Scratch(spark, "update") as scratch, store.publishing() as draft:
         columns = draft.read("fact_actions").drop("fy").columns
@@ -94,7 +80,7 @@ def update_facts(
         if "staging" in draft.notes:
             _update_model(draft, scratch, extracts, contacts, case_days, options)
         else:
-            star = SourceStar(spark, extracts.replacing(contacts=contacts), options)
+            star = SourceStar(spark, extracts.narrowed_to(contacts=contacts), options)
             refresh.merge_facts(draft, star.fact_table(columns), case_days)
         return draft.read("fact_actions").drop("fy")
 
@@ -105,7 +91,8 @@ def _update_model(
     """Stage the changed case-days, their cases and everyone ever linked to those, and merge them all in."""
     spark = case_days.sparkSession
     cases = case_days.select(ENQUIRY).distinct()
-    of_cases = _only(extracts, _CASE_COLUMNS, cases)
+    model.drop(SOURCE_DIGESTS)
+    of_cases = extracts.referring_to(CASE_COLUMNS, cases)
     people = of_cases.all_rows("case_client_link").select(F.col("link_client_id").alias(CLIENT)).distinct()
     people = scratch.materialize(people, "people")
 
@@ -115,9 +102,9 @@ def _update_model(
 
     interactions, enquiries, clients = together(
         spark,
-        lambda: staged("interactions", of_cases.replacing(contacts=contacts)),
+        lambda: staged("interactions", of_cases.narrowed_to(contacts=contacts)),
         lambda: staged("enquiries", of_cases),
-        lambda: staged("clients", _only(extracts, _CLIENT_COLUMNS, people)),
+        lambda: staged("clients", extracts.referring_to(PERSON_COLUMNS, people)),
     )
     unchanged = model.read("dim_enquiry").select(F.col(ENQUIRY).cast("long")).join(cases, ENQUIRY, "left_anti")
     links = splittable_join(records.case_links(flatten.with_chosen_links(extracts, options)), people, CLIENT)
@@ -136,15 +123,5 @@ def _update_model(
         lambda: refresh.restage(model, "enquiries", enquiries, cases),
         lambda: refresh.restage(model, "clients", clients, people),
     )
-    years = model.read("fact_actions").select(options.fiscal.first_day(F.col("fy")).alias("action_date"))
-    refresh.write_dimension(model, "dim_date", model_calendar(years, model.read("dim_enquiry"), options.fiscal))
-
-
-def _only(extracts: Extracts, columns: Mapping[str, str], ids: DataFrame) -> Extracts:
-    """The same extracts, with each of the listed tables cut down to the rows that refer to one of ``ids``."""
-
-    def open_table(name: str) -> DataFrame:
-        rows = extracts.all_rows(name)
-        return splittable_join(rows, ids.toDF(columns[name]), columns[name], "left_semi") if name in columns else rows
-
-    return Extracts(open_table)
+    refresh.align_buckets(model)
+    refresh.write_dimension(model, "dim_date", refresh.stored_calendar(model))

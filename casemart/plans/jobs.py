@@ -15,13 +15,14 @@ from casemart.cleaning.cache import with_stored_cache
 from casemart.operators.attributes import pivot_attributes
 from casemart.operators.checks import require_row_count
 from casemart.options import DEFAULTS, Options
-from casemart.parallel import together
 from casemart.plans import flatten, records, refresh
 from casemart.plans.columns import ACTIVITY_COLUMNS, CASE_FIELDS, CLIENT, CLIENT_FIELDS, ENQUIRY
 from casemart.plans.incremental import update_facts
 from casemart.plans.staging import references_as_text, staged_table
 from casemart.plans.star import SourceStar
-from casemart.sources.extracts import Extracts, fingerprint, load_validated
+from casemart.plans.sync import sync_model
+from casemart.sources.extracts import Extracts, fingerprint, load_summarised, load_validated
+from casemart.storage.layout import Buckets
 from casemart.storage.store import Store
 
 
@@ -56,7 +57,7 @@ def enquiry_activity(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def flatten_interactions(spark: SparkSession, source_dir: str) -> DataFrame:
     """The flat table: 80 columns, as entered, for every action and linked client."""
-    return flatten.flat_table(Extracts.from_folder(spark, source_dir))
+    return flatten.flat_table(load_summarised(spark, source_dir))
 
 
 def analytics_view(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -68,7 +69,7 @@ def stage_interactions(
     spark: SparkSession, source_dir: str, options: Options = DEFAULTS
 ) -> DataFrame:
     """The flat table with typed dates, uniform staff names and tidy text."""
-    return staged_table(Extracts.from_folder(spark, source_dir), options=options)
+    return staged_table(load_summarised(spark, source_dir), options=options)
 
 
 def actions_counted_once(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -81,13 +82,11 @@ def fact_actions(
 ) -> DataFrame:
     """Store the fact table, after checking that it has one row per action and linked client."""
     star = SourceStar.from_folder(spark, source_dir, options)
+    expected = star.facts([]).agg(F.sum("actions")).first()[0] or 0
+    buckets = Buckets(ENQUIRY, options.rows_per_bucket).sized_for(expected)
     with Store(spark, output_dir).publishing() as draft:
-        stored, (expected,) = together(
-            spark,
-            lambda: refresh.write_facts(draft, star.fact_table(), options),
-            lambda: star.facts([]).agg(F.sum("actions")).first(),
-        )
-        require_row_count(stored, expected or 0, "fact_actions")
+        stored = refresh.write_facts(draft, star.fact_table(), options, buckets)
+        require_row_count(draft.row_count("fact_actions"), expected, "fact_actions")
         return stored
 
 
@@ -95,16 +94,18 @@ def dim_client(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, options: Options = DEFAULTS
 ) -> DataFrame:
     """Store the client dimension: cleaned demographics, household, age band and geography."""
-    clients = SourceStar.from_folder(spark, source_dir, options).clients()
-    return _publish_dimension("dim_client", clients, output_dir, options)
+    star = SourceStar.from_folder(spark, source_dir, options)
+    buckets = Buckets(CLIENT, options.rows_per_bucket).sized_for(star.extracts.all_rows("crm_clients").count())
+    return _publish_dimension("dim_client", star.clients(), output_dir, buckets)
 
 
 def dim_enquiry(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, options: Options = DEFAULTS
 ) -> DataFrame:
     """Store the enquiry dimension: outcomes, activity, closure band and the regulated flag."""
-    enquiries = SourceStar.from_folder(spark, source_dir, options).enquiries()
-    return _publish_dimension("dim_enquiry", enquiries, output_dir, options)
+    star = SourceStar.from_folder(spark, source_dir, options)
+    buckets = Buckets(ENQUIRY, options.rows_per_bucket).sized_for(star.extracts.all_rows("cases").count())
+    return _publish_dimension("dim_enquiry", star.enquiries(), output_dir, buckets)
 
 
 def dim_staff(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -146,8 +147,14 @@ def update_fact_actions(
     return update_facts(spark, extracts, Store(spark, output_dir), since, options)
 
 
-def _publish_dimension(
-    name: str, rows: DataFrame, output_dir: str | None, options: Options = DEFAULTS
+def sync_model_changes(
+    spark: SparkSession, source_dir: str, output_dir: str, options: Options = DEFAULTS, cache_dir: str | None = None
 ) -> DataFrame:
+    """Apply whatever differs in new extracts to a refreshed model, and return the log of what changed."""
+    extracts = with_stored_cache(spark, load_validated(spark, source_dir), cache_dir)
+    return sync_model(spark, extracts, Store(spark, output_dir), options)
+
+
+def _publish_dimension(name: str, rows: DataFrame, output_dir: str | None, buckets: Buckets | None = None) -> DataFrame:
     with Store(rows.sparkSession, output_dir).publishing() as draft:
-        return refresh.write_dimension(draft, name, references_as_text(rows), options)
+        return refresh.write_dimension(draft, name, references_as_text(rows), buckets)

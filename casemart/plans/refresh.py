@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,12 +24,14 @@ from casemart.plans.columns import (
     FACT_ACTIONS,
 )
 from casemart.plans.conform import Conformer, model_calendar, staff_names, staged_ingredients
+from casemart.plans.digests import SOURCE_DIGESTS, source_digests
 from casemart.plans.staging import references_as_text, stage
 from casemart.plans.stored_maps import write_maps
 from casemart.sources.database import Database, extract_database
 from casemart.sources.extracts import Extracts
 from casemart.sources.schemas import DATABASE_TABLES
-from casemart.storage.store import Draft, Partition, Snapshot, Store
+from casemart.storage.layout import Buckets, Layout
+from casemart.storage.store import Draft, Snapshot, Store
 from casemart.storage.workspace import Scratch
 
 # The tables of staging, with the columns by which an incremental update replaces their rows.
@@ -46,26 +48,32 @@ def refresh(
     """Rebuild the five tables of the star and publish them together, replacing the last refresh.
 
     Staging is computed once and stored under ``staging``; the tables are all made from that. Each
-    distinct value is cleaned once, and those maps are published with the tables. Until every table is
-    written and has passed its check, readers see the previous model.
+    distinct value is cleaned once, and those maps are published with the tables, as are the digests by
+    which ``sync_model`` finds later changes. Until every table is written and has passed its check, readers
+    see the previous model.
 
     ``input_id`` is any text that changes whenever the extracts do. Given one, a run that follows an
     unfinished run on the same input takes over its staging instead of computing it again.
     """
     extracts = flatten.with_chosen_links(extracts, options)
     staging_store = _staging_store(spark, store)
-    with store.publishing() as model:
+
+    def rebuild(model: Draft) -> None:
         run = {"input": input_id, "options": repr(options), "replaces": model.version}
         if input_id is None or staging_store.current().notes != run:
             with staging_store.publishing() as draft:
                 builders = staging_builders(extracts, options)
                 for_each(spark, lambda name: draft.replace(name, builders[name]()), builders)
                 draft.notes.update(run)
-        model.notes["staging"] = staging_store.current().version
+        staging = staging_store.current()
+        model.notes["staging"] = staging.version
         for name in STAGING_KEYS:
             for table in _restaged_tables(name):
                 model.drop(table)
-        write_star(spark, model, read_staging(spark, store, model), extracts, options)
+        write_star(spark, model, staging, extracts, options)
+
+    with store.publishing() as model:
+        together(spark, lambda: rebuild(model), lambda: model.replace(SOURCE_DIGESTS, source_digests(extracts)))
     return store.current()
 
 
@@ -127,25 +135,28 @@ def _staging_store(spark: SparkSession, store: Store) -> Store:
     return Store(spark, f"{store.folder}/staging")
 
 
-def write_star(
-    spark: SparkSession, model: Draft, staging: Mapping[str, DataFrame], extracts: Extracts, options: Options
-) -> None:
-    """Write the maps and the five tables, from stored staging and the lookups of the extracts."""
-    interactions, enquiries = staging["interactions"], staging["enquiries"]
+def write_star(spark: SparkSession, model: Draft, staging: Snapshot, extracts: Extracts, options: Options) -> None:
+    """Write the maps and the five tables, from stored staging and the lookups of the extracts.
+
+    Facts and enquiries get the same buckets, so that reports can join them without a shuffle.
+    """
+    interactions, enquiries = staging.read("interactions"), staging.read("enquiries")
+    expected = staging.row_count("interactions")
+    by_case = Buckets(ENQUIRY, options.rows_per_bucket).fitted_to(interactions, expected)
+    by_client = Buckets(CLIENT, options.rows_per_bucket).sized_for(staging.row_count("clients"))
 
     def cleaned_tables(scratch: Scratch) -> None:
-        served = staging["clients"].join(interactions.select(CLIENT).distinct(), CLIENT)
+        served = staging.read("clients").join(interactions.select(CLIENT).distinct(), CLIENT)
         clients = scratch.materialize(served, "served-clients")
         maps = write_maps(model, [interactions, clients, enquiries], Conformer(extracts, options))
         finish = partial(conformed, Conformer(extracts, options, maps))
-        facts, expected, *_ = together(
+        together(
             spark,
-            lambda: write_facts(model, finish(interactions, FACT_ACTIONS), options),
-            interactions.count,
-            lambda: write_dimension(model, "dim_client", finish(clients, DIM_CLIENT), options),
-            lambda: write_dimension(model, "dim_enquiry", finish(enquiries, DIM_ENQUIRY), options),
+            lambda: write_facts(model, finish(interactions, FACT_ACTIONS), options, by_case),
+            lambda: write_dimension(model, "dim_client", finish(clients, DIM_CLIENT), by_client),
+            lambda: write_dimension(model, "dim_enquiry", finish(enquiries, DIM_ENQUIRY), by_case),
         )
-        require_row_count(facts, expected, "fact_actions")
+        require_row_count(model.row_count("fact_actions"), expected, "fact_actions")
 
     with Scratch(spark, "refresh") as scratch:
         together(
@@ -161,33 +172,49 @@ def conformed(conformer: Conformer, staged: DataFrame, columns: Sequence[str]) -
     return references_as_text(conformer.conform(staged, columns).select(*columns))
 
 
-def write_dimension(draft: Draft, name: str, rows: DataFrame, options: Options = DEFAULTS) -> DataFrame:
+def write_dimension(draft: Draft, name: str, rows: DataFrame, buckets: Buckets | None = None) -> DataFrame:
     """Write a dimension, and check on what was written that its key is unique and never null."""
-    key = DIMENSION_KEYS[name]
-    stored = draft.replace(name, rows, [Partition(key, options.ids_per_folder)] if key in (CLIENT, ENQUIRY) else [])
-    require_unique_key(stored, key, name)
+    stored = draft.replace(name, rows, Layout(buckets=buckets))
+    require_unique_key(stored, DIMENSION_KEYS[name], name)
     return stored
 
 
-def write_facts(draft: Draft, facts: DataFrame, options: Options = DEFAULTS) -> DataFrame:
-    """Write the fact table in folders by financial year and range of cases, which reports and merges skip."""
+def write_facts(
+    draft: Draft, facts: DataFrame, options: Options = DEFAULTS, buckets: Buckets | None = None
+) -> DataFrame:
+    """Write the fact table in folders by financial year and bucket of cases, which reports and merges skip.
+
+    Without ``buckets`` it starts with one, and is dealt out again if that is too few.
+    """
     draft.notes.update(fy_start_month=options.fy_start_month, options=repr(options))
-    folders = ["fy", Partition(ENQUIRY, options.ids_per_folder)]
-    return draft.replace("fact_actions", _with_year(draft, facts), folders).drop("fy")
+    layout = Layout(("fy",), buckets or Buckets(ENQUIRY, options.rows_per_bucket))
+    return draft.replace("fact_actions", with_year(draft, facts), layout).drop("fy")
+
+
+def align_buckets(model: Draft) -> None:
+    """Give the enquiries the buckets of the facts, which may have outgrown theirs."""
+    model.rebucket("dim_enquiry", model.layout("fact_actions").buckets)
+
+
+def stored_calendar(model: Snapshot) -> DataFrame:
+    """The calendar that a model's stored facts and enquiries call for."""
+    fiscal = FiscalCalendar(model.notes["fy_start_month"])
+    years = model.read("fact_actions").select(fiscal.first_day(F.col("fy")).alias("action_date"))
+    return model_calendar(years, model.read("dim_enquiry"), fiscal)
 
 
 def append_facts(draft: Draft, facts: DataFrame, options: Options = DEFAULTS) -> None:
     """Add to the fact table, creating it if need be."""
     if draft.has("fact_actions"):
         require_same_options(draft, options)
-        draft.append("fact_actions", _with_year(draft, facts))
+        draft.append("fact_actions", with_year(draft, facts))
     else:
         write_facts(draft, facts, options)
 
 
 def merge_facts(draft: Draft, facts: DataFrame, case_days: DataFrame) -> None:
     """Put ``facts`` in the place of the stored facts of some enquiries and action dates."""
-    draft.merge("fact_actions", _with_year(draft, facts), _with_year(draft, references_as_text(case_days)))
+    draft.merge("fact_actions", with_year(draft, facts), with_year(draft, references_as_text(case_days)))
 
 
 def require_same_options(model: Snapshot, options: Options) -> None:
@@ -197,8 +224,9 @@ def require_same_options(model: Snapshot, options: Options) -> None:
         raise ValueError(f"the stored facts were made with {stored}; refresh them to change that")
 
 
-def _with_year(draft: Draft, facts: DataFrame) -> DataFrame:
-    return facts.withColumn("fy", FiscalCalendar(draft.notes["fy_start_month"]).year("action_date"))
+def with_year(model: Snapshot, facts: DataFrame) -> DataFrame:
+    """Add the ``fy`` of the action date, by which facts are stored."""
+    return facts.withColumn("fy", FiscalCalendar(model.notes["fy_start_month"]).year("action_date"))
 
 
 def describe_model(model: Snapshot) -> DataFrame:

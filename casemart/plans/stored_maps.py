@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,23 +31,42 @@ def write_maps(draft: Draft, staged: Sequence[DataFrame], conformer: Conformer)
 
 def extend_maps(draft: Draft, staged: Sequence[DataFrame], conformer: Conformer) -> Maps:
     """Add the values that the stored maps lack. Stored review decisions come before the rules."""
+    added = _cleaned(draft, staged, conformer, lambda entries, stored: entries.subtract(stored))
+    together(
+        staged[0].sparkSession,
+        lambda: draft.append(VALUE_MAPS, added[VALUE_MAPS]()),
+        lambda: draft.append(LOCATION_MAP, added[LOCATION_MAP]()),
+    )
+    return read_maps(draft)
+
+
+def renewed_maps(model: Snapshot, staged: Sequence[DataFrame], conformer: Conformer) -> Maps:
+    """What today's rules make of the values in the stored maps, and of those in some staged tables."""
+    renewed = _cleaned(model, staged, conformer, lambda entries, stored: entries.union(stored).distinct())
+    return Maps(renewed[VALUE_MAPS](), renewed[LOCATION_MAP]())
 
-    def unmapped(entries: DataFrame, table: str) -> DataFrame:
-        return entries.subtract(draft.read(table).select(*entries.columns)) if draft.has(table) else entries
 
-    def values() -> None:
+def _cleaned(
+    model: Snapshot,
+    staged: Sequence[DataFrame],
+    conformer: Conformer,
+    combine: Callable[[DataFrame, DataFrame], DataFrame],
+) -> dict[str, Callable[[], DataFrame]]:
+    """What derives each map, for the entries that ``combine`` makes of the staged and the stored ones."""
+
+    def chosen(entries: DataFrame, table: str) -> DataFrame:
+        return combine(entries, model.read(table).select(*entries.columns)) if model.has(table) else entries
+
+    def values() -> DataFrame:
         fields = [(rows, among(rows.columns, ALL_CATEGORIES)) for rows in staged]
         entries = union_all(distinct_entries(rows, own) for rows, own in fields if own)
-        cleaned = conformer.rules.clean_entries(unmapped(entries, VALUE_MAPS), ALL_CATEGORIES)
-        draft.append(VALUE_MAPS, with_decisions(cleaned, draft))
+        return with_decisions(conformer.rules.clean_entries(chosen(entries, VALUE_MAPS), ALL_CATEGORIES), model)
 
-    def locations() -> None:
+    def locations() -> DataFrame:
         typed = union_all(rows.select("post_code") for rows in staged if "post_code" in rows.columns)
-        new = unmapped(typed.toDF(TYPED).distinct(), LOCATION_MAP)
-        draft.append(LOCATION_MAP, conformer.with_location(new, TYPED))
+        return conformer.with_location(chosen(typed.toDF(TYPED).distinct(), LOCATION_MAP), TYPED)
 
-    together(staged[0].sparkSession, values, locations)
-    return read_maps(draft)
+    return {VALUE_MAPS: values, LOCATION_MAP: locations}
 
 
 def with_decisions(value_map: DataFrame, model: Snapshot) -> DataFrame:

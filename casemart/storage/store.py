@@ -3,7 +3,7 @@
 Every write goes to a new subfolder, and one small manifest file then says which folders make up each
 table::
 
-    <folder>/tables/<table>/write=<id>/[<partition>/]...parquet
+    <folder>/tables/<table>/write=<id>/[<partition>/][<bucket>/]...parquet
     <folder>/manifests/0000000007.json
 
 Readers follow the newest manifest. A job that stops at any point before writing its manifest has
@@ -15,45 +15,27 @@ from __future__ import annotations
 import json
 import uuid
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import asdict
 from datetime import UTC, datetime
-from typing import Any, NamedTuple
+from typing import Any
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from casemart.operators.joins import splittable_join
 from casemart.storage.files import Folder, literal_path
+from casemart.storage.layout import ONE_FOLDER, Buckets, Layout, folder_values, is_crowded
 from casemart.storage.workspace import new_folder
 
 _WRITE_PREFIX = "write="
-# What Spark calls the folder of a null or empty value.
-_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 # A partition that more writes than this have added to is rewritten as one.
 _MOST_WRITES = 8
 
 
-class Partition(NamedTuple):
-    """Folders by the value of a column or, given a ``width``, by ranges of that many ids."""
-
-    column: str
-    width: int | None = None
-
-    @property
-    def name(self) -> str:
-        return f"{self.column}_range" if self.width else self.column
-
-    def value(self) -> Column:
-        return F.expr(f"CAST(`{self.column}` AS BIGINT) DIV {self.width}") if self.width else F.col(self.column)
-
-    def folder(self) -> Column:
-        value = F.nullif(self.value().cast("string"), F.lit(""))
-        return F.concat(F.lit(f"{self.name}="), F.coalesce(value, F.lit(_NULL_FOLDER)))
-
-
 class Snapshot:
     """The tables of a store as one manifest lists them. Later changes do not affect it.
 
@@ -80,19 +62,35 @@ class Snapshot:
         return self._read(table, self._entry(table)["paths"])
 
     def read_near(self, table: str, keys: DataFrame) -> DataFrame:
-        """Only the partitions of a table in which rows with these ``keys`` would lie."""
-        return self._read(table, self._paths_near(table, keys))
+        """Only the folders of a table in which rows with these ``keys`` could lie."""
+        entry, schema = self._entry(table), self._schema(table)
+        levels = self.layout(table).folders(keys.columns)
+        if len({_values_at(path, levels) for path in entry["paths"]}) < 2:
+            return self.read(table)
+        typed = keys.withColumns({name: F.col(name).cast(schema[name].dataType) for name in keys.columns})
+        wanted = set(map(tuple, typed.select(*levels.values()).distinct().collect()))
+        return self._read(table, [path for path in entry["paths"] if _values_at(path, levels) in wanted])
+
+    def read_bucketed(self, table: str) -> DataFrame:
+        """A table but for its crowded keys, read so that a join or grouping on its buckets needs no shuffle."""
+        paths = [path for path in self._entry(table)["paths"] if not is_crowded(path)]
+        if not paths:
+            return self._read(table, paths)
+        return self.layout(table).read_buckets(self._spark, self._schema(table), self._table_folder(table), paths)
 
-    def _paths_near(self, table: str, keys: DataFrame) -> list[str]:
-        partitions, paths = self._partitions(table), self._entry(table)["paths"]
-        if not partitions or any(partition.column not in keys.columns for partition in partitions):
-            return paths
-        folders = keys.select(F.concat_ws("/", *(partition.folder() for partition in partitions)))
-        wanted = {folder for (folder,) in folders.distinct().collect()}
-        return [path for path in paths if _partition_of(path) in wanted]
+    def read_crowded(self, table: str) -> DataFrame:
+        """The rows that ``read_bucketed`` leaves out."""
+        return self._read(table, [path for path in self._entry(table)["paths"] if is_crowded(path)])
 
-    def _partitions(self, table: str) -> list[Partition]:
-        return _as_partitions(self._entry(table)["partition_by"])
+    def layout(self, table: str) -> Layout:
+        return Layout.from_json(**self._entry(table)["layout"])
+
+    def row_count(self, table: str) -> int:
+        """The table's rows, as they were counted while being written."""
+        return self._entry(table)["rows"]
+
+    def _schema(self, table: str) -> StructType:
+        return StructType.fromJson(self._entry(table)["schema"])
 
     def _entry(self, table: str) -> dict[str, Any]:
         if not self.has(table):
@@ -103,7 +101,7 @@ class Snapshot:
         return f"{self._folder}/tables/{table}"
 
     def _read(self, table: str, paths: Sequence[str]) -> DataFrame:
-        schema = StructType.fromJson(self._entry(table)["schema"])
+        schema = self._schema(table)
         if not paths:
             return no_rows(self._spark, schema)
         base = self._table_folder(table)
@@ -122,46 +120,55 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 class Draft(Snapshot):
     """The next version of a store. It reads its own changes; nobody else sees them yet."""
 
-    def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str | Partition] = ()) -> DataFrame:
+    def replace(self, table: str, rows: DataFrame, layout: Layout = ONE_FOLDER) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        partitions = _as_partitions(partition_by)
-        paths = self._write(table, rows, partitions)
-        self._tables[table] = {"schema": rows.schema.jsonValue(), "partition_by": partitions, "paths": paths}
+        paths, count = self._write(table, rows, layout)
+        shape = {"schema": rows.schema.jsonValue(), "layout": asdict(layout)}
+        self._tables[table] = {**shape, "paths": paths, "rows": count}
+        self._grow_buckets(table)
         return self.read(table)
 
-    def append(self, table: str, rows: DataFrame, partition_by: Sequence[str | Partition] = ()) -> DataFrame:
-        """Add ``rows`` to the table, and return just them as stored. ``partition_by`` is for a new table."""
+    def append(self, table: str, rows: DataFrame, layout: Layout = ONE_FOLDER) -> DataFrame:
+        """Add ``rows`` to the table, and return just them as stored. ``layout`` is for a new table."""
         if not self.has(table):
-            return self.replace(table, rows, partition_by)
-        entry = self._entry(table)
-        schema = StructType.fromJson(entry["schema"])
+            return self.replace(table, rows, layout)
+        entry, schema = self._entry(table), self._schema(table)
         if dict(rows.dtypes) != {field.name: field.dataType.simpleString() for field in schema}:
             raise ValueError(
                 f"{table} holds {schema.simpleString()}, not {rows.schema.simpleString()}"
             )
-        added = self._write(table, rows, self._partitions(table))
-        entry["paths"] = entry["paths"] + added
+        added, count = self._write(table, rows, self.layout(table))
+        entry.update(paths=entry["paths"] + added, rows=entry["rows"] + count)
         writes = Counter(map(_partition_of, entry["paths"]))
         self._rewrite(table, [path for path in entry["paths"] if writes[_partition_of(path)] > _MOST_WRITES])
+        self._grow_buckets(table)
         return self._read(table, added)
 
-    def merge(
-        self, table: str, rows: DataFrame, keys: DataFrame, partition_by: Sequence[str | Partition] = ()
-    ) -> None:
+    def merge(self, table: str, rows: DataFrame, keys: DataFrame, layout: Layout = ONE_FOLDER) -> None:
         """Remove the stored rows that match any of ``keys``, and add ``rows`` in their place.
 
-        If the keys include the partition columns, no other partition is read. Only the folders that
-        hold a match are rewritten. Null keys match each other. Merging the same again changes nothing.
+        No folder is read that the keys' columns rule out, and only those that hold a match are rewritten.
+        Null keys match each other. Merging the same again changes nothing.
         """
         if self.has(table):
             located = self.read_near(table, keys).select(*keys.columns, F.input_file_name().alias("_file"))
-            matches = splittable_join(located, keys, keys.columns, "left_semi", nulls_match=True)
-            folders = matches.select(F.regexp_extract("_file", f".*/({_WRITE_PREFIX}.*)/", 1))
-            outdated = [unquote(folder) for (folder,) in folders.distinct().collect()]
-            kept = splittable_join(self._read(table, outdated), keys, keys.columns, "left_anti", nulls_match=True)
+            wanted = keys.distinct().withColumn("_match", F.lit(True))
+            marked = splittable_join(located, wanted, keys.columns, "left", nulls_match=True)
+            files = marked.groupBy("_file").agg(F.count("*").alias("rows"), F.max("_match").alias("_match"))
+            folders = files.groupBy(F.regexp_extract("_file", f".*/({_WRITE_PREFIX}.*)/", 1))
+            found = folders.agg(F.sum("rows"), F.max("_match").alias("_match")).where("_match")
+            outdated = {unquote(folder): count for folder, count, _ in found.collect()}
+            kept = splittable_join(self._read(table, list(outdated)), keys, keys.columns, "left_anti", nulls_match=True)
             rows = kept.unionByName(rows)
             self._forget(table, outdated)
-        self.append(table, rows, partition_by)
+            self._entry(table)["rows"] -= sum(outdated.values())
+        self.append(table, rows, layout)
+
+    def rebucket(self, table: str, buckets: Buckets) -> None:
+        """Rewrite a table in these buckets, unless it has them. Its rows stay the same."""
+        layout = self.layout(table)
+        if layout.buckets != buckets:
+            self.replace(table, self.read(table), Layout(layout.columns, buckets))
 
     def compact(self, table: str) -> None:
         """Rewrite a whole table in files of even size. Its rows stay the same."""
@@ -174,33 +181,35 @@ class Draft(Snapshot):
     def manifest(self) -> dict[str, Any]:
         return {"version": self.version + 1, "notes": self.notes, "tables": self._tables}
 
+    def _grow_buckets(self, table: str) -> None:
+        """Make more buckets once they hold twice their rows. Over all growth, a row is moved about once."""
+        buckets, total = self.layout(table).buckets, self.row_count(table)
+        if buckets and buckets.are_outgrown_by(total):
+            self.rebucket(table, buckets.fitted_to(self.read(table), total))
+
     def _rewrite(self, table: str, paths: Sequence[str]) -> None:
         if paths:
-            gathered = self._write(table, self._read(table, paths).hint("rebalance"), self._partitions(table))
+            gathered, _ = self._write(table, self._read(table, paths).hint("rebalance"), self.layout(table))
             self._forget(table, paths)
             self._entry(table)["paths"] += gathered
 
-    def _forget(self, table: str, paths: Sequence[str]) -> None:
+    def _forget(self, table: str, paths: Iterable[str]) -> None:
         entry = self._entry(table)
         entry["paths"] = sorted(set(entry["paths"]) - set(paths))
 
-    def _write(self, table: str, rows: DataFrame, partitions: Sequence[Partition]) -> list[str]:
-        """Write rows to a new folder, and return the path of each partition in it."""
+    def _write(self, table: str, rows: DataFrame, layout: Layout) -> tuple[list[str], int]:
+        """Write rows to a new folder. Return the path of each partition in it, and the number of rows."""
         base = self._table_folder(table)
         path = f"{_WRITE_PREFIX}{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
-        if not partitions:
-            rows.write.parquet(f"{base}/{path}")
-            return [path]
-        names = [partition.name for partition in partitions]
-        rows = rows.withColumns({partition.name: partition.value() for partition in partitions})
-        # Gives files of even size: small partitions are not scattered, large ones are split.
-        rows.hint("rebalance", *names).write.partitionBy(*names).parquet(f"{base}/{path}")
-        folders = Folder(self._spark, base).paths("/".join([path, *(f"{name}=*" for name in names)]))
-        return [folder.removeprefix(f"{base}/") for folder in folders]
-
-
-def _as_partitions(given: Sequence[str | Sequence]) -> list[Partition]:
-    return [Partition(each) if isinstance(each, str) else Partition(*each) for each in given]
+        # Counted after the last shuffle, in the writing tasks, where a task that is run again counts once.
+        written = Observation()
+        layout.write(layout.gathered(rows).observe(written, F.count("*").alias("rows")), f"{base}/{path}")
+        folders = Folder(self._spark, base).paths("/".join([path, *(f"{name}=*" for name in layout.levels)]))
+        return [folder.removeprefix(f"{base}/") for folder in folders], written.get["rows"]
+
+
+def _values_at(path: str, levels: Iterable[str]) -> tuple[str, ...]:
+    return tuple(map(folder_values(path).get, levels))
 
 
 def _partition_of(path: str) -> str:

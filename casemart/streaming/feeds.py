@@ -21,7 +21,8 @@ from casemart.plans.staging import stage
 from casemart.plans.star import SourceStar
 from casemart.sources.extracts import Extracts
 from casemart.sources.schemas import CLIENT_ATTRIBUTES, CONTACTS
-from casemart.storage.store import Draft, Partition
+from casemart.storage.layout import Buckets, Layout
+from casemart.storage.store import Draft
 from casemart.storage.workspace import materialize
 from casemart.streaming.delivery import Feed
 from casemart.streaming.totals import accumulate, tally
@@ -76,7 +77,7 @@ def enquiry_activity_feed(extracts: Extracts, options: Options = DEFAULTS) -> Fe
 
     def apply(draft: Draft, contacts: DataFrame) -> None:
         changes = flatten.activity_over_links(extracts.replacing(contacts=contacts), counts)
-        by_id = Partition(ENQUIRY, options.ids_per_folder)
+        by_id = Layout(buckets=Buckets(ENQUIRY, options.rows_per_bucket))
         accumulate(draft, "enquiry_activity", changes, [ENQUIRY], flatten.combine_activity, by_id)
 
     return Feed("enquiry_activity", CONTACTS, apply)

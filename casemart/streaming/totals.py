@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casemart.operators.grouping import union_all
-from casemart.storage.store import Draft, Partition
+from casemart.storage.layout import Layout
+from casemart.storage.store import Draft
 
 
 def accumulate(
@@ -18,11 +19,11 @@ def accumulate(
     changes: DataFrame,
     keys: Sequence[str],
     combine: Callable[[DataFrame], DataFrame],
-    partition: Partition,
+    layout: Layout,
 ) -> None:
     """Upsert ``changes``, one row per key. ``combine`` makes one row of a key's old and new row."""
     if not draft.has(table):
-        draft.replace(table, changes, [partition])
+        draft.replace(table, changes, layout)
         return
     with _cached(changes):
         changed = changes.select(*keys)
@@ -44,7 +45,7 @@ def tally(
     grows by the batch's values that are not among them, so no key's values are gathered in one place.
     Both tables are partitioned by the first key.
     """
-    counted_table, partition = f"{table}_counted", Partition(keys[0])
+    counted_table, layout = f"{table}_counted", Layout((keys[0],))
 
     def add_up(parts: DataFrame) -> DataFrame:
         totals = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in (*sums, *distinct))
@@ -57,11 +58,11 @@ def tally(
             # By this route the stored values need not be shuffled if the batch is small.
             seen = _matching(draft.read_near(counted_table, rows), unseen, "left_semi")
             unseen = _matching(unseen, seen, "left_anti")
-        newly_counted = draft.append(counted_table, unseen, [partition])
+        newly_counted = draft.append(counted_table, unseen, layout)
         steps = [(F.col("counter") == name).cast("long").alias(name) for name in distinct]
         amounts = [F.col(column).alias(name) for name, column in sums.items()]
         changes = union_all([rows.select(*keys, *amounts), newly_counted.select(*keys, *steps)])
-        accumulate(draft, table, add_up(changes), keys, add_up, partition)
+        accumulate(draft, table, add_up(changes), keys, add_up, layout)
 
 
 def _matching(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:

@@ -201,6 +201,10 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         "postcode_responses": RESPONSES,
         "postcode_cache": CACHE,
     }
+    # A shared case whose total time is on each of its timed contacts.
+    rows["cases"].append((130, "2024-05-01", *[None] * 17))
+    rows["case_client_link"] += [(130, client, None) for client in (1, 2, 3, 3)]
+    rows["contacts"] += [(130, "2024-05-01", None, None, minutes, *[None] * 5) for minutes in (90, 90, 90, None)]
     return {
         name: [dict(zip(SOURCE_TABLES[name].columns, row, strict=True)) for row in table]
         for name, table in rows.items()

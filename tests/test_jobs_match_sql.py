@@ -20,14 +20,17 @@ ON_A_MODEL = [name for name in STATED if "folder" in inspect.signature(JOBS[name
 @pytest.fixture(scope="module", autouse=True)
 def checked_writes():
     """Check the plan of all that a job stores on its way. Its result may be no more than a scan of that."""
-    write = DataFrameWriter.parquet
 
-    def check_first(writer, *arguments):
-        assert_scalable(writer._df)
-        write(writer, *arguments)
+    def checking(write):
+        def check_first(writer, *arguments, **options):
+            assert_scalable(writer._df)
+            write(writer, *arguments, **options)
+
+        return check_first
 
     with pytest.MonkeyPatch.context() as patched:
-        patched.setattr(DataFrameWriter, "parquet", check_first)
+        for method in ("parquet", "saveAsTable"):
+            patched.setattr(DataFrameWriter, method, checking(getattr(DataFrameWriter, method)))
         yield
 
 

@@ -14,7 +14,8 @@ from casemart.operators import graph
 from casemart.operators.attributes import pivot_attributes
 from casemart.operators.checks import DataCheckError, require_row_count, require_unique_key
 from casemart.operators.grouping import concat_sorted, greatest_per_key
-from casemart.operators.joins import hot_keys, salted_join, splittable_join, with_totals
+from casemart.operators.heavy_hitters import heavy_keys, salt_slices
+from casemart.operators.joins import salted_join, splittable_join, with_totals
 from casemart.operators.offsets import with_offsets
 from casemart.operators.sequences import neighbours
 from casemart.operators.spelling import near_spellings
@@ -49,7 +50,7 @@ def test_salting_spreads_a_hot_key_and_changes_no_row(configure, crowded):
     configure({**NO_BROADCAST, "spark.sql.adaptive.enabled": "false"})
     rows, lookup = crowded
     lookup = lookup.union(lookup)
-    slices = hot_keys(rows, "key")
+    slices = salt_slices(rows.sparkSession, heavy_keys(rows, "key"))
     joined = salted_join(rows, lookup, "key", slices)
     assert list(slices) == [0]
     assert tuples(joined) == tuples(rows.join(lookup, "key"))
@@ -116,7 +117,7 @@ def test_a_bad_key_is_named(spark, keys, fault):
 
 def test_a_wrong_row_count_is_reported(spark):
     with pytest.raises(DataCheckError, match="3 rows where 2"):
-        require_row_count(spark.range(3), 2, "things")
+        require_row_count(3, 2, "things")
 
 
 def test_components_agree_with_flooding(spark):

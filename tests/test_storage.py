@@ -8,7 +8,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from casemart.storage.store import Partition, Store
+from casemart.storage.layout import Buckets, Layout
+from casemart.storage.store import Store
 from casemart.storage.workspace import Scratch, materialize, shared_folder
 from tests.support import frame, keyed, tuples
 
@@ -55,7 +56,7 @@ def test_a_merge_rewrites_only_the_files_that_it_must(spark, store):
     schema = "key int, value string, year int"
     stored = [(1, "kept", 2020), (2, "old", 2021), (3, "kept", 2021), (None, "old", None), (4, "gone", 2022)]
     with store.publishing() as draft:
-        before = draft.replace("things", frame(spark, schema, stored), partition_by=["year"])
+        before = draft.replace("things", frame(spark, schema, stored), Layout(("year",)))
     changes = frame(spark, schema, [(2, "new", 2021), (None, "new", None), (5, "new", 2023)])
     keys = frame(spark, "key int", [(2,), (None,), (4,), (5,)])
     for _ in range(2):
@@ -63,24 +64,38 @@ def test_a_merge_rewrites_only_the_files_that_it_must(spark, store):
             draft.merge("things", changes, keys)
         after = store.read("things")
         assert keyed(after.drop("year")) == {1: "kept", 2: "new", 3: "kept", None: "new", 5: "new"}
+        assert store.current().row_count("things") == 5
     (untouched,) = set(before.inputFiles()) & set(after.inputFiles())
     assert "year=2020" in untouched
 
 
-def test_a_merge_keeps_to_the_ranges_of_its_keys(spark, store):
+def test_a_merge_keeps_to_the_buckets_of_its_keys(spark, store):
     with store.publishing() as draft:
-        draft.replace("numbers", spark.range(40), [Partition("id", 10)])
-        before = set(draft.paths("numbers"))
-        assert draft.read_near("numbers", spark.range(12, 14)).count() == 10
-        draft.merge("numbers", spark.range(0), spark.range(12, 14))
+        draft.replace("numbers", spark.range(40), Layout(buckets=Buckets("id", 10).sized_for(40)))
+        before, key = set(draft.paths("numbers")), frame(spark, "id int", [(12,)])
+        assert len(before) == 4 and len(draft.read_near("numbers", key).inputFiles()) == 1
+        draft.merge("numbers", spark.range(0), key)
         assert len(before & set(draft.paths("numbers"))) == 3
-    assert tuples(store.read("numbers")) == Counter((n,) for n in range(40) if n not in (12, 13))
+    for rows in (store.read("numbers"), store.current().read_bucketed("numbers")):
+        assert tuples(rows) == Counter((n,) for n in range(40) if n != 12)
+
+
+def test_buckets_multiply_as_a_table_grows_and_crowded_keys_are_kept_apart(spark, store):
+    with store.publishing() as draft:
+        draft.append("numbers", spark.range(20), Layout(buckets=Buckets("id", 10)))
+        assert draft.layout("numbers").buckets.count == 1
+        draft.append("numbers", spark.range(20, 60).selectExpr("least(id, 30) AS id"))
+    stored = store.current()
+    assert stored.layout("numbers").buckets == Buckets("id", 10, 8, ("30",))
+    assert tuples(stored.read_bucketed("numbers")) == Counter((n,) for n in range(30))
+    for rows in (stored.read_crowded("numbers"), stored.read_near("numbers", spark.range(30, 31))):
+        assert tuples(rows) == {(30,): 30}
 
 
 def test_many_appends_leave_a_bounded_number_of_paths(spark, store):
     with store.publishing() as draft:
         for _ in range(12):
-            draft.append("numbers", spark.range(2), [Partition("id", 1)])
+            draft.append("numbers", spark.range(2), Layout(("id",)))
             assert len(draft.paths("numbers")) <= 2 * 8
     assert tuples(store.read("numbers")) == {(0,): 12, (1,): 12}
 

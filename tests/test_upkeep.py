@@ -19,7 +19,7 @@ from tests.awkward_extracts import awkward_tables, tables_before
 from tests.support import assert_same_rows, frame, keyed, write_extracts
 
 SINCE = date(2024, 4, 1)
-OPTIONS = Options(age_as_of=date(2026, 1, 1), ids_per_folder=64)
+OPTIONS = Options(age_as_of=date(2026, 1, 1), rows_per_bucket=256)
 DECISIONS = [
     ("action_type", "Telefone", "Telephone"),
     ("nationality", "Elbonain", "Elbonian"),
