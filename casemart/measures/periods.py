@@ -13,10 +13,9 @@ from casemart.functions.conditions import Between, Condition, OneOf, all_hold
 from casemart.functions.dates import CALENDAR_ATTRIBUTES, Grain
 from casemart.measures.definitions import Days
 from casemart.operators.grouping import union_all
-from casemart.operators.joins import splittable_join
 from casemart.plans.star import Span, Star
 
-# Columns that ``Periods.assign`` adds: the row's kind of ``Days``, and their first and last.
+# Columns that place a row in a period: its kind of ``Days``, and their first and last.
 DAYS, FIRST_DAY, LAST_DAY = "_days", "_first_day", "_last_day"
 
 _YEARS = {"fy", "fy_label"}
@@ -97,27 +96,14 @@ class Periods:
 
     def select(self, rows: DataFrame, day: str) -> DataFrame:
         """Keep the rows whose ``day`` is selected, and add its keys. Undated rows are in no period."""
-        attributes = {name: self.star.fiscal.attribute(name, F.col(day)) for name in self._attributes}
+        attributes = {name: self.star.fiscal.attribute(name, F.col(day)) for name in self.attributes}
         return rows.withColumns(attributes).where(F.col(day).isNotNull() & all_hold(self.filters))
 
     def needs_calendar(self, wanted: Collection[Days], *, with_bounds: bool) -> bool:
         return set(wanted) != {Days.OWN} or (with_bounds and not self._are_unbroken)
 
-    def assign(
-        self, rows: DataFrame, day: str, wanted: Collection[Days], *, with_bounds: bool
-    ) -> DataFrame:
-        """Repeat each row for every period and kind of ``Days`` that its ``day`` counts in.
-
-        ``day`` must be the start of its ``grain``. In the common case it tells its one period by
-        itself; otherwise the periods are looked up in the calendar.
-        """
-        fiscal = self.star.fiscal
-        if not self.needs_calendar(wanted, with_bounds=with_bounds):
-            added = {DAYS: F.lit(Days.OWN.value)}
-            if with_bounds:
-                added |= {FIRST_DAY: F.col(day), LAST_DAY: fiscal.period_end(F.col(day), self.grain)}
-            return self.select(rows, day).withColumns(added)
-
+    def starts(self, wanted: Collection[Days], *, with_bounds: bool) -> DataFrame:
+        """Each ``day`` that starts a stretch of the ``grain``, with every period and kind of ``Days`` it counts in."""
         calendar = self.star.calendar().select("date")
         days = union_all(
             self._days(calendar, kind).withColumn(DAYS, F.lit(kind.value)) for kind in sorted(wanted)
@@ -126,11 +112,10 @@ class Periods:
             period = Window.partitionBy(DAYS, *self.keys)
             bounds = {FIRST_DAY: F.min("day").over(period), LAST_DAY: F.max("day").over(period)}
             days = days.withColumns(bounds)
-        starts = days.where(F.col("day").eqNullSafe(fiscal.period_start(F.col("day"), self.grain)))
-        return splittable_join(rows, starts.withColumnRenamed("day", day), day, nulls_match=True)
+        return days.where(F.col("day").eqNullSafe(self.star.fiscal.period_start(F.col("day"), self.grain)))
 
-    def calendar(self) -> tuple[DataFrame, tuple[str, ...]]:
-        """The selected days with the keys that tell their groups apart, for counting months.
+    def calendar(self) -> DataFrame:
+        """The selected days, for counting months.
 
         Where every financial year is selected alike, one specimen year speaks for them all. That
         saves finding out which years the data spans.
@@ -138,8 +123,13 @@ class Periods:
         if self.are_alike_every_year:
             first_of_month = F.make_date(F.lit(2000), F.col("id").cast("int"), F.lit(1))
             days = self.star.spark.range(1, 13, numPartitions=1).select(first_of_month.alias("date"))
-            return self.select(days, "date"), tuple(key for key in self.keys if key not in _YEARS)
-        return self.select(self.star.calendar().select("date"), "date"), self.keys
+            return self.select(days, "date")
+        return self.select(self.star.calendar().select("date"), "date")
+
+    @property
+    def calendar_keys(self) -> tuple[str, ...]:
+        """The keys that tell the groups of ``calendar`` apart."""
+        return tuple(key for key in self.keys if not (self.are_alike_every_year and key in _YEARS))
 
     @property
     def are_alike_every_year(self) -> bool:
@@ -153,7 +143,8 @@ class Periods:
         return _finest(condition.columns)
 
     @property
-    def _attributes(self) -> list[str]:
+    def attributes(self) -> list[str]:
+        """The calendar attributes that are grouped or filtered by."""
         return sorted({*self.keys, *(name for each in self.filters for name in each.columns)})
 
     @property
@@ -167,7 +158,7 @@ class Periods:
         own = self.select(calendar, "date")
         if kind is Days.YEAR_EARLIER:
             return a_year_earlier(own, self.keys)
-        if not self._attributes:
+        if not self.attributes:
             # Nothing is grouped or filtered by date, so undated rows count as well.
             return calendar.union(self.star.spark.sql("SELECT CAST(NULL AS DATE)")).toDF("day")
         if kind is Days.OWN:

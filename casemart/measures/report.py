@@ -1,27 +1,28 @@
 """Evaluating measures side by side.
 
-Aggregates that see the same rows under the same grouping share one ``groupBy``. The few results are
-then lined up on the report's keys, and the arithmetic is done on that small table.
+Each table is aggregated in one pass. The few results are then lined up on the report's keys, and the
+arithmetic is done on that small table.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Collection, Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping, Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casemart.functions.conditions import Condition, all_hold, one_of
+from casemart.functions.conditions import Condition
 from casemart.functions.dates import CALENDAR_ATTRIBUTES
 from casemart.measures.catalog import MEASURES, actions
 from casemart.measures.definitions import Aggregate, Days, Measure, Table
-from casemart.measures.periods import DAYS, InPeriod, Periods
+from casemart.measures.passes import PART, Scope, View, columns_of, needs_bounds, summarise
 from casemart.operators.grouping import union_all
 from casemart.operators.joins import splittable_join, with_totals
 from casemart.plans.columns import CLEAN_AGENCIES, DIM_CLIENT, DIM_ENQUIRY
 from casemart.plans.star import Star
+from casemart.storage.workspace import materialize
 
 # The table that owns each column a report can be grouped or filtered by.
 _OWNERS = {
@@ -36,18 +37,6 @@ _OWNERS = {
 _LARGE_TABLES = {Table.FACTS, Table.ENQUIRIES, Table.CLIENTS}
 
 
-@dataclass(frozen=True)
-class _Scope:
-    """The rows that an aggregate sees, and their grouping, once a report's settings reach it."""
-
-    table: Table
-    keys: tuple[str, ...]
-    filters: tuple[Condition, ...]
-    date_role: str | None
-    staff_role: str | None
-    by_day: bool
-
-
 def evaluate(
     star: Star,
     measures: Iterable[str] | Mapping[str, str | Measure],
@@ -63,10 +52,11 @@ def evaluate(
         where: Filters on the same columns, each of which applies to the measures it reaches.
 
     A row appears if any aggregate that all of ``by`` reaches has data for it. Along a key that does
-    not reach an aggregate, its value repeats.
+    not reach an aggregate, its value repeats. Working tables end with the call; at most the aggregates
+    themselves stay in the shared folder.
     """
     outputs = _resolve(measures)
-    unknown = sorted(_columns_of(by, where) - _OWNERS.keys())
+    unknown = sorted(columns_of(by, where) - _OWNERS.keys())
     if unknown:
         raise ValueError(f"a report cannot be grouped or filtered by {unknown}")
 
@@ -75,17 +65,11 @@ def evaluate(
         stand_in = _row_source(by)
         scopes[stand_in] = _scope_of(stand_in, by, where)
     names = {aggregate: f"_{position}" for position, aggregate in enumerate(scopes)}
-    members: dict[_Scope, dict[Aggregate, str]] = defaultdict(dict)
-    for aggregate, scope in scopes.items():
-        members[scope][aggregate] = names[aggregate]
-
-    if sum(_derivations(star, scope, own) for scope, own in members.items()) > 1:
-        read = set().union(*(_columns_read(scope, own) for scope, own in members.items()))
-        star = star.narrowed(read, _periods(star, by, where, any(scope.by_day for scope in members)).grain)
+    views, parts = _views(star, scopes, names, by)
 
     results = {part: F.coalesce(name, F.lit(part.empty)) for part, name in names.items()}
     columns = (measure.value(results).alias(name) for name, measure in outputs.items())
-    return _side_by_side(star, members, by).select(*by, *columns)
+    return _side_by_side(_aggregated(star, views), views, parts).select(*by, *columns)
 
 
 def _resolve(measures: Iterable[str] | Mapping[str, str | Measure]) -> dict[str, Measure]:
@@ -96,11 +80,7 @@ def _resolve(measures: Iterable[str] | Mapping[str, str | Measure]) -> dict[str,
     return {name: MEASURES[each] if isinstance(each, str) else each for name, each in named.items()}
 
 
-def _columns_of(keys: Iterable[str], conditions: Iterable[Condition]) -> set[str]:
-    return {*keys, *(column for condition in conditions for column in condition.columns)}
-
-
-def _scope_of(aggregate: Aggregate, by: Sequence[str], where: Sequence[Condition]) -> _Scope:
+def _scope_of(aggregate: Aggregate, by: Sequence[str], where: Sequence[Condition]) -> Scope:
     roles = {Table.CALENDAR: aggregate.date_role, Table.STAFF: aggregate.staff_role}
 
     def reaches(column: str) -> bool:
@@ -111,33 +91,19 @@ def _scope_of(aggregate: Aggregate, by: Sequence[str], where: Sequence[Condition
     keys = tuple(filter(reaches, by)) if aggregate.grouped else ()
     filters = tuple(condition for condition in where if all(map(reaches, condition.columns)))
     # Leaving out a role that nothing uses lets more aggregates share a scope.
-    used = {_OWNERS[column] for column in _columns_of(keys, filters)}
-    dated = Table.CALENDAR in used or aggregate.days is Days.YEAR_EARLIER or _needs_bounds(aggregate)
-    return _Scope(
+    used = {_OWNERS[column] for column in columns_of(keys, filters)}
+    dated = Table.CALENDAR in used or aggregate.days is Days.YEAR_EARLIER or needs_bounds(aggregate)
+    return Scope(
         aggregate.table,
         keys,
         filters,
         aggregate.date_role if dated else None,
         aggregate.staff_role if Table.STAFF in used else None,
-        "action_date" in _columns_of(aggregate.reads, aggregate.tests),
+        "action_date" in columns_of(aggregate.reads, aggregate.tests),
     )
 
 
-def _derivations(star: Star, scope: _Scope, aggregates: Collection[Aggregate]) -> int:
-    """How many tables a scope reads that, from extracts, would each take a scan of the contacts."""
-    periods = _periods(star, scope.keys, scope.filters, scope.by_day)
-    if scope.table is Table.CALENDAR:
-        return int(not periods.are_alike_every_year)
-    wanted, bounds = {aggregate.days for aggregate in aggregates}, any(map(_needs_bounds, aggregates))
-    reads_calendar = bool(scope.date_role) and periods.needs_calendar(wanted, with_bounds=bounds)
-    return (scope.table in _LARGE_TABLES) + reads_calendar
-
-
-def _needs_bounds(aggregate: Aggregate) -> bool:
-    return any(isinstance(test, InPeriod) for test in aggregate.tests)
-
-
-def _gives_rows(aggregate: Aggregate, scope: _Scope, by: Sequence[str]) -> bool:
+def _gives_rows(aggregate: Aggregate, scope: Scope, by: Sequence[str]) -> bool:
     return aggregate.adds_rows and scope.keys == tuple(by)
 
 
@@ -149,95 +115,63 @@ def _row_source(by: Sequence[str]) -> Aggregate:
     return next(actions.aggregates())
 
 
-def _side_by_side(
-    star: Star, members: Mapping[_Scope, Mapping[Aggregate, str]], by: Sequence[str]
-) -> DataFrame:
+def _views(
+    star: Star, scopes: Mapping[Aggregate, Scope], names: Mapping[Aggregate, str], by: Sequence[str]
+) -> tuple[list[View], list[tuple[str, ...]]]:
+    """A view for each scope, and the keys of each part. Part 0 gives the report its rows."""
+    members: dict[Scope, dict[Aggregate, str]] = defaultdict(dict)
+    for aggregate, scope in scopes.items():
+        members[scope][aggregate] = names[aggregate]
+    following: dict[tuple[str, ...], int] = {}
+
+    def part_of(scope: Scope) -> int:
+        if any(_gives_rows(aggregate, scope, by) for aggregate in members[scope]):
+            return 0
+        return following.setdefault(scope.result_keys(star), len(following) + 1)
+
+    views = [View(scope, own, part_of(scope)) for scope, own in members.items()]
+    return views, [tuple(by), *following]
+
+
+def _aggregated(star: Star, views: Sequence[View]) -> DataFrame:
+    """Every aggregate, in one row per part and combination of its keys. Several parts are stored, not recomputed."""
+    by_table = defaultdict(list)
+    for view in views:
+        by_table[view.scope.table].append(view)
+    # From extracts, each of these would take a scan of the contacts.
+    derived = len(by_table.keys() & _LARGE_TABLES) + sum(view.reads_calendar(star) for view in views)
+    columns = set().union(*(view.columns for view in views))
+    grain = min(view.scope.periods(star).grain for view in views)
+
+    with star.narrowed(columns, grain) if derived > 1 else nullcontext(star) as source:
+        stacked = union_all(summarise(source, own) for own in by_table.values())
+        if len(by_table) > 1 or Table.CALENDAR in by_table:
+            names = _names(views)
+            stacked = _collapsed(stacked, stacked.drop(*names).columns, names)
+        return materialize(stacked, "report") if source is not star or any(view.part for view in views) else stacked
+
+
+def _side_by_side(stacked: DataFrame, views: Sequence[View], parts: Sequence[Sequence[str]]) -> DataFrame:
     """The report's rows with every aggregate, repeated along the keys that do not reach it."""
-    leading, following = [], defaultdict(list)
-    for scope, aggregates in members.items():
-        summary = _summarise(star, scope, aggregates)
-        if any(_gives_rows(aggregate, scope, by) for aggregate in aggregates):
-            leading.append(summary)
-        else:
-            following[tuple(key for key in by if key in summary.columns)].append(summary)
 
-    report = _line_up(leading, by)
-    for keys, summaries in following.items():
-        values = _line_up(summaries, keys)
+    def part(number: int) -> DataFrame:
+        rows, names = stacked.where(F.col(PART) == number), _names(view for view in views if view.part == number)
+        # Without keys there is one row, even where nothing was counted.
+        return rows.select(*parts[number], *names) if parts[number] else _collapsed(rows, (), names)
+
+    report = part(0)
+    for number, keys in enumerate(parts[1:], start=1):
         if keys:
-            report = splittable_join(report, values, keys, "left", nulls_match=True)
+            report = splittable_join(report, part(number), keys, "left", nulls_match=True)
         else:
-            report = with_totals(report, values)
+            report = with_totals(report, part(number))
     return report
 
 
-def _summarise(star: Star, scope: _Scope, aggregates: Mapping[Aggregate, str]) -> DataFrame:
-    """Compute the aggregates of one scope, under the given column names, in a single pass."""
-    periods = _periods(star, scope.keys, scope.filters, scope.by_day)
-    if scope.table is Table.CALENDAR:
-        days, keys = periods.calendar()
-        return days.groupBy(*keys).agg(*(F.expr(a.sql).alias(n) for a, n in aggregates.items()))
-
-    rows = _rows(star, scope, aggregates, periods)
-    rows = rows.where(all_hold(each for each in scope.filters if each not in periods.filters))
-    flags: dict[tuple[Condition, ...], str] = {}
-    calls = []
-    for aggregate, name in aggregates.items():
-        tests = aggregate.tests + ((one_of(DAYS, aggregate.days.value),) if scope.date_role else ())
-        flag = flags.setdefault(tests, f"_passes{len(flags)}")
-        # With FILTER, distinct counts of one column share a copy of the rows; with CASE they do not.
-        calls.append(F.expr(f"{aggregate.sql} FILTER (WHERE {flag})").alias(name))
-    flagged = rows.withColumns({flag: all_hold(tests) for tests, flag in flags.items()})
-    return flagged.groupBy(*scope.keys).agg(*calls)
-
-
-def _rows(star: Star, scope: _Scope, aggregates: Iterable[Aggregate], periods: Periods) -> DataFrame:
-    """The scope's table with every column that its keys, filters and aggregates read."""
-    columns = sorted(_columns_read(scope, aggregates))
-    wanted = {aggregate.days for aggregate in aggregates}
-
-    if scope.table is Table.FACTS:
-        span = periods.span(wanted) if scope.date_role == "action_date" else None
-        rows = star.facts(columns, periods.grain, span)
-    elif scope.table is Table.ENQUIRIES:
-        rows = star.enquiries(columns)
-    elif scope.table is Table.CLIENTS:
-        rows = star.clients(columns)
-    else:
-        rows = star.staff()
-
-    if scope.staff_role:
-        rows = rows.withColumn("name", F.col(scope.staff_role))
-    if scope.date_role:
-        start = F.col(scope.date_role)
-        if scope.date_role != "action_date":
-            start = star.fiscal.period_start(start, periods.grain)
-        bounds = any(map(_needs_bounds, aggregates))
-        rows = periods.assign(rows.withColumn("_day", start), "_day", wanted, with_bounds=bounds)
-    return rows
-
-
-def _columns_read(scope: _Scope, aggregates: Iterable[Aggregate]) -> set[str]:
-    """The stored columns that a scope needs. Calendar attributes and names come from its roles."""
-    named = _columns_of(scope.keys, scope.filters).union(
-        *(_columns_of(aggregate.reads, aggregate.tests) for aggregate in aggregates)
-    )
-    roles = {role for role in (scope.date_role, scope.staff_role) if role}
-    return (named | roles) - CALENDAR_ATTRIBUTES.keys() - {"name"}
-
-
-def _periods(star: Star, keys: Iterable[str], filters: Iterable[Condition], by_day: bool) -> Periods:
-    return Periods(
-        star,
-        tuple(key for key in keys if key in CALENDAR_ATTRIBUTES),
-        tuple(each for each in filters if set(each.columns) <= CALENDAR_ATTRIBUTES.keys()),
-        by_day,
-    )
+def _names(views: Iterable[View]) -> list[str]:
+    return [name for view in views for name in view.aggregates.values()]
 
 
-def _line_up(summaries: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
-    """A full outer join of summaries that have the same keys, done in one shuffle."""
-    if len(summaries) == 1:
-        return summaries[0]
-    stacked = union_all(summaries)
-    return stacked.groupBy(*keys).agg(*(F.max(c).alias(c) for c in stacked.columns if c not in keys))
+def _collapsed(rows: DataFrame, keys: Sequence[str], names: Sequence[str]) -> DataFrame:
+    """One row per key, from rows of which at most one has a value under each name."""
+    return rows.groupBy(*keys).agg(*(F.expr(f"max({name}) AS {name}") for name in names))

@@ -7,15 +7,19 @@ only the columns that are asked for, so a single report need not wait for a whol
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from functools import cache, cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casemart.cleaning.categories import AGENCY_CATEGORIES, apply_value_map, distinct_entries
+from casemart.functions.conditions import Condition, all_hold
 from casemart.functions.dates import FiscalCalendar, Grain
+from casemart.operators.grouping import union_all
 from casemart.operators.joins import splittable_join
+from casemart.operators.sieve import Sieve
 from casemart.options import DEFAULTS, Options
 from casemart.parallel import for_each
 from casemart.plans import flatten, records
@@ -43,12 +47,12 @@ from casemart.plans.staging import references_as_text, stage
 from casemart.plans.stored_maps import VALUE_MAPS
 from casemart.sources.extracts import Extracts
 from casemart.storage.store import Snapshot, Store
-from casemart.storage.workspace import materialize
+from casemart.storage.workspace import Scratch, materialize
 
 Span = tuple[Column, Column]
 
-# The facts summed per client and enquiry, which is enough wherever no column of an action is asked for.
-_CASE_TOTALS = "case_totals"
+# Each client and enquiry that share a fact, with the first and last day of those.
+_PARTIES = "parties"
 
 
 class Star(ABC):
@@ -58,25 +62,35 @@ class Star(ABC):
     fiscal: FiscalCalendar
 
     def facts(
-        self, columns: Sequence[str], grain: Grain = Grain.DAY, span: Span | None = None
+        self,
+        columns: Sequence[str],
+        grain: Grain = Grain.DAY,
+        span: Span | None = None,
+        where: Sequence[Condition] = (),
     ) -> DataFrame:
         """Facts with any columns of their own, of their client or of their enquiry.
 
         Each row stands for ``actions`` facts that took ``minutes`` in all; rows may repeat, so sum
         them. ``action_date`` is moved back to the start of its ``grain``, which lets more facts
-        fold into one row before any join. ``span`` keeps facts from a first to a last day.
+        fold into one row before any join. ``span`` keeps facts from a first to a last day, and ``where``
+        those that pass tests on ``columns``.
         """
         typed = [CLEAN_AGENCIES[name] for name in among(columns, CLEAN_AGENCIES)]
-        if not typed:
-            return self._facts(columns, grain, span)
-        facts = self._facts(list(dict.fromkeys(CLEAN_AGENCIES.get(c, c) for c in columns)), grain, span)
-        cleaned = self._clean_columns(facts.withColumns({f"_{name}": F.col(name) for name in typed}), typed)
-        sources = CLEAN_AGENCIES | {name: f"_{name}" for name in typed}
-        return cleaned.select(*(F.col(sources.get(c, c)).alias(c) for c in columns), *TOTALS)
+        facts = self._facts(list(dict.fromkeys(CLEAN_AGENCIES.get(c, c) for c in columns)), grain, span, where)
+        if typed:
+            cleaned = self._clean_columns(facts.withColumns({f"_{name}": F.col(name) for name in typed}), typed)
+            sources = CLEAN_AGENCIES | {name: f"_{name}" for name in typed}
+            facts = cleaned.select(*(F.col(sources.get(c, c)).alias(c) for c in columns), *TOTALS)
+        return facts.where(all_hold(where)) if where else facts
+
+    def summarised(self, columns: Collection[str], grain: Grain, report: Callable[[Star], DataFrame]) -> DataFrame:
+        """Make a small report that reads the ``narrowed`` star several times. Only its result outlasts the call."""
+        with self.narrowed(columns, grain) as star:
+            return report(star) if star is self else materialize(report(star), "report")
 
     @abstractmethod
-    def _facts(self, columns: Sequence[str], grain: Grain, span: Span | None) -> DataFrame:
-        """``facts``, but for the cleaned names of agencies."""
+    def _facts(self, columns: Sequence[str], grain: Grain, span: Span | None, where: Sequence[Condition]) -> DataFrame:
+        """``facts``, but for the cleaned names of agencies. Rows that fail ``where`` may be left in."""
 
     @abstractmethod
     def _clean_columns(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -103,8 +117,8 @@ class Star(ABC):
         """The date dimension, covering every action, opening and closing date."""
 
     @abstractmethod
-    def narrowed(self, columns: Collection[str], grain: Grain) -> Star:
-        """A star that is cheap to read many times, though only for these columns and this grain."""
+    def narrowed(self, columns: Collection[str], grain: Grain) -> AbstractContextManager[Star]:
+        """A star that is cheap to read many times, though only for these columns, this grain and one block."""
 
     def _fold(self, facts: DataFrame, keys: Sequence[str], grain: Grain) -> DataFrame:
         if "action_date" in keys:
@@ -133,7 +147,7 @@ class SourceStar(Star):
     def _clean_columns(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         return self.conformer.rules.clean_columns(rows, columns)
 
-    def _facts(self, columns: Sequence[str], grain: Grain, span: Span | None) -> DataFrame:
+    def _facts(self, columns: Sequence[str], grain: Grain, span: Span | None, where: Sequence[Condition]) -> DataFrame:
         actions = records.action_records(self.extracts, {*columns, "action_date", "action_time"})
         if span:
             actions = actions.where(F.col("action_date").cast("date").between(*span))
@@ -152,8 +166,8 @@ class SourceStar(Star):
     ) -> DataFrame:
         """One row per fact.
 
-        ``parties`` is a stored result of the method of that name, for a series of small batches. Those are
-        not probed for hot cases first, but left to the adaptive split.
+        ``parties`` is a stored result of the method of that name, for a series of small batches. Their hot
+        cases are not known, and are left to the adaptive split.
         """
         actions = self._finish(records.action_records(self.extracts, columns), columns)
         if parties is None:
@@ -191,27 +205,33 @@ class SourceStar(Star):
         days = dated.select(F.explode(F.array("first", "last", *ENQUIRY_DATES)))
         return calendar_covering(days, self.fiscal)
 
-    def narrowed(self, columns: Collection[str], grain: Grain) -> Star:
+    @contextmanager
+    def narrowed(self, columns: Collection[str], grain: Grain) -> Iterator[Star]:
+        with Scratch(self.spark, "star") as scratch:
+            yield StoredStar(self._working_tables(columns, grain, scratch), self.fiscal)
+
+    def _working_tables(self, columns: Collection[str], grain: Grain, scratch: Scratch) -> Callable[[str], DataFrame]:
         """Fold the contacts in one scan, and derive every other table from what that stored."""
         staged = {CLEAN_AGENCIES.get(name, name) for name in columns}
         own = among({*staged, "action_date"}, ACTION_COLUMNS)
-        facts = materialize(self.facts([CLIENT, ENQUIRY, *own], grain), "facts")
+        facts = scratch.materialize(self.facts([CLIENT, ENQUIRY, *own], grain), "facts")
         of_client = among(staged - {CLIENT}, DIM_CLIENT)
         of_enquiry = among(staged - {CLIENT, ENQUIRY}, DIM_ENQUIRY)
 
-        def case_totals() -> DataFrame:
-            days = F.array(F.min("action_date"), F.max("action_date")).alias("days")
-            return facts.groupBy(CLIENT, ENQUIRY).agg(*(F.sum(name).alias(name) for name in TOTALS), days)
+        def parties() -> DataFrame:
+            days = F.min("action_date").alias("first"), F.max("action_date").alias("last")
+            return facts.groupBy(CLIENT, ENQUIRY).agg(*days)
 
         def clients() -> DataFrame:
-            return self._live_clients(of_client).join(table(_CASE_TOTALS).select(CLIENT).distinct(), CLIENT)
+            return self._live_clients(of_client).join(table(_PARTIES).select(CLIENT).distinct(), CLIENT)
 
         def enquiries() -> DataFrame:
-            worked = table(_CASE_TOTALS).groupBy(ENQUIRY).agg(F.min(CLIENT).alias(CLIENT))
+            days = F.array(F.min("first"), F.max("last")).alias("days")
+            worked = table(_PARTIES).groupBy(ENQUIRY).agg(F.min(CLIENT).alias(CLIENT), days)
             return self._live_enquiries({*of_enquiry, *ENQUIRY_DATES}).join(worked, ENQUIRY)
 
         def calendar() -> DataFrame:
-            days = table(_CASE_TOTALS).select(F.explode("days").alias("action_date"))
+            days = table("dim_enquiry").select(F.explode("days").alias("action_date"))
             return model_calendar(days, table("dim_enquiry"), self.fiscal)
 
         def agency_map() -> DataFrame:
@@ -219,23 +239,25 @@ class SourceStar(Star):
             return self.conformer.rules.clean_entries(distinct_entries(facts, agencies), agencies)
 
         derived = {
-            _CASE_TOTALS: case_totals,
+            _PARTIES: parties,
             "dim_client": clients,
             "dim_enquiry": enquiries,
             "dim_date": calendar,
+            "dim_staff": self.staff,
             VALUE_MAPS: agency_map,
         }
+        read_once = {"dim_staff"} if of_client and of_enquiry else {"dim_staff", _PARTIES}
 
         @cache
         def table(name: str) -> DataFrame:
             if name == "fact_actions":
                 return facts.withColumn("fy", self.fiscal.year("action_date"))
-            return self.staff() if name == "dim_staff" else materialize(derived[name](), name)
+            return derived[name]() if name in read_once else scratch.materialize(derived[name](), name)
 
         if of_client and of_enquiry:
-            table(_CASE_TOTALS)
+            table(_PARTIES)
             for_each(self.spark, table, ["dim_client", "dim_enquiry"])
-        return StoredStar(table, self.fiscal, has_case_totals=True)
+        return table
 
     @cached_property
     def _link_counts(self) -> DataFrame:
@@ -270,13 +292,14 @@ class StoredStar(Star):
     """Tables that are already computed. The facts carry the ``fy`` of their action date.
 
     A fact whose client or enquiry has no dimension row still counts, with nulls for what that row would say.
+    ``model`` is the published version that the tables belong to, if there is one.
     """
 
-    def __init__(self, table: Callable[[str], DataFrame], fiscal: FiscalCalendar, *, has_case_totals: bool = False):
+    def __init__(self, table: Callable[[str], DataFrame], fiscal: FiscalCalendar, model: Snapshot | None = None):
         self.spark = table("fact_actions").sparkSession
         self.fiscal = fiscal
         self._table = table
-        self._has_case_totals = has_case_totals
+        self._model = model
 
     @classmethod
     def from_snapshot(cls, model: Snapshot) -> StoredStar:
@@ -292,26 +315,62 @@ class StoredStar(Star):
                 return calendar_covering(table("fact_actions").select("action_date"), fiscal)
             return model.read(name)
 
-        return cls(table, fiscal)
+        return cls(table, fiscal, model)
 
     def _clean_columns(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         return apply_value_map(rows, columns, self._table(VALUE_MAPS))
 
-    def _facts(self, columns: Sequence[str], grain: Grain, span: Span | None) -> DataFrame:
-        in_detail = span or among(columns, ACTION_COLUMNS) or not self._has_case_totals
-        facts = self._table("fact_actions" if in_detail else _CASE_TOTALS)
-        if span:
-            in_years = F.col("fy").between(*map(self.fiscal.year, span))
-            facts = facts.where(in_years & F.col("action_date").between(*span))
+    def _facts(self, columns: Sequence[str], grain: Grain, span: Span | None, where: Sequence[Condition]) -> DataFrame:
+        facts = self._table("fact_actions")
         elsewhere = set(columns) - set(facts.columns)
         of_client, of_enquiry = among(elsewhere, DIM_CLIENT), among(elsewhere, DIM_ENQUIRY)
         needed = {*columns, *([CLIENT] if of_client else []), *([ENQUIRY] if of_enquiry else [])}
-        folded = self._fold(facts, among(needed, facts.columns), grain)
-        if of_enquiry:
-            folded = splittable_join(folded, self.enquiries([ENQUIRY, *of_enquiry]), ENQUIRY, "left")
+        sieves = {
+            key: self._sieve(table, key, [test for test in where if set(test.columns) <= set(own)])
+            for table, key, own in (("dim_client", CLIENT, of_client), ("dim_enquiry", ENQUIRY, of_enquiry))
+        }
+
+        def folded(rows: DataFrame) -> DataFrame:
+            if span:
+                in_years = F.col("fy").between(*map(self.fiscal.year, span))
+                rows = rows.where(in_years & F.col("action_date").between(*span))
+            for key, sieve in sieves.items():
+                rows = sieve.sift(rows, key) if sieve else rows
+            return self._fold(rows, among(needed, rows.columns), grain)
+
+        described = self._with_enquiries(folded, [ENQUIRY, *of_enquiry]) if of_enquiry else folded(facts)
         if of_client:
-            folded = self.describe_clients(folded, of_client)
-        return folded.select(*columns, *TOTALS)
+            described = self.describe_clients(described, of_client)
+        return described.select(*columns, *TOTALS)
+
+    def _with_enquiries(self, folded: Callable[[DataFrame], DataFrame], columns: Sequence[str]) -> DataFrame:
+        """Fold the facts and join their enquiries: bucket by bucket where they share buckets, with no shuffle.
+
+        Crowded cases would each keep one task busy, so they alone go the usual way.
+        """
+        model, enquiries = self._model, self.enquiries(columns)
+        buckets = model and model.layout("fact_actions").buckets
+        if not buckets or buckets != model.layout("dim_enquiry").buckets:
+            return splittable_join(folded(self._table("fact_actions")), enquiries, ENQUIRY, "left")
+        in_buckets = model.read_bucketed("dim_enquiry").select(*columns)
+        joined = folded(model.read_bucketed("fact_actions")).join(in_buckets, ENQUIRY, "left")
+        if not buckets.crowded:
+            return joined
+        crowded = model.read_crowded("dim_enquiry").select(*columns)
+        return joined.unionByName(splittable_join(folded(model.read_crowded("fact_actions")), crowded, ENQUIRY, "left"))
+
+    def _sieve(self, dimension: str, key: str, tests: Sequence[Condition]) -> Sieve | None:
+        """A sieve for the keys whose dimension row passes the tests, if those are under half of all.
+
+        There is none for tests that nulls pass, since facts without a dimension row would then count too.
+        """
+        if not tests:
+            return None
+        rows, passes = self._table(dimension), all_hold(tests)
+        with_blank = union_all([rows, self.spark.range(1, numPartitions=1).select()])
+        counts = F.count("*"), F.count_if(passes), F.count_if(passes & F.col(key).isNull())
+        total, passing, blank_passes = with_blank.agg(*counts).first()
+        return None if blank_passes or 2 * passing > total else Sieve.of(rows.where(passes).select(key), passing)
 
     def clients(self, columns: Sequence[str] = DIM_CLIENT) -> DataFrame:
         return self._table("dim_client").select(*columns)
@@ -328,8 +387,8 @@ class StoredStar(Star):
     def calendar(self) -> DataFrame:
         return self._table("dim_date")
 
-    def narrowed(self, columns: Collection[str], grain: Grain) -> Star:
-        return self
+    def narrowed(self, columns: Collection[str], grain: Grain) -> AbstractContextManager[Star]:
+        return nullcontext(self)
 
 
 def open_star(spark: SparkSession, folder: str, options: Options = DEFAULTS) -> Star:

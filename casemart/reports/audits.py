@@ -8,15 +8,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemart.functions.dates import FiscalCalendar, Grain
+from casemart.functions.ratios import safe_ratio
 from casemart.functions.text import source_key, tidy
 from casemart.operators.attributes import rival_values
 from casemart.operators.grouping import union_all
-from casemart.operators.joins import splittable_join
-from casemart.plans import records
+from casemart.operators.joins import splittable_join, with_totals
+from casemart.plans import flatten, records
 from casemart.plans.columns import CLIENT, DIMENSION_KEYS, ENQUIRY, ENQUIRY_DATES, RELATIONSHIPS
+from casemart.plans.staging import references_as_text, stage
 from casemart.plans.star import Star
 from casemart.sources.extracts import Extracts
 from casemart.sources.schemas import CASES, CONTACTS
+from casemart.storage.workspace import Scratch, materialize
+from casemart.vocabulary import UNKNOWN
 
 # Facts fold into few rows by each of these groups of keys, but hardly at all by all of them.
 _FACT_KEY_GROUPS = (
@@ -65,7 +69,11 @@ def reconcile_contacts(extracts: Extracts) -> DataFrame:
 
 def check_relationships(star: Star) -> DataFrame:
     """For each relationship of the star, the rows whose key is null or not in the dimension."""
-    star = star.narrowed({column for columns in RELATIONSHIPS.values() for column in columns}, Grain.DAY)
+    referring = {column for columns in RELATIONSHIPS.values() for column in columns}
+    return star.summarised(referring, Grain.DAY, _check_relationships)
+
+
+def _check_relationships(star: Star) -> DataFrame:
     dimensions = {
         "dim_enquiry": star.enquiries([ENQUIRY, *RELATIONSHIPS["dim_enquiry"]]),
         "dim_client": star.clients([CLIENT, *RELATIONSHIPS["dim_client"]]),
@@ -157,6 +165,36 @@ def timeline_anomalies(star: Star, records_begin: date, report_day: date) -> Dat
     )
 
 
+def copied_times(extracts: Extracts, least_contacts: int, least_minutes: int) -> DataFrame:
+    """Enquiries whose timed contacts all carry the same long time, which is likely the total of them all.
+
+    ``corrected_time`` counts that time once. Like ``enquiry_time``, it does so for each linked client.
+    """
+    minutes = F.col("action_time")
+    timed = records.action_records(extracts, ["action_time"]).groupBy(ENQUIRY).agg(
+        F.count(minutes).alias("timed_contacts"),
+        F.when(F.min(minutes) == F.max(minutes), F.min(minutes)).alias("copied_minutes"),
+        F.sum(minutes).alias("minutes"),
+    )
+    enquiries = timed.join(flatten.link_counts(extracts), ENQUIRY)
+    enquiries = enquiries.join(records.enquiry_records(extracts, ["enquiry_owner"]), ENQUIRY).selectExpr(
+        ENQUIRY,
+        "enquiry_owner",
+        "timed_contacts",
+        "copied_minutes",
+        "minutes * links AS enquiry_time",
+        "copied_minutes * links AS corrected_time",
+    )
+    with Scratch(enquiries.sparkSession, "copied-times") as scratch:
+        enquiries = scratch.materialize(enquiries, "enquiries")
+        suspect = (F.col("timed_contacts") >= least_contacts) & (F.col("copied_minutes") >= least_minutes)
+        copied = references_as_text(stage(enquiries.where(suspect))).fillna(UNKNOWN, ["enquiry_owner"])
+        excess = (F.col("enquiry_time") - F.col("corrected_time")) / 60
+        compared = with_totals(copied, enquiries.agg((F.sum("enquiry_time") / 60).alias("all_hours")))
+        shares = {"excess_hours": excess, "pct_of_total_hours": safe_ratio(excess, "all_hours")}
+        return materialize(compared.withColumns(shares).drop("all_hours"), "report")
+
+
 def double_saves(extracts: Extracts, fiscal: FiscalCalendar) -> DataFrame:
     """Per financial year, the live contacts that repeat another in every column, and their minutes.
 

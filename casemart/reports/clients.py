@@ -39,7 +39,7 @@ def growth_by_month(star: Star) -> DataFrame:
 def share_by_demographic(star: Star, fields: Sequence[str] = DEMOGRAPHIC_FIELDS) -> DataFrame:
     """Each year's clients by every value of each field. Signals and null are values too."""
     return (
-        star.describe_clients(_served_by_year(star), fields)
+        star.describe_clients(served_by_year(star), fields)
         .unpivot("fy", list(fields), "field", "value")
         .groupBy("fy", "field", "value")
         .agg(F.count("*").alias("clients_served"))
@@ -100,11 +100,9 @@ def by_local_authority(star: Star) -> DataFrame:
 
 def by_age_band(star: Star, edges: Sequence[int] = AGE_BAND_EDGES) -> DataFrame:
     """Each year's clients by their age on its last day."""
-    age = age_on(star.fiscal.last_day(F.col("fy")), F.col("date_of_birth"))
     return (
-        star.describe_clients(_served_by_year(star), ["date_of_birth"])
-        .withColumn("age", age)
-        .groupBy("fy", age_band(F.col("age"), edges).alias("age_band"))
+        with_age_band(star, star.describe_clients(served_by_year(star), ["date_of_birth"]), edges)
+        .groupBy("fy", "age_band")
         .agg(F.count("*").alias("clients_served"))
         .withColumn("pct_of_clients_served", share_within("clients_served", "fy"))
     )
@@ -112,7 +110,7 @@ def by_age_band(star: Star, edges: Sequence[int] = AGE_BAND_EDGES) -> DataFrame:
 
 def households_by_year(star: Star) -> DataFrame:
     """Households reached each year, sized by their members served in it."""
-    served = star.describe_clients(_served_by_year(star), ["household_reference"])
+    served = star.describe_clients(served_by_year(star), ["household_reference"])
     households = served.groupBy("fy", "household_reference").count()
     known = F.col("household_reference").isNotNull()
     members = F.when(known, F.col("count")).otherwise(0)
@@ -131,7 +129,10 @@ def rolling_served(star: Star) -> DataFrame:
     months until the next one, twelve at most, and visits can be counted before they are spread over
     those months. A client's window holds at most one row per calendar month.
     """
-    star = star.narrowed([CLIENT], Grain.MONTH)
+    return star.summarised([CLIENT], Grain.MONTH, _rolling_served)
+
+
+def _rolling_served(star: Star) -> DataFrame:
     visits = star.facts([CLIENT, "action_date"], Grain.MONTH).dropna(subset="action_date")
     visits = visits.select(CLIENT, F.col("action_date").alias("visit")).distinct()
     next_visit = F.lead("visit").over(Window.partitionBy(CLIENT).orderBy("visit"))
@@ -180,6 +181,13 @@ def retention_cohorts(star: Star) -> DataFrame:
     )
 
 
-def _served_by_year(star: Star) -> DataFrame:
+def with_age_band(star: Star, served: DataFrame, edges: Sequence[int] = AGE_BAND_EDGES) -> DataFrame:
+    """Add the ``age_band`` that a ``date_of_birth`` gives on the last day of each row's ``fy``."""
+    aged = served.withColumn("age_band", age_on(star.fiscal.last_day(F.col("fy")), F.col("date_of_birth")))
+    return aged.withColumn("age_band", age_band(F.col("age_band"), edges))
+
+
+def served_by_year(star: Star) -> DataFrame:
+    """Each client once for every ``fy`` in which they have an action."""
     dated = star.facts([CLIENT, "action_date"], Grain.YEAR).dropna(subset="action_date")
     return dated.select(star.fiscal.year("action_date").alias("fy"), CLIENT).distinct()

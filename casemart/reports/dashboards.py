@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,8 +11,9 @@ from casemart.functions.conditions import Condition
 from casemart.functions.dates import Grain
 from casemart.measures import catalog
 from casemart.measures.report import evaluate
+from casemart.operators.bitmaps import count_members, member_bitmaps
 from casemart.plans.columns import CLIENT, ENQUIRY
-from casemart.plans.flatten import TOTALS, fold_actions
+from casemart.plans.flatten import TOTALS
 from casemart.plans.star import Star
 
 
@@ -42,8 +42,7 @@ def subtotals(star: Star, attributes: Sequence[str] = ("region", "enquiry_type")
     ``level`` has a bit for each key that is left out, the year's being the highest. Here a null key
     that is not left out is a value, so undated facts are in every total.
 
-    Facts are first reduced to one row per finest cell and client, and one per cell and enquiry. Only those
-    are repeated for each level, where counting rows then counts distinct clients and enquiries.
+    Each finest cell holds its clients and its enquiries as bitmaps. Only those, and no ids, go into the levels.
     """
     keys = ["fy", *attributes]
     facts = star.facts([CLIENT, ENQUIRY, "action_date", *attributes], Grain.YEAR)
@@ -51,18 +50,28 @@ def subtotals(star: Star, attributes: Sequence[str] = ("region", "enquiry_type")
         *keys,
         f"stack(2, true, {CLIENT}, actions, minutes, false, {ENQUIRY}, 0L, 0L) AS (is_client, id, actions, minutes)",
     )
-    unit = ["is_client", "id"]
-    subsets = [[*kept, *unit] for size in range(len(keys) + 1) for kept in combinations(keys, size)]
-    level = F.shiftright(F.grouping_id(), len(unit)).cast("int").alias("level")
+    bitmaps = member_bitmaps(units, ["is_client", *keys], ["is_client", "id"], TOTALS)
     return (
-        fold_actions(units, [*keys, *unit])
-        .groupingSets(subsets, *keys, *unit)
-        .agg(level, *(F.sum(total).alias(total) for total in TOTALS))
+        count_members(bitmaps, keys, ["is_client"], TOTALS)
         .groupBy("level", *keys)
         .agg(
             F.sum("actions").alias("total_actions"),
-            F.count_if("is_client").alias("total_clients_served"),
-            F.count_if(~F.col("is_client")).alias("total_enquiries"),
+            F.sum(F.when(F.col("is_client"), F.col("members"))).alias("total_clients_served"),
+            F.sum(F.when(~F.col("is_client"), F.col("members"))).alias("total_enquiries"),
             (F.sum("minutes") / 60).alias("total_action_hours"),
         )
     )
+
+
+def monthly_client_bitmaps(star: Star) -> DataFrame:
+    """The clients and ``actions`` of each month and office, as bitmaps that can be merged exactly."""
+    dated = star.facts([CLIENT, "action_date", "staff_site"], Grain.MONTH).dropna(subset="action_date")
+    monthly = dated.withColumnRenamed("action_date", "month_start")
+    bitmaps = member_bitmaps(monthly, ["month_start", "staff_site"], [CLIENT], ["actions"])
+    return bitmaps.withColumns({name: star.fiscal.attribute(name, F.col("month_start")) for name in ("fy", "quarter")})
+
+
+def clients_from_bitmaps(bitmaps: DataFrame, keys: Sequence[str] = ("fy", "quarter", "staff_site")) -> DataFrame:
+    """Distinct clients for every subset of ``keys``. Filter the stored bitmaps first for any other run of months."""
+    counts = count_members(bitmaps, keys, sums=["actions"])
+    return counts.withColumnsRenamed({"members": "total_clients_served", "actions": "total_actions"})

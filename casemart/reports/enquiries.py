@@ -72,7 +72,10 @@ def open_caseload_by_month(star: Star) -> DataFrame:
     An enquiry adds one to a backlog in the month it enters and takes one off in the month it leaves.
     The running sum is then over one row per calendar month, however long enquiries stay open.
     """
-    star = star.narrowed(ENQUIRY_DATES, Grain.YEAR)
+    return star.summarised(ENQUIRY_DATES, Grain.YEAR, _open_caseload_by_month)
+
+
+def _open_caseload_by_month(star: Star) -> DataFrame:
     opened, closed = F.col("enquiry_date"), F.col("enquiry_closed_date")
     backlogs = {
         "open_at_month_end": opened,

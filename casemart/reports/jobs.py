@@ -24,6 +24,7 @@ from casemart.reports import (
     audits,
     clients,
     dashboards,
+    disclosure,
     enquiries,
     estimates,
     quality,
@@ -290,6 +291,22 @@ def kpi_subtotals(spark: SparkSession, folder: str, options: Options = DEFAULTS)
     return dashboards.subtotals(open_star(spark, folder, options))
 
 
+def exact_clients_served(
+    spark: SparkSession, folder: str, output_dir: str | None = None, options: Options = DEFAULTS
+) -> DataFrame:
+    """Store the clients of each month and office as bitmaps, and count them by year, quarter and office."""
+    bitmaps = dashboards.monthly_client_bitmaps(open_star(spark, folder, options))
+    return dashboards.clients_from_bitmaps(Store(spark, output_dir).publish("monthly_client_bitmaps", bitmaps))
+
+
+def release_client_counts(
+    spark: SparkSession, folder: str, output_dir: str | None = None, minimum: int = 5, options: Options = DEFAULTS
+) -> DataFrame:
+    """Publish yearly counts by gender, age and place, pooled so that no row has under ``minimum`` clients."""
+    with Store(spark, output_dir).publishing() as draft:
+        return disclosure.write_release(draft, open_star(spark, folder, options), minimum)
+
+
 def approx_clients_served(
     spark: SparkSession, folder: str, output_dir: str | None = None, options: Options = DEFAULTS
 ) -> DataFrame:
@@ -337,6 +354,13 @@ def double_saved_contacts(
     return audits.double_saves(Extracts.from_folder(spark, source_dir), options.fiscal)
 
 
+def copied_time_enquiries(
+    spark: SparkSession, source_dir: str, least_contacts: int = 3, least_minutes: int = 60
+) -> DataFrame:
+    """Enquiries whose total time seems copied onto each action, and how far they inflate the hours."""
+    return audits.copied_times(Extracts.from_folder(spark, source_dir), least_contacts, least_minutes)
+
+
 def staff_account_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """People with live accounts at several offices, whose work is credited to only one."""
     return audits.conflicting_accounts(Extracts.from_folder(spark, source_dir))

@@ -122,6 +122,15 @@ def scans(frames: Iterable[DataFrame], path_part: str) -> list[str]:
     return [line for line in lines if "FileScan" in line and path_part in line]
 
 
+def shuffled_rows(rows: DataFrame, column: str) -> list[int]:
+    """How many rows went through each shuffle that carries a column, once collected without adaptive execution."""
+    nodes = [rows._jdf.queryExecution().executedPlan()]
+    for node in nodes:
+        nodes += [node.children().apply(n) for n in range(node.children().size())]
+    shuffles = (node for node in nodes if node.nodeName() == "Exchange" and f"{column}#" in node.output().toString())
+    return [node.metrics().apply("shuffleRecordsWritten").value() for node in shuffles]
+
+
 def assert_scalable(rows: DataFrame) -> None:
     """No Python on executors, and no cross join or forced broadcast but of a table with one row."""
     plan = physical_plan(rows)

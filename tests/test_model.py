@@ -71,9 +71,9 @@ def test_a_filter_on_an_enquiry_reaches_every_scan_of_the_contacts(spark, sample
     "name, most_fact_scans",
     [
         ("kpi_report", 2),
-        ("action_volume_by_year", 2),
+        ("action_volume_by_year", 0),
         ("enquiry_growth_by_quarter", 2),
-        ("staff_workload", 3),
+        ("staff_workload", 2),
         ("model_integrity_check", 3),
     ],
 )
@@ -81,7 +81,7 @@ def test_a_report_scans_the_contacts_once(spark, family_case, configure, written
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     result = JOBS[name](spark, family_case)
     assert len(scans([*written, result], "contacts.parquet")) == 1
-    assert 1 <= len(scans([*written, result], "/facts-")) <= most_fact_scans
+    assert min(most_fact_scans, 1) <= len(scans([*written, result], "/facts-")) <= most_fact_scans
 
 
 def test_options_reach_a_report(spark, family_case):
