@@ -4,9 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casemart.linkage import duplicates, households
+from casemart.linkage import duplicates, history, households, persons
 from casemart.options import DEFAULTS, Options
-from casemart.sources.extracts import Extracts
+from casemart.parallel import together
+from casemart.plans.refresh import refresh
+from casemart.plans.star import SourceStar
+from casemart.sources.extracts import Extracts, fingerprint, load_validated
+from casemart.storage.store import Store
 
 
 def household_networks(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -19,8 +23,32 @@ def household_roots(spark: SparkSession, source_dir: str) -> DataFrame:
     return households.roots(Extracts.from_folder(spark, source_dir))
 
 
+def household_history(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, options: Options = DEFAULTS
+) -> DataFrame:
+    """Store each client's households over time, and every action with the household of its day."""
+    with Store(spark, output_dir).publishing() as draft:
+        return history.write_history(draft, SourceStar.from_folder(spark, source_dir, options))
+
+
 def duplicate_client_groups(
     spark: SparkSession, source_dir: str, options: Options = DEFAULTS
 ) -> DataFrame:
     """Find people registered more than once, who inflate the counts of clients."""
     return duplicates.duplicate_groups(Extracts.from_folder(spark, source_dir), options)
+
+
+def merge_duplicate_clients(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, options: Options = DEFAULTS
+) -> DataFrame:
+    """Refresh the model, and publish one of persons instead of registrations in its subfolder ``merged``."""
+    extracts, store = load_validated(spark, source_dir), Store(spark, output_dir)
+    model, groups = together(
+        spark,
+        lambda: refresh(spark, extracts, store, options, fingerprint(spark, source_dir)),
+        lambda: duplicates.duplicate_groups(extracts, options),
+    )
+    merged = Store(spark, f"{store.folder}/merged")
+    with merged.publishing() as draft:
+        persons.write_merged_model(spark, draft, model, groups)
+    return persons.describe_persons(merged.current())
