@@ -4,11 +4,15 @@ Each language has a suffix automaton, which accepts every substring of a sample
 is cut from left to right into the longest phrases that an automaton accepts. The fewer it takes, the
 lower the text's cross-entropy against that language (Ziv and Merhav, 1993). Counts are normalised by the
 logarithm of the sample's length, because a longer sample gives longer matches by chance.
+
+Some language always needs the fewest phrases. A text is taken to be in it only if it needs clearly fewer than
+that language's own letters do when they are shuffled.
 """
 
 from __future__ import annotations
 
 import math
+import random
 import string
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
@@ -16,21 +20,25 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemart.llm import columns
-from casemart.llm.arrays import bounds_of, expand, owners
+from casemart.llm.arrays import expand, owners
 from casemart.llm.tasks import Columns, map_groups, map_pieces
 from casemart.llm.units import flat_bytes
 
 UNDETERMINED = "und"
 
 _LETTER = r"\p{L}"
-# Texts are parsed side by side in lanes of this many bytes. A new lane starts a new phrase.
-_LANE = 256
+# Texts are parsed side by side in lanes of this many bytes. The state in which a lane is entered is guessed
+# from the bytes just before it, since parses from different starts soon fall into step.
+_LANE, _RUN_UP = 256, 48
+_SHUFFLED_BYTES = 4096
+# A text is wholly familiar if it needs this share fewer phrases for each byte than shuffled letters do.
+_CLEAR_SAVING = 0.1
 _PIECE_BYTES = 4 << 20
-_AUTOMATON = "lang string, sample_bytes long, transitions binary"
+_AUTOMATON = "lang string, sample_bytes long, transitions binary, shuffled_rate double"
 _TRANSITION = np.dtype([("state", "<i4"), ("byte", "u1"), ("target", "<i4")])
 # ASCII letters are folded to lower case and other ASCII bytes to a space. The rest of UTF-8 stays.
 _FOLDED = np.array(
@@ -42,19 +50,35 @@ _FOLDED = np.array(
 
 @dataclass(frozen=True)
 class Automaton:
-    """The suffix automaton of one language's sample. State 0 is the start."""
+    """The suffix automaton of one language's sample, and the phrases that each byte of it needs once shuffled."""
 
     lang: str
     sample_bytes: int
     transitions: bytes
+    shuffled_rate: float = 1.0
+
+    def phrases(self, lanes: np.ndarray, continues: np.ndarray) -> np.ndarray:
+        """The number of longest matches that start in each column of a matrix of bytes, padded with zeros.
 
-    def phrases(self, lanes: np.ndarray) -> np.ndarray:
-        """The number of longest matches in each column of a matrix of bytes, padded with zeros."""
+        A column that ``continues`` the one before it is entered in the state in which that one was left. Where
+        the guess at that state turns out wrong, the column is parsed again on its own.
+        """
         symbols, table, width = self._table()
         states, counts = np.zeros(lanes.shape[1], np.int32), np.zeros(lanes.shape[1], np.int32)
+        for step in lanes[-_RUN_UP:]:
+            states = table.take(states + symbols.take(step), mode="wrap")
+        entered = states = np.roll(states, 1) * continues
         for step in lanes:
             states = table.take(states + symbols.take(step), mode="wrap")
             counts += states < width * width
+
+        moves = memoryview(table)
+        for lane in np.flatnonzero(continues & (entered != np.roll(states, 1))):
+            while lane < len(continues) and continues[lane] and entered[lane] != states[lane - 1]:
+                entered[lane] = state = int(states[lane - 1])
+                passed = [state := moves[state + symbol] for symbol in symbols.take(lanes[:, lane]).tolist()]
+                states[lane], counts[lane] = state, np.count_nonzero(np.array(passed) < width * width)
+                lane += 1
         return counts - (lanes == 0).sum(axis=0)
 
     def _table(self) -> tuple[np.ndarray, np.ndarray, int]:
@@ -74,6 +98,10 @@ class Automaton:
         return symbols, table.ravel(), width
 
 
+def has_letter() -> Column:
+    return columns.text().rlike(_LETTER)
+
+
 def train_languages(
     labelled: DataFrame, *, sample_rows: int = 500, excerpt_chars: int = 200, max_languages: int = 200
 ) -> list[Automaton]:
@@ -101,19 +129,20 @@ def train_languages(
     automata = built.orderBy("lang").limit(max_languages + 1).collect()
     if len(automata) > max_languages:
         raise ValueError(f"there are more than {max_languages} different labels")
-    return [Automaton(row.lang, row.sample_bytes, bytes(row.transitions)) for row in automata]
+    return [Automaton(row.lang, row.sample_bytes, bytes(row.transitions), row.shuffled_rate) for row in automata]
 
 
 def identify_languages(docs: DataFrame, automata: Sequence[Automaton], carry: Sequence[str] = ("doc_id",)) -> DataFrame:
     """One row for each row of ``docs``: the ``carry`` columns as ``document``, ``lang_pred`` and ``score``.
 
     Only the text is used, and all of it. The score is the winner's share, from 0 to 1, when each extra
-    normalised phrase makes a language e times less likely. Ties go to the first label. A text that is
-    null or has no letter is ``und`` with score 0, as is every text if there are no automata. Null and
-    repeated ids make no difference, and an empty table gives an empty result.
+    normalised phrase makes a language e times less likely. It is scaled down to 0 for a text that the winner
+    parses no better than shuffled letters, such as one in an unlearned script. Ties go to the first label. A
+    text that is null or has no letter is ``und`` with score 0, as is every text if there are no automata. Null
+    and repeated ids make no difference, and an empty table gives an empty result.
     """
     model = docs.sparkSession.sparkContext.broadcast(list(automata))
-    legible = columns.text().rlike(_LETTER).alias("legible")
+    legible = has_letter().alias("legible")
     rows = docs.select(F.struct(*carry).alias("document"), columns.text_bytes(), legible)
 
     def predict(piece: pa.Table, _: int) -> Columns:
@@ -126,7 +155,13 @@ def identify_languages(docs: DataFrame, automata: Sequence[Automaton], carry: Se
 def keep_identified(
     docs: DataFrame, automata: Sequence[Automaton], languages: Collection[str] | None = None, min_score: float = 0.5
 ) -> DataFrame:
-    """The rows of ``docs``, unchanged, that are in one of ``languages`` (by default, any that was learned)."""
+    """The rows of ``docs``, unchanged, that are in one of ``languages`` (by default, any that was learned).
+
+    Null, empty and letterless texts go, and each repeated row is judged and kept on its own. An empty table
+    gives an empty one. Having no automata is an error, since nothing at all would be kept.
+    """
+    if not automata:
+        raise ValueError("no language has been learned; train on a table with labelled text")
     wanted = [automaton.lang for automaton in automata] if languages is None else list(languages)
     accepted = F.col("lang_pred").isin(wanted) & (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)
     return identify_languages(docs, automata, ["*"]).where(accepted).select("document.*")
@@ -143,6 +178,16 @@ def _folded(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return data[~surplus[:-1]], np.diff(bounds - np.searchsorted(np.flatnonzero(surplus), bounds))
 
 
+def _count_phrases(data: np.ndarray, lengths: np.ndarray, automata: Sequence[Automaton]) -> np.ndarray:
+    """For each automaton, the phrases that it needs for each of some texts laid end to end."""
+    lane_counts = -(-lengths // _LANE)
+    texts, places = owners(lane_counts), expand(0, lane_counts)
+    lanes = np.zeros((len(texts), _LANE), np.uint8)
+    lanes[np.arange(_LANE) < (lengths[texts] - _LANE * places)[:, None]] = data
+    lanes = np.ascontiguousarray(lanes.T)
+    return np.array([np.bincount(texts, each.phrases(lanes, places > 0), len(lengths)) for each in automata])
+
+
 def _build_automaton(sample: pa.Table) -> Columns:
     """The online construction of Blumer et al. (1985), over the sample's distinct excerpts."""
     excerpts = pc.unique(sample.sort_by("position")["text"].cast(pa.binary())).to_pylist()
@@ -170,25 +215,26 @@ def _build_automaton(sample: pa.Table) -> Columns:
                 state = links[state]
     transitions = [(state, byte, target) for state, out in enumerate(moves) for byte, target in out.items()]
     packed = np.array(transitions, _TRANSITION).tobytes()
-    return {"lang": sample["lang"][:1], "sample_bytes": [len(text)], "transitions": [packed]}
+    shuffled = np.array(random.Random(0).choices(text, k=_SHUFFLED_BYTES), np.uint8)
+    rates = _count_phrases(shuffled, np.array([len(shuffled)]), [Automaton("", len(text), packed)])[0] / len(shuffled)
+    return {"lang": sample["lang"][:1], "sample_bytes": [len(text)], "transitions": [packed], "shuffled_rate": rates}
 
 
 def _predict(piece: pa.Table, automata: Sequence[Automaton]) -> Columns:
     if not automata:
         return {"lang_pred": [UNDETERMINED] * len(piece), "score": np.zeros(len(piece))}
     data, lengths = _folded(piece["text"])
-    lane_counts = -(-lengths // _LANE)
-    texts = owners(lane_counts)
-    lanes = np.zeros((bounds_of(lane_counts)[-1], _LANE), np.uint8)
-    lanes[np.arange(_LANE) < (lengths[texts] - _LANE * expand(0, lane_counts))[:, None]] = data
-    lanes = np.ascontiguousarray(lanes.T)
-
+    phrases = _count_phrases(data, lengths, automata)
     bits = np.array([math.log2(automaton.sample_bytes + 256) for automaton in automata])
-    phrases = np.array([np.bincount(texts, automaton.phrases(lanes), len(piece)) for automaton in automata])
     normalised = phrases * (bits / bits.max())[:, None]
+    winners = normalised.argmin(axis=0)
+    by_chance = np.array([automaton.shuffled_rate for automaton in automata])[winners] * np.maximum(lengths, 1)
+    # The first and last phrase are cut short by the ends of the text, so they say nothing.
+    saving = 1 - (phrases[winners, np.arange(len(piece))] - 2) / by_chance
+    familiarity = np.clip(saving / _CLEAR_SAVING, 0, 1)
     legible = piece["legible"].to_numpy()
     labels = pa.array([*(automaton.lang for automaton in automata), UNDETERMINED])
     return {
-        "lang_pred": labels.take(np.where(legible, normalised.argmin(axis=0), len(automata))),
-        "score": legible / np.exp(normalised.min(axis=0) - normalised).sum(axis=0),
+        "lang_pred": labels.take(np.where(legible, winners, len(automata))),
+        "score": legible * familiarity / np.exp(normalised.min(axis=0) - normalised).sum(axis=0),
     }

@@ -7,22 +7,31 @@ table and returns one; the operator that it calls says what becomes of null, lon
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casemart.llm import jobs
 from casemart.llm.decontamination import drop_contaminated, find_leaks
 from casemart.llm.jaccard_join import drop_near_duplicates
-from casemart.llm.language import keep_identified
+from casemart.llm.language import has_letter, keep_identified, train_languages
+from casemart.storage.files import Folder
 from casemart.storage.workspace import Scratch, materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without a letter, and those for which no learned language is likelier than not.
+    """Drop texts without a letter, and those that are not likelier than not to be in one learned language.
 
-    Languages are learned from the documents' own labels, so without any label nothing is kept.
+    Languages are learned from the folder's ``language_samples`` table, if it has one, and else from the documents'
+    own labels. With neither, no text can be told from another: the stage warns, and drops only letterless texts.
     """
-    return keep_identified(docs, jobs.learn_languages(docs))
+    has_samples = Folder(spark, sf_dir).has("language_samples.parquet")
+    automata = train_languages(jobs.read_table(spark, sf_dir, "language_samples") if has_samples else docs)
+    if not automata:
+        warnings.warn("no text is labelled, so no language is filtered; add a language_samples table", stacklevel=2)
+        return docs.where(has_letter())
+    return keep_identified(docs, automata)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,7 +46,8 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each document once for every epoch that takes from it, with the words taken and their length."""
-    return jobs.standard_mix(docs).documents().withColumn("n_chars", F.length("text").cast("long"))
+    mixed = jobs.standard_mix(docs).documents()
+    return mixed.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else mixed
 
 
 def write_token_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
+import math
 import random
 import zlib
 from collections import Counter
 
-import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from casemart.llm.language import Automaton, _build_automaton, identify_languages, keep_identified, train_languages
+from casemart.llm import language
+from casemart.llm.language import Automaton, identify_languages, keep_identified, train_languages
 from tests.llm.corpora import documents, sample_rows
 from tests.support import keyed, tuples
 
@@ -23,16 +24,47 @@ def prose(chance, lang, count):
     return " ".join("".join(chance.choices(SYLLABLES[lang], k=3)) for _ in range(count))
 
 
+def plain_phrases(text, sample):
+    phrases = start = 0
+    while start < len(text):
+        end = start + 1
+        while end < len(text) and text[start : end + 1] in sample:
+            end += 1
+        phrases, start = phrases + 1, end
+    return phrases
+
+
+def looped(alphabet, least):
+    return st.builds(str.__mul__, st.text(alphabet, min_size=least, max_size=60), st.sampled_from([1, 7, 90]))
+
+
 @settings(deadline=None)
-@given(st.text("abc", min_size=1, max_size=60), st.text("abcd", max_size=60))
-def test_an_automaton_counts_the_longest_matches(sample, text):
-    phrases, rest = 0, text
-    while rest:
-        longest = max(length for length in range(len(rest) + 1) if rest[:length] in sample)
-        phrases, rest = phrases + 1, rest[max(longest, 1) :]
-    built = _build_automaton(pa.table({"lang": ["x"], "position": [1], "text": [sample]}))
-    lane = np.frombuffer(text.encode().ljust(64, b"\0"), np.uint8)[:, None]
-    assert Automaton("x", len(sample), built["transitions"][0]).phrases(lane).tolist() == [phrases]
+@given(looped("abc", 1), st.lists(looped("abcd", 0), min_size=1, max_size=4))
+def test_an_automaton_counts_the_longest_matches(sample, texts):
+    built = language._build_automaton(pa.table({"lang": ["x"], "position": [1], "text": [sample]}))
+    automaton = Automaton("x", len(sample), built["transitions"][0])
+    (counts,) = language._count_phrases(*language._folded(pa.array(texts)), [automaton])
+    assert counts.tolist() == [plain_phrases(text, sample) for text in texts]
+
+
+def test_labels_and_scores_equal_a_plain_cross_parse(spark):
+    chance = random.Random(3)
+    samples = {"ka": prose(chance, "ka", 300), "zu": prose(chance, "zu", 200)}
+    labelled = documents(spark, [(1, text, lang) for lang, text in samples.items()], "lang string")
+    automata = train_languages(labelled, excerpt_chars=10_000)
+    mixtures = (chance.choices(list(samples), [weight, 20], k=500) for weight in range(60))
+    texts = [samples["ka"], "ro" * 2000, *(" ".join(prose(chance, lang, 1) for lang in mix) for mix in mixtures)]
+    expected = {}
+    for number, text in enumerate(map(str.encode, texts)):
+        phrases = [plain_phrases(text, sample.encode()) for sample in samples.values()]
+        bits = [math.log2(len(sample.encode()) + 256) for sample in samples.values()]
+        costs = [count * own / max(bits) for count, own in zip(phrases, bits)]
+        best = costs.index(min(costs))
+        saving = 1 - (phrases[best] - 2) / (automata[best].shuffled_rate * len(text))
+        score = min(max(10 * saving, 0), 1) / sum(math.exp(costs[best] - cost) for cost in costs)
+        expected[number] = (automata[best].lang, pytest.approx(score))
+    found = identify_languages(documents(spark, enumerate(texts)), automata)
+    assert keyed(found.select("document.doc_id", "lang_pred", "score")) == expected
 
 
 @pytest.fixture(scope="module")
@@ -73,6 +105,17 @@ def test_odd_texts_have_defined_languages(spark, automata):
     assert tuples(kept.select("text")) == {(text,): 2 for text, lang in expected.items() if lang in ("ka", "жи")}
 
 
+def test_unlearned_scripts_and_random_letters_score_low(spark, automata):
+    letters = "".join(random.Random(4).choices("abcdefghijklmnopqrstuvwxyz ", k=300))
+    docs = documents(spark, enumerate(["这是一个没有学过的句子", "αυτό δεν το έμαθε ποτέ", letters]))
+    assert max(row.score for row in identify_languages(docs, automata).collect()) < 0.5
+
+
+def test_filtering_needs_a_learned_language(spark):
+    with pytest.raises(ValueError, match="no language has been learned"):
+        keep_identified(documents(spark, [(1, "kaka")]), [])
+
+
 def test_a_tie_goes_to_the_first_label(spark):
     twins = documents(spark, [(1, "same text", "b"), (2, "same text", "a")], "lang string")
     assert tuples(identify_languages(twins, train_languages(twins)).drop("document")) == {("a", 0.5): 2}
