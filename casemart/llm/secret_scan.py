@@ -36,14 +36,19 @@ class Detector:
 
 
 _GIVEN = r"""["']?\x20*[:=]\x20*["']?"""
+# The two parts before the host in an address such as scheme://user:password@host.
+_USER, _PASSWORD = r"[^\s:/@]{1,64}", r"[^\s/@]{1,256}"
 DETECTORS = (
     Detector("assign", SECRET, rf"(?i)(password|passwd|secret|token|api_?key){_GIVEN}([A-Za-z0-9+/_.=-]+)", 8, 2),
     Detector("access", IDENTIFIER, r"AKIA[A-Z0-9]{12,}", 16),
     Detector("hex", SECRET, r"[0-9a-f]{32,}", 32),
     Detector("key", SECRET, r"(?<![A-Za-z0-9+/])(?![0-9a-f]{40})[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])"),
     Detector("account", IDENTIFIER, rf"(?i)(user(_?name)?|login|client_?id|account){_GIVEN}[A-Za-z0-9@_.-]+"),
-    Detector("address", ENDPOINT, r"""[a-z][a-z0-9+]{1,15}+://[^\s"'<>]+"""),
+    Detector("address", ENDPOINT, rf"""[a-z][a-z0-9+]{{1,15}}+://(?!{_USER}:{_PASSWORD}@)[^\s"'<>]+"""),
     Detector("server", ENDPOINT, rf"(?i)(host(name)?|server|endpoint){_GIVEN}[A-Za-z0-9_.-]++(?!://)(:\d+)?"),
+    Detector("url_user", IDENTIFIER, rf"(?<=://){_USER}(?=:{_PASSWORD}@)"),
+    Detector("url_password", SECRET, rf"(?<=:)(?<=://{_USER}:){_PASSWORD}(?=@)"),
+    Detector("url_host", ENDPOINT, rf"""(?<=@)(?<=://{_USER}:{_PASSWORD}@)[^\s"'<>]+"""),
 )
 
 # A scope ends at a blank line, or at a section header of a settings file.
