@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A word: a run of anything but ASCII white space.
@@ -32,5 +32,11 @@ def text_hash() -> Column:
     return F.xxhash64(text()).alias("text_hash")
 
 
+def tiebreak(docs: DataFrame) -> Column:
+    """What orders rows with the same id and text, whatever order they come in: their other columns, as JSON."""
+    others = (F.col("`{}`".format(name.replace("`", "``"))) for name in docs.drop("text").columns)
+    return F.to_json(F.struct(*others, F.isnull("text").alias("text")))
+
+
 def words() -> Column:
     return F.regexp_extract_all(text(), F.lit(WORD), 0).alias("words")

@@ -86,7 +86,8 @@ class Mix:
     def documents(self) -> DataFrame:
         """The rows of ``docs`` as the mix takes them: once for each epoch that uses any of their words.
 
-        Where an epoch takes only some blocks of a document, the text is those words joined by spaces.
+        Where an epoch takes only some blocks of a document, the text is those words joined by spaces. Rows
+        with the same id, source and text all get the other columns that come first when written as JSON.
         """
         rows = self._with_documents().withColumn("text", F.col("document.text"))
         is_whole = F.expr("aggregate(pieces, 0L, (total, p) -> total + p.n_words) = size")
@@ -99,8 +100,10 @@ class Mix:
         """One row per document and epoch, with its ``pieces`` in order and its whole row as ``document``."""
         pieces = F.sort_array(F.collect_list(F.struct("first_word", "n_words", "shard", "slot")))
         uses = self.pieces.groupBy(*_ROW_KEY, "offset", "size", "epoch").agg(pieces.alias("pieces"))
-        rows = self.docs.select(F.struct(*_row_key()).alias("key"), F.struct("*").alias("document"))
-        return uses.withColumn("key", F.struct(*_ROW_KEY)).join(rows.dropDuplicates(["key"]), "key")
+        key, turn = F.struct(*_row_key()).alias("key"), columns.tiebreak(self.docs).alias("turn")
+        rows = self.docs.select(key, turn, F.struct("*").alias("document"))
+        distinct = rows.groupBy("key").agg(F.min_by("document", "turn").alias("document"))
+        return uses.withColumn("key", F.struct(*_ROW_KEY)).join(distinct, "key")
 
 
 def mix_sources(
