@@ -46,7 +46,7 @@ class Options:
     whole_word_gender_cues: bool = False
     repair_inward_only: bool = False
     cache_first: bool = False
-    rows_per_bucket: int = field(default=2_000_000, compare=False, repr=False)
+    rows_per_bucket: int = field(default=1_000_000, compare=False, repr=False)
 
     @property
     def fiscal(self) -> FiscalCalendar:

@@ -30,7 +30,9 @@ def source_digests(extracts: Extracts) -> DataFrame:
     days = group_digests(actions, [ENQUIRY, F.col("action_date").cast("date").alias("action_date")])
     cases = records.enquiry_records(extracts, FACT_ACTIONS)
     parties = group_digests(flatten.case_parties(extracts, cases, records.client_records(extracts)), [ENQUIRY])
-    interactions = splittable_join(days, parties.toDF(ENQUIRY, "links", "parties"), ENQUIRY).selectExpr(
+    # Matching nulls keeps the optimiser from adding a filter to this use alone, which would cost a second scan.
+    linked = splittable_join(days, parties.toDF(ENQUIRY, "links", "parties"), ENQUIRY, nulls_match=True)
+    interactions = linked.selectExpr(
         ENQUIRY, "action_date", "n_rows * links AS n_rows", "xxhash64(digest, parties) AS digest"
     )
 

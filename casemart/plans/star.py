@@ -51,8 +51,8 @@ from casemart.storage.workspace import Scratch, materialize
 
 Span = tuple[Column, Column]
 
-# Each client and enquiry that share a fact, with the first and last day of those.
-_PARTIES = "parties"
+# The facts summed per client and enquiry, which is enough wherever no column of an action is asked for.
+_CASE_TOTALS = "case_totals"
 
 
 class Star(ABC):
@@ -208,7 +208,7 @@ class SourceStar(Star):
     @contextmanager
     def narrowed(self, columns: Collection[str], grain: Grain) -> Iterator[Star]:
         with Scratch(self.spark, "star") as scratch:
-            yield StoredStar(self._working_tables(columns, grain, scratch), self.fiscal)
+            yield StoredStar(self._working_tables(columns, grain, scratch), self.fiscal, has_case_totals=True)
 
     def _working_tables(self, columns: Collection[str], grain: Grain, scratch: Scratch) -> Callable[[str], DataFrame]:
         """Fold the contacts in one scan, and derive every other table from what that stored."""
@@ -218,16 +218,16 @@ class SourceStar(Star):
         of_client = among(staged - {CLIENT}, DIM_CLIENT)
         of_enquiry = among(staged - {CLIENT, ENQUIRY}, DIM_ENQUIRY)
 
-        def parties() -> DataFrame:
+        def case_totals() -> DataFrame:
             days = F.min("action_date").alias("first"), F.max("action_date").alias("last")
-            return facts.groupBy(CLIENT, ENQUIRY).agg(*days)
+            return facts.groupBy(CLIENT, ENQUIRY).agg(*(F.sum(name).alias(name) for name in TOTALS), *days)
 
         def clients() -> DataFrame:
-            return self._live_clients(of_client).join(table(_PARTIES).select(CLIENT).distinct(), CLIENT)
+            return self._live_clients(of_client).join(table(_CASE_TOTALS).select(CLIENT).distinct(), CLIENT)
 
         def enquiries() -> DataFrame:
             days = F.array(F.min("first"), F.max("last")).alias("days")
-            worked = table(_PARTIES).groupBy(ENQUIRY).agg(F.min(CLIENT).alias(CLIENT), days)
+            worked = table(_CASE_TOTALS).groupBy(ENQUIRY).agg(F.min(CLIENT).alias(CLIENT), days)
             return self._live_enquiries({*of_enquiry, *ENQUIRY_DATES}).join(worked, ENQUIRY)
 
         def calendar() -> DataFrame:
@@ -239,14 +239,14 @@ class SourceStar(Star):
             return self.conformer.rules.clean_entries(distinct_entries(facts, agencies), agencies)
 
         derived = {
-            _PARTIES: parties,
+            _CASE_TOTALS: case_totals,
             "dim_client": clients,
             "dim_enquiry": enquiries,
             "dim_date": calendar,
             "dim_staff": self.staff,
             VALUE_MAPS: agency_map,
         }
-        read_once = {"dim_staff"} if of_client and of_enquiry else {"dim_staff", _PARTIES}
+        read_once = {"dim_staff"} if of_client and of_enquiry else {"dim_staff", _CASE_TOTALS}
 
         @cache
         def table(name: str) -> DataFrame:
@@ -255,7 +255,7 @@ class SourceStar(Star):
             return derived[name]() if name in read_once else scratch.materialize(derived[name](), name)
 
         if of_client and of_enquiry:
-            table(_PARTIES)
+            table(_CASE_TOTALS)
             for_each(self.spark, table, ["dim_client", "dim_enquiry"])
         return table
 
@@ -295,11 +295,19 @@ class StoredStar(Star):
     ``model`` is the published version that the tables belong to, if there is one.
     """
 
-    def __init__(self, table: Callable[[str], DataFrame], fiscal: FiscalCalendar, model: Snapshot | None = None):
+    def __init__(
+        self,
+        table: Callable[[str], DataFrame],
+        fiscal: FiscalCalendar,
+        model: Snapshot | None = None,
+        *,
+        has_case_totals: bool = False,
+    ):
         self.spark = table("fact_actions").sparkSession
         self.fiscal = fiscal
         self._table = table
         self._model = model
+        self._has_case_totals = has_case_totals
 
     @classmethod
     def from_snapshot(cls, model: Snapshot) -> StoredStar:
@@ -321,7 +329,8 @@ class StoredStar(Star):
         return apply_value_map(rows, columns, self._table(VALUE_MAPS))
 
     def _facts(self, columns: Sequence[str], grain: Grain, span: Span | None, where: Sequence[Condition]) -> DataFrame:
-        facts = self._table("fact_actions")
+        in_detail = span or among(columns, ACTION_COLUMNS) or not self._has_case_totals
+        facts = self._table("fact_actions" if in_detail else _CASE_TOTALS)
         elsewhere = set(columns) - set(facts.columns)
         of_client, of_enquiry = among(elsewhere, DIM_CLIENT), among(elsewhere, DIM_ENQUIRY)
         needed = {*columns, *([CLIENT] if of_client else []), *([ENQUIRY] if of_enquiry else [])}
@@ -338,23 +347,30 @@ class StoredStar(Star):
                 rows = sieve.sift(rows, key) if sieve else rows
             return self._fold(rows, among(needed, rows.columns), grain)
 
-        described = self._with_enquiries(folded, [ENQUIRY, *of_enquiry]) if of_enquiry else folded(facts)
+        if not of_enquiry:
+            described = folded(facts)
+        elif self._shares_buckets:
+            described = self._joined_in_buckets(folded, [ENQUIRY, *of_enquiry])
+        else:
+            described = splittable_join(folded(facts), self.enquiries([ENQUIRY, *of_enquiry]), ENQUIRY, "left")
         if of_client:
             described = self.describe_clients(described, of_client)
         return described.select(*columns, *TOTALS)
 
-    def _with_enquiries(self, folded: Callable[[DataFrame], DataFrame], columns: Sequence[str]) -> DataFrame:
-        """Fold the facts and join their enquiries: bucket by bucket where they share buckets, with no shuffle.
+    @property
+    def _shares_buckets(self) -> bool:
+        buckets = self._model and self._model.layout("fact_actions").buckets
+        return bool(buckets) and buckets == self._model.layout("dim_enquiry").buckets
+
+    def _joined_in_buckets(self, folded: Callable[[DataFrame], DataFrame], columns: Sequence[str]) -> DataFrame:
+        """Fold the facts and join their enquiries bucket by bucket, with no shuffle.
 
         Crowded cases would each keep one task busy, so they alone go the usual way.
         """
-        model, enquiries = self._model, self.enquiries(columns)
-        buckets = model and model.layout("fact_actions").buckets
-        if not buckets or buckets != model.layout("dim_enquiry").buckets:
-            return splittable_join(folded(self._table("fact_actions")), enquiries, ENQUIRY, "left")
+        model = self._model
         in_buckets = model.read_bucketed("dim_enquiry").select(*columns)
         joined = folded(model.read_bucketed("fact_actions")).join(in_buckets, ENQUIRY, "left")
-        if not buckets.crowded:
+        if not model.layout("fact_actions").buckets.crowded:
             return joined
         crowded = model.read_crowded("dim_enquiry").select(*columns)
         return joined.unionByName(splittable_join(folded(model.read_crowded("fact_actions")), crowded, ENQUIRY, "left"))

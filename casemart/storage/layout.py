@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 # What Spark calls the folder of a null or empty value.
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 # Beyond this the buckets grow instead, which bounds the folders that a manifest lists.
-_MOST_BUCKETS = 8192
+_MOST_BUCKETS = 4096
 _CATALOG_LOCK = threading.Lock()
 
 

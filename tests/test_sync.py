@@ -8,15 +8,15 @@ from collections import Counter
 
 import pytest
 
-from casemart import Options, Store, refresh_model
+from casemart import Extracts, Options, Store, refresh_model
 from casemart.operators.differences import changed_keys, group_digests
 from casemart.parallel import for_each
 from casemart.plans import sync
-from casemart.plans.digests import SOURCE_DIGESTS
+from casemart.plans.digests import SOURCE_DIGESTS, source_digests
 from casemart.plans.jobs import sync_model_changes
 from casemart.plans.sync import CHANGE_LOG, ROW_KEYS, UNLOGGED
 from tests.awkward_extracts import awkward_tables, reply
-from tests.support import SqlAnswers, assert_same_rows, frame, tuples, write_extracts
+from tests.support import SqlAnswers, assert_same_rows, frame, scans, tuples, write_extracts
 
 OPTIONS = Options(rows_per_bucket=512)
 CASE, OTHER_CASE, CLIENT, OTHER_CLIENT = (n * 10**12 for n in (1, 2, 3, 4))
@@ -140,6 +140,11 @@ def test_a_sync_needs_a_model(spark, awkward, tmp_path):
         sync_model_changes(spark, awkward, str(tmp_path))
 
 
+def test_digests_take_one_scan_of_the_contacts(spark, awkward, configure):
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.maxMetadataStringLength": "1000"})
+    assert len(scans([source_digests(Extracts.from_folder(spark, awkward))], "contacts.parquet")) == 1
+
+
 def test_digests_see_repeats_and_moved_nulls_but_not_order(spark):
     before = [(1, "a", None), (2, "a", "b"), (3, "a", "b"), (3, "c", "d"), (4, "a", "b"), (4, "c", "d"), (None, "", "")]
     after = [(1, None, "a"), *[(2, "a", "b")] * 3, (3, "c", "d"), (3, "a", "b"), (4, "a", "d"), (4, "c", "b")]
