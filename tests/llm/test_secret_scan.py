@@ -8,8 +8,9 @@ from collections import Counter
 from hashlib import sha256
 
 import pytest
+import regex
 
-from casemart.llm.secret_scan import scan_secrets
+from casemart.llm.secret_scan import DETECTORS, SECRET, scan_secrets
 from tests.llm.corpora import documents, odd_rows, sample_rows
 from tests.support import keyed
 
@@ -34,6 +35,12 @@ LINKED = {
     f"host: db.invalid:5432 token={HEX}": [("linked_endpoint", "host: db.invalid:5432")],
     f"https://example.invalid/commit/{HEX}": [],
     f"{ACCESS} s3://bucket.invalid {ACCESS}": [("linked_endpoint", "s3://bucket.invalid")],
+    "postgres://ann:p:w@db.invalid/main": [
+        ("linked_identifier", "ann"),
+        ("linked_secret", "p:w"),
+        ("linked_endpoint", "db.invalid/main"),
+    ],
+    "https://example.invalid:8080/a@b or ssh://ann@example.invalid": [],
 }
 
 
@@ -70,6 +77,36 @@ def test_weak_parts_are_reported_only_beside_a_complement(spark):
     }
 
 
+def linked_by_every_pair(text):
+    breaks = [match.start() for match in re.finditer(r"\n[ \t\r]*\n", text)]
+    parts = [
+        (*match.span(), each.role, len(match[each.group]) >= (each.strong_from or len(text) + 1))
+        for each in DETECTORS
+        for match in regex.finditer(each.pattern, text, regex.ASCII)
+    ]
+    return sorted(
+        (start, end, f"linked_{role}")
+        for start, end, role, strong in parts
+        if not strong
+        and any(
+            0 <= max(first - end, start - last) <= 256
+            and not any(min(start, first) < place <= max(start, first) for place in breaks)
+            for first, last, other, other_is_strong in parts
+            if other != role and (other_is_strong or SECRET in (role, other))
+        )
+    )
+
+
+def test_linking_agrees_with_a_comparison_of_every_pair(spark):
+    chance = random.Random(2)
+    parts = [ACCESS, KEY, HEX, "user=ann", "password=abc", "host: db.invalid", "s3://x.invalid", "ftp://a:b@c.invalid"]
+    fillers = [" ", "\n", "\n\n", *(f" {'é' * count} " for count in (90, 200, 254, 255))]
+    texts = ["".join(chance.choice(parts) + chance.choice(fillers) for _ in range(n % 12)) for n in range(400)]
+    found = keyed(scan_secrets(documents(spark, enumerate(texts))))
+    weak = [sorted((f.start, f.end, f.kind) for f in found[n] if not f.strong) for n in range(len(texts))]
+    assert weak == list(map(linked_by_every_pair, texts)) and sum(map(len, weak)) > 500
+
+
 def test_the_job_counts_and_digests_the_base_findings(results, sample):
     result = keyed(results["secret_findings"])
     rows = sample_rows(sample, "documents", "doc_id", "text")

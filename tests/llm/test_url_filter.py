@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
 
@@ -73,6 +74,25 @@ def test_blocks_reach_aliases_unless_one_is_allowed(spark):
     assert {url: verdicts[n] for n, url, _ in rows} == {url: verdict for url, (_, verdict) in pages.items()}
 
 
+def test_propagation_agrees_with_a_search_of_a_random_graph(spark):
+    chance = random.Random(1)
+    starts = chance.choices([BLOCKED, ALLOWED, "http://x.org/"], [2, 1, 12], k=400)
+    urls = [f"{start}{n}" for n, start in enumerate(starts)]
+    canonicals = {url: chance.choice(urls) for url in chance.sample(urls[:300], 110)}
+    redirects = [tuple(chance.sample(urls, 2)) for _ in range(80)]
+    aliases = {url: {url} for url in urls}
+    for a, b in [*canonicals.items(), *redirects]:
+        aliases |= dict.fromkeys(aliases[a] | aliases[b], aliases[a] | aliases[b])
+    ruled = {url: verdict for url in urls for *_, rule, verdict in [by_rule(url)] if rule}
+    inherited = {url: {ruled[alias] for alias in aliases[url] & ruled.keys()} for url in urls}
+    expected = [ruled.get(url, BLOCK if inherited[url] == {BLOCK} else ALLOW) for url in urls[:300]]
+
+    pages = [(n, url, canonical(canonicals[url]) if url in canonicals else "") for n, url in enumerate(urls[:300])]
+    recorded = frame(spark, "url string, target string", redirects)
+    verdicts = filter_urls(pages_of(spark, pages), rule_table(spark, URL_RULES), recorded)
+    assert keyed(verdicts.select("page_id", "verdict")) == dict(enumerate(expected))
+
+
 def test_the_job_judges_every_page(results, sample):
     pages = sample_rows(sample, "pages", "page_id", "url")
     assert keyed(results["url_verdicts"]) == {page_id: by_rule(url) for page_id, url in pages}
