@@ -69,8 +69,8 @@ def build_trie(
             F.count_if(F.col("n_children") == 0).alias("n_leaves"), F.sum("own_saving").alias("saved_tokens")
         )
         totals = ["n_leaves", "saved_tokens"]
-        below = splittable_join(blocks.select("conv_id", *_BRANCH), owned, "conv_id").groupBy(*_BRANCH)
-        summed = branches.join(below.agg(*(F.sum(name).alias(name) for name in totals)), _BRANCH)
+        below = splittable_join(blocks.select("conv_id", *_BRANCH), owned, "conv_id", "left").fillna(0, totals)
+        summed = branches.join(below.groupBy(*_BRANCH).agg(*(F.sum(name).alias(name) for name in totals)), _BRANCH)
         nodes = scratch.materialize(_nodes(scratch.materialize(summed, "summed"), block_turns, totals), "nodes")
 
         ends = blocks.where(F.size("turns") <= block_turns).select("conv_id", *_BRANCH)
@@ -109,7 +109,7 @@ def _blocks(turns: DataFrame, width: int, scratch: Scratch) -> DataFrame:
     holders = f"explode(sequence(greatest(depth - 1, 0) DIV {width}, depth DIV {width}))"
     in_order = F.sort_array(F.collect_list(F.struct("depth", "content", "n_tokens")))
     blocks = turns.withColumn("block", F.expr(holders)).groupBy("conv_id", "block").agg(in_order.alias("turns"))
-    spelled = F.expr("sha2(aggregate(turns.content, binary(block), (so_far, next) -> concat(so_far, next)), 256)")
+    spelled = F.sha2(F.aggregate("turns.content", F.expr("binary(block || ':')"), lambda a, b: F.concat(a, b)), 256)
     # Of the digest, 96 bits are kept as a number, which leaves room to add up a billion of them.
     high, low = (F.conv(F.substring("digest", start, 12), 16, 10).cast("decimal(15, 0)") for start in (1, 13))
     blocks = blocks.withColumn("digest", spelled).withColumn("digest", high * F.lit(1 << 48) + low)
@@ -142,7 +142,8 @@ def _steps(branches: DataFrame, width: int) -> DataFrame:
 def _nodes(branches: DataFrame, width: int, totals: Sequence[str] = ()) -> DataFrame:
     """The nodes of the branches, with the sum of each of ``totals`` over their members."""
     sums, least = ["n_convs", *totals], ["conv_id", "n_tokens", "first_end"]
-    chains = _steps(branches.where("NOT diverges"), width).withColumn("n_children", F.expr("long(next IS NOT NULL)"))
+    chains = _steps(branches.where("NOT diverges"), width)
+    chains = chains.withColumn("n_children", F.isnotnull("next").cast("long"))
     refined = (
         _steps(branches.where("diverges"), width)
         .groupBy("path", "depth", "so_far")
