@@ -67,7 +67,7 @@ class Snapshot:
         levels = self.layout(table).folders(keys.columns)
         if len({_values_at(path, levels) for path in entry["paths"]}) < 2:
             return self.read(table)
-        typed = keys.withColumns({name: F.col(name).cast(schema[name].dataType) for name in keys.columns})
+        typed = keys.select(*(F.col(field.name).cast(field.dataType) for field in schema if field.name in keys.columns))
         wanted = set(map(tuple, typed.select(*levels.values()).distinct().collect()))
         return self._read(table, [path for path in entry["paths"] if _values_at(path, levels) in wanted])
 
