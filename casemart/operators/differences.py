@@ -20,7 +20,7 @@ def group_digests(rows: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
     The two halves are added apart, which keeps the sums from overflowing.
     """
     hashed = rows.withColumn("_hash", row_hash(rows.columns))
-    digest = "xxhash64(sum(shiftright(_hash, 32)), sum(shiftright(shiftleft(_hash, 32), 32)), count(*))"
+    digest = "xxhash64(count(*), sum(shiftright(_hash, 32)), sum(shiftright(shiftleft(_hash, 32), 32)))"
     return hashed.groupBy(*keys).agg(F.count("*").alias("n_rows"), F.expr(digest).alias("digest"))
 
 

@@ -95,9 +95,9 @@ def test_buckets_multiply_as_a_table_grows_and_crowded_keys_are_kept_apart(spark
 def test_many_appends_leave_a_bounded_number_of_paths(spark, store):
     with store.publishing() as draft:
         for _ in range(12):
-            draft.append("numbers", spark.range(2), Layout(("id",)))
+            draft.append("numbers", spark.range(2).selectExpr("id", "id AS part"), Layout(("part",)))
             assert len(draft.paths("numbers")) <= 2 * 8
-    assert tuples(store.read("numbers")) == {(0,): 12, (1,): 12}
+    assert tuples(store.read("numbers")) == {(0, 0): 12, (1, 1): 12}
 
 
 def test_scratch_tables_go_when_their_job_ends(spark):
