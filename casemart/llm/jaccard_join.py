@@ -29,7 +29,7 @@ from casemart.llm.pigeonhole import Segments, Similarity
 from casemart.llm.tasks import Columns, map_cogroups, map_rows, map_visits, shuffle_partitions
 from casemart.llm.units import list_column
 from casemart.operators.graph import connected_components
-from casemart.operators.joins import hot_keys, splittable_join
+from casemart.operators.joins import splittable_join, with_totals
 from casemart.operators.offsets import with_offsets
 from casemart.storage.workspace import Scratch, materialize
 
@@ -40,7 +40,7 @@ _CELL_BITS = 43
 _VISITOR_BYTES, _VISITORS = 512 << 10, 128
 # A list's cells are handled in arrays, one for each region of consecutive cells.
 _REGION_BITS = 12
-_TEXTS = "node long, digest binary, first_id long, n_shingles long, least_shingle long, text binary"
+_TEXTS = "node long, digest binary, first_id long, n_shingles long, least_shingle long, n_bytes int, text binary"
 _POSTINGS = "signature long, block long, whole int, cut int"
 _PROBES = "node long, n_bytes int, block long, first_cells array<long>, asks array<long>, answers array<long>"
 _LINKS = "node long, other long, similarity double"
@@ -81,11 +81,15 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, threshold: fl
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
-    """The row of ``docs``, unchanged, that ``near_duplicate_groups`` keeps of each group; once, if repeated."""
+    """The row of ``docs``, unchanged, that ``near_duplicate_groups`` keeps of each group.
+
+    Of rows with the same id and text one stays: that whose other columns come first when written as JSON.
+    """
     kept = near_duplicate_groups(docs, shingle_words, threshold).where("kept")
     keys = kept.select(F.struct("doc_id", "digest").alias("key")).distinct()
-    rows = docs.select(F.struct(columns.doc_id(), columns.text_digest()).alias("key"), F.struct("*").alias("document"))
-    winners = rows.groupBy("key").agg(F.first("document").alias("document")).join(keys, "key")
+    key = F.struct(columns.doc_id(), columns.text_digest()).alias("key")
+    rows = docs.select(key, F.struct("*").alias("document"), columns.tiebreak(docs).alias("turn"))
+    winners = rows.groupBy("key").agg(F.min_by("document", "turn").alias("document")).join(keys, "key")
     return winners.select("document.*")
 
 
@@ -186,19 +190,21 @@ class _Join:
 
 def _in_cells(texts: DataFrame) -> DataFrame:
     """Fill cells to the same size, however the texts are partitioned, keeping equal least shingles together."""
-    sized = texts.select("node", "least_shingle", "text", F.length("text").alias("n_bytes"))
-    least, partitions = F.col("least_shingle"), shuffle_partitions(texts.sparkSession)
+    range_bits = shuffle_partitions(texts.sparkSession).bit_length() + 2
     # The least of many hashes is close to zero, so it is hashed again to spread the texts over the ranges.
-    sized = sized.withColumn("turn", F.xxhash64(least))
-    # A crowd of near copies shares its least shingle, so it is dealt over neighbouring sections of its own.
-    in_crowd = least.isin(list(hot_keys(texts, "least_shingle")))
+    sized = texts.select("node", "n_bytes", F.xxhash64("least_shingle").alias("turn"))
+    # Near copies share their least shingle. A crowd that outnumbers a range is dealt over sections of its own.
+    counts = with_totals(sized.groupBy("turn").count(), sized.agg(F.count("*").alias("total")))
+    crowds = counts.selectExpr("turn", f"ceil(count / greatest(total / {1 << range_bits}, 1)) AS sections")
     section = F.struct(
-        F.shiftright("turn", 64 - partitions.bit_length() - 2).alias("range"),
-        F.when(in_crowd, least).alias("crowd"),
-        F.when(in_crowd, F.pmod(F.hash("node"), F.lit(partitions))).alias("salt"),
+        F.shiftright("turn", 64 - range_bits).alias("range"),
+        F.when(F.col("sections") > 1, F.col("turn")).alias("crowd"),
+        F.pmod(F.hash("node"), F.col("sections")).alias("salt"),
     )
-    placed = with_offsets(sized, "offset", "n_bytes", section=section, order=["turn", "node"])
-    return placed.selectExpr("node", "text", f"offset DIV {_CELL_BYTES} AS block")
+    # There are fewer such crowds than ranges.
+    dealt = sized.join(F.broadcast(crowds.where("sections > 1")), "turn", "left")
+    placed = with_offsets(dealt, "offset", "n_bytes", section=section, order=["turn", "node"])
+    return texts.select("node", "text").join(placed.selectExpr("node", f"offset DIV {_CELL_BYTES} AS block"), "node")
 
 
 def _screen(rows: pa.Table, segments: Segments, census: Recurrence) -> Columns:
@@ -210,6 +216,7 @@ def _screen(rows: pa.Table, segments: Segments, census: Recurrence) -> Columns:
         "first_id": rows["first_id"],
         "n_shingles": sets.sizes,
         "least_shingle": pc.take(sets.hashes.view(np.int64), pa.array(bounds_of(sets.sizes)[:-1], mask=~linkable)),
+        "n_bytes": pc.binary_length(rows["text"]),
         "text": pc.if_else(linkable, rows["text"], None),
     }
 

@@ -9,6 +9,7 @@ from hashlib import sha256
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from casemart.llm import jaccard_join
 from casemart.llm.jaccard_join import _in_cells, drop_near_duplicates, near_duplicate_groups, similar_pairs
@@ -117,12 +118,23 @@ def test_the_job_matches_its_statement(results, sample):
 def test_a_crowd_that_is_dealt_over_sections_still_fills_neighbouring_cells(spark):
     crowded = "if(id % 3 = 0, 7, xxhash64(id)) AS least_shingle"
     texts = spark.range(30_000).selectExpr("id AS node", crowded, "CAST(repeat('x', 40) AS BINARY) AS text")
-    cells = keyed(jaccard_join._in_cells(texts).drop("text"))
+    cells = keyed(_in_cells(texts.withColumn("n_bytes", F.length("text"))).drop("text"))
     assert Counter(cells.values()) == dict.fromkeys(range(300), 100)
     crowd = [cells[node] for node in range(0, 30_000, 3)]
     assert max(crowd) - min(crowd) <= 100 and crowd != sorted(crowd)
 
 
+def test_many_small_crowds_are_all_dealt_out(spark, configure, monkeypatch):
+    def section_sizes(rows, *_, section, order):
+        return rows.groupBy(section).agg(F.min("node").alias("node"), F.count("*").alias("offset"))
+
+    configure({"spark.sql.shuffle.partitions": "200"})
+    monkeypatch.setattr(jaccard_join, "with_offsets", section_sizes)
+    monkeypatch.setattr(jaccard_join, "_CELL_BYTES", 1)
+    texts = spark.range(0, 100_000, 1, 1).selectExpr("id AS node", "id % 200 AS least_shingle", "1 n_bytes", "'' text")
+    assert _in_cells(texts).agg(F.max("block")).first()[0] < 500 / 3
+
+
 def test_a_threshold_of_zero_is_refused(spark):
     with pytest.raises(ValueError, match="threshold"):
         near_duplicate_groups(documents(spark, []), threshold=0)
@@ -135,6 +147,7 @@ def test_cells_are_filled_by_many_tasks_though_least_hashes_are_small(spark, con
         "id AS node",
         "shiftrightunsigned(xxhash64(id DIV 2), 8) AS least_shingle",
         f"CAST(repeat('x', {jaccard_join._CELL_BYTES // 8}) AS BINARY) AS text",
+        "length(text) AS n_bytes",
     )
     placed = _in_cells(texts).selectExpr("node", "block", "spark_partition_id() AS task").collect()
     assert max(Counter(row.task for row in placed).values()) < len(placed) / 3

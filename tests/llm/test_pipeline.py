@@ -9,7 +9,7 @@ import pytest
 import corpus_pipeline
 from casemart.storage.workspace import materialize
 from tests.llm.corpora import documents, sample_rows
-from tests.support import sample_folder
+from tests.support import sample_folder, tuples
 
 COLUMNS = "lang string, source string, n_chars long"
 
@@ -48,3 +48,22 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, computed, rows):
     assert set(mixed) < set(clean) and 1 < max(mixed.values()) <= 3
     before, after = (sum(len(row.text.encode().split()) for row in kept) for _, kept in steps[-2:])
     assert after == pytest.approx(before, abs=11)
+
+
+@pytest.mark.parametrize("stage", [corpus_pipeline.keep_one_of_each_group, corpus_pipeline.mix_to_weights])
+def test_the_order_of_tied_rows_makes_no_difference(spark, workers, stage):
+    rows = [(1, "the same few words", lang, "web", 18) for lang in ("fr", "en", "it")]
+    orders = [documents(spark, ordered, COLUMNS).coalesce(1).drop("n_chars") for ordered in (rows, rows[::-1])]
+    forwards, backwards = workers.map(lambda docs: stage(spark, docs, ""), orders)
+    assert tuples(forwards) == tuples(backwards) and forwards.columns == orders[0].columns
+    assert {row.lang for row in forwards.collect()} == {"en"}
+
+
+def test_an_unlabelled_corpus_is_judged_by_the_samples_or_else_kept(spark, tmp_path):
+    texts = ["one two three", "один два три", "1 2 3"]
+    docs = documents(spark, [(n, text, None, None, None) for n, text in enumerate(texts)], COLUMNS)
+    with pytest.warns(UserWarning, match="no text is labelled"):
+        assert corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path)).count() == 2
+    samples = documents(spark, [(5, "one two three four", "en")], "lang string")
+    samples.write.parquet(str(tmp_path / "language_samples.parquet"))
+    assert [row.doc_id for row in corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path)).collect()] == [0]
