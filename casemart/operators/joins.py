@@ -7,20 +7,12 @@ knowing the number of rows.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A key is hot from one row in this many, so there are never more hot keys than this.
-_MOST_HOT_KEYS = 100
-# Hot keys are spotted on this fraction of the key column, given enough sightings to rule out luck.
-_PROBE_FRACTION = 0.01
-_LEAST_SIGHTINGS = 20
-# A slice of a hot key is at most a quarter of an even partition, so that slices spread evenly.
-_SLICES_PER_PARTITION = 4
 # The hash table of this many rows of a few numbers takes about 32 MB.
 _MOST_BROADCAST_ROWS = 400_000
 
@@ -97,38 +89,12 @@ def _private_copy(key: str, name: str) -> str:
     return f"greatest(`{key}`, `{key}`) AS `{name}`"
 
 
-def hot_keys(rows: DataFrame, key: str) -> dict[Any, int]:
-    """Find the keys that hold at least 1% of the rows, with the slices to cut each into.
-
-    This runs a job over the key column. It is an estimate and steers only how ``salted_join``
-    spreads its work, never what the join returns.
-    """
-    sightings = (
-        rows.select(key)
-        .dropna()
-        .sample(fraction=_PROBE_FRACTION, seed=0)
-        .rollup(key)
-        .count()
-        .orderBy(F.desc("count"))
-        .take(_MOST_HOT_KEYS + 1)
-    )
-    counts = dict(map(tuple, sightings))
-    total = counts.pop(None, 0)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slices = {
-        value: math.ceil(count / total * partitions * _SLICES_PER_PARTITION)
-        for value, count in counts.items()
-        if count >= max(_LEAST_SIGHTINGS, total / _MOST_HOT_KEYS)
-    }
-    return {value: count for value, count in slices.items() if count > 1}
-
-
 def salted_join(
     rows: DataFrame, lookup: DataFrame, key: str, slices: Mapping[Any, int]
 ) -> DataFrame:
     """Inner join that cuts each hot key of ``rows`` into slices before the shuffle.
 
-    ``slices`` comes from ``hot_keys``. Only the lookup rows of those keys are repeated, where an
+    ``slices`` comes from ``salt_slices``. Only the lookup rows of those keys are repeated, where an
     adaptive split would read a whole lookup partition again for every piece. The salt is a hash of
     the row, so a task that is run again sends every row to the same place. Exact copies of a row
     share a salt and are left to the adaptive split.
