@@ -1,13 +1,13 @@
 """Finding the items of a benchmark inside documents, with Spark's own functions only.
 
-A text is read as its shingles: the runs of five words, without case or punctuation. A shingle weighs its
-length, so that one made of short, common words counts for less. An item is compared with every window of
-a document that has the item's number of words:
-
-1. Windows with too few of the benchmark's shingles to reach the threshold are skipped. That loses none.
-2. Each remaining window, and each item, gets a 60-bit SimHash of its weighted shingles (Charikar, 2002).
-3. Fingerprints are cut into six blocks. Two that are within the radius have a block that differs in at
-   most a sixth of the radius, so joining on such variants finds all of them (Norouzi et al., 2012).
+A text is read as its words, without case or punctuation; in scripts without spaces each character is a word. An
+item is compared with every window of a document that has the item's number of words:
+
+1. Windows with too few of the benchmark's runs of five words are skipped. A sieve stops most other runs where
+   they are read, so the corpus is not shuffled however large the benchmark is.
+2. Each remaining window, and each item, gets a SimHash of its shingles. A shingle weighs its length, so that one
+   made of short, common words counts for less.
+3. Hamming blocks pair the fingerprints that are close (see ``simhash``).
 4. The weighted Jaccard similarity of the shingles themselves decides.
 """
 
@@ -16,40 +16,56 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casemart.llm import columns
+from casemart.llm import columns, simhash
 from casemart.operators.joins import broadcast_if_few, splittable_join
+from casemart.operators.sieve import Sieve
 from casemart.storage.workspace import Scratch, materialize
 
-_TOKEN = r"[\p{L}\p{M}\p{N}]+"
-_BLOCKS, _BLOCK_BITS = 6, 10
+_WORD_CHARACTER = r"\p{L}\p{M}\p{N}"
+# Thai and Lao, Myanmar, Khmer, kana, and the blocks of Han characters.
+_UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
+_TOKEN = rf"[a-z[{_WORD_CHARACTER}&&[^{_UNSPACED}]]]+|[{_WORD_CHARACTER}]"
 _DOCUMENT = ["doc_id", "text_hash"]
+# One changed word spoils as many shingles as they are wide. With this many words of an item for each word of
+# its shingles, what is left is still above a similarity of 0.8.
+_WORDS_PER_WIDTH = 13
 # Documents are cut into overlapping sections of at least this many words before they meet their windows.
 _SECTION_WORDS = 128
 # Keeps floating-point error from ruling out a window that is exactly at the threshold.
 _TOLERANCE = 1e-9
 
 
-def find_leaks(
-    docs: DataFrame, benchmark: DataFrame, *, shingle_words: int = 5, threshold: float = 0.8, radius: int = 17
-) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, *, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """One row for each document and item of ``benchmark`` (``item_id``, ``text``) found in it.
 
     The columns are ``doc_id``, ``text_hash``, ``item_id``, and the best window's ``similarity``,
-    ``first_word`` and ``n_words``; of equally good windows, the first. A word-for-word copy is always
-    found. A window right at a similarity of 0.8 is outside the default radius about 3 times in 1,000.
+    ``first_word`` and ``n_words``; of equally good windows, the first. A word-for-word copy is always found,
+    even of a single word, so leave out items that any text might hold.
 
-    Documents and items that are null or shorter than a shingle match nothing. A document shorter than an
-    item is one window, and a long one is searched whole. Null ids are ids like any other. Rows that share
-    an id are told apart by their text, and repeated rows count once. An empty table gives no rows.
+    An item that is shorter than a shingle is one shingle. Other short items get narrower shingles, down to two
+    words, so that from about 25 words on they are found with a word changed. A window must then also hold half
+    of the item's runs of ``shingle_words``, which only a thorough rearrangement would fail to.
+
+    Documents and items that are null or have no word match nothing. A document shorter than an item is one
+    window, and a long one is searched whole. Null ids are ids like any other. Rows that share an id are told
+    apart by their text, and repeated rows count once. An empty table gives no rows.
     """
     with Scratch(docs.sparkSession, "leaks") as scratch:
         items = scratch.materialize(_items(benchmark, shingle_words, threshold), "items")
         starts = scratch.materialize(_window_starts(docs, items, shingle_words, scratch), "starts")
-        windows = _with_fingerprint(_window_words(docs, starts, items, shingle_words), shingle_words)
-        candidates = _within_radius(scratch.materialize(windows.drop("shingles"), "windows"), items, radius)
+        windows = _window_words(docs, starts, items).withColumn("window", F.monotonically_increasing_id())
+        windows = scratch.materialize(windows, "windows")
+        shingles = _shingles(_width(shingle_words))
+        candidates = simhash.close_pairs(
+            simhash.fingerprints(windows.withColumn("shingles", shingles), ["window", "size"]),
+            simhash.fingerprints(items, ["item", "size"]),
+            "size",
+            scratch,
+        )
 
         theirs = items.select("item", "item_id", F.col("shingles").alias("wanted"))
-        pairs = splittable_join(candidates, theirs, "item").withColumn("shingles", _shingles(shingle_words))
+        pairs = splittable_join(splittable_join(candidates, windows, "window"), theirs, "item")
+        pairs = pairs.withColumn("shingles", shingles)
         similarity = _weight(F.array_intersect("shingles", "wanted")) / _weight(F.array_union("shingles", "wanted"))
         ranked = F.struct(similarity.alias("similarity"), F.expr("-start AS early"), F.size("words").alias("n_words"))
         best = pairs.groupBy(*_DOCUMENT, "item_id").agg(F.max(ranked).alias("best"))
@@ -60,7 +76,11 @@ def find_leaks(
 
 
 def contamination(docs: DataFrame, leaks: DataFrame) -> DataFrame:
-    """One row for each row of ``docs``: whether it is ``contaminated``, by how many items, and the closest."""
+    """One row for each row of ``docs``: whether it is ``contaminated``, by how many items, and the closest.
+
+    Equally close items give the least id. A null or empty text is clean, repeated rows share their result, and
+    an empty table gives an empty one.
+    """
     closest = F.min(F.struct((-F.col("similarity")).alias("distance"), "item_id")).alias("closest")
     found = leaks.groupBy(*_DOCUMENT).agg(F.count("*").alias("n_items"), closest)
     rows = docs.select(columns.doc_id(), columns.text_hash())
@@ -74,7 +94,10 @@ def contamination(docs: DataFrame, leaks: DataFrame) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
-    """The rows of ``docs``, unchanged, that hold none of the ``leaks``."""
+    """The rows of ``docs``, unchanged, that hold none of the ``leaks``.
+
+    Null and empty texts stay, as do all copies of a clean row. An empty table gives an empty one.
+    """
     return _restricted(docs, leaks, "left_anti")
 
 
@@ -88,103 +111,77 @@ def _tokens() -> Column:
     return F.regexp_extract_all(F.lower(columns.text()), F.lit(_TOKEN), 0).alias("words")
 
 
-def _word_runs(width: int) -> Column:
-    """Every run of ``width`` of the ``words``, as a struct."""
-    count = F.greatest(F.size("words") - width + 1, F.lit(0))
-    return F.arrays_zip(*(F.slice("words", place + 1, count).alias(f"w{place}") for place in range(width)))
-
+def _width(widest: int) -> Column:
+    """The words in a shingle, for an item or window of ``size`` words."""
+    narrowed = f"least(greatest(size DIV {_WORDS_PER_WIDTH}, 2), {widest})"
+    return F.expr(f"int(if(size < {widest}, size, {narrowed}))")
 
-def _spelled(run: Column, width: int) -> Column:
-    return F.concat_ws(" ", *(run[f"w{place}"] for place in range(width)))
 
-
-def _shingles(width: int) -> Column:
-    return F.array_distinct(F.transform(_word_runs(width), lambda run: _spelled(run, width)))
+def _shingles(width: Column) -> Column:
+    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - width + 1, F.lit(1)))
+    return F.array_distinct(F.transform(starts, lambda start: F.array_join(F.slice("words", start, width), " ")))
 
 
 def _weight(shingles: Column) -> Column:
     return F.length(F.array_join(shingles, ""))
 
 
-def _with_fingerprint(rows: DataFrame, width: int) -> DataFrame:
-    """Add the ``shingles`` of the ``words``, and a ``fingerprint`` whose bits they vote on by weight."""
-    bits = _BLOCKS * _BLOCK_BITS
-    fingerprint = f"""aggregate(
-        transform(shingles, shingle -> struct(xxhash64(shingle) AS hash, length(shingle) AS weight)),
-        array_repeat(0L, {bits}),
-        (votes, s) -> transform(votes, (vote, bit) -> vote + if(getbit(s.hash, bit) = 1, s.weight, -s.weight)),
-        votes -> aggregate(votes, 0L, (so_far, vote) -> 2 * so_far + if(vote > 0, 1, 0)))"""
-    return rows.withColumn("shingles", _shingles(width)).withColumn("fingerprint", F.expr(fingerprint))
-
-
-def _items(benchmark: DataFrame, width: int, threshold: float) -> DataFrame:
-    """Each item with its ``span`` in shingles, and the fewest of them that a window ``needs`` to match it."""
-    items = benchmark.select("item_id", _tokens()).distinct().withColumn("span", F.size("words") - width + 1)
-    items = _with_fingerprint(items.where("span > 0"), width)
+def _items(benchmark: DataFrame, widest: int, threshold: float) -> DataFrame:
+    """Each item's ``size`` in words, its ``shingles``, its ``runs``, and how many of those a window ``needs``."""
+    items = benchmark.select("item_id", _tokens()).distinct().withColumn("size", F.size("words")).where("size > 0")
+    items = items.withColumns({"shingles": _shingles(_width(widest)), "runs": _shingles(F.lit(widest))})
+    # Where the runs are the shingles, their share is a bound on the similarity, and no match is lost.
+    share = F.when(_width(widest) == widest, threshold).otherwise(min(threshold, 0.5))
     needs = """aggregate(
-        sort_array(transform(shingles, shingle -> length(shingle)), false),
+        sort_array(transform(runs, run -> length(run)), false),
         struct(0 AS taken, least_weight AS missing),
         (so_far, weight) -> struct(
             so_far.taken + if(so_far.missing > 0, 1, 0) AS taken, so_far.missing - weight AS missing),
         so_far -> greatest(so_far.taken, 1))"""
-    items = items.withColumn("least_weight", _weight(F.col("shingles")) * (threshold - _TOLERANCE))
-    return items.selectExpr(
-        "monotonically_increasing_id() AS item", "item_id", "span", "shingles", "fingerprint", f"{needs} AS needs"
+    return items.withColumn("least_weight", _weight(F.col("runs")) * (share - _TOLERANCE)).selectExpr(
+        "monotonically_increasing_id() AS item", "item_id", "size", "shingles", "runs", f"{needs} AS needs"
     )
 
 
-def _window_starts(docs: DataFrame, items: DataFrame, width: int, scratch: Scratch) -> DataFrame:
-    """The ``start`` and ``span`` of every window that has enough shingles from items of that span."""
-    known = items.select(F.explode("shingles").alias("shingle"), "span", "needs")
-    known = known.groupBy(F.xxhash64("shingle").alias("hash"), "span").agg(F.min("needs").alias("needs"))
-    known = broadcast_if_few(scratch.materialize(known, "shingles"))
-    shingles = (
+def _hashed_runs(docs: DataFrame, widths: list[int]) -> DataFrame:
+    """The ``place`` and ``hash`` of every run of words of these widths. Runs are cut short by a text's end."""
+    shifted = (F.slice("words", n + 1, F.size("words")).alias(f"w{n}") for n in range(max(widths)))
+    hashes = [F.xxhash64(F.concat_ws(" ", *(f"run.w{n}" for n in range(width)))) for width in widths]
+    return (
         docs.select(columns.doc_id(), columns.text_hash(), _tokens())
-        .select(*_DOCUMENT, F.posexplode(_word_runs(width)).alias("place", "run"))
-        .select(*_DOCUMENT, "place", F.xxhash64(_spelled(F.col("run"), width)).alias("hash"))
+        .select(*_DOCUMENT, F.posexplode(F.arrays_zip(*shifted)).alias("place", "run"))
+        .select(*_DOCUMENT, "place", (F.explode(F.array(*hashes)) if hashes[1:] else hashes[0]).alias("hash"))
     )
-    hits = splittable_join(shingles, known, "hash").groupBy(*_DOCUMENT, "span")
+
+
+def _window_starts(docs: DataFrame, items: DataFrame, widest: int, scratch: Scratch) -> DataFrame:
+    """The ``start`` and ``size`` of every window that has enough runs from items of that size."""
+    known = items.select(F.explode("runs").alias("run"), "size", "needs")
+    known = known.groupBy(F.xxhash64("run").alias("hash"), "size").agg(F.min("needs").alias("needs"))
+    known = scratch.materialize(known, "runs")
+    by_width = dict(known.groupBy(F.least("size", F.lit(widest))).count().collect())
+    sieve = Sieve.of(known.select("hash"), sum(by_width.values()))
+    runs = sieve.sift(_hashed_runs(docs, sorted(by_width) or [widest]), "hash")
+    hits = splittable_join(runs, broadcast_if_few(known), "hash").groupBy(*_DOCUMENT, "size")
     hits = hits.agg(F.sort_array(F.collect_set("place")).alias("places"), F.min("needs").alias("needs"))
+    hits = hits.where("size(places) >= needs").withColumn("span", F.expr(f"greatest(size - {widest - 1}, 1)"))
     # The windows whose first hit is at some place start after the hit before, and reach enough later ones.
     ranges = """inline(transform(places, (place, i) -> struct(
         greatest(coalesce(get(places, i - 1) + 1, 0), coalesce(get(places, i + needs - 1) - span, place) + 1) AS low,
         place AS high)))"""
-    possible = hits.where("size(places) >= needs").selectExpr(*_DOCUMENT, "span", ranges).where("low <= high")
-    return possible.selectExpr(*_DOCUMENT, "span", "explode(sequence(low, high)) AS start")
+    possible = hits.selectExpr(*_DOCUMENT, "size", ranges).where("low <= high")
+    return possible.selectExpr(*_DOCUMENT, "size", "explode(sequence(low, high)) AS start")
 
 
-def _window_words(docs: DataFrame, starts: DataFrame, items: DataFrame, width: int) -> DataFrame:
+def _window_words(docs: DataFrame, starts: DataFrame, items: DataFrame) -> DataFrame:
     """Fetch the ``words`` of the windows that lie inside their documents."""
-    step = max(_SECTION_WORDS, (items.agg(F.max("span")).first()[0] or 0) + width)
+    step = max(_SECTION_WORDS, items.agg(F.max("size")).first()[0] or 0)
     sections = f"""inline(transform(sequence(0, CAST(size(words) DIV {step} AS INT)),
         section -> struct(section AS section, slice(words, section * {step} + 1, {2 * step}) AS nearby)))"""
     texts = _restricted(docs.select(columns.doc_id(), columns.text()), starts, "left_semi").distinct()
     cut = texts.select("doc_id", columns.text_hash(), _tokens()).selectExpr(*_DOCUMENT, sections)
     wanted = starts.withColumn("section", F.expr(f"CAST(start DIV {step} AS INT)"))
     windows = splittable_join(wanted, cut, [*_DOCUMENT, "section"], nulls_match=True).selectExpr(
-        *_DOCUMENT, "span", "start", f"slice(nearby, start % {step} + 1, span + {width - 1}) AS words"
-    )
-    return windows.where(f"start = 0 OR size(words) = span + {width - 1}")
-
-
-def _within_radius(windows: DataFrame, items: DataFrame, radius: int) -> DataFrame:
-    """Pair each window with every ``item`` of its span whose fingerprint differs in at most ``radius`` bits."""
-
-    def blocks_of(fingerprint: Column) -> Column:
-        shifted = (F.shiftright(fingerprint, block * _BLOCK_BITS) for block in range(_BLOCKS))
-        return F.array(*(value.bitwiseAND((1 << _BLOCK_BITS) - 1) for value in shifted))
-
-    slack = radius // _BLOCKS
-    flips = [mask for mask in range(1 << _BLOCK_BITS) if mask.bit_count() <= slack]
-    each_block = F.posexplode(blocks_of(F.col("fingerprint"))).alias("block", "value")
-    index = (
-        items.select("item", "span", F.col("fingerprint").alias("theirs"), each_block)
-        .withColumn("flip", F.explode(F.lit(flips)))
-        .selectExpr("item", "span", "theirs", "block", "value ^ flip AS value")
+        *_DOCUMENT, "size", "start", f"slice(nearby, start % {step} + 1, size) AS words"
     )
-    met = splittable_join(windows.select("*", each_block), index, ["span", "block", "value"])
-    difference = F.col("fingerprint").bitwiseXOR(F.col("theirs"))
-    # A pair may meet on several blocks. Keeping it only on the first spares a shuffle to drop repeats.
-    first_block = F.array_position(F.transform(blocks_of(difference), lambda b: F.bit_count(b) <= slack), True) - 1
-    close = met.where((F.bit_count(difference) <= radius) & (F.col("block") == first_block))
-    return close.select(*_DOCUMENT, "start", "words", "item")
+    return windows.where("start = 0 OR size(words) = size")

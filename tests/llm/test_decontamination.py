@@ -5,28 +5,30 @@ from __future__ import annotations
 import random
 from collections import Counter
 
-import pytest
 import regex
 
-from casemart.llm.decontamination import _within_radius, contamination, drop_contaminated, find_leaks
+from casemart.llm import decontamination, simhash
+from casemart.llm.decontamination import contamination, drop_contaminated, find_leaks
+from casemart.storage.workspace import Scratch
 from tests.llm.corpora import documents, odd_rows, sample_rows, with_clashing_columns
-from tests.support import frame, tuples
+from tests.support import frame, shuffled_rows, tuples
 
 
 def tokens(text):
     return regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower())
 
 
-def shingles(words):
-    return {" ".join(words[start : start + 5]) for start in range(len(words) - 4)}
+def shingles(words, item=range(100)):
+    width = len(item) if len(item) < 5 else min(max(len(item) // 13, 2), 5)
+    return {" ".join(words[start : start + width]) for start in range(len(words) - width + 1)}
 
 
 def best_window(words, item):
     """The similarity, start and length of the first of the windows that are most like the item."""
-    wanted, scored = shingles(item), []
+    wanted, scored = shingles(item, item), []
     for start in range(max(len(words) - len(item), 0) + 1):
         window = words[start : start + len(item)]
-        held = shingles(window)
+        held = shingles(window, item)
         scored.append((sum(map(len, held & wanted)) / sum(map(len, held | wanted)), -start, len(window)))
     similarity, start, length = max(scored)
     return similarity, -start, length
@@ -67,7 +69,8 @@ def test_leaks_agree_with_brute_force(spark):
         for words in [tokens(text)]
         for held in [shingles(words)]
         for item_id, item in items
-        if held & shingles(tokens(item)) and (window := best_window(words, tokens(item)))[0] >= 0.8
+        if held & shingles(tokens(item)) or 0 < len(tokens(item)) < 5
+        if (window := best_window(words, tokens(item)))[0] >= 0.8
     }
     assert sum(window[0] < 0.9 for window in expected.values()) >= 5
 
@@ -86,26 +89,72 @@ def test_an_empty_benchmark_contaminates_nothing(spark):
     assert find_leaks(documents(spark, planted()[0]), benchmark_of(spark, [])).isEmpty()
 
 
-@pytest.mark.parametrize("radius", [0, 11, 17])
-def test_the_blocks_find_every_fingerprint_within_the_radius_once(spark, radius):
-    chance = random.Random(radius)
-    items = [chance.getrandbits(60) for _ in range(20)]
-    evenly = sum(1 << 10 * (flip % 6) + flip // 6 for flip in range(radius))
-    masks = [evenly, *(sum(1 << bit for bit in chance.sample(range(60), count)) for count in range(25))]
-    windows = [item ^ mask for item in items for mask in masks]
-    pairs = _within_radius(
-        frame(spark, "start int, fingerprint long", enumerate(windows)).selectExpr(
-            "*", "1 AS span", "0 AS doc_id", "0 AS text_hash", "0 AS words"
-        ),
-        frame(spark, "item int, fingerprint long", enumerate(items)).selectExpr("*", "1 AS span"),
-        radius,
-    )
-    assert tuples(pairs.select("start", "item")) == Counter(
-        (start, number)
-        for start, window in enumerate(windows)
-        for number, item in enumerate(items)
-        if (window ^ item).bit_count() <= radius
-    )
+def test_an_empty_corpus_gives_empty_results(spark):
+    docs = documents(spark, [])
+    leaks = find_leaks(docs, benchmark_of(spark, [(1, "one two")]))
+    assert contamination(docs, leaks).isEmpty() and drop_contaminated(docs, leaks).isEmpty()
+
+
+def test_short_unspaced_and_edited_items_are_found(spark):
+    chance = random.Random(2)
+
+    def prose(count):
+        return ["".join(chance.choices("abcdefgh", k=chance.randrange(3, 9))) for _ in range(count)]
+
+    short = ["Guernica", "Painted Guernica", "Who painted Guernica?", "So who painted Guernica", "水的沸点是多少摄氏度？"]
+    rows = [(0, "I ask: so, who painted GUERNICA"), (1, "请问水的沸点是多少摄氏度呢"), (2, "Who painted it? 水的冰点是零度")]
+    items, recalled = list(enumerate(short)), set()
+    for number in range(10, 610):
+        item = prose(30 if number < 50 else chance.randrange(16, 120))
+        edited = list(item)
+        for place in [15] if number < 50 else chance.sample(range(len(item) - 3), chance.randint(1, 3)):
+            edited[place : place + 1] = prose(1 if number < 50 else chance.randrange(3))
+        text = [*prose(5), *edited, *prose(5)]
+        items.append((number, " ".join(item)))
+        rows.append((number, " ".join(text)))
+        recalled |= {(number, number)} if best_window(text, item)[0] >= 0.8 else set()
+
+    found = set(tuples(find_leaks(documents(spark, rows), benchmark_of(spark, items)).select("doc_id", "item_id")))
+    assert found - recalled == {(0, 0), (0, 1), (0, 2), (0, 3), (1, 4)}
+    assert found >= {(number, number) for number in range(10, 50)}
+    assert len(found & recalled) >= 0.99 * len(recalled) > 250
+
+
+def test_a_benchmark_too_large_to_broadcast_does_not_shuffle_the_corpus(spark, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    monkeypatch.setattr(decontamination, "broadcast_if_few", lambda rows: rows)
+    words = "array_join(transform(sequence(1, 40), n -> hex(hash(id, n))), ' ') AS text"
+    benchmark = spark.range(2000).selectExpr("id AS item_id", words)
+    docs = spark.range(1990, 12_000).selectExpr("id AS doc_id", words)
+    with Scratch(spark, "leaks") as scratch:
+        starts = decontamination._window_starts(docs, decontamination._items(benchmark, 5, 0.8), 5, scratch)
+        assert {row.doc_id for row in starts.collect()} == set(range(1990, 2000))
+    assert max(shuffled_rows(starts, "doc_id")) < 0.01 * 40 * 10_000
+
+
+def test_the_blocks_find_every_fingerprint_within_the_radius_once(spark):
+    chance = random.Random(1)
+    items = [chance.getrandbits(128) for _ in range(40)]
+    masks = [sum(1 << bit for bit in chance.sample(range(128), count)) for count in range(40)]
+    for _ in range(200):
+        evenly = zip(range(0, 128, 32), chance.sample([5, 6, 6, 6], 4))
+        masks.append(sum(1 << first + bit for first, count in evenly for bit in chance.sample(range(32), count)))
+    windows = [chance.choice(items) ^ mask for mask in masks]
+
+    def fingerprinted(name, values):
+        rows = [(n, 1, [value >> shift & 0xFFFFFFFF for shift in range(0, 128, 32)]) for n, value in enumerate(values)]
+        return frame(spark, f"{name} int, size int, fingerprint array<long>", rows)
+
+    with Scratch(spark, "pairs") as scratch:
+        sides = fingerprinted("window", windows), fingerprinted("item", items)
+        pairs = tuples(simhash.close_pairs(*sides, "size", scratch))
+    distances = {(w, i): (a ^ b).bit_count() for w, a in enumerate(windows) for i, b in enumerate(items)}
+    assert {pair for pair, distance in distances.items() if distance <= simhash.RADIUS} <= pairs.keys()
+    assert set(pairs.values()) == {1} and max(distances[pair] for pair in pairs) < 40
+
+
+def test_unrelated_fingerprints_rarely_meet():
+    assert 4 * sum(0.5 ** mask.bit_count() for mask in simhash._MASKS) < 0.004
 
 
 def test_the_job_flags_the_documents_that_quote_an_item(results, sample):
