@@ -2,6 +2,9 @@
 
 Distinct counts of fine cells do not add up to those of coarser ones, but their bitmaps do. Once each cell has
 its members as bitmaps, any subtotal is counted from those alone.
+
+A bitmap here is one 64-bit integer, which Spark merges in a hash aggregate. Those of ``bitmap_construct_agg`` take
+4 kB however few members they hold, and have to be sorted to be merged.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ from pyspark.sql import functions as F
 def member_bitmaps(rows: DataFrame, keys: Sequence[str], member: Sequence[str], sums: Sequence[str] = ()) -> DataFrame:
     """Each cell of ``keys`` as rows of a ``bucket`` number and a ``bitmap`` of members, with their ``sums``.
 
-    The ``member`` columns may have any type, and null is a value. A bitmap stands for 32,768 consecutive
+    The ``member`` columns may have any type, and null is a value. A bitmap stands for 64 consecutive
     numbers, so members are numbered afresh without gaps, and those of the same cells next to each other. That
     keeps the bitmaps full however sparse the ids are. Only the bitmaps of one evaluation share a numbering, so
     store the result to use it twice.
@@ -24,11 +27,11 @@ def member_bitmaps(rows: DataFrame, keys: Sequence[str], member: Sequence[str],
     totals = [F.sum(name).alias(name) for name in sums]
     units = rows.groupBy(*dict.fromkeys([*keys, *member])).agg(F.struct(*keys, *totals).alias("cell"))
     members = units.groupBy(*member).agg(F.sort_array(F.collect_list("cell")).alias("cells"))
-    numbered = members.sortWithinPartitions("cells", *member).withColumn("number", F.monotonically_increasing_id() + 1)
+    numbered = members.sortWithinPartitions("cells", *member).withColumn("number", F.monotonically_increasing_id())
     return (
         numbered.select("number", F.inline("cells"))
-        .groupBy(*keys, F.bitmap_bucket_number("number").alias("bucket"))
-        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("number")).alias("bitmap"), *totals)
+        .groupBy(*keys, F.expr("number DIV 64").alias("bucket"))
+        .agg(F.expr("bit_or(shiftleft(1L, int(number % 64)))").alias("bitmap"), *totals)
     )
 
 
@@ -44,7 +47,7 @@ def count_members(
     level = F.shiftright(F.grouping_id(), len(fixed)).cast("int").alias("level")
     return (
         bitmaps.groupingSets(subsets, *keys, *fixed)
-        .agg(level, F.bitmap_count(F.bitmap_or_agg("bitmap")).alias("members"), *totals)
+        .agg(level, F.bit_count(F.bit_or("bitmap")).alias("members"), *totals)
         .groupBy("level", *keys, *always)
         .agg(F.sum("members").alias("members"), *totals)
     )

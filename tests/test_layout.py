@@ -175,12 +175,12 @@ def test_a_sieve_passes_all_its_keys_and_few_others(spark):
     assert passed[True] == 40_000 and passed[False] < 3600
 
 
-def test_bitmaps_stay_few_for_sparse_members_and_merge_exactly(spark):
+def test_bitmaps_stay_full_for_sparse_members_and_merge_exactly(spark):
     rows = spark.range(300_000).selectExpr("id % 2 AS a", "id < 1000 AS b", f"nullif(id DIV 3, 0) * {SPARSE} AS member")
     bitmaps = materialize(member_bitmaps(rows, ["a", "b"], ["member"]), "bitmaps")
     expected = rows.cube("a", "b").agg(F.grouping_id().alias("level"), F.count_distinct(F.struct("member")).alias("n"))
     assert tuples(count_members(bitmaps, ["a", "b"])) == tuples(expected.select("level", "a", "b", "n"))
-    assert bitmaps.count() <= 40
+    assert bitmaps.agg(F.avg(F.bit_count("bitmap"))).first()[0] > 60
 
 
 def test_subtotals_repeat_bitmaps_and_no_ids(spark, sources):
