@@ -10,6 +10,7 @@ the square of the corpus. So all documents are streamed through a router instead
    stretches of a few homes. A search of one shard therefore sees every occurrence of its windows.
 4. Stretches under a crowded anchor, such as a licence line, would swamp their home. They are routed again
    with each window as its own anchor, which strips their differing surroundings so that they merge.
+   They are also cut short, so that rulers and other loops of any length fall into the same few pieces.
 """
 
 from __future__ import annotations
@@ -166,6 +167,9 @@ class _Router:
         if not sparse:
             fingerprints = anchored.fingerprints[recurring]
             begins |= crowded & (fingerprints % _CROWDED_STRETCH == 0) & changes(fingerprints)
+            # A loop has only a few different windows, so it may never come to such a place.
+            firsts, lasts = runs(begins)
+            begins |= crowded & (expand(0, lasts + 1 - firsts) % (2 * _CROWDED_STRETCH) == 0)
         firsts, lasts = runs(begins)
         origins = rows.select([key, "first_id", "last_id"]).take(texts[firsts])
         return {

@@ -14,7 +14,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from casemart.llm import phrase_dedup, suffix_dedup
+from casemart.llm import phrase_dedup, repeats, suffix_dedup
 from casemart.llm.phrase_dedup import remove_repeated_passages
 from casemart.llm.statements import REPEATED_PASSAGES_SQL
 from casemart.llm.suffix_dedup import common_prefixes, remove_repeated_bytes, suffix_array
@@ -84,6 +84,22 @@ def test_removal_agrees_with_brute_force(spark, computed, case, by_word):
     assert result == Counter(brute_force(rows(), length, by_word))
 
 
+@pytest.mark.parametrize("unit, by_word", [("=", False), ("la ", True)])
+def test_loops_of_many_lengths_do_not_swamp_a_shard(spark, monkeypatch, unit, by_word):
+    sizes, map_groups = [], repeats.map_groups
+
+    def measured(shards, *rest):
+        sizes.extend(keyed(shards.selectExpr("shard", "length(text) AS n").groupBy("shard").sum("n")).values())
+        return map_groups(shards, *rest)
+
+    monkeypatch.setattr(repeats, "map_groups", measured)
+    rows = [(n, f"title{n} {unit * (100 + n * 7 % 1200)} end{n}") for n in range(1200)]
+    found = (remove_repeated_passages if by_word else remove_repeated_bytes)(documents(spark, rows)).collect()
+    result = Counter((*row[:3], tuple(map(tuple, row.removed)), row[4]) for row in found)
+    assert result == Counter(brute_force(rows, 50, by_word))
+    assert max(sizes) < 100_000 < sum(len(text) for _, text in rows) / 8
+
+
 def test_the_passage_job_matches_its_statement(results, sample):
     assert_same_rows(results["repeated_passages"], sql_answer(sample, REPEATED_PASSAGES_SQL))
 
