@@ -151,9 +151,14 @@ class SourceStar(Star):
         actions = records.action_records(self.extracts, {*columns, "action_date", "action_time"})
         if span:
             actions = actions.where(F.col("action_date").cast("date").between(*span))
+        parties = self._folded_parties(columns)
+        slicers = _tests_on(parties.columns, where)
+        if slicers:
+            # A contact names only its case, so tests on clients reach it through the cases that they are linked to.
+            parties = parties.where(all_hold(slicers))
+            actions = Sieve.of(parties.select(ENQUIRY), self._case_count).sift(actions, ENQUIRY)
         folded = self._fold(actions, among({ENQUIRY, *columns}, actions.columns), grain)
-        facts = flatten.folded_interactions(folded, self._folded_parties(columns))
-        facts = facts.select(*columns, *TOTALS)
+        facts = flatten.folded_interactions(folded, parties).select(*columns, *TOTALS)
 
         entered = [name for name, kind in folded.dtypes if kind == "string"]
         if entered and not among(columns, (CLIENT, ENQUIRY)):
@@ -259,6 +264,11 @@ class SourceStar(Star):
             for_each(self.spark, table, ["dim_client", "dim_enquiry"])
         return table
 
+    @cached_property
+    def _case_count(self) -> int:
+        """The most cases that a slicer can select. Counting those that it does would mean cleaning them again."""
+        return self.extracts.live_rows("cases").count()
+
     @cached_property
     def _link_counts(self) -> DataFrame:
         return flatten.link_counts(self.extracts)
@@ -335,7 +345,7 @@ class StoredStar(Star):
         of_client, of_enquiry = among(elsewhere, DIM_CLIENT), among(elsewhere, DIM_ENQUIRY)
         needed = {*columns, *([CLIENT] if of_client else []), *([ENQUIRY] if of_enquiry else [])}
         sieves = {
-            key: self._sieve(table, key, [test for test in where if set(test.columns) <= set(own)])
+            key: self._sieve(table, key, _tests_on(own, where))
             for table, key, own in (("dim_client", CLIENT, of_client), ("dim_enquiry", ENQUIRY, of_enquiry))
         }
 
@@ -407,6 +417,11 @@ class StoredStar(Star):
         return nullcontext(self)
 
 
+def _tests_on(columns: Collection[str], tests: Sequence[Condition]) -> list[Condition]:
+    """The tests that read no other columns than these."""
+    return [test for test in tests if set(test.columns) <= set(columns)]
+
+
 def open_star(spark: SparkSession, folder: str, options: Options = DEFAULTS) -> Star:
     """The model published in ``folder`` or, if there is none, the star of the extracts in it.
 

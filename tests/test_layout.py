@@ -169,6 +169,44 @@ def test_facts_without_a_client_pass_a_slicer_that_null_passes(wide_star):
     assert evaluate(wide_star, ["total_actions"], where=[none_of("region", "S")]).first()[0] == 600
 
 
+@pytest.fixture(scope="module")
+def wide_extracts(spark, tmp_path_factory):
+    """20,000 contacts that do not fold. One case in a hundred is on debt, and one client in a hundred is Ann's.
+
+    Case 1 also has one of Ann's clients, and the link of case 100 is deleted.
+    """
+    ids = range(1, 2001)
+    links = [{"link_case_id": n, "link_client_id": n} for n in ids] + [{"link_case_id": 1, "link_client_id": 200}]
+    links[99]["link_deleted_at"] = "2024-01-01"
+    folder = write_extracts(
+        tmp_path_factory.mktemp("wide"),
+        cases=[{"case_id": n, "case_type": "Debt" if n % 100 == 1 else "Housing"} for n in ids],
+        crm_clients=[{"client_id": n, "created_by": "Bo" if n % 100 else " ann "} for n in ids],
+        case_client_link=links,
+        contacts=[{"action_case_id": n, "action_date": f"{year}-05-01"} for n in ids for year in range(2010, 2020)],
+    )
+    return open_star(spark, folder)
+
+
+@pytest.mark.parametrize(
+    "slicers, yearly",
+    [
+        ([one_of("enquiry_type", "Debt")], 21),
+        ([one_of("client_added_by", "Ann")], 20),
+        ([none_of("enquiry_type", "Housing"), none_of("client_added_by", "Bo")], 1),
+    ],
+)
+def test_a_narrow_slicer_shuffles_only_its_share_of_the_contacts(wide_extracts, configure, slicers, yearly):
+    configure({**NO_BROADCAST, "spark.sql.adaptive.enabled": "false"})
+    report = evaluate(wide_extracts, ["total_actions"], ["fy"], slicers)
+    assert keyed(report) == dict.fromkeys(range(2010, 2020), yearly)
+    assert max(shuffled_rows(report, "action_date")) < 400
+
+
+def test_a_slicer_that_selects_no_case_gives_no_rows(wide_extracts):
+    assert evaluate(wide_extracts, ["total_actions"], ["fy"], [one_of("enquiry_type", "Tax")]).isEmpty()
+
+
 def test_a_sieve_passes_all_its_keys_and_few_others(spark):
     sieve = Sieve.of(spark.range(0, 400_000, 10), 40_000)
     passed = keyed(sieve.sift(spark.range(400_000), "id").groupBy(F.col("id") % 10 == 0).count())
