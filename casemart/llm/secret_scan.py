@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,6 +28,9 @@ class Detector:
 
     A match is strong if its ``group`` has ``strong_from`` characters or more, and else a weak candidate.
     Without ``strong_from`` every match is weak. A linked weak match is reported as ``linked_<role>``.
+
+    ``cues`` are literal strings of which every text with a match holds at least one. Looking for them is far
+    cheaper than trying the pattern at every position. Without any, the pattern is tried on all texts.
     """
 
     kind: str
@@ -33,26 +38,31 @@ class Detector:
     pattern: str
     strong_from: int | None = None
     group: int = 0
+    cues: tuple[str, ...] = ()
 
 
 _GIVEN = r"""["']?\x20*[:=]\x20*["']?"""
+_ASSIGNED = rf"(?i)(password|passwd|secret|token|api_?key){_GIVEN}([A-Za-z0-9+/_.=-]+)"
+_ACCOUNT = rf"(?i)(user(_?name)?|login|client_?id|account){_GIVEN}[A-Za-z0-9@_.-]+"
+_SERVER = rf"(?i)(host(name)?|server|endpoint){_GIVEN}[A-Za-z0-9_.-]++(?!://)(:\d+)?"
 # The two parts before the host in an address such as scheme://user:password@host.
 _USER, _PASSWORD = r"[^\s:/@]{1,64}", r"[^\s/@]{1,256}"
+_SIGNS, _SCHEME = (":", "="), ("://",)
 DETECTORS = (
-    Detector("assign", SECRET, rf"(?i)(password|passwd|secret|token|api_?key){_GIVEN}([A-Za-z0-9+/_.=-]+)", 8, 2),
-    Detector("access", IDENTIFIER, r"AKIA[A-Z0-9]{12,}", 16),
+    Detector("assign", SECRET, _ASSIGNED, 8, 2, cues=_SIGNS),
+    Detector("access", IDENTIFIER, r"AKIA[A-Z0-9]{12,}", 16, cues=("AKIA",)),
     Detector("hex", SECRET, r"[0-9a-f]{32,}", 32),
     Detector("key", SECRET, r"(?<![A-Za-z0-9+/])(?![0-9a-f]{40})[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])"),
-    Detector("account", IDENTIFIER, rf"(?i)(user(_?name)?|login|client_?id|account){_GIVEN}[A-Za-z0-9@_.-]+"),
-    Detector("address", ENDPOINT, rf"""[a-z][a-z0-9+]{{1,15}}+://(?!{_USER}:{_PASSWORD}@)[^\s"'<>]+"""),
-    Detector("server", ENDPOINT, rf"(?i)(host(name)?|server|endpoint){_GIVEN}[A-Za-z0-9_.-]++(?!://)(:\d+)?"),
-    Detector("url_user", IDENTIFIER, rf"(?<=://){_USER}(?=:{_PASSWORD}@)"),
-    Detector("url_password", SECRET, rf"(?<=:)(?<=://{_USER}:){_PASSWORD}(?=@)"),
-    Detector("url_host", ENDPOINT, rf"""(?<=@)(?<=://{_USER}:{_PASSWORD}@)[^\s"'<>]+"""),
+    Detector("account", IDENTIFIER, _ACCOUNT, cues=_SIGNS),
+    Detector("address", ENDPOINT, rf"""[a-z][a-z0-9+]{{1,15}}+://(?!{_USER}:{_PASSWORD}@)[^\s"'<>]+""", cues=_SCHEME),
+    Detector("server", ENDPOINT, _SERVER, cues=_SIGNS),
+    Detector("url_user", IDENTIFIER, rf"(?<=://){_USER}(?=:{_PASSWORD}@)", cues=_SCHEME),
+    Detector("url_password", SECRET, rf"(?<=:)(?<=://{_USER}:){_PASSWORD}(?=@)", cues=_SCHEME),
+    Detector("url_host", ENDPOINT, rf"""(?<=@)(?<=://{_USER}:{_PASSWORD}@)[^\s"'<>]+""", cues=_SCHEME),
 )
 
 # A scope ends at a blank line, or at a section header of a settings file.
-_SCOPE_END = Detector("scope", None, r"\n[\x20\t\r]*+(\n|\[[\w .-]{1,64}\])")
+_SCOPE_END = Detector("scope", None, r"\n[\x20\t\r]*+(\n|\[[\w .-]{1,64}\])", cues=("\n",))
 
 
 def scan_secrets(docs: DataFrame, detectors: Sequence[Detector] = DETECTORS, reach: int = 256) -> DataFrame:
@@ -100,7 +110,8 @@ def _matches(text: Column, detector: Detector) -> Column:
         lengths = F.length(piece["gap"]).alias("gap"), F.length(piece["match"]).alias("length")
         return F.struct(*lengths, strong.alias("strong"))
 
-    return F.when(text.rlike(detector.pattern), F.transform(pieces, measured))
+    cued = reduce(or_, map(text.contains, detector.cues), F.lit(not detector.cues))
+    return F.when(cued & text.rlike(detector.pattern), F.transform(pieces, measured))
 
 
 def _located(scanned: DataFrame, detectors: Sequence[Detector]) -> DataFrame:

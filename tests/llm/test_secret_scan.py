@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
+from dataclasses import replace
 from hashlib import sha256
 
 import pytest
@@ -77,6 +78,14 @@ def test_weak_parts_are_reported_only_beside_a_complement(spark):
     }
 
 
+def test_cues_hide_no_match(spark):
+    texts = [ACCESS, HEX, KEY, "TOKEN = a", "login:b", "Host=c", "s3://d", "ftp://e:f@g", *LINKED]
+    docs, all_strong = documents(spark, enumerate(texts)), [replace(each, strong_from=1) for each in DETECTORS]
+    found = keyed(scan_secrets(docs, all_strong))
+    assert found == keyed(scan_secrets(docs, [replace(each, cues=()) for each in all_strong]))
+    assert {finding.kind for own in found.values() for finding in own} == {each.kind for each in DETECTORS}
+
+
 def linked_by_every_pair(text):
     breaks = [match.start() for match in re.finditer(r"\n[ \t\r]*\n", text)]
     parts = [
