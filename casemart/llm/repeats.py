@@ -11,6 +11,8 @@ the square of the corpus. So all documents are streamed through a router instead
 4. Stretches under a crowded anchor, such as a licence line, would swamp their home. They are routed again
    with each window as its own anchor, which strips their differing surroundings so that they merge.
    They are also cut short, so that rulers and other loops of any length fall into the same few pieces.
+5. A few windows in ever new orders, as in the borders of tables, still make one home large. It is dealt into
+   slices, and each slice also gets the few stretches in which those windows come first.
 """
 
 from __future__ import annotations
@@ -30,15 +32,17 @@ from pyspark.sql import functions as F
 from casemart.llm import columns
 from casemart.llm.arrays import changes, expand, runs
 from casemart.llm.blocks import BLOCK_BYTES, NOWHERE, Recurrence, block_of, pack, unpack, with_census
-from casemart.llm.tasks import Columns, map_cogroups, map_groups, shuffle_partitions
+from casemart.llm.tasks import Columns, map_cogroups, map_groups, map_pieces, shuffle_partitions
 from casemart.llm.units import Units, list_column, window_starts
-from casemart.operators.joins import splittable_join
+from casemart.operators.joins import broadcast_if_few, splittable_join
 from casemart.storage.workspace import Scratch, materialize
 
 LAST_ID = np.iinfo(np.int64).max
 
 _CROWDED = -2
 _SHARD_BYTES = 512 << 10
+# A home is sliced once it has this many bytes and this many stretches. A few huge ones would only be copied.
+_SLICE_BYTES, _SLICE_STRETCHES = _SHARD_BYTES // 2, 128
 _LONGEST_STRETCH = 1 << 16
 # Crowded windows are cut, at places that their content picks, into stretches of about this many.
 _CROWDED_STRETCH = 64
@@ -109,8 +113,14 @@ class _Router:
 
         housed = F.col("home") != _CROWDED
         total = stretches.where(housed).agg(F.sum("n_bytes")).first()[0] or 0
-        shard_count = max(shuffle_partitions(blocks.sparkSession), math.ceil(total / _SHARD_BYTES))
-        shards = distinct.where(housed).withColumn("shard", F.pmod(F.xxhash64("home"), F.lit(shard_count)))
+        # Where homes are sliced, even one that held everything must find a shard for each slice.
+        shard_bytes = _SHARD_BYTES if sparse else _SLICE_BYTES
+        shard_count = max(shuffle_partitions(blocks.sparkSession), math.ceil(total / shard_bytes))
+        slices = distinct.where(housed).withColumn("slice", F.lit(0))
+        if not sparse:
+            slices = self._sliced(slices, _large_homes(stretches), scratch)
+        shard = (F.pmod(F.xxhash64("home"), F.lit(shard_count)) + F.col("slice")) % shard_count
+        shards = slices.withColumn("shard", shard).drop("slice")
         found = map_groups(shards, "shard", self._search_shard, "stretch binary, start long, end long, first_id long")
         found = scratch.materialize(found, "found")
         if sparse:
@@ -122,6 +132,36 @@ class _Router:
             f"origin AS {key}", "offset + start AS start", "offset + `end` AS `end`", "first_id"
         )
 
+    def _sliced(self, distinct: DataFrame, large_homes: DataFrame, scratch: Scratch) -> DataFrame:
+        """Deal out the stretches of large homes, and give every ``slice`` the first holder of each window."""
+        large_homes = scratch.materialize(large_homes, "large-homes")
+        if large_homes.isEmpty():
+            return distinct
+        counted = splittable_join(distinct, broadcast_if_few(large_homes), "home", "left").fillna(1, "slices")
+        counted = scratch.materialize(counted, "counted", compression="zstd")
+
+        large = counted.where("slices > 1")
+        schema = "fingerprint long, first_id long, stretch binary"
+        holders = map_pieces(large.select("first_id", "stretch", "text"), self._first_holders, schema, _SHARD_BYTES)
+        firsts = holders.groupBy("fingerprint").agg(F.min(F.struct("first_id", "stretch"))["stretch"].alias("stretch"))
+        # No id is below this last one, so a witness lends its first id and has no findings of its own.
+        witnesses = large.join(firsts, "stretch", "left_semi").withColumn("last_id", F.lit(-LAST_ID - 1))
+        witnesses = witnesses.withColumn("slice", F.expr("explode(sequence(0, slices - 1))"))
+        dealt = counted.withColumn("slice", F.pmod(F.xxhash64("stretch"), F.col("slices")))
+        return dealt.unionByName(witnesses).drop("slices")
+
+    def _first_holders(self, stretches: pa.Table, _: int) -> Columns:
+        """For each distinct window, the stretch with the least id and then name, which any rerun picks too."""
+        stretches = stretches.sort_by([("first_id", "ascending"), ("stretch", "ascending")])
+        windows = self._every_window(stretches)
+        fingerprints, places = np.unique(windows.fingerprints, return_index=True)
+        holders = np.searchsorted(windows.units.bounds, windows.starts[places], "right") - 1
+        return {
+            "fingerprint": fingerprints.view(np.int64),
+            "first_id": stretches["first_id"].take(holders),
+            "stretch": stretches["stretch"].take(holders),
+        }
+
     def _every_window(self, rows: pa.Table) -> _Anchored:
         units = self.view(rows["text"])
         starts, _ = window_starts(units, self.length)
@@ -195,6 +235,12 @@ class _Router:
         }
 
 
+def _large_homes(stretches: DataFrame) -> DataFrame:
+    """The homes that need several ``slices``, and how many."""
+    needed = F.least(F.sum("n_bytes") / _SLICE_BYTES, F.count("*") / _SLICE_STRETCHES)
+    return stretches.groupBy("home").agg(F.ceil(needed).alias("slices")).where("slices > 1")
+
+
 def _offsets_of_least(hashes: np.ndarray, width: int) -> np.ndarray:
     """For each run of ``width`` hashes, the offset of the first with the least 16 high bits."""
     positions = np.arange(len(hashes), dtype=np.uint32)

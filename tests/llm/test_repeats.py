@@ -84,20 +84,43 @@ def test_removal_agrees_with_brute_force(spark, computed, case, by_word):
     assert result == Counter(brute_force(rows(), length, by_word))
 
 
-@pytest.mark.parametrize("unit, by_word", [("=", False), ("la ", True)])
-def test_loops_of_many_lengths_do_not_swamp_a_shard(spark, monkeypatch, unit, by_word):
-    sizes, map_groups = [], repeats.map_groups
+@pytest.fixture
+def searched_bytes(monkeypatch) -> dict[str, list[int]]:
+    """The size of each ``shard`` that is searched during the test, and of each ``home``."""
+    sizes, map_groups = {"shard": [], "home": []}, repeats.map_groups
 
     def measured(shards, *rest):
-        sizes.extend(keyed(shards.selectExpr("shard", "length(text) AS n").groupBy("shard").sum("n")).values())
+        rows = shards.selectExpr("shard", "home", "stretch", "length(text) AS n").collect()
+        for key, counted in (("shard", rows), ("home", {bytes(row.stretch): row for row in rows}.values())):
+            totals = Counter()
+            for row in counted:
+                totals[row[key]] += row.n
+            sizes[key] += totals.values()
         return map_groups(shards, *rest)
 
     monkeypatch.setattr(repeats, "map_groups", measured)
-    rows = [(n, f"title{n} {unit * (100 + n * 7 % 1200)} end{n}") for n in range(1200)]
+    return sizes
+
+
+def assert_agrees_with_brute_force(spark, rows, by_word):
     found = (remove_repeated_passages if by_word else remove_repeated_bytes)(documents(spark, rows)).collect()
     result = Counter((*row[:3], tuple(map(tuple, row.removed)), row[4]) for row in found)
     assert result == Counter(brute_force(rows, 50, by_word))
-    assert max(sizes) < 100_000 < sum(len(text) for _, text in rows) / 8
+
+
+@pytest.mark.parametrize("unit, by_word", [("=", False), ("la ", True)])
+def test_loops_of_many_lengths_do_not_swamp_a_shard(spark, searched_bytes, unit, by_word):
+    rows = [(n, f"title{n} {unit * (100 + n * 7 % 1200)} end{n}") for n in range(1200)]
+    assert_agrees_with_brute_force(spark, rows, by_word)
+    assert max(searched_bytes["shard"]) < 100_000 < sum(len(text) for _, text in rows) / 8
+
+
+@pytest.mark.parametrize("line, corner, by_word", [("-", "+", False), ("= ", "| ", True)])
+def test_a_home_of_ever_different_borders_is_sliced(spark, searched_bytes, line, corner, by_word):
+    chance = random.Random(3)
+    borders = [corner.join(line * chance.randrange(50, 80) for _ in range(20)) for _ in range(1200)]
+    assert_agrees_with_brute_force(spark, list(zip(chance.sample(range(-600, 600), 1200), borders)), by_word)
+    assert max(searched_bytes["shard"]) < min(300_000, max(searched_bytes["home"]) / 4)
 
 
 def test_the_passage_job_matches_its_statement(results, sample):
