@@ -94,11 +94,7 @@ def summarise(star: Star, views: Sequence[View]) -> DataFrame:
     if views[0].scope.table is Table.CALENDAR:
         return union_all(_summarise_calendar(star, view) for view in views)
 
-    shared = [
-        condition
-        for condition in views[0].scope.filters
-        if set(condition.columns) <= views[0].columns and all(condition in view.scope.filters for view in views)
-    ]
+    shared = _shared_filters(views)
     grain = min(view.scope.periods(star).grain for view in views)
     rows = _in_periods(star, _in_roles(star, _rows(star, views, grain, shared), views, grain), views)
     rows = rows.where(_by_view([_selects(star, view, shared) for view in views]))
@@ -120,6 +116,21 @@ def summarise(star: Star, views: Sequence[View]) -> DataFrame:
     return flagged.groupBy(PART, *keys).agg(*calls)
 
 
+def wanted_facts(star: Star, views: Sequence[View]) -> tuple[Span | None, list[Condition]]:
+    """The days and the filters outside which none of the views looks at a fact."""
+    of_facts = [view for view in views if view.scope.table is Table.FACTS]
+    return (_span(star, of_facts), _shared_filters(of_facts)) if of_facts else (None, [])
+
+
+def _shared_filters(views: Sequence[View]) -> list[Condition]:
+    """The filters on stored columns that reach every one of some views of a table."""
+    return [
+        condition
+        for condition in views[0].scope.filters
+        if set(condition.columns) <= views[0].columns and all(condition in view.scope.filters for view in views)
+    ]
+
+
 def _summarise_calendar(star: Star, view: View) -> DataFrame:
     periods = view.scope.periods(star)
     calls = (F.expr(aggregate.sql).alias(name) for aggregate, name in view.aggregates.items())

@@ -17,7 +17,7 @@ from casemart.functions.conditions import Condition
 from casemart.functions.dates import CALENDAR_ATTRIBUTES
 from casemart.measures.catalog import MEASURES, actions
 from casemart.measures.definitions import Aggregate, Days, Measure, Table
-from casemart.measures.passes import PART, Scope, View, columns_of, needs_bounds, summarise
+from casemart.measures.passes import PART, Scope, View, columns_of, needs_bounds, summarise, wanted_facts
 from casemart.operators.grouping import union_all
 from casemart.operators.joins import splittable_join, with_totals
 from casemart.plans.columns import CLEAN_AGENCIES, DIM_CLIENT, DIM_ENQUIRY
@@ -143,7 +143,7 @@ def _aggregated(star: Star, views: Sequence[View]) -> DataFrame:
     columns = set().union(*(view.columns for view in views))
     grain = min(view.scope.periods(star).grain for view in views)
 
-    with star.narrowed(columns, grain) if derived > 1 else nullcontext(star) as source:
+    with star.narrowed(columns, grain, *wanted_facts(star, views)) if derived > 1 else nullcontext(star) as source:
         stacked = union_all(summarise(source, own) for own in by_table.values())
         if len(by_table) > 1 or Table.CALENDAR in by_table:
             names = _names(views)

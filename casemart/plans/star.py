@@ -117,8 +117,13 @@ class Star(ABC):
         """The date dimension, covering every action, opening and closing date."""
 
     @abstractmethod
-    def narrowed(self, columns: Collection[str], grain: Grain) -> AbstractContextManager[Star]:
-        """A star that is cheap to read many times, though only for these columns, this grain and one block."""
+    def narrowed(
+        self, columns: Collection[str], grain: Grain, span: Span | None = None, where: Sequence[Condition] = ()
+    ) -> AbstractContextManager[Star]:
+        """A star that is cheap to read many times, though only for these columns, this grain and one block.
+
+        It may lack the facts that ``span`` and ``where`` rule out. Its dimensions and calendar are always whole.
+        """
 
     def _fold(self, facts: DataFrame, keys: Sequence[str], grain: Grain) -> DataFrame:
         if "action_date" in keys:
@@ -148,15 +153,22 @@ class SourceStar(Star):
         return self.conformer.rules.clean_columns(rows, columns)
 
     def _facts(self, columns: Sequence[str], grain: Grain, span: Span | None, where: Sequence[Condition]) -> DataFrame:
-        actions = records.action_records(self.extracts, {*columns, "action_date", "action_time"})
-        if span:
-            actions = actions.where(F.col("action_date").cast("date").between(*span))
         parties = self._folded_parties(columns)
         slicers = _tests_on(parties.columns, where)
         if slicers:
-            # A contact names only its case, so tests on clients reach it through the cases that they are linked to.
             parties = parties.where(all_hold(slicers))
-            actions = Sieve.of(parties.select(ENQUIRY), self._case_count).sift(actions, ENQUIRY)
+        # A contact names only its case, so tests on clients reach it through the cases that they are linked to.
+        return self._facts_of(parties, columns, grain, span, cases=parties if slicers else None)
+
+    def _facts_of(
+        self, parties: DataFrame, columns: Sequence[str], grain: Grain, span: Span | None, cases: DataFrame | None
+    ) -> DataFrame:
+        """Fold the contacts and join ``parties``. Given ``cases``, most contacts of others stop at the scan."""
+        actions = records.action_records(self.extracts, {*columns, "action_date", "action_time"})
+        if span:
+            actions = actions.where(F.col("action_date").cast("date").between(*span))
+        if cases is not None:
+            actions = Sieve.of(cases.select(ENQUIRY), self._case_count).sift(actions, ENQUIRY)
         folded = self._fold(actions, among({ENQUIRY, *columns}, actions.columns), grain)
         facts = flatten.folded_interactions(folded, parties).select(*columns, *TOTALS)
 
@@ -211,21 +223,43 @@ class SourceStar(Star):
         return calendar_covering(days, self.fiscal)
 
     @contextmanager
-    def narrowed(self, columns: Collection[str], grain: Grain) -> Iterator[Star]:
+    def narrowed(
+        self, columns: Collection[str], grain: Grain, span: Span | None = None, where: Sequence[Condition] = ()
+    ) -> Iterator[Star]:
         with Scratch(self.spark, "star") as scratch:
-            yield StoredStar(self._working_tables(columns, grain, scratch), self.fiscal, has_case_totals=True)
+            tables = self._working_tables(columns, grain, span, where, scratch)
+            yield StoredStar(tables, self.fiscal, has_case_totals=True)
 
-    def _working_tables(self, columns: Collection[str], grain: Grain, scratch: Scratch) -> Callable[[str], DataFrame]:
-        """Fold the contacts in one scan, and derive every other table from what that stored."""
+    def _working_tables(
+        self, columns: Collection[str], grain: Grain, span: Span | None, where: Sequence[Condition], scratch: Scratch
+    ) -> Callable[[str], DataFrame]:
+        """Fold the contacts in one scan, and derive every other table from what that stored.
+
+        A sliced report goes the other way round. A scan of three columns totals each case, which is all that the
+        dimensions need. They then select the cases, and only the contacts of those in ``span`` are folded in detail.
+        """
         staged = {CLEAN_AGENCIES.get(name, name) for name in columns}
-        own = among({*staged, "action_date"}, ACTION_COLUMNS)
-        facts = scratch.materialize(self.facts([CLIENT, ENQUIRY, *own], grain), "facts")
+        of_fact = [CLIENT, ENQUIRY, *among({*staged, "action_date"}, ACTION_COLUMNS)]
         of_client = among(staged - {CLIENT}, DIM_CLIENT)
         of_enquiry = among(staged - {CLIENT, ENQUIRY}, DIM_ENQUIRY)
+        slicers = [
+            (dimension, key, tests)
+            for dimension, key, own in (("dim_client", CLIENT, of_client), ("dim_enquiry", ENQUIRY, of_enquiry))
+            if (tests := _tests_on([key, *own], where))
+        ]
+        sliced = bool(span or slicers)
+
+        def facts() -> DataFrame:
+            cases = table(_CASE_TOTALS) if slicers else None
+            for dimension, key, tests in slicers:
+                cases = splittable_join(cases, table(dimension).where(all_hold(tests)).select(key), key, "left_semi")
+            folded = self._facts_of(self._folded_parties(of_fact), of_fact, grain, span, cases)
+            return folded.withColumn("fy", self.fiscal.year("action_date"))
 
         def case_totals() -> DataFrame:
             days = F.min("action_date").alias("first"), F.max("action_date").alias("last")
-            return facts.groupBy(CLIENT, ENQUIRY).agg(*(F.sum(name).alias(name) for name in TOTALS), *days)
+            totals = (F.sum(name).alias(name) for name in TOTALS)
+            return table("fact_actions").groupBy(CLIENT, ENQUIRY).agg(*totals, *days)
 
         def clients() -> DataFrame:
             return self._live_clients(of_client).join(table(_CASE_TOTALS).select(CLIENT).distinct(), CLIENT)
@@ -240,23 +274,22 @@ class SourceStar(Star):
             return model_calendar(days, table("dim_enquiry"), self.fiscal)
 
         def agency_map() -> DataFrame:
-            agencies = among(own, AGENCY_CATEGORIES)
-            return self.conformer.rules.clean_entries(distinct_entries(facts, agencies), agencies)
+            agencies = among(of_fact, AGENCY_CATEGORIES)
+            return self.conformer.rules.clean_entries(distinct_entries(table("fact_actions"), agencies), agencies)
 
         derived = {
-            _CASE_TOTALS: case_totals,
+            "fact_actions": facts,
+            _CASE_TOTALS: self._contact_totals if sliced else case_totals,
             "dim_client": clients,
             "dim_enquiry": enquiries,
             "dim_date": calendar,
             "dim_staff": self.staff,
             VALUE_MAPS: agency_map,
         }
-        read_once = {"dim_staff"} if of_client and of_enquiry else {"dim_staff", _CASE_TOTALS}
+        read_once = {"dim_staff"} if sliced or (of_client and of_enquiry) else {"dim_staff", _CASE_TOTALS}
 
         @cache
         def table(name: str) -> DataFrame:
-            if name == "fact_actions":
-                return facts.withColumn("fy", self.fiscal.year("action_date"))
             return derived[name]() if name in read_once else scratch.materialize(derived[name](), name)
 
         if of_client and of_enquiry:
@@ -264,6 +297,16 @@ class SourceStar(Star):
             for_each(self.spark, table, ["dim_client", "dim_enquiry"])
         return table
 
+    def _contact_totals(self) -> DataFrame:
+        """The totals and the first and last day of each client and enquiry, straight from the contacts."""
+        day = F.col("action_date").cast("date")
+        days = F.min(day).alias("first"), F.max(day).alias("last")
+        actions = records.action_records(self.extracts, ["action_date", "action_time"])
+        totals = F.count("*").alias("actions"), F.sum("action_time").alias("minutes")
+        cases = actions.groupBy(ENQUIRY).agg(*totals, *days)
+        linked = flatten.folded_interactions(cases, self._folded_parties([CLIENT, ENQUIRY]))
+        return linked.select(CLIENT, ENQUIRY, *TOTALS, "first", "last")
+
     @cached_property
     def _case_count(self) -> int:
         """The most cases that a slicer can select. Counting those that it does would mean cleaning them again."""
@@ -313,7 +356,7 @@ class StoredStar(Star):
         *,
         has_case_totals: bool = False,
     ):
-        self.spark = table("fact_actions").sparkSession
+        self.spark = table(_CASE_TOTALS if has_case_totals else "fact_actions").sparkSession
         self.fiscal = fiscal
         self._table = table
         self._model = model
@@ -413,7 +456,9 @@ class StoredStar(Star):
     def calendar(self) -> DataFrame:
         return self._table("dim_date")
 
-    def narrowed(self, columns: Collection[str], grain: Grain) -> AbstractContextManager[Star]:
+    def narrowed(
+        self, columns: Collection[str], grain: Grain, span: Span | None = None, where: Sequence[Condition] = ()
+    ) -> AbstractContextManager[Star]:
         return nullcontext(self)
 
 

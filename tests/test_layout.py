@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,7 +12,9 @@ from pyspark.sql import functions as F
 
 from casemart import Extracts, Options, Store, StoredStar, evaluate, none_of, one_of, open_star, refresh_model
 from casemart.cli import JOBS
+from casemart.functions.conditions import between
 from casemart.functions.dates import FiscalCalendar
+from casemart.measures import catalog
 from casemart.operators.bitmaps import count_members, member_bitmaps
 from casemart.operators.checks import DataCheckError
 from casemart.operators.sieve import Sieve
@@ -20,9 +23,18 @@ from casemart.plans import flatten, refresh
 from casemart.plans.columns import CLIENT, ENQUIRY
 from casemart.sources import extracts
 from casemart.sources.extracts import load_validated
-from casemart.storage.workspace import materialize
+from casemart.storage.workspace import Scratch, materialize
 from casemart.streaming.jobs import stream_enquiry_activity
-from tests.support import keyed, physical_plan, scans, shuffled_rows, source_rows, tuples, write_extracts
+from tests.support import (
+    assert_same_rows,
+    keyed,
+    physical_plan,
+    scans,
+    shuffled_rows,
+    source_rows,
+    tuples,
+    write_extracts,
+)
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 OPTIONS = Options(rows_per_bucket=150)
@@ -203,6 +215,71 @@ def test_a_narrow_slicer_shuffles_only_its_share_of_the_contacts(wide_extracts,
     assert max(shuffled_rows(report, "action_date")) < 400
 
 
+@pytest.fixture
+def working_rows(monkeypatch) -> dict[str, int]:
+    """The number of rows in each working table that is stored during the test."""
+    counts, store = {}, Scratch.materialize
+
+    def counted(scratch, rows, purpose):
+        stored = store(scratch, rows, purpose)
+        counts[purpose] = stored.count()
+        return stored
+
+    monkeypatch.setattr(Scratch, "materialize", counted)
+    return counts
+
+
+@pytest.mark.parametrize(
+    "slicers, years, yearly, clients",
+    [
+        ([one_of("enquiry_type", "Debt")], range(2010, 2020), 21, 1999),
+        ([one_of("client_added_by", "Ann"), between("fy", 2012, 2013)], [2012, 2013], 20, 19),
+        ([one_of("fy", 2015)], [2015], 2000, 1999),
+        ([one_of("enquiry_type", "Tax")], [], 0, 1999),
+    ],
+)
+def test_a_sliced_report_with_a_dimension_stores_only_its_facts(
+    wide_extracts, working_rows, slicers, years, yearly, clients
+):
+    report = evaluate(wide_extracts, ["total_actions", "total_records_assessed"], ["fy"], slicers)
+    assert keyed(report) == dict.fromkeys(years, (yearly, clients))
+    assert working_rows["fact_actions"] <= 1.1 * yearly * len(years)
+
+
+def test_a_sliced_report_without_days_needs_only_the_totals_of_cases(wide_extracts, working_rows):
+    report = evaluate(wide_extracts, ["total_actions", "total_records_assessed"], [], [one_of("enquiry_type", "Debt")])
+    assert tuple(report.first()) == (210, 1999)
+    assert "fact_actions" not in working_rows
+
+
+@pytest.mark.parametrize(
+    "by, slicers",
+    [
+        (["fy", "region"], [none_of("gender", "Female")]),
+        (["action_type"], [one_of("gender", "Female", None), none_of("enquiry_type", None), one_of("fy", 2024)]),
+        (["month_start"], [between("date", date(2023, 5, 17), date(2024, 8, 3))]),
+    ],
+)
+def test_sliced_extracts_agree_with_the_published_model(spark, awkward, awkward_model, computed, by, slicers):
+    measures = {
+        "actions": catalog.actions,
+        "served": catalog.served,
+        "served_before": catalog.served.last_year(),
+        "of_any_type": catalog.actions.ignoring("enquiry_type"),
+        "hours": "total_action_time_hours",
+        "opened": catalog.opened,
+        "on_file": catalog.clients_on_file,
+    }
+
+    def work(by, slicers):
+        stars = [open_star(spark, folder) for folder in (awkward, awkward_model)]
+        return [evaluate(star, measures, by, slicers).toArrow() for star in stars]
+
+    derived, published = computed(work)
+    assert any(published["actions"].to_pylist())
+    assert_same_rows(derived, published)
+
+
 def test_a_slicer_that_selects_no_case_gives_no_rows(wide_extracts):
     assert evaluate(wide_extracts, ["total_actions"], ["fy"], [one_of("enquiry_type", "Tax")]).isEmpty()
 
