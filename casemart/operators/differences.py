@@ -13,15 +13,15 @@ def row_hash(columns: Iterable[str], seed: str = "") -> Column:
     return F.expr(f"xxhash64('{seed}', " + ", ".join(f"`{name}`, isnull(`{name}`)" for name in columns) + ")")
 
 
-def group_digests(rows: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
-    """The ``n_rows`` of each key, and a ``digest`` of them that does not depend on their order.
+def group_digests(rows: DataFrame, keys: Sequence[str | Column], *totals: Column) -> DataFrame:
+    """The ``n_rows`` of each key, a ``digest`` of them that does not depend on their order, and any ``totals``.
 
     Hashes are added up, so a hot key shrinks inside every task, and a row saved twice does not cancel itself.
     The two halves are added apart, which keeps the sums from overflowing.
     """
     hashed = rows.withColumn("_hash", row_hash(rows.columns))
     digest = "xxhash64(count(*), sum(shiftright(_hash, 32)), sum(shiftright(shiftleft(_hash, 32), 32)))"
-    return hashed.groupBy(*keys).agg(F.count("*").alias("n_rows"), F.expr(digest).alias("digest"))
+    return hashed.groupBy(*keys).agg(F.count("*").alias("n_rows"), F.expr(digest).alias("digest"), *totals)
 
 
 def changed_keys(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -56,11 +56,6 @@ def splittable_join(
     return ours.join(theirs, F.expr(condition), how).drop("_left_copy", *pairs.values())
 
 
-def having_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that agree with one of ``keys`` on all its columns, where null is a value."""
-    return splittable_join(rows, keys, keys.columns, "left_semi", nulls_match=True)
-
-
 def look_up_each(rows: DataFrame, table: DataFrame, keys: Mapping[str, Column]) -> DataFrame:
     """Add a column for each of ``keys``, with what a ``(key, value)`` table holds under that key.
 

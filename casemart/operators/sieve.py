@@ -39,9 +39,16 @@ class Sieve:
 
     def sift(self, rows: DataFrame, key: str) -> DataFrame:
         """The rows whose ``key``, which must have the type of the sieve's own, may be among them."""
+        return self._tested(rows, key, "left_semi")
+
+    def stopped(self, rows: DataFrame, key: str) -> DataFrame:
+        """The rows that ``sift`` leaves out, whose ``key`` is certainly not among them."""
+        return self._tested(rows, key, "left_anti")
+
+    def _tested(self, rows: DataFrame, key: str, how: str) -> DataFrame:
         word, mask = _word_and_mask(F.col(key), self.words)
         absent = F.bitwise_not(F.get("_sieve", word.cast("int"))).bitwiseAND(mask)
-        return rows.join(F.broadcast(self.bits), absent == 0, "left_semi")
+        return rows.join(F.broadcast(self.bits), absent == 0, how)
 
 
 def _word_and_mask(key: Column, words: int) -> tuple[Column, Column]:

@@ -9,45 +9,42 @@ from pyspark.sql import functions as F
 
 from casemart.operators.differences import group_digests, row_hash
 from casemart.operators.grouping import union_all
-from casemart.operators.joins import splittable_join
-from casemart.plans import flatten, records
+from casemart.plans import records
 from casemart.plans.columns import CASE_COLUMNS, CLIENT, ENQUIRY, FACT_ACTIONS, FROM_CONTACTS, PERSON_COLUMNS
 from casemart.sources.extracts import Extracts
 
 SOURCE_DIGESTS = "source_digests"
-# What a digest stands for: the name of a staged table, and whichever of the other columns are its keys.
-DIGEST_KEYS = ("staged", ENQUIRY, "action_date", CLIENT)
+# The staged tables whose records have a digest, with the key of each.
+DIGESTED = {"enquiries": ENQUIRY, "clients": CLIENT}
+# What a digest stands for: the name of a staged table, and whichever of the other columns is its key.
+DIGEST_KEYS = ("staged", *DIGESTED.values())
 
 
 def source_digests(extracts: Extracts) -> DataFrame:
-    """One ``digest`` for each day of a case that has facts, for each case, and for each client.
+    """One ``digest`` for each case and for each client.
 
     A digest changes whenever the staged rows that it stands for could, and not with the order of the source
-    rows or with rows that are already deleted. That of a day covers its contacts, the office of whoever logged
-    them, and the case's owners and clients; its ``n_rows`` is the number of facts that they make.
+    rows or with rows that are already deleted. That of a case also covers its contacts, the office of whoever
+    logged them, and its live clients; its ``n_rows`` is the number of facts that they make.
     """
-    actions = records.action_records(extracts, {*FACT_ACTIONS, *FROM_CONTACTS}).where(F.col(ENQUIRY).isNotNull())
-    days = group_digests(actions, [ENQUIRY, F.col("action_date").cast("date").alias("action_date")])
-    cases = records.enquiry_records(extracts, FACT_ACTIONS)
-    parties = group_digests(flatten.case_parties(extracts, cases, records.client_records(extracts)), [ENQUIRY])
-    # Matching nulls keeps the optimiser from adding a filter to this use alone, which would cost a second scan.
-    linked = splittable_join(days, parties.toDF(ENQUIRY, "links", "parties"), ENQUIRY, nulls_match=True)
-    interactions = linked.selectExpr(
-        ENQUIRY, "action_date", "n_rows * links AS n_rows", "xxhash64(digest, parties) AS digest"
-    )
-
-    def hashed(columns: Mapping[str, str], key: str) -> list[DataFrame]:
-        tables = ((name, extracts.live_rows(name), F.col(column)) for name, column in columns.items())
-        return [
-            rows.where(column.isNotNull()).select(column.alias(key), row_hash(rows.columns, name).alias("digest"))
-            for name, rows, column in tables
-        ]
+
+    def hashed(name: str, rows: DataFrame, key: str) -> DataFrame:
+        marks = F.lit(name).alias("source"), row_hash(rows.columns).alias("digest")
+        return rows.where(F.col(key).isNotNull()).select(key, *marks)
+
+    def tables(columns: Mapping[str, str], key: str) -> list[DataFrame]:
+        return [hashed(name, extracts.live_rows(name).withColumnRenamed(columns[name], key), key) for name in columns]
 
     details = {name: column for name, column in CASE_COLUMNS.items() if name not in ("contacts", "case_client_link")}
-    of_cases = [*hashed(details, ENQUIRY), *(rows.select(ENQUIRY, "digest") for rows in (days, parties))]
+    of_cases = [
+        hashed("actions", records.action_records(extracts, {*FACT_ACTIONS, *FROM_CONTACTS}), ENQUIRY),
+        hashed("links", records.linked_clients(extracts), ENQUIRY),
+        *tables(details, ENQUIRY),
+    ]
+    facts = F.expr("count_if(source = 'actions') * count_if(source = 'links') * count_if(source = 'cases')")
+    cases = group_digests(union_all(of_cases), [ENQUIRY], facts.alias("facts"))
     digests = {
-        "interactions": interactions,
-        "enquiries": group_digests(union_all(of_cases), [ENQUIRY]).drop("n_rows"),
-        "clients": group_digests(union_all(hashed(PERSON_COLUMNS, CLIENT)), [CLIENT]).drop("n_rows"),
+        "enquiries": cases.selectExpr(ENQUIRY, "facts AS n_rows", "digest"),
+        "clients": group_digests(union_all(tables(PERSON_COLUMNS, CLIENT)), [CLIENT]).drop("n_rows"),
     }
     return union_all(rows.withColumn("staged", F.lit(name)) for name, rows in digests.items())

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from casemart.functions.dates import FiscalCalendar
 from casemart.operators.checks import require_row_count, require_unique_key
 from casemart.operators.grouping import union_all
-from casemart.operators.joins import splittable_join
+from casemart.operators.selection import lacking_keys
 from casemart.options import DEFAULTS, Options
 from casemart.parallel import for_each, together
 from casemart.plans import flatten, records
@@ -113,10 +113,7 @@ def read_staging(spark: SparkSession, store: Store, model: Snapshot) -> dict[str
         rows, keys = _restaged_tables(name)
         if not model.has(rows):
             return refreshed.read(name)
-        kept = splittable_join(
-            refreshed.read(name), model.read(keys), STAGING_KEYS[name], "left_anti", nulls_match=True
-        )
-        return kept.unionByName(model.read(rows))
+        return lacking_keys(refreshed.read(name), model.read(keys)).unionByName(model.read(rows))
 
     return {name: current(name) for name in STAGING_KEYS}
 
@@ -146,8 +143,7 @@ def write_star(spark: SparkSession, model: Draft, staging: Snapshot, extracts: E
     by_client = Buckets(CLIENT, options.rows_per_bucket).sized_for(staging.row_count("clients"))
 
     def cleaned_tables(scratch: Scratch) -> None:
-        served = staging.read("clients").join(interactions.select(CLIENT).distinct(), CLIENT)
-        clients = scratch.materialize(served, "served-clients")
+        clients = served_clients(staging.read("clients"), interactions, scratch)
         maps = write_maps(model, [interactions, clients, enquiries], Conformer(extracts, options))
         finish = partial(conformed, Conformer(extracts, options, maps))
         together(
@@ -167,6 +163,12 @@ def write_star(spark: SparkSession, model: Draft, staging: Snapshot, extracts: E
         )
 
 
+def served_clients(clients: DataFrame, interactions: DataFrame, scratch: Scratch) -> DataFrame:
+    """The staged clients who have an interaction. Their references are compared, not their wide rows."""
+    idle = clients.select(CLIENT).join(interactions.select(CLIENT).distinct(), CLIENT, "left_anti")
+    return scratch.materialize(lacking_keys(clients, scratch.materialize(idle, "idle-clients")), "served-clients")
+
+
 def conformed(conformer: Conformer, staged: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Staged records as they are published."""
     return references_as_text(conformer.conform(staged, columns).select(*columns))

@@ -1,8 +1,8 @@
 """Bringing a model in line with a new full extract, whatever has changed in it.
 
-The source records no time of entry or of editing, so changes are found by comparing digests. Only the days,
-cases and clients whose digests differ are staged again. Each table is then compared with what it should be,
-and only the folders that hold a difference are rewritten.
+The source records no time of entry or of editing, so changes are found by comparing digests. Only the cases
+and clients whose digests differ are looked at again, and of their days only those that differ are replaced. Each
+table is then compared with what it should be, and only the folders that hold a difference are rewritten.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from casemart.cleaning.postcodes import TYPED
 from casemart.operators.checks import require_row_count, require_unique_key
 from casemart.operators.differences import changed_keys, count_changes, group_digests
 from casemart.operators.grouping import union_all
-from casemart.operators.joins import having_keys
+from casemart.operators.selection import KeySet, having_keys
 from casemart.options import DEFAULTS, Options
 from casemart.parallel import for_each, together
 from casemart.plans import flatten, refresh
@@ -33,7 +33,7 @@ from casemart.plans.columns import (
     PERSON_COLUMNS,
 )
 from casemart.plans.conform import Conformer, Maps, staff_names
-from casemart.plans.digests import DIGEST_KEYS, SOURCE_DIGESTS, source_digests
+from casemart.plans.digests import DIGEST_KEYS, DIGESTED, SOURCE_DIGESTS, source_digests
 from casemart.plans.refresh import STAGING_KEYS
 from casemart.plans.staging import references_as_text
 from casemart.plans.stored_maps import LOCATION_MAP, VALUE_MAPS, read_maps, renewed_maps
@@ -47,6 +47,8 @@ CHANGE_LOG = "model_changes"
 UNLOGGED = {"fact_actions": ("staff_site",), "dim_client": ("age_band",), "dim_enquiry": (CLIENT,)}
 ROW_KEYS = {"fact_actions": ENQUIRY, **DIMENSION_KEYS}
 
+# Up to this many changed keys, the log reads only the folders that they fall in.
+_FEW_KEYS = 20_000
 _LOG = "table_name string, row_key string, rows_removed long, rows_added long, rows_after long"
 
 
@@ -70,9 +72,9 @@ def sync_model(
     refresh.require_same_options(before, options)
     with Scratch(spark, "sync") as scratch, store.publishing() as model:
         sync = _Sync(spark, flatten.with_chosen_links(extracts, options), options, before, model, scratch)
-        keys = sync.changed_records(refresh.read_staging(spark, store, before))
-        fresh = sync.restage(keys)
-        sync.update_star(refresh.read_staging(spark, store, model), fresh["interactions"], keys["interactions"])
+        staging = refresh.read_staging(spark, store, before)
+        interactions, days = sync.restage(staging["interactions"], sync.changed_records(staging))
+        sync.update_star(refresh.read_staging(spark, store, model), interactions, days)
         logs = [sync.log(table, unlogged.get(table, ())) for table in ROW_KEYS if table in sync.differing]
         return model.replace(CHANGE_LOG, union_all([no_rows(spark, StructType.fromDDL(_LOG)), *logs]))
 
@@ -94,37 +96,47 @@ class _Sync:
         self.differing: dict[str, DataFrame] = {}
 
     def changed_records(self, staging: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """Store the new digests, and give the keys of each staged table whose digests differ.
+        """Store the new digests, and give the keys of the enquiries and of the clients whose digests differ.
 
         A model without digests, as an update by date leaves it, has every record compared.
         """
         if self._before.has(SOURCE_DIGESTS):
             known = self._before.read(SOURCE_DIGESTS)
         else:
-            every = (staging[name].select(F.lit(name).alias("staged"), *keys) for name, keys in STAGING_KEYS.items())
+            every = (staging[name].select(F.lit(name).alias("staged"), key) for name, key in DIGESTED.items())
             known = union_all(every).withColumn("digest", F.lit(None).cast("long"))
         digests = self._model.replace(SOURCE_DIGESTS, source_digests(self._extracts))
         changed = self._scratch.materialize(changed_keys(known, digests, DIGEST_KEYS), "changed")
-        return {name: changed.where(F.col("staged") == name).select(*keys) for name, keys in STAGING_KEYS.items()}
-
-    def restage(self, keys: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """Stage the records with these keys again, from their own source rows alone."""
-        dated = self._extracts.live_rows("contacts").withColumn("day", F.col("action_date").cast("date"))
-        contacts = having_keys(dated, keys["interactions"].toDF("action_case_id", "day"))
-        worked = self._extracts.referring_to(CASE_COLUMNS, keys["interactions"].select(ENQUIRY).distinct())
-        sources = {
-            "interactions": worked.narrowed_to(contacts=contacts),
-            "enquiries": self._extracts.referring_to(CASE_COLUMNS, keys["enquiries"]),
-            "clients": self._extracts.referring_to(PERSON_COLUMNS, keys["clients"]),
-        }
-
-        def staged(name: str) -> DataFrame:
-            rows = self._scratch.materialize(refresh.staging_builders(sources[name], self._options)[name](), name)
-            if not keys[name].isEmpty():
-                refresh.restage(self._model, name, rows, keys[name])
-            return rows
-
-        return dict(zip(sources, for_each(self._spark, staged, sources)))
+        return {name: changed.where(F.col("staged") == name).select(key) for name, key in DIGESTED.items()}
+
+    def restage(self, stored: DataFrame, keys: Mapping[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
+        """Stage the records with these keys again, from their own source rows alone.
+
+        Returns the new interactions of the days that differ from the ``stored`` ones, and those days.
+        """
+        of_cases = self._extracts.referring_to(CASE_COLUMNS, keys["enquiries"])
+        of_clients = self._extracts.referring_to(PERSON_COLUMNS, keys["clients"])
+
+        def staged(name: str, source: Extracts) -> DataFrame:
+            return self._scratch.materialize(refresh.staging_builders(source, self._options)[name](), name)
+
+        def note(name: str, rows: DataFrame, changed: DataFrame) -> None:
+            if not changed.isEmpty():
+                refresh.restage(self._model, name, rows, changed)
+
+        def interactions() -> tuple[DataFrame, DataFrame]:
+            wanted = staged("interactions", of_cases)
+            days = self._differing_keys(having_keys(stored, keys["enquiries"]), wanted, STAGING_KEYS["interactions"])
+            rows = self._scratch.materialize(having_keys(wanted, days), "changed-interactions")
+            note("interactions", rows, days)
+            return rows, days
+
+        return together(
+            self._spark,
+            interactions,
+            lambda: note("enquiries", staged("enquiries", of_cases), keys["enquiries"]),
+            lambda: note("clients", staged("clients", of_clients), keys["clients"]),
+        )[0]
 
     def update_star(self, staging: Mapping[str, DataFrame], interactions: DataFrame, days: DataFrame) -> None:
         """Reconcile the maps and the five tables, given the restaged ``interactions`` of some ``days``.
@@ -132,8 +144,7 @@ class _Sync:
         Dimensions are compared whole, by digest, since a birthday or a new rule changes rows whose source did not.
         """
         model, enquiries = self._model, staging["enquiries"]
-        served = staging["clients"].join(staging["interactions"].select(CLIENT).distinct(), CLIENT)
-        clients = self._scratch.materialize(served, "served-clients")
+        clients = refresh.served_clients(staging["clients"], staging["interactions"], self._scratch)
         maps = self._update_maps([interactions, clients, enquiries])
         finish = partial(refresh.conformed, Conformer(self._extracts, self._options, maps))
 
@@ -153,7 +164,7 @@ class _Sync:
         together(
             self._spark,
             facts,
-            lambda: dimension("dim_client", finish(clients, DIM_CLIENT)),
+            lambda: dimension("dim_client", self._scratch.materialize(finish(clients, DIM_CLIENT), "dim_client")),
             lambda: dimension("dim_enquiry", finish(enquiries, DIM_ENQUIRY)),
             lambda: dimension("dim_staff", staff_names(self._extracts.live_rows("staff"))),
         )
@@ -163,12 +174,17 @@ class _Sync:
     def log(self, table: str, unlogged: Collection[str]) -> DataFrame:
         """What each key of a table has lost and gained, counted from the stored rows before and after."""
         key, differing = ROW_KEYS[table], self.differing[table]
-        before, after = (
-            having_keys(version.read_near(table, differing), differing).drop(*unlogged)
-            for version in (self._before, self._model)
-        )
-        keys = differing.select(key).distinct()
-        stored = having_keys(self._model.read_near(table, keys), keys).groupBy(key).count()
+        replaced = KeySet(differing)
+
+        def compared(version: Snapshot) -> DataFrame:
+            """Unchanged rows that pass a sieve cancel out, provided that both versions are read whole."""
+            if replaced.count <= _FEW_KEYS:
+                return replaced.matching(version.read_near(table, differing)).drop(*unlogged)
+            return replaced.split(version.read(table))[0].drop(*unlogged)
+
+        before, after = compared(self._before), compared(self._model)
+        keys = differing.select(key)
+        stored = KeySet(keys).split(self._model.read_near(table, keys))[0].groupBy(key).count()
         return count_changes(before, after, key).join(stored, key, "left").select(
             F.lit(table).alias("table_name"),
             F.col(key).cast("string").alias("row_key"),
@@ -202,9 +218,11 @@ class _Sync:
 
     def _reconcile(self, table: str, wanted: DataFrame, keys: Sequence[str], stored: DataFrame | None = None) -> None:
         """Merge in the ``wanted`` rows of the keys whose ``stored`` rows, by default the whole table's, differ."""
-        stored = self._before.read(table) if stored is None else stored
-        digests = (group_digests(rows.select(*stored.columns), keys) for rows in (stored, wanted))
-        differing = self._scratch.materialize(changed_keys(*digests, keys), "differing")
+        differing = self._differing_keys(self._before.read(table) if stored is None else stored, wanted, keys)
         if not differing.isEmpty():
             self.differing[table] = differing
             self._model.merge(table, having_keys(wanted, differing), differing)
+
+    def _differing_keys(self, stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+        digests = (group_digests(rows.select(*stored.columns), keys) for rows in (stored, wanted))
+        return self._scratch.materialize(changed_keys(*digests, keys), "differing")

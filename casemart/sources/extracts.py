@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from casemart.operators.checks import require_unique_key
 from casemart.operators.grouping import union_all
 from casemart.operators.heavy_hitters import HeavyKey, heavy_keys, salt_slices
-from casemart.operators.joins import splittable_join
+from casemart.operators.selection import KeySet
 from casemart.parallel import for_each
 from casemart.sources.schemas import CROWDED_TABLES, SOURCE_TABLES, SourceTable
 from casemart.storage.files import Folder, literal_path
@@ -89,8 +89,9 @@ class Extracts:
 
     def referring_to(self, columns: Mapping[str, str], ids: DataFrame) -> Extracts:
         """The same extracts, with each listed table cut down to the rows whose given column holds one of ``ids``."""
+        wanted = KeySet(ids.toDF("_id").dropna())
         cut = {
-            name: splittable_join(self.all_rows(name), ids.toDF(column), column, "left_semi")
+            name: wanted.matching(self.all_rows(name).withColumnRenamed(column, "_id")).withColumnRenamed("_id", column)
             for name, column in columns.items()
         }
         return self.narrowed_to(**cut)

@@ -89,11 +89,13 @@ class Layout:
             for level, value in values.items()
         }
 
+    def labelled(self, rows: DataFrame) -> DataFrame:
+        """The rows with a column for every level."""
+        return rows.withColumn(self.buckets.name, self.buckets.number()) if self.buckets else rows
+
     def gathered(self, rows: DataFrame) -> DataFrame:
         """The rows dealt for files of even size: small folders are not scattered, and large ones are split."""
-        if self.buckets:
-            rows = rows.withColumn(self.buckets.name, self.buckets.number())
-        return rows.hint("rebalance", *self.levels) if self.levels else rows
+        return self.labelled(rows).hint("rebalance", *self.levels) if self.levels else rows
 
     def write(self, gathered: DataFrame, folder: str) -> None:
         writer = gathered.write.partitionBy(*self.levels) if self.levels else gathered.write

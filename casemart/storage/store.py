@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from casemart.operators.joins import splittable_join
+from casemart.operators.selection import KeySet
 from casemart.storage.files import Folder, literal_path
 from casemart.storage.layout import ONE_FOLDER, Buckets, Layout, folder_values, is_crowded
 from casemart.storage.workspace import new_folder
@@ -120,24 +120,31 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 class Draft(Snapshot):
     """The next version of a store. It reads its own changes; nobody else sees them yet."""
 
-    def replace(self, table: str, rows: DataFrame, layout: Layout = ONE_FOLDER) -> DataFrame:
-        """Make ``rows`` the whole table, and return them as stored."""
-        paths, count = self._write(table, rows, layout)
+    def replace(
+        self, table: str, rows: DataFrame, layout: Layout = ONE_FOLDER, placed: DataFrame | None = None
+    ) -> DataFrame:
+        """Make ``rows`` the whole table, and return them as stored.
+
+        ``placed`` are more rows, of which each task already holds only a few folders. They are not shuffled.
+        """
+        paths, count = self._write(table, rows, layout, placed)
         shape = {"schema": rows.schema.jsonValue(), "layout": asdict(layout)}
         self._tables[table] = {**shape, "paths": paths, "rows": count}
         self._grow_buckets(table)
         return self.read(table)
 
-    def append(self, table: str, rows: DataFrame, layout: Layout = ONE_FOLDER) -> DataFrame:
-        """Add ``rows`` to the table, and return just them as stored. ``layout`` is for a new table."""
+    def append(
+        self, table: str, rows: DataFrame, layout: Layout = ONE_FOLDER, placed: DataFrame | None = None
+    ) -> DataFrame:
+        """Add ``rows`` and any ``placed`` ones, and return just them as stored. ``layout`` is for a new table."""
         if not self.has(table):
-            return self.replace(table, rows, layout)
+            return self.replace(table, rows, layout, placed)
         entry, schema = self._entry(table), self._schema(table)
         if dict(rows.dtypes) != {field.name: field.dataType.simpleString() for field in schema}:
             raise ValueError(
                 f"{table} holds {schema.simpleString()}, not {rows.schema.simpleString()}"
             )
-        added, count = self._write(table, rows, self.layout(table))
+        added, count = self._write(table, rows, self.layout(table), placed)
         entry.update(paths=entry["paths"] + added, rows=entry["rows"] + count)
         writes = Counter(map(_partition_of, entry["paths"]))
         self._rewrite(table, [path for path in entry["paths"] if writes[_partition_of(path)] > _MOST_WRITES])
@@ -148,21 +155,25 @@ class Draft(Snapshot):
         """Remove the stored rows that match any of ``keys``, and add ``rows`` in their place.
 
         No folder is read that the keys' columns rule out, and only those that hold a match are rewritten.
-        Null keys match each other. Merging the same again changes nothing.
+        The rows that stay are copied from file to file, until merges have left so many files that they are
+        gathered again. Null keys match each other. Merging the same again changes nothing.
         """
-        if self.has(table):
-            located = self.read_near(table, keys).select(*keys.columns, F.input_file_name().alias("_file"))
-            wanted = keys.distinct().withColumn("_match", F.lit(True))
-            marked = splittable_join(located, wanted, keys.columns, "left", nulls_match=True)
-            files = marked.groupBy("_file").agg(F.count("*").alias("rows"), F.max("_match").alias("_match"))
-            folders = files.groupBy(F.regexp_extract("_file", f".*/({_WRITE_PREFIX}.*)/", 1))
-            found = folders.agg(F.sum("rows"), F.max("_match").alias("_match")).where("_match")
-            outdated = {unquote(folder): count for folder, count, _ in found.collect()}
-            kept = splittable_join(self._read(table, list(outdated)), keys, keys.columns, "left_anti", nulls_match=True)
-            rows = kept.unionByName(rows)
-            self._forget(table, outdated)
-            self._entry(table)["rows"] -= sum(outdated.values())
-        self.append(table, rows, layout)
+        if not self.has(table):
+            self.replace(table, rows, layout)
+            return
+        wanted = KeySet(keys)
+        located = self.read_near(table, keys).select(*keys.columns, F.input_file_name().alias("_file"))
+        files = wanted.matching(located).select("_file").distinct()
+        folders = files.select(F.regexp_extract("_file", f".*/({_WRITE_PREFIX}.*)/", 1)).distinct()
+        outdated = [unquote(folder) for (folder,) in folders.collect()]
+        stored = self._read(table, outdated)
+        shuffled, kept = wanted.others(stored)
+        rows = shuffled.unionByName(rows)
+        if len(stored.inputFiles()) >= _MOST_WRITES * len(outdated):
+            rows, kept = kept.unionByName(rows), None
+        self._forget(table, outdated)
+        self._entry(table)["rows"] -= stored.count()
+        self.append(table, rows, placed=kept)
 
     def rebucket(self, table: str, buckets: Buckets) -> None:
         """Rewrite a table in these buckets, unless it has them. Its rows stay the same."""
@@ -197,13 +208,18 @@ class Draft(Snapshot):
         entry = self._entry(table)
         entry["paths"] = sorted(set(entry["paths"]) - set(paths))
 
-    def _write(self, table: str, rows: DataFrame, layout: Layout) -> tuple[list[str], int]:
+    def _write(
+        self, table: str, rows: DataFrame, layout: Layout, placed: DataFrame | None = None
+    ) -> tuple[list[str], int]:
         """Write rows to a new folder. Return the path of each partition in it, and the number of rows."""
         base = self._table_folder(table)
         path = f"{_WRITE_PREFIX}{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+        dealt = layout.gathered(rows)
+        if placed is not None:
+            dealt = dealt.unionByName(layout.labelled(placed))
         # Counted after the last shuffle, in the writing tasks, where a task that is run again counts once.
         written = Observation()
-        layout.write(layout.gathered(rows).observe(written, F.count("*").alias("rows")), f"{base}/{path}")
+        layout.write(dealt.observe(written, F.count("*").alias("rows")), f"{base}/{path}")
         folders = Folder(self._spark, base).paths("/".join([path, *(f"{name}=*" for name in layout.levels)]))
         return [folder.removeprefix(f"{base}/") for folder in folders], written.get["rows"]
 
