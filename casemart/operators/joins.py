@@ -25,6 +25,12 @@ def broadcast_if_few(keys: DataFrame) -> DataFrame:
     return F.broadcast(keys) if keys.count() <= _MOST_BROADCAST_ROWS else keys
 
 
+def can_broadcast(table: DataFrame) -> bool:
+    """Whether a stored table is so small that Spark broadcasts it unasked. This runs no job."""
+    size = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return size <= table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def splittable_join(
     left: DataFrame,
     right: DataFrame,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -20,12 +20,14 @@ from casemart.cleaning.categories import (
 from casemart.functions import bands
 from casemart.functions.dates import FiscalCalendar, age_on
 from casemart.functions.text import person_name
-from casemart.operators.joins import splittable_join
+from casemart.operators.joins import can_broadcast, splittable_join
 from casemart.options import DEFAULTS, Options
+from casemart.parallel import for_each
 from casemart.plans.columns import DIM_DATE, ENQUIRY_DATES
 from casemart.plans.records import among
 from casemart.plans.staging import STAFF_NAMES
 from casemart.sources.extracts import Extracts
+from casemart.storage.workspace import Scratch
 from casemart.vocabulary import DEMOGRAPHIC_FIELDS, REGULATED, UNKNOWN
 
 # The columns of the star that are not in the flat table, with the staged columns they are made of.
@@ -52,9 +54,29 @@ class Maps:
 
     values: DataFrame
     locations: DataFrame
+    by_field: Mapping[str, DataFrame] | None = None
+
+    def split(self, scratch: Scratch) -> Maps:
+        """Store each field's map apart if they are too large to broadcast together, which would shuffle the rows."""
+        if can_broadcast(self.values):
+            return self
+
+        def stored(field: str) -> DataFrame:
+            return scratch.materialize(self.values.where(F.col("field") == field).hint("rebalance"), "map")
+
+        parts = for_each(self.values.sparkSession, stored, _CLEANED)
+        return Maps(self.values, self.locations, dict(zip(_CLEANED, parts)))
+
+    def covering(self, field: str) -> DataFrame:
+        """The smallest stored map that holds a field."""
+        return (self.by_field or {}).get(field, self.values)
 
     def clean_columns(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-        return apply_value_map(rows, columns, self.values)
+        if not self.by_field:
+            return apply_value_map(rows, columns, self.values)
+        for column in columns:
+            rows = apply_value_map(rows, [column], self.covering(column))
+        return rows
 
     def with_location(self, rows: DataFrame, column: str) -> DataFrame:
         locations = self.locations.withColumnRenamed(postcodes.TYPED, column)

@@ -20,7 +20,7 @@ from casemart.cleaning.categories import (
 )
 from casemart.operators.checks import DataCheckError, require_row_count
 from casemart.operators.grouping import union_all
-from casemart.operators.joins import splittable_join
+from casemart.operators.selection import KeySet, having_keys
 from casemart.parallel import together
 from casemart.plans.columns import CLIENT, ENQUIRY, FACT_ACTIONS
 from casemart.plans.conform import Conformer
@@ -53,7 +53,7 @@ def apply_decisions(spark: SparkSession, store: Store, decisions: DataFrame) ->
             with store.publishing() as model:
                 model.merge(DECISIONS, new, new.select("field", "raw"))
                 model.replace(VALUE_MAPS, with_decisions(model.read(VALUE_MAPS), model))
-                _clean_again(spark, store, model, new, fields)
+                _clean_again(spark, store, model, new, fields, scratch)
 
     counts = union_all([_value_counts(before, "rows_before"), _value_counts(store.current(), "rows_after")])
     totals = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("rows_before", "rows_after"))
@@ -67,25 +67,30 @@ def _require_sound(decisions: DataFrame) -> None:
         raise DataCheckError(f"the decision on {field}: {raw!r} needs a cleaned field, a value and one outcome")
 
 
-def _clean_again(spark: SparkSession, store: Store, model: Draft, new: DataFrame, fields: Collection[str]) -> None:
+def _clean_again(
+    spark: SparkSession, store: Store, model: Draft, new: DataFrame, fields: Collection[str], scratch: Scratch
+) -> None:
     """Merge in the stored rows whose staged records hold a newly decided value."""
-    staging, maps = read_staging(spark, store, model), read_maps(model)
+    staging, maps = read_staging(spark, store, model), read_maps(model).split(scratch)
+    decided = KeySet(new.select("field", "raw"))
 
     def affected(table: str, own: list[str]) -> DataFrame:
+        """The keys are stored, since a merge reads them several times and finding them takes a whole scan."""
         keys = list(STAGING_KEYS[table])
         cells = staging[table].unpivot(keys, own, "field", "raw")
-        return splittable_join(cells, new, ["field", "raw"], "left_semi").select(*keys).distinct()
+        return scratch.materialize(decided.matching(cells).select(*keys).distinct(), "affected")
 
     def dimension(name: str, table: str, key: str, categories: Collection[str]) -> None:
         if own := among(fields, categories):
-            keys, stored = affected(table, own), model.read(name)
-            cleaned = references_as_text(maps.clean_columns(staging[table].select(key, *own).join(keys, key), own))
-            model.merge(name, stored.drop(*own).join(cleaned, key), references_as_text(keys))
+            keys = affected(table, own)
+            stored = having_keys(model.read(name).drop(*own), references_as_text(keys))
+            cleaned = references_as_text(maps.clean_columns(having_keys(staging[table].select(key, *own), keys), own))
+            model.merge(name, stored.join(cleaned, key), references_as_text(keys))
 
     def facts() -> None:
         if "action_type" in fields:
             days, expected = affected("interactions", ["action_type"]), model.row_count("fact_actions")
-            staged = splittable_join(staging["interactions"], days, days.columns, "left_semi", nulls_match=True)
+            staged = having_keys(staging["interactions"], days)
             conformer = Conformer(Extracts.from_frames({}), maps=maps)
             merge_facts(model, conformed(conformer, staged, FACT_ACTIONS), days)
             require_row_count(model.row_count("fact_actions"), expected, "fact_actions")

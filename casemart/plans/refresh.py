@@ -144,7 +144,7 @@ def write_star(spark: SparkSession, model: Draft, staging: Snapshot, extracts: E
 
     def cleaned_tables(scratch: Scratch) -> None:
         clients = served_clients(staging.read("clients"), interactions, scratch)
-        maps = write_maps(model, [interactions, clients, enquiries], Conformer(extracts, options))
+        maps = write_maps(model, [interactions, clients, enquiries], Conformer(extracts, options)).split(scratch)
         finish = partial(conformed, Conformer(extracts, options, maps))
         together(
             spark,

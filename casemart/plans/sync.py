@@ -145,7 +145,7 @@ class _Sync:
         """
         model, enquiries = self._model, staging["enquiries"]
         clients = refresh.served_clients(staging["clients"], staging["interactions"], self._scratch)
-        maps = self._update_maps([interactions, clients, enquiries])
+        maps = self._update_maps([interactions, clients, enquiries]).split(self._scratch)
         finish = partial(refresh.conformed, Conformer(self._extracts, self._options, maps))
 
         def facts() -> None:

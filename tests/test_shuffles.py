@@ -7,10 +7,15 @@ from collections import Counter
 
 import pytest
 
-from casemart import Store
+from casemart import Extracts, Options, Store
 from casemart.operators.selection import having_keys, lacking_keys
+from casemart.plans import refresh
+from casemart.plans.decisions import apply_decisions
 from casemart.storage.layout import Buckets, Layout
-from tests.support import tuples
+from tests.support import frame, keyed, tuples, write_extracts
+
+FACTS = 100_000
+OPTIONS = Options(rows_per_bucket=15_000)
 
 
 @pytest.fixture
@@ -34,6 +39,34 @@ def shuffled_by(spark, configure):
     return count
 
 
+@pytest.fixture(scope="module")
+def extracts(spark, tmp_path_factory):
+    """200 cases with a client each. The first holds a quarter of the contacts, and 100 contacts have a rare type."""
+    ids, rare = range(1, 201), range(9, 20_000, 200)
+    folder = write_extracts(
+        tmp_path_factory.mktemp("source"),
+        cases=[{"case_id": n} for n in ids],
+        crm_clients=[{"client_id": n} for n in ids],
+        case_client_link=[{"link_case_id": n, "link_client_id": n} for n in ids],
+        contacts=[
+            {
+                "action_case_id": n % 200 + 1 if n < 75_000 else 1,
+                "action_type": "fone" if n in rare else "visit",
+                "action_duration_mins": n,
+            }
+            for n in range(FACTS)
+        ],
+    )
+    return Extracts.from_folder(spark, folder)
+
+
+@pytest.fixture(scope="module")
+def store(spark, extracts, tmp_path_factory):
+    refreshed = Store(spark, str(tmp_path_factory.mktemp("model")))
+    refresh.refresh(spark, extracts, refreshed, OPTIONS)
+    return refreshed
+
+
 @pytest.mark.parametrize("step", [4, 400])
 def test_rows_are_selected_exactly_by_few_keys_or_many(spark, step):
     rows = spark.range(100_000).selectExpr("nullif(id DIV 2, 0) AS a", "nullif(string(id DIV 2 % 3), '0') AS b")
@@ -64,3 +97,9 @@ def test_many_merges_leave_a_bounded_number_of_files(spark, tmp_path):
             draft.merge("numbers", spark.range(n, n + 1), spark.range(n, n + 1))
             assert len(draft.read("numbers").inputFiles()) <= 8
         assert tuples(draft.read("numbers")) == tuples(spark.range(20))
+
+
+def test_a_decision_shuffles_only_the_facts_that_it_touches(spark, store, shuffled_by):
+    decision = frame(spark, "field string, raw string, clean string", [("action_type", "fone", "Phone")])
+    assert 0 < shuffled_by(lambda: apply_decisions(spark, store, decision)) < FACTS / 10
+    assert keyed(store.read("fact_actions").groupBy("action_type").count()) == {"Phone": 100, None: FACTS - 100}
