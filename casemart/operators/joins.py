@@ -7,6 +7,7 @@ knowing the number of rows.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from typing import Any
 
@@ -102,11 +103,39 @@ def salted_join(
     """
     if not slices:
         return splittable_join(rows, lookup, key)
+    return splittable_join(*_salted(rows, lookup, key, slices), [key, "_salt"]).drop("_salt")
+
+
+def crowded_slices(keys: DataFrame, share: float) -> dict[Any, int]:
+    """Slices of half a ``share`` of the rows, for the values of a single column that fill more than one."""
+    counts = keys.dropna().groupBy(*keys.columns).count().where(F.col("count") > share / 2)
+    return {key: math.ceil(2 * count / share) for key, count in counts.collect()}
+
+
+def bucketed_join(rows: DataFrame, lookup: DataFrame, key: str, slices: Mapping[Any, int], buckets: int) -> DataFrame:
+    """A ``salted_join`` on a whole number, whose partitions are the hash buckets of that number as text.
+
+    The result can be stored in such buckets without another shuffle. Only further slices of hot keys lie
+    elsewhere. Nothing is split adaptively, so ``slices`` should name every key that would overfill a bucket,
+    and exact copies of a row are spread by the partition that they come from.
+    """
+    place = F.concat_ws("#", F.col(key).cast("string"), F.nullif(F.col("_salt"), F.lit(0)).cast("string"))
+    ours, theirs = (
+        side.where(F.col(key).isNotNull()).withColumn("_place", place).drop("_salt").repartition(buckets, "_place")
+        for side in _salted(rows, lookup, key, slices, F.spark_partition_id())
+    )
+    return ours.drop(key).join(theirs, "_place").drop("_place")
+
+
+def _salted(
+    rows: DataFrame, lookup: DataFrame, key: str, slices: Mapping[Any, int], *seeds: Column
+) -> tuple[DataFrame, DataFrame]:
+    """Give each row the ``_salt`` of one slice of its key, and repeat the lookup's rows for every slice."""
+    if not slices:
+        return rows.withColumn("_salt", F.lit(0)), lookup.withColumn("_salt", F.lit(0))
     key_type = rows.schema[key].dataType
     pairs = [(F.lit(value).cast(key_type), F.lit(count)) for value, count in slices.items()]
     slice_count = F.try_element_at(F.create_map(*(c for pair in pairs for c in pair)), F.col(key))
-    salt = F.coalesce(F.pmod(F.hash(*rows.columns), slice_count), F.lit(0))
+    salt = F.coalesce(F.pmod(F.hash(*rows.columns, *seeds), slice_count), F.lit(0))
     every_salt = F.explode(F.sequence(F.lit(0), F.coalesce(slice_count, F.lit(1)) - 1))
-    return splittable_join(
-        rows.withColumn("_salt", salt), lookup.withColumn("_salt", every_salt), [key, "_salt"]
-    ).drop("_salt")
+    return rows.withColumn("_salt", salt), lookup.withColumn("_salt", every_salt)

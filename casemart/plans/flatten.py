@@ -15,7 +15,7 @@ from collections.abc import Callable, Collection, Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casemart.operators.joins import salted_join, splittable_join
+from casemart.operators.joins import bucketed_join, crowded_slices, salted_join, splittable_join
 from casemart.options import Options
 from casemart.plans.columns import (
     ACTIVITY_COLUMNS,
@@ -34,25 +34,30 @@ from casemart.plans.records import (
     linked_clients,
 )
 from casemart.sources.extracts import Extracts
+from casemart.storage.layout import Buckets
 
 TOTALS = ("actions", "minutes")
+# Where buckets are fewer than cores, up to this many tasks share one. Each leaves files of its own.
+_MOST_TASKS_PER_BUCKET = 4
 
 
 def flat_table(
     extracts: Extracts,
     columns: Sequence[str] = FLAT_COLUMNS,
     prepare: Callable[[DataFrame], DataFrame] = lambda records: records,
+    buckets: Buckets | None = None,
 ) -> DataFrame:
     """One row per interaction, with any of the 80 flat columns.
 
     ``prepare`` is applied to the clients, enquiries and actions before they are joined, so work on
-    a column is done once per record rather than once per interaction.
+    a column is done once per record rather than once per interaction. Given the ``buckets`` of
+    enquiries that the rows are meant for, the join leaves them dealt that way.
     """
     clients = prepare(client_records(extracts, columns))
     enquiries = prepare(enquiry_details(extracts, columns))
     actions = prepare(action_records(extracts, columns))
     parties = case_parties(extracts, enquiries, clients)
-    return join_actions(extracts, actions, parties).select(*columns)
+    return join_actions(extracts, actions, parties, buckets).select(*columns)
 
 
 def without_personal_details(
@@ -70,9 +75,20 @@ def case_parties(extracts: Extracts, enquiries: DataFrame, clients: DataFrame) -
     return splittable_join(enquiries, salted_join(links, clients, CLIENT, crowded), ENQUIRY)
 
 
-def join_actions(extracts: Extracts, actions: DataFrame, by_case: DataFrame) -> DataFrame:
-    """Join every action to the rows of its case, spreading catch-all cases over many tasks."""
-    return salted_join(actions, by_case, ENQUIRY, extracts.salt_slices("contacts"))
+def join_actions(
+    extracts: Extracts, actions: DataFrame, by_case: DataFrame, buckets: Buckets | None = None
+) -> DataFrame:
+    """Join every action to the rows of its case, spreading catch-all cases over many tasks.
+
+    Given ``buckets``, the contacts are counted first, and joined in as many of those as they fill.
+    """
+    if buckets is None:
+        return salted_join(actions, by_case, ENQUIRY, extracts.salt_slices("contacts"))
+    cases = action_records(extracts)
+    total, cores = cases.count(), actions.sparkSession.sparkContext.defaultParallelism
+    tasks = buckets.sized_for(max(total, min(total * _MOST_TASKS_PER_BUCKET, cores * buckets.rows_each))).count
+    slices = crowded_slices(cases, total / tasks) if tasks > 1 else {}
+    return bucketed_join(actions, by_case, ENQUIRY, slices, tasks)
 
 
 def fold_actions(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from casemart.functions.dates import FiscalCalendar
 from casemart.operators.checks import require_row_count, require_unique_key
 from casemart.operators.grouping import union_all
+from casemart.operators.joins import can_broadcast
 from casemart.operators.selection import lacking_keys
 from casemart.options import DEFAULTS, Options
 from casemart.parallel import for_each, together
@@ -25,7 +26,7 @@ from casemart.plans.columns import (
 )
 from casemart.plans.conform import Conformer, model_calendar, staff_names, staged_ingredients
 from casemart.plans.digests import SOURCE_DIGESTS, source_digests
-from casemart.plans.staging import references_as_text, stage
+from casemart.plans.staging import references_as_text, stage, staged_names
 from casemart.plans.stored_maps import write_maps
 from casemart.sources.database import Database, extract_database
 from casemart.sources.extracts import Extracts
@@ -62,8 +63,7 @@ def refresh(
         run = {"input": input_id, "options": repr(options), "replaces": model.version}
         if input_id is None or staging_store.current().notes != run:
             with staging_store.publishing() as draft:
-                builders = staging_builders(extracts, options)
-                for_each(spark, lambda name: draft.replace(name, builders[name]()), builders)
+                write_staging(spark, draft, extracts, options)
                 draft.notes.update(run)
         staging = staging_store.current()
         model.notes["staging"] = staging.version
@@ -86,20 +86,32 @@ def refresh_from_database(
     return refresh(spark, lookups.replacing(**tables), store, options)
 
 
-def staging_builders(extracts: Extracts, options: Options) -> dict[str, Callable[[], DataFrame]]:
+def write_staging(spark: SparkSession, draft: Draft, extracts: Extracts, options: Options) -> None:
+    """Stage the whole extracts. Each distinct staff name is respelt once, unless they are too many to broadcast."""
+    with Scratch(spark, "staging") as scratch:
+        names = scratch.materialize(staged_names(extracts), "names")
+        by_case = Buckets(ENQUIRY, options.rows_per_bucket)
+        builders = staging_builders(extracts, options, by_case, names if can_broadcast(names) else None)
+        for_each(spark, lambda name: draft.replace(name, builders[name]()), builders)
+
+
+def staging_builders(
+    extracts: Extracts, options: Options, buckets: Buckets | None = None, names: DataFrame | None = None
+) -> dict[str, Callable[[], DataFrame]]:
     """What derives each of the three narrow tables of staging: interactions, clients and enquiries.
 
     They hold only what the star needs. One wide table would repeat every client's and enquiry's
-    details on each action, only for the dimensions to drop the repeats again.
+    details on each action, only for the dimensions to drop the repeats again. Given the ``buckets`` of the
+    facts, the interactions come dealt in those. ``names`` go to ``stage``.
     """
-    staged = partial(stage, options=options)
+    staged = partial(stage, options=options, names=names)
 
     def enquiries() -> DataFrame:
         entered = records.enquiry_records(extracts, staged_ingredients(DIM_ENQUIRY))
         return staged(flatten.with_activity(extracts, entered))
 
     return {
-        "interactions": lambda: flatten.flat_table(extracts, FACT_ACTIONS, staged),
+        "interactions": lambda: flatten.flat_table(extracts, FACT_ACTIONS, staged, buckets),
         "clients": lambda: staged(records.client_records(extracts, staged_ingredients(DIM_CLIENT))),
         "enquiries": enquiries,
     }
@@ -135,7 +147,8 @@ def _staging_store(spark: SparkSession, store: Store) -> Store:
 def write_star(spark: SparkSession, model: Draft, staging: Snapshot, extracts: Extracts, options: Options) -> None:
     """Write the maps and the five tables, from stored staging and the lookups of the extracts.
 
-    Facts and enquiries get the same buckets, so that reports can join them without a shuffle.
+    Facts and enquiries get the same buckets, so that reports can join them without a shuffle. The staged
+    interactions are already dealt that way, and stay so unless cleaning their types takes a shuffle.
     """
     interactions, enquiries = staging.read("interactions"), staging.read("enquiries")
     expected = staging.row_count("interactions")
@@ -146,9 +159,10 @@ def write_star(spark: SparkSession, model: Draft, staging: Snapshot, extracts: E
         clients = served_clients(staging.read("clients"), interactions, scratch)
         maps = write_maps(model, [interactions, clients, enquiries], Conformer(extracts, options)).split(scratch)
         finish = partial(conformed, Conformer(extracts, options, maps))
+        placed = can_broadcast(maps.covering("action_type"))
         together(
             spark,
-            lambda: write_facts(model, finish(interactions, FACT_ACTIONS), options, by_case),
+            lambda: write_facts(model, finish(interactions, FACT_ACTIONS), options, by_case, placed=placed),
             lambda: write_dimension(model, "dim_client", finish(clients, DIM_CLIENT), by_client),
             lambda: write_dimension(model, "dim_enquiry", finish(enquiries, DIM_ENQUIRY), by_case),
         )
@@ -182,15 +196,19 @@ def write_dimension(draft: Draft, name: str, rows: DataFrame, buckets: Buckets |
 
 
 def write_facts(
-    draft: Draft, facts: DataFrame, options: Options = DEFAULTS, buckets: Buckets | None = None
+    draft: Draft, facts: DataFrame, options: Options = DEFAULTS, buckets: Buckets | None = None, *, placed: bool = False
 ) -> DataFrame:
     """Write the fact table in folders by financial year and bucket of cases, which reports and merges skip.
 
     Without ``buckets`` it starts with one, and is dealt out again if that is too few.
+    Facts that are ``placed`` come dealt by bucket, and are written without a shuffle.
     """
     draft.notes.update(fy_start_month=options.fy_start_month, options=repr(options))
     layout = Layout(("fy",), buckets or Buckets(ENQUIRY, options.rows_per_bucket))
-    return draft.replace("fact_actions", with_year(draft, facts), layout).drop("fy")
+    rows = with_year(draft, facts)
+    if placed:
+        return draft.replace("fact_actions", rows.limit(0), layout, rows).drop("fy")
+    return draft.replace("fact_actions", rows, layout).drop("fy")
 
 
 def align_buckets(model: Draft) -> None:

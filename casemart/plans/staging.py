@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 
 from casemart.functions.dates import parse_date
 from casemart.functions.text import person_name, tidy, trim_text
+from casemart.operators.grouping import union_all
+from casemart.operators.joins import look_up_each
 from casemart.options import DEFAULTS, Options
 from casemart.plans.columns import CLIENT, ENQUIRY, FLAT_COLUMNS
 from casemart.plans.flatten import flat_table, with_chosen_links
-from casemart.plans.records import among
+from casemart.plans.records import action_records, among, client_records, enquiry_records
 from casemart.sources.extracts import Extracts
 
 REFERENCES = (CLIENT, ENQUIRY, "household_reference")
@@ -34,23 +36,35 @@ KEPT_AS_ENTERED = ("client_immigration_status_grant_date", "client_immigration_s
 
 
 def stage(
-    records: DataFrame, options: Options = DEFAULTS, only: Collection[str] | None = None
+    records: DataFrame, options: Options = DEFAULTS, only: Collection[str] | None = None, names: DataFrame | None = None
 ) -> DataFrame:
     """Stage whichever flat columns are present, or ``only`` some. Staging twice is not the same.
 
-    References keep their type, since numbers join faster; see ``references_as_text``.
+    References keep their type, since numbers join faster; see ``references_as_text``. Given the
+    ``staged_names`` that cover the records, staff names are looked up instead of being respelt in every row.
     """
-    staged = {}
+    staged, typed = {}, {}
     for name, kind in records.dtypes:
         if name in KEPT_AS_ENTERED or (only is not None and name not in only):
             continue
         if kind.startswith("timestamp"):
             staged[name] = F.col(name).cast("date")
+        elif name in STAFF_NAMES and names is not None:
+            staged[name], typed[f"_{name}"] = F.col(f"_{name}"), F.col(name)
         elif kind == "string":
             staged[name] = _stage_text(name, options)
+    if typed:
+        return look_up_each(records, names, typed).withColumns(staged).drop(*typed)
     return records.withColumns(staged) if staged else records
 
 
+def staged_names(extracts: Extracts) -> DataFrame:
+    """Each distinct ``typed`` staff name on a live record, with the ``name`` that staging makes of it."""
+    holders = (records(extracts, STAFF_NAMES) for records in (action_records, enquiry_records, client_records))
+    cells = (rows.select(F.explode(F.array(*among(rows.columns, STAFF_NAMES))).alias("typed")) for rows in holders)
+    return union_all(cells).dropna().distinct().withColumn("name", person_name(F.col("typed")))
+
+
 def references_as_text(rows: DataFrame) -> DataFrame:
     """Turn ids into text, the form in which they are published, so that no tool sums them."""
     return rows.withColumns({c: F.col(c).cast("string") for c in among(rows.columns, REFERENCES)})

@@ -10,6 +10,7 @@ import pytest
 from casemart import Extracts, Options, Store
 from casemart.operators.selection import having_keys, lacking_keys
 from casemart.plans import refresh
+from casemart.plans.columns import ENQUIRY
 from casemart.plans.decisions import apply_decisions
 from casemart.storage.layout import Buckets, Layout
 from tests.support import frame, keyed, tuples, write_extracts
@@ -103,3 +104,16 @@ def test_a_decision_shuffles_only_the_facts_that_it_touches(spark, store, shuffl
     decision = frame(spark, "field string, raw string, clean string", [("action_type", "fone", "Phone")])
     assert 0 < shuffled_by(lambda: apply_decisions(spark, store, decision)) < FACTS / 10
     assert keyed(store.read("fact_actions").groupBy("action_type").count()) == {"Phone": 100, None: FACTS - 100}
+
+
+def test_staged_interactions_become_facts_without_a_shuffle(spark, extracts, store, tmp_path, shuffled_by, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "256k"})
+    staging = Store(spark, f"{store.folder}/staging").current()
+    per_file = staging.read("interactions").selectExpr("input_file_name() AS file").groupBy("file").count()
+    assert max(keyed(per_file).values()) < OPTIONS.rows_per_bucket * 1.5
+    with Store(spark, str(tmp_path)).publishing() as model:
+        assert 0 < shuffled_by(lambda: refresh.write_star(spark, model, staging, extracts, OPTIONS)) < FACTS / 10
+        facts = model.read_bucketed("fact_actions")
+        assert len(facts.inputFiles()) <= len(staging.read("interactions").inputFiles())
+        assert facts.join(model.read_bucketed("dim_enquiry"), ENQUIRY).count() == 199 * 375
+        assert model.read_crowded("fact_actions").count() == FACTS - 199 * 375
