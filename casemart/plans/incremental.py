@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from casemart.operators.grouping import union_all
 from casemart.operators.joins import splittable_join
+from casemart.operators.selection import having_keys
 from casemart.options import DEFAULTS, Options
 from casemart.parallel import together
 from casemart.plans import flatten, records, refresh
@@ -44,17 +45,13 @@ def changed_case_days(extracts: Extracts, since: date) -> DataFrame:
     case_ids = (
         extracts.all_rows("cases").where(recent("case_deleted_at")).select("case_id"),
         links.where(recent("link_deleted_at")).select("link_case_id"),
-        splittable_join(links, gone, "link_client_id").select("link_case_id"),
+        having_keys(links, gone.dropna()).select("link_case_id"),
     )
     whole_cases = union_all(ids.toDF("action_case_id") for ids in case_ids).distinct()
-    flagged = whole_cases.withColumn("whole_case", F.lit(True))
-    return (
-        splittable_join(extracts.all_rows("contacts"), flagged, "action_case_id", "left")
-        .where(F.col("whole_case") | recent("action_date") | recent("action_deleted_at"))
-        .select("action_case_id", F.col("action_date").cast("date").alias("day"))
-        .dropna(subset="action_case_id")
-        .distinct()
-    )
+    contacts = extracts.all_rows("contacts").where(F.col("action_case_id").isNotNull())
+    is_recent = (recent("action_date") | recent("action_deleted_at")).eqNullSafe(True)
+    changed = contacts.where(is_recent).unionByName(having_keys(contacts.where(~is_recent), whole_cases))
+    return changed.select("action_case_id", F.col("action_date").cast("date").alias("day")).distinct()
 
 
 def update_facts(
@@ -74,8 +71,7 @@ def update_facts(
         refresh.require_same_options(draft, options)
         changed = scratch.materialize(changed_case_days(extracts, since), "changed-case-days")
         dated = extracts.live_rows("contacts").withColumn("day", F.col("action_date").cast("date"))
-        contacts = splittable_join(dated, changed, changed.columns, "left_semi", nulls_match=True)
-        contacts = scratch.materialize(contacts, "contacts")
+        contacts = having_keys(dated, changed)
         case_days = changed.toDF(ENQUIRY, "action_date")
         if "staging" in draft.notes:
             _update_model(draft, scratch, extracts, contacts, case_days, options)

@@ -200,11 +200,16 @@ def write_facts(
 ) -> DataFrame:
     """Write the fact table in folders by financial year and bucket of cases, which reports and merges skip.
 
-    Without ``buckets`` it starts with one, and is dealt out again if that is too few.
+    Without ``buckets``, the facts are first stored as they come and counted, so that they are dealt out only once.
     Facts that are ``placed`` come dealt by bucket, and are written without a shuffle.
     """
+    if buckets is None:
+        with Scratch(facts.sparkSession, "sizing") as scratch:
+            held = scratch.materialize(facts, "fact_actions")
+            fitted = Buckets(ENQUIRY, options.rows_per_bucket).fitted_to(held, held.count())
+            return write_facts(draft, held, options, fitted)
     draft.notes.update(fy_start_month=options.fy_start_month, options=repr(options))
-    layout = Layout(("fy",), buckets or Buckets(ENQUIRY, options.rows_per_bucket))
+    layout = Layout(("fy",), buckets)
     rows = with_year(draft, facts)
     if placed:
         return draft.replace("fact_actions", rows.limit(0), layout, rows).drop("fy")

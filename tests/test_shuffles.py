@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections import Counter
+from datetime import date
 
 import pytest
 
@@ -12,6 +13,7 @@ from casemart.operators.selection import having_keys, lacking_keys
 from casemart.plans import refresh
 from casemart.plans.columns import ENQUIRY
 from casemart.plans.decisions import apply_decisions
+from casemart.plans.incremental import changed_case_days
 from casemart.storage.layout import Buckets, Layout
 from tests.support import frame, keyed, tuples, write_extracts
 
@@ -117,3 +119,19 @@ def test_staged_interactions_become_facts_without_a_shuffle(spark, extracts, sto
         assert len(facts.inputFiles()) <= len(staging.read("interactions").inputFiles())
         assert facts.join(model.read_bucketed("dim_enquiry"), ENQUIRY).count() == 199 * 375
         assert model.read_crowded("fact_actions").count() == FACTS - 199 * 375
+
+
+def test_facts_of_unknown_number_are_dealt_into_buckets_once(spark, store, tmp_path, shuffled_by):
+    facts = store.at(1).read("fact_actions").drop("fy")
+    with Store(spark, str(tmp_path)).publishing() as draft:
+        assert FACTS <= shuffled_by(lambda: refresh.write_facts(draft, facts, OPTIONS)) < FACTS * 1.1
+        assert draft.layout("fact_actions") == store.at(1).layout("fact_actions")
+        assert tuples(draft.read("fact_actions").drop("fy")) == tuples(facts)
+
+
+def test_changed_days_are_found_without_shuffling_the_contacts(extracts, shuffled_by):
+    deletion = "if(client_id = 7, TIMESTAMP_NTZ'2024-06-01', NULL) AS client_deleted_at"
+    clients = extracts.all_rows("crm_clients").drop("client_deleted_at").selectExpr("*", deletion)
+    later, found = extracts.replacing(crm_clients=clients), Counter()
+    assert shuffled_by(lambda: found.update(tuples(changed_case_days(later, date(2024, 1, 1))))) < FACTS / 10
+    assert found == {(7, None): 1}
