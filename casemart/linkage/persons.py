@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from casemart.cleaning.postcodes import LOCATION
 from casemart.functions.conditions import none_of
-from casemart.operators.checks import require_known_keys, require_row_count
+from casemart.operators.checks import require_known_keys, require_row_count, require_unique_key
 from casemart.operators.joins import splittable_join
+from casemart.operators.selection import KeySet
 from casemart.parallel import for_each
-from casemart.plans.columns import CLIENT, DIM_CLIENT, ENQUIRY
-from casemart.plans.refresh import write_dimension
+from casemart.plans.columns import CLIENT, DIM_CLIENT, DIMENSION_KEYS, ENQUIRY
 from casemart.plans.stored_maps import VALUE_MAPS
 from casemart.storage.store import Draft, Snapshot
 from casemart.vocabulary import DEMOGRAPHIC_FIELDS, SIGNALS
@@ -27,31 +27,32 @@ def write_merged_model(spark: SparkSession, merged: Draft, model: Snapshot, grou
 
     ``groups`` gives the ``group_id`` of each ``client_id`` that is registered more than once. Any other client
     is a person alone. The map from clients to persons is stored with the tables; ``model`` stays as it is.
+    Facts and enquiries whose client keeps their reference are copied from file to file, without a shuffle.
     """
     grouped = groups.selectExpr(f"string(client_id) AS {CLIENT}", f"string(group_id) AS {PERSON}")
     everyone = model.read("dim_client").select(CLIENT).join(grouped, CLIENT, "full")
     persons = merged.replace(CLIENT_PERSONS, everyone.withColumn(PERSON, F.coalesce(PERSON, CLIENT)))
     moved = grouped.where(F.col(CLIENT) != F.col(PERSON))
+    movers = KeySet(moved.select(CLIENT))
 
-    def of_persons(table: str, column: str = CLIENT) -> DataFrame:
-        rows = splittable_join(model.read(table), moved.toDF(column, PERSON), column, "left")
-        return rows.withColumn(column, F.coalesce(PERSON, column)).drop(PERSON)
-
-    tables = {
-        "fact_actions": of_persons("fact_actions"),
-        "dim_client": best_records(of_persons("dim_client", "household_reference").join(persons, CLIENT)),
-        "dim_enquiry": of_persons("dim_enquiry"),
-        **{table: model.read(table) for table in ("dim_staff", "dim_date", VALUE_MAPS)},
-    }
+    def of_persons(rows: DataFrame, column: str = CLIENT) -> DataFrame:
+        found = splittable_join(rows, moved.toDF(column, PERSON), column, "left")
+        return found.withColumn(column, F.coalesce(PERSON, column)).drop(PERSON)
 
     def write(table: str) -> None:
-        if table.startswith("dim_"):
-            write_dimension(merged, table, tables[table], model.layout(table).buckets)
-        else:
-            merged.replace(table, tables[table], model.layout(table))
+        rows, unmoved = model.read(table), None
+        if table == "dim_client":
+            near, apart = KeySet(moved.select(F.col(CLIENT).alias("household_reference"))).split(rows)
+            rows = best_records(of_persons(near, "household_reference").unionByName(apart).join(persons, CLIENT))
+        elif CLIENT in rows.columns:
+            near, unmoved = movers.split(rows)
+            rows = of_persons(near)
+        stored = merged.replace(table, rows, model.layout(table), unmoved)
+        if table in DIMENSION_KEYS:
+            require_unique_key(stored, DIMENSION_KEYS[table], table)
 
     merged.notes.update({name: model.notes[name] for name in ("fy_start_month", "options")})
-    for_each(spark, write, tables)
+    for_each(spark, write, ["fact_actions", *DIMENSION_KEYS, VALUE_MAPS])
     require_row_count(merged.row_count("fact_actions"), model.row_count("fact_actions"), "fact_actions")
     require_known_keys(merged.read("fact_actions"), merged.read("dim_client"), CLIENT, "fact_actions")
 

@@ -9,9 +9,10 @@ from datetime import date
 import pytest
 
 from casemart import Extracts, Options, Store
+from casemart.linkage.persons import write_merged_model
 from casemart.operators.selection import having_keys, lacking_keys
 from casemart.plans import refresh
-from casemart.plans.columns import ENQUIRY
+from casemart.plans.columns import CLIENT, ENQUIRY
 from casemart.plans.decisions import apply_decisions
 from casemart.plans.incremental import changed_case_days
 from casemart.storage.layout import Buckets, Layout
@@ -135,3 +136,13 @@ def test_changed_days_are_found_without_shuffling_the_contacts(extracts, shuffle
     later, found = extracts.replacing(crm_clients=clients), Counter()
     assert shuffled_by(lambda: found.update(tuples(changed_case_days(later, date(2024, 1, 1))))) < FACTS / 10
     assert found == {(7, None): 1}
+
+
+@pytest.mark.parametrize("last", [200, 30_000])
+def test_merging_clients_shuffles_only_the_facts_that_move(spark, store, tmp_path, shuffled_by, last):
+    groups = spark.range(198, last + 1).selectExpr("id AS client_id", "198L AS group_id")
+    with Store(spark, str(tmp_path)).publishing() as merged:
+        shuffled = shuffled_by(lambda: write_merged_model(spark, merged, store.at(1), groups))
+        assert 0 < shuffled < FACTS / 10 + 10 * last
+        work = keyed(merged.read("fact_actions").groupBy(CLIENT).count())
+        assert work == {str(n): 375 for n in range(2, 198)} | {"1": 25_375, "198": 3 * 375}
