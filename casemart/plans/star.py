@@ -226,12 +226,21 @@ class SourceStar(Star):
     def narrowed(
         self, columns: Collection[str], grain: Grain, span: Span | None = None, where: Sequence[Condition] = ()
     ) -> Iterator[Star]:
-        with Scratch(self.spark, "star") as scratch:
-            tables = self._working_tables(columns, grain, span, where, scratch)
+        with Scratch(self.spark, "facts") as facts, Scratch(self.spark, "star") as others:
+
+            def store(rows: DataFrame, name: str) -> DataFrame:
+                return (facts if name == "fact_actions" else others).materialize(rows, name)
+
+            tables = self._working_tables(columns, grain, span, where, store)
             yield StoredStar(tables, self.fiscal, has_case_totals=True)
 
     def _working_tables(
-        self, columns: Collection[str], grain: Grain, span: Span | None, where: Sequence[Condition], scratch: Scratch
+        self,
+        columns: Collection[str],
+        grain: Grain,
+        span: Span | None,
+        where: Sequence[Condition],
+        store: Callable[[DataFrame, str], DataFrame],
     ) -> Callable[[str], DataFrame]:
         """Fold the contacts in one scan, and derive every other table from what that stored.
 
@@ -290,7 +299,7 @@ class SourceStar(Star):
 
         @cache
         def table(name: str) -> DataFrame:
-            return derived[name]() if name in read_once else scratch.materialize(derived[name](), name)
+            return derived[name]() if name in read_once else store(derived[name](), name)
 
         if of_client and of_enquiry:
             table(_CASE_TOTALS)
